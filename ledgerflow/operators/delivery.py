@@ -21,11 +21,15 @@ from ledgerflow.sources.ledger import Ledger
 logger = logging.getLogger(__name__)
 
 DELIVERY_LOG = "delivery_log"
+# The part of the delivery log that has yet to be copied into the shared call log.
+UNPUBLISHED_CALLS = "unpublished_call"
 REQUEST_COLUMNS = ["outbox_key", "channel", "log_key", "request", "doc_type", "doc_id"]
 _CALL_SCHEMA = (
     "outbox_key string, channel string, log_key string, request string, doc_type string, doc_id bigint, "
     "http_status int, response string, created_ts timestamp_ntz, sync_ts timestamp_ntz"
 )
+_MOMENT = pa.timestamp("us")
+_ANSWER = pa.struct({"http_status": pa.int32(), "response": pa.string(), "created_ts": _MOMENT, "sync_ts": _MOMENT})
 
 
 class Request(NamedTuple):
@@ -73,12 +77,10 @@ def deliver(requests: DataFrame, gateway: Gateway) -> DataFrame:
         return status, response, started, datetime.now()
 
     def call_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        moment = pa.timestamp("us")
-        answer = pa.struct({"http_status": pa.int32(), "response": pa.string(), "created_ts": moment, "sync_ts": moment})
         for batch in batches:
             fields = (column.to_pylist() for column in batch.columns[: len(Request._fields)])
-            answers = pa.array([call(request) for request in map(Request, *fields)], answer)
-            yield pa.record_batch(batch.columns + answers.flatten(), names=batch.schema.names + answer.names)
+            answers = pa.array([call(request) for request in map(Request, *fields)], _ANSWER)
+            yield pa.record_batch(batch.columns + answers.flatten(), names=batch.schema.names + _ANSWER.names)
 
     connections = gateway.connections or requests.sparkSession.sparkContext.defaultParallelism
     return requests.select(REQUEST_COLUMNS).repartition(connections, "outbox_key").mapInArrow(call_each, _CALL_SCHEMA)
@@ -107,7 +109,7 @@ class Outbox:
         for wave in range(gateway.waves):
             due = ledger[self._requests].filter(F.pmod(F.xxhash64("outbox_key"), F.lit(gateway.waves)) == wave)
             calls = ledger.write(DELIVERY_LOG, deliver(due, gateway).withColumn("success", success))
-            ledger.commit(added={DELIVERY_LOG: calls, self._replies: calls})
+            ledger.commit(added=dict.fromkeys([DELIVERY_LOG, UNPUBLISHED_CALLS, self._replies], calls))
         return ledger[self._replies]
 
     def record(self, **updated_tables: DataFrame) -> None:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.operators import Names, as_names
+
 LANES = 16_384
 COPIES_PER_SLICE = 4_096
 
@@ -14,16 +16,15 @@ def highest_ids(rows: DataFrame, *names: str) -> tuple[int, ...]:
     return tuple(max(highest or 0, 0) for highest in rows.agg(*map(F.max, names)).first())
 
 
-def with_new_ids(rows: DataFrame, name: str, above: int) -> DataFrame:
-    """Give each of the rows, which must all differ, a unique id greater than `above`.
+def with_new_ids(rows: DataFrame, name: str, above: int, key: Names) -> DataFrame:
+    """Give each row, told apart from the others by `key`, a unique id greater than `above`.
 
-    The ids are dealt out in interleaved lanes. A row's hash picks its lane and its rank there picks the id,
+    The ids are dealt out in interleaved lanes. A key's hash picks its lane and its rank there picks the id,
     so the same rows get the same ids however they are partitioned. Ids have gaps.
     """
-    columns = rows.columns
-    rank = F.row_number().over(Window.partitionBy("_lane").orderBy(columns))
-    ranked = _with_lane(rows).withColumn("_rank", rank.cast("bigint") - 1)
-    return _with_id(ranked, columns, name, above)
+    rank = F.row_number().over(Window.partitionBy("_lane").orderBy(as_names(key)))
+    ranked = _with_lane(rows, as_names(key)).withColumn("_rank", rank.cast("bigint") - 1)
+    return _with_id(ranked, rows.columns, name, above)
 
 
 def with_new_ids_for_copies(rows: DataFrame, name: str, above: int) -> DataFrame:
@@ -41,15 +42,15 @@ def with_new_ids_for_copies(rows: DataFrame, name: str, above: int) -> DataFrame
     )
     so_far = Window.partitionBy("_lane").orderBy(*columns, "_start").rowsBetween(Window.unboundedPreceding, 0)
     ranked = (
-        _with_lane(slices)
+        _with_lane(slices, slices.columns)
         .withColumn("_end", F.sum("_copies").over(so_far))
         .withColumn("_rank", F.explode(F.sequence(F.col("_end") - F.col("_copies"), F.col("_end") - 1)))
     )
     return _with_id(ranked, columns, name, above)
 
 
-def _with_lane(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("_lane", F.pmod(F.xxhash64(*rows.columns), F.lit(LANES)))
+def _with_lane(rows: DataFrame, key: list[str]) -> DataFrame:
+    return rows.withColumn("_lane", F.pmod(F.xxhash64(*key), F.lit(LANES)))
 
 
 def _with_id(ranked: DataFrame, columns: list[str], name: str, above: int) -> DataFrame:

@@ -15,14 +15,6 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators import Names, as_names
 
-BROADCAST_BYTES = 10 * 1024 * 1024
-
-
-def broadcast_if_small(table: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """Mark the table for broadcast if its files are small enough; a larger one is joined by shuffle."""
-    size = int(table._jdf.queryExecution().analyzed().stats().sizeInBytes())
-    return F.broadcast(table) if size <= max_bytes else table
-
 
 def lookup(rows: DataFrame, table: DataFrame, on: Names, how: str = "left", *, null_safe: bool = False) -> DataFrame:
     """Add the other columns of `table` to the rows with the same key.
@@ -60,4 +52,4 @@ def _keys(table: DataFrame, on: Names, unique: bool) -> DataFrame:
 
 def _copy_of(key: str) -> str:
     """SQL for the key's value in a form that the planner does not trace back to the key."""
-    return f"IF(`{key}` IS NULL, NULL, `{key}`)"
+    return f"greatest(`{key}`, `{key}`)"

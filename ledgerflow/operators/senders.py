@@ -32,7 +32,7 @@ class HttpSender:
         else:
             call = http.Request(urljoin(self.url, quote(request.content, safe="/:?=&%")), headers=headers)
         try:
-            answer = http.urlopen(call, timeout=self.timeout_seconds)
+            answer = http.urlopen(call, timeout=float(self.timeout_seconds))
         except HTTPError as refusal:
             answer = refusal
         with answer:

@@ -19,7 +19,7 @@ from ledgerflow.sources.files import materialize
 MAX_EDITS = 2
 PARTS = MAX_EDITS + 1
 # A block is split again if comparing it would take more than this many comparisons per text in it.
-COMPARISONS_PER_TEXT = 200
+COMPARISONS_PER_TEXT = 100
 
 # Where a known text's intact part can lie in a sought text: (how much longer that is, part, displacement).
 _ALIGNMENTS = [
@@ -43,7 +43,7 @@ def close_pairs(sought: DataFrame, known: DataFrame, comparisons_per_text: int =
         sought, known = _split(sought, "sought", _ALIGNMENTS), _split(known, "known", _OWN_PARTS)
         crowded = materialize(_crowded_blocks(sought, known, comparisons_per_text))
         settled = drop_matching(sought, crowded, "block", unique=True)
-        candidates.append(settled.drop("rest").join(known.drop("rest"), "block"))
+        candidates.append(settled.drop("rest").join(known.drop("rest").hint("merge"), "block"))
         if crowded.isEmpty():
             break
         sought, known = (

@@ -30,7 +30,8 @@ def audit_all(tables: Tables, settings: Settings) -> DataFrame:
     An empty `block_reason` does not mean that the transaction can be sent automatically: the approval,
     counterparty and keyword gates give no reason in this view.
     """
-    last_syncs = tables["sync_log"].groupBy(F.col("log_key").alias("bill_no")).agg(F.max("sync_ts").alias("last_sync_ts"))
+    log = tables["sync_log"]
+    last_syncs = log.groupBy(F.col("log_key").alias("bill_no")).agg(F.max("sync_ts").alias("last_sync_ts"))
     txns = _with_keyword(gates.with_claimed(_with_org(tables, settings), tables), tables)
     passed = _gates(settings)
     return lookup(txns, last_syncs, "bill_no").select(
@@ -68,6 +69,20 @@ def audit_in_scope(tables: Tables, settings: Settings) -> DataFrame:
     )
 
 
+def publish_audit_all(tables: Tables, settings: Settings) -> DataFrame:
+    """Make `audit_all` the SQL view `bank_audit_all`, in place of any older one, and return it."""
+    view = audit_all(tables, settings)
+    view.createOrReplaceTempView("bank_audit_all")
+    return view
+
+
+def publish_audit_in_scope(tables: Tables, settings: Settings) -> DataFrame:
+    """Make `audit_in_scope`, newest transaction first, the SQL view `bank_audit_in_scope`, and return it."""
+    view = audit_in_scope(tables, settings).orderBy(F.desc("txn_ts"), "txn_id")
+    view.createOrReplaceTempView("bank_audit_in_scope")
+    return view
+
+
 def block_reason_counts(tables: Tables, settings: Settings) -> DataFrame:
     """How many transactions each reason blocks, largest group first."""
     txns = gates.with_claimed(_with_org(tables, settings), tables)
@@ -122,9 +137,8 @@ def _with_org(tables: Tables, settings: Settings) -> DataFrame:
         (~code.isin(*settings.allowed_orgs), F.format_string("org_not_allowed(%s)", code)),
         (~is_active(), "org_inactive"),
     )
-    return with_master(
-        tables["bank_txn"], tables, "org", org_code=code, org_in_scope=gates.org_in_scope(settings), org_reason=org_reason
-    )
+    in_scope = gates.org_in_scope(settings)
+    return with_master(tables["bank_txn"], tables, "org", org_code=code, org_in_scope=in_scope, org_reason=org_reason)
 
 
 def _with_keyword(txns: DataFrame, tables: Tables) -> DataFrame:

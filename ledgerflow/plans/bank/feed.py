@@ -23,23 +23,30 @@ from ledgerflow.sources.files import materialize
 from ledgerflow.sources.ledger import Ledger
 from ledgerflow.sources.tables import Tables
 
-_SWEEP_OUTCOMES = {NOT_SYNCED: "held", SYNCED: "sent", FAILED: "failed", EXCLUDED: "excluded"}
+STATUSES = ["sync_status", "legacy_status"]
+_OUTCOMES = {NOT_SYNCED: "held", SYNCED: "sent", FAILED: "failed", EXCLUDED: "excluded"}
+
+
+def route_candidates(tables: Tables, settings: Settings) -> DataFrame:
+    """The new deposits since `settings.start_date`, each with the `route` that a sweep would give it.
+
+    Without a usable keyword there are none, so that a sweep does not even mark exclusions.
+    """
+    keywords = gates.literal_keywords(gates.active_keyword_rules(tables))
+    recent = tables["bank_txn"].filter(since("txn_ts", settings.start_date) & F.lit(not keywords.is_empty))
+    return gates.with_route(gates.candidates(recent, tables, settings), keywords, settings)
 
 
 def sweep(ledger: Ledger, gateway: Gateway, settings: Settings) -> DataFrame:
-    """Send the new deposits since `settings.start_date`, and return every candidate with its outcome.
+    """Send or exclude the candidates according to their route, and return every one with its outcome.
 
-    Without a usable keyword the job does nothing, not even mark exclusions. A failed deposit is not tried
-    again by later sweeps; it waits for `manual_push`.
+    A failed deposit is not tried again by later sweeps; it waits for `manual_push`.
     """
-    keywords = gates.literal_keywords(gates.active_keyword_rules(ledger))
-    recent = ledger["bank_txn"].filter(since("txn_ts", settings.start_date))
-    if keywords.is_empty:
-        return _sweep_report(recent.limit(0))
-    routed = materialize(gates.with_route(gates.candidates(recent, ledger, settings), keywords, settings))
-    exclusions = routed.filter("route = 'exclude'").select("txn_id", *status_columns(F.lit(EXCLUDED)))
+    routed = materialize(route_candidates(ledger, settings))
+    exclusions = routed.filter("route = 'exclude'").select("txn_id", *_status_columns(F.lit(EXCLUDED)))
     statuses = _send(ledger, routed.filter("route = 'send'").drop("org_code"), gateway, settings, exclusions)
-    return _sweep_report(update_by_key(routed, statuses, "txn_id"))
+    outcome = decode("sync_status", _OUTCOMES).alias("outcome")
+    return update_by_key(routed, statuses, "txn_id").select("txn_id", "bill_no", outcome, *STATUSES)
 
 
 def check_manual_push(tables: Tables, txn_ids: DataFrame, settings: Settings) -> DataFrame:
@@ -64,15 +71,15 @@ def manual_push(ledger: Ledger, txn_ids: DataFrame, gateway: Gateway, settings:
     """Send the selected transactions that pass the checks, and return a verdict for every one selected."""
     checked = materialize(check_manual_push(ledger, txn_ids, settings))
     statuses = _send(ledger, checked.filter(F.isnull("rejection")), gateway, settings)
-    outcome = F.coalesce("rejection", decode("sync_status", _SWEEP_OUTCOMES)).alias("outcome")
-    verdicts = update_by_key(checked, statuses, "txn_id").select("txn_id", outcome, "sync_status", "legacy_status")
+    outcome = F.coalesce("rejection", decode("sync_status", _OUTCOMES)).alias("outcome")
+    verdicts = update_by_key(checked, statuses, "txn_id").select("txn_id", outcome, *STATUSES)
     report_outcomes("manual push", verdicts)
     return verdicts
 
 
 def manual_push_runs(tables: Tables, pushes: DataFrame, settings: Settings) -> DataFrame:
     """For each manual push, how many selected transactions pass the checks today, and the first that does not."""
-    picks = pushes.groupBy("run_id", "txn_id").agg(F.min("event_id").alias("event_id"), F.min("event_ts").alias("event_ts"))
+    picks = pushes.groupBy("run_id", "txn_id").agg(*(F.min(name).alias(name) for name in ("event_id", "event_ts")))
     rejections = check_manual_push(tables, pushes, settings).select("txn_id", "rejection").dropna()
     rejected = F.isnotnull("rejection")
     return (
@@ -101,23 +108,28 @@ def recover(ledger: Ledger) -> DataFrame:
         .filter(F.col("accepted") | (stored == NOT_SYNCED))
         .select("txn_id", F.col("sync_status").alias("old_status"), *_after_call("accepted"), "calls", "last_call_ts")
     )
-    statuses = changes.select("txn_id", "sync_status", "legacy_status")
+    statuses = changes.select("txn_id", *STATUSES)
     ledger.store(bank_txn=update_by_key(ledger.as_stored("bank_txn"), statuses, "txn_id"))
     return changes
 
 
+def take_in_source(ledger: Ledger) -> None:
+    """Take over the source table's new and edited transactions, keeping the statuses that jobs have given."""
+    statuses = ledger["bank_txn"].select("txn_id", *STATUSES)
+    ledger.store(bank_txn=update_by_key(ledger.source_as_stored("bank_txn"), statuses, "txn_id"))
+
+
 def legacy_status(status: Column) -> Column:
     """The older status column has no code for excluded and shows it as failed."""
     return F.when(status == EXCLUDED, FAILED).otherwise(status)
 
 
-def status_columns(status: Column) -> list[Column]:
-    """Both status columns for a new sync status."""
+def _status_columns(status: Column) -> list[Column]:
     return [status.alias("sync_status"), legacy_status(status).alias("legacy_status")]
 
 
 def _after_call(accepted: str) -> list[Column]:
-    return status_columns(F.when(F.col(accepted), SYNCED).otherwise(FAILED))
+    return _status_columns(F.when(F.col(accepted), SYNCED).otherwise(FAILED))
 
 
 def _send(
@@ -131,8 +143,3 @@ def _send(
         statuses = statuses.unionByName(exclusions.join(statuses, "txn_id", "left_anti"))
     outbox.record(bank_txn=update_by_key(ledger.as_stored("bank_txn"), statuses, "txn_id"))
     return statuses
-
-
-def _sweep_report(txns: DataFrame) -> DataFrame:
-    outcome = decode("sync_status", _SWEEP_OUTCOMES).alias("outcome")
-    return txns.select("txn_id", "bill_no", outcome, "sync_status", "legacy_status")

@@ -2,7 +2,7 @@
 
 Its organisation is in scope, it is a deposit, it is approved, nobody has claimed it, its counterparty is not
 excluded, and its memo has a keyword. The sending job and the audit views read the last two gates differently,
-as does the host system that they replace, so both readings are here.
+so both readings are here.
 """
 
 from __future__ import annotations
@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from ledgerflow.config import Settings
 from ledgerflow.functions.rules import first_match, holds
 from ledgerflow.functions.text import is_any_ignoring_case, non_blank, trimmed
-from ledgerflow.operators.joins import broadcast_if_small, drop_matching, keep_matching, lookup, mark_matching
+from ledgerflow.operators.joins import drop_matching, keep_matching, lookup, mark_matching
 from ledgerflow.operators.keywords import Keywords
+from ledgerflow.operators.sizing import broadcast_if_small
 from ledgerflow.plans.codes import APPROVED, NOT_SYNCED
 from ledgerflow.plans.master import is_active, master_records
 from ledgerflow.sources.tables import Tables
@@ -30,6 +31,11 @@ def is_approved() -> Column:
     return F.col("doc_status") == APPROVED
 
 
+def is_new() -> Column:
+    """Whether a transaction waits for its first attempt. One without a sync status does not."""
+    return F.col("sync_status") == NOT_SYNCED
+
+
 def deposits(tables: Tables) -> DataFrame:
     """The transactions that bring money in."""
     return tables["bank_txn"].filter(is_deposit())
@@ -43,7 +49,8 @@ def org_in_scope(settings: Settings) -> Column:
 def in_scope(txns: DataFrame, tables: Tables, settings: Settings) -> DataFrame:
     """The transactions of active, allowed organisations, with their `org_code`."""
     orgs = master_records(tables, "org").filter(org_in_scope(settings))
-    return lookup(txns, broadcast_if_small(orgs.selectExpr("master_id AS org_id", "code AS org_code")), "org_id", "inner")
+    codes = orgs.selectExpr("master_id AS org_id", "code AS org_code")
+    return lookup(txns, broadcast_if_small(codes), "org_id", "inner")
 
 
 def _approved_claim_lines(tables: Tables) -> DataFrame:
@@ -67,7 +74,7 @@ def open_deposits(txns: DataFrame, tables: Tables, settings: Settings) -> DataFr
 
 def candidates(txns: DataFrame, tables: Tables, settings: Settings) -> DataFrame:
     """The open deposits that the sending job looks at. It skips failed ones and those without a status."""
-    return open_deposits(txns.filter(F.col("sync_status") == NOT_SYNCED), tables, settings)
+    return open_deposits(txns.filter(is_new()), tables, settings)
 
 
 def excluded_from_sending(settings: Settings) -> Column:
@@ -87,8 +94,8 @@ def active_keyword_rules(tables: Tables) -> DataFrame:
 
 def literal_keywords(rules: DataFrame) -> Keywords:
     """The job's reading of memo rules: trimmed, literal text; a blank rule matches nothing."""
-    usable = rules.filter(non_blank("code")).select(F.col("master_id").alias("rule_id"), trimmed("code").alias("keyword"))
-    return Keywords(usable, wildcards=False)
+    usable = rules.filter(non_blank("code")).withColumn("keyword", trimmed("code"))
+    return Keywords(usable.selectExpr("master_id AS rule_id", "keyword"), wildcards=False)
 
 
 def pattern_keywords(rules: DataFrame, *, keep_empty: bool) -> Keywords:

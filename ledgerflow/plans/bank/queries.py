@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerflow import SAMPLE_SETTINGS, Ledger, Settings, TableFolder
 from ledgerflow.operators.delivery import Gateway
@@ -17,6 +16,12 @@ def bank_feed_sweep(spark: SparkSession, data_dir: str, settings: Settings = SAM
     return feed.sweep(Ledger.trial(spark, data_dir), Gateway(rehearse_collection), settings)
 
 
+def bank_sweep_preview(spark: SparkSession, data_dir: str, settings: Settings = SAMPLE_SETTINGS) -> DataFrame:
+    """Show what the next sweep would send, exclude and hold, without doing any of it."""
+    routed = feed.route_candidates(TableFolder(spark, data_dir), settings)
+    return routed.select("txn_id", "bill_no", "org_code", "credit_amount", "cp_name", "memo", "route")
+
+
 def bank_manual_push(spark: SparkSession, data_dir: str, settings: Settings = SAMPLE_SETTINGS) -> DataFrame:
     """Check and send every transaction that users have selected by hand."""
     ledger = Ledger.trial(spark, data_dir)
@@ -36,16 +41,12 @@ def manual_push_run_summary(spark: SparkSession, data_dir: str, settings: Settin
 
 def bank_audit_all(spark: SparkSession, data_dir: str, settings: Settings = SAMPLE_SETTINGS) -> DataFrame:
     """Show the sending gates of every transaction, and publish that as the SQL view `bank_audit_all`."""
-    view = audit.audit_all(TableFolder(spark, data_dir), settings)
-    view.createOrReplaceTempView("bank_audit_all")
-    return view
+    return audit.publish_audit_all(TableFolder(spark, data_dir), settings)
 
 
 def bank_audit_in_scope(spark: SparkSession, data_dir: str, settings: Settings = SAMPLE_SETTINGS) -> DataFrame:
     """Show what blocks each transaction in scope, newest first, and publish the view `bank_audit_in_scope`."""
-    view = audit.audit_in_scope(TableFolder(spark, data_dir), settings).orderBy(F.desc("txn_ts"), "txn_id")
-    view.createOrReplaceTempView("bank_audit_in_scope")
-    return view
+    return audit.publish_audit_in_scope(TableFolder(spark, data_dir), settings)
 
 
 def bank_missing_keyword(spark: SparkSession, data_dir: str, settings: Settings = SAMPLE_SETTINGS) -> DataFrame:

@@ -13,6 +13,7 @@ from ledgerflow.functions.rules import decode, first_match
 from ledgerflow.functions.text import form_field, is_blank, or_empty
 from ledgerflow.operators.joins import lookup
 from ledgerflow.operators.senders import FORM_FIELD
+from ledgerflow.operators.sizing import spread
 from ledgerflow.plans.bank.gates import deposits
 from ledgerflow.plans.codes import COLLECTION, SYNCED
 from ledgerflow.plans.master import local_name, with_master
@@ -81,7 +82,7 @@ def fill_outbox(ledger: Ledger, settings: Settings) -> DataFrame:
     unsent = deposits(ledger).filter(~F.col("sync_status").eqNullSafe(SYNCED))
     if "collection_outbox" in ledger:
         unsent = unsent.join(ledger["collection_outbox"], "txn_id", "left_anti")
-    requests = signed_requests(unsent, ledger, settings).select(
+    requests = signed_requests(spread(unsent), ledger, settings).select(
         F.col("doc_id").alias("txn_id"),
         "outbox_key",
         "log_key",

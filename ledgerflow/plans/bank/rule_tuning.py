@@ -24,10 +24,7 @@ def keyword_hits(tables: Tables, settings: Settings) -> DataFrame:
     """
     rules = gates.active_keyword_rules(tables)
     waiting = tables["bank_txn"].filter(
-        gates.is_deposit()
-        & gates.is_approved()
-        & (F.col("sync_status") == NOT_SYNCED)
-        & ~gates.excluded_in_audit(settings)
+        gates.is_deposit() & gates.is_approved() & gates.is_new() & ~gates.excluded_in_audit(settings)
     )
     matched = gates.pattern_keywords(rules, keep_empty=True).matching_rules(waiting, "txn_id", "memo", "rules")
     per_rule = matched.select(F.explode("rules").alias("master_id")).groupBy("master_id").count()
@@ -61,7 +58,7 @@ def rule_impact(tables: Tables, settings: Settings) -> DataFrame:
 
 
 def job_view_disagreements(tables: Tables, settings: Settings) -> DataFrame:
-    """Open deposits that the sending job and the audit view judge differently, and the tests that differ."""
+    """Open deposits that the sending job and the audit view treat differently, and the tests that differ."""
     rules = gates.active_keyword_rules(tables)
     txns = gates.open_deposits(tables["bank_txn"].filter(or_zero("sync_status") == NOT_SYNCED), tables, settings)
     txns = gates.literal_keywords(rules).flag(txns, "txn_id", "memo", "job_keyword")

@@ -180,6 +180,12 @@ FROM (
 )
 """
 
+BANK_SWEEP_PREVIEW = f"""
+SELECT txn_id, t.bill_no, org_code, credit_amount, cp_name, memo,
+       CASE outcome WHEN 'excluded' THEN 'exclude' WHEN 'held' THEN 'hold' ELSE 'send' END AS route
+FROM ({CANDIDATES}) t JOIN ({BANK_FEED_SWEEP}) USING (txn_id)
+"""
+
 _PUSHES = "SELECT * FROM doc_event WHERE operation = 'bank_push' AND txn_id IS NOT NULL"
 
 BANK_MANUAL_PUSH = f"""

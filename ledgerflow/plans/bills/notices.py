@@ -26,12 +26,22 @@ BILL_KEY = ["bill_type", "bill_id"]
 
 def due_bills(bills: DataFrame) -> DataFrame:
     """Payments and refunds with a paid bank line and a workflow that are new or whose last notice failed."""
-    return bills.filter(
-        _is_notifiable()
-        & or_zero("notify_status").isin(NOT_SYNCED, FAILED)
-        & non_blank("workflow_id")
-        & F.exists("bank_lines.bank_status", _is_paid)
+    unsent = or_zero("notify_status").isin(NOT_SYNCED, FAILED)
+    return bills.filter(_is_notifiable() & unsent & non_blank("workflow_id") & _has_paid_line())
+
+
+def notice_audit(bills: DataFrame, settings: Settings) -> DataFrame:
+    """Every payment and refund with its `state`: due, or the first reason why a sweep passes it over."""
+    status = or_zero("notify_status")
+    state = first_match(
+        (status == SYNCED, "already_sent"),
+        (~status.isin(NOT_SYNCED, FAILED), "unknown_status"),
+        (~holds(_has_paid_line()), "not_paid"),
+        (is_blank("workflow_id"), "no_workflow"),
+        (~holds(since("bill_date", settings.start_date)), "before_start"),
+        default="due",
     )
+    return bills.filter(_is_notifiable()).select(*BILL_KEY, "bill_date", "amount", "workflow_id", state.alias("state"))
 
 
 def notice_requests(bills: DataFrame, settings: Settings) -> DataFrame:
@@ -108,6 +118,12 @@ def recover(ledger: Ledger, settings: Settings) -> DataFrame:
     return merged.drop("workflow_id")
 
 
+def take_in_source(ledger: Ledger) -> None:
+    """Take over the source table's new and edited bills, keeping the statuses that jobs have given."""
+    statuses = ledger["pay_bill"].select(*BILL_KEY, "notify_status")
+    ledger.store(pay_bill=update_by_key(ledger.source_as_stored("pay_bill"), statuses, BILL_KEY))
+
+
 def retry_backlog(tables: Tables, min_failures: int = 5) -> DataFrame:
     """Failed bills with at least `min_failures` calls since their last accepted one. Sweeps retry them forever."""
     failing = tables["pay_bill"].filter(_is_notifiable() & (F.col("notify_status") == FAILED))
@@ -142,6 +158,10 @@ def _is_paid(bank_status: Column) -> Column:
     return decode("bill_type", {kind: bank_status.isin(*paid) for kind, paid in PAID_BANK_STATUSES.items()})
 
 
+def _has_paid_line() -> Column:
+    return F.exists("bank_lines.bank_status", _is_paid)
+
+
 def _notify(ledger: Ledger, bills: DataFrame, gateway: Gateway, settings: Settings) -> DataFrame:
     """Deliver a notice for each bill, commit the new statuses, and return the results."""
     outbox = Outbox(ledger, "notice")

@@ -27,6 +27,11 @@ def paid_bill_recovery(spark: SparkSession, data_dir: str, settings: Settings =
     return notices.recover(Ledger.trial(spark, data_dir), settings)
 
 
+def bill_notice_audit(spark: SparkSession, data_dir: str, settings: Settings = SAMPLE_SETTINGS) -> DataFrame:
+    """Say for every payment and refund whether the next sweep will report it, or why not."""
+    return notices.notice_audit(TableFolder(spark, data_dir)["pay_bill"], settings)
+
+
 def notice_retry_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the bills whose notice fails again and again."""
     return notices.retry_backlog(TableFolder(spark, data_dir))

@@ -16,6 +16,19 @@ FROM ({_DUE})
 WHERE bill_date >= DATE '2026-04-01'
 """
 
+BILL_NOTICE_AUDIT = f"""
+SELECT bill_type, bill_id, bill_date, amount, workflow_id,
+       CASE WHEN url IS NOT NULL THEN 'due' WHEN b.notify_status = 1 THEN 'already_sent'
+            WHEN b.notify_status NOT IN (0, 2) THEN 'unknown_status'
+            WHEN NOT EXISTS (
+                SELECT 1 FROM (SELECT unnest(bank_lines) AS line)
+                WHERE line.bank_status = 'F' OR line.bank_status = 'C' AND bill_type = 'refund'
+            ) THEN 'not_paid'
+            WHEN NOT {filled("workflow_id")} THEN 'no_workflow' ELSE 'before_start' END AS state
+FROM pay_bill b LEFT JOIN ({PAID_BILL_SWEEP}) USING (bill_type, bill_id)
+WHERE bill_type IN ('payment', 'refund')
+"""
+
 PAID_BILL_MANUAL_NOTICE = f"""
 SELECT e.bill_type, e.bill_id,
        CASE WHEN b.bill_id IS NULL THEN 'not_found'

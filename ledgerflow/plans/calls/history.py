@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.clock import month_of
 from ledgerflow.functions.text import non_blank, or_empty
+from ledgerflow.operators.delivery import UNPUBLISHED_CALLS
+from ledgerflow.operators.ids import highest_ids, with_new_ids
 from ledgerflow.plans.calls.replies import accepted
 from ledgerflow.sources.ledger import Ledger
+from ledgerflow.sources.schemas import SCHEMAS
 
 _REPLY = ["log_id", "created_ts", "http_status", "response"]
 
@@ -34,8 +37,8 @@ def keyed_calls(log: DataFrame, *channels: str) -> DataFrame:
 
 def judged_calls(log: DataFrame, *channels: str) -> DataFrame:
     """Each call of the channels once, with whether it was `accepted`."""
-    calls = log.filter(F.col("channel").isin(*channels))
-    return calls.select("log_id", "channel", document_key(), "created_ts", accepted(*channels).alias("accepted")).distinct()
+    calls = log.filter(F.col("channel").isin(*channels)).withColumn("accepted", accepted(*channels))
+    return calls.select("log_id", "channel", document_key(), "created_ts", "accepted").distinct()
 
 
 def call_totals(log: DataFrame, *channels: str) -> DataFrame:
@@ -62,6 +65,16 @@ def latest_calls(log: DataFrame) -> DataFrame:
     return _fold(_as_summaries(log.select("channel", "log_key", *_REPLY).distinct()))
 
 
+def publish_calls(ledger: Ledger) -> None:
+    """Append the calls that jobs have made since the last time to `sync_log`, where the reports look for them."""
+    if UNPUBLISHED_CALLS not in ledger:
+        return
+    (last_id,) = highest_ids(ledger["sync_log"], "log_id")
+    calls = with_new_ids(ledger[UNPUBLISHED_CALLS], "log_id", last_id, key=["outbox_key", "created_ts"])
+    logged = ledger.write("sync_log", calls.to(SCHEMAS["sync_log"]))
+    ledger.commit(added={"sync_log": logged}, dropped=[UNPUBLISHED_CALLS])
+
+
 def compact_log(ledger: Ledger) -> DataFrame:
     """Add the calls that `call_archive` lacks, by channel and month; update and return `latest_call`."""
     new = ledger["sync_log"].distinct()

@@ -126,7 +126,8 @@ def resend_unaccepted(ledger: Ledger, gateway: Gateway) -> DataFrame:
     The replies stay on file, so each logged request is resent once, however often the job runs.
     """
     log = ledger["sync_log"]
-    never_accepted = drop_matching(keyed_calls(log, COLLECTION), first_acceptances(log, COLLECTION), "log_key", unique=True)
+    settled = first_acceptances(log, COLLECTION)
+    never_accepted = drop_matching(keyed_calls(log, COLLECTION), settled, "log_key", unique=True)
     requests = materialize(
         never_accepted.groupBy("channel", "log_key")
         .agg(*last_values(call_order(), "log_id", "request"))

@@ -21,7 +21,7 @@ def collection_verdict() -> Column:
     If the reply has the key code, that decides, even when it is null and a good status stands beside it.
     """
 
-    def judge(reply: Column) -> Column:
+    def decide(reply: Column) -> Column:
         decided_by = first_match(
             (reply.isNull(), "bad_json"),
             (has_key(reply, "$.code"), "code"),
@@ -30,7 +30,7 @@ def collection_verdict() -> Column:
         )
         return F.struct(decided_by.alias("decided_by"), _accepts_deposit(reply).alias("accepted"))
 
-    return read_object("response", judge)
+    return read_object("response", decide)
 
 
 def collection_accepted() -> Column:
@@ -47,7 +47,7 @@ def _accepts_deposit(reply: Column) -> Column:
 def workflow_verdict() -> Column:
     """The reply to a paid-bill notice as http_error, bad_json, missing_code, business_error or ok."""
 
-    def judge(reply: Column) -> Column:
+    def decide(reply: Column) -> Column:
         return first_match(
             (reply.isNull(), "bad_json"),
             (~has_key(reply, "$.code"), "missing_code"),
@@ -55,7 +55,7 @@ def workflow_verdict() -> Column:
             default="business_error",
         )
 
-    return F.when(F.col("http_status").between(200, 299), read_object("response", judge)).otherwise("http_error")
+    return F.when(F.col("http_status").between(200, 299), read_object("response", decide)).otherwise("http_error")
 
 
 def was_readable(verdict: Column) -> Column:

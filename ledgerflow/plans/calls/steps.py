@@ -80,7 +80,8 @@ def _outcome(reply: Column) -> list[Column]:
 
 def _error_text(reply: Column) -> Column:
     """The listed errors, else the message, else the whole status with its keys in their stored order."""
-    errors = F.array_compact(F.transform(list_at(reply, f"{_STATUS}.Errors"), lambda error: text_at(error, "$.Message")))
+    listed = list_at(reply, f"{_STATUS}.Errors")
+    errors = F.array_compact(F.transform(listed, lambda error: text_at(error, "$.Message")))
     return F.coalesce(
         F.when(F.size(errors) > 0, F.array_join(errors, "; ")),
         text_at(reply, f"{_STATUS}.Message"),

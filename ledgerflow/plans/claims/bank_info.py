@@ -11,8 +11,9 @@ from ledgerflow.config import Settings
 from ledgerflow.functions.money import or_zero
 from ledgerflow.functions.rules import any_of, first_match
 from ledgerflow.functions.text import or_empty
-from ledgerflow.operators.joins import broadcast_if_small, lookup
+from ledgerflow.operators.joins import lookup
 from ledgerflow.operators.ranking import first_values
+from ledgerflow.operators.sizing import broadcast_if_small
 from ledgerflow.plans.master import is_active, local_name, master_records, with_master
 from ledgerflow.sources.ledger import Ledger
 from ledgerflow.sources.schemas import SCHEMAS
@@ -51,7 +52,11 @@ def match_inner_accounts(tables: Tables, settings: Settings) -> DataFrame:
     One lookup per way of matching avoids the nested loop that a join on "number or name or id" would need.
     """
     inner = master_records(tables, "inner_account").filter(is_active())
-    ways = {"account_no": F.col("code"), "account_name": local_name(settings.locale_id), "account_id": F.col("master_id")}
+    ways = {
+        "account_no": F.col("code"),
+        "account_name": local_name(settings.locale_id),
+        "account_id": F.col("master_id"),
+    }
     claims = bank_info(tables, settings)
     for name, value in ways.items():
         lowest = inner.groupBy(value.alias(name)).agg(F.min("master_id").alias(f"by_{name}"))
@@ -66,19 +71,16 @@ def match_inner_accounts(tables: Tables, settings: Settings) -> DataFrame:
 
 
 def with_synced_details(claims: DataFrame, lines: DataFrame) -> DataFrame:
-    """Add `synced_details`: the claim's allocation rows, in order, with the bank fields of its first line.
+    """Add `synced_details`: the claim's allocation rows, in order, with the bank fields of its `first_line`.
 
     A claim that has none of `lines` keeps its rows, and a field that the stored rows lack is skipped.
     """
     fields = _detail_fields(claims)
-    line = F.col("_line")
-    sources = first_lines(lines).select("claim_id", F.struct(*_COPIED).alias("_line"))
+    line = F.col("first_line")
+    sources = first_lines(lines).select("claim_id", F.struct(*_COPIED).alias("first_line"))
     synced = F.transform("details", lambda row: F.struct(*(_synced(row, line, name).alias(name) for name in fields)))
-    return (
-        claims.join(sources, "claim_id", "left")
-        .withColumn("synced_details", F.when(line.isNull(), F.col("details")).otherwise(synced))
-        .drop("_line")
-    )
+    details = F.when(line.isNull(), F.col("details")).otherwise(synced)
+    return claims.join(sources, "claim_id", "left").withColumn("synced_details", details)
 
 
 def sync_details(ledger: Ledger) -> DataFrame:

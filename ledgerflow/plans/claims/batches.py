@@ -18,12 +18,16 @@ from ledgerflow.functions.rules import any_of, first_match, holds
 from ledgerflow.functions.text import non_blank
 from ledgerflow.operators.joins import lookup, mark_matching
 from ledgerflow.operators.ranking import first_values
+from ledgerflow.plans.claims.bank_info import COUNTERPARTY
 from ledgerflow.plans.codes import APPROVED, IN_REVIEW
 from ledgerflow.plans.receipts.lineage import lineage
 from ledgerflow.sources.files import materialize
 from ledgerflow.sources.tables import Tables
 
-BATCH_KEY = ["received_amount", "payer_id", "org_id", "account_id", "settle_type_id"]
+# The batch key, of which one part is on the claim and the other on its first line.
+HEADER_KEY = ["received_amount", "payer_id", "org_id"]
+LINE_KEY = ["account_id", "settle_type_id"]
+BATCH_KEY = [*HEADER_KEY, *LINE_KEY]
 
 
 def has_batch_key() -> Column:
@@ -43,14 +47,14 @@ def with_early_flag(cited: DataFrame, tables: Tables, settings: Settings) -> Dat
 
 
 def judge_claims(claims: DataFrame, tables: Tables, settings: Settings) -> DataFrame:
-    """The claims with their batch key, first `bank_seq_no` and a `verdict` on whether they may join a batch."""
+    """The claims with the values of their first line and a `verdict` on whether they may join a batch."""
     lines = (
         with_early_flag(tables["claim_line"], tables, settings)
         .withColumn("has_serial", non_blank("bank_seq_no"))
         .groupBy("claim_id")
         .agg(
             F.bool_or("early").alias("early"),
-            *first_values("line_id", "account_id", "settle_type_id", "bank_seq_no", "has_serial"),
+            *first_values("line_id", *LINE_KEY, "has_serial", "bank_seq_no", *COUNTERPARTY),
         )
     )
     converted = lineage(tables["receipt_line"]).select("claim_id").distinct().withColumn("converted", F.lit(True))
@@ -72,10 +76,10 @@ def eligibility(tables: Tables, settings: Settings) -> DataFrame:
     return judged.select("claim_id", "verdict", batch_token().alias("batch_token"))
 
 
-def eligible_claims(tables: Tables, settings: Settings) -> DataFrame:
-    """The open claims that count towards a batch."""
-    judged = judge_claims(tables["claim"].filter(_is_submitted()), tables, settings)
-    return judged.filter("verdict = 'eligible'").select("claim_id", *BATCH_KEY, "bank_seq_no", "claimed_amount")
+def eligible_claims(tables: Tables, settings: Settings, among: DataFrame | None = None) -> DataFrame:
+    """The open claims that count towards a batch, with their first line: of all claims, or `among` some."""
+    claims = tables["claim"] if among is None else among
+    return judge_claims(claims.filter(_is_submitted()), tables, settings).filter("verdict = 'eligible'")
 
 
 def tally(claims: DataFrame, *by: str, **more: Column) -> DataFrame:
@@ -135,7 +139,7 @@ def key_collisions(tables: Tables, settings: Settings) -> DataFrame:
 
 def blocking_claims(tables: Tables, settings: Settings) -> DataFrame:
     """Claims whose removal alone would balance their batch, with the number of such `alternatives` in it."""
-    claims = materialize(eligible_claims(tables, settings).drop("bank_seq_no"))
+    claims = materialize(eligible_claims(tables, settings).select("claim_id", *BATCH_KEY, "claimed_amount"))
     unbalanced = tally(claims).filter(~balances(settings.tolerance) & (F.col("claims") > 1))
     blocking = materialize(
         lookup(claims, unbalanced, BATCH_KEY, "inner")

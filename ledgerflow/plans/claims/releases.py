@@ -35,7 +35,7 @@ from ledgerflow.operators.changes import union_tagged
 from ledgerflow.operators.components import connected_components
 from ledgerflow.operators.joins import drop_matching, lookup, mark_matching
 from ledgerflow.operators.ranking import last_values
-from ledgerflow.plans.claims.batches import BATCH_KEY, batch_token, has_batch_key, with_early_flag
+from ledgerflow.plans.claims.batches import BATCH_KEY, LINE_KEY, batch_token, has_batch_key, with_early_flag
 from ledgerflow.plans.events import claim_saves
 from ledgerflow.plans.receipts.lineage import lineage
 from ledgerflow.sources.files import materialize
@@ -62,7 +62,7 @@ def judged_saves(events: DataFrame, tables: Tables, settings: Settings) -> DataF
     acceptable = has_batch_key() & ~F.col("refused_step").eqNullSafe("submit") & non_blank(first_line["bank_seq_no"])
     cited = (
         claim_saves(events)
-        .withColumns({name: first_line[name] for name in ("account_id", "settle_type_id")})
+        .withColumns({name: first_line[name] for name in LINE_KEY})
         .withColumn("acceptable", acceptable)
         .withColumn("bank_seq_no", F.explode_outer("saved_lines.bank_seq_no"))
     )
@@ -85,14 +85,14 @@ def settle(
     """Apply saves, at most one per claim and run, to the claims that earlier runs left open."""
     waves = []
     while saves is not None:
-        entries = _entries_by_case(saves, open_claims, tolerance)
-        horizons = materialize(_horizons(entries, saves_per_task))
-        saves = None
-        if not horizons.isEmpty():
-            timed = lookup(entries.filter("is_save"), horizons, "case")
-            must_wait = holds(F.col("run_id") > F.col("horizon"))
-            saves, entries = timed.filter(must_wait), _entries_by_case(timed.filter(~must_wait), open_claims, tolerance)
-        released = materialize(_released(entries, tolerance))
+        entries, saves = _entries(saves, open_claims, tolerance), None
+        cased = _with_cases(entries)
+        if entries.count() > saves_per_task:
+            due, saves = _split_off_wave(cased, saves_per_task)
+            if saves is not None:
+                entries = _entries(due, open_claims, tolerance)
+                cased = _with_cases(entries)
+        released = materialize(_released(entries, _releasing_steps(cased, tolerance)))
         waves.append(released)
         open_claims = entries.filter("opens AND is_latest").join(released, "claim_id", "left_anti").select(_CLAIM)
         if saves is not None:
@@ -121,14 +121,15 @@ def replay(ledger: Ledger, settings: Settings) -> DataFrame:
     )
 
 
-def _entries_by_case(saves: DataFrame, open_claims: DataFrame | None, tolerance: Decimal) -> DataFrame:
-    """Saves and open claims as one table, each row with the `case` it belongs to, or null if it can release none.
+def _entries(saves: DataFrame, open_claims: DataFrame | None, tolerance: Decimal) -> DataFrame:
+    """Saves and open claims as one table.
 
     `mover` is the id of a claim that has several rows, and `batch` is null for one that cannot be released.
     """
     entries = saves.select(*_SAVE, F.lit(True).alias("is_save"))
     if open_claims is not None:
-        entries = entries.unionByName(open_claims.selectExpr(*_CLAIM, "0L AS run_id", "true AS opens", "false AS is_save"))
+        carried = open_claims.selectExpr(*_CLAIM, "0L AS run_id", "true AS opens", "false AS is_save")
+        entries = entries.unionByName(carried)
     movers = (
         entries.groupBy("claim_id")
         .agg(F.count("*").alias("entries"), F.max(F.when(F.col("is_save"), F.col("run_id"))).alias("last_run_id"))
@@ -137,15 +138,8 @@ def _entries_by_case(saves: DataFrame, open_claims: DataFrame | None, tolerance:
     )
     is_latest = F.expr("mover IS NULL OR (is_save AND run_id = last_run_id)")
     entries = lookup(entries, movers, "claim_id").withColumns({"is_latest": is_latest, "batch": batch_token()})
-    if open_claims is not None:
-        entries = _without_hopeless_batches(materialize(entries), tolerance)
-    # Two batches with the same hash would merely be replayed by the same task.
-    entries = materialize(entries.withColumn("node", F.when(F.isnotnull("batch"), F.xxhash64("batch"))))
-    moves = entries.filter(F.isnotnull("mover"))
-    homes = moves.groupBy("claim_id").agg(F.min("node").alias("home"))
-    cases = connected_components(materialize(lookup(moves, homes, "claim_id").select("node", "home").distinct()))
-    housed = lookup(entries, homes, "claim_id").withColumn("node", F.coalesce("home", "node"))
-    return materialize(lookup(housed, cases, "node").withColumn("case", F.coalesce("component", "node")))
+    entries = materialize(entries)
+    return entries if open_claims is None else materialize(_without_hopeless_batches(entries, tolerance))
 
 
 def _without_hopeless_batches(entries: DataFrame, tolerance: Decimal) -> DataFrame:
@@ -166,26 +160,42 @@ def _without_hopeless_batches(entries: DataFrame, tolerance: Decimal) -> DataFra
     return marked.withColumn("batch", F.when(F.col("hopeful"), F.col("batch"))).drop("hopeful")
 
 
-def _horizons(entries: DataFrame, saves_per_task: int) -> DataFrame:
-    """For each case with more saves than one task should take, the last run that this wave includes."""
+def _with_cases(entries: DataFrame) -> DataFrame:
+    """Add each entry's `case`, which is null if the entry can have no part in a release."""
+    # Two batches with the same hash would merely be replayed by the same task.
+    entries = entries.withColumn("node", F.when(F.isnotnull("batch"), F.xxhash64("batch")))
+    moves = entries.filter(F.isnotnull("mover")).select("claim_id", "node")
+    homes = moves.groupBy("claim_id").agg(F.min("node").alias("home"))
+    cases = connected_components(materialize(lookup(moves, homes, "claim_id").select("node", "home")))
+    housed = lookup(entries, homes, "claim_id").withColumn("node", F.coalesce("home", "node"))
+    return lookup(housed, cases, "node").withColumn("case", F.coalesce("component", "node"))
+
+
+def _split_off_wave(cased: DataFrame, saves_per_task: int) -> tuple[DataFrame, DataFrame | None]:
+    """The earliest saves of each case, as many as one task should take, and those that must wait, if any."""
+    saves = cased.filter("is_save")
     runs_per_span = max(1, saves_per_task // 256)
-    case = Window.partitionBy("case")
-    fits = F.sum("saves").over(case.orderBy("last_run_id")) - F.col("saves") < saves_per_task
-    return (
-        entries.filter(F.col("is_save") & F.isnotnull("case"))
+    earlier = F.sum("saves").over(Window.partitionBy("case").orderBy("span_end")) - F.col("saves")
+    horizons = materialize(
+        saves.filter(F.isnotnull("case"))
         .groupBy("case", F.expr(f"run_id DIV {runs_per_span}"))
-        .agg(F.count("*").alias("saves"), F.max("run_id").alias("last_run_id"))
-        .withColumn("fits", fits)
+        .agg(F.count("*").alias("saves"), F.max("run_id").alias("span_end"))
+        .withColumn("fits", earlier < saves_per_task)
         .groupBy("case")
-        .agg(F.max(F.when(F.col("fits"), F.col("last_run_id"))).alias("horizon"), F.bool_and("fits").alias("fits"))
+        .agg(F.max(F.when(F.col("fits"), F.col("span_end"))).alias("horizon"), F.bool_and("fits").alias("fits"))
         .filter("NOT fits")
     )
+    if horizons.isEmpty():
+        return saves, None
+    timed = lookup(saves, horizons, "case")
+    must_wait = holds(F.col("run_id") > F.col("horizon"))
+    return timed.filter(~must_wait), timed.filter(must_wait)
 
 
-def _released(entries: DataFrame, tolerance: Decimal) -> DataFrame:
+def _releasing_steps(cased: DataFrame, tolerance: Decimal) -> DataFrame:
     opens, amount = F.col("opens"), F.col("claimed_amount")
     steps = (
-        entries.filter(F.isnotnull("case"))
+        cased.filter(F.isnotnull("case"))
         .groupBy("case", *_STEP_KEY, "received_amount")
         .agg(
             F.min(F.when(opens, F.col("claim_id"))).alias("lowest_claim_id"),
@@ -194,12 +204,15 @@ def _released(entries: DataFrame, tolerance: Decimal) -> DataFrame:
         )
         .select(*_Step._fields)
     )
-    releases = (
+    return (
         steps.repartition("case")
         .sortWithinPartitions("case", "is_save", "run_id")
         .mapInArrow(partial(_replay_cases, tolerance=tolerance), _RELEASE_SCHEMA)
     )
-    return lookup(entries.filter(opens), releases, _STEP_KEY, "inner", null_safe=True).selectExpr(
+
+
+def _released(entries: DataFrame, releasing_steps: DataFrame) -> DataFrame:
+    return lookup(entries.filter("opens"), releasing_steps, _STEP_KEY, "inner", null_safe=True).selectExpr(
         *_CLAIM, "release_run_id AS run_id", "lead_claim_id", "batch_total"
     )
 

@@ -11,7 +11,7 @@ from ledgerflow.functions.text import is_any_ignoring_case, non_blank
 from ledgerflow.operators.changes import replace_children, upsert_by_key
 from ledgerflow.operators.versions import version_history
 from ledgerflow.plans.codes import APPROVED, DRAFT, IN_REVIEW
-from ledgerflow.plans.events import claim_saves, latest_claim_saves
+from ledgerflow.plans.events import claim_saves, latest_claim_saves, latest_refusals
 from ledgerflow.sources.files import materialize
 from ledgerflow.sources.ledger import Ledger
 
@@ -41,7 +41,7 @@ def with_status_steps(claims: DataFrame) -> DataFrame:
 
 def status_advance(claims: DataFrame, events: DataFrame) -> DataFrame:
     """For each saved claim, the steps it still needs and the status it ends in after its latest save."""
-    saved = claims.join(latest_claim_saves(events, "refused_step"), "claim_id")
+    saved = claims.join(latest_refusals(events), "claim_id")
     return with_status_steps(saved).selectExpr(
         "claim_id", "doc_status AS old_status", "steps_needed", "stopped_at", "new_status"
     )

@@ -107,7 +107,8 @@ WITH saves AS ({LATEST_SAVES}), headers AS (
     SELECT claim_id, bank_seq_no FROM claim_line ANTI JOIN saves USING (claim_id)
 )
 SELECT *, (SELECT count(*) FROM lines l WHERE l.claim_id = h.claim_id) AS line_count,
-       coalesce((SELECT list_sort(list_distinct(list(serial))) FROM lines l WHERE l.claim_id = h.claim_id), []) AS serials
+       coalesce((SELECT list_sort(list_distinct(list(serial))) FROM lines l WHERE l.claim_id = h.claim_id), [])
+           AS serials
 FROM headers h
 """
 
@@ -121,7 +122,8 @@ SELECT claim_id, bill_no, doc_status, received_amount, claimed_amount,
            FROM claim_line l WHERE l.claim_id = c.claim_id
        ), []) AS bank_lines,
        coalesce(details, []) AS details,
-       coalesce((SELECT list_sort(list(DISTINCT receipt_id)) FROM ({LINEAGE}) WHERE src_id = claim_id), []) AS receipt_ids
+       coalesce((SELECT list_sort(list(DISTINCT receipt_id)) FROM ({LINEAGE}) WHERE src_id = claim_id), [])
+           AS receipt_ids
 FROM claim c
 """
 

@@ -1,9 +1,10 @@
 """Split over-claimed and colliding batches into disjoint groups of claims that each cover the deposit.
 
 Finding the greatest number of groups is NP-hard. A small batch, which nearly all are, gets the true maximum.
-A large one is first thinned out by joins, in order of how sure each kind of group is to be worth taking: single
-claims, pairs that add up exactly, and the claims on one bank serial. What is left is searched in blocks, and
-the blocks are dealt again as long as that finds more.
+A large one gives up its groups in order of how sure they are to be worth taking: single claims, pairs that add
+up exactly, groups within one bank serial, and then groups across serials. Too many claims for one search are
+dealt into blocks, and dealt again as long as that places a good share of them. Every claim that is left over
+is still reported, without a group.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from decimal import Decimal
 from functools import cache, partial, reduce
-from itertools import chain, count, groupby, islice
+from itertools import chain, groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
@@ -22,15 +23,15 @@ from ledgerflow.config import Settings
 from ledgerflow.functions.money import total, within
 from ledgerflow.operators.joins import keep_matching, lookup
 from ledgerflow.operators.ranking import number_within
-from ledgerflow.plans.claims.batches import BATCH_KEY, balances, batch_token, eligible_claims, tally
+from ledgerflow.plans.claims.batches import BATCH_KEY, batch_token, eligible_claims
 from ledgerflow.sources.files import materialize
 from ledgerflow.sources.tables import Tables
 
 SMALL_BATCH = 14
 CLAIMS_PER_BLOCK = 512
-# The search of a block ends when it holds this many partial sums, which bounds the memory of a task.
-MAX_PARTIAL_SUMS = 1_000_000
-_GROUPED = ["claim_id", "group_id", "method"]
+MIN_DEAL_YIELD = 0.1
+# A search gives up when each half holds this many sums, that is, after some four billion subsets have missed.
+MAX_PARTIAL_SUMS = 65_536
 
 
 def covering_groups(tables: Tables, settings: Settings) -> DataFrame:
@@ -38,7 +39,8 @@ def covering_groups(tables: Tables, settings: Settings) -> DataFrame:
 
     `group_id` is the group's lowest claim, `group_total` its sum, and `method` how it was found.
     """
-    claims = materialize(eligible_claims(tables, settings))
+    claims = eligible_claims(tables, settings)
+    claims = materialize(claims.select("claim_id", *BATCH_KEY, "bank_seq_no", "claimed_amount"))
     contested = (
         claims.groupBy(BATCH_KEY)
         .agg(
@@ -56,28 +58,32 @@ def covering_groups(tables: Tables, settings: Settings) -> DataFrame:
 
 def split_batches(claims: DataFrame, tolerance: Decimal, claims_per_block: int = CLAIMS_PER_BLOCK) -> DataFrame:
     """The `claim_id`, `group_id` and `method` of each claim that could be placed in a covering group."""
-    left = _with_batch_size(claims.filter(F.isnotnull("claimed_amount")))
-    found = []
-
-    def take(groups: DataFrame) -> DataFrame:
-        found.append(materialize(groups.select(_GROUPED)))
-        return left.join(found[-1], "claim_id", "left_anti")
-
-    is_large = F.col("batch_size") > SMALL_BATCH
-    for obvious_groups in (_singles_and_pairs, _whole_serials):
-        if not left.filter(is_large).isEmpty():
-            left = _with_batch_size(take(obvious_groups(left.filter(is_large), tolerance)))
-    for deal in count():
-        unplaced = take(_search_blocks(left, tolerance, claims_per_block, deal))
-        shrunk = left.filter(F.col("batch_size") > claims_per_block).join(found[-1], "claim_id", "left_semi")
-        if shrunk.isEmpty():
-            return reduce(DataFrame.union, found)
-        left = _with_batch_size(keep_matching(unplaced, shrunk, BATCH_KEY))
-
-
-def _with_batch_size(claims: DataFrame) -> DataFrame:
-    sizes = claims.groupBy(BATCH_KEY).agg(F.count("*").alias("batch_size"))
-    return materialize(lookup(claims.drop("batch_size"), sizes, BATCH_KEY))
+    claims = _with_pool_size(claims.filter(F.isnotnull("claimed_amount")).withColumn("pool", batch_token()))
+    claims = claims.withColumn("large", F.col("pool_size") > SMALL_BATCH)
+    found = [materialize(_singles_and_pairs(claims.filter("large"), tolerance))]
+    by_serial = F.concat_ws("|", "pool", F.when(F.col("large"), F.col("bank_seq_no")))
+    left = _with_pool_size(claims.join(found[-1], "claim_id", "left_anti").withColumn("pool", by_serial))
+    found.append(materialize(_search_blocks(left, tolerance, claims_per_block, deal=0)))
+    left = left.filter("large").withColumn("pool", batch_token())
+    while not left.isEmpty():
+        left = _with_pool_size(left.join(found[-1], "claim_id", "left_anti"))
+        found.append(materialize(_search_blocks(left, tolerance, claims_per_block, deal=len(found))))
+        split = left.filter(F.col("pool_size") > claims_per_block)
+        left = keep_matching(split, _worth_dealing_again(split, found[-1], claims_per_block), "pool", unique=True)
+    return reduce(DataFrame.union, found)
+
+
+def _worth_dealing_again(claims: DataFrame, placed: DataFrame, claims_per_block: int) -> DataFrame:
+    """The pools that the last deal shrank markedly, or enough to fit into one block."""
+    remaining = F.col("pool_size") - F.col("count")
+    progress = claims.join(placed, "claim_id", "left_semi").groupBy("pool", "pool_size").count()
+    return progress.filter((remaining <= claims_per_block) | (F.col("count") >= F.col("pool_size") * MIN_DEAL_YIELD))
+
+
+def _with_pool_size(claims: DataFrame) -> DataFrame:
+    """A `pool` is the claims that are searched together: a batch, or its claims on one serial."""
+    sizes = claims.groupBy("pool").agg(F.count("*").alias("pool_size"))
+    return materialize(lookup(claims.drop("pool_size"), sizes, "pool"))
 
 
 def _singles_and_pairs(claims: DataFrame, tolerance: Decimal) -> DataFrame:
@@ -95,25 +101,21 @@ def _singles_and_pairs(claims: DataFrame, tolerance: Decimal) -> DataFrame:
     return pairs.union(claims.filter(alone).selectExpr("claim_id", "claim_id", "'single'"))
 
 
-def _whole_serials(claims: DataFrame, tolerance: Decimal) -> DataFrame:
-    covered = tally(claims, "bank_seq_no").filter(balances(tolerance))
-    return lookup(claims, covered, [*BATCH_KEY, "bank_seq_no"], "inner").selectExpr(
-        "claim_id", "lead_claim_id AS group_id", "'serial' AS method"
-    )
-
-
 def _search_blocks(claims: DataFrame, tolerance: Decimal, claims_per_block: int, deal: int) -> DataFrame:
     blocks = claims.select(
-        batch_token().alias("batch"),
-        F.pmod(F.xxhash64("claim_id", F.lit(deal)), F.ceil(F.col("batch_size") / claims_per_block)).alias("block"),
+        "pool",
+        F.pmod(F.xxhash64("claim_id", F.lit(deal)), F.ceil(F.col("pool_size") / claims_per_block)).alias("block"),
         (F.col("received_amount") * 100).cast("bigint").alias("deposit"),
         (F.col("claimed_amount") * 100).cast("bigint").alias("cents"),
         "claim_id",
         "bank_seq_no",
     )
+    # The search is costly for the few bytes it reads, so adaptive execution must not merge its tasks.
+    spark = claims.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     return (
-        blocks.repartition("batch", "block")
-        .sortWithinPartitions("batch", "block", "bank_seq_no", "claim_id")
+        blocks.repartition(tasks, "pool", "block")
+        .sortWithinPartitions("pool", "block", "bank_seq_no", "claim_id")
         .mapInArrow(partial(_search, slack=int(tolerance * 100)), "claim_id bigint, group_id bigint")
         .withColumn("method", F.lit("search"))
     )
@@ -122,7 +124,7 @@ def _search_blocks(claims: DataFrame, tolerance: Decimal, claims_per_block: int,
 def _search(batches: Iterator[pa.RecordBatch], slack: int) -> Iterator[pa.RecordBatch]:
     def placements() -> Iterator[dict[str, int]]:
         rows = chain.from_iterable(batch.to_pylist() for batch in batches)
-        for (_, _, deposit), block in groupby(rows, itemgetter("batch", "block", "deposit")):
+        for (_, _, deposit), block in groupby(rows, itemgetter("pool", "block", "deposit")):
             shares = {row["claim_id"]: row["cents"] for row in block}
             for group in pack(shares, range(deposit - slack, deposit + slack + 1)):
                 yield from ({"claim_id": claim_id, "group_id": min(group)} for claim_id in group)
@@ -146,18 +148,31 @@ def pack(shares: dict[int, int], covering: range) -> list[Sequence[int]]:
 
 
 def _any_group(shares: dict[int, int], covering: range) -> Sequence[int]:
+    """Search for a group or, if that is the smaller sum, for the claims to leave out of one."""
+    whole = sum(shares.values())
+    surplus = range(whole - covering[-1], whole - covering[0] + 1)
+    if 0 in surplus:
+        return list(shares)
+    if surplus[0] > covering[0]:
+        return _subset_adding_to(covering, shares)
+    spare = _subset_adding_to(surplus, shares)
+    return spare and [claim_id for claim_id in shares if claim_id not in spare]
+
+
+def _subset_adding_to(targets: range, shares: dict[int, int]) -> Sequence[int]:
     """Meet in the middle: grow the subset sums of two halves until one from each adds up."""
-    ceiling = covering[-1] - sum(cents for cents in shares.values() if cents < 0)
+    ceiling = targets[-1] - sum(cents for cents in shares.values() if cents < 0)
     halves: list[dict[int, tuple[int, ...]]] = [{0: ()}, {0: ()}]
     for claim_id, cents in shares.items():
         growing, other = sorted(halves, key=len)
         if len(growing) > MAX_PARTIAL_SUMS:
             break
-        for reached, members in [(so_far + cents, ids) for so_far, ids in growing.items() if so_far + cents <= ceiling]:
-            for wanted in covering:
-                if wanted - reached in other:
-                    return (*members, claim_id, *other[wanted - reached])
-            growing.setdefault(reached, (*members, claim_id))
+        for so_far in [so_far for so_far in growing if so_far + cents <= ceiling]:
+            reached, members = so_far + cents, (*growing[so_far], claim_id)
+            for target in targets:
+                if target - reached in other:
+                    return members + other[target - reached]
+            growing.setdefault(reached, members)
     return ()
 
 

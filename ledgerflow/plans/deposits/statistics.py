@@ -46,7 +46,9 @@ def audit_sample(tables: Tables, seed: str = "audit-", per_stratum: int = 10) ->
     lottery = deposits(tables).withColumn("lot", F.md5(F.concat(F.lit(seed), "txn_id")))
     sizes = lottery.groupBy(stratum).agg(F.count("*").alias("stratum_rows"))
     drawn = top_per_group(lottery, stratum, ["lot", "txn_id"], per_stratum)
-    return lookup(drawn, sizes, stratum, null_safe=True).select("txn_id", *stratum, "position", "stratum_rows", "credit_amount")
+    return lookup(drawn, sizes, stratum, null_safe=True).select(
+        "txn_id", *stratum, "position", "stratum_rows", "credit_amount"
+    )
 
 
 def outliers(tables: Tables, min_deposits: int = 20, deviations: int = 10) -> DataFrame:
@@ -60,10 +62,12 @@ def outliers(tables: Tables, min_deposits: int = 20, deviations: int = 10) -> Da
         .selectExpr(*payer, "median AS median_amount")
     )
     excess = F.col("credit_amount") - F.col("median_amount")
-    distances = lookup(counts, medians, payer, "inner", null_safe=True).withColumn("distance", F.abs(excess).cast(AMOUNT))
+    centred = lookup(counts, medians, payer, "inner", null_safe=True)
+    distances = centred.withColumn("distance", F.abs(excess).cast(AMOUNT))
     norms = lower_median(distances, [*payer, "median_amount"], "distance").filter("median > 0")
     return (
         lookup(known, norms, payer, "inner", null_safe=True)
         .filter(excess > F.col("median") * deviations)
-        .selectExpr("txn_id", "payer_id", "credit_amount", "median_amount", "median AS deviation", "group_rows AS deposits")
+        .withColumnsRenamed({"median": "deviation", "group_rows": "deposits"})
+        .select("txn_id", "payer_id", "credit_amount", "median_amount", "deviation", "deposits")
     )

@@ -67,10 +67,9 @@ def _progress_by_serial(tables: Tables) -> DataFrame:
     serial takes the ready count of its claim with the most receipts, and only what its other claims add to
     those is listed.
     """
-    bookings = materialize(
-        lineage(tables["receipt_line"]).groupBy("claim_id", "receipt_id").agg(F.min("receipt_date").alias("receipt_date"))
-    )
-    per_claim = bookings.groupBy("claim_id").agg(F.count("*").alias("receipts"), F.min("receipt_date").alias("receipt_date"))
+    earliest = F.min("receipt_date").alias("receipt_date")
+    bookings = materialize(lineage(tables["receipt_line"]).groupBy("claim_id", "receipt_id").agg(earliest))
+    per_claim = bookings.groupBy("claim_id").agg(F.count("*").alias("receipts"), earliest)
     claims = tables["claim"].select("claim_id", "created_ts").join(per_claim, "claim_id", "left")
     citations = tables["claim_line"].filter(non_blank("bank_seq_no")).select("bank_seq_no", "claim_id").distinct()
     citations = materialize(lookup(citations, claims, "claim_id", "inner"))

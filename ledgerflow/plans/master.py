@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.joins import broadcast_if_small, lookup
+from ledgerflow.operators.joins import lookup
+from ledgerflow.operators.sizing import broadcast_if_small
 from ledgerflow.plans.codes import APPROVED, ENABLED
 from ledgerflow.sources.tables import Tables
 

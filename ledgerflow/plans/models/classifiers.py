@@ -1,7 +1,7 @@
 """Estimate the chance that a deposit is claimed, and the chance that the workflow system rejects it.
 
 Both models are logistic regressions on hashed traits of the statement line. They learn from the deposits
-before a given day and are judged on the later ones. The sync statuses are no traits: they record the outcome.
+before a given day and are tested on the later ones. The sync statuses are no traits: they record the outcome.
 """
 
 from __future__ import annotations
@@ -55,12 +55,14 @@ class DepositClassifier:
     def train(self, ledger: Ledger, before: date) -> DataFrame:
         """Learn from the examples before the day, store the model and its quality, and score the later ones."""
         is_past = F.col("txn_ts") < midnight(before)
-        examples = self.examples(ledger).filter(F.isnotnull("txn_ts"))
-        examples = materialize(self._with_features(examples).select("txn_id", "txn_ts", "features", self.label))
-        past = examples.filter(is_past).select("features", F.col(self.label).cast("double").alias("label"))
+        examples = self.examples(ledger).select("txn_id", "txn_ts", self.label, self.traits().alias("traits"))
+        examples = materialize(examples)
+        # Most deposits look alike, so the fit iterates over weighted kinds of deposit instead of over rows.
+        kinds = examples.filter(is_past).groupBy("traits", F.col(self.label).cast("double").alias("label")).count()
         model, marks = None, {}
-        if not past.isEmpty():
-            model = LogisticRegression(maxIter=15, regParam=0.003, standardization=False).fit(past)
+        if not examples.filter(is_past).isEmpty():
+            regression = LogisticRegression(weightCol="count", maxIter=15, regParam=0.003, standardization=False)
+            model = regression.fit(_with_features(kinds))
             marks[self.name] = ledger.new_folder(self.name)
             model.save(marks[self.name])
         scored = _with_probability(examples.filter(~is_past), model).select("txn_id", "probability", self.label)
@@ -72,11 +74,7 @@ class DepositClassifier:
     def score(self, ledger: Ledger, txns: DataFrame) -> DataFrame:
         """Add the stored model's `probability` to new statement lines."""
         model = LogisticRegressionModel.load(ledger.marks[self.name])
-        return _with_probability(self._with_features(txns), model).select(*txns.columns, "probability")
-
-    def _with_features(self, txns: DataFrame) -> DataFrame:
-        hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=HASHED_TRAITS, binary=True)
-        return hashing.transform(txns.withColumn("traits", self.traits()))
+        return _with_probability(txns.withColumn("traits", self.traits()), model).select(*txns.columns, "probability")
 
 
 def score_quality(scored: DataFrame, label: str) -> DataFrame:
@@ -94,10 +92,14 @@ def score_quality(scored: DataFrame, label: str) -> DataFrame:
     )
 
 
+def _with_features(rows: DataFrame) -> DataFrame:
+    return HashingTF(inputCol="traits", outputCol="features", numFeatures=HASHED_TRAITS, binary=True).transform(rows)
+
+
 def _with_probability(rows: DataFrame, model: LogisticRegressionModel | None) -> DataFrame:
     if model is None:
         return rows.withColumn("probability", F.lit(0.5))
-    return model.transform(rows).withColumn("probability", vector_to_array(F.col("probability"))[1])
+    return model.transform(_with_features(rows)).withColumn("probability", vector_to_array(F.col("probability"))[1])
 
 
 def _named(**traits: Column) -> Column:

@@ -11,7 +11,7 @@ from ledgerflow.plans.models.classifiers import CLAIM_LIKELIHOOD, DELIVERY_FAILU
 from ledgerflow.plans.models.forecast import forecast_deposits
 from ledgerflow.plans.models.payer_suggestion import train_payer_model
 
-# The days before the run that are held out: a quarter to judge a model on, and four weeks to forecast.
+# The days before the run that are held out: a quarter to test a model on, and four weeks to forecast.
 EVALUATION_DAYS = 92
 FORECAST_DAYS = 28
 

@@ -49,12 +49,11 @@ def current_installments(tables: Tables) -> DataFrame:
     return drop_matching(nested, rebuilt, "po_id").unionByName(rebuilt)
 
 
-def enriched_staging(tables: Tables, po_ids: DataFrame, settings: Settings) -> DataFrame:
+def enriched_staging(tables: Tables, orders: DataFrame, settings: Settings) -> DataFrame:
     """The staged rows of the given orders, once per matching order line, with units and names filled in.
 
     A row that matches no line is kept. Gaps become 0 or empty, and quantities are not converted between units.
     """
-    orders = tables["purchase_order"].join(po_ids.select("po_id").distinct(), "po_id", "left_semi")
     staged = lookup(tables["plan_staging"], orders.selectExpr("po_id", "bill_no AS po_no"), "po_id", "inner")
     linked = lookup(staged.withColumn("base_qty", F.col("qty")), order_lines(orders), LINE_KEY)
     return with_master(linked, tables, "material", material_name=local_name(settings.locale_id)).select(
@@ -67,7 +66,8 @@ def enriched_staging(tables: Tables, po_ids: DataFrame, settings: Settings) -> D
 def write_new_plans(ledger: Ledger, po_ids: DataFrame, settings: Settings) -> Dataset:
     """Write the new plans of those orders that have staged rows, to be added to `order_plan`."""
     (last_id,) = highest_ids(current_installments(ledger), "installment_id")
-    plans = with_new_ids_for_copies(enriched_staging(ledger, po_ids, settings), "installment_id", last_id)
+    orders = ledger["purchase_order"].join(po_ids.select("po_id").distinct(), "po_id", "left_semi")
+    plans = with_new_ids_for_copies(enriched_staging(ledger, orders, settings), "installment_id", last_id)
     return ledger.write(ORDER_PLAN, plans, key=["po_id"])
 
 

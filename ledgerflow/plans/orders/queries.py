@@ -15,6 +15,12 @@ def installment_plan_rebuild(spark: SparkSession, data_dir: str, settings: Setti
     return installments.rebuild_plans(ledger, order_submissions(ledger["doc_event"]), settings)
 
 
+def staged_plan_enrichment(spark: SparkSession, data_dir: str, settings: Settings = SAMPLE_SETTINGS) -> DataFrame:
+    """Show the instalments that each order would get if it were submitted now."""
+    tables = TableFolder(spark, data_dir)
+    return installments.enriched_staging(tables, tables["purchase_order"], settings)
+
+
 def staged_plan_checks(spark: SparkSession, data_dir: str, settings: Settings = SAMPLE_SETTINGS) -> DataFrame:
     """Check the ratios, totals, numbering and order lines of each staged plan."""
     return previews.staging_checks(TableFolder(spark, data_dir), settings)

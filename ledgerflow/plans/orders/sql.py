@@ -2,18 +2,21 @@
 
 from ledgerflow.plans.sql_terms import NAMED_MASTER, ORDER_LINES, STAGED_WITH_LINES, STORED_PLANS
 
+STAGED_PLAN_ENRICHMENT = f"""
+SELECT po_id, coalesce(seq, 0) AS seq, coalesce(ratio, 0) AS ratio, coalesce(amount, 0) AS amount,
+       coalesce(is_prepayment, 0) AS is_prepayment, coalesce(material_seq, 0) AS material_seq,
+       coalesce(line_id, 0) AS order_line_id, coalesce(s.material_id, 0) AS material_id, coalesce(s.qty, 0) AS qty,
+       coalesce(price, 0) AS price, coalesce(s.qty, 0) AS base_qty, coalesce(price_unit_id, 0) AS price_unit_id,
+       coalesce(base_unit_id, 0) AS base_unit_id, coalesce(remarks, '') AS remarks,
+       coalesce(m.name, '') AS material_name, coalesce(bill_no, '') AS po_no
+FROM ({STAGED_WITH_LINES}) s
+JOIN purchase_order USING (po_id)
+LEFT JOIN ({NAMED_MASTER} WHERE kind = 'material') m ON m.master_id = s.material_id
+"""
+
 INSTALLMENTS_AFTER_REBUILD = f"""
 WITH rebuilt AS (
-    SELECT po_id, NULL::BIGINT AS installment_id, true AS is_new, coalesce(seq, 0) AS seq, coalesce(ratio, 0) AS ratio,
-           coalesce(amount, 0) AS amount, coalesce(is_prepayment, 0) AS is_prepayment, coalesce(remarks, '') AS remarks,
-           coalesce(material_seq, 0) AS material_seq, coalesce(line_id, 0) AS order_line_id,
-           coalesce(s.material_id, 0) AS material_id, coalesce(s.qty, 0) AS qty, coalesce(price, 0) AS price,
-           coalesce(s.qty, 0) AS base_qty, coalesce(price_unit_id, 0) AS price_unit_id,
-           coalesce(base_unit_id, 0) AS base_unit_id, coalesce(m.name, '') AS material_name,
-           coalesce(bill_no, '') AS po_no
-    FROM ({STAGED_WITH_LINES}) s
-    JOIN purchase_order USING (po_id)
-    LEFT JOIN ({NAMED_MASTER} WHERE kind = 'material') m ON m.master_id = s.material_id
+    SELECT *, true AS is_new FROM ({STAGED_PLAN_ENRICHMENT})
     WHERE po_id IN (SELECT po_id FROM doc_event WHERE operation = 'order_submit')
 )
 SELECT * FROM rebuilt
@@ -24,7 +27,8 @@ SELECT *, false AS is_new FROM ({STORED_PLANS}) ANTI JOIN rebuilt USING (po_id)
 STAGED_PLAN_CHECKS = f"""
 WITH lines AS ({ORDER_LINES}), staged AS (
     SELECT *, (
-        SELECT count(*) FROM lines l WHERE l.po_id = s.po_id AND l.material_id = s.material_id AND l.seq = s.material_seq
+        SELECT count(*) FROM lines l
+        WHERE l.po_id = s.po_id AND l.material_id = s.material_id AND l.seq = s.material_seq
     ) AS matching
     FROM plan_staging s
 ), orders AS (

@@ -42,13 +42,13 @@ def nearest_payers(names: DataFrame, payers: DataFrame) -> DataFrame:
 
     Width, the case of A to Z and white space are ignored. Ties go to the lowest `payer_id`.
     """
-    spellings = names.filter(non_blank("cp_name")).select("cp_name").distinct().withColumn("name", folded_name("cp_name"))
+    spellings = names.filter(non_blank("cp_name")).select("cp_name").distinct()
     customers = materialize(
         payers.filter(non_blank("payer_name"))
         .groupBy(folded_name("payer_name").alias("name"))
         .agg(F.min("payer_id").alias("payer_id"))
     )
-    spellings = materialize(lookup(spellings, customers, "name"))
+    spellings = materialize(lookup(spellings.withColumn("name", folded_name("cp_name")), customers, "name"))
     misspelt = spellings.filter(F.isnull("payer_id")).drop("payer_id")
     pairs = close_pairs(misspelt.select("name").distinct(), customers.select("name"))
     nearest = (

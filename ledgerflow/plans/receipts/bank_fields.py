@@ -19,9 +19,9 @@ from ledgerflow.sources.ledger import Ledger
 from ledgerflow.sources.tables import Tables
 
 
-def claim_bank_fields(claim_lines: DataFrame) -> DataFrame:
-    """Each claim that has lines, with the struct `bank` of what it passes on to a receipt."""
-    return first_lines(claim_lines).select("claim_id", F.struct("claim_id", "account_id", *COUNTERPARTY).alias("bank"))
+def bank_struct() -> Column:
+    """On a claim with its first line: the struct `bank` of what it passes on to a receipt."""
+    return F.struct("claim_id", "account_id", *COUNTERPARTY).alias("bank")
 
 
 def fallback_bank() -> Column:
@@ -64,7 +64,8 @@ def fill_exceptions(tables: Tables) -> DataFrame:
 def _sources(tables: Tables) -> DataFrame:
     """Each receipt's distinct claims, with their `bank` if they have lines."""
     sources = lineage(tables["receipt_line"]).filter("claim_id > 0").select("receipt_id", "claim_id").distinct()
-    return materialize(lookup(sources, claim_bank_fields(tables["claim_line"]), "claim_id"))
+    banks = first_lines(tables["claim_line"]).select("claim_id", bank_struct())
+    return materialize(lookup(sources, banks, "claim_id"))
 
 
 def _with_candidates(lines: DataFrame, sources: DataFrame) -> DataFrame:

@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 
 from ledgerflow.config import Settings
 from ledgerflow.functions.money import AMOUNT
-from ledgerflow.operators.changes import nest_children, union_tagged
+from ledgerflow.operators.changes import nest_children
 from ledgerflow.operators.ids import highest_ids, with_new_ids
 from ledgerflow.operators.joins import keep_matching, lookup
 from ledgerflow.plans.claims.bank_info import COUNTERPARTY, with_synced_details
-from ledgerflow.plans.claims.batches import BATCH_KEY, balances, eligible_claims, judge_claims, tally
+from ledgerflow.plans.claims.batches import BATCH_KEY, HEADER_KEY, LINE_KEY, balances, eligible_claims, tally
 from ledgerflow.plans.claims.saves import with_status_steps
 from ledgerflow.plans.codes import APPROVED, IN_REVIEW
-from ledgerflow.plans.receipts.bank_fields import claim_bank_fields, fallback_bank, stamp
+from ledgerflow.plans.receipts.bank_fields import bank_struct, fallback_bank, stamp
 from ledgerflow.plans.receipts.lineage import CLAIM_SOURCE, SOURCE_SECTION, cites_claim, lineage
 from ledgerflow.sources.files import materialize
 from ledgerflow.sources.ledger import Ledger
@@ -40,39 +40,34 @@ def process_saved_claims(ledger: Ledger, saved: DataFrame, settings: Settings) -
 
     `saved` has one row per `claim_id` and, optionally, the `refused_step` at which the host objected.
     """
-    ledger.store(claim=approve_saved_claims(ledger.as_stored("claim"), ledger["claim_line"], saved))
-    judged = judge_claims(ledger["claim"], ledger, settings).join(
-        saved.select("claim_id", F.lit(True).alias("saved")), "claim_id", "left"
-    )
-    judged = materialize(
-        judged.selectExpr("claim_id", *BATCH_KEY, "claimed_amount", "saved", "verdict = 'eligible' AS eligible").filter(
-            "saved OR eligible"
-        )
-    )
-    members = keep_matching(judged.filter("eligible"), judged.filter("saved"), BATCH_KEY)
+    stored = ledger.as_stored("claim")
+    approved = materialize(approve_saved_claims(stored, ledger["claim_line"], saved))
+    ledger.store(claim=stored.join(approved, "claim_id", "left_anti").unionByName(approved.select(stored.columns)))
+    # Narrowing the claims by the header's part of the batch key first keeps a small run small.
+    related = keep_matching(ledger["claim"], approved, HEADER_KEY)
+    members = keep_matching(eligible_claims(ledger, settings, among=related), approved, BATCH_KEY)
     receipts, lines = _convert(ledger, members, settings)
     listed = nest_children(receipts, lineage(lines), "receipt_id", "claim_ids", F.col("claim_id"))
     return listed.select("receipt_id", *BATCH_KEY, "claim_ids", "amount", "doc_status")
 
 
 def approve_saved_claims(claims: DataFrame, claim_lines: DataFrame, saved: DataFrame) -> DataFrame:
-    """All claims, with the saved ones refreshed from their first line and taken as far as the host allows."""
+    """The saved claims with their batch key, refreshed from their first line and approved unless refused."""
     refused = F.col("refused_step") if "refused_step" in saved.columns else F.lit(None).cast("string")
-    saves = saved.select("claim_id", refused.alias("refused_step"), F.lit(True).alias("_saved"))
-    marked = with_status_steps(with_synced_details(claims.join(saves, "claim_id", "left"), claim_lines))
+    saves = saved.select("claim_id", refused.alias("refused_step"))
+    lines = keep_matching(claim_lines, saves, "claim_id", unique=True)
+    advanced = with_status_steps(with_synced_details(claims.join(saves, "claim_id"), lines))
     # A status that is B or C only when case is ignored is no proof of an earlier submission.
     unsubmitted = F.col("refused_step").eqNullSafe("submit") & ~F.col("doc_status").eqNullSafe(IN_REVIEW)
-    changes = {
-        "doc_status": F.when(F.col("_saved") & ~unsubmitted, F.col("new_status")).otherwise(F.col("doc_status")),
-        "details": F.when(F.col("_saved"), F.col("synced_details")).otherwise(F.col("details")),
-    }
-    return marked.withColumns(changes).select(claims.columns)
+    status = F.when(unsubmitted, F.col("doc_status")).otherwise(F.col("new_status"))
+    return advanced.withColumns({"doc_status": status, "details": F.col("synced_details")}).select(
+        *claims.columns, *(f"first_line.{name}" for name in LINE_KEY)
+    )
 
 
 def _convert(ledger: Ledger, claims: DataFrame, settings: Settings) -> tuple[DataFrame, DataFrame]:
-    """Commit a receipt for each balanced batch of the claims; return the new headers and the new lines."""
-    claims = claims.select("claim_id", *BATCH_KEY, "claimed_amount")
-    claims = materialize(claims.join(claim_bank_fields(ledger["claim_line"]), "claim_id"))
+    """Commit a receipt for each balanced batch of the eligible claims; return the new headers and lines."""
+    claims = materialize(claims.select("claim_id", *BATCH_KEY, "claimed_amount", bank_struct()))
     last_receipt_id, last_line_id = highest_ids(ledger["receipt_line"], "receipt_id", "line_id")
     today = F.lit(settings.run_time.date()).alias("receipt_date")
     balanced = (
@@ -80,22 +75,29 @@ def _convert(ledger: Ledger, claims: DataFrame, settings: Settings) -> tuple[Dat
         .filter(balances(settings.tolerance))
         .selectExpr("lead_claim_id", *BATCH_KEY, "claims", "known_total AS amount", "fallback AS bank")
     )
-    numbered = with_new_ids(balanced, "receipt_id", last_receipt_id)
+    numbered = with_new_ids(balanced, "receipt_id", last_receipt_id, key="lead_claim_id")
     headers = ledger.write("receipt", numbered.select("*", today, F.lit(APPROVED).alias("doc_status")))
     receipts = ledger.read(headers)
-    unnumbered = _receipt_lines(receipts, claims).select("*", today)
-    lines = ledger.write("receipt_line", with_new_ids(unnumbered, "line_id", last_line_id).to(SCHEMAS["receipt_line"]))
+    new_lines = _receipt_lines(receipts, claims, last_line_id).select("*", today)
+    lines = ledger.write("receipt_line", new_lines.to(SCHEMAS["receipt_line"]))
     ledger.commit(added={"receipt": headers, "receipt_line": lines})
     return receipts, ledger.read(lines)
 
 
-def _receipt_lines(receipts: DataFrame, claims: DataFrame) -> DataFrame:
-    members = lookup(claims, receipts.select(*BATCH_KEY, "receipt_id"), BATCH_KEY, "inner")
-    per_claim = members.selectExpr("receipt_id", "claim_id AS src_id", "claimed_amount AS amount", "bank")
-    sections = {
-        SOURCE_SECTION: per_claim.withColumn("src_type", F.lit(CLAIM_SOURCE)),
-        "entry": per_claim,
-        "rec": receipts.select("receipt_id", F.col("amount").cast(AMOUNT), "bank"),
+def _receipt_lines(receipts: DataFrame, claims: DataFrame, last_line_id: int) -> DataFrame:
+    per_claim = lookup(claims, receipts.select(*BATCH_KEY, "receipt_id"), BATCH_KEY, "inner").select(
+        "receipt_id",
+        F.explode(F.lit([SOURCE_SECTION, "entry"])).alias("section"),
+        F.col("claim_id").alias("src_id"),
+        F.col("claimed_amount").alias("amount"),
+        "bank",
+    )
+    per_receipt = receipts.select("receipt_id", F.lit("rec").alias("section"), F.col("amount").cast(AMOUNT), "bank")
+    lines = per_claim.unionByName(per_receipt, allowMissingColumns=True)
+    unfilled = {
+        "src_type": F.when(F.col("section") == SOURCE_SECTION, CLAIM_SOURCE),
+        "account_id": F.lit(0),
+        **dict.fromkeys(COUNTERPARTY, F.lit("")),
     }
-    unfilled = {"account_id": F.lit(0), **dict.fromkeys(COUNTERPARTY, F.lit(""))}
-    return stamp(union_tagged("section", sections).withColumns(unfilled)).drop("bank")
+    numbered = with_new_ids(lines, "line_id", last_line_id, key=["receipt_id", "src_id", "section"])
+    return stamp(numbered.withColumns(unfilled))

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow import SAMPLE_SETTINGS, Ledger, Settings, TableFolder
-from ledgerflow.plans.events import latest_claim_saves
+from ledgerflow.plans.events import latest_refusals
 from ledgerflow.plans.receipts import bank_fields, conversion, lineage
 
 
 def saved_claims_to_receipts(spark: SparkSession, data_dir: str, settings: Settings = SAMPLE_SETTINGS) -> DataFrame:
     """Approve the saved claims and make a receipt of each of their batches that now balances."""
     ledger = Ledger.trial(spark, data_dir)
-    return conversion.process_saved_claims(ledger, latest_claim_saves(ledger["doc_event"], "refused_step"), settings)
+    return conversion.process_saved_claims(ledger, latest_refusals(ledger["doc_event"]), settings)
 
 
 def claim_backlog_conversion(spark: SparkSession, data_dir: str, settings: Settings = SAMPLE_SETTINGS) -> DataFrame:

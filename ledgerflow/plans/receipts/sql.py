@@ -58,7 +58,8 @@ sources AS (
 RECEIPT_BANK_INFO_FILL = f"""
 WITH {_MEMBERS_AND_LINKS}
 SELECT r.line_id, receipt_id,
-       CASE WHEN direct IS NOT NULL THEN 'direct' WHEN fallback IS NOT NULL THEN 'fallback' ELSE 'none' END AS matched_by,
+       CASE WHEN direct IS NOT NULL THEN 'direct' WHEN fallback IS NOT NULL THEN 'fallback'
+            ELSE 'none' END AS matched_by,
        claim_id, if(f.account_id > 0, f.account_id, r.account_id) AS account_id,
        if(claim_id IS NULL, r.cp_account, coalesce(f.cp_account, '')) AS cp_account,
        if(claim_id IS NULL, r.cp_bank, coalesce(f.cp_bank, '')) AS cp_bank,

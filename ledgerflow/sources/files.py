@@ -5,10 +5,16 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+COMPRESSION = "zstd"
+
+# The folder that this process has made for itself in each checkpoint root.
+_own_folders: dict[str, str] = {}
+
 
 class SharedFolder:
     """A folder behind any Hadoop file system, for the small files that Spark has no writer for."""
@@ -56,21 +62,35 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by `spark.checkpoint.dir`. Only a local session may do without one."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root is None:
-        if not re.fullmatch(r"local(\[.*])?", context.master):
-            raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-        root = tempfile.mkdtemp(prefix="ledgerflow-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(root)
-    return root
+    if root is not None:
+        return root
+    if not re.fullmatch(r"local(\[.*])?", context.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerflow-"))
+    return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder that all executors share for the life of this application."""
-    return SharedFolder(spark, checkpoint_root(spark)).make_temporary_child()
+    """An unused path that all executors share for the life of this application."""
+    root = checkpoint_root(spark)
+    if root not in _own_folders:
+        _own_folders[root] = SharedFolder(spark, root).make_temporary_child()
+    return f"{_own_folders[root]}/{uuid.uuid4().hex}"
+
+
+def write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
+    """Write the rows to a folder that must not exist yet."""
+    # Rebalancing gives few files per partition value and still splits a value that holds most rows.
+    laid_out = rows.hint("rebalance", *partition_by) if partition_by else rows
+    laid_out.write.partitionBy(*partition_by).parquet(folder, compression=COMPRESSION)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and keep them in the shared folder, where losing an executor cannot lose them."""
-    checkpoint_root(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute the rows once and keep them in the shared folder, where losing an executor cannot lose them.
+
+    A written table serves better than `DataFrame.checkpoint`. It has a true size, so later joins are planned
+    well, whereas a checkpoint inherits the estimate of its plan, which in a loop of joins grows without bound.
+    """
+    folder = scratch_folder(rows.sparkSession)
+    write_parquet(rows, folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

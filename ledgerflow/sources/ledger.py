@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from ledgerflow.operators.joins import keep_matching
-from ledgerflow.sources.files import SharedFolder, scratch_folder
+from ledgerflow.sources.files import COMPRESSION, SharedFolder, scratch_folder, write_parquet
 from ledgerflow.sources.schemas import SCHEMAS, check_schema
 from ledgerflow.sources.tables import TableFolder
 
@@ -67,10 +67,18 @@ class Ledger:
         dataset = self._dataset(name)
         return self.read(replace(dataset, schema=SCHEMAS[name].jsonValue()) if name in SCHEMAS else dataset)
 
+    def table_names(self) -> list[str]:
+        """The source tables and all tables that jobs have made."""
+        return list({**SCHEMAS, **self._tables})
+
     def as_stored(self, name: str) -> DataFrame:
         """The table with all the columns it has in storage, so that rewriting it drops none."""
         return self.read(self._dataset(name))
 
+    def source_as_stored(self, name: str) -> DataFrame:
+        """Like `as_stored`, but the table in `data_dir`, without the changes that jobs have made."""
+        return self.read(self._source(name))
+
     def read(self, dataset: Dataset) -> DataFrame:
         """The rows of a dataset, committed or not."""
         schema = StructType.fromJson(dataset.schema)
@@ -93,11 +101,17 @@ class Ledger:
     ) -> Dataset:
         """Write the rows to a new folder. No reader of the ledger sees them before `commit`."""
         folder = self.new_folder(name)
-        # Rebalancing gives few files per partition value and still splits a value that holds most rows.
-        laid_out = rows.hint("rebalance", *partition_by) if partition_by else rows
-        laid_out.write.partitionBy(*partition_by).parquet(folder)
+        write_parquet(rows, folder, partition_by)
         return Dataset([folder], rows.schema.jsonValue(), partition_by, key)
 
+    def write_split(self, name: str, rows: DataFrame, by: str, values: Iterable[str]) -> list[Dataset]:
+        """Write the rows in one pass as one dataset for each of the `values` of the column `by`."""
+        folder = self.new_folder(name)
+        rows.withColumn("part", F.col(by)).write.partitionBy("part").parquet(folder, compression=COMPRESSION)
+        written, schema = SharedFolder(self.spark, folder), rows.schema.jsonValue()
+        parts = (f"part={value}" for value in values)
+        return [Dataset([f"{folder}/{part}"] if written.has(part) else [], schema) for part in parts]
+
     def commit(
         self,
         *,
@@ -137,8 +151,9 @@ class Ledger:
         return self.write(name, self.read(dataset), dataset.partition_by, dataset.key)
 
     def _dataset(self, name: str) -> Dataset:
-        if name in self._tables or name not in SCHEMAS:
-            return self._tables[name]
+        return self._source(name) if name in SCHEMAS and name not in self._tables else self._tables[name]
+
+    def _source(self, name: str) -> Dataset:
         if name not in self._checked_sources:
             # A missing column would read as nulls, and a job that writes or sends must not act on those.
             path = self.sources.path(name)

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from ledgerflow.config import Settings
 from ledgerflow.plans.bank import gates
-from ledgerflow.sources.files import materialize
-from ledgerflow.sources.ledger import Ledger
+from ledgerflow.sources.ledger import Dataset, Ledger
 from ledgerflow.streaming.runner import Changes, drain
 
 OUTBOX = "bank_feed_outbox"
 EXCLUSIONS = "bank_feed_exclusion"
 HELD = "bank_feed_held"
+_TABLES = {"send": OUTBOX, "exclude": EXCLUSIONS, "hold": HELD}
 _RUNS = "bank_feed_runs"
 
 
@@ -26,18 +26,18 @@ def route_bank_feed(ledger: Ledger, txns: DataFrame, settings: Settings) -> Data
     run = ledger.marks.get(_RUNS, 0) + 1
     keywords = gates.literal_keywords(gates.active_keyword_rules(ledger))
 
-    def route(rows: DataFrame) -> Changes:
-        waiting = gates.candidates(rows.select(txns.columns), ledger, settings).drop("org_code")
-        routed = waiting.withColumn("route", F.lit("hold")) if keywords.is_empty else gates.with_route(waiting, keywords, settings)
-        routed = materialize(routed.withColumn("decided_in_run", F.when(F.col("route") != "hold", run)))
-        tables = {OUTBOX: "send", EXCLUSIONS: "exclude", HELD: "hold"}
-        return Changes(added={name: ledger.write(name, routed.filter(F.col("route") == way)) for name, way in tables.items()})
+    def route(rows: DataFrame) -> dict[str, Dataset]:
+        routed = gates.with_route(gates.candidates(rows, ledger, settings).select(txns.columns), keywords, settings)
+        if keywords.is_empty:
+            routed = routed.withColumn("route", F.lit("hold"))
+        routed = routed.withColumn("decided_in_run", F.when(F.col("route") != "hold", run))
+        return dict(zip(_TABLES.values(), ledger.write_split("bank_feed_routed", routed, "route", _TABLES)))
 
     if HELD in ledger:
-        decided = dict(route(ledger[HELD]).added)
+        decided = route(ledger[HELD])
         ledger.commit(replaced={HELD: decided.pop(HELD)}, added=decided)
-    arriving = txns.filter(gates.is_deposit() & gates.is_approved())
-    drain(arriving, ledger, "bank_feed", lambda arrived: route(ledger.read(arrived)))
+    arriving = txns.filter(gates.is_deposit() & gates.is_approved() & gates.is_new())
+    drain(arriving, ledger, "bank_feed", lambda arrived: Changes(added=route(ledger.read(arrived))))
     ledger.commit(marks={_RUNS: run})
     routes = ledger[OUTBOX].unionByName(ledger[EXCLUSIONS]).unionByName(ledger[HELD])
     return routes.select("txn_id", "route", "decided_in_run")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.config import Settings
+from ledgerflow.operators.joins import drop_matching
 from ledgerflow.plans.claims.releases import OPEN_CLAIMS, judged_saves, last_per_run, settle
 from ledgerflow.plans.events import claim_saves
 from ledgerflow.sources.ledger import Ledger
@@ -28,27 +29,31 @@ def release_claim_batches(ledger: Ledger, events: DataFrame, settings: Settings)
     release that no longer holds is marked `voided`.
     """
     drain(claim_saves(events), ledger, "claim_batches", lambda arrived: _apply(ledger, ledger.read(arrived), settings))
-    standing = ledger[RELEASES].filter("NOT voided")
-    return standing.select("claim_id", "run_id", "lead_claim_id", "claimed_amount", "batch_total")
+    return _standing(ledger).select("claim_id", "run_id", "lead_claim_id", "claimed_amount", "batch_total")
 
 
 def _apply(ledger: Ledger, events: DataFrame, settings: Settings) -> Changes:
-    last_run = ledger.marks.get(_LAST_RUN)
+    settled_run = ledger.marks.get(_LAST_RUN)
     saves = judged_saves(events, ledger, settings)
-    if last_run is not None:
-        earliest = events.agg(F.min("run_id")).first()[0]
+    if settled_run is not None:
+        (earliest,) = events.agg(F.min("run_id")).first()
         saves = saves.join(ledger[JOURNAL].filter(F.col("run_id") >= F.lit(earliest)), "event_id", "left_anti")
     journalled = ledger.write(JOURNAL, saves)
     saves = ledger.read(journalled)
-    first, last = saves.agg(F.min("run_id"), F.max("run_id")).first()
-    if last_run is None or first is None or first > last_run:
-        open_before = None if last_run is None else ledger[OPEN_CLAIMS]
-        released, open_claims = settle(last_per_run(saves), settings.tolerance, open_before)
+    first_run, last_run = saves.agg(F.min("run_id"), F.max("run_id")).first()
+
+    if settled_run is None:
+        released, open_claims = settle(last_per_run(saves), settings.tolerance)
+        changes = released.withColumn("voided", F.lit(False))
+    elif first_run is None or first_run > settled_run:
+        heeded = drop_matching(last_per_run(saves), _standing(ledger), "claim_id", unique=True)
+        released, open_claims = settle(heeded, settings.tolerance, ledger[OPEN_CLAIMS])
         changes = released.withColumn("voided", F.lit(False))
     else:
         released, open_claims = settle(last_per_run(saves.unionByName(ledger[JOURNAL])), settings.tolerance)
-        changes = _corrections(ledger[RELEASES].filter("NOT voided").drop("voided"), released)
-    runs = [run for run in (last, last_run) if run is not None]
+        changes = _corrections(_standing(ledger), released)
+
+    runs = [run for run in (last_run, settled_run) if run is not None]
     return Changes(
         replaced={OPEN_CLAIMS: ledger.write(OPEN_CLAIMS, open_claims)},
         added={JOURNAL: journalled, RELEASES: ledger.write(RELEASES, changes, key=["claim_id"])},
@@ -56,6 +61,10 @@ def _apply(ledger: Ledger, events: DataFrame, settings: Settings) -> Changes:
     )
 
 
+def _standing(ledger: Ledger) -> DataFrame:
+    return ledger[RELEASES].filter("NOT voided").drop("voided")
+
+
 def _corrections(published: DataFrame, released: DataFrame) -> DataFrame:
     new_or_changed = released.subtract(published).withColumn("voided", F.lit(False))
     withdrawn = published.join(released, "claim_id", "left_anti").withColumn("voided", F.lit(True))

@@ -36,7 +36,8 @@ def pair_deposits_with_claims(ledger: Ledger, txns: DataFrame, events: DataFrame
         .withColumn("period", _period("event_ts"))
     )
     both = union_tagged("side", {"deposit": deposits.select(_DEPOSIT), "citation": citations.select(_CITATION)})
-    drain(both.filter(non_blank("bank_seq_no")), ledger, WAITING, lambda rows: _pair(ledger, rows), partition_by=["period"])
+    with_serial = both.filter(non_blank("bank_seq_no"))
+    drain(with_serial, ledger, WAITING, lambda arrived: _pair(ledger, arrived), partition_by=["period"])
     return ledger[PAIRS]
 
 
@@ -55,7 +56,8 @@ def _pair(ledger: Ledger, arrived: Dataset) -> Changes:
 
 
 def _sides(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    return rows.filter("side = 'deposit'").select(_DEPOSIT), rows.filter("side = 'citation'").select(_CITATION).distinct()
+    citations = rows.filter("side = 'citation'").select(_CITATION).distinct()
+    return rows.filter("side = 'deposit'").select(_DEPOSIT), citations
 
 
 def _pairs(deposits: DataFrame, citations: DataFrame) -> DataFrame:

@@ -19,7 +19,8 @@ def rebuild_submitted_plans(ledger: Ledger, events: DataFrame, settings: Setting
     """Replace the plan in `order_plan` of each order submitted in the stream; return all submitted orders."""
 
     def rebuild(submitted: Dataset) -> Changes:
-        return Changes(added={SUBMISSIONS: submitted, ORDER_PLAN: write_new_plans(ledger, ledger.read(submitted), settings)})
+        plans = write_new_plans(ledger, ledger.read(submitted), settings)
+        return Changes(added={SUBMISSIONS: submitted, ORDER_PLAN: plans})
 
     counts = (
         order_submissions(events)
@@ -34,11 +35,8 @@ def rebuild_submitted_plans(ledger: Ledger, events: DataFrame, settings: Setting
 
 def submitted_orders(ledger: Ledger) -> DataFrame:
     """Each order that has been submitted, with whether its plan was `rebuilt` and the totals of its plan."""
-    plans = (
-        current_installments(ledger)
-        .groupBy("po_id")
-        .agg(F.count("*").alias("installments"), total("ratio").alias("ratio_total"), total("amount").alias("amount_total"))
-    )
+    totals = (total(name).alias(f"{name}_total") for name in ("ratio", "amount"))
+    plans = current_installments(ledger).groupBy("po_id").agg(F.count("*").alias("installments"), *totals)
     rebuilt = ledger[ORDER_PLAN].select("po_id").distinct().withColumn("rebuilt", F.lit(True))
     return (
         ledger[SUBMISSIONS]
