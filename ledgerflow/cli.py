@@ -136,6 +136,8 @@ def _result(args: argparse.Namespace, settings: Settings, config: dict) -> DataF
         options = {"settings": settings} if "settings" in inspect.signature(query).parameters else {}
         return query(spark, args.data, **options)
     ledger = Ledger(spark, args.data, args.work)
+    if args.command == "compact":
+        return ledger.compact(args.table)
     if args.command == "sql":
         for name in ledger.table_names():
             ledger[name].createOrReplaceTempView(name)
@@ -164,6 +166,8 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=list(named_queries()), metavar="name")
     sql = commands.add_parser("sql", parents=[on_ledger], help="query a ledger's tables and audit views")
     sql.add_argument("statement")
+    compact = commands.add_parser("compact", parents=[on_ledger], help="rewrite a table of many small additions")
+    compact.add_argument("table")
     run = commands.add_parser("run", parents=[on_ledger], help="run a job and commit its changes")
     run.add_argument("job", choices=list(JOBS))
     run.add_argument("--selection", help="Parquet table with the ids to work on")

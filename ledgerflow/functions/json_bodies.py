@@ -25,7 +25,7 @@ def read_object(body: ColumnOrName, read: Callable[[Column], Column]) -> Column:
     listed = F.concat(F.lit("["), _with_exact_numbers(body), F.lit(",0]"))
     entries = F.try_variant_get(F.try_parse_json(F.when(body.rlike(r"\A\s*\{"), listed)), "$", "array<variant>")
     parsed = F.transform(F.array(entries), lambda pair: F.when(F.size(pair) == 2, F.get(pair, 0)))
-    return F.transform(parsed, lambda document: read(document))[0]
+    return F.transform(parsed, read)[0]
 
 
 def _with_exact_numbers(body: Column) -> Column:

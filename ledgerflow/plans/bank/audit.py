@@ -12,7 +12,7 @@ from ledgerflow.config import Settings
 from ledgerflow.functions.clock import days_until, month_of
 from ledgerflow.functions.money import or_zero
 from ledgerflow.functions.rules import decode, first_match, flag, holds
-from ledgerflow.operators.joins import lookup
+from ledgerflow.operators.joins import keep_matching, lookup
 from ledgerflow.operators.ranking import league_table
 from ledgerflow.plans.bank import gates
 from ledgerflow.plans.calls.history import keyed_calls, latest_calls
@@ -118,7 +118,9 @@ def stuck_transactions(tables: Tables, settings: Settings) -> DataFrame:
 def failed_transactions(tables: Tables) -> DataFrame:
     """The transactions whose sending failed, each with its number of calls and the latest reply."""
     failed = tables["bank_txn"].filter(F.col("sync_status") == FAILED)
-    latest = latest_calls(keyed_calls(tables["sync_log"], COLLECTION)).withColumnRenamed("log_key", "bill_no")
+    numbers = failed.selectExpr("bill_no AS log_key")
+    their_calls = keep_matching(keyed_calls(tables["sync_log"], COLLECTION), numbers, "log_key")
+    latest = latest_calls(their_calls).withColumnRenamed("log_key", "bill_no")
     return lookup(with_master(failed, tables, "org", org_code=F.col("code")), latest, "bill_no").select(
         "txn_id",
         "bill_no",

@@ -15,11 +15,13 @@ from ledgerflow.sources.files import materialize
 from ledgerflow.sources.ledger import Ledger
 from ledgerflow.sources.tables import Tables
 
+LOADED = "statement_line"
+QUARANTINE = "statement_quarantine"
 # Rows that agree in these columns are one statement line, imported more than once.
 _IDENTITY = ["org_id", "bank_seq_no", "txn_ts", "_credit", "_debit"]
 
 
-def judge_lines(tables: Tables) -> DataFrame:
+def with_verdicts(tables: Tables) -> DataFrame:
     """Every raw line with its `verdict`, its `month` and, for a sound one, the `kept_txn_id` of its first import."""
     raw = tables["bank_txn"]
     fault = first_match(
@@ -54,13 +56,7 @@ def load_statements(ledger: Ledger) -> DataFrame:
 
     Returns the verdict of every line, read back from the two tables.
     """
-    judged = judge_lines(ledger)
-    loaded = F.col("verdict") == "loaded"
-    ledger.commit(
-        replaced={
-            "statement_line": ledger.write("statement_line", judged.filter(loaded), partition_by=["month"]),
-            "statement_quarantine": ledger.write("statement_quarantine", judged.filter(~loaded)),
-        }
-    )
-    stored = ledger["statement_line"].unionByName(ledger["statement_quarantine"])
-    return stored.select("txn_id", "verdict", "kept_txn_id", "month")
+    destination = F.when(F.col("verdict") == "loaded", LOADED).otherwise(QUARANTINE)
+    written = ledger.write_split("statement", with_verdicts(ledger), destination, [LOADED, QUARANTINE], ["month"])
+    ledger.commit(replaced=written)
+    return ledger[LOADED].unionByName(ledger[QUARANTINE]).select("txn_id", "verdict", "kept_txn_id", "month")

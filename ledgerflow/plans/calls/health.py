@@ -1,40 +1,24 @@
-"""How well the workflow system has been answering: daily figures, outages and kinds of failure.
+"""How well the workflow system has been answering: daily figures and outages.
 
 The windows here run over one row per day or hour, so their size is set by the calendar, not by the traffic.
 """
 
 from __future__ import annotations
 
-from datetime import timedelta
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.config import Settings
-from ledgerflow.functions.clock import day_of, hour_of, midnight
-from ledgerflow.functions.money import or_zero
-from ledgerflow.functions.rules import first_match
-from ledgerflow.functions.text import is_blank, trimmed
+from ledgerflow.functions.clock import day_of, hour_of
 from ledgerflow.operators.joins import lookup
-from ledgerflow.plans.calls.history import document_key, judged_calls
-from ledgerflow.plans.calls.replies import accepted
+from ledgerflow.plans.calls.history import distinct_calls
 from ledgerflow.plans.codes import COLLECTION, WORKFLOW
 from ledgerflow.sources.files import materialize
 
-# The parts of a reply that vary from call to call, and what stands for them in a template. Order matters.
-_VARIABLE_PARTS = {
-    r"(?s)<!--.*?(?:-->|\z)": "",
-    r"\b\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}\b": "<id>",
-    r"\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d++)?)?Z?)?": "<time>",
-    r"\b(?=[a-fA-F]*+\d)\p{XDigit}{8,}+\b|\d++(?:\.\d++)*+": "<n>",
-    r"\p{IsWhite_Space}++": " ",
-}
-
 
 def daily_summary(log: DataFrame) -> DataFrame:
     """Calls, failures, documents and retries per channel and day, with the failure rate of the last seven days."""
     per_document = (
-        judged_calls(log, COLLECTION, WORKFLOW)
+        distinct_calls(log, COLLECTION, WORKFLOW)
         .groupBy("channel", "log_key", day_of("created_ts").alias("day"))
         .agg(F.count("*").alias("calls"), F.count_if("accepted").alias("accepted"))
         .withColumn("first_day", F.col("day") == F.min("day").over(Window.partitionBy("channel", "log_key")))
@@ -57,7 +41,7 @@ def daily_summary(log: DataFrame) -> DataFrame:
 def outage_windows(log: DataFrame, min_calls: int = 3, failed_percent: int = 90) -> DataFrame:
     """Unbroken series of hours in which nearly all calls failed, with the documents hit and since recovered."""
     per_document = materialize(
-        judged_calls(log, COLLECTION, WORKFLOW)
+        distinct_calls(log, COLLECTION, WORKFLOW)
         .groupBy("channel", "log_key", hour_of("created_ts").alias("hour"))
         .agg(F.count("*").alias("calls"), F.count_if(~F.col("accepted")).alias("failed"))
     )
@@ -93,40 +77,3 @@ def outage_windows(log: DataFrame, min_calls: int = 3, failed_percent: int = 90)
             F.count_if(hit & (F.col("accepted_hour") >= F.col("end_ts"))).alias("recovered"),
         )
     )
-
-
-def reply_template(response: str) -> Column:
-    """The whole reply without markup comments, and with placeholders for its ids, times and numbers."""
-    template = trimmed(response)
-    for pattern, placeholder in _VARIABLE_PARTS.items():
-        template = F.regexp_replace(template, pattern, placeholder)
-    return first_match((F.isnull(response), "<no reply>"), (is_blank(response), "<empty reply>"), default=template)
-
-
-def failure_templates(log: DataFrame, settings: Settings, new_within_days: int = 7) -> DataFrame:
-    """The kinds of failure per channel: each reply template with its counts, period and an example call.
-
-    `is_new` marks a template first seen within `new_within_days` of the run; `share` is of the channel's failures.
-    """
-    failures = (
-        log.filter(F.col("channel").isin(COLLECTION, WORKFLOW) & ~accepted(COLLECTION, WORKFLOW))
-        .select("log_id", "channel", document_key(), "created_ts", reply_template("response").alias("template"))
-        .distinct()
-    )
-    templates = materialize(
-        failures.groupBy("channel", "template").agg(
-            F.count("*").alias("calls"),
-            F.count_distinct("log_key").alias("documents"),
-            F.min("created_ts").alias("first_seen_ts"),
-            F.max("created_ts").alias("last_seen_ts"),
-            F.min("log_id").alias("example_log_id"),
-        )
-    )
-    totals = templates.groupBy("channel").agg(F.sum("calls").alias("channel_failures"))
-    recently = midnight(settings.run_time.date() - timedelta(days=new_within_days))
-    return (
-        lookup(templates, totals, "channel")
-        .withColumn("share", F.col("calls") / or_zero("channel_failures"))
-        .withColumn("is_new", F.col("first_seen_ts") >= recently)
-        .drop("channel_failures")
-    )

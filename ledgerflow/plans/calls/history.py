@@ -1,6 +1,6 @@
 """Calls per document, and the archive of the log.
 
-The log repeats rows. Each function cuts the rows down to the columns it needs, with bodies already judged,
+The log repeats rows. Each function cuts the rows down to the columns it needs, with bodies already read,
 before it removes the repeats, so that long bodies are not shuffled.
 """
 
@@ -35,7 +35,7 @@ def keyed_calls(log: DataFrame, *channels: str) -> DataFrame:
     return log.filter(F.col("channel").isin(*channels) & non_blank("log_key"))
 
 
-def judged_calls(log: DataFrame, *channels: str) -> DataFrame:
+def distinct_calls(log: DataFrame, *channels: str) -> DataFrame:
     """Each call of the channels once, with whether it was `accepted`."""
     calls = log.filter(F.col("channel").isin(*channels)).withColumn("accepted", accepted(*channels))
     return calls.select("log_id", "channel", document_key(), "created_ts", "accepted").distinct()
@@ -44,7 +44,7 @@ def judged_calls(log: DataFrame, *channels: str) -> DataFrame:
 def call_totals(log: DataFrame, *channels: str) -> DataFrame:
     """Per channel and document: its number of `calls`, whether any was `accepted`, and `last_call_ts`."""
     return (
-        judged_calls(keyed_calls(log, *channels), *channels)
+        distinct_calls(keyed_calls(log, *channels), *channels)
         .groupBy("channel", "log_key")
         .agg(
             F.count("*").alias("calls"),

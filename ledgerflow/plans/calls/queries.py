@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerflow import SAMPLE_SETTINGS, Ledger, Settings, TableFolder
 from ledgerflow.operators.delivery import Gateway
 from ledgerflow.operators.senders import rehearse_resend
-from ledgerflow.plans.calls import health, history, reconcile, replies, steps
+from ledgerflow.plans.calls import health, history, reconcile, replies, steps, templates
 
 
 def classify_collection_replies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ def gateway_outage_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def failure_reply_templates(spark: SparkSession, data_dir: str, settings: Settings = SAMPLE_SETTINGS) -> DataFrame:
     """Group failed calls by the shape of their reply, and mark the shapes that are new."""
-    return health.failure_templates(TableFolder(spark, data_dir)["sync_log"], settings)
+    return templates.failure_templates(TableFolder(spark, data_dir)["sync_log"], settings)
 
 
 def sync_log_compaction(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,7 +46,7 @@ def with_early_flag(cited: DataFrame, tables: Tables, settings: Settings) -> Dat
     return mark_matching(cited, early, "bank_seq_no", "early")
 
 
-def judge_claims(claims: DataFrame, tables: Tables, settings: Settings) -> DataFrame:
+def screen_claims(claims: DataFrame, tables: Tables, settings: Settings) -> DataFrame:
     """The claims with the values of their first line and a `verdict` on whether they may join a batch."""
     lines = (
         with_early_flag(tables["claim_line"], tables, settings)
@@ -72,14 +72,14 @@ def judge_claims(claims: DataFrame, tables: Tables, settings: Settings) -> DataF
 
 def eligibility(tables: Tables, settings: Settings) -> DataFrame:
     """Every claim with its verdict and the label of its batch."""
-    judged = judge_claims(tables["claim"], tables, settings)
-    return judged.select("claim_id", "verdict", batch_token().alias("batch_token"))
+    screened = screen_claims(tables["claim"], tables, settings)
+    return screened.select("claim_id", "verdict", batch_token().alias("batch_token"))
 
 
 def eligible_claims(tables: Tables, settings: Settings, among: DataFrame | None = None) -> DataFrame:
     """The open claims that count towards a batch, with their first line: of all claims, or `among` some."""
     claims = tables["claim"] if among is None else among
-    return judge_claims(claims.filter(_is_submitted()), tables, settings).filter("verdict = 'eligible'")
+    return screen_claims(claims.filter(_is_submitted()), tables, settings).filter("verdict = 'eligible'")
 
 
 def tally(claims: DataFrame, *by: str, **more: Column) -> DataFrame:

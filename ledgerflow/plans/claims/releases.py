@@ -56,7 +56,7 @@ class Settlement(NamedTuple):
     open_claims: DataFrame
 
 
-def judged_saves(events: DataFrame, tables: Tables, settings: Settings) -> DataFrame:
+def screened_saves(events: DataFrame, tables: Tables, settings: Settings) -> DataFrame:
     """Each save of an unconverted claim once, with its batch key and whether it `opens` the claim under it."""
     first_line = F.get("saved_lines", 0)
     acceptable = has_batch_key() & ~F.col("refused_step").eqNullSafe("submit") & non_blank(first_line["bank_seq_no"])
@@ -102,7 +102,7 @@ def settle(
 
 def replay(ledger: Ledger, settings: Settings) -> DataFrame:
     """Replay the whole history of saves, store the open claims as `open_claim`, and summarise every batch."""
-    saves = materialize(last_per_run(judged_saves(ledger["doc_event"], ledger, settings)))
+    saves = materialize(last_per_run(screened_saves(ledger["doc_event"], ledger, settings)))
     released, open_claims = settle(saves, settings.tolerance)
     ledger.store(**{OPEN_CLAIMS: open_claims})
     release_runs = released.selectExpr("claim_id", "run_id AS release_run_id")

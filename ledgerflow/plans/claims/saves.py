@@ -54,7 +54,7 @@ def refusal_messages(events: DataFrame) -> DataFrame:
     joined = F.when(count > 0, F.array_join("kept", MESSAGE_SEPARATOR))
     return (
         events.filter((F.col("operation") == "claim_save") & F.col("refused_step").isin("submit", "approve"))
-        .withColumn("kept", F.array_distinct(F.filter(F.concat(*lists), lambda message: non_blank(message))))
+        .withColumn("kept", F.array_distinct(F.filter(F.concat(*lists), non_blank)))
         .select(
             "event_id",
             "claim_id",

@@ -9,9 +9,9 @@ is still reported, without a group.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from decimal import Decimal
-from functools import cache, partial, reduce
+from functools import partial, reduce
 from itertools import chain, groupby, islice
 from operator import itemgetter
 
@@ -24,14 +24,12 @@ from ledgerflow.functions.money import total, within
 from ledgerflow.operators.joins import keep_matching, lookup
 from ledgerflow.operators.ranking import number_within
 from ledgerflow.plans.claims.batches import BATCH_KEY, batch_token, eligible_claims
+from ledgerflow.plans.claims.packing import SMALL_BATCH, pack
 from ledgerflow.sources.files import materialize
 from ledgerflow.sources.tables import Tables
 
-SMALL_BATCH = 14
 CLAIMS_PER_BLOCK = 512
 MIN_DEAL_YIELD = 0.1
-# A search gives up when each half holds this many sums, that is, after some four billion subsets have missed.
-MAX_PARTIAL_SUMS = 65_536
 
 
 def covering_groups(tables: Tables, settings: Settings) -> DataFrame:
@@ -51,7 +49,7 @@ def covering_groups(tables: Tables, settings: Settings) -> DataFrame:
         .filter("over OR spoilt OR collides")
     )
     pool = materialize(keep_matching(claims, contested, BATCH_KEY, unique=True))
-    grouped = materialize(pool.join(split_batches(pool, settings.tolerance), "claim_id", "left"))
+    grouped = pool.join(split_batches(pool, settings.tolerance), "claim_id", "left")
     totals = grouped.groupBy("group_id").agg(total("claimed_amount").alias("group_total"))
     return lookup(grouped, totals, "group_id")
 
@@ -108,14 +106,13 @@ def _search_blocks(claims: DataFrame, tolerance: Decimal, claims_per_block: int,
         (F.col("received_amount") * 100).cast("bigint").alias("deposit"),
         (F.col("claimed_amount") * 100).cast("bigint").alias("cents"),
         "claim_id",
-        "bank_seq_no",
     )
     # The search is costly for the few bytes it reads, so adaptive execution must not merge its tasks.
     spark = claims.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     return (
         blocks.repartition(tasks, "pool", "block")
-        .sortWithinPartitions("pool", "block", "bank_seq_no", "claim_id")
+        .sortWithinPartitions("pool", "block", "claim_id")
         .mapInArrow(partial(_search, slack=int(tolerance * 100)), "claim_id bigint, group_id bigint")
         .withColumn("method", F.lit("search"))
     )
@@ -132,63 +129,3 @@ def _search(batches: Iterator[pa.RecordBatch], slack: int) -> Iterator[pa.Record
     placed = placements()
     while rows := list(islice(placed, 10_000)):
         yield pa.RecordBatch.from_pylist(rows)
-
-
-def pack(shares: dict[int, int], covering: range) -> list[Sequence[int]]:
-    """Disjoint groups of claim ids whose cents add up to a value in `covering`; as many as can be if few."""
-    shares, groups = dict(shares), []
-    while len(shares) > SMALL_BATCH:
-        group = _any_group(shares, covering)
-        if not group:
-            return groups
-        groups.append(group)
-        for claim_id in group:
-            del shares[claim_id]
-    return groups + _most_groups(shares, covering)
-
-
-def _any_group(shares: dict[int, int], covering: range) -> Sequence[int]:
-    """Search for a group or, if that is the smaller sum, for the claims to leave out of one."""
-    whole = sum(shares.values())
-    surplus = range(whole - covering[-1], whole - covering[0] + 1)
-    if 0 in surplus:
-        return list(shares)
-    if surplus[0] > covering[0]:
-        return _subset_adding_to(covering, shares)
-    spare = _subset_adding_to(surplus, shares)
-    return spare and [claim_id for claim_id in shares if claim_id not in spare]
-
-
-def _subset_adding_to(targets: range, shares: dict[int, int]) -> Sequence[int]:
-    """Meet in the middle: grow the subset sums of two halves until one from each adds up."""
-    ceiling = targets[-1] - sum(cents for cents in shares.values() if cents < 0)
-    halves: list[dict[int, tuple[int, ...]]] = [{0: ()}, {0: ()}]
-    for claim_id, cents in shares.items():
-        growing, other = sorted(halves, key=len)
-        if len(growing) > MAX_PARTIAL_SUMS:
-            break
-        for so_far in [so_far for so_far in growing if so_far + cents <= ceiling]:
-            reached, members = so_far + cents, (*growing[so_far], claim_id)
-            for target in targets:
-                if target - reached in other:
-                    return members + other[target - reached]
-            growing.setdefault(reached, members)
-    return ()
-
-
-def _most_groups(shares: dict[int, int], covering: range) -> list[Sequence[int]]:
-    """Try every packing, with sets of claims written as bit masks."""
-    sums = [0]
-    for cents in shares.values():
-        sums += [so_far + cents for so_far in sums]
-    covers = [mask for mask, reached in enumerate(sums) if mask and reached in covering]
-
-    @cache
-    def best(free: int) -> tuple[int, ...]:
-        if not free:
-            return ()
-        lowest = free & -free
-        taken = ((mask, *best(free ^ mask)) for mask in covers if mask & lowest and mask & free == mask)
-        return max([*taken, best(free ^ lowest)], key=len)
-
-    return [[claim_id for bit, claim_id in enumerate(shares) if mask >> bit & 1] for mask in best(len(sums) - 1)]

@@ -65,7 +65,10 @@ def enriched_staging(tables: Tables, orders: DataFrame, settings: Settings) -> D
 
 def write_new_plans(ledger: Ledger, po_ids: DataFrame, settings: Settings) -> Dataset:
     """Write the new plans of those orders that have staged rows, to be added to `order_plan`."""
-    (last_id,) = highest_ids(current_installments(ledger), "installment_id")
+    given = ledger["purchase_order"].select(F.array_max("installments.installment_id").alias("installment_id"))
+    if ORDER_PLAN in ledger:
+        given = given.union(ledger.with_superseded(ORDER_PLAN).select("installment_id"))
+    (last_id,) = highest_ids(given, "installment_id")
     orders = ledger["purchase_order"].join(po_ids.select("po_id").distinct(), "po_id", "left_semi")
     plans = with_new_ids_for_copies(enriched_staging(ledger, orders, settings), "installment_id", last_id)
     return ledger.write(ORDER_PLAN, plans, key=["po_id"])

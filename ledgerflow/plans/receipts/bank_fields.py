@@ -42,9 +42,9 @@ def fill_bank_fields(ledger: Ledger) -> DataFrame:
     stored = ledger.as_stored("receipt_line")
     matched = _with_candidates(stored, _sources(ledger)).withColumn("bank", F.coalesce("direct", "fallback"))
     matched_by = first_match((F.isnotnull("direct"), "direct"), (F.isnotnull("fallback"), "fallback"), default="none")
-    filled = materialize(stamp(matched).select(*stored.columns, matched_by.alias("matched_by"), "bank.claim_id"))
+    filled = stamp(matched).withColumn("matched_by", matched_by)
     ledger.store(receipt_line=filled.select(stored.columns))
-    return filled.select("line_id", "receipt_id", "matched_by", "claim_id", "account_id", *COUNTERPARTY)
+    return filled.select("line_id", "receipt_id", "matched_by", "bank.claim_id", "account_id", *COUNTERPARTY)
 
 
 def fill_exceptions(tables: Tables) -> DataFrame:

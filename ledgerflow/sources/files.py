@@ -10,8 +10,6 @@ from collections.abc import Sequence
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
-COMPRESSION = "zstd"
-
 # The folder that this process has made for itself in each checkpoint root.
 _own_folders: dict[str, str] = {}
 
@@ -50,12 +48,17 @@ class SharedFolder:
         if self.has(name) or not self._fs.rename(draft, self._child(name)):
             raise FileExistsError(self._child(name).toString())
 
+    def make_child(self, name: str) -> str:
+        """The path of a subfolder, which is created if it is not there."""
+        self._fs.mkdirs(self._child(name))
+        return self._child(name).toString()
+
     def make_temporary_child(self) -> str:
         """Create a uniquely named subfolder, which is removed again when this application ends."""
-        child = self._child(f"ledgerflow-{uuid.uuid4().hex}")
-        self._fs.mkdirs(child)
-        self._fs.deleteOnExit(child)
-        return child.toString()
+        name = f"ledgerflow-{uuid.uuid4().hex}"
+        path = self.make_child(name)
+        self._fs.deleteOnExit(self._child(name))
+        return path
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -80,9 +83,7 @@ def scratch_folder(spark: SparkSession) -> str:
 
 def write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
     """Write the rows to a folder that must not exist yet."""
-    # Rebalancing gives few files per partition value and still splits a value that holds most rows.
-    laid_out = rows.hint("rebalance", *partition_by) if partition_by else rows
-    laid_out.write.partitionBy(*partition_by).parquet(folder, compression=COMPRESSION)
+    rows.write.partitionBy(*partition_by).parquet(folder, compression="zstd")
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -13,18 +13,19 @@ import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from ledgerflow.operators.joins import keep_matching
-from ledgerflow.sources.files import COMPRESSION, SharedFolder, scratch_folder, write_parquet
+from ledgerflow.sources.files import SharedFolder, scratch_folder, write_parquet
 from ledgerflow.sources.schemas import SCHEMAS, check_schema
 from ledgerflow.sources.tables import TableFolder
 
 # A keyed table is merged when read, so it is rewritten once it has this many folders.
 MAX_KEYED_FOLDERS = 16
 _COMMIT = "ledger_commit"
+_TABLE = "ledger_table"
 
 
 @dataclass(frozen=True)
@@ -79,6 +80,10 @@ class Ledger:
         """Like `as_stored`, but the table in `data_dir`, without the changes that jobs have made."""
         return self.read(self._source(name))
 
+    def with_superseded(self, name: str) -> DataFrame:
+        """A keyed table along with those of its replaced rows that are still on file, which takes no shuffle."""
+        return self.read(replace(self._dataset(name), key=()))
+
     def read(self, dataset: Dataset) -> DataFrame:
         """The rows of a dataset, committed or not."""
         schema = StructType.fromJson(dataset.schema)
@@ -101,16 +106,17 @@ class Ledger:
     ) -> Dataset:
         """Write the rows to a new folder. No reader of the ledger sees them before `commit`."""
         folder = self.new_folder(name)
-        write_parquet(rows, folder, partition_by)
+        write_parquet(_clustered(rows, partition_by), folder, partition_by)
         return Dataset([folder], rows.schema.jsonValue(), partition_by, key)
 
-    def write_split(self, name: str, rows: DataFrame, by: str, values: Iterable[str]) -> list[Dataset]:
-        """Write the rows in one pass as one dataset for each of the `values` of the column `by`."""
+    def write_split(
+        self, name: str, rows: DataFrame, destination: Column, tables: Iterable[str], partition_by: Sequence[str] = ()
+    ) -> dict[str, Dataset]:
+        """Write a dataset for each of the `tables` in a single pass; `destination` names each row's table."""
         folder = self.new_folder(name)
-        rows.withColumn("part", F.col(by)).write.partitionBy("part").parquet(folder, compression=COMPRESSION)
+        write_parquet(_clustered(rows, partition_by).withColumn(_TABLE, destination), folder, [_TABLE, *partition_by])
         written, schema = SharedFolder(self.spark, folder), rows.schema.jsonValue()
-        parts = (f"part={value}" for value in values)
-        return [Dataset([f"{folder}/{part}"] if written.has(part) else [], schema) for part in parts]
+        return {table: Dataset([written.make_child(f"{_TABLE}={table}")], schema, partition_by) for table in tables}
 
     def commit(
         self,
@@ -171,5 +177,10 @@ class Ledger:
         return version
 
 
+def _clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Rebalancing gives few files per partition value and still splits a value that holds most rows."""
+    return rows.hint("rebalance", *partition_by) if partition_by else rows
+
+
 def _commit_name(version: int) -> str:
     return f"{version:08d}.json"

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.config import Settings
+from ledgerflow.functions.rules import decode
 from ledgerflow.plans.bank import gates
 from ledgerflow.sources.ledger import Dataset, Ledger
 from ledgerflow.streaming.runner import Changes, drain
@@ -31,7 +32,7 @@ def route_bank_feed(ledger: Ledger, txns: DataFrame, settings: Settings) -> Data
         if keywords.is_empty:
             routed = routed.withColumn("route", F.lit("hold"))
         routed = routed.withColumn("decided_in_run", F.when(F.col("route") != "hold", run))
-        return dict(zip(_TABLES.values(), ledger.write_split("bank_feed_routed", routed, "route", _TABLES)))
+        return ledger.write_split("bank_feed_routed", routed, decode("route", _TABLES), _TABLES.values())
 
     if HELD in ledger:
         decided = route(ledger[HELD])

@@ -10,6 +10,7 @@ from ledgerflow.plans.calls.history import keyed_calls
 from ledgerflow.plans.calls.replies import accepted
 from ledgerflow.plans.codes import COLLECTION, FAILED, SYNCED, WORKFLOW
 from ledgerflow.sources.ledger import Ledger
+from ledgerflow.streaming.repeats import first_arrivals
 from ledgerflow.streaming.runner import drain
 
 
@@ -46,9 +47,7 @@ def track_delivery_health(ledger: Ledger, log: DataFrame) -> DataFrame:
 
 
 def _each_call_once(log: DataFrame, *channels: str) -> DataFrame:
-    """Only ids enter the state, and replies are judged first so that no body is shuffled."""
-    return (
-        log.filter(F.col("channel").isin(*channels))
-        .select("log_id", "channel", "log_key", "created_ts", "http_status", accepted(*channels).alias("accepted"))
-        .dropDuplicates(["log_id"])
-    )
+    """Replies are read first, so that no body is shuffled."""
+    calls = log.filter(F.col("channel").isin(*channels)).withColumn("accepted", accepted(*channels))
+    facts = calls.select("log_id", "channel", "log_key", "created_ts", "http_status", "accepted")
+    return first_arrivals(facts, "log_id")

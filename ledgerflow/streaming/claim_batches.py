@@ -10,14 +10,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.config import Settings
-from ledgerflow.operators.joins import drop_matching
-from ledgerflow.plans.claims.releases import OPEN_CLAIMS, judged_saves, last_per_run, settle
+from ledgerflow.operators.joins import drop_matching, keep_matching, mark_matching
+from ledgerflow.plans.claims.batches import BATCH_KEY
+from ledgerflow.plans.claims.releases import OPEN_CLAIMS, screened_saves, last_per_run, settle
 from ledgerflow.plans.events import claim_saves
+from ledgerflow.sources.files import materialize
 from ledgerflow.sources.ledger import Ledger
 from ledgerflow.streaming.runner import Changes, drain
 
 JOURNAL = "claim_save_journal"
 RELEASES = "claim_release"
+# Following the ties of a late save for more steps than this would cost more than replaying everything.
+MAX_HOPS = 6
 _LAST_RUN = "claim_batches_last_run"
 
 
@@ -25,8 +29,8 @@ def release_claim_batches(ledger: Ledger, events: DataFrame, settings: Settings)
     """Work through the stream `events`, add released claims to `claim_release`, and return all that stand.
 
     Saves normally arrive in run order and are applied to the open claims. If one arrives for a run that is
-    already settled, the journal of all saves is replayed instead, and only the differences are written: a
-    release that no longer holds is marked `voided`.
+    already settled, the batches concerned are replayed from the journal of saves, and only the differences are
+    written: a release that no longer holds is marked `voided`.
     """
     drain(claim_saves(events), ledger, "claim_batches", lambda arrived: _apply(ledger, ledger.read(arrived), settings))
     return _standing(ledger).select("claim_id", "run_id", "lead_claim_id", "claimed_amount", "batch_total")
@@ -34,7 +38,7 @@ def release_claim_batches(ledger: Ledger, events: DataFrame, settings: Settings)
 
 def _apply(ledger: Ledger, events: DataFrame, settings: Settings) -> Changes:
     settled_run = ledger.marks.get(_LAST_RUN)
-    saves = judged_saves(events, ledger, settings)
+    saves = screened_saves(events, ledger, settings)
     if settled_run is not None:
         (earliest,) = events.agg(F.min("run_id")).first()
         saves = saves.join(ledger[JOURNAL].filter(F.col("run_id") >= F.lit(earliest)), "event_id", "left_anti")
@@ -46,12 +50,9 @@ def _apply(ledger: Ledger, events: DataFrame, settings: Settings) -> Changes:
         released, open_claims = settle(last_per_run(saves), settings.tolerance)
         changes = released.withColumn("voided", F.lit(False))
     elif first_run is None or first_run > settled_run:
-        heeded = drop_matching(last_per_run(saves), _standing(ledger), "claim_id", unique=True)
-        released, open_claims = settle(heeded, settings.tolerance, ledger[OPEN_CLAIMS])
-        changes = released.withColumn("voided", F.lit(False))
+        changes, open_claims = _carry_on(ledger, saves, settings)
     else:
-        released, open_claims = settle(last_per_run(saves.unionByName(ledger[JOURNAL])), settings.tolerance)
-        changes = _corrections(_standing(ledger), released)
+        changes, open_claims = _replay_affected(ledger, saves, settings)
 
     runs = [run for run in (last_run, settled_run) if run is not None]
     return Changes(
@@ -61,11 +62,40 @@ def _apply(ledger: Ledger, events: DataFrame, settings: Settings) -> Changes:
     )
 
 
-def _standing(ledger: Ledger) -> DataFrame:
-    return ledger[RELEASES].filter("NOT voided").drop("voided")
+def _carry_on(ledger: Ledger, saves: DataFrame, settings: Settings) -> tuple[DataFrame, DataFrame]:
+    """Apply saves that follow all settled runs to the open claims that they touch."""
+    heeded = materialize(drop_matching(last_per_run(saves), _standing(ledger), "claim_id", unique=True))
+    held = _with_touched(ledger[OPEN_CLAIMS], heeded)
+    released, still_open = settle(heeded, settings.tolerance, held.filter("touched"))
+    untouched = held.filter("NOT touched").select(still_open.columns)
+    return released.withColumn("voided", F.lit(False)), still_open.unionByName(untouched)
 
 
-def _corrections(published: DataFrame, released: DataFrame) -> DataFrame:
+def _replay_affected(ledger: Ledger, saves: DataFrame, settings: Settings) -> tuple[DataFrame, DataFrame]:
+    """Replay, from their first save on, the batches and claims that the saves are tied to."""
+    affected = _tied_to(saves, saves.unionByName(ledger[JOURNAL]))
+    released, still_open = settle(last_per_run(affected), settings.tolerance)
+    published = keep_matching(_standing(ledger), affected, "claim_id")
     new_or_changed = released.subtract(published).withColumn("voided", F.lit(False))
     withdrawn = published.join(released, "claim_id", "left_anti").withColumn("voided", F.lit(True))
-    return new_or_changed.unionByName(withdrawn)
+    untouched = drop_matching(ledger[OPEN_CLAIMS], affected, "claim_id")
+    return new_or_changed.unionByName(withdrawn), still_open.unionByName(untouched)
+
+
+def _tied_to(saves: DataFrame, journal: DataFrame) -> DataFrame:
+    """The journal's saves that shared claims and batches lead to; all of them if the trail is too long."""
+    for _ in range(MAX_HOPS):
+        wider = materialize(_with_touched(journal, saves).filter("touched").select(journal.columns))
+        if wider.count() == saves.count():
+            return wider
+        saves = wider
+    return journal
+
+
+def _with_touched(rows: DataFrame, saves: DataFrame) -> DataFrame:
+    marked = mark_matching(mark_matching(rows, saves, "claim_id", "same_claim"), saves, BATCH_KEY, "same_batch")
+    return marked.withColumn("touched", F.col("same_claim") | F.col("same_batch"))
+
+
+def _standing(ledger: Ledger) -> DataFrame:
+    return ledger[RELEASES].filter("NOT voided").drop("voided")

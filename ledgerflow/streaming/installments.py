@@ -10,6 +10,7 @@ from ledgerflow.functions.money import or_zero, total
 from ledgerflow.plans.events import order_submissions
 from ledgerflow.plans.orders.installments import ORDER_PLAN, current_installments, write_new_plans
 from ledgerflow.sources.ledger import Dataset, Ledger
+from ledgerflow.streaming.repeats import first_arrivals
 from ledgerflow.streaming.runner import Changes, drain
 
 SUBMISSIONS = "order_submission"
@@ -23,9 +24,7 @@ def rebuild_submitted_plans(ledger: Ledger, events: DataFrame, settings: Setting
         return Changes(added={SUBMISSIONS: submitted, ORDER_PLAN: plans})
 
     counts = (
-        order_submissions(events)
-        .select("event_id", "po_id")
-        .dropDuplicates(["event_id"])
+        first_arrivals(order_submissions(events).select("event_id", "po_id"), "event_id")
         .groupBy("po_id")
         .agg(F.count("*").alias("submissions"), F.max("event_id").alias("last_event_id"))
     )

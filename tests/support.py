@@ -1,9 +1,8 @@
 """Helpers to build small tables, run DuckDB over them and compare results."""
 
-import io
 import uuid
 from collections import Counter
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -76,9 +75,7 @@ def by_key(rows, key, *columns):
 
 def plan_of(rows):
     """The physical plan as `explain` prints it."""
-    with redirect_stdout(io.StringIO()) as printed:
-        rows.explain("formatted")
-    return printed.getvalue()
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
 def reopened(ledger):

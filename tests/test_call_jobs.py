@@ -4,7 +4,8 @@ from datetime import datetime
 
 from ledgerflow import SAMPLE_SETTINGS
 from ledgerflow.operators.delivery import Gateway
-from ledgerflow.plans.calls import health, history, queries, reconcile, sql
+from ledgerflow.plans.calls import history, queries, reconcile, sql
+from ledgerflow.plans.calls.templates import failure_templates
 from ledgerflow.plans.sql_terms import CALLS
 from tests.odd_tables import odd_rows
 from tests.support import add_file, assert_same_rows, by_key, call, reopened, run_sql
@@ -51,7 +52,7 @@ def test_failures_that_differ_only_in_their_particulars_share_a_template(ledger_
     ]
     calls = [call(number, f"B{number % 2}", body) for number, body in enumerate(bodies)]
     calls += [calls[0], call(9, " ", "certificate expired", created_ts=datetime(2026, 12, 30))]
-    templates = health.failure_templates(ledger_of(sync_log=calls)["sync_log"], SAMPLE_SETTINGS)
+    templates = failure_templates(ledger_of(sync_log=calls)["sync_log"], SAMPLE_SETTINGS)
     assert by_key(templates, "example_log_id", "calls", "documents", "is_new") == {
         0: (2, 2, False),
         2: (2, 2, False),
@@ -60,6 +61,14 @@ def test_failures_that_differ_only_in_their_particulars_share_a_template(ledger_
     }
 
 
+def test_free_text_is_masked_where_it_alone_differs_and_error_codes_are_kept(ledger_of):
+    bodies = [f"payer {name} is disabled" for name in ("Acme", "Bolt Trading", "鹤坞商贸")]
+    bodies += ['{"code":404}', '{"code":"409"}']
+    log = ledger_of(sync_log=[call(number, "B1", body) for number, body in enumerate(bodies)])["sync_log"]
+    counts = by_key(failure_templates(log, SAMPLE_SETTINGS), "template", "calls")
+    assert counts == {"payer <*> is disabled": 3, '{"code":404}': 1, '{"code":"409"}': 1}
+
+
 def test_few_templates_account_for_every_failed_call(spark, sample_dir):
     templates = queries.failure_reply_templates(spark, sample_dir)
     failed = run_sql(sample_dir, f"SELECT channel, count(*) AS calls FROM ({CALLS}) WHERE NOT accepted GROUP BY ALL")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ledgerflow import SAMPLE_SETTINGS, Ledger
 from ledgerflow.plans.claims import bank_info, batches, queries, saves, subsets
 from ledgerflow.plans.claims.batches import BATCH_KEY
+from ledgerflow.plans.claims.packing import pack
 from ledgerflow.plans.sql_terms import ELIGIBLE_CLAIMS
 from tests.brute_force import groups_by_token, is_blank
 from tests.support import (
@@ -105,13 +106,26 @@ def test_small_batches_are_packed_optimally():
     dice = random.Random(7)
     for _ in range(300):
         shares = dict(enumerate(dice.choices([-10, 0, 20, 30, 49, 50, 70, 80, 101], k=dice.randrange(9))))
-        groups = subsets.pack(shares, range(99, 102))
+        groups = pack(shares, range(99, 102))
         members = [claim_id for group in groups for claim_id in group]
         assert len(members) == len(set(members))
         assert all(99 <= sum(map(shares.get, group)) <= 101 for group in groups)
         assert len(groups) == most_groups(list(shares.values()), 100, 1)
 
 
+def test_no_group_is_left_among_the_claims_that_packing_leaves_over():
+    dice = random.Random(9)
+    for deposit in [0, 300, 5_000, 9_000, 12_000] * 20:
+        shares = {claim_id: dice.randrange(-40, 1_000) for claim_id in range(20)}
+        covering = range(deposit - 1, deposit + 2)
+        for group in pack(shares, covering):
+            assert sum(shares.pop(claim_id) for claim_id in group) in covering
+        reachable = set()
+        for cents in shares.values():
+            reachable |= {cents, *(so_far + cents for so_far in reachable)}
+        assert reachable.isdisjoint(covering)
+
+
 def test_groups_cover_their_deposit_and_small_batches_get_the_most_possible(spark, data_dir):
     eligible = {row["claim_id"]: row for row in run_sql(data_dir, ELIGIBLE_CLAIMS)}
     placed = by_key(queries.claim_subset_matching(spark, data_dir), "claim_id", "group_id")

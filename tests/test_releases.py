@@ -14,7 +14,7 @@ RELEASE_COLUMNS = ["claim_id", "run_id", "lead_claim_id", "claimed_amount", "bat
 
 
 def settle(ledger, **limits):
-    saves = releases.last_per_run(releases.judged_saves(ledger["doc_event"], ledger, SAMPLE_SETTINGS))
+    saves = releases.last_per_run(releases.screened_saves(ledger["doc_event"], ledger, SAMPLE_SETTINGS))
     return releases.settle(saves, SAMPLE_SETTINGS.tolerance, **limits)
 
 

@@ -1,13 +1,14 @@
 """Every query whose result SQL can state gives the same rows as that statement does in DuckDB."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
 
 from ledgerflow.catalog import PACKAGES, named_queries
-from tests.support import assert_same_rows, plan_of, run_sql
+from tests.support import as_dicts, assert_same_rows, plan_of, run_sql
 
 QUERIES = named_queries()
 STATEMENTS = {
@@ -19,16 +20,34 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def outcomes(request, spark):
+    """The plan and rows of each selected query on each folder. Planning takes the time, so they run side by side."""
+
+    def run(name, folder):
+        result = QUERIES[name](spark, folder)
+        return plan_of(result), as_dicts(result)
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {
+            (case["name"], case["folder"]): pool.submit(run, case["name"], request.getfixturevalue(case["folder"]))
+            for case in cases
+        }
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_agrees_with_its_statement(spark, data_dir, name):
-    expected = run_sql(data_dir, STATEMENTS[name])
+@pytest.mark.parametrize("folder", ["sample_dir", "odd_dir"])
+def test_query_agrees_with_its_statement(request, outcomes, name, folder):
+    expected = run_sql(request.getfixturevalue(folder), STATEMENTS[name])
     assert expected, "the data must give the query something to find"
-    result = QUERIES[name](spark, data_dir)
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
-    assert_same_rows(result, expected)
+    plan, rows = outcomes[name, folder].result()
+    assert_same_rows(rows, expected)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_runs_on_empty_tables(spark, empty_dir, name):
-    expected = run_sql(empty_dir, STATEMENTS[name]) if name in STATEMENTS else []
-    assert_same_rows(QUERIES[name](spark, empty_dir), expected)
+@pytest.mark.parametrize("folder", ["empty_dir"])
+def test_query_runs_on_empty_tables(empty_dir, outcomes, name, folder):
+    _, rows = outcomes[name, folder].result()
+    assert_same_rows(rows, run_sql(empty_dir, STATEMENTS[name]) if name in STATEMENTS else [])

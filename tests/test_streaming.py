@@ -1,7 +1,6 @@
 """Streams give the batch result however they are cut, stopped and resumed."""
 
 from operator import itemgetter
-from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -100,14 +99,14 @@ def test_shuffled_and_interrupted_stream_gives_the_batch_result(ledger_of, job,
     assert_same_rows(result, run_sql(ledger.sources.data_dir, statement))
 
 
-def test_resubmitted_orders_get_one_plan_with_ids_never_used_before(spark, ledger_of):
+def test_resubmitted_orders_get_one_plan_with_ids_never_used_before(ledger_of):
     ledger, result = run_in_thirds(ledger_of, order_plans, odd_rows(seed=3), ["doc_event"], "order_plan")
     assert_same_rows(result, run_sql(ledger.sources.data_dir, sql.STREAM_INSTALLMENT_REBUILD))
-    ever_committed = spark.read.parquet(*ledger["order_plan"].inputFiles())
+    ever_committed = ledger.with_superseded("order_plan")
     assert len(by_key(ever_committed, "installment_id", "po_id")) > ledger["order_plan"].count()
 
 
-def test_saves_in_run_order_release_each_claim_exactly_once(spark, ledger_of):
+def test_saves_in_run_order_release_each_claim_exactly_once(ledger_of):
     rows = odd_rows(seed=3)
     events = rows.pop("doc_event")
     ledger = ledger_of(**rows)
@@ -116,7 +115,7 @@ def test_saves_in_run_order_release_each_claim_exactly_once(spark, ledger_of):
         released = claim_releases(ledger := reopened(ledger))
     expected, _ = replay_saves(ledger.sources.data_dir)
     assert_same_rows(released, expected)
-    assert spark.read.parquet(str(Path(ledger.work_dir) / "claim_release")).count() == len(expected)
+    assert ledger.with_superseded("claim_release").count() == len(expected)
 
 
 @pytest.mark.parametrize("order", [itemgetter("event_ts"), itemgetter("run_id")], ids=["shuffled", "split_runs"])
