@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.sources.ledger import Ledger
+from ledgerflow.sources.ledger import Dataset, Ledger
 
 logger = logging.getLogger(__name__)
 
@@ -112,7 +112,7 @@ class Outbox:
             ledger.commit(added=dict.fromkeys([DELIVERY_LOG, UNPUBLISHED_CALLS, self._replies], calls))
         return ledger[self._replies]
 
-    def record(self, **updated_tables: DataFrame) -> None:
+    def record(self, **updated_tables: Dataset) -> None:
         """Commit the tables that reflect the replies, which thereby stop being unrecorded."""
         self._ledger.store(dropped=[self._requests, self._replies], **updated_tables)
 

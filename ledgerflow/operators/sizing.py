@@ -11,16 +11,16 @@ SPREAD_BYTES_PER_CORE = 4 * 1024 * 1024
 
 def broadcast_if_small(table: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Mark the table for broadcast if it is small enough; a larger one is joined by shuffle."""
-    return F.broadcast(table) if _stored_bytes(table) <= max_bytes else table
+    return F.broadcast(table) if stored_bytes(table) <= max_bytes else table
 
 
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small table out to all cores before costly work per row. A large one has enough splits already."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if _stored_bytes(rows) < cores * SPREAD_BYTES_PER_CORE else rows
+    return rows.repartition(cores) if stored_bytes(rows) < cores * SPREAD_BYTES_PER_CORE else rows
 
 
-def _stored_bytes(rows: DataFrame) -> int:
+def stored_bytes(rows: DataFrame) -> int:
     """The size of everything that the rows are read from. A source of unknown size counts as huge."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))

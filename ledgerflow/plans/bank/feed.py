@@ -109,7 +109,7 @@ def recover(ledger: Ledger) -> DataFrame:
         .select("txn_id", F.col("sync_status").alias("old_status"), *_after_call("accepted"), "calls", "last_call_ts")
     )
     statuses = changes.select("txn_id", *STATUSES)
-    ledger.store(bank_txn=update_by_key(ledger.as_stored("bank_txn"), statuses, "txn_id"))
+    ledger.store(bank_txn=ledger.write_update("bank_txn", statuses, "txn_id"))
     return changes
 
 
@@ -141,5 +141,5 @@ def _send(
     statuses = replies.select(F.col("doc_id").alias("txn_id"), *_after_call("success"))
     if exclusions is not None:
         statuses = statuses.unionByName(exclusions.join(statuses, "txn_id", "left_anti"))
-    outbox.record(bank_txn=update_by_key(ledger.as_stored("bank_txn"), statuses, "txn_id"))
+    outbox.record(bank_txn=ledger.write_update("bank_txn", statuses, "txn_id"))
     return statuses

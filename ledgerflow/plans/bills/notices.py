@@ -18,7 +18,7 @@ from ledgerflow.plans.calls.history import call_order, call_totals, keyed_calls
 from ledgerflow.plans.calls.replies import accepted, was_readable, workflow_verdict
 from ledgerflow.plans.codes import FAILED, NOT_SYNCED, PAID_BANK_STATUSES, SYNCED, WORKFLOW
 from ledgerflow.sources.files import materialize
-from ledgerflow.sources.ledger import Ledger
+from ledgerflow.sources.ledger import Dataset, Ledger
 from ledgerflow.sources.tables import Tables
 
 BILL_KEY = ["bill_type", "bill_id"]
@@ -113,7 +113,7 @@ def recover(ledger: Ledger, settings: Settings) -> DataFrame:
         )
     )
     ledger.store(
-        pay_bill=_with_statuses(ledger, merged), notice_outbox=notice_requests(merged.filter("still_due"), settings)
+        pay_bill=_write_statuses(ledger, merged), notice_outbox=notice_requests(merged.filter("still_due"), settings)
     )
     return merged.drop("workflow_id")
 
@@ -173,9 +173,9 @@ def _notify(ledger: Ledger, bills: DataFrame, gateway: Gateway, settings: Settin
         F.when(F.col("success"), SYNCED).otherwise(FAILED).alias("notify_status"),
         was_readable(workflow_verdict()).alias("logged_success"),
     )
-    outbox.record(pay_bill=_with_statuses(ledger, results))
+    outbox.record(pay_bill=_write_statuses(ledger, results))
     return results
 
 
-def _with_statuses(ledger: Ledger, statuses: DataFrame) -> DataFrame:
-    return update_by_key(ledger.as_stored("pay_bill"), statuses.select(*BILL_KEY, "notify_status"), BILL_KEY)
+def _write_statuses(ledger: Ledger, statuses: DataFrame) -> Dataset:
+    return ledger.write_update("pay_bill", statuses.select(*BILL_KEY, "notify_status"), BILL_KEY)

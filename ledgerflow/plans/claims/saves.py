@@ -78,17 +78,23 @@ def amount_history(events: DataFrame) -> DataFrame:
 def apply_saves(ledger: Ledger, events: DataFrame) -> DataFrame:
     """Store each claim as it was last saved, header and lines in one commit, and describe all claims afterwards."""
     saves = materialize(latest_claim_saves(events, *_SAVED_HEADER, "saved_lines"))
-    stored = ledger.as_stored("claim")
-    merged = upsert_by_key(
-        stored.withColumn("_change", F.lit("kept")),
-        saves.drop("saved_lines").withColumn("_change", F.lit("updated")),
-        "claim_id",
-        on_insert={"doc_status": F.lit(DRAFT), "_change": F.lit("inserted")},
-    )
-    saved_lines = saves.select("claim_id", F.inline("saved_lines"))
+    saved_ids, saved_lines = saves.select("claim_id"), saves.select("claim_id", F.inline("saved_lines"))
+
+    def merge_headers(claims: DataFrame) -> DataFrame:
+        return upsert_by_key(
+            claims.withColumn("_change", F.lit("kept")),
+            saves.drop("saved_lines").withColumn("_change", F.lit("updated")),
+            "claim_id",
+            on_insert={"doc_status": F.lit(DRAFT), "_change": F.lit("inserted")},
+        )
+
+    def merge_lines(lines: DataFrame) -> DataFrame:
+        return replace_children(lines, saved_lines, saves, "claim_id")
+
+    merged = merge_headers(ledger["claim"])
     ledger.store(
-        claim=merged.drop("_change"),
-        claim_line=replace_children(ledger.as_stored("claim_line"), saved_lines, saves, "claim_id"),
+        claim=ledger.rewrite("claim", saved_ids, lambda claims: merge_headers(claims).drop("_change")),
+        claim_line=ledger.rewrite("claim_line", saved_ids, merge_lines),
     )
     lines = (
         ledger["claim_line"]

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from ledgerflow.config import Settings
 from ledgerflow.functions.money import or_zero
 from ledgerflow.functions.text import or_empty
-from ledgerflow.operators.changes import update_by_key
 from ledgerflow.operators.ids import highest_ids, with_new_ids_for_copies
 from ledgerflow.operators.joins import drop_matching, keep_matching, lookup
 from ledgerflow.plans.master import local_name, with_master
@@ -79,14 +78,15 @@ def rebuild_plans(ledger: Ledger, po_ids: DataFrame, settings: Settings) -> Data
     before = current_installments(ledger)
     written = write_new_plans(ledger, po_ids, settings)
     plans = ledger.read(written)
-    orders = ledger.write("purchase_order", _with_plans(ledger.as_stored("purchase_order"), plans))
+    orders = ledger.write_update("purchase_order", _nested(plans, ledger.as_stored("purchase_order")), "po_id")
     ledger.commit(added={ORDER_PLAN: written}, replaced={"purchase_order": orders})
     kept = drop_matching(before, plans, "po_id").withColumn("is_new", F.lit(False))
     everything = plans.withColumn("is_new", F.lit(True)).unionByName(kept, allowMissingColumns=True)
     return everything.select("po_id", _INSTALLMENT[0], "is_new", *_INSTALLMENT[1:], *_LINKS, *_NAMES)
 
 
-def _with_plans(orders: DataFrame, plans: DataFrame) -> DataFrame:
+def _nested(plans: DataFrame, orders: DataFrame) -> DataFrame:
+    """Each plan as a list of the type that the orders store."""
     sizes = plans.groupBy("po_id").count()
     nestable = keep_matching(plans, sizes.filter(F.col("count") <= MAX_NESTED_INSTALLMENTS), "po_id", unique=True)
     entry = F.struct(
@@ -97,4 +97,4 @@ def _with_plans(orders: DataFrame, plans: DataFrame) -> DataFrame:
     )
     by_seq = F.sort_array(F.collect_list(F.struct("seq", entry.alias("entry"))))["entry"]
     lists = nestable.groupBy("po_id").agg(by_seq.alias("installments"))
-    return update_by_key(orders, sizes.select("po_id").join(lists, "po_id", "left"), "po_id")
+    return sizes.select("po_id").join(lists, "po_id", "left")

@@ -40,9 +40,8 @@ def process_saved_claims(ledger: Ledger, saved: DataFrame, settings: Settings) -
 
     `saved` has one row per `claim_id` and, optionally, the `refused_step` at which the host objected.
     """
-    stored = ledger.as_stored("claim")
-    approved = materialize(approve_saved_claims(stored, ledger["claim_line"], saved))
-    ledger.store(claim=stored.join(approved, "claim_id", "left_anti").unionByName(approved.select(stored.columns)))
+    approved = materialize(approve_saved_claims(ledger.as_stored("claim"), ledger["claim_line"], saved))
+    ledger.store(claim=ledger.write_update("claim", approved.select("claim_id", "doc_status", "details"), "claim_id"))
     # Narrowing the claims by the header's part of the batch key first keeps a small run small.
     related = keep_matching(ledger["claim"], approved, HEADER_KEY)
     members = keep_matching(eligible_claims(ledger, settings, among=related), approved, BATCH_KEY)
@@ -52,7 +51,7 @@ def process_saved_claims(ledger: Ledger, saved: DataFrame, settings: Settings) -
 
 
 def approve_saved_claims(claims: DataFrame, claim_lines: DataFrame, saved: DataFrame) -> DataFrame:
-    """The saved claims with their batch key, refreshed from their first line and approved unless refused."""
+    """Each saved claim's batch key, its new `doc_status`, and its `details` refreshed from its first line."""
     refused = F.col("refused_step") if "refused_step" in saved.columns else F.lit(None).cast("string")
     saves = saved.select("claim_id", refused.alias("refused_step"))
     lines = keep_matching(claim_lines, saves, "claim_id", unique=True)
@@ -60,9 +59,8 @@ def approve_saved_claims(claims: DataFrame, claim_lines: DataFrame, saved: DataF
     # A status that is B or C only when case is ignored is no proof of an earlier submission.
     unsubmitted = F.col("refused_step").eqNullSafe("submit") & ~F.col("doc_status").eqNullSafe(IN_REVIEW)
     status = F.when(unsubmitted, F.col("doc_status")).otherwise(F.col("new_status"))
-    return advanced.withColumns({"doc_status": status, "details": F.col("synced_details")}).select(
-        *claims.columns, *(f"first_line.{name}" for name in LINE_KEY)
-    )
+    batch_key = [*HEADER_KEY, *(f"first_line.{name}" for name in LINE_KEY)]
+    return advanced.select("claim_id", *batch_key, status.alias("doc_status"), F.col("synced_details").alias("details"))
 
 
 def _convert(ledger: Ledger, claims: DataFrame, settings: Settings) -> tuple[DataFrame, DataFrame]:

@@ -10,32 +10,48 @@ from __future__ import annotations
 import json
 import posixpath
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from ledgerflow.operators import Names
+from ledgerflow.operators.changes import update_by_key
 from ledgerflow.operators.joins import keep_matching
+from ledgerflow.operators.sizing import stored_bytes
 from ledgerflow.sources.files import SharedFolder, scratch_folder, write_parquet
 from ledgerflow.sources.schemas import SCHEMAS, check_schema
 from ledgerflow.sources.tables import TableFolder
 
 # A keyed table is merged when read, so it is rewritten once it has this many folders.
 MAX_KEYED_FOLDERS = 16
+# A table up to this size is always rewritten whole, and so is one that would have more outdated files than this.
+REWRITE_WHOLE_BYTES = 1024**3
+MAX_OUTDATED_FILES = 10_000
+_FILE = "_metadata.file_path"
 _COMMIT = "ledger_commit"
 _TABLE = "ledger_table"
 
 
 @dataclass(frozen=True)
 class Dataset:
-    """Parquet folders with one schema. With a `key`, a later folder replaces all earlier rows of its keys."""
+    """The rows of a table.
+
+    Attributes:
+        folders: Parquet folders, oldest first.
+        schema: their common schema, as JSON.
+        partition_by: the columns by which each folder is laid out.
+        key: if given, a later folder replaces all earlier rows of the keys that it has.
+        outdated_files: files in the folders whose rows have been rewritten into a later folder.
+    """
 
     folders: Sequence[str]
     schema: dict
     partition_by: Sequence[str] = ()
     key: Sequence[str] = ()
+    outdated_files: Sequence[str] = ()
 
 
 class Ledger:
@@ -89,7 +105,8 @@ class Ledger:
         schema = StructType.fromJson(dataset.schema)
         needs_merge = dataset.key and len(dataset.folders) > 1
         if not (needs_merge or dataset.partition_by):
-            return self.spark.read.schema(schema).parquet(*dataset.folders)
+            rows = self.spark.read.schema(schema).parquet(*dataset.folders)
+            return rows.filter(~_is_from(dataset.outdated_files)) if dataset.outdated_files else rows
         reader = self.spark.read.schema(StructType([*schema, StructField(_COMMIT, StringType())]))
         rows = reader.option("basePath", posixpath.dirname(dataset.folders[0])).parquet(*dataset.folders)
         if needs_merge:
@@ -118,6 +135,25 @@ class Ledger:
         written, schema = SharedFolder(self.spark, folder), rows.schema.jsonValue()
         return {table: Dataset([written.make_child(f"{_TABLE}={table}")], schema, partition_by) for table in tables}
 
+    def rewrite(self, name: str, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> Dataset:
+        """Write a source table as `change` leaves it, which may add rows and alter those with the given keys.
+
+        Of a large table only the files that hold such keys are written again, as long as these are few.
+        """
+        dataset = self._dataset(name)
+        rows, room = self.read(dataset), MAX_OUTDATED_FILES - len(dataset.outdated_files)
+        if stored_bytes(rows) > REWRITE_WHOLE_BYTES:
+            touched = keep_matching(rows.select(*keys.columns, _FILE), keys, keys.columns, unique=True)
+            files = [row.file_path for row in touched.select("file_path").distinct().take(room + 1)]
+            if len(files) <= room:
+                folders = [*dataset.folders, *self.write(name, change(rows.filter(_is_from(files)))).folders]
+                return replace(dataset, folders=folders, outdated_files=[*dataset.outdated_files, *files])
+        return self.write(name, change(rows))
+
+    def write_update(self, name: str, changes: DataFrame, key: Names) -> Dataset:
+        """Write a source table with the columns of `changes` overwritten in the rows that have its keys."""
+        return self.rewrite(name, changes.select(key), lambda rows: update_by_key(rows, changes, key))
+
     def commit(
         self,
         *,
@@ -137,13 +173,15 @@ class Ledger:
         self._commits.publish_text(_commit_name(self._version + 1), json.dumps(entry))
         self._version, self._tables, self.marks = self._version + 1, tables, marks
 
-    def store(self, *, dropped: Iterable[str] = (), **tables: DataFrame) -> None:
-        """Write new contents for the named tables and commit them together."""
-        self.commit(replaced={name: self.write(name, rows) for name, rows in tables.items()}, dropped=dropped)
+    def store(self, *, dropped: Iterable[str] = (), **tables: DataFrame | Dataset) -> None:
+        """Commit new contents for the named tables together, writing those that are not written yet."""
+        unwritten = {name: rows for name, rows in tables.items() if isinstance(rows, DataFrame)}
+        written = {name: self.write(name, rows) for name, rows in unwritten.items()}
+        self.commit(replaced=tables | written, dropped=dropped)
 
     def compact(self, name: str) -> None:
         """Rewrite a table that has grown by many small additions as a single folder."""
-        self.commit(replaced={name: self._rewritten(name, self._dataset(name))})
+        self.commit(replaced={name: self._compacted(name, self._dataset(name))})
 
     def _extended(self, name: str, addition: Dataset) -> Dataset:
         if name not in self:
@@ -151,9 +189,9 @@ class Ledger:
         current = self._dataset(name)
         extended = replace(current, folders=[*current.folders, *addition.folders])
         overdue = extended.key and len(extended.folders) >= MAX_KEYED_FOLDERS
-        return self._rewritten(name, extended) if overdue else extended
+        return self._compacted(name, extended) if overdue else extended
 
-    def _rewritten(self, name: str, dataset: Dataset) -> Dataset:
+    def _compacted(self, name: str, dataset: Dataset) -> Dataset:
         return self.write(name, self.read(dataset), dataset.partition_by, dataset.key)
 
     def _dataset(self, name: str) -> Dataset:
@@ -177,6 +215,11 @@ class Ledger:
         return version
 
 
+def _is_from(files: Sequence[str]) -> Column:
+    """Whether a row comes from one of the files. Spark does not open a file that this rules out."""
+    return F.expr(f"{_FILE} IN ({', '.join(map(repr, files))})") if files else F.lit(False)
+
+
 def _clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Rebalancing gives few files per partition value and still splits a value that holds most rows."""
     return rows.hint("rebalance", *partition_by) if partition_by else rows

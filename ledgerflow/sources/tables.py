@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.sources.schemas import SCHEMAS
 
+BYTES_PER_BATCH = 256 * 1024**3
+
 
 class Tables(Protocol):
     """Anything that gives a table by its name: a `TableFolder`, a `Ledger` or a plain dict of DataFrames."""
@@ -38,10 +40,9 @@ class TableFolder:
         return self._opened[name]
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """The table as a stream of its files, optionally cut into micro-batches of a few files each."""
+        """The table as a stream of its files, in micro-batches of so many files or else of `BYTES_PER_BATCH`."""
         # Opening the table first makes a missing one an error instead of an empty stream.
         reader = self.spark.readStream.schema(self[name].schema)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
         # A file stream refuses the path of a single file, but takes a pattern that matches it.
-        return reader.parquet(self.path("{" + name + "}"))
+        return reader.options(**limit).parquet(self.path("{" + name + "}"))

@@ -20,13 +20,15 @@ def groups_by_token(uses):
         members_of[token].add(member)
     found = {}
     for start in tokens_of:
-        members, tokens, frontier = set(), set(), [] if start in found else [start]
+        if start in found:
+            continue
+        members, tokens, frontier = set(), set(), {start}
         while frontier:
-            members.add(member := frontier.pop())
-            for token in tokens_of[member] - tokens:
-                tokens.add(token)
-                frontier.extend(members_of[token])
-        found.update(dict.fromkeys(members, (min(members, default=None), len(members), len(tokens))))
+            members |= frontier
+            reached = {token for member in frontier for token in tokens_of[member]} - tokens
+            tokens |= reached
+            frontier = {member for token in reached for member in members_of[token]} - members
+        found.update(dict.fromkeys(members, (min(members), len(members), len(tokens))))
     return found
 
 

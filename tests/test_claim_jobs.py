@@ -48,7 +48,9 @@ def test_detail_sync_skips_absent_fields_and_keeps_unknown_ones(ledger_of):
     assert stored == {1: [{"detail_id": 7, "cp_name": "Acme", "note": "keep"}]}
 
 
-def test_applying_saves_twice_leaves_the_same_tables_and_keeps_other_columns(spark, odd_dir):
+@pytest.mark.parametrize("whole_below", [0, 10**9], ids=["by_file", "whole"])
+def test_saves_applied_twice_leave_the_same_tables_and_keep_other_columns(spark, odd_dir, monkeypatch, whole_below):
+    monkeypatch.setattr("ledgerflow.sources.ledger.REWRITE_WHOLE_BYTES", whole_below)
     ledger = Ledger.trial(spark, odd_dir)
     saves.apply_saves(ledger, ledger["doc_event"])
     headers, lines = ledger["claim"], ledger["claim_line"]

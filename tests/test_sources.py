@@ -16,7 +16,7 @@ from ledgerflow.sources.database import Database, read_in_ranges
 from ledgerflow.sources.files import checkpoint_root, scratch_folder
 from ledgerflow.sources.ledger import MAX_KEYED_FOLDERS
 from ledgerflow.sources.schemas import SCHEMAS, SchemaMismatch
-from tests.support import assert_same_rows, by_key, reopened
+from tests.support import add_file, assert_same_rows, by_key, reopened
 
 
 def test_a_missing_table_is_an_error(spark, tmp_path):
@@ -69,6 +69,22 @@ def test_later_rows_of_a_keyed_table_replace_all_earlier_ones_of_their_key(spark
     assert_same_rows(ledger["keyed"], expected)
 
 
+def test_updating_a_large_table_rewrites_only_the_files_concerned_while_they_are_few(spark, ledger_of, monkeypatch):
+    monkeypatch.setattr("ledgerflow.sources.ledger.REWRITE_WHOLE_BYTES", 0)
+    monkeypatch.setattr("ledgerflow.sources.ledger.MAX_OUTDATED_FILES", 2)
+    ledger = ledger_of()
+    for first in (0, 10, 20):
+        add_file(ledger.sources.data_dir, "payer", [{"payer_id": first + number} for number in range(10)])
+    expected = dict.fromkeys(range(30))
+    for payer_id, rows_written in ((3, 10), (99, 0), (4, 10), (25, 30)):
+        change = spark.createDataFrame([(payer_id, "new")], "payer_id bigint, payer_name string")
+        updated = ledger.write_update("payer", change, "payer_id")
+        ledger.store(payer=updated)
+        expected |= {payer_id: "new"} if payer_id in expected else {}
+        assert spark.read.parquet(updated.folders[-1]).count() == rows_written
+        assert by_key(reopened(ledger)["payer"], "payer_id", "payer_name") == expected
+
+
 def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark):
     assert scratch_folder(spark).startswith(checkpoint_root(spark))
 
