@@ -8,9 +8,9 @@ The rule is sequential, but only within a *case*: the batches that re-saved clai
 replayed in parallel. Three things keep a very large case from overloading its task:
 
 * Claims that are saved only once reach the task already summed per batch and run.
-* A case with too many saves is replayed in waves, earliest runs first, each from the open claims of the last.
-* A batch that is over-claimed beyond what the remaining saves could undo drops out of the replay altogether.
-  That is how a busy batch soon ends up, so that two waves usually do.
+* A batch drops out of the replay from the run on which it holds claims that no later save can make balance.
+  That is how a busy batch soon ends up.
+* A case that still has too many saves is replayed in waves, earliest runs first.
 """
 
 from __future__ import annotations
@@ -24,8 +24,9 @@ from operator import attrgetter
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from ledgerflow.config import Settings
 from ledgerflow.functions.money import total
@@ -33,7 +34,7 @@ from ledgerflow.functions.rules import holds
 from ledgerflow.functions.text import non_blank
 from ledgerflow.operators.changes import union_tagged
 from ledgerflow.operators.components import connected_components
-from ledgerflow.operators.joins import drop_matching, lookup, mark_matching
+from ledgerflow.operators.joins import drop_matching, lookup
 from ledgerflow.operators.ranking import last_values
 from ledgerflow.plans.claims.batches import BATCH_KEY, LINE_KEY, batch_token, has_batch_key, with_early_flag
 from ledgerflow.plans.events import claim_saves
@@ -42,11 +43,20 @@ from ledgerflow.sources.files import materialize
 from ledgerflow.sources.ledger import Ledger
 from ledgerflow.sources.tables import Tables
 
-SAVES_PER_TASK = 1_000_000
+SAVES_PER_TASK = 500_000
 OPEN_CLAIMS = "open_claim"
+_BEFORE_ALL_RUNS = -(2**63)
 _CLAIM = ["claim_id", *BATCH_KEY, "claimed_amount"]
-_SAVE = [*_CLAIM, "run_id", "opens"]
-_STEP_KEY = ["batch", "is_save", "run_id", "mover"]
+# An entry is a save or a claim carried over from earlier runs, with the label of its batch.
+_ENTRY = [*_CLAIM, "batch", "run_id", "opens"]
+_STEP_KEY = ["batch", "run_id", "mover"]
+_RELEASE = pa.schema(
+    {
+        "batch": pa.string(),
+        **dict.fromkeys(["run_id", "mover", "release_run_id", "lead_claim_id"], pa.int64()),
+        "batch_total": pa.decimal128(28, 2),
+    }
+)
 
 
 class Settlement(NamedTuple):
@@ -83,21 +93,25 @@ def settle(
     saves: DataFrame, tolerance: Decimal, open_claims: DataFrame | None = None, saves_per_task: int = SAVES_PER_TASK
 ) -> Settlement:
     """Apply saves, at most one per claim and run, to the claims that earlier runs left open."""
+    rows = saves.withColumn("batch", batch_token()).select(_ENTRY)
+    if open_claims is not None:
+        rows = rows.union(_carried(open_claims.withColumn("batch", batch_token())))
+    pending = everything = _with_movers(rows)
     waves = []
-    while saves is not None:
-        entries, saves = _entries(saves, open_claims, tolerance), None
-        cased = _with_cases(entries)
-        if entries.count() > saves_per_task:
-            due, saves = _split_off_wave(cased, saves_per_task)
-            if saves is not None:
-                entries = _entries(due, open_claims, tolerance)
-                cased = _with_cases(entries)
-        released = materialize(_released(entries, _releasing_steps(cased, tolerance)))
-        waves.append(released)
-        open_claims = entries.filter("opens AND is_latest").join(released, "claim_id", "left_anti").select(_CLAIM)
-        if saves is not None:
-            saves = drop_matching(saves, released, "claim_id", unique=True)
-    return Settlement(reduce(DataFrame.unionByName, waves), open_claims)
+    while True:
+        is_large = pending.count() > saves_per_task
+        if is_large:
+            pending = _without_hopeless_batches(pending, tolerance)
+        cased = _with_cases(pending)
+        due, waiting = _split_off_wave(cased, saves_per_task) if is_large else (cased, None)
+        if waiting is None:
+            break
+        wave = _with_movers(due)
+        waves.append(_released(wave, _with_cases(_without_hopeless_batches(wave, tolerance)), tolerance))
+        heeded = drop_matching(waiting, waves[-1], "claim_id", unique=True)
+        pending = _with_movers(heeded.union(_carried(_still_open(wave, waves[-1]))))
+    released = reduce(DataFrame.union, [*waves, _released(pending, cased, tolerance)])
+    return Settlement(released, _still_open(everything, released).select(_CLAIM))
 
 
 def replay(ledger: Ledger, settings: Settings) -> DataFrame:
@@ -121,43 +135,44 @@ def replay(ledger: Ledger, settings: Settings) -> DataFrame:
     )
 
 
-def _entries(saves: DataFrame, open_claims: DataFrame | None, tolerance: Decimal) -> DataFrame:
-    """Saves and open claims as one table.
+def _carried(open_claims: DataFrame) -> DataFrame:
+    """Open claims as entries: like saves, but from before all runs, and they test no batch."""
+    return open_claims.withColumns({"run_id": F.lit(_BEFORE_ALL_RUNS), "opens": F.lit(True)}).select(_ENTRY)
 
-    `mover` is the id of a claim that has several rows, and `batch` is null for one that cannot be released.
-    """
-    entries = saves.select(*_SAVE, F.lit(True).alias("is_save"))
-    if open_claims is not None:
-        carried = open_claims.selectExpr(*_CLAIM, "0L AS run_id", "true AS opens", "false AS is_save")
-        entries = entries.unionByName(carried)
+
+def _is_save() -> Column:
+    return F.col("run_id") != _BEFORE_ALL_RUNS
+
+
+def _with_movers(entries: DataFrame) -> DataFrame:
+    """Add `mover`, the id of a claim that has several entries, and whether the entry `is_latest` of its claim."""
     movers = (
         entries.groupBy("claim_id")
-        .agg(F.count("*").alias("entries"), F.max(F.when(F.col("is_save"), F.col("run_id"))).alias("last_run_id"))
+        .agg(F.count("*").alias("entries"), F.max("run_id").alias("last_run_id"))
         .filter("entries > 1")
         .selectExpr("claim_id", "claim_id AS mover", "last_run_id")
     )
-    is_latest = F.expr("mover IS NULL OR (is_save AND run_id = last_run_id)")
-    entries = lookup(entries, movers, "claim_id").withColumns({"is_latest": is_latest, "batch": batch_token()})
-    entries = materialize(entries)
-    return entries if open_claims is None else materialize(_without_hopeless_batches(entries, tolerance))
+    is_latest = "mover IS NULL OR run_id = last_run_id AS is_latest"
+    return materialize(lookup(entries, movers, "claim_id").selectExpr(*_ENTRY, "mover", is_latest))
+
+
+def _still_open(entries: DataFrame, released: DataFrame) -> DataFrame:
+    return entries.filter("opens AND is_latest").join(released, "claim_id", "left_anti")
 
 
 def _without_hopeless_batches(entries: DataFrame, tolerance: Decimal) -> DataFrame:
-    """Blank the `batch` where no save tests it, or where claims that will stay in it already rule out a balance."""
-    stays = ~F.col("is_save") & F.isnull("mover")
-    amount = F.col("claimed_amount")
-    lowest_share = F.when(stays, amount).otherwise(F.least(amount, F.lit(0)))
-    hopeful = (
-        entries.groupBy("batch", "received_amount")
-        .agg(
-            F.bool_or("is_save").alias("tested"),
-            F.bool_or(stays & amount.isNull()).alias("spoilt"),
-            total(lowest_share).alias("lowest_total"),
-        )
-        .filter(F.col("tested") & ~F.col("spoilt") & (F.col("lowest_total") <= F.col("received_amount") + tolerance))
-    )
-    marked = mark_matching(entries, hopeful, "batch", "hopeful", unique=True)
-    return marked.withColumn("batch", F.when(F.col("hopeful"), F.col("batch"))).drop("hopeful")
+    """Blank the `batch` from the run on which claims that never leave it lack an amount or exceed the deposit."""
+    stays = F.col("opens") & F.isnull("mover")
+    amount, ceiling, run = F.col("claimed_amount"), F.col("received_amount") + tolerance, F.col("run_id")
+    negatives = total(F.least(amount, F.lit(0)))
+    carried = total(F.when(stays & ~_is_save(), amount))
+    spoilt_from = F.min(F.when(stays & amount.isNull(), run))
+    exceeded_from = F.when(negatives == 0, F.min(F.when(stays & (amount > ceiling), run)))
+    never_had_hope = ~F.bool_or(_is_save()) | (carried + negatives > ceiling)
+    hopeless_from = F.when(never_had_hope, _BEFORE_ALL_RUNS).otherwise(F.least(spoilt_from, exceeded_from))
+    hopeless = entries.groupBy("batch", "received_amount").agg(hopeless_from.alias("hopeless_from"))
+    marked = lookup(entries, hopeless.select("batch", "hopeless_from").dropna(), "batch")
+    return materialize(marked.withColumn("batch", F.when(~holds(run >= F.col("hopeless_from")), F.col("batch"))))
 
 
 def _with_cases(entries: DataFrame) -> DataFrame:
@@ -172,12 +187,12 @@ def _with_cases(entries: DataFrame) -> DataFrame:
 
 
 def _split_off_wave(cased: DataFrame, saves_per_task: int) -> tuple[DataFrame, DataFrame | None]:
-    """The earliest saves of each case, as many as one task should take, and those that must wait, if any."""
-    saves = cased.filter("is_save")
+    """The earliest entries of each case, as many as one task should take, and those that must wait, if any."""
+    entries = cased.filter(F.isnotnull("case"))
     runs_per_span = max(1, saves_per_task // 256)
     earlier = F.sum("saves").over(Window.partitionBy("case").orderBy("span_end")) - F.col("saves")
     horizons = materialize(
-        saves.filter(F.isnotnull("case"))
+        entries.filter(_is_save())
         .groupBy("case", F.expr(f"run_id DIV {runs_per_span}"))
         .agg(F.count("*").alias("saves"), F.max("run_id").alias("span_end"))
         .withColumn("fits", earlier < saves_per_task)
@@ -185,16 +200,16 @@ def _split_off_wave(cased: DataFrame, saves_per_task: int) -> tuple[DataFrame, D
         .agg(F.max(F.when(F.col("fits"), F.col("span_end"))).alias("horizon"), F.bool_and("fits").alias("fits"))
         .filter("NOT fits")
     )
-    if horizons.isEmpty():
-        return saves, None
-    timed = lookup(saves, horizons, "case")
+    timed = lookup(entries, horizons, "case")
     must_wait = holds(F.col("run_id") > F.col("horizon"))
-    return timed.filter(~must_wait), timed.filter(must_wait)
+    waiting = None if horizons.isEmpty() else timed.filter(must_wait).select(_ENTRY)
+    return timed.filter(~must_wait).select(_ENTRY), waiting
 
 
-def _releasing_steps(cased: DataFrame, tolerance: Decimal) -> DataFrame:
+def _released(entries: DataFrame, cased: DataFrame, tolerance: Decimal) -> DataFrame:
+    """Replay the cases, and return the claims of the entries that were released."""
     opens, amount = F.col("opens"), F.col("claimed_amount")
-    steps = (
+    releases = (
         cased.filter(F.isnotnull("case"))
         .groupBy("case", *_STEP_KEY, "received_amount")
         .agg(
@@ -203,25 +218,18 @@ def _releasing_steps(cased: DataFrame, tolerance: Decimal) -> DataFrame:
             F.count_if(opens & amount.isNull()).alias("unknown"),
         )
         .select(*_Step._fields)
+        .repartition("case")
+        .sortWithinPartitions("case", "run_id")
+        .mapInArrow(partial(_replay_cases, tolerance=tolerance), from_arrow_schema(_RELEASE))
     )
-    return (
-        steps.repartition("case")
-        .sortWithinPartitions("case", "is_save", "run_id")
-        .mapInArrow(partial(_replay_cases, tolerance=tolerance), _RELEASE_SCHEMA)
-    )
-
-
-def _released(entries: DataFrame, releasing_steps: DataFrame) -> DataFrame:
-    return lookup(entries.filter("opens"), releasing_steps, _STEP_KEY, "inner", null_safe=True).selectExpr(
-        *_CLAIM, "release_run_id AS run_id", "lead_claim_id", "batch_total"
-    )
+    released = lookup(entries.filter(opens), releases, _STEP_KEY, "inner", null_safe=True)
+    return materialize(released.selectExpr(*_CLAIM, "release_run_id AS run_id", "lead_claim_id", "batch_total"))
 
 
 class _Step(NamedTuple):
     """What one run does to one batch through one re-saved claim, or through all its other claims together."""
 
     batch: str | None
-    is_save: bool
     run_id: int
     mover: int | None
     case: int
@@ -231,48 +239,57 @@ class _Step(NamedTuple):
     unknown: int
 
 
-_RELEASE_SCHEMA = (
-    "batch string, is_save boolean, run_id bigint, mover bigint, "
-    "release_run_id bigint, lead_claim_id bigint, batch_total decimal(28,2)"
-)
+class _Batch:
+    """The open claims of one batch, as the steps that opened them."""
+
+    def __init__(self) -> None:
+        self.steps: set[_Step] = set()
+        self.total = Decimal(0)
+        self.unknown = 0
+
+    def add(self, step: _Step) -> None:
+        self.steps.add(step)
+        self.total += step.amount
+        self.unknown += step.unknown
+
+    def withdraw(self, step: _Step) -> None:
+        self.steps.remove(step)
+        self.total -= step.amount
+        self.unknown -= step.unknown
+
+    def covers(self, deposit: Decimal, tolerance: Decimal) -> bool:
+        return bool(self.steps) and not self.unknown and abs(self.total - deposit) <= tolerance
 
 
 def _replay_cases(batches: Iterator[pa.RecordBatch], tolerance: Decimal) -> Iterator[pa.RecordBatch]:
     steps = chain.from_iterable(map(_Step, *batch.to_pydict().values()) for batch in batches)
     releases = chain.from_iterable(_replay_case(case, tolerance) for _, case in groupby(steps, attrgetter("case")))
-    types = [pa.string(), pa.bool_(), *[pa.int64()] * 4, pa.decimal128(28, 2)]
-    names = [*_STEP_KEY, "release_run_id", "lead_claim_id", "batch_total"]
     while rows := list(islice(releases, 10_000)):
-        yield pa.record_batch(list(map(pa.array, zip(*rows), types)), names=names)
+        yield pa.record_batch(list(zip(*rows)), _RELEASE)
 
 
 def _replay_case(steps: Iterable[_Step], tolerance: Decimal) -> Iterator[tuple]:
     """Yield the key of every step whose claims are released, with the run, lead claim and total of the release."""
-    held: dict[str, set[_Step]] = defaultdict(set)
-    totals: dict[str, Decimal] = defaultdict(Decimal)
-    unknown: dict[str, int] = defaultdict(int)
-    open_step_of: dict[int | None, _Step] = {}
+    batches: dict[str, _Batch] = defaultdict(_Batch)
+    opened_by: dict[int, _Step] = {}
     released: set[int] = set()
-    for (is_save, run_id), run in groupby(steps, attrgetter("is_save", "run_id")):
-        deposits = {}
+    for run_id, run in groupby(steps, attrgetter("run_id")):
+        touched = {}
         for step in run:
             if step.mover in released:
                 continue
-            if step.mover is not None and (old := open_step_of.pop(step.mover, None)):
-                held[old.batch].remove(old)
-                totals[old.batch] -= old.amount
-                unknown[old.batch] -= old.unknown
+            if earlier := opened_by.pop(step.mover, None):
+                batches[earlier.batch].withdraw(earlier)
             if step.batch is None:
                 continue
-            deposits[step.batch] = step.received_amount
+            touched[step.batch] = step.received_amount
             if step.lowest_claim_id is not None:
-                open_step_of[step.mover] = step
-                held[step.batch].add(step)
-                totals[step.batch] += step.amount
-                unknown[step.batch] += step.unknown
-        for batch, deposit in deposits.items():
-            if is_save and held[batch] and not unknown[batch] and abs(totals[batch] - deposit) <= tolerance:
-                members = held.pop(batch)
-                release = (run_id, min(step.lowest_claim_id for step in members), totals.pop(batch))
-                released.update(step.mover for step in members if step.mover is not None)
-                yield from (step[: len(_STEP_KEY)] + release for step in members)
+                batches[step.batch].add(step)
+                if step.mover is not None:
+                    opened_by[step.mover] = step
+        for key, deposit in touched.items():
+            if run_id != _BEFORE_ALL_RUNS and batches[key].covers(deposit, tolerance):
+                batch = batches.pop(key)
+                lead_claim_id = min(step.lowest_claim_id for step in batch.steps)
+                released.update(step.mover for step in batch.steps if step.mover is not None)
+                yield from ((key, step.run_id, step.mover, run_id, lead_claim_id, batch.total) for step in batch.steps)
