@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,17 +12,29 @@ from ledgerflow.operators import Names, as_names
 from ledgerflow.operators.joins import lookup
 
 
-def first_values(order: ColumnOrName, *names: str) -> list[Column]:
-    """Aggregates: the named columns of the group's first row by a unique `order`, nulls included.
+def first_values(order: ColumnOrName, *columns: Names) -> list[Column]:
+    """Aggregates: the given columns of the group's first row by a unique `order`, nulls included.
 
-    One aggregate per column, instead of one over a struct, lets Spark drop those that nobody reads.
+    A column given on its own costs nothing if nobody reads it. Columns given together in a list share one
+    aggregate, which is faster if all are read.
     """
-    return [F.min_by(name, order).alias(name) for name in names]
+    return _picked(F.min_by, order, columns)
 
 
-def last_values(order: ColumnOrName, *names: str) -> list[Column]:
-    """Aggregates: the named columns of the group's last row by a unique `order`, nulls included."""
-    return [F.max_by(name, order).alias(name) for name in names]
+def last_values(order: ColumnOrName, *columns: Names) -> list[Column]:
+    """Like `first_values`, for the group's last row."""
+    return _picked(F.max_by, order, columns)
+
+
+def _picked(pick: Callable[..., Column], order: ColumnOrName, columns: Sequence[Names]) -> list[Column]:
+    values = []
+    for names in columns:
+        if isinstance(names, str):
+            values.append(pick(names, order).alias(names))
+        else:
+            row = pick(F.struct(*names), order)
+            values.extend(row[name].alias(name) for name in names)
+    return values
 
 
 def top_per_group(rows: DataFrame, group: Names, order: Sequence[ColumnOrName], size: int) -> DataFrame:

@@ -13,7 +13,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.joins import drop_matching, keep_matching
+from ledgerflow.operators.changes import union_tagged
+from ledgerflow.operators.joins import keep_matching
+from ledgerflow.operators.sizing import spread
 from ledgerflow.sources.files import materialize
 
 MAX_EDITS = 2
@@ -34,28 +36,29 @@ _OWN_PARTS = [(0, part, 0) for part in range(PARTS)]
 
 def close_pairs(sought: DataFrame, known: DataFrame, comparisons_per_text: int = COMPARISONS_PER_TEXT) -> DataFrame:
     """The distinct (`sought`, `known`, `distance`) within two edits. Each input is one column of distinct texts."""
-    sought, known = (
-        texts.toDF(name).selectExpr(name, f"{name} AS rest", "0L AS block")
-        for name, texts in (("sought", sought), ("known", known))
-    )
-    candidates = []
+    sought, known = (texts.toDF("text").selectExpr("text", "text AS rest", "0L AS block") for texts in (sought, known))
+    settled = []
     while True:
-        sought, known = _split(sought, "sought", _ALIGNMENTS), _split(known, "known", _OWN_PARTS)
-        crowded = materialize(_crowded_blocks(sought, known, comparisons_per_text))
-        settled = drop_matching(sought, crowded, "block", unique=True)
-        candidates.append(settled.drop("rest").join(known.drop("rest").hint("merge"), "block"))
-        if crowded.isEmpty():
+        sides = {"sought": _split(sought, _ALIGNMENTS), "known": _split(known, _OWN_PARTS)}
+        blocked = materialize(union_tagged("side", sides))
+        blocks = materialize(_shared_blocks(blocked, comparisons_per_text))
+        settled.append(keep_matching(blocked, blocks.filter("NOT crowded"), "block", unique=True))
+        if blocks.filter("crowded").isEmpty():
             break
-        sought, known = (
-            materialize(keep_matching(texts, crowded, "block", unique=True).distinct()) for texts in (sought, known)
-        )
+        sought, known = _sides(keep_matching(blocked, blocks.filter("crowded"), "block", unique=True).distinct())
+    sought, known = _sides(reduce(DataFrame.union, settled))
+    pairs = sought.selectExpr("block", "text AS sought").join(known.selectExpr("block", "text AS known"), "block")
     distance = F.levenshtein("sought", "known", MAX_EDITS).alias("distance")
-    return reduce(DataFrame.union, candidates).select("sought", "known", distance).filter("distance >= 0").distinct()
+    return pairs.select("sought", "known", distance).filter("distance >= 0").distinct()
+
 
+def _sides(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return texts.filter("side = 'sought'"), texts.filter("side = 'known'")
 
-def _split(texts: DataFrame, name: str, alignments: list[tuple[int, int, int]]) -> DataFrame:
+
+def _split(texts: DataFrame, alignments: list[tuple[int, int, int]]) -> DataFrame:
     """For each alignment, move one part from the `rest` of each text into the identity of its `block`."""
-    cuts = texts.selectExpr("*", f"inline(array({', '.join(map(str, alignments))})) AS (longer, part, shift)")
+    cuts = spread(texts).selectExpr("*", f"inline(array({', '.join(map(str, alignments))})) AS (longer, part, shift)")
     placed = cuts.selectExpr(
         "*",
         "length(rest) - longer AS known_length",
@@ -63,16 +66,21 @@ def _split(texts: DataFrame, name: str, alignments: list[tuple[int, int, int]])
         f"known_length * (part + 1) DIV {PARTS} + shift AS stop",
     ).filter("known_length >= 0 AND start >= 0 AND stop <= length(rest)")
     return placed.selectExpr(
-        name,
+        "text",
         "concat(substring(rest, 1, int(start)), substring(rest, int(stop) + 1)) AS rest",
         "xxhash64(block, known_length, part, substring(rest, int(start) + 1, int(stop - start))) AS block",
     )
 
 
-def _crowded_blocks(sought: DataFrame, known: DataFrame, comparisons_per_text: int) -> DataFrame:
-    """Blocks that are too costly to compare and whose texts still have enough left to be told apart."""
-    sides = sought.selectExpr("block", "1L AS sought", "0L AS known").union(
-        known.filter(F.length("rest") >= PARTS).selectExpr("block", "0L", "1L")
+def _shared_blocks(blocked: DataFrame, comparisons_per_text: int) -> DataFrame:
+    """The blocks with texts of both sides; `crowded` if too costly to compare and with enough left to split."""
+    return (
+        blocked.groupBy("block")
+        .agg(
+            F.expr("count_if(side = 'sought') AS sought"),
+            F.expr("count_if(side = 'known') AS known"),
+            F.expr(f"bool_or(side = 'known' AND length(rest) >= {PARTS}) AS divisible"),
+        )
+        .filter("sought > 0 AND known > 0")
+        .selectExpr("block", f"divisible AND sought / (sought + known) * known > {comparisons_per_text} AS crowded")
     )
-    sizes = sides.groupBy("block").agg(F.sum("sought").alias("sought"), F.sum("known").alias("known"))
-    return sizes.filter(f"double(sought) * known > {comparisons_per_text} * (sought + known)").select("block")

@@ -143,7 +143,7 @@ def retry_backlog(tables: Tables, min_failures: int = 5) -> DataFrame:
             F.count("*").alias("failures"),
             F.min("created_ts").alias("first_failure_ts"),
             F.max("created_ts").alias("last_failure_ts"),
-            *last_values(call_order(), "last_http_status", "last_response"),
+            *last_values(call_order(), ["last_http_status", "last_response"]),
         )
         .filter(F.col("failures") >= min_failures)
     )

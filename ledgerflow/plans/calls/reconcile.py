@@ -99,7 +99,7 @@ def request_audit(tables: Tables, settings: Settings) -> DataFrame:
         tables["bank_txn"]
         .filter(non_blank("bill_no"))
         .groupBy("bill_no")
-        .agg(F.min("txn_id").alias("txn_id"), *first_values("txn_id", *(column for _, column in _AUDITED.values())))
+        .agg(F.min("txn_id").alias("txn_id"), *first_values("txn_id", [column for _, column in _AUDITED.values()]))
     )
     sent = F.col("sent")
     expected = F.md5(F.concat(sent["systemid"], secret, sent["currentDateTime"]))
@@ -130,7 +130,7 @@ def resend_unaccepted(ledger: Ledger, gateway: Gateway) -> DataFrame:
     never_accepted = drop_matching(keyed_calls(log, COLLECTION), settled, "log_key", unique=True)
     requests = materialize(
         never_accepted.groupBy("channel", "log_key")
-        .agg(*last_values(call_order(), "log_id", "request"))
+        .agg(*last_values(call_order(), ["log_id", "request"]))
         .selectExpr("*", "concat('resend-', log_id) AS outbox_key", "'sync_log' AS doc_type", "log_id AS doc_id")
     )
     replies = Outbox(ledger, "resend").send(requests, gateway, collection_accepted())

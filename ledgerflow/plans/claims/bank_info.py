@@ -25,7 +25,7 @@ _COPIED = ["settle_type_id", "account_id", *COUNTERPARTY]
 
 def first_lines(lines: DataFrame) -> DataFrame:
     """The first line of each claim, unchanged."""
-    values = first_values("line_id", "bank_seq_no", *_COPIED)
+    values = first_values("line_id", "bank_seq_no", "account_id", ["settle_type_id", *COUNTERPARTY])
     return lines.groupBy("claim_id").agg(F.min("line_id").alias("line_id"), *values)
 
 

@@ -54,7 +54,7 @@ def screen_claims(claims: DataFrame, tables: Tables, settings: Settings) -> Data
         .groupBy("claim_id")
         .agg(
             F.bool_or("early").alias("early"),
-            *first_values("line_id", *LINE_KEY, "has_serial", "bank_seq_no", *COUNTERPARTY),
+            *first_values("line_id", *LINE_KEY, "has_serial", "bank_seq_no", COUNTERPARTY),
         )
     )
     converted = lineage(tables["receipt_line"]).select("claim_id").distinct().withColumn("converted", F.lit(True))

@@ -9,8 +9,8 @@ from operator import itemgetter
 
 # Up to this many claims, every packing is tried.
 SMALL_BATCH = 14
-# A search gives up when each half holds this many sums, that is, after some four billion subsets have missed.
-MAX_PARTIAL_SUMS = 65_536
+# A search gives up after extending this many sums without a find, which is enough to exhaust 34 claims.
+MAX_FRUITLESS_STEPS = 2**18
 
 
 def pack(shares: dict[int, int], covering: range) -> list[Sequence[int]]:
@@ -44,16 +44,18 @@ def _subsets_adding_to(targets: range, shares: dict[int, int]) -> Iterator[tuple
     """Disjoint subsets, by meeting in the middle: grow the sums of two halves until one from each adds up."""
     ceiling = targets[-1] - sum(cents for cents in shares.values() if cents < 0)
     halves: list[dict[int, tuple[int, ...]]] = [{0: ()}, {0: ()}]
+    fruitless_steps = 0
     for claim_id, cents in shares.items():
         growing, other = sorted(halves, key=len)
-        if len(growing) > MAX_PARTIAL_SUMS:
+        fruitless_steps += len(growing)
+        if fruitless_steps > MAX_FRUITLESS_STEPS:
             return
         added = {so_far + cents: (*ids, claim_id) for so_far, ids in growing.items() if so_far + cents <= ceiling}
         rests = ((ids, other.get(target - so_far)) for so_far, ids in added.items() for target in targets)
         subset = min((ids + rest for ids, rest in rests if rest is not None), key=len, default=None)
         if subset:
             yield subset
-            taken = set(subset)
+            taken, fruitless_steps = set(subset), 0
             halves = [{so_far: ids for so_far, ids in half.items() if taken.isdisjoint(ids)} for half in halves]
         else:
             halves = [added | growing, other]

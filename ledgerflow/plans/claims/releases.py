@@ -44,7 +44,6 @@ from ledgerflow.sources.ledger import Ledger
 from ledgerflow.sources.tables import Tables
 
 SAVES_PER_TASK = 500_000
-OPEN_CLAIMS = "open_claim"
 _BEFORE_ALL_RUNS = -(2**63)
 _CLAIM = ["claim_id", *BATCH_KEY, "claimed_amount"]
 # An entry is a save or a claim carried over from earlier runs, with the label of its batch.
@@ -115,15 +114,20 @@ def settle(
 
 
 def replay(ledger: Ledger, settings: Settings) -> DataFrame:
-    """Replay the whole history of saves, store the open claims as `open_claim`, and summarise every batch."""
+    """Replay the whole history of saves and summarise every batch.
+
+    The open claims are stored as `replayed_open_claim`. They are what the streaming job holds in `open_claim`
+    after the same saves, so the two can be compared.
+    """
     saves = materialize(last_per_run(screened_saves(ledger["doc_event"], ledger, settings)))
     released, open_claims = settle(saves, settings.tolerance)
-    ledger.store(**{OPEN_CLAIMS: open_claims})
+    ledger.store(replayed_open_claim=open_claims)
     release_runs = released.selectExpr("claim_id", "run_id AS release_run_id")
     heeded = lookup(saves.filter("opens"), release_runs, "claim_id").filter(~holds(F.expr("run_id > release_run_id")))
     is_open, is_released = F.col("stage") == "open", F.col("stage") == "released"
+    stages = {"opened": heeded.select(BATCH_KEY), "released": released, "open": ledger["replayed_open_claim"]}
     return (
-        union_tagged("stage", {"opened": heeded.select(BATCH_KEY), "released": released, "open": ledger[OPEN_CLAIMS]})
+        union_tagged("stage", stages)
         .groupBy(BATCH_KEY)
         .agg(
             F.count_if(F.col("claim_id") == F.col("lead_claim_id")).alias("releases"),

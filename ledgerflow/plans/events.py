@@ -34,7 +34,7 @@ def claim_saves(events: DataFrame) -> DataFrame:
 
 def latest_claim_saves(events: DataFrame, *columns: str) -> DataFrame:
     """For each saved claim, the given columns of the save that was committed last."""
-    return claim_saves(events).groupBy("claim_id").agg(*last_values("event_id", *columns))
+    return claim_saves(events).groupBy("claim_id").agg(*last_values("event_id", columns))
 
 
 def latest_refusals(events: DataFrame) -> DataFrame:

@@ -14,6 +14,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Where every partition of one side proves small, hashing it saves sorting the other, wide side.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # The planner sizes a table by its files, which hold several times less than a broadcast of it would.
+    "spark.sql.sources.fileCompressionFactor": "3",
     # A job is many small plans, so compiling their code should be quick and not be repeated.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",

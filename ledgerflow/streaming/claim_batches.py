@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from ledgerflow.config import Settings
 from ledgerflow.operators.joins import drop_matching, keep_matching, mark_matching
 from ledgerflow.plans.claims.batches import BATCH_KEY
-from ledgerflow.plans.claims.releases import OPEN_CLAIMS, screened_saves, last_per_run, settle
+from ledgerflow.plans.claims.releases import last_per_run, screened_saves, settle
 from ledgerflow.plans.events import claim_saves
 from ledgerflow.sources.files import materialize
 from ledgerflow.sources.ledger import Ledger
 from ledgerflow.streaming.runner import Changes, drain
 
 JOURNAL = "claim_save_journal"
+OPEN_CLAIMS = "open_claim"
 RELEASES = "claim_release"
 # Following the ties of a late save for more steps than this would cost more than replaying everything.
 MAX_HOPS = 6

@@ -47,15 +47,18 @@ def drain(
     """
     progress = f"{name}_batch"
 
-    def commit_once(batch: DataFrame, number: int) -> None:
-        if number <= ledger.marks.get(progress, -1):
-            # The state store has yet to take in the repeated batch, so it must still be computed.
-            batch.write.format("noop").mode("append").save()
-            return
+    def commit(batch: DataFrame, number: int) -> None:
         arrived = ledger.write(name, batch, partition_by, key)
         changes = process(arrived) if process else Changes(added={name: arrived})
         ledger.commit(replaced=changes.replaced, added=changes.added, marks={**changes.marks, progress: number})
 
+    def commit_once(batch: DataFrame, number: int) -> None:
+        if number > ledger.marks.get(progress, -1):
+            commit(batch, number)
+        else:
+            # The state store has yet to take in the repeated batch, so it must still be computed.
+            batch.write.format("noop").mode("append").save()
+
     with _session_defaults(ledger.spark, STATE_STORE_DEFAULTS):
         query = (
             stream.writeStream.outputMode("update")
@@ -65,6 +68,9 @@ def drain(
             .start()
         )
     query.awaitTermination()
+    if progress not in ledger.marks:
+        # Nothing has arrived yet, but readers should already find the job's tables.
+        commit(ledger.spark.createDataFrame([], stream.schema), -1)
 
 
 @contextmanager

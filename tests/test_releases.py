@@ -30,7 +30,7 @@ def test_order_decides_whether_equal_deposits_are_told_apart(ledger_of, runs, ex
     saves = [claim_save(number, run, number, share) for number, (run, share) in enumerate(zip(runs, (60, 40, 60, 40)))]
     ledger = ledger_of(doc_event=saves)
     assert by_key(releases.replay(ledger, SAMPLE_SETTINGS), "payer_id", "releases", "open_claim_ids") == {1: expected}
-    assert sorted(by_key(ledger["open_claim"], "claim_id", "claimed_amount")) == expected[1]
+    assert sorted(by_key(ledger["replayed_open_claim"], "claim_id", "claimed_amount")) == expected[1]
 
 
 def test_a_claim_moves_between_batches_only_until_it_is_released(ledger_of):

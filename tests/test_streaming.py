@@ -5,7 +5,8 @@ from operator import itemgetter
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from ledgerflow import SAMPLE_SETTINGS
+from ledgerflow import SAMPLE_SETTINGS, Ledger
+from ledgerflow.plans.claims.releases import replay
 from ledgerflow.streaming import sql
 from ledgerflow.streaming.bank_feed import route_bank_feed
 from ledgerflow.streaming.calls import track_delivery_health, track_notice_status
@@ -20,6 +21,7 @@ from tests.support import (
     add_file,
     assert_same_rows,
     by_key,
+    call,
     claim,
     claim_line,
     claim_save,
@@ -99,6 +101,14 @@ def test_shuffled_and_interrupted_stream_gives_the_batch_result(ledger_of, job,
     assert_same_rows(result, run_sql(ledger.sources.data_dir, statement))
 
 
+def test_a_stream_can_start_before_its_first_file(spark, tmp_path):
+    (tmp_path / "sync_log.parquet").mkdir()
+    ledger = Ledger.trial(spark, tmp_path)
+    assert notice_status(ledger).isEmpty()
+    add_file(tmp_path, "sync_log", [call(1, "7", '{"code":200}', "workflow")])
+    assert by_key(notice_status(ledger), "workflow_id", "notify_status") == {"7": 1}
+
+
 def test_resubmitted_orders_get_one_plan_with_ids_never_used_before(ledger_of):
     ledger, result = run_in_thirds(ledger_of, order_plans, odd_rows(seed=3), ["doc_event"], "order_plan")
     assert_same_rows(result, run_sql(ledger.sources.data_dir, sql.STREAM_INSTALLMENT_REBUILD))
@@ -116,6 +126,8 @@ def test_saves_in_run_order_release_each_claim_exactly_once(ledger_of):
     expected, _ = replay_saves(ledger.sources.data_dir)
     assert_same_rows(released, expected)
     assert ledger.with_superseded("claim_release").count() == len(expected)
+    replay(ledger, SAMPLE_SETTINGS)
+    assert_same_rows(ledger["open_claim"], ledger["replayed_open_claim"])
 
 
 @pytest.mark.parametrize("order", [itemgetter("event_ts"), itemgetter("run_id")], ids=["shuffled", "split_runs"])
