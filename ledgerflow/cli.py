@@ -22,6 +22,9 @@ from ledgerflow.plans.bank import audit, feed, records, statements
 from ledgerflow.plans.bills import notices, workflows
 from ledgerflow.plans.calls import history, reconcile
 from ledgerflow.plans.claims import bank_info, documents, releases, saves
+from ledgerflow.plans.models.classifiers import CLAIM_LIKELIHOOD, DELIVERY_FAILURE
+from ledgerflow.plans.models.payer_suggestion import train_payer_model
+from ledgerflow.plans.models.queries import EVALUATION_DAYS
 from ledgerflow.plans.orders.installments import rebuild_plans
 from ledgerflow.plans.receipts import bank_fields, conversion
 from ledgerflow.sources.database import Database
@@ -39,12 +42,12 @@ class Run:
     config: dict
 
     def gateway(self, rehearsal: Sender) -> Gateway:
-        """The configured gateway, or with --rehearse an offline one."""
-        if self.args.rehearse:
-            return Gateway(rehearsal)
-        options = dict(self._section("gateway"))
-        limits = {name: options.pop(name) for name in ("connections", "waves") if name in options}
-        return Gateway(senders.HttpSender(**options), **limits)
+        """The configured gateway, or with --rehearse an offline one. A ledger stays with the kind it began with."""
+        kind, gateway = ("rehearsed", Gateway(rehearsal)) if self.args.rehearse else ("real", self._http_gateway())
+        if self.ledger.marks.get("calls", kind) != kind:
+            raise SystemExit(f"{self.args.work} holds {self.ledger.marks['calls']} calls; use another --work folder")
+        self.ledger.commit(marks={"calls": kind})
+        return gateway
 
     def selection(self, recorded: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """The documents to work on: those in the --selection table, or else all that the feed of actions names."""
@@ -62,6 +65,11 @@ class Run:
         view = options.pop("view")
         return workflows.import_workflows(self.ledger, Database(**options), view)
 
+    def _http_gateway(self) -> Gateway:
+        options = dict(self._section("gateway"))
+        limits = {name: options.pop(name) for name in ("connections", "waves") if name in options}
+        return Gateway(senders.HttpSender(**options), **limits)
+
     def _section(self, name: str) -> dict:
         if name not in self.config:
             raise SystemExit(f"{self.args.job} needs a [{name}] section in the --config file")
@@ -96,12 +104,19 @@ JOBS: dict[str, Callable[[Run], DataFrame | None]] = {
     "convert-backlog": lambda run: conversion.convert_backlog(run.ledger, run.settings),
     "fill-receipts": lambda run: bank_fields.fill_bank_fields(run.ledger),
     "rebuild-plans": lambda run: rebuild_plans(run.ledger, run.selection(events.order_submissions), run.settings),
+    "train-claim-model": lambda run: CLAIM_LIKELIHOOD.train(run.ledger, run.settings.days_ago(EVALUATION_DAYS)),
+    "train-delivery-model": lambda run: DELIVERY_FAILURE.train(run.ledger, run.settings.days_ago(EVALUATION_DAYS)),
+    "train-payer-model": lambda run: train_payer_model(run.ledger, run.settings.days_ago(EVALUATION_DAYS)),
     "stream-bank-feed": lambda run: bank_feed.route_bank_feed(run.ledger, run.stream("bank_txn"), run.settings),
+    "send-routed": lambda run: bank_feed.send_routed(
+        run.ledger, run.gateway(senders.rehearse_collection), run.settings
+    ),
     "stream-notice-status": lambda run: calls.track_notice_status(run.ledger, run.stream("sync_log")),
     "stream-delivery-health": lambda run: calls.track_delivery_health(run.ledger, run.stream("sync_log")),
     "stream-claim-batches": lambda run: claim_batches.release_claim_batches(
         run.ledger, run.stream("doc_event"), run.settings
     ),
+    "convert-releases": lambda run: claim_batches.convert_releases(run.ledger, run.settings),
     "stream-deposit-claims": lambda run: deposit_claims.pair_deposits_with_claims(
         run.ledger, run.stream("bank_txn"), run.stream("doc_event")
     ),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 
@@ -42,6 +42,10 @@ class Settings:
     secret: str = field(default="", repr=False)
     run_time: datetime = field(default_factory=datetime.now)
 
+    def days_ago(self, days: int) -> date:
+        """The day so many days before the run."""
+        return self.run_time.date() - timedelta(days)
+
 
 # A made-up company at the close of its 2026 books. The named queries use it unless they are given others.
 SAMPLE_SETTINGS = Settings(

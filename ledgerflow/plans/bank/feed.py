@@ -38,13 +38,18 @@ def route_candidates(tables: Tables, settings: Settings) -> DataFrame:
 
 
 def sweep(ledger: Ledger, gateway: Gateway, settings: Settings) -> DataFrame:
-    """Send or exclude the candidates according to their route, and return every one with its outcome.
+    """Send or exclude the candidates, and return every one with its outcome.
 
     A failed deposit is not tried again by later sweeps; it waits for `manual_push`.
     """
-    routed = materialize(route_candidates(ledger, settings))
+    return follow_routes(ledger, route_candidates(ledger, settings).drop("org_code"), gateway, settings)
+
+
+def follow_routes(ledger: Ledger, routed: DataFrame, gateway: Gateway, settings: Settings) -> DataFrame:
+    """Send, exclude or leave each transaction according to its `route`, and return the outcomes."""
+    routed = materialize(routed)
     exclusions = routed.filter("route = 'exclude'").select("txn_id", *_status_columns(F.lit(EXCLUDED)))
-    statuses = _send(ledger, routed.filter("route = 'send'").drop("org_code"), gateway, settings, exclusions)
+    statuses = _send(ledger, routed.filter("route = 'send'"), gateway, settings, exclusions)
     outcome = decode("sync_status", _OUTCOMES).alias("outcome")
     return update_by_key(routed, statuses, "txn_id").select("txn_id", "bill_no", outcome, *STATUSES)
 

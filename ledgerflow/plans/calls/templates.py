@@ -6,8 +6,6 @@ some other free text, so the words that are peculiar to each are masked too, if
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -68,7 +66,7 @@ def failure_templates(log: DataFrame, settings: Settings, new_within_days: int =
             F.min_by("http_status", "log_id").alias("example_http_status"),
         )
     )
-    recently = midnight(settings.run_time.date() - timedelta(days=new_within_days))
+    recently = midnight(settings.days_ago(new_within_days))
     return (
         lookup(templates, failures.groupBy("channel").count(), "channel")
         .withColumns({"share": F.col("calls") / F.col("count"), "is_new": F.col("first_seen_ts") >= recently})

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow import SAMPLE_SETTINGS, Ledger, Settings, TableFolder
@@ -18,23 +16,19 @@ FORECAST_DAYS = 28
 
 def claim_likelihood_model(spark: SparkSession, data_dir: str, settings: Settings = SAMPLE_SETTINGS) -> DataFrame:
     """Estimate for each deposit of the last quarter the chance that someone claims it."""
-    return CLAIM_LIKELIHOOD.train(Ledger.trial(spark, data_dir), _days_ago(EVALUATION_DAYS, settings))
+    return CLAIM_LIKELIHOOD.train(Ledger.trial(spark, data_dir), settings.days_ago(EVALUATION_DAYS))
 
 
 def delivery_failure_model(spark: SparkSession, data_dir: str, settings: Settings = SAMPLE_SETTINGS) -> DataFrame:
     """Estimate for each deposit of the last quarter the chance that its first call fails."""
-    return DELIVERY_FAILURE.train(Ledger.trial(spark, data_dir), _days_ago(EVALUATION_DAYS, settings))
+    return DELIVERY_FAILURE.train(Ledger.trial(spark, data_dir), settings.days_ago(EVALUATION_DAYS))
 
 
 def payer_suggestion_model(spark: SparkSession, data_dir: str, settings: Settings = SAMPLE_SETTINGS) -> DataFrame:
     """Suggest a payer for each deposit of the last quarter and for each earlier one that has none."""
-    return train_payer_model(Ledger.trial(spark, data_dir), _days_ago(EVALUATION_DAYS, settings))
+    return train_payer_model(Ledger.trial(spark, data_dir), settings.days_ago(EVALUATION_DAYS))
 
 
 def daily_deposit_forecast(spark: SparkSession, data_dir: str, settings: Settings = SAMPLE_SETTINGS) -> DataFrame:
     """Forecast each organisation's daily deposits for the last four weeks from the time before them."""
-    return forecast_deposits(TableFolder(spark, data_dir), _days_ago(FORECAST_DAYS, settings), FORECAST_DAYS)
-
-
-def _days_ago(days: int, settings: Settings) -> date:
-    return settings.run_time.date() - timedelta(days)
+    return forecast_deposits(TableFolder(spark, data_dir), settings.days_ago(FORECAST_DAYS), FORECAST_DAYS)

@@ -7,6 +7,8 @@ converted, a job that is started again converts no claim twice.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,8 +16,8 @@ from ledgerflow.config import Settings
 from ledgerflow.functions.money import AMOUNT
 from ledgerflow.operators.changes import nest_children
 from ledgerflow.operators.ids import highest_ids, with_new_ids
-from ledgerflow.operators.joins import keep_matching, lookup
-from ledgerflow.plans.claims.bank_info import COUNTERPARTY, with_synced_details
+from ledgerflow.operators.joins import drop_matching, keep_matching, lookup
+from ledgerflow.plans.claims.bank_info import COUNTERPARTY, first_lines, with_synced_details
 from ledgerflow.plans.claims.batches import BATCH_KEY, HEADER_KEY, LINE_KEY, balances, eligible_claims, tally
 from ledgerflow.plans.claims.saves import with_status_steps
 from ledgerflow.plans.codes import APPROVED, IN_REVIEW
@@ -45,9 +47,20 @@ def process_saved_claims(ledger: Ledger, saved: DataFrame, settings: Settings) -
     # Narrowing the claims by the header's part of the batch key first keeps a small run small.
     related = keep_matching(ledger["claim"], approved, HEADER_KEY)
     members = keep_matching(eligible_claims(ledger, settings, among=related), approved, BATCH_KEY)
-    receipts, lines = _convert(ledger, members, settings)
-    listed = nest_children(receipts, lineage(lines), "receipt_id", "claim_ids", F.col("claim_id"))
-    return listed.select("receipt_id", *BATCH_KEY, "claim_ids", "amount", "doc_status")
+    return _with_claim_ids(*_convert(ledger, members, settings))
+
+
+def convert_groups(ledger: Ledger, grouped: DataFrame, settings: Settings) -> DataFrame:
+    """Convert groups of claims that were put together elsewhere, and return the new receipts.
+
+    `grouped` has each claim's id, batch key, `claimed_amount` and `group_id`. A group is passed over if it
+    does not balance or if any of its claims is converted already.
+    """
+    grouped = grouped.select("claim_id", *BATCH_KEY, "claimed_amount", "group_id").filter(F.isnotnull("group_id"))
+    spent = keep_matching(grouped, lineage(ledger["receipt_line"]), "claim_id")
+    counterparties = first_lines(ledger["claim_line"]).select("claim_id", *COUNTERPARTY)
+    members = drop_matching(grouped, spent, "group_id").join(counterparties, "claim_id", "left")
+    return _with_claim_ids(*_convert(ledger, members, settings, split_by=["group_id"]))
 
 
 def approve_saved_claims(claims: DataFrame, claim_lines: DataFrame, saved: DataFrame) -> DataFrame:
@@ -63,27 +76,33 @@ def approve_saved_claims(claims: DataFrame, claim_lines: DataFrame, saved: DataF
     return advanced.select("claim_id", *batch_key, status.alias("doc_status"), F.col("synced_details").alias("details"))
 
 
-def _convert(ledger: Ledger, claims: DataFrame, settings: Settings) -> tuple[DataFrame, DataFrame]:
-    """Commit a receipt for each balanced batch of the eligible claims; return the new headers and lines."""
-    claims = materialize(claims.select("claim_id", *BATCH_KEY, "claimed_amount", bank_struct()))
+def _with_claim_ids(receipts: DataFrame, lines: DataFrame) -> DataFrame:
+    listed = nest_children(receipts, lineage(lines), "receipt_id", "claim_ids", F.col("claim_id"))
+    return listed.select("receipt_id", *BATCH_KEY, "claim_ids", "amount", "doc_status")
+
+
+def _convert(
+    ledger: Ledger, claims: DataFrame, settings: Settings, split_by: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """Commit a receipt for each batch, or part of one, that balances; return the new headers and lines."""
+    key = [*BATCH_KEY, *split_by]
+    claims = materialize(claims.select("claim_id", *key, "claimed_amount", bank_struct()))
     last_receipt_id, last_line_id = highest_ids(ledger["receipt_line"], "receipt_id", "line_id")
     today = F.lit(settings.run_time.date()).alias("receipt_date")
-    balanced = (
-        tally(claims, fallback=fallback_bank())
-        .filter(balances(settings.tolerance))
-        .selectExpr("lead_claim_id", *BATCH_KEY, "claims", "known_total AS amount", "fallback AS bank")
-    )
+    balanced = tally(claims, *split_by, bank=fallback_bank()).filter(balances(settings.tolerance))
     numbered = with_new_ids(balanced, "receipt_id", last_receipt_id, key="lead_claim_id")
-    headers = ledger.write("receipt", numbered.select("*", today, F.lit(APPROVED).alias("doc_status")))
-    receipts = ledger.read(headers)
-    new_lines = _receipt_lines(receipts, claims, last_line_id).select("*", today)
+    receipts = materialize(numbered.withColumnRenamed("known_total", "amount"))
+    header = ["receipt_id", *BATCH_KEY, "lead_claim_id", "amount", today, F.lit(APPROVED).alias("doc_status")]
+    headers = ledger.write("receipt", receipts.select(header))
+    members = lookup(claims, receipts.select(*key, "receipt_id"), key, "inner")
+    new_lines = _receipt_lines(receipts, members, last_line_id).select("*", today)
     lines = ledger.write("receipt_line", new_lines.to(SCHEMAS["receipt_line"]))
     ledger.commit(added={"receipt": headers, "receipt_line": lines})
-    return receipts, ledger.read(lines)
+    return ledger.read(headers), ledger.read(lines)
 
 
-def _receipt_lines(receipts: DataFrame, claims: DataFrame, last_line_id: int) -> DataFrame:
-    per_claim = lookup(claims, receipts.select(*BATCH_KEY, "receipt_id"), BATCH_KEY, "inner").select(
+def _receipt_lines(receipts: DataFrame, members: DataFrame, last_line_id: int) -> DataFrame:
+    per_claim = members.select(
         "receipt_id",
         F.explode(F.lit([SOURCE_SECTION, "entry"])).alias("section"),
         F.col("claim_id").alias("src_id"),

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from ledgerflow.config import Settings
 from ledgerflow.functions.rules import decode
-from ledgerflow.plans.bank import gates
+from ledgerflow.operators.delivery import Gateway
+from ledgerflow.plans.bank import feed, gates
 from ledgerflow.sources.ledger import Dataset, Ledger
 from ledgerflow.streaming.runner import Changes, drain
 
@@ -42,3 +43,10 @@ def route_bank_feed(ledger: Ledger, txns: DataFrame, settings: Settings) -> Data
     ledger.commit(marks={_RUNS: run})
     routes = ledger[OUTBOX].unionByName(ledger[EXCLUSIONS]).unionByName(ledger[HELD])
     return routes.select("txn_id", "route", "decided_in_run")
+
+
+def send_routed(ledger: Ledger, gateway: Gateway, settings: Settings) -> DataFrame:
+    """Act on the stream's decisions for the transactions that still wait for their first attempt."""
+    decisions = ledger[OUTBOX].unionByName(ledger[EXCLUSIONS]).select("txn_id", "route")
+    waiting = ledger["bank_txn"].filter(gates.is_new()).join(decisions, "txn_id")
+    return feed.follow_routes(ledger, waiting, gateway, settings)

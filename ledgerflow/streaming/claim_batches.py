@@ -14,6 +14,7 @@ from ledgerflow.operators.joins import drop_matching, keep_matching, mark_matchi
 from ledgerflow.plans.claims.batches import BATCH_KEY
 from ledgerflow.plans.claims.releases import last_per_run, screened_saves, settle
 from ledgerflow.plans.events import claim_saves
+from ledgerflow.plans.receipts.conversion import convert_groups
 from ledgerflow.sources.files import materialize
 from ledgerflow.sources.ledger import Ledger
 from ledgerflow.streaming.runner import Changes, drain
@@ -37,6 +38,11 @@ def release_claim_batches(ledger: Ledger, events: DataFrame, settings: Settings)
     return _standing(ledger).select("claim_id", "run_id", "lead_claim_id", "claimed_amount", "batch_total")
 
 
+def convert_releases(ledger: Ledger, settings: Settings) -> DataFrame:
+    """Make a receipt of each release that has none yet, and return the new receipts."""
+    return convert_groups(ledger, _standing(ledger).withColumnRenamed("lead_claim_id", "group_id"), settings)
+
+
 def _apply(ledger: Ledger, events: DataFrame, settings: Settings) -> Changes:
     settled_run = ledger.marks.get(_LAST_RUN)
     saves = screened_saves(events, ledger, settings)

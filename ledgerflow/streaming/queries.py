@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow import SAMPLE_SETTINGS, Ledger, Settings
 from ledgerflow.streaming.calls import track_delivery_health, track_notice_status
-from ledgerflow.streaming.claim_batches import release_claim_batches
+from ledgerflow.streaming.claim_batches import convert_releases, release_claim_batches
 from ledgerflow.streaming.deposit_claims import pair_deposits_with_claims
 from ledgerflow.streaming.installments import rebuild_submitted_plans
 
@@ -29,6 +29,13 @@ def stream_claim_batches(spark: SparkSession, data_dir: str, settings: Settings
     return release_claim_batches(ledger, ledger.sources.stream("doc_event"), settings)
 
 
+def stream_claims_to_receipts(spark: SparkSession, data_dir: str, settings: Settings = SAMPLE_SETTINGS) -> DataFrame:
+    """Make a receipt of every release, so that equal deposits that were claimed in turn each get their own."""
+    ledger = Ledger.trial(spark, data_dir)
+    release_claim_batches(ledger, ledger.sources.stream("doc_event"), settings)
+    return convert_releases(ledger, settings)
+
+
 def stream_deposit_claim_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair arriving deposits with the arriving claim saves that cite them."""
     ledger = Ledger.trial(spark, data_dir)

@@ -29,6 +29,13 @@ def test_a_job_that_sends_needs_a_gateway_or_a_rehearsal(ledger_of):
         main(["run", "bill-sweep", *folders(ledger_of())])
 
 
+def test_a_rehearsal_cannot_mark_rows_as_sent_in_a_ledger_of_real_calls(ledger_of):
+    ledger = ledger_of()
+    ledger.commit(marks={"calls": "real"})
+    with pytest.raises(SystemExit, match="holds real calls"):
+        main(["run", "bank-sweep", "--rehearse", *folders(ledger)])
+
+
 def test_named_queries_can_be_listed_and_run(ledger_of, capsys):
     main(["list"])
     assert "bank_sweep_preview" in capsys.readouterr().out

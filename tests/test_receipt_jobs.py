@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow import SAMPLE_SETTINGS, Ledger
+from ledgerflow.plans.claims.subsets import covering_groups
 from ledgerflow.plans.events import latest_refusals
 from ledgerflow.plans.receipts import bank_fields, conversion, lineage, sql
 from tests.support import Stopped, assert_same_rows, by_key, claim, claim_line, reopened, run_sql, stopping_at
@@ -78,6 +79,15 @@ def test_a_restart_converts_once_and_fills_every_new_line(spark, ledger_of):
     ]
 
 
+def test_the_groups_of_a_split_batch_each_become_a_receipt_once(ledger_of):
+    claims = [claim(number, share) for number, share in enumerate([60, 40, 70, 30, 5], 1)]
+    ledger = ledger_of(claim=claims, claim_line=[claim_line(number) for number in range(1, 6)])
+    groups = covering_groups(ledger, SAMPLE_SETTINGS)
+    receipts = conversion.convert_groups(ledger, groups, SAMPLE_SETTINGS)
+    assert sorted(by_key(receipts, "receipt_id", "claim_ids").values()) == [[1, 2], [3, 4]]
+    assert conversion.convert_groups(ledger, groups, SAMPLE_SETTINGS).isEmpty()
+
+
 def test_filling_writes_what_it_reports_and_a_second_fill_changes_nothing(spark, odd_dir):
     ledger = Ledger.trial(spark, odd_dir)
     reported = bank_fields.fill_bank_fields(ledger).drop("matched_by", "claim_id")

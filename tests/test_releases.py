@@ -1,12 +1,13 @@
 """Releasing batches in save order, against a replay that takes one save at a time."""
 
 import random
+from collections import defaultdict
 
 import pytest
 
 from ledgerflow import SAMPLE_SETTINGS
 from ledgerflow.plans.claims import queries, releases
-from ledgerflow.streaming.queries import stream_claim_batches
+from ledgerflow.streaming.queries import stream_claim_batches, stream_claims_to_receipts
 from tests.brute_force import replay_saves
 from tests.support import assert_same_rows, by_key, claim_save
 
@@ -25,6 +26,14 @@ def test_stream_and_replay_agree_with_the_plain_replay(spark, data_dir):
     assert_same_rows(queries.claim_batch_replay(spark, data_dir), summary)
 
 
+def test_every_release_becomes_one_receipt(spark, data_dir):
+    expected = defaultdict(list)
+    for row in replay_saves(data_dir)[0]:
+        expected[row["lead_claim_id"], row["batch_total"]].append(row["claim_id"])
+    receipts = by_key(stream_claims_to_receipts(spark, data_dir), "receipt_id", "claim_ids", "amount")
+    assert sorted(receipts.values()) == sorted((sorted(ids), amount) for (_, amount), ids in expected.items())
+
+
 @pytest.mark.parametrize(("runs", "expected"), [((1, 2, 3, 4), (2, [])), ((1, 1, 1, 1), (0, [0, 1, 2, 3]))])
 def test_order_decides_whether_equal_deposits_are_told_apart(ledger_of, runs, expected):
     saves = [claim_save(number, run, number, share) for number, (run, share) in enumerate(zip(runs, (60, 40, 60, 40)))]

@@ -6,9 +6,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from ledgerflow import SAMPLE_SETTINGS, Ledger
+from ledgerflow.operators.delivery import Gateway
+from ledgerflow.operators.senders import rehearse_collection
 from ledgerflow.plans.claims.releases import replay
 from ledgerflow.streaming import sql
-from ledgerflow.streaming.bank_feed import route_bank_feed
+from ledgerflow.streaming.bank_feed import route_bank_feed, send_routed
 from ledgerflow.streaming.calls import track_delivery_health, track_notice_status
 from ledgerflow.streaming.claim_batches import release_claim_batches
 from ledgerflow.streaming.deposit_claims import pair_deposits_with_claims
@@ -162,6 +164,9 @@ def test_held_deposits_are_sent_once_a_rule_covers_them_unless_claimed_meanwhile
     for _ in range(2):
         assert by_key(bank_routes(reopened(ledger)), "txn_id", "route", "decided_in_run") == expected
     assert by_key(reopened(ledger)["bank_feed_outbox"], "txn_id", "route").keys() == {1, 3, 6}
+    for outcomes in ({1: "sent", 2: "excluded", 3: "sent", 6: "sent"}, {}):
+        sent = send_routed(reopened(ledger), Gateway(rehearse_collection), SAMPLE_SETTINGS)
+        assert by_key(sent, "txn_id", "outcome") == outcomes
 
 
 def test_a_run_without_keywords_decides_nothing(ledger_of):
