@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 10 * 1024 * 1024
-SPREAD_BYTES_PER_CORE = 4 * 1024 * 1024
+COSTLY_BYTES_PER_TASK = 4 * 1024 * 1024
 
 
 def broadcast_if_small(table: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
@@ -17,7 +17,13 @@ def broadcast_if_small(table: DataFrame, max_bytes: int = BROADCAST_BYTES) -> Da
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small table out to all cores before costly work per row. A large one has enough splits already."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if stored_bytes(rows) < cores * SPREAD_BYTES_PER_CORE else rows
+    return rows.repartition(cores) if stored_bytes(rows) < cores * COSTLY_BYTES_PER_TASK else rows
+
+
+def partition_for_costly_work(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition by the keys into small tasks. Adaptive execution goes by bytes alone and would merge these."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(min(max(cores, stored_bytes(rows) // COSTLY_BYTES_PER_TASK), cores * 16), *keys)
 
 
 def stored_bytes(rows: DataFrame) -> int:

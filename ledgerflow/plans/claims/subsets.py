@@ -23,6 +23,7 @@ from ledgerflow.config import Settings
 from ledgerflow.functions.money import total, within
 from ledgerflow.operators.joins import keep_matching, lookup
 from ledgerflow.operators.ranking import number_within
+from ledgerflow.operators.sizing import partition_for_costly_work
 from ledgerflow.plans.claims.batches import BATCH_KEY, batch_token, eligible_claims
 from ledgerflow.plans.claims.packing import SMALL_BATCH, pack
 from ledgerflow.sources.files import materialize
@@ -107,11 +108,8 @@ def _search_blocks(claims: DataFrame, tolerance: Decimal, claims_per_block: int,
         (F.col("claimed_amount") * 100).cast("bigint").alias("cents"),
         "claim_id",
     )
-    # The search is costly for the few bytes it reads, so adaptive execution must not merge its tasks.
-    spark = claims.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     return (
-        blocks.repartition(tasks, "pool", "block")
+        partition_for_costly_work(blocks, "pool", "block")
         .sortWithinPartitions("pool", "block", "claim_id")
         .mapInArrow(partial(_search, slack=int(tolerance * 100)), "claim_id bigint, group_id bigint")
         .withColumn("method", F.lit("search"))

@@ -21,64 +21,70 @@ from ledgerflow.sources.tables import Tables
 
 LOOKBACK_DAYS = 364
 LEVEL_HALF_LIFE_DAYS = 56
+# A day with this many times the deposits of a busy day is taken for a faulty import and is not learned from.
+SPIKE_FACTOR = 4
 # How strongly, in deposits, each calendar effect is pulled towards no effect.
 SHRINKAGE = 5.0
 
 
 def forecast_deposits(tables: Tables, first_day: date, days: int = 28) -> DataFrame:
     """The `forecast` for each organisation and day from `first_day` on, beside the `actual` number so far."""
+    calendar = [first_day + timedelta(offset) for offset in range(-LOOKBACK_DAYS, days)]
     counts = materialize(
         deposits(tables)
         .filter((F.col("org_id") > 0) & (F.col("txn_ts") < midnight(first_day + timedelta(days))))
-        .groupBy("org_id", F.datediff(day_of("txn_ts"), F.lit(first_day)).alias("offset"))
+        .groupBy("org_id", day_of("txn_ts").alias("day"))
         .count()
     )
-    offset = F.col("offset")
-    recent = offset.between(-LOOKBACK_DAYS, -1)
-    totals = dict(counts.filter(recent).groupBy("offset").agg(F.sum("count")).collect())
-    offsets = np.arange(-LOOKBACK_DAYS, days)
-    profile = calendar_profile(first_day, offsets, totals)
-    weights = 0.5 ** (-offsets[:LOOKBACK_DAYS] / LEVEL_HALF_LIFE_DAYS)
+    history = counts.filter(F.col("day") < first_day)
+    # One number for each day of the lookback, however many deposits and organisations there are.
+    totals = dict(history.filter(F.col("day") >= calendar[0]).groupBy("day").agg(F.sum("count")).collect())
+    past = np.array([totals.get(day, 0) for day in calendar[:LOOKBACK_DAYS]])
+    ordinary = _ordinary_days(past)
+    profile = _calendar_profile(calendar, past, ordinary)
+
+    weights = ordinary * 0.5 ** (np.arange(LOOKBACK_DAYS, 0, -1) / LEVEL_HALF_LIFE_DAYS)
     # An organisation's level is measured from its first deposit on, so that a new one is not underrated.
-    exposure_since = np.cumsum((weights * profile[:LOOKBACK_DAYS])[::-1])[::-1]
-    weighted = F.when(recent, F.col("count") * F.pow(0.5, -offset / LEVEL_HALF_LIFE_DAYS))
-    first_index = F.greatest(F.min(offset) + LOOKBACK_DAYS, F.lit(0))
+    expected_since = np.cumsum((weights * profile[:LOOKBACK_DAYS])[::-1])[::-1]
+    index = F.datediff("day", F.lit(calendar[0]))
+    level = F.try_divide(
+        F.sum(F.col("count") * _at(weights, index)), _at(expected_since, F.greatest(F.min(index), F.lit(0)))
+    )
     return (
-        counts.filter(offset < 0)
-        .groupBy("org_id")
-        .agg((or_zero(F.sum(weighted)) / _doubles(exposure_since)[first_index]).alias("level"))
-        .select("org_id", "level", F.posexplode(_doubles(profile[LOOKBACK_DAYS:])).alias("offset", "factor"))
-        .join(counts, ["org_id", "offset"], "left")
-        .select(
-            "org_id",
-            F.date_add(F.lit(first_day), offset).alias("day"),
-            (F.col("level") * F.col("factor")).alias("forecast"),
-            or_zero("count").alias("actual"),
-        )
+        history.groupBy("org_id")
+        .agg(or_zero(level).alias("level"))
+        .withColumn("day", F.explode(F.sequence(F.lit(first_day), F.lit(calendar[-1]))))
+        .withColumn("forecast", F.col("level") * _at(profile, index))
+        .join(counts, ["org_id", "day"], "left")
+        .select("org_id", "day", "forecast", or_zero("count").alias("actual"))
     )
 
 
-def calendar_profile(first_day: date, offsets: np.ndarray, totals: dict[int, int]) -> np.ndarray:
-    """The relative volume of each day at `offsets` from `first_day`, by Poisson regression on past daily totals."""
-    if not totals:
-        return np.ones(len(offsets))
-    design = np.array([_calendar_traits(first_day, offset) for offset in offsets.tolist()], dtype=float)
-    observed = (offsets >= min(totals)) & (offsets < 0)
-    known, counts = design[observed], np.array([totals.get(offset, 0) for offset in offsets[observed].tolist()])
+def _ordinary_days(past: np.ndarray) -> np.ndarray:
+    """Which days to learn from: those since the first deposit that are no spike."""
+    busy = np.quantile(past[past > 0], 0.9, method="lower") if past.any() else 0
+    return (np.cumsum(past) > 0) & (past <= SPIKE_FACTOR * busy)
+
+
+def _calendar_profile(calendar: list[date], past: np.ndarray, ordinary: np.ndarray) -> np.ndarray:
+    """The relative volume of each day of the calendar, by Poisson regression on its ordinary past days."""
+    design = np.array([_calendar_traits(day, calendar[len(past)]) for day in calendar], dtype=float)
+    known, counts = design[: len(past)][ordinary], past[ordinary]
+    average = counts.sum() / max(len(counts), 1)
     effects = np.zeros(design.shape[1])
     for _ in range(25):
-        expected = counts.mean() * np.exp(known @ effects)
+        expected = average * np.exp(known @ effects)
         curvature = known.T @ (known * expected[:, None]) + SHRINKAGE * np.eye(len(effects))
         effects += np.linalg.solve(curvature, known.T @ (counts - expected) - SHRINKAGE * effects).clip(-1, 1)
     return np.exp(design @ effects)
 
 
-def _calendar_traits(first_day: date, offset: int) -> list[float]:
-    day = first_day + timedelta(offset)
+def _calendar_traits(day: date, today: date) -> list[float]:
     weekday = [day.weekday() == number for number in range(7)]
     turn_of_month = [day.day == number for number in (26, 27, 28, 29, 30, 31, 1, 2, 3)]
-    return [1, offset / 365, day.day >= 26, *weekday, *turn_of_month]
+    return [1, (day - today).days / 365, any(turn_of_month), *weekday, *turn_of_month]
 
 
-def _doubles(values: np.ndarray) -> Column:
-    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<double>")
+def _at(values: np.ndarray, index: Column) -> Column:
+    """The value at the index, or null outside the array."""
+    return F.get(F.from_json(F.lit(str(values.tolist())), "array<double>"), index)

@@ -97,6 +97,17 @@ def test_forecast_beats_the_recent_average(spark, sample_dir):
     assert error <= 0.8 * sum((average[row.org_id] - row.actual) ** 2 for row in rows)
 
 
+def test_forecast_ignores_a_line_that_was_imported_thousands_of_times(spark, sample_dir):
+    txns = Ledger.trial(spark, sample_dir)["bank_txn"]
+    line = txns.filter("credit_amount > 0 AND org_id > 0 AND txn_ts > '2026-11-20'").orderBy("txn_ts").limit(1)
+    flooded = txns.union(line.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(3_000)))).drop("copy"))
+    calm, upset = (
+        forecast_deposits({"bank_txn": rows}, FORECAST_START).agg(F.sum("forecast")).first()[0]
+        for rows in (txns, flooded)
+    )
+    assert upset == pytest.approx(calm, rel=0.05)
+
+
 def test_forecast_is_learned_from_history_alone_and_stays_sane_on_odd_days(spark, odd_dir):
     txns = Ledger.trial(spark, odd_dir)["bank_txn"]
     forecast = forecast_deposits({"bank_txn": txns}, date(2026, 11, 20)).drop("actual")
