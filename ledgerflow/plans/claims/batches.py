@@ -76,10 +76,9 @@ def eligibility(tables: Tables, settings: Settings) -> DataFrame:
     return screened.select("claim_id", "verdict", batch_token().alias("batch_token"))
 
 
-def eligible_claims(tables: Tables, settings: Settings, among: DataFrame | None = None) -> DataFrame:
-    """The open claims that count towards a batch, with their first line: of all claims, or `among` some."""
-    claims = tables["claim"] if among is None else among
-    return screen_claims(claims.filter(_is_submitted()), tables, settings).filter("verdict = 'eligible'")
+def eligible_claims(tables: Tables, settings: Settings) -> DataFrame:
+    """The open claims that count towards a batch, with the values of their first line."""
+    return screen_claims(tables["claim"].filter(_is_submitted()), tables, settings).filter("verdict = 'eligible'")
 
 
 def tally(claims: DataFrame, *by: str, **more: Column) -> DataFrame:

@@ -7,6 +7,7 @@ converted, a job that is started again converts no claim twice.
 
 from __future__ import annotations
 
+from collections import ChainMap
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -40,13 +41,15 @@ def convert_backlog(ledger: Ledger, settings: Settings) -> DataFrame:
 def process_saved_claims(ledger: Ledger, saved: DataFrame, settings: Settings) -> DataFrame:
     """Refresh and approve the claims just saved, convert the batches they are in, and return the new receipts.
 
-    `saved` has one row per `claim_id` and, optionally, the `refused_step` at which the host objected.
+    `saved` has their `claim_id` and, optionally, the `refused_step` at which the host objected.
     """
     approved = materialize(approve_saved_claims(ledger.as_stored("claim"), ledger["claim_line"], saved))
     ledger.store(claim=ledger.write_update("claim", approved.select("claim_id", "doc_status", "details"), "claim_id"))
-    # Narrowing the claims by the header's part of the batch key first keeps a small run small.
-    related = keep_matching(ledger["claim"], approved, HEADER_KEY)
-    members = keep_matching(eligible_claims(ledger, settings, among=related), approved, BATCH_KEY)
+    # Narrowing claims and lines by the header's part of the batch key first keeps a small run small.
+    related = materialize(keep_matching(ledger["claim"].drop("details"), approved, HEADER_KEY))
+    their_lines = keep_matching(ledger["claim_line"], related, "claim_id", unique=True)
+    narrowed = ChainMap({"claim": related, "claim_line": their_lines}, ledger)
+    members = keep_matching(eligible_claims(narrowed, settings), approved, BATCH_KEY)
     return _with_claim_ids(*_convert(ledger, members, settings))
 
 
@@ -66,7 +69,7 @@ def convert_groups(ledger: Ledger, grouped: DataFrame, settings: Settings) -> Da
 def approve_saved_claims(claims: DataFrame, claim_lines: DataFrame, saved: DataFrame) -> DataFrame:
     """Each saved claim's batch key, its new `doc_status`, and its `details` refreshed from its first line."""
     refused = F.col("refused_step") if "refused_step" in saved.columns else F.lit(None).cast("string")
-    saves = saved.select("claim_id", refused.alias("refused_step"))
+    saves = saved.select("claim_id", refused.alias("refused_step")).dropDuplicates(["claim_id"])
     lines = keep_matching(claim_lines, saves, "claim_id", unique=True)
     advanced = with_status_steps(with_synced_details(claims.join(saves, "claim_id"), lines))
     # A status that is B or C only when case is ignored is no proof of an earlier submission.

@@ -12,6 +12,9 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Skew is measured in compressed bytes, which understate a hot key whose rows are much alike.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Where every partition of one side proves small, hashing it saves sorting the other, wide side.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The planner sizes a table by its files, which hold several times less than a broadcast of it would.
