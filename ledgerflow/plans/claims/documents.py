@@ -11,6 +11,7 @@ from ledgerflow.operators.components import linked_groups
 from ledgerflow.plans.claims.bank_info import COUNTERPARTY
 from ledgerflow.plans.receipts.lineage import lineage
 from ledgerflow.sources.ledger import Ledger
+from ledgerflow.sources.schemas import CLAIM_DOCUMENT
 from ledgerflow.sources.tables import Tables
 
 
@@ -21,14 +22,11 @@ def claim_documents(tables: Tables) -> DataFrame:
     claims = nest_children(
         claims, lineage(tables["receipt_line"]), "claim_id", "receipt_ids", F.col("receipt_id"), distinct=True
     )
-    details = F.coalesce("details", F.array()).alias("details")
-    return claims.select(
-        "claim_id", "bill_no", "doc_status", "received_amount", "claimed_amount", "bank_lines", details, "receipt_ids"
-    )
+    return claims.withColumn("details", F.coalesce("details", F.array())).to(CLAIM_DOCUMENT)
 
 
 def export_documents(ledger: Ledger) -> DataFrame:
-    """Store all claim documents as `claim_document` and return them as read back."""
+    """Store all claim documents as `claim_document` and return them as read back with their declared schema."""
     ledger.store(claim_document=claim_documents(ledger))
     return ledger["claim_document"]
 

@@ -1,4 +1,4 @@
-"""Declared schemas of the source tables."""
+"""Declared schemas of the source tables and of the claim export."""
 
 from __future__ import annotations
 
@@ -36,6 +36,8 @@ def _list_of(**fields: DataType) -> ArrayType:
 
 
 _COUNTERPARTY = {"cp_account": TEXT, "cp_bank": TEXT, "cp_name": TEXT}
+_DETAILS = _list_of(detail_id=ID, settle_type_id=ID, account_id=ID, **_COUNTERPARTY)
+_BANK_LINES = _list_of(line_id=ID, bank_seq_no=TEXT, account_id=ID, settle_type_id=ID, **_COUNTERPARTY)
 
 SCHEMAS = {
     "bank_txn": _record(
@@ -77,7 +79,7 @@ SCHEMAS = {
         payer_id=ID,
         org_id=ID,
         doc_status=TEXT,
-        details=_list_of(detail_id=ID, settle_type_id=ID, account_id=ID, **_COUNTERPARTY),
+        details=_DETAILS,
     ),
     "claim_line": _record(
         line_id=ID, claim_id=ID, bank_seq_no=TEXT, account_id=ID, settle_type_id=ID, **_COUNTERPARTY
@@ -148,7 +150,7 @@ SCHEMAS = {
         claimed_amount=DECIMAL,
         payer_id=ID,
         org_id=ID,
-        saved_lines=_list_of(line_id=ID, bank_seq_no=TEXT, account_id=ID, settle_type_id=ID, **_COUNTERPARTY),
+        saved_lines=_BANK_LINES,
         refused_step=TEXT,
         result_messages=ArrayType(TEXT),
         validation_errors=ArrayType(TEXT),
@@ -165,6 +167,18 @@ SCHEMAS = {
     ),
 }
 
+# What the export of claims promises to its readers.
+CLAIM_DOCUMENT = _record(
+    claim_id=ID,
+    bill_no=TEXT,
+    doc_status=TEXT,
+    received_amount=DECIMAL,
+    claimed_amount=DECIMAL,
+    bank_lines=_BANK_LINES,
+    details=_DETAILS,
+    receipt_ids=ArrayType(ID),
+)
+
 
 def check_schema(table: str, stored: StructType) -> None:
     """Raise unless the stored table has every declared column with its declared type.

@@ -16,6 +16,7 @@ from ledgerflow import SAMPLE_SETTINGS, Ledger
 from ledgerflow.operators import senders
 from ledgerflow.operators.delivery import Gateway, Request
 from ledgerflow.plans.bank import audit, feed, queries, records, sql, statements
+from tests.odd_tables import odd_rows
 from tests.support import (
     ORG_AND_KEYWORD,
     Stopped,
@@ -32,6 +33,7 @@ from tests.support import (
     run_sql,
     stopping_at,
     table_rows,
+    write_tables,
 )
 
 REHEARSAL = Gateway(senders.rehearse_collection)
@@ -207,3 +209,11 @@ def test_http_sender_posts_forms_fetches_notices_and_returns_refusals(monkeypatc
     post, get = made
     assert (parse_qs(post.data.decode()), post.get_header("Idempotency-key")) == ({"datajson": ['{"a":"b&c"}']}, "k1")
     assert (get.get_method(), get.full_url) == ("GET", "https://gateway.invalid/notice/refund?requestId=%207")
+
+
+@pytest.mark.parametrize("name", ["bank_feed_sweep", "keyword_rule_impact", "sweep_audit_disagreements"])
+def test_a_rule_table_too_long_to_compile_gives_the_same_results(spark, tmp_path, name):
+    rows = odd_rows(seed=5)
+    rows["master_data"] += [master("keyword", 100 + number, f"{number} units") for number in range(400)]
+    folder = write_tables(tmp_path, **rows)
+    assert_same_rows(getattr(queries, name)(spark, folder), run_sql(folder, getattr(sql, name.upper())))

@@ -1,5 +1,6 @@
 """Column expressions on the values that trip up Spark's stock functions."""
 
+import json
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -71,6 +72,12 @@ def test_json_numbers_read_as_written(spark):
     assert evaluate(spark, "string", bodies, value) == ["0.50", "2e2", "-7", "1.50", None]
 
 
+def test_a_very_long_body_is_read_to_its_end(spark):
+    body = json.dumps({"text": 'a"\\ 1.5 ' * 100_000, "list": [{"n": "x"}] * 20_000 + [0.5] * 20_000, "a": 2.5})
+    value = json_bodies.read_object("value", lambda parsed: json_bodies.text_at(parsed, "$.a"))
+    assert evaluate(spark, "string", [body, body[:-1]], value) == ["2.5", None]
+
+
 def test_only_a_single_whole_object_is_read(spark):
     # Damaged on purpose.
     bodies = [" {} ", "{} x", "{}{}", "{},{}", "{}]", "[{}]", '{"a":', "null", None]

@@ -14,7 +14,7 @@ from ledgerflow.operators.changes import replace_children, update_by_key, upsert
 from ledgerflow.operators.components import connected_components
 from ledgerflow.operators.ids import with_new_ids, with_new_ids_for_copies
 from ledgerflow.operators.joins import drop_matching, keep_matching, lookup, mark_matching
-from ledgerflow.operators.keywords import Keywords
+from ledgerflow.operators.keywords import MAX_COMPILED_KEYWORDS, Keywords
 from ledgerflow.operators.medians import lower_median
 from ledgerflow.operators.ranking import number_within
 from ledgerflow.operators.similarity import close_pairs
@@ -94,6 +94,14 @@ def test_keywords_match_alike_compiled_and_joined(spark, wildcards, max_compiled
     assert by_key(keywords.flag(rows, "id", "memo", "hit"), "id", "hit") == {n: bool(e) for n, e in expected.items()}
 
 
+@pytest.mark.parametrize("count", [MAX_COMPILED_KEYWORDS, MAX_COMPILED_KEYWORDS + 1])
+def test_hundreds_of_keywords_are_found_at_the_end_of_long_memos(spark, count):
+    rules = spark.range(count).selectExpr("id AS rule_id", "concat('order_', id, '.') AS keyword")
+    rows = spark.range(250, 260).selectExpr("id", "concat(repeat('货款 ', 2000), 'order ', id, '.') AS memo")
+    matched = Keywords(rules, wildcards=True).matching_rules(rows, "id", "memo", "rules")
+    assert by_key(matched, "id", "rules") == {number: [number] if number < count else [] for number in range(250, 260)}
+
+
 @pytest.mark.parametrize("edges_per_task", [100_000, 300])
 def test_components_of_a_long_chain_a_big_star_and_random_links(spark, edges_per_task):
     dice = random.Random(3)
@@ -149,3 +157,14 @@ def test_every_close_pair_is_found_among_names_with_a_common_ending(spark, compa
     pairs = close_pairs(*columns, comparisons_per_text)
     distances = ((a, b, edit_distance(a, b)) for a in sought for b in known)
     assert tuples(pairs) == Counter(pair for pair in distances if pair[2] <= 2)
+
+
+def test_long_texts_are_compared_in_full(spark):
+    stem = "holding company " * 200
+    known = spark.createDataFrame([f"{stem}{number:03d}{stem}" for number in range(0, 999, 111)], "string")
+    sought = spark.createDataFrame([f"{stem}222{stem}x", f"{stem}222{stem}xyz", f"{stem}5555{stem}"], "string")
+    pairs = close_pairs(sought, known, comparisons_per_text=2).collect()
+    assert sorted((row.sought.replace(stem, ""), row.known.replace(stem, ""), row.distance) for row in pairs) == [
+        ("222x", "222", 1),
+        ("5555", "555", 1),
+    ]
