@@ -9,7 +9,7 @@ from operator import itemgetter
 
 # Up to this many claims, every packing is tried.
 SMALL_BATCH = 14
-# A search gives up after extending this many sums without a find, which is enough to exhaust 34 claims.
+# A search gives up after forming this many sums without a find, which is enough to exhaust 34 claims.
 MAX_FRUITLESS_STEPS = 2**18
 
 
@@ -47,18 +47,19 @@ def _subsets_adding_to(targets: range, shares: dict[int, int]) -> Iterator[tuple
     fruitless_steps = 0
     for claim_id, cents in shares.items():
         growing, other = sorted(halves, key=len)
-        fruitless_steps += len(growing)
         if fruitless_steps > MAX_FRUITLESS_STEPS:
             return
-        added = {so_far + cents: (*ids, claim_id) for so_far, ids in growing.items() if so_far + cents <= ceiling}
-        rests = ((ids, other.get(target - so_far)) for so_far, ids in added.items() for target in targets)
-        subset = min((ids + rest for ids, rest in rests if rest is not None), key=len, default=None)
-        if subset:
+        room, rests = ceiling - cents, [target - cents for target in targets]
+        fitting = [so_far for so_far in growing if so_far <= room]
+        found = [growing[own] + other[rest - own] for rest in rests for own in fitting if rest - own in other]
+        if found:
+            subset = (*min(found, key=len), claim_id)
             yield subset
             taken, fruitless_steps = set(subset), 0
             halves = [{so_far: ids for so_far, ids in half.items() if taken.isdisjoint(ids)} for half in halves]
         else:
-            halves = [added | growing, other]
+            growing.update({own + cents: (*growing[own], claim_id) for own in fitting if own + cents not in growing})
+            fruitless_steps += len(fitting)
 
 
 def _most_groups(shares: dict[int, int], covering: range) -> list[Sequence[int]]:

@@ -128,6 +128,12 @@ def test_no_group_is_left_among_the_claims_that_packing_leaves_over():
         assert reachable.isdisjoint(covering)
 
 
+def test_the_work_limit_does_not_end_the_search_of_a_full_block_before_its_first_find():
+    dice = random.Random(1)
+    shares = {claim_id: int(5_000_000 * dice.random() ** 1.5) + 1 for claim_id in range(subsets.CLAIMS_PER_BLOCK)}
+    assert len(pack(shares, range(4_999_999, 5_000_002))) >= 55
+
+
 def test_groups_cover_their_deposit_and_small_batches_get_the_most_possible(spark, data_dir):
     eligible = {row["claim_id"]: row for row in run_sql(data_dir, ELIGIBLE_CLAIMS)}
     placed = by_key(queries.claim_subset_matching(spark, data_dir), "claim_id", "group_id")
