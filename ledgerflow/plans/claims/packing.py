@@ -9,18 +9,20 @@ from operator import itemgetter
 
 # Up to this many claims, every packing is tried.
 SMALL_BATCH = 14
-# A search gives up after forming this many sums without a find, which is enough to exhaust 34 claims.
-MAX_FRUITLESS_STEPS = 2**18
+# A search gives up after forming this many sums without a find, which is enough to exhaust 30 claims.
+MAX_FRUITLESS_STEPS = 2**16
 
 
 def pack(shares: dict[int, int], covering: range) -> list[Sequence[int]]:
     """Disjoint groups of claim ids whose cents add up to a value in `covering`.
 
-    Large shares are placed first, which saves the small ones for making further groups add up.
+    Large shares are placed first, which saves the small ones for making further groups add up. Where that
+    finds nothing, as with many equal amounts, the shares are tried in their given order.
     """
-    shares, groups = dict(sorted(shares.items(), key=itemgetter(1), reverse=True)), []
+    shares, groups = dict(shares), []
     while len(shares) > SMALL_BATCH:
-        found = _some_groups(shares, covering)
+        largest_first = dict(sorted(shares.items(), key=itemgetter(1), reverse=True))
+        found = _some_groups(largest_first, covering) or _some_groups(shares, covering)
         if not found:
             return groups
         groups += found
