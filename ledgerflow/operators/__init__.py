@@ -4,9 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.sql import DataFrame
+
 Names = str | Sequence[str]
 
 
 def as_names(names: Names) -> list[str]:
     """One column name or several, as a list."""
     return [names] if isinstance(names, str) else list(names)
+
+
+def unused_name(name: str, *tables: DataFrame) -> str:
+    """A name for a working column that none of the tables has, in any case."""
+    taken = {column.lower() for table in tables for column in table.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name

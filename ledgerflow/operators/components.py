@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.joins import lookup
+from ledgerflow.operators.joins import lookup, salted_lookup
 from ledgerflow.sources.files import materialize
 
 EDGES_PER_TASK = 500_000
@@ -58,9 +58,8 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     while remaining := edges.count():
         shares = math.ceil(remaining / edges_per_task)
         seed = F.lit(len(merges))
-        ranked = edges.repartitionByRange(shares, "a", "b").select(
-            "a", "b", F.xxhash64("a", seed).alias("a_rank"), F.xxhash64("b", seed).alias("b_rank")
-        )
+        dealt = edges.repartitionByRange(shares, "a", "b") if shares > 1 else edges.repartition(1)
+        ranked = dealt.select("a", "b", F.xxhash64("a", seed).alias("a_rank"), F.xxhash64("b", seed).alias("b_rank"))
         stars = materialize(ranked.mapInArrow(_stars, "node bigint, component bigint"))
         if shares == 1:
             merges.append(stars)
@@ -70,14 +69,23 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         edges = materialize(_contract(stars.toDF("a", "b"), merges[-1]))
     labels = merges.pop() if merges else edges.toDF("node", "component")
     for merge in reversed(merges):
-        later = lookup(merge, labels.toDF("component", "final"), "component")
+        later = salted_lookup(merge, labels.toDF("component", "final"), "component")
         labels = materialize(later.select("node", F.coalesce("final", "component").alias("component")))
     return labels
 
 
+def merge_roots(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Add edges to a forest within one task, in which every index points to the lowest index of its tree."""
+    while (root[left] != root[right]).any():
+        np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
     for end in ("a", "b"):
-        edges = lookup(edges, merge.toDF(end, f"merged_{end}"), end, "inner")
+        edges = salted_lookup(edges, merge.toDF(end, f"merged_{end}"), end, "inner")
     ends = ("merged_a", "merged_b")
     return edges.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).filter("a <> b").distinct()
 
@@ -91,9 +99,5 @@ def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     nodes, first, places = np.unique(np.concatenate([a, b]), return_index=True, return_inverse=True)
     by_rank = np.argsort(np.concatenate([a_rank, b_rank])[first], kind="stable")
     nodes, (left, right) = nodes[by_rank], np.split(np.argsort(by_rank)[places], 2)
-    root = np.arange(len(nodes))
-    while (root[left] != root[right]).any():
-        np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
-        while (root[root] != root).any():
-            root = root[root]
+    root = merge_roots(np.arange(len(nodes)), left, right)
     yield pa.record_batch([nodes, nodes[root]], names=["node", "component"])

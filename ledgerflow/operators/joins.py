@@ -5,15 +5,23 @@ a shuffle and no later step relies on the join's partitioning. The usual shape,
 same key, meets neither condition, and the hot key then goes through one task. These joins therefore hide
 from the planner that the key is the grouping key. That costs one more shuffle of the already reduced side.
 
+Adaptive execution goes by compressed bytes and by the session's thresholds. `salted_lookup` relies on neither:
+it finds the hot keys in a pass of its own and splits them itself.
+
 Where both sides have one row per key, a plain `DataFrame.join` is the better choice.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.operators import Names, as_names
+from ledgerflow.operators import Names, as_names, unused_name
+from ledgerflow.operators.sizing import stored_bytes
+
+HOT_KEYS = 500
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Names, how: str = "left", *, null_safe: bool = False) -> DataFrame:
@@ -28,6 +36,23 @@ def lookup(rows: DataFrame, table: DataFrame, on: Names, how: str = "left", *, n
     return joined.withColumns({key: F.expr(_copy_of(key)) for key in keys}).drop(*(f"_key_{key}" for key in keys))
 
 
+def salted_lookup(rows: DataFrame, table: DataFrame, on: Names, how: str = "left") -> DataFrame:
+    """Like `lookup`, with the rows of each hot key, null included, dealt out to as many tasks as they fill.
+
+    The keys of `rows` are read twice, so they should be cheap to compute. A table within the session's broadcast
+    threshold needs no salt. `how` is an inner or left kind of join.
+    """
+    keys = as_names(on)
+    if stored_bytes(table) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold():
+        return lookup(rows, table, keys, how)
+    salts, salt = _salts_per_key(rows, keys), unused_name("salt", rows, table)
+    # A retried task gets the same rows, though maybe in another order, so its number is a repeatable salt.
+    salted = rows.withColumn(salt, F.spark_partition_id() % salts)
+    table = table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
+    repeated = table.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return lookup(salted, repeated, [*keys, salt], how).drop(salt)
+
+
 def mark_matching(rows: DataFrame, others: DataFrame, on: Names, name: str, *, unique: bool = False) -> DataFrame:
     """Add a column `name` that tells whether `others` has the row's key. The row count never changes."""
     marked = lookup(rows, _keys(others, on, unique).withColumn(name, F.lit(True)), on)
@@ -44,6 +69,18 @@ def drop_matching(rows: DataFrame, others: DataFrame, on: Names, *, unique: bool
     return lookup(rows, _keys(others, on, unique), on, "left_anti")
 
 
+def _salts_per_key(rows: DataFrame, keys: list[str]) -> Column:
+    """Into how many parts a key is split, so that no part has more than half of an even task's rows."""
+    fingerprint = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+    total, top = rows.selectExpr("count(*)", f"approx_top_k({fingerprint}, {HOT_KEYS}, {2 * HOT_KEYS})").first()
+    part = max(total / int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) / 2, 1)
+    hot = {f"{key}L": math.ceil(count / part) for key, count in top if count > part}
+    if not hot:
+        return F.lit(1)
+    entries = ", ".join(f"{key}, {salts}" for key, salts in hot.items())
+    return F.expr(f"if({fingerprint} IN ({', '.join(hot)}), map({entries})[{fingerprint}], 1)")
+
+
 def _keys(table: DataFrame, on: Names, unique: bool) -> DataFrame:
     """Only the left side of these joins can be split, so repeats on the right are removed first."""
     keys = table.select(as_names(on))
