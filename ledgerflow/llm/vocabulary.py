@@ -23,6 +23,7 @@ from ledgerflow.llm.batches import Words, bounds_of, cut_bytes, raw_bytes
 
 CACHE_ENTRIES = 600_000
 MAX_CACHED_BYTES = 64
+PARTS_PER_CALL = 512
 # Texts are cut only before these bytes. More cuts would give more lookups and hardly more hits.
 CUT_BEFORE = list(b" \n.,")
 # A tokenizer that encodes one of these differently in parts than whole is always given whole texts.
@@ -81,8 +82,8 @@ class Encoder:
         keys = pre_tokens.to_numpy(zero_copy_only=False).tolist()
         found = list(map(self._cache.get, keys))
         missing = [index for index, ids in enumerate(found) if ids is None]
-        for start in range(0, len(missing), 4096):
-            indexes = missing[start : start + 4096]
+        for start in range(0, len(missing), PARTS_PER_CALL):
+            indexes = missing[start : start + PARTS_PER_CALL]
             for index, ids in zip(indexes, self._encode_anew([keys[index].decode() for index in indexes])):
                 found[index] = ids
                 if len(keys[index]) <= MAX_CACHED_BYTES:
@@ -104,9 +105,8 @@ class Encoder:
         return data.view(self.id_type), bounds[parts.bounds] // self.id_type.itemsize
 
     def _encode_anew(self, parts: list[str]) -> np.ndarray:
-        encoded = self._model.encode_whole(parts) if self._cuts is None else self._model.encode_parts(parts)
-        ids = np.fromiter(chain.from_iterable(encoded), self.id_type)
-        return cut_bytes(ids, bounds_of(np.fromiter(map(len, encoded), int))).to_numpy(zero_copy_only=False)
+        ids, bounds = _flat(self._model.encode_whole(parts)) if self._cuts is None else self._model.encode_parts(parts)
+        return cut_bytes(ids.astype(self.id_type), bounds).to_numpy(zero_copy_only=False)
 
 
 class SentencePieceModel:
@@ -133,10 +133,10 @@ class SentencePieceModel:
     def encode_whole(self, texts: Sequence[str]) -> list[list[int]]:
         return self._processor.encode(list(texts), num_threads=1)
 
-    def encode_parts(self, parts: Sequence[str]) -> list[list[int]]:
+    def encode_parts(self, parts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """A line break in front takes the space that the library would otherwise put before the part."""
         skipped = len(self._processor.encode("\n"))
-        return [ids[skipped:] for ids in self.encode_whole([f"\n{part}" for part in parts])]
+        return _flat([ids[skipped:] for ids in self.encode_whole([f"\n{part}" for part in parts])])
 
 
 class JsonModel:
@@ -149,6 +149,11 @@ class JsonModel:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.size = self._tokenizer.get_vocab_size()
+        self._separators = [
+            (token.content, token_id)
+            for token_id, token in self._tokenizer.get_added_tokens_decoder().items()
+            if not (token.lstrip or token.rstrip or token.single_word or token.normalized)
+        ]
 
     def safe_cuts(self) -> np.ndarray:
         """Pre-tokenizers end a word at its last letter, and some drop white space wherever it stands."""
@@ -166,7 +171,18 @@ class JsonModel:
     def encode_whole(self, texts: Sequence[str]) -> list[list[int]]:
         return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)]
 
-    encode_parts = encode_whole
+    def encode_parts(self, parts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """One text with a special token between the parts is encoded faster than each part by itself."""
+        for separator, separator_id in self._separators[:1]:
+            ids = np.array(self.encode_whole([separator.join([*parts, ""])])[0])
+            ends = np.flatnonzero(ids == separator_id)
+            if len(ends) == len(parts):
+                return np.delete(ids, ends), np.append(0, ends - np.arange(len(ends)))
+        return _flat(self.encode_whole(parts))
+
+
+def _flat(encoded: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    return np.fromiter(chain.from_iterable(encoded), np.int64), bounds_of(np.fromiter(map(len, encoded), np.int64))
 
 
 MODELS = {".model": SentencePieceModel, ".json": JsonModel}
