@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from ledgerflow.llm.batches import bounds_of, lists_of, over_texts, scramble, split_words, struct_of, window_hashes
 from ledgerflow.llm.bloom import BloomFilter
 from ledgerflow.llm.frames import annotate, text_key, with_kept, with_lowest_ids
+from ledgerflow.operators import unused_name
 from ledgerflow.operators.components import connected_components
 from ledgerflow.operators.joins import salted_lookup
 from ledgerflow.operators.sizing import spread
@@ -84,10 +85,11 @@ def drop_near_duplicates(
 
     Of rows that repeat both that id and its text, one stays.
     """
-    wrapped = docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("others"))
-    kept = group_near_duplicates(wrapped, shingle_words, threshold, banding).filter("kept")
-    once = kept.withColumn("text_key", text_key()).dropDuplicates(["doc_id", "text_key"])
-    return once.select(*(name if name == "text" else F.col("others")[name].alias(name) for name in docs.columns))
+    key = unused_name("row_key", docs)
+    keyed = docs.withColumn(key, F.concat_ws(" ", F.hex(text_key()), "doc_id"))
+    grouped = group_near_duplicates(keyed.select("doc_id", "text", key), shingle_words, threshold, banding)
+    # Removing repeats and joining go by the same key, so the texts are shuffled only once.
+    return keyed.dropDuplicates([key]).join(grouped.filter("kept").select(key).distinct(), key, "left_semi").drop(key)
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
