@@ -1,8 +1,8 @@
 """Forecast the number of deposits per organisation and day.
 
-The forecast is the organisation's own recent level times a calendar profile. The profile is learned from all
-organisations together, because most have too few deposits to show it: it tells how busy each weekday is, how
-much busier the days about the turn of the month are, and how fast the volume grows.
+The forecast is the organisation's own level times a calendar profile. The profile is learned from all
+organisations together, because most have too few deposits to show it: it tells how busy each weekday is, and how
+much busier the days about the turn of the month are. Both use the whole history, with weights that fade with age.
 """
 
 from __future__ import annotations
@@ -10,7 +10,9 @@ from __future__ import annotations
 from datetime import date, timedelta
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.clock import day_of, midnight
@@ -19,72 +21,102 @@ from ledgerflow.plans.bank.gates import deposits
 from ledgerflow.sources.files import materialize
 from ledgerflow.sources.tables import Tables
 
-LOOKBACK_DAYS = 364
-LEVEL_HALF_LIFE_DAYS = 56
-# A day with this many times the deposits of a busy day is taken for a faulty import and is not learned from.
-SPIKE_FACTOR = 4
+LEVEL_HALF_LIFE_DAYS = 42
+PROFILE_HALF_LIFE_DAYS = 730
+# A day with this many times the deposits of any other within a week is most likely a faulty import.
+LONE_FACTOR = 4
+# A level has shifted if it has differed for so many days, by this factor, and with this log-likelihood ratio.
+SHIFT_DAYS, SHIFT_FACTOR, SHIFT_EVIDENCE = 7, 1.5, 10
 # How strongly, in deposits, each calendar effect is pulled towards no effect.
 SHRINKAGE = 5.0
+TURN_OF_MONTH = (26, 27, 28, 29, 30, 31, 1, 2, 3)
 
 
 def forecast_deposits(tables: Tables, first_day: date, days: int = 28) -> DataFrame:
     """The `forecast` for each organisation and day from `first_day` on, beside the `actual` number so far."""
-    calendar = [first_day + timedelta(offset) for offset in range(-LOOKBACK_DAYS, days)]
     counts = materialize(
         deposits(tables)
         .filter((F.col("org_id") > 0) & (F.col("txn_ts") < midnight(first_day + timedelta(days))))
         .groupBy("org_id", day_of("txn_ts").alias("day"))
         .count()
     )
-    history = counts.filter(F.col("day") < first_day)
-    # One number for each day of the lookback, however many deposits and organisations there are.
-    totals = dict(history.filter(F.col("day") >= calendar[0]).groupBy("day").agg(F.sum("count")).collect())
-    past = np.array([totals.get(day, 0) for day in calendar[:LOOKBACK_DAYS]])
-    ordinary = _ordinary_days(past)
-    profile = _calendar_profile(calendar, past, ordinary)
-
-    weights = ordinary * 0.5 ** (np.arange(LOOKBACK_DAYS, 0, -1) / LEVEL_HALF_LIFE_DAYS)
-    # An organisation's level is measured from its first deposit on, so that a new one is not underrated.
-    expected_since = np.cumsum((weights * profile[:LOOKBACK_DAYS])[::-1])[::-1]
-    index = F.datediff("day", F.lit(calendar[0]))
-    level = F.try_divide(
-        F.sum(F.col("count") * _at(weights, index)), _at(expected_since, F.greatest(F.min(index), F.lit(0)))
-    )
+    history = _damp_lone_days(counts.withColumn("age", F.datediff(F.lit(first_day), "day")).filter("age > 0"))
+    # One number for each calendar day, however many deposits and organisations there are.
+    totals = dict(history.groupBy("age").agg(F.sum("count")).collect())
+    ages = np.arange(1, max(totals, default=1) + 1)
+    past = np.array([totals.get(age, 0.0) for age in ages.tolist()])
+    kinds = _kinds_of_day(first_day, -ages)
+    profile = _calendar_profile(kinds, past, 0.5 ** (ages / PROFILE_HALF_LIFE_DAYS))
+
+    weights = 0.5 ** (ages / LEVEL_HALF_LIFE_DAYS)
+    since = np.cumsum(weights * profile[kinds])
+    exposures = pa.table({"age": ages, "weight": weights, "since": since, "after": np.append(0, since[:-1])})
+    weighed = history.join(F.broadcast(counts.sparkSession.createDataFrame(exposures.filter(past > 0))), "age")
+    coming = F.posexplode(F.lit(profile[_kinds_of_day(first_day, np.arange(days))].tolist())).alias("ahead", "volume")
     return (
-        history.groupBy("org_id")
-        .agg(or_zero(level).alias("level"))
-        .withColumn("day", F.explode(F.sequence(F.lit(first_day), F.lit(calendar[-1]))))
-        .withColumn("forecast", F.col("level") * _at(profile, index))
+        _levels(weighed)
+        .select("*", coming)
+        .withColumns({"day": F.date_add(F.lit(first_day), "ahead"), "forecast": F.col("level") * F.col("volume")})
         .join(counts, ["org_id", "day"], "left")
         .select("org_id", "day", "forecast", or_zero("count").alias("actual"))
     )
 
 
-def _ordinary_days(past: np.ndarray) -> np.ndarray:
-    """Which days to learn from: those since the first deposit that are no spike."""
-    busy = np.quantile(past[past > 0], 0.9, method="lower") if past.any() else 0
-    return (np.cumsum(past) > 0) & (past <= SPIKE_FACTOR * busy)
-
-
-def _calendar_profile(calendar: list[date], past: np.ndarray, ordinary: np.ndarray) -> np.ndarray:
-    """The relative volume of each day of the calendar, by Poisson regression on its ordinary past days."""
-    design = np.array([_calendar_traits(day, calendar[len(past)]) for day in calendar], dtype=float)
-    known, counts = design[: len(past)][ordinary], past[ordinary]
-    average = counts.sum() / max(len(counts), 1)
+def _damp_lone_days(history: DataFrame) -> DataFrame:
+    """A day far above all its neighbours keeps only the logarithm of its excess. Lasting growth has busy neighbours."""
+    days = Window.partitionBy("org_id").orderBy("age")
+    sides = (F.max("count").over(days.rangeBetween(*side)) for side in ((-7, -1), (1, 7)))
+    count, busiest = F.col("count"), F.col("busiest")
+    damped = F.when(count > LONE_FACTOR * (busiest + 1), busiest + F.log(count - busiest)).otherwise(count)
+    return history.withColumn("busiest", F.greatest(*sides, F.lit(0))).withColumn("count", damped)
+
+
+def _levels(history: DataFrame) -> DataFrame:
+    """Each organisation's deposits per unit of the profile, since its first one or else since its level shifted.
+
+    Every day comes with its `weight`, and with the weighted profile summed `since` that day and `after` it.
+    """
+    org, weighted = Window.partitionBy("org_id"), F.col("count") * F.col("weight")
+    later_days = org.orderBy("age").rowsBetween(Window.unboundedPreceding, -1)
+    sums = {
+        "total": F.sum(weighted).over(org),
+        "exposure": F.max("since").over(org),
+        "later": or_zero(F.sum(weighted).over(later_days)),
+    }
+    whole, new = (F.col("total"), F.col("exposure")), (F.col("later"), F.col("after"))
+    old = (whole[0] - new[0], whole[1] - new[1])
+    evidence = _log_likelihood(*new) + _log_likelihood(*old) - _log_likelihood(*whole)
+    rates = (F.try_divide(*new), F.try_divide(*old))
+    differs = (F.greatest(*rates) > SHIFT_FACTOR * F.least(*rates)) & (evidence > SHIFT_EVIDENCE)
+    shifted = F.max_by(rates[0], F.when(differs & (F.col("age") > SHIFT_DAYS), evidence))
+    level = F.coalesce(shifted, F.max(F.try_divide(*whole)), F.lit(0.0))
+    return history.withColumns(sums).groupBy("org_id").agg(level.alias("level"))
+
+
+def _log_likelihood(count: Column, exposure: Column) -> Column:
+    return or_zero(count * F.log(F.try_divide(count, exposure)))
+
+
+def _kinds_of_day(first_day: date, offsets: np.ndarray) -> np.ndarray:
+    """A number for each combination of weekday and day of the month."""
+    days = np.datetime64(first_day) + offsets
+    return (first_day.weekday() + offsets) % 7 * 31 + (days - days.astype("datetime64[M]")).astype(int)
+
+
+def _calendar_profile(kinds: np.ndarray, past: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The relative volume of each kind of day, by Poisson regression.
+
+    Each day is set against the median of the four weeks around it, so that growth is not taken for a calendar effect.
+    """
+    usual = np.median(sliding_window_view(np.pad(past, 14, "symmetric"), 29), axis=1).clip(min=1)
+    counts, exposure = (np.bincount(kinds, weights * values, 7 * 31) for values in (past, usual))
+    exposure *= counts.sum() / exposure.sum()
+    weekday, day = np.divmod(np.arange(7 * 31), 31)
+    turn = day[:, None] + 1 == TURN_OF_MONTH
+    design = np.column_stack([np.ones(len(day)), weekday[:, None] == np.arange(7), turn.any(axis=1), turn])
     effects = np.zeros(design.shape[1])
     for _ in range(25):
-        expected = average * np.exp(known @ effects)
-        curvature = known.T @ (known * expected[:, None]) + SHRINKAGE * np.eye(len(effects))
-        effects += np.linalg.solve(curvature, known.T @ (counts - expected) - SHRINKAGE * effects).clip(-1, 1)
+        expected = exposure * np.exp(design @ effects)
+        curvature = design.T @ (design * expected[:, None]) + SHRINKAGE * np.eye(len(effects))
+        effects += np.linalg.solve(curvature, design.T @ (counts - expected) - SHRINKAGE * effects).clip(-1, 1)
     return np.exp(design @ effects)
-
-
-def _calendar_traits(day: date, today: date) -> list[float]:
-    weekday = [day.weekday() == number for number in range(7)]
-    turn_of_month = [day.day == number for number in (26, 27, 28, 29, 30, 31, 1, 2, 3)]
-    return [1, (day - today).days / 365, any(turn_of_month), *weekday, *turn_of_month]
-
-
-def _at(values: np.ndarray, index: Column) -> Column:
-    """The value at the index, or null outside the array."""
-    return F.get(F.from_json(F.lit(str(values.tolist())), "array<double>"), index)

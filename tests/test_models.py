@@ -108,6 +108,19 @@ def test_forecast_ignores_a_line_that_was_imported_thousands_of_times(spark, sam
     assert upset == pytest.approx(calm, rel=0.05)
 
 
+@pytest.mark.parametrize(("before", "after"), [(1, 51), (40, 5)])
+def test_forecast_follows_a_lasting_shift(ledger_of, before, after):
+    days = [datetime(2026, 3, 1) + timedelta(number) for number in range(306)]
+    times = [day for day in days for _ in range(after if day >= datetime(2026, 11, 13) else before)]
+    rows = forecast_deposits(ledger_of(bank_txn=[deposit(n, txn_ts=at) for n, at in enumerate(times)]), FORECAST_START)
+    assert [row.forecast for row in rows.collect()] == pytest.approx([after] * 28, rel=0.1)
+
+
+def test_forecast_uses_history_of_any_age(ledger_of):
+    ledger = ledger_of(bank_txn=[deposit(1, txn_ts=datetime(2023, 5, 5))])
+    assert all(0 < row.forecast < 0.01 for row in forecast_deposits(ledger, FORECAST_START).collect())
+
+
 def test_forecast_is_learned_from_history_alone_and_stays_sane_on_odd_days(spark, odd_dir):
     txns = Ledger.trial(spark, odd_dir)["bank_txn"]
     forecast = forecast_deposits({"bank_txn": txns}, date(2026, 11, 20)).drop("actual")
