@@ -14,15 +14,18 @@ Where both sides have one row per key, a plain `DataFrame.join` is the better ch
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.operators import Names, as_names, unused_name
-from ledgerflow.operators.sizing import stored_bytes
+from ledgerflow.operators.sizing import BROADCAST_BYTES, stored_bytes
 
 HOT_KEYS = 500
 
+Join = Callable[[DataFrame, DataFrame, Names, str], DataFrame]
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: Names, how: str = "left", *, null_safe: bool = False) -> DataFrame:
     """Add the other columns of `table` to the rows with the same key.
@@ -36,7 +39,9 @@ def lookup(rows: DataFrame, table: DataFrame, on: Names, how: str = "left", *, n
     return joined.withColumns({key: F.expr(_copy_of(key)) for key in keys}).drop(*(f"_key_{key}" for key in keys))
 
 
-def salted_lookup(rows: DataFrame, table: DataFrame, on: Names, how: str = "left") -> DataFrame:
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, on: Names, how: str = "left", *, null_safe: bool = False
+) -> DataFrame:
     """Like `lookup`, with the rows of each hot key, null included, dealt out to as many tasks as they fill.
 
     The keys of `rows` are read twice, so they should be cheap to compute. A table within the session's broadcast
@@ -44,18 +49,20 @@ def salted_lookup(rows: DataFrame, table: DataFrame, on: Names, how: str = "left
     """
     keys = as_names(on)
     if stored_bytes(table) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold():
-        return lookup(rows, table, keys, how)
+        return lookup(rows, table, keys, how, null_safe=null_safe)
     salts, salt = _salts_per_key(rows, keys), unused_name("salt", rows, table)
     # A retried task gets the same rows, though maybe in another order, so its number is a repeatable salt.
     salted = rows.withColumn(salt, F.spark_partition_id() % salts)
     table = table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
     repeated = table.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return lookup(salted, repeated, [*keys, salt], how).drop(salt)
+    return lookup(salted, repeated, [*keys, salt], how, null_safe=null_safe).drop(salt)
 
 
-def mark_matching(rows: DataFrame, others: DataFrame, on: Names, name: str, *, unique: bool = False) -> DataFrame:
+def mark_matching(
+    rows: DataFrame, others: DataFrame, on: Names, name: str, *, unique: bool = False, join: Join = lookup
+) -> DataFrame:
     """Add a column `name` that tells whether `others` has the row's key. The row count never changes."""
-    marked = lookup(rows, _keys(others, on, unique).withColumn(name, F.lit(True)), on)
+    marked = join(rows, _keys(others, on, unique).withColumn(name, F.lit(True)), on, "left")
     return marked.withColumn(name, F.isnotnull(name))
 
 
@@ -64,9 +71,16 @@ def keep_matching(rows: DataFrame, others: DataFrame, on: Names, *, unique: bool
     return lookup(rows, _keys(others, on, unique), on, "left_semi")
 
 
-def drop_matching(rows: DataFrame, others: DataFrame, on: Names, *, unique: bool = False) -> DataFrame:
+def drop_matching(
+    rows: DataFrame, others: DataFrame, on: Names, *, unique: bool = False, join: Join = lookup
+) -> DataFrame:
     """The rows whose key is null or not in `others`."""
-    return lookup(rows, _keys(others, on, unique), on, "left_anti")
+    return join(rows, _keys(others, on, unique), on, "left_anti")
+
+
+def narrowed_to(table: DataFrame, wanted: DataFrame, on: Names) -> DataFrame:
+    """A table of which only the keys in `wanted` will be asked. If these are few, the rest goes without a shuffle."""
+    return keep_matching(table, F.broadcast(wanted), on) if stored_bytes(wanted) <= BROADCAST_BYTES else table
 
 
 def _salts_per_key(rows: DataFrame, keys: list[str]) -> Column:

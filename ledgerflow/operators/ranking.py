@@ -58,8 +58,16 @@ def number_within(rows: DataFrame, group: Names, row_id: str, name: str, slices:
 
     Each group is numbered in up to `slices` separate parts; only the sizes of its parts meet in one task.
     """
-    keys = as_names(group)
-    sliced = rows.withColumn("_slice", F.pmod(F.xxhash64(row_id), F.lit(slices)))
+    return _number_by_slice(rows, as_names(group), row_id, name, F.pmod(F.xxhash64(row_id), F.lit(slices)))
+
+
+def number_in_order(rows: DataFrame, group: Names, row_id: str, name: str) -> DataFrame:
+    """Like `number_within`, but in the order of the unique integer `row_id`, in parts of 65,536 ids."""
+    return _number_by_slice(rows, as_names(group), row_id, name, F.shiftright(row_id, 16))
+
+
+def _number_by_slice(rows: DataFrame, keys: list[str], row_id: str, name: str, part: Column) -> DataFrame:
+    sliced = rows.withColumn("_slice", part)
     whole = Window.partitionBy(keys)
     offsets = (
         sliced.groupBy(*keys, "_slice")

@@ -1,20 +1,24 @@
-"""Find the pairs of texts that are at most two edits apart, without comparing all pairs.
+"""Find for each text the nearest known one within two edits, without comparing all pairs.
 
 Cut a text into three parts: two edits leave at least one of them intact, in nearly the same place (Li, Deng,
 Wang and Feng, "Pass-Join", VLDB 2011). So only texts that share a part are compared. Where a part is as
 common as "Trading Co., Ltd.", the block of texts that share it is not compared but split again, by the same
-rule applied to what remains of the texts. No candidate is dropped, so every close pair is found.
+rule applied to what remains of the texts.
+
+Short names are within two edits of very many others. But once at most two characters remain, the known texts of
+a block differ in nothing else, and of those that match a sought text in the same characters only the first can
+win. So these are reduced to one per choice of characters before they are compared. The result is exact.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.changes import union_tagged
-from ledgerflow.operators.joins import keep_matching
+from ledgerflow.operators.joins import keep_matching, lookup
 from ledgerflow.operators.sizing import spread
 from ledgerflow.sources.files import materialize
 
@@ -34,22 +38,46 @@ _ALIGNMENTS = [
 _OWN_PARTS = [(0, part, 0) for part in range(PARTS)]
 
 
-def close_pairs(sought: DataFrame, known: DataFrame, comparisons_per_text: int = COMPARISONS_PER_TEXT) -> DataFrame:
-    """The distinct (`sought`, `known`, `distance`) within two edits. Each input is one column of distinct texts."""
-    sought, known = (texts.toDF("text").selectExpr("text", "text AS rest", "0L AS block") for texts in (sought, known))
+def nearest_texts(sought: DataFrame, known: DataFrame, comparisons_per_text: int = COMPARISONS_PER_TEXT) -> DataFrame:
+    """For each `sought` text with a known one within two edits: the least `distance`, and the lowest `rank` at it.
+
+    `sought` is one column of distinct texts, and `known` has distinct texts and their ranks.
+    """
+    pairs = candidate_pairs(sought, known, comparisons_per_text)
+    close = pairs.withColumn("distance", F.levenshtein("sought", "known", MAX_EDITS)).filter("distance >= 0")
+    return close.groupBy("sought").agg(F.min(F.struct("distance", "rank")).alias("best")).select("sought", "best.*")
+
+
+def candidate_pairs(sought: DataFrame, known: DataFrame, comparisons_per_text: int = COMPARISONS_PER_TEXT) -> DataFrame:
+    """The (`sought`, `known`, `rank`) that `nearest_texts` compares. Their number grows with that of the texts."""
+    sought, known = sought.toDF("text").withColumn("rank", F.lit(None)), known.toDF("text", "rank")
+    sought, known = (texts.selectExpr("*", "text AS rest", "0L AS block") for texts in (sought, known))
     settled = []
     while True:
         sides = {"sought": _split(sought, _ALIGNMENTS), "known": _split(known, _OWN_PARTS)}
         blocked = materialize(union_tagged("side", sides))
         blocks = materialize(_shared_blocks(blocked, comparisons_per_text))
-        settled.append(keep_matching(blocked, blocks.filter("NOT crowded"), "block", unique=True))
+        settled.append(lookup(blocked, blocks.filter("NOT crowded"), "block", "inner"))
         if blocks.filter("crowded").isEmpty():
             break
         sought, known = _sides(keep_matching(blocked, blocks.filter("crowded"), "block", unique=True).distinct())
     sought, known = _sides(reduce(DataFrame.union, settled))
-    pairs = sought.selectExpr("block", "text AS sought").join(known.selectExpr("block", "text AS known"), "block")
-    distance = F.levenshtein("sought", "known", MAX_EDITS).alias("distance")
-    return pairs.select("sought", "known", distance).filter("distance >= 0").distinct()
+    letters = F.split("rest", "")
+    probes = _by_characters(sought, letters, letters).selectExpr("block", "text AS sought")
+    firsts = (
+        _by_characters(known, F.slice(letters, 1, 1), F.slice(letters, 2, 1))
+        .groupBy("block", F.when(F.col("divisible"), F.col("text")))
+        .agg(F.min_by("text", "rank").alias("known"), F.min("rank").alias("rank"))
+    )
+    return lookup(probes, firsts.select("block", "known", "rank"), "block", "inner").drop("block")
+
+
+def _by_characters(texts: DataFrame, *choices: Column) -> DataFrame:
+    """Refine each indivisible block by what stands at its two remaining places: one of the choices, or anything."""
+    for characters in choices:
+        options = F.when(F.col("divisible"), F.lit([""])).otherwise(F.array_union(characters, F.lit([""])))
+        texts = texts.withColumn("chosen", F.explode(options)).withColumn("block", F.xxhash64("block", "chosen"))
+    return texts
 
 
 def _sides(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -67,6 +95,7 @@ def _split(texts: DataFrame, alignments: list[tuple[int, int, int]]) -> DataFram
     ).filter("known_length >= 0 AND start >= 0 AND stop <= length(rest)")
     return placed.selectExpr(
         "text",
+        "rank",
         "concat(substring(rest, 1, int(start)), substring(rest, int(stop) + 1)) AS rest",
         "xxhash64(block, known_length, part, substring(rest, int(start) + 1, int(stop - start))) AS block",
     )
@@ -82,5 +111,6 @@ def _shared_blocks(blocked: DataFrame, comparisons_per_text: int) -> DataFrame:
             F.expr(f"bool_or(side = 'known' AND length(rest) >= {PARTS}) AS divisible"),
         )
         .filter("sought > 0 AND known > 0")
-        .selectExpr("block", f"divisible AND sought / (sought + known) * known > {comparisons_per_text} AS crowded")
+        .withColumn("crowded", F.expr(f"divisible AND sought / (sought + known) * known > {comparisons_per_text}"))
+        .select("block", "divisible", "crowded")
     )

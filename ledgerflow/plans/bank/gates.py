@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ledgerflow.config import Settings
 from ledgerflow.functions.rules import first_match, holds
 from ledgerflow.functions.text import is_any_ignoring_case, non_blank, trimmed
-from ledgerflow.operators.joins import drop_matching, keep_matching, lookup, mark_matching
+from ledgerflow.operators.joins import drop_matching, keep_matching, lookup, mark_matching, salted_lookup
 from ledgerflow.operators.keywords import Keywords
 from ledgerflow.operators.sizing import broadcast_if_small
 from ledgerflow.plans.codes import APPROVED, NOT_SYNCED
@@ -59,12 +59,18 @@ def _approved_claim_lines(tables: Tables) -> DataFrame:
 
 def with_claimed(txns: DataFrame, tables: Tables) -> DataFrame:
     """Add `claimed`: whether an approved claim cites the transaction's bank serial."""
-    return mark_matching(txns, _approved_claim_lines(tables), "bank_seq_no", "claimed")
+    return mark_matching(txns, _approved_claim_lines(tables), "bank_seq_no", "claimed", join=salted_lookup)
 
 
 def unclaimed(txns: DataFrame, tables: Tables) -> DataFrame:
     """The transactions whose bank serial no approved claim cites."""
-    return drop_matching(txns, _approved_claim_lines(tables), "bank_seq_no")
+    return drop_matching(txns, _approved_claim_lines(tables), "bank_seq_no", join=salted_lookup)
+
+
+def with_lowest_claim(txns: DataFrame, tables: Tables) -> DataFrame:
+    """Add `claim_id`: the lowest approved claim that cites the transaction's bank serial, or null."""
+    lowest = _approved_claim_lines(tables).groupBy("bank_seq_no").agg(F.min("claim_id").alias("claim_id"))
+    return salted_lookup(txns, lowest, "bank_seq_no")
 
 
 def open_deposits(txns: DataFrame, tables: Tables, settings: Settings) -> DataFrame:

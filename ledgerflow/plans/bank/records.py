@@ -11,7 +11,7 @@ from ledgerflow.config import Settings
 from ledgerflow.functions.clock import second_text
 from ledgerflow.functions.rules import decode, first_match
 from ledgerflow.functions.text import form_field, is_blank, or_empty
-from ledgerflow.operators.joins import lookup
+from ledgerflow.operators.joins import salted_lookup
 from ledgerflow.operators.senders import FORM_FIELD
 from ledgerflow.operators.sizing import spread
 from ledgerflow.plans.bank.gates import deposits
@@ -117,7 +117,7 @@ def _with_parties(txns: DataFrame, tables: Tables, settings: Settings) -> DataFr
     with_org = with_master(
         txns, tables, "org", org_exists=F.lit(True), org_code=F.col("code"), org_name=local_name(settings.locale_id)
     )
-    return lookup(with_org, tables["payer"], "payer_id")
+    return salted_lookup(with_org, tables["payer"], "payer_id")
 
 
 def _record_fields(settings: Settings) -> list[Column]:

@@ -16,7 +16,7 @@ from ledgerflow.functions.clock import midnight
 from ledgerflow.functions.money import difference, or_zero, plain_amount, total, within
 from ledgerflow.functions.rules import any_of, first_match, holds
 from ledgerflow.functions.text import non_blank
-from ledgerflow.operators.joins import lookup, mark_matching
+from ledgerflow.operators.joins import lookup, mark_matching, salted_lookup
 from ledgerflow.operators.ranking import first_values
 from ledgerflow.plans.claims.bank_info import COUNTERPARTY
 from ledgerflow.plans.codes import APPROVED, IN_REVIEW
@@ -43,7 +43,7 @@ def batch_token() -> Column:
 def with_early_flag(cited: DataFrame, tables: Tables, settings: Settings) -> DataFrame:
     """Add `early`: whether the row's bank serial is on a transaction from before the cutoff."""
     early = tables["bank_txn"].filter(F.col("txn_ts") < midnight(settings.claim_cutoff))
-    return mark_matching(cited, early, "bank_seq_no", "early")
+    return mark_matching(cited, early, "bank_seq_no", "early", join=salted_lookup)
 
 
 def screen_claims(claims: DataFrame, tables: Tables, settings: Settings) -> DataFrame:

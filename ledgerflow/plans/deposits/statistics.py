@@ -9,7 +9,7 @@ from ledgerflow.functions.clock import month_of
 from ledgerflow.functions.money import AMOUNT
 from ledgerflow.functions.rules import decode
 from ledgerflow.functions.text import non_blank
-from ledgerflow.operators.joins import lookup
+from ledgerflow.operators.joins import lookup, salted_lookup
 from ledgerflow.operators.medians import lower_median
 from ledgerflow.operators.ranking import top_per_group
 from ledgerflow.plans.bank.gates import deposits
@@ -66,7 +66,7 @@ def outliers(tables: Tables, min_deposits: int = 20, deviations: int = 10) -> Da
     distances = centred.withColumn("distance", F.abs(excess).cast(AMOUNT))
     norms = lower_median(distances, [*payer, "median_amount"], "distance").filter("median > 0")
     return (
-        lookup(known, norms, payer, "inner", null_safe=True)
+        salted_lookup(known, norms, payer, "inner", null_safe=True)
         .filter(excess > F.col("median") * deviations)
         .withColumnsRenamed({"median": "deviation", "group_rows": "deposits"})
         .select("txn_id", "payer_id", "credit_amount", "median_amount", "deviation", "deposits")

@@ -9,8 +9,8 @@ from ledgerflow.functions.money import or_zero
 from ledgerflow.functions.rules import first_match
 from ledgerflow.functions.text import folded_name, is_blank, non_blank, or_empty, trimmed
 from ledgerflow.operators.components import linked_groups
-from ledgerflow.operators.joins import drop_matching, keep_matching, lookup
-from ledgerflow.operators.similarity import close_pairs
+from ledgerflow.operators.joins import drop_matching, keep_matching, lookup, salted_lookup
+from ledgerflow.operators.similarity import nearest_texts
 from ledgerflow.plans.bank.gates import deposits
 from ledgerflow.sources.files import materialize
 from ledgerflow.sources.tables import Tables
@@ -24,7 +24,7 @@ def master_check(tables: Tables) -> DataFrame:
         .groupBy("name")
         .agg(F.count("*").alias("namesakes"), F.min("payer_id").alias("name_payer_id"))
     )
-    named = lookup(deposits(tables).withColumn("name", trimmed("cp_name")), namesakes, "name")
+    named = salted_lookup(deposits(tables).withColumn("name", trimmed("cp_name")), namesakes, "name")
     finding = first_match(
         (is_blank("name"), "no_name"),
         (F.isnull("namesakes"), "not_in_master"),
@@ -32,7 +32,7 @@ def master_check(tables: Tables) -> DataFrame:
         (F.isnull("recorded_name"), "payer_missing"),
         default="other_payer",
     )
-    return lookup(named, payers.withColumnRenamed("name", "recorded_name"), "payer_id").select(
+    return salted_lookup(named, payers.withColumnRenamed("name", "recorded_name"), "payer_id").select(
         "txn_id", or_zero("namesakes").alias("namesakes"), "name_payer_id", finding.alias("finding")
     )
 
@@ -50,14 +50,9 @@ def nearest_payers(names: DataFrame, payers: DataFrame) -> DataFrame:
     )
     spellings = materialize(lookup(spellings.withColumn("name", folded_name("cp_name")), customers, "name"))
     misspelt = spellings.filter(F.isnull("payer_id")).drop("payer_id")
-    pairs = close_pairs(misspelt.select("name").distinct(), customers.select("name"))
-    nearest = (
-        lookup(pairs, customers.withColumnRenamed("name", "known"), "known")
-        .groupBy(F.col("sought").alias("name"))
-        .agg(F.min(F.struct("distance", "payer_id")).alias("nearest"))
-    )
+    nearest = nearest_texts(misspelt.select("name").distinct(), customers).toDF("name", "distance", "payer_id")
     exact = spellings.filter(F.isnotnull("payer_id")).selectExpr("cp_name", "payer_id", "0 AS distance")
-    return exact.unionByName(lookup(misspelt, nearest, "name", "inner").select("cp_name", "nearest.*"))
+    return exact.unionByName(lookup(misspelt, nearest, "name", "inner").drop("name"))
 
 
 def likely_payers(tables: Tables) -> DataFrame:

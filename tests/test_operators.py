@@ -17,7 +17,7 @@ from ledgerflow.operators.joins import drop_matching, keep_matching, lookup, mar
 from ledgerflow.operators.keywords import MAX_COMPILED_KEYWORDS, Keywords
 from ledgerflow.operators.medians import lower_median
 from ledgerflow.operators.ranking import number_within
-from ledgerflow.operators.similarity import close_pairs
+from ledgerflow.operators.similarity import candidate_pairs, nearest_texts
 from ledgerflow.operators.versions import version_history
 from tests.brute_force import edit_distance, groups_by_token
 from tests.odd_tables import KEYWORDS, MEMOS
@@ -142,7 +142,7 @@ def test_versions_do_not_depend_on_where_the_history_is_cut(spark, stretch):
 
 
 @pytest.mark.parametrize("comparisons_per_text", [200, 4])
-def test_every_close_pair_is_found_among_names_with_a_common_ending(spark, comparisons_per_text):
+def test_the_nearest_name_is_found_among_names_with_a_common_ending(spark, comparisons_per_text):
     dice = random.Random(6)
 
     def misspell(name):
@@ -153,18 +153,36 @@ def test_every_close_pair_is_found_among_names_with_a_common_ending(spark, compa
 
     known = {"".join(dice.choices("abc", k=dice.randrange(5))) + dice.choice(["", "商贸有限公司"]) for _ in range(200)}
     sought = {misspell(name) for name in sorted(known)}
-    columns = (spark.createDataFrame(list(names), "string") for names in (sought, known))
-    pairs = close_pairs(*columns, comparisons_per_text)
-    distances = ((a, b, edit_distance(a, b)) for a in sought for b in known)
-    assert tuples(pairs) == Counter(pair for pair in distances if pair[2] <= 2)
+    assert_nearest(spark, sought, known, comparisons_per_text)
+
+
+def texts_of(spark, sought, known):
+    ranked = [(text, rank) for rank, text in enumerate(known)]
+    return spark.createDataFrame(list(sought), "string"), spark.createDataFrame(ranked, "text string, rank bigint")
+
+
+def assert_nearest(spark, sought, known, *limit):
+    nearest = ((a, *min((edit_distance(a, b), rank) for rank, b in enumerate(known))) for a in sought)
+    found = nearest_texts(*texts_of(spark, sought, known), *limit)
+    assert tuples(found) == Counter(row for row in nearest if row[1] <= 2)
+
+
+def test_short_names_need_few_comparisons_each_however_many_are_close(spark):
+    dice = random.Random(7)
+
+    def names(count):
+        """Made-up names of one of five surnames and two of 300 characters."""
+        given = (chr(0x4E00 + dice.randrange(300)) + chr(0x4E00 + dice.randrange(300)) for _ in range(count))
+        return sorted({dice.choice("王李张刘陈") + name for name in given})
+
+    assert_nearest(spark, names(250), names(250))
+    assert candidate_pairs(*texts_of(spark, names(2_000), names(2_000))).count() < 12 * 2_000
 
 
 def test_long_texts_are_compared_in_full(spark):
     stem = "holding company " * 200
-    known = spark.createDataFrame([f"{stem}{number:03d}{stem}" for number in range(0, 999, 111)], "string")
-    sought = spark.createDataFrame([f"{stem}222{stem}x", f"{stem}222{stem}xyz", f"{stem}5555{stem}"], "string")
-    pairs = close_pairs(sought, known, comparisons_per_text=2).collect()
-    assert sorted((row.sought.replace(stem, ""), row.known.replace(stem, ""), row.distance) for row in pairs) == [
-        ("222x", "222", 1),
-        ("5555", "555", 1),
-    ]
+    known = [f"{stem}{number:03d}{stem}" for number in range(0, 999, 111)]
+    sought = [f"{stem}222{stem}x", f"{stem}222{stem}xyz", f"{stem}5555{stem}"]
+    found = nearest_texts(*texts_of(spark, sought, known), comparisons_per_text=2).collect()
+    shortened = sorted((row.sought.replace(stem, ""), row.rank, row.distance) for row in found)
+    assert shortened == [("222x", 2, 1), ("5555", 5, 1)]

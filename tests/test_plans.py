@@ -5,14 +5,14 @@ import re
 import pytest
 
 from ledgerflow import SAMPLE_SETTINGS, TableFolder
-from ledgerflow.operators.joins import drop_matching, lookup
+from ledgerflow.operators.joins import drop_matching, lookup, salted_lookup
 from ledgerflow.operators.sizing import broadcast_if_small
 from ledgerflow.plans.bank import queries as bank
 from ledgerflow.plans.bank.records import signed_requests
 from ledgerflow.plans.calls.queries import logged_request_audit
 from ledgerflow.plans.claims.queries import claim_batch_balance
 from ledgerflow.plans.deposits.queries import top_unclaimed_deposits
-from tests.support import plan_of, session_conf
+from tests.support import assert_same_rows, plan_of, session_conf
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
 TINY_PARTITIONS = {
@@ -32,6 +32,17 @@ def test_a_hot_key_is_split_between_two_aggregations_by_that_key(spark, join):
         assert "skew=true" in plan_of(joined)
 
 
+@pytest.mark.parametrize("hot", ["0", "NULL"])
+def test_salting_splits_a_hot_key_without_adaptive_execution(spark, hot):
+    rows = spark.range(0, 9_000, 1, 16).selectExpr(f"IF(id % 3 = 0, {hot}, id) AS key", "id AS salt")
+    table = spark.range(0, 9_000, 2).selectExpr("int(id) AS key", "-id AS value")
+    with session_conf(spark, NO_BROADCAST | {"spark.sql.shuffle.partitions": 32, "spark.sql.adaptive.enabled": False}):
+        joined = salted_lookup(rows, table, "key")
+        sizes = joined.selectExpr("spark_partition_id() AS task", "value").groupBy("task").count().collect()
+        assert max(row["count"] for row in sizes) < 1_000
+        assert_same_rows(joined, lookup(rows, table, "key"))
+
+
 def test_only_a_table_of_checked_size_is_broadcast(spark, sample_dir):
     tables = TableFolder(spark, sample_dir)
     with session_conf(spark, NO_BROADCAST):
