@@ -34,6 +34,18 @@ def _with_exact_numbers(body: Column) -> Column:
     return F.when(body.rlike(_MAY_HAVE_FRACTION), quoted).otherwise(body)
 
 
+def compact_json_at(body: ColumnOrName, path: str) -> Column:
+    """The JSON at the path without white space, with keys in their stored order and numbers as written.
+
+    Spark would turn 1.50 into 1.5, so numbers pass through it as strings. These are marked with the body's own
+    digest, which no string in the body can hold.
+    """
+    opening, closing = F.concat(F.lit('"<'), F.md5(body)), F.concat(F.md5(body), F.lit('>"'))
+    quoted = F.concat(F.lit("$1"), opening, F.lit("$2 "), closing)
+    compact = F.get_json_object(F.regexp_replace(body, F.lit(_UP_TO_NEXT_NUMBER + _NUMBER), quoted), path)
+    return F.replace(F.replace(compact, opening), F.concat(F.lit(" "), closing))
+
+
 def has_key(document: Column, path: str) -> Column:
     """True when the path exists, even if its value is null."""
     return F.try_variant_get(document, path, "variant").isNotNull()

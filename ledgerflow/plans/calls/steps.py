@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.json_bodies import has_key, has_object, list_at, read_object, text_at
+from ledgerflow.functions.json_bodies import compact_json_at, has_key, has_object, list_at, read_object, text_at
 from ledgerflow.functions.money import or_zero
 from ledgerflow.functions.rules import first_match, holds
 from ledgerflow.plans.calls.history import call_order
@@ -85,5 +85,5 @@ def _error_text(reply: Column) -> Column:
     return F.coalesce(
         F.when(F.size(errors) > 0, F.array_join(errors, "; ")),
         text_at(reply, f"{_STATUS}.Message"),
-        F.get_json_object("response", _STATUS),
+        compact_json_at("response", _STATUS),
     )

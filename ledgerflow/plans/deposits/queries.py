@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow import SAMPLE_SETTINGS, Settings, TableFolder
-from ledgerflow.plans.deposits import claiming, statistics, trace
+from ledgerflow.plans.deposits import claiming, month_end, statistics, trace
 
 
 def deposit_claim_coverage(spark: SparkSession, data_dir: str, settings: Settings = SAMPLE_SETTINGS) -> DataFrame:
@@ -51,3 +51,8 @@ def deposit_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def unusual_deposits(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the deposits that are far larger than is usual for their payer."""
     return statistics.outliers(TableFolder(spark, data_dir))
+
+
+def monthly_bank_to_book(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set each month's deposits against the receipts booked, and carry the unbooked balance forward."""
+    return month_end.bank_to_book(TableFolder(spark, data_dir))

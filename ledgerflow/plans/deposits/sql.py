@@ -119,3 +119,27 @@ FROM centred
 WHERE deposits >= 20
 QUALIFY deviation > 0 AND credit_amount - median_amount > 10 * deviation
 """
+
+MONTHLY_BANK_TO_BOOK = f"""
+WITH counted AS (
+    SELECT * FROM bank_txn WHERE credit_amount > 0
+    QUALIFY NOT {filled("bank_seq_no")} OR txn_id = min(txn_id) OVER (PARTITION BY bank_seq_no)
+), moves AS (
+    SELECT org_id, currency, date_trunc('month', txn_ts)::DATE AS month, credit_amount AS deposited FROM counted
+    UNION ALL BY NAME
+    SELECT d.org_id, d.currency, date_trunc('month', receipt_date)::DATE AS month,
+           if(d.txn_id IS NULL, 0, r.amount) AS booked, if(d.txn_id IS NULL, r.amount, 0) AS unmatched
+    FROM ({LINEAGE}) r
+    LEFT JOIN ({FIRST_LINES}) l ON l.claim_id = r.src_id
+    LEFT JOIN (SELECT * FROM counted WHERE {filled("bank_seq_no")}) d ON d.bank_seq_no = l.bank_seq_no
+), months AS (
+    SELECT org_id, currency, month, count(deposited) AS deposits, coalesce(sum(deposited), 0) AS deposited,
+           coalesce(sum(booked), 0) AS booked, coalesce(sum(unmatched), 0) AS unmatched
+    FROM moves GROUP BY ALL
+)
+SELECT *, closing - deposited + booked AS opening
+FROM (
+    SELECT *, sum(deposited - booked) OVER (PARTITION BY org_id, currency ORDER BY month NULLS FIRST) AS closing
+    FROM months
+)
+"""

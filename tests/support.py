@@ -148,6 +148,11 @@ def claim_save(event_id, run_id, claim_id, share, of=100, serial="S1", **other):
     return {**event, **claim(claim_id, share, of), "saved_lines": [claim_line(claim_id, serial)], **other}
 
 
+def booking(line_id, receipt_id, claim_id, amount=100, **other):
+    row = {"line_id": line_id, "receipt_id": receipt_id, "section": "source", "src_type": "CLAIM"}
+    return {**row, "src_id": claim_id, "amount": money(amount), **other}
+
+
 def call(log_id, log_key, response, channel="collection", **other):
     row = {"log_id": log_id, "channel": channel, "log_key": log_key, "response": response}
     return {**row, "http_status": 200, "created_ts": JULY, **other}
