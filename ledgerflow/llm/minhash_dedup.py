@@ -5,11 +5,13 @@ each pair of a left and a right half is the key of one table (Christiani, "Fast
 frameworks", SISAP 2019). By default 72 minhashes do for 144 tables, in place of 864.
 
 Texts that share a key are candidates. Listing them all would be quadratic in a large bucket, so they are settled
-in two rounds, which together give the same groups as confirming every candidate:
+in two rounds, which together lose no link that confirming every candidate would find:
 
 1. Each text is compared with one leader per bucket. That joins a group of copies with linear work.
 2. Two texts of different groups can only have shingles in common that occur in more than one group. Counting
-   these bounds their similarity, which rules out texts that merely share a passage. The rest are compared.
+   these bounds their similarity, which rules out texts that merely share a passage. The rest are gathered in
+   blocks of bounded size. Blocks that share a bucket are compared by a matrix product, which returns a link for
+   each group that it merges and never a list of pairs.
 """
 
 from __future__ import annotations
@@ -26,15 +28,21 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.llm import batches
 from ledgerflow.llm.batches import bounds_of, lists_of, over_texts, scramble, split_words, struct_of, window_hashes
 from ledgerflow.llm.bloom import BloomFilter
 from ledgerflow.llm.frames import annotate, text_key, with_kept, with_lowest_ids
 from ledgerflow.operators import unused_name
-from ledgerflow.operators.components import connected_components
-from ledgerflow.operators.joins import salted_lookup
+from ledgerflow.operators.components import connected_components, merge_roots
+from ledgerflow.operators.joins import lookup, salted_lookup
 from ledgerflow.operators.sizing import spread
 from ledgerflow.sources.files import materialize
 
+BLOCK_SHINGLES = 1 << 19
+# A text counts as at least so many shingles, which also bounds the number of texts in a block.
+LEAST_WEIGHT = 512
+MATRIX_COLUMNS = 2_048
+
 
 @dataclass(frozen=True)
 class Banding:
@@ -69,7 +77,8 @@ def group_near_duplicates(
     sets = _full_sets(keyed, texts, stars, shingle_words)
 
     components = connected_components(_confirm(stars, sets, least))
-    more_links = _confirm(_open_pairs(followers, components, sets, least), sets, least)
+    tiles = _tiles(*_unsettled(followers, components, sets, least)).groupBy("tile")
+    more_links = materialize(tiles.applyInArrow(lambda tile: _merge_tile(tile, least), "a bigint, b bigint"))
     if not more_links.isEmpty():
         components = connected_components(components.union(more_links))
 
@@ -173,30 +182,67 @@ def _confirm(pairs: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
     return materialize(pairs.filter(_similar(common, F.size("set_a") + F.size("set_b"), least)).select("a", "b"))
 
 
-def _open_pairs(followers: DataFrame, components: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
-    """The pairs of followers of one bucket that are in different components and could still be similar enough."""
-    members = followers.drop("leader").join(components, "node", "left")
-    members = materialize(members.withColumn("component", F.coalesce("component", "node")))
-    unsettled = _in_several_components(members, "bucket").select("node", "component").distinct()
-    shingles = materialize(sets.join(unsettled, "node")).select(
-        "node", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
-    )
-    reach = _in_several_components(shingles, "shingle").groupBy("node", "size").agg(F.count("*").alias("reach"))
-    reach = reach.filter(_similar(F.col("reach"), F.col("size") + F.col("reach"), least))
-    members = materialize(members.join(reach, "node"))
-
-    # Every open pair has an end outside its bucket's largest component, so that one is never paired with itself.
-    parts = members.groupBy("bucket", "component").agg(F.count("*").alias("members"), F.min("size").alias("size"))
-    largest = F.max(F.struct("members", "component"))["component"]
-    buckets = parts.groupBy("bucket").agg(largest.alias("largest"), F.min("size").alias("least_size"))
-    members = salted_lookup(members, buckets, "bucket", "inner")
-    members = materialize(members.filter(_similar(F.col("reach"), F.col("size") + F.col("least_size"), least)))
-    others = members.filter("component <> largest").select("bucket", F.struct("*").alias("other"))
-    pairs = salted_lookup(members, others, "bucket", "inner").filter(
-        F.expr("component = largest OR component < other.component")
-        & _similar(F.least("reach", "other.reach"), F.col("size") + F.col("other.size"), least)
-    )
-    return materialize(pairs.select(F.least("node", "other.node"), F.greatest("node", "other.node")).toDF("a", "b").distinct())
+def _unsettled(
+    followers: DataFrame, components: DataFrame, sets: DataFrame, least: Fraction
+) -> tuple[DataFrame, DataFrame]:
+    """The followers in buckets with several components, and the texts among them that could still link two."""
+    members = followers.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    members = materialize(_in_several_components(materialize(members), "bucket"))
+    texts = materialize(sets.join(members.groupBy("node", "component").agg(F.min("leader").alias("leader")), "node"))
+    shingles = texts.select("node", "component", F.explode("shingles").alias("shingle"))
+    reach = _in_several_components(shingles, "shingle").groupBy("node").agg(F.count("*").alias("reach"))
+    could_link = _similar(F.col("reach"), F.size("shingles") + F.col("reach"), least)
+    return members, materialize(texts.join(reach, "node").filter(could_link))
+
+
+def _tiles(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each text once for every `tile`, or pair of blocks, that it takes part in.
+
+    Texts with the same lowest leader are mostly in the same buckets and form a cell, which is hashed into blocks.
+    A component that fills a block is a cell by itself, with a negative number, and is never compared with itself.
+    """
+    weight = F.sum(F.greatest(F.size("shingles"), F.lit(LEAST_WEIGHT)))
+    large = texts.groupBy("component").agg((weight > BLOCK_SHINGLES).alias("large")).filter("large")
+    cell = F.when(F.col("large"), F.bitwise_not("component")).otherwise(F.col("leader")).alias("cell")
+    texts = materialize(salted_lookup(texts, large, "component").select("node", "component", "shingles", cell))
+    cells = texts.groupBy("cell").agg(F.ceil(weight / BLOCK_SHINGLES).alias("blocks"))
+
+    present = members.join(texts.select("node", "cell"), "node").select("bucket", "cell").distinct()
+    partners = lookup(present, present.toDF("bucket", "partner"), "bucket", "inner").drop("bucket")
+    partners = lookup(partners.filter("cell <> partner OR cell >= 0").distinct(), cells, "cell")
+    partners = materialize(lookup(partners, cells.toDF("partner", "partner_blocks"), "partner"))
+    tiles = salted_lookup(texts, partners, "cell").selectExpr("*", "explode(sequence(0, partner_blocks - 1)) AS other")
+    blocks = F.array(F.array("cell", F.pmod(F.xxhash64("node"), "blocks")), F.array("partner", "other"))
+    return tiles.select(F.flatten(F.sort_array(blocks)).alias("tile"), "component", "shingles")
+
+
+def _merge_tile(tile: pa.Table, least: Fraction) -> pa.Table:
+    """Link the components of a tile that have texts whose full sets are similar enough."""
+    names, component = np.unique(tile["component"].to_numpy(), return_inverse=True)
+    sets = tile["shingles"].combine_chunks()
+    sizes = pc.list_value_length(sets).to_numpy().astype(np.int64)
+    # Every open pair has an end outside the tile's largest component.
+    others = np.flatnonzero(component != np.bincount(component).argmax())
+    common = _common_shingles(sets.flatten().to_numpy(), batches.owners(bounds_of(sizes)), component, others)
+    a, b = np.nonzero(common * (least.numerator + least.denominator) >= (sizes[others, None] + sizes) * least.numerator)
+    merged = names[merge_roots(np.arange(len(names)), component[others[a]], component[b])]
+    return pa.table({"a": names, "b": merged}).filter(pa.array(merged != names))
+
+
+def _common_shingles(shingles: np.ndarray, text: np.ndarray, component: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """How many shingles each of the texts `rows` has in common with each text of another component."""
+    order = np.argsort(shingles)
+    _, starts, uses = np.unique(shingles[order], return_index=True, return_counts=True)
+    holders = component[text[order]]
+    mixed = np.minimum.reduceat(holders, starts) < np.maximum.reduceat(holders, starts)
+    text, bounds = text[order][np.repeat(mixed, uses)], bounds_of(uses[mixed])
+    common = np.zeros((len(rows), len(component)))
+    for first in range(0, len(bounds) - 1, MATRIX_COLUMNS):
+        columns = bounds[first : first + MATRIX_COLUMNS + 1]
+        has = np.zeros((len(component), len(columns) - 1), np.float32)
+        has[text[columns[0] : columns[-1]], batches.owners(columns)] = 1
+        common += has[rows] @ has.T
+    return common
 
 
 def _in_several_components(rows: DataFrame, key: str) -> DataFrame:

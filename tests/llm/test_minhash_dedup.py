@@ -11,7 +11,7 @@ from ledgerflow.llm import queries
 from ledgerflow.llm.batches import scramble
 from ledgerflow.llm.minhash_dedup import Banding, drop_near_duplicates, group_near_duplicates, half_keys
 from tests.llm.corpus import assert_untouched, doc, documents, odd_documents, prose, with_clashing_columns, words_of
-from tests.support import as_dicts, assert_same_rows, table_rows
+from tests.support import as_dicts, assert_same_rows, session_conf, table_rows
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 RESULT = ("doc_id", "n_shingles", "component_id", "kept")
@@ -56,7 +56,8 @@ def planted_texts():
 
 
 @pytest.mark.parametrize("banding", [Banding(), Banding(halves=1, rows=0)], ids=["default", "one_bucket_for_all"])
-def test_planted_and_odd_rows_agree_with_all_pairs(spark, banding):
+def test_planted_and_odd_rows_agree_with_all_pairs(spark, monkeypatch, banding):
+    monkeypatch.setattr("ledgerflow.llm.minhash_dedup.BLOCK_SHINGLES", 8_000)
     rows = [doc(number, text) for number, text in enumerate(planted_texts())] + odd_documents()
     rows += [doc(None, rows[0]["text"]), doc(5_000, None), doc(5_001, "")]
     clashing = ("text_key", "node", "fields", "fields_key")
@@ -66,6 +67,12 @@ def test_planted_and_odd_rows_agree_with_all_pairs(spark, banding):
     assert_untouched(found, *clashing)
 
 
+def test_a_crowd_of_texts_about_the_threshold_agrees_with_all_pairs_when_joins_are_salted(spark):
+    rows = [doc(number, edited(prose("crowd", 150), 2 + number % 3, number)) for number in range(600)]
+    with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert_same_rows(group_near_duplicates(documents(spark, rows), 4).select(*RESULT), brute_force(rows, 4))
+
+
 def test_the_query_agrees_with_all_pairs(spark, data_root):
     folder = str(data_root / "sf0.001")
     assert_same_rows(queries.near_duplicate_groups(spark, folder), brute_force(table_rows(folder, "documents"), 4))
