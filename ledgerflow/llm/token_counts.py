@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.batches import chunks, fingerprints, over_texts, sums
-from ledgerflow.llm.vocabulary import MAX_CACHED_BYTES, SharedEncoder
+from ledgerflow.llm.vocabulary import SharedEncoder
 from ledgerflow.operators.sizing import spread
 
 SAMPLE_TASKS = 4
+MAX_LISTED_BYTES = 64
 CHUNK_BYTES = 2 << 20
 
 
@@ -87,7 +88,7 @@ def _most_frequent(encoder: SharedEncoder, entries: int, batches: Iterator[pa.Re
     for batch in batches:
         for parts in map(encoder.get().split, chunks(batch["text"], CHUNK_BYTES)):
             counted = zip(parts.distinct.to_pylist(), np.bincount(parts.codes).tolist())
-            uses.update({part: count for part, count in counted if count > 1 and len(part) <= MAX_CACHED_BYTES})
+            uses.update({part: count for part, count in counted if count > 1 and len(part) <= MAX_LISTED_BYTES})
             uses = Counter(dict(uses.most_common(entries)))
     top = pa.array(list(uses), pa.large_binary())
     lengths = encoder.get().lengths(top)

@@ -8,8 +8,8 @@ from __future__ import annotations
 
 import os
 import string
-from collections.abc import Sequence
-from itertools import chain, islice, pairwise
+from collections.abc import Iterable, Sequence
+from itertools import batched, chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -17,15 +17,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
+import xxhash
 from pyspark.sql import SparkSession
 
-from ledgerflow.llm.batches import Words, bounds_of, cut_bytes, raw_bytes
+from ledgerflow.llm.batches import Words, bounds_of, cut_bytes, places, raw_bytes
 
-CACHE_ENTRIES = 600_000
-MAX_CACHED_BYTES = 64
-PARTS_PER_CALL = 512
+# With 16-bit ids an entry takes 32 bytes, so a worker's cache takes 64 MiB. Longer pre-tokens are not cached.
+CACHE_ENTRIES = 1 << 21
+CACHED_IDS = 11
+PARTS_PER_CALL = 256
 # Texts are cut only before these bytes. More cuts would give more lookups and hardly more hits.
-CUT_BEFORE = list(b" \n.,")
+CUT_BEFORE = list(f" \n{string.punctuation}".encode())
 # A tokenizer that encodes one of these differently in parts than whole is always given whole texts.
 PROBES = ("It's one. Two,three  4.5\n\n six\t\r\nÉté   ﬁ①▁x <s> é. 中文, ", " a", "\n", " ", "a.b.. c")
 
@@ -54,17 +56,16 @@ class SharedEncoder:
 
 
 class Encoder:
-    """Splits texts into pre-tokens and encodes these through a bounded cache."""
+    """Splits texts into pre-tokens and encodes these through a direct-mapped cache, keyed by a 128-bit hash."""
 
     def __init__(self, model: SentencePieceModel | JsonModel, cache_entries: int = CACHE_ENTRIES) -> None:
         self.id_type = np.dtype("<u2" if model.size <= 1 << 16 else "<u4")
         self._model = model
-        self._cache_entries = cache_entries
-        self._cache: dict[bytes, bytes] = {}
+        self._cache = np.zeros(cache_entries, [("check", "u8"), ("length", "u2"), ("ids", self.id_type, CACHED_IDS)])
         self._cuts = model.safe_cuts().ravel()
         ids, bounds = self.encode(pa.array(PROBES, pa.large_string()))
         if [ids[start:end].tolist() for start, end in pairwise(bounds)] != model.encode_whole(PROBES):
-            self._cuts, self._cache = None, {}
+            self._cuts, self._cache = None, np.zeros_like(self._cache)
 
     def split(self, texts: pa.Array) -> Words:
         """The pre-tokens of the texts."""
@@ -79,20 +80,21 @@ class Encoder:
 
     def packed_ids(self, pre_tokens: pa.Array) -> pa.Array:
         """The ids of each pre-token, as the bytes of an array of `id_type`."""
-        keys = pre_tokens.to_numpy(zero_copy_only=False).tolist()
-        found = list(map(self._cache.get, keys))
-        missing = [index for index, ids in enumerate(found) if ids is None]
-        for start in range(0, len(missing), PARTS_PER_CALL):
-            indexes = missing[start : start + PARTS_PER_CALL]
-            for index, ids in zip(indexes, self._encode_anew([keys[index].decode() for index in indexes])):
-                found[index] = ids
-                if len(keys[index]) <= MAX_CACHED_BYTES:
-                    self._cache[keys[index]] = ids
-        if len(self._cache) > self._cache_entries:
-            # Frequent pre-tokens arrive early, so the latest entries are the ones least likely to be needed.
-            for key in list(islice(self._cache, self._cache_entries * 3 // 4, None)):
-                del self._cache[key]
-        return pa.array(found, pa.large_binary())
+        digests = b"".join(map(xxhash.xxh3_128_digest, pre_tokens.to_numpy(zero_copy_only=False)))
+        slots, checks = np.frombuffer(digests, np.uint64).reshape(-1, 2).T
+        slots = (slots % len(self._cache)).astype(np.intp)
+        entries = self._cache.take(slots)
+        hit, columns = entries["check"] == checks, np.arange(CACHED_IDS)
+        known = entries["ids"][columns < (entries["length"] * hit)[:, None]]
+
+        ids, lengths = self._encode_anew(pre_tokens.filter(pa.array(~hit)))
+        new = np.zeros(len(lengths), self._cache.dtype)
+        new["check"], new["length"] = checks[~hit], lengths
+        new["ids"][columns < lengths[:, None]] = ids[places(bounds_of(lengths)) < CACHED_IDS]
+        self._cache.put(slots[~hit][lengths <= CACHED_IDS], new.compress(lengths <= CACHED_IDS))
+
+        packed = cut_bytes(np.concatenate([known, ids]), bounds_of(np.concatenate([entries["length"][hit], lengths])))
+        return packed.take(np.where(hit, np.cumsum(hit), hit.sum() + np.cumsum(~hit)) - 1)
 
     def lengths(self, pre_tokens: pa.Array) -> np.ndarray:
         """The number of ids of each pre-token."""
@@ -104,9 +106,13 @@ class Encoder:
         data, bounds = raw_bytes(self.packed_ids(parts.distinct).take(parts.codes))
         return data.view(self.id_type), bounds[parts.bounds] // self.id_type.itemsize
 
-    def _encode_anew(self, parts: list[str]) -> np.ndarray:
-        ids, bounds = _flat(self._model.encode_whole(parts)) if self._cuts is None else self._model.encode_parts(parts)
-        return cut_bytes(ids.astype(self.id_type), bounds).to_numpy(zero_copy_only=False)
+    def _encode_anew(self, pre_tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the pre-tokens in turn, and how many each has."""
+        groups = batched(pre_tokens.cast(pa.large_string()).to_numpy(zero_copy_only=False), PARTS_PER_CALL)
+        whole = self._cuts is None
+        encoded = map(_flat, map(self._model.encode_whole, groups)) if whole else map(self._model.encode_parts, groups)
+        ids, lengths = map(np.concatenate, zip(_flat([]), *encoded))
+        return ids.astype(self.id_type), lengths
 
 
 class SentencePieceModel:
@@ -120,10 +126,7 @@ class SentencePieceModel:
         """A cut is safe between two bytes that follow each other in no piece of the vocabulary."""
         cuts = np.zeros((256, 256), bool)
         cuts[:, CUT_BEFORE] = cuts[ord("\n"), :] = True
-        pieces = (self._processor.id_to_piece(index).replace("▁", " ").encode() for index in range(self.size))
-        for before, after in {pair for piece in pieces for pair in pairwise(piece)}:
-            cuts[before, after] = False
-        return cuts
+        return _outside(cuts, (self._processor.id_to_piece(index).replace("▁", " ") for index in range(self.size)))
 
     def prepare(self, texts: pa.Array) -> pa.Array:
         """The library reads its space marker as a space, and puts a space before a text that is not empty."""
@@ -163,7 +166,7 @@ class JsonModel:
         plain, spaced = self.encode_whole(["a b", " a \n b\n"])
         if plain == spaced:
             cuts[:, list(b" \n")] = True
-        return cuts
+        return _outside(cuts, (token.content for token in self._tokenizer.get_added_tokens_decoder().values()))
 
     def prepare(self, texts: pa.Array) -> pa.Array:
         return texts
@@ -177,12 +180,19 @@ class JsonModel:
             ids = np.array(self.encode_whole([separator.join([*parts, ""])])[0])
             ends = np.flatnonzero(ids == separator_id)
             if len(ends) == len(parts):
-                return np.delete(ids, ends), np.append(0, ends - np.arange(len(ends)))
+                return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
         return _flat(self.encode_whole(parts))
 
 
+def _outside(cuts: np.ndarray, tokens: Iterable[str]) -> np.ndarray:
+    """Rule out the cuts that could fall within one of the tokens."""
+    for before, after in {pair for token in tokens for pair in pairwise(token.encode())}:
+        cuts[before, after] = False
+    return cuts
+
+
 def _flat(encoded: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
-    return np.fromiter(chain.from_iterable(encoded), np.int64), bounds_of(np.fromiter(map(len, encoded), np.int64))
+    return np.fromiter(chain.from_iterable(encoded), np.int64), np.fromiter(map(len, encoded), np.int64)
 
 
 MODELS = {".model": SentencePieceModel, ".json": JsonModel}

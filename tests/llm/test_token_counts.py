@@ -14,7 +14,7 @@ from ledgerflow.llm.vocabulary import MODELS, Encoder, JsonModel, tokenizer_path
 from tests.llm.corpus import assert_untouched, documents, odd_documents, with_clashing_columns
 from tests.support import as_dicts, assert_same_rows, plan_of, table_rows
 
-FRAGMENTS = [*"aAéÉΣ中1 \n\r\t.,'▁\u00a0\u0301\x00😀", "  ", "the", "'s", "<|endoftext|>", "<|startoftext|>", "<s>"]
+FRAGMENTS = [*"aAéÉΣ中1 \n\r\t.,!<|);'▁\u00a0\u0301\x00😀", "  ", "the", "'s", "<|endoftext|>", "<|startoftext|>", "<s>"]
 
 
 def library_ids(name):
