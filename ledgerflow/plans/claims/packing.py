@@ -1,82 +1,154 @@
-"""Pack one block of claims, given as cents by claim id, into groups whose sums lie in a range."""
+"""Pack counted amounts, in cents, into as many groups as possible whose sums lie in a range.
+
+Every step has a fixed budget of effort and says whether that was enough to try everything, so a caller can tell
+"there are no more groups" from "no more were found".
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from functools import cache
-from itertools import chain
-from operator import itemgetter
+from collections import Counter, deque
+from random import Random
+
+import numpy as np
+
+SUBSET_CELLS = 2**16
+CANDIDATES = 2_048
+FRUITLESS_BRANCHES = 64
+FRUITLESS_SWAPS = 24
 
-# Up to this many claims, every packing is tried.
-SMALL_BATCH = 14
-# A search gives up after forming this many sums without a find, which is enough to exhaust 30 claims.
-MAX_FRUITLESS_STEPS = 2**16
+Group = tuple[int, ...]
 
 
-def pack(shares: dict[int, int], covering: range) -> list[Sequence[int]]:
-    """Disjoint groups of claim ids whose cents add up to a value in `covering`.
+def pack(free: Counter[int], covering: range, groups: Counter[Group]) -> tuple[Counter[Group], bool]:
+    """Add groups of `free` amounts to those given, then swap members between groups until that stops helping.
 
-    Large shares are placed first, which saves the small ones for making further groups add up. Where that
-    finds nothing, as with many equal amounts, the shares are tried in their given order.
+    Returns all groups, and whether it is proven that no packing has more.
     """
-    shares, groups = dict(shares), []
-    while len(shares) > SMALL_BATCH:
-        largest_first = dict(sorted(shares.items(), key=itemgetter(1), reverse=True))
-        found = _some_groups(largest_first, covering) or _some_groups(shares, covering)
-        if not found:
-            return groups
-        groups += found
-        for claim_id in chain(*found):
-            del shares[claim_id]
-    return groups + _most_groups(shares, covering)
-
-
-def _some_groups(shares: dict[int, int], covering: range) -> list[Sequence[int]]:
-    """Search for groups or, if there is enough for only one, for the claims to leave out of it."""
-    whole = sum(shares.values())
+    dice, best, opened, fruitless = Random(0), groups, Counter(), 0
+    worth = sum(max(amount, 0) * count for amount, count in (free + _members(groups)).items())
+    while covering[0] <= 0 or best.total() < worth // covering[0]:
+        pool, is_everything = free + _members(opened), opened == groups
+        found, is_exact = _fill(pool, covering, dice)
+        if found.total() >= opened.total():
+            groups, free = groups - opened + found, pool - _members(found)
+        best, fruitless = (groups, 0) if groups.total() > best.total() else (best, fruitless + 1)
+        if (is_exact and is_everything) or fruitless > min(FRUITLESS_SWAPS, 2 * groups.total()):
+            return best, is_exact and is_everything
+        wanted = min(2 ** dice.randint(2, 6), groups.total())
+        opened = Counter(dice.sample(list(groups), wanted, counts=groups.values()))
+    return best, True
+
+
+def _members(groups: Counter[Group]) -> Counter[int]:
+    members: Counter[int] = Counter()
+    for group, copies in groups.items():
+        for amount in group:
+            members[amount] += copies
+    return members
+
+
+def _fill(pool: Counter[int], covering: range, dice: Random) -> tuple[Counter[Group], bool]:
+    """Take the smallest groups first. An amount that covers alone is never better used in company."""
+    found = Counter({(amount,): count for amount, count in pool.items() if amount in covering})
+    pool = Counter({amount: count for amount, count in pool.items() if amount and amount not in covering})
+    is_first = True
+    while True:
+        candidates, are_all = _covering_groups(pool, covering, dice)
+        chosen, is_best = _choose(candidates, pool, covering[0]) if candidates else (Counter(), True)
+        found.update(chosen)
+        if are_all or not chosen:
+            return found, is_first and are_all and is_best
+        pool, is_first = pool - _members(chosen), False
+
+
+def _covering_groups(pool: Counter[int], covering: range, dice: Random) -> tuple[list[Group], bool]:
+    """If there is enough for only one group, it is easier to search for the amounts to leave out of it."""
+    whole = sum(amount * count for amount, count in pool.items())
+    if min(pool, default=0) <= 0 or whole >= 2 * covering[0]:
+        return _subsets_adding_to(covering, pool, dice)
     surplus = range(whole - covering[-1], whole - covering[0] + 1)
-    if surplus[-1] >= covering[0]:
-        return list(_subsets_adding_to(covering, shares))
-    spare = () if 0 in surplus else next(_subsets_adding_to(surplus, shares), shares)
-    group = [claim_id for claim_id in shares if claim_id not in spare]
-    return [group] if group else []
-
-
-def _subsets_adding_to(targets: range, shares: dict[int, int]) -> Iterator[tuple[int, ...]]:
-    """Disjoint subsets, by meeting in the middle: grow the sums of two halves until one from each adds up."""
-    ceiling = targets[-1] - sum(cents for cents in shares.values() if cents < 0)
-    halves: list[dict[int, tuple[int, ...]]] = [{0: ()}, {0: ()}]
-    fruitless_steps = 0
-    for claim_id, cents in shares.items():
-        growing, other = sorted(halves, key=len)
-        if fruitless_steps > MAX_FRUITLESS_STEPS:
-            return
-        room, rests = ceiling - cents, [target - cents for target in targets]
-        fitting = [so_far for so_far in growing if so_far <= room]
-        found = [growing[own] + other[rest - own] for rest in rests for own in fitting if rest - own in other]
-        if found:
-            subset = (*min(found, key=len), claim_id)
-            yield subset
-            taken, fruitless_steps = set(subset), 0
-            halves = [{so_far: ids for so_far, ids in half.items() if taken.isdisjoint(ids)} for half in halves]
-        else:
-            growing.update({own + cents: (*growing[own], claim_id) for own in fitting if own + cents not in growing})
-            fruitless_steps += len(fitting)
-
-
-def _most_groups(shares: dict[int, int], covering: range) -> list[Sequence[int]]:
-    """Try every packing, with sets of claims written as bit masks."""
-    sums = [0]
-    for cents in shares.values():
-        sums += [so_far + cents for so_far in sums]
-    covers = [mask for mask, reached in enumerate(sums) if mask and reached in covering]
-
-    @cache
-    def best(free: int) -> tuple[int, ...]:
-        if not free:
-            return ()
-        lowest = free & -free
-        taken = ((mask, *best(free ^ mask)) for mask in covers if mask & lowest and mask & free == mask)
-        return max([*taken, best(free ^ lowest)], key=len)
-
-    return [[claim_id for bit, claim_id in enumerate(shares) if mask >> bit & 1] for mask in best(len(sums) - 1)]
+    spare, are_all = ([()], True) if 0 in surplus else _subsets_adding_to(surplus, pool, dice)
+    return [tuple(sorted((pool - Counter(extra)).elements())) for extra in spare[:1]], are_all or bool(spare)
+
+
+def _subsets_adding_to(targets: range, pool: Counter[int], dice: Random) -> tuple[list[Group], bool]:
+    """Meet in the middle of two random halves. Unless all subsets can be listed, only the smallest found are."""
+    ceiling = min(targets[-1] - sum(amount * count for amount, count in pool.items() if amount < 0), 2**62)
+    amounts, found = [amount for amount in pool if amount <= ceiling], set()
+    for _ in range(3):
+        dice.shuffle(amounts)
+        (left, all_left), (right, all_right) = (_subsets(sorted(amounts[half::2]), pool, ceiling) for half in (0, 1))
+        are_all = all_left and all_right
+        for size in range(1, len(left) + len(right) - 1):
+            for own in range(max(size - len(right) + 1, 0), min(size + 1, len(left))):
+                (rows, sums), (other_rows, other_sums) = left[own], right[size - own]
+                first, end = (np.searchsorted(other_sums, edge - sums) for edge in (targets.start, targets.stop))
+                a, b, is_whole = _spans(first, end, CANDIDATES)
+                found.update(map(tuple, np.sort(np.hstack([rows[a], other_rows[b]])).tolist()))
+                are_all &= is_whole and len(found) <= CANDIDATES
+            if not are_all and any(len(group) <= size for group in found):
+                break
+        if are_all:
+            break
+    smallest = min(map(len, found), default=0)
+    kept = (group for group in found if sum(group) in targets and (are_all or len(group) == smallest))
+    return sorted(kept, key=len)[:CANDIDATES], are_all
+
+
+def _subsets(amounts: list[int], pool: Counter[int], ceiling: int) -> tuple[list[tuple[np.ndarray, ...]], bool]:
+    """For each size from 0, the subsets within the ceiling and their ascending sums; and whether these are all."""
+    values, counts = np.array(amounts, np.int64), np.array([pool[amount] for amount in amounts], np.int64)
+    rows, sums, first = np.zeros((1, 0), np.int64), np.zeros(1, np.int64), np.zeros(1, np.int64)
+    levels, room, are_all = [], SUBSET_CELLS + len(values), True
+    while len(rows):
+        order = np.argsort(sums)
+        levels.append((rows[order], sums[order]))
+        parent, index, is_whole = _spans(first, np.searchsorted(values, ceiling - sums, "right"), room // len(levels))
+        rows, sums = np.column_stack([rows[parent], values[index]]), sums[parent] + values[index]
+        first = index + ((rows == rows[:, -1:]).sum(axis=1) == counts[index])
+        room, are_all = room - rows.size, are_all and is_whole
+    return levels, are_all
+
+
+def _spans(first: np.ndarray, end: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray, bool]:
+    """Each row with each index from its `first` to its `end`, thinned out evenly if that gives more than `limit`."""
+    ends = np.cumsum(np.maximum(end - first, 0))
+    picks = np.arange(min(ends[-1], limit)) * ends[-1] // max(min(ends[-1], limit), 1)
+    row = np.searchsorted(ends, picks, "right")
+    return row, end[row] - ends[row] + picks, bool(ends[-1] <= limit)
+
+
+def _choose(candidates: list[Group], pool: Counter[int], least_sum: int) -> tuple[Counter[Group], bool]:
+    """Branch and bound. The first branch takes a smallest group, for the amount that the fewest groups want."""
+    needs = ((number, *need) for number, group in enumerate(candidates) for need in Counter(group).items())
+    group, amount, need = np.array(list(needs)).T
+    values, item = np.unique(amount, return_inverse=True)
+    sizes = np.array([len(candidate) for candidate in candidates])
+    supply = np.array([pool[value] for value in values.tolist()])
+    stack = deque([(supply, np.arange(len(group)), (), 0)], FRUITLESS_BRANCHES)
+    best, most, fruitless, is_best = (), 0, 0, True
+    while stack and fruitless < FRUITLESS_BRANCHES:
+        counts, live, taken, n_taken = stack.pop()
+        live = live[np.bincount(group[live], need[live] > counts[item[live]], len(sizes))[group[live]] == 0]
+        if n_taken > most:
+            best, most, fruitless = taken, n_taken, 0
+        usable = counts * (np.bincount(item[live], minlength=len(counts)) > 0)
+        smallest = sizes[group[live[0]]] if len(live) else 1
+        by_worth = usable @ np.maximum(values, 0.0) / least_sum + 1e-6 if least_sum > 0 else np.inf
+        if n_taken + min(usable.sum() / smallest, by_worth) < most + 1:
+            fruitless += 1
+            continue
+        small = live[sizes[group[live]] == smallest]
+        demand = (np.bincount(item[small], need[small], len(counts)) / np.maximum(counts, 1))[item[small]]
+        choices = group[small[demand == demand.min()]]
+        choice = choices[np.bincount(group[small], demand)[choices].argmin()]
+        own = live[group[live] == choice]
+        copies, rest = max(int((counts[item[own]] // need[own]).min()) // 4, 1), counts.copy()
+        rest[item[own]] -= copies * need[own]
+        is_best &= copies == 1 and len(stack) + 2 <= FRUITLESS_BRANCHES
+        stack.append((counts, live[group[live] != choice], taken, n_taken))
+        stack.append((rest, live, (*taken, (candidates[choice], copies)), n_taken + copies))
+    chosen: Counter[Group] = Counter()
+    for candidate, copies in best:
+        chosen[candidate] += copies
+    return chosen, is_best and not stack

@@ -1,42 +1,54 @@
 """Split over-claimed and colliding batches into disjoint groups of claims that each cover the deposit.
 
-Finding the greatest number of groups is NP-hard. A small batch, which nearly all are, gets the true maximum.
-A large one gives up its groups in order of how sure they are to be worth taking: single claims, pairs that add
-up exactly, groups within one bank serial, and then groups across serials. Too many claims for one search are
-dealt into blocks, and dealt again as long as that places a good share of them. Every claim that is left over
-is still reported, without a group.
+Finding the greatest number of groups is NP-hard, so every batch is reported with an upper bound and with whether
+it was reached. One search serves every size: take the smallest groups first, then swap members until nothing
+improves. It runs first within each bank serial, where the natural groups are, and then on what each batch has
+left. Equal amounts reach it as one counted row, and Spark afterwards seats the claims in the groups that it found.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
 from decimal import Decimal
-from functools import partial, reduce
+from functools import partial
 from itertools import chain, groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from ledgerflow.config import Settings
-from ledgerflow.functions.money import total, within
-from ledgerflow.operators.joins import keep_matching, lookup
-from ledgerflow.operators.ranking import number_within
+from ledgerflow.functions.money import or_zero, total
+from ledgerflow.operators.joins import keep_matching, lookup, mark_matching, salted_lookup
+from ledgerflow.operators.ranking import number_within, top_per_group
 from ledgerflow.operators.sizing import partition_for_costly_work
 from ledgerflow.plans.claims.batches import BATCH_KEY, batch_token, eligible_claims
-from ledgerflow.plans.claims.packing import SMALL_BATCH, pack
+from ledgerflow.plans.claims.packing import pack
 from ledgerflow.sources.files import materialize
 from ledgerflow.sources.tables import Tables
 
-CLAIMS_PER_BLOCK = 512
-MIN_DEAL_YIELD = 0.1
+# How many of a batch's groups, the largest first, offer their members for swaps across serials.
+SWAPPING_GROUPS = 256
+SEATS_PER_ROW = 4_096
+# A row says that a pool is `proven` to have no more groups, or `dissolved` one, or gives out seats: to the claims
+# of an amount from `number` on, one in each of `copies` new groups from `group_no` on.
+_FINDING = pa.schema(
+    {
+        "pool": pa.string(),
+        "proven": pa.bool_(),
+        **dict.fromkeys(["dissolved", "cents", "number", "group_no", "copies"], pa.int64()),
+    }
+)
 
 
 def covering_groups(tables: Tables, settings: Settings) -> DataFrame:
     """Every claim of an over-claimed or colliding batch, with its group if it got one.
 
-    `group_id` is the group's lowest claim, `group_total` its sum, and `method` how it was found.
+    `group_id` is the group's lowest claim, and `group_total` its sum. The batch has `batch_groups` groups and cannot
+    have more than `most_groups`. Unless these are equal, and so `is_optimal`, the search may have missed some.
     """
     claims = eligible_claims(tables, settings)
     claims = materialize(claims.select("claim_id", *BATCH_KEY, "bank_seq_no", "claimed_amount"))
@@ -50,80 +62,89 @@ def covering_groups(tables: Tables, settings: Settings) -> DataFrame:
         .filter("over OR spoilt OR collides")
     )
     pool = materialize(keep_matching(claims, contested, BATCH_KEY, unique=True))
-    grouped = pool.join(split_batches(pool, settings.tolerance), "claim_id", "left")
-    totals = grouped.groupBy("group_id").agg(total("claimed_amount").alias("group_total"))
-    return lookup(grouped, totals, "group_id")
-
-
-def split_batches(claims: DataFrame, tolerance: Decimal, claims_per_block: int = CLAIMS_PER_BLOCK) -> DataFrame:
-    """The `claim_id`, `group_id` and `method` of each claim that could be placed in a covering group."""
-    claims = _with_pool_size(claims.filter(F.isnotnull("claimed_amount")).withColumn("pool", batch_token()))
-    claims = claims.withColumn("large", F.col("pool_size") > SMALL_BATCH)
-    found = [materialize(_singles_and_pairs(claims.filter("large"), tolerance))]
-    by_serial = F.concat_ws("|", "pool", F.when(F.col("large"), F.col("bank_seq_no")))
-    left = _with_pool_size(claims.join(found[-1], "claim_id", "left_anti").withColumn("pool", by_serial))
-    found.append(materialize(_search_blocks(left, tolerance, claims_per_block, deal=0)))
-    left = left.filter("large").withColumn("pool", batch_token())
-    while not left.isEmpty():
-        left = _with_pool_size(left.join(found[-1], "claim_id", "left_anti"))
-        found.append(materialize(_search_blocks(left, tolerance, claims_per_block, deal=len(found))))
-        split = left.filter(F.col("pool_size") > claims_per_block)
-        left = keep_matching(split, _worth_dealing_again(split, found[-1], claims_per_block), "pool", unique=True)
-    return reduce(DataFrame.union, found)
-
-
-def _worth_dealing_again(claims: DataFrame, placed: DataFrame, claims_per_block: int) -> DataFrame:
-    """The pools that the last deal shrank markedly, or enough to fit into one block."""
-    remaining = F.col("pool_size") - F.col("count")
-    progress = claims.join(placed, "claim_id", "left_semi").groupBy("pool", "pool_size").count()
-    return progress.filter((remaining <= claims_per_block) | (F.col("count") >= F.col("pool_size") * MIN_DEAL_YIELD))
-
-
-def _with_pool_size(claims: DataFrame) -> DataFrame:
-    """A `pool` is the claims that are searched together: a batch, or its claims on one serial."""
-    sizes = claims.groupBy("pool").agg(F.count("*").alias("pool_size"))
-    return materialize(lookup(claims.drop("pool_size"), sizes, "pool"))
-
-
-def _singles_and_pairs(claims: DataFrame, tolerance: Decimal) -> DataFrame:
-    """Claims that cover the deposit alone, and the n-th claim of an amount with the n-th of its complement."""
-    alone = within("claimed_amount", "received_amount", tolerance)
-    amount, complement = F.col("claimed_amount"), F.col("received_amount") - F.col("claimed_amount")
-    numbered = number_within(claims.filter(~alone), [*BATCH_KEY, "claimed_amount"], "claim_id", "number")
-    couple = F.when(amount == complement, F.expr("number DIV 2")).otherwise(F.col("number"))
-    pairs = (
-        numbered.groupBy(*BATCH_KEY, F.least(amount, complement), couple)
-        .agg(F.min("claim_id").alias("group_id"), F.max("claim_id").alias("partner_id"))
-        .filter("group_id < partner_id")
-        .selectExpr("explode(array(group_id, partner_id)) AS claim_id", "group_id", "'pair' AS method")
+    return split_batches(pool, settings.tolerance)
+
+
+def split_batches(claims: DataFrame, tolerance: Decimal) -> DataFrame:
+    """The claims with the columns that `covering_groups` describes."""
+    slack, columns = int(tolerance * 100), claims.columns
+    amounts = {"deposit": "received_amount", "cents": "claimed_amount"}
+    claims = claims.withColumns({name: (F.col(amount) * 100).cast("bigint") for name, amount in amounts.items()})
+    claims = claims.withColumn("group_id", F.lit(None).cast("bigint"))
+    claims, _ = _improve(claims.withColumn("pool", F.concat_ws("|", batch_token(), "bank_seq_no")), slack)
+    claims, proven = _improve(claims.withColumn("pool", batch_token()), slack)
+
+    alone, least = F.abs(F.col("cents") - F.col("deposit")) <= slack, F.col("deposit") - slack
+    worth = or_zero(F.sum(F.when(~alone, F.greatest("cents", F.lit(0)).cast("decimal(38,0)"))))
+    in_company = F.least(F.floor(F.count_if(~alone) / 2), F.when(least > 0, F.call_function("div", worth, least)))
+    batches = claims.groupBy("pool", "deposit").agg(
+        F.count_if(F.col("claim_id") == F.col("group_id")).alias("batch_groups"),
+        (F.count_if(alone) + in_company).alias("bound"),
     )
-    return pairs.union(claims.filter(alone).selectExpr("claim_id", "claim_id", "'single'"))
-
-
-def _search_blocks(claims: DataFrame, tolerance: Decimal, claims_per_block: int, deal: int) -> DataFrame:
-    blocks = claims.select(
-        "pool",
-        F.pmod(F.xxhash64("claim_id", F.lit(deal)), F.ceil(F.col("pool_size") / claims_per_block)).alias("block"),
-        (F.col("received_amount") * 100).cast("bigint").alias("deposit"),
-        (F.col("claimed_amount") * 100).cast("bigint").alias("cents"),
-        "claim_id",
+    batches = (
+        mark_matching(batches, proven, "pool", "proven", unique=True)
+        .selectExpr("pool", "batch_groups", "IF(proven, batch_groups, bound) AS most_groups")
+        .withColumn("is_optimal", F.col("most_groups") == F.col("batch_groups"))
     )
-    return (
-        partition_for_costly_work(blocks, "pool", "block")
-        .sortWithinPartitions("pool", "block", "claim_id")
-        .mapInArrow(partial(_search, slack=int(tolerance * 100)), "claim_id bigint, group_id bigint")
-        .withColumn("method", F.lit("search"))
+    totals = claims.groupBy("group_id").agg(total("claimed_amount").alias("group_total"))
+    reported = salted_lookup(salted_lookup(claims, totals, "group_id"), batches, "pool")
+    return reported.select(*columns, "group_id", "group_total", "batch_groups", "most_groups", "is_optimal")
+
+
+def _improve(claims: DataFrame, slack: int) -> tuple[DataFrame, DataFrame]:
+    """Search each `pool` for more groups. Returns the claims with their new `group_id`, and the proven pools."""
+    free = claims.filter("group_id IS NULL AND cents IS NOT NULL").groupBy("pool", "deposit", "cents").count()
+    groups = claims.filter("group_id IS NOT NULL").groupBy("pool", "deposit", "group_id")
+    groups = groups.agg(F.sort_array(F.collect_list("cents")).alias("members"))
+    offered = top_per_group(groups, "pool", [F.size("members").desc(), "group_id"], SWAPPING_GROUPS).drop("position")
+    findings = materialize(
+        partition_for_costly_work(free.unionByName(offered, allowMissingColumns=True), "pool")
+        .sortWithinPartitions("pool", "group_id", "cents")
+        .mapInArrow(partial(_search, slack=slack), from_arrow_schema(_FINDING))
     )
 
+    dissolved = findings.select(F.col("dissolved").alias("group_id"), "dissolved").dropna()
+    claims = lookup(claims, dissolved, "group_id").withColumn("group_id", F.nullif("group_id", "dissolved"))
+    waiting = claims.filter("group_id IS NULL").select("claim_id", "pool", "cents")
+    seats = (
+        partition_for_costly_work(findings.filter("copies > 0"), "pool", "group_no")
+        .selectExpr("*", "explode(sequence(0, copies - 1)) AS copy")
+        .selectExpr("pool", "cents", "number + copy AS number", "group_no + copy AS group_no")
+        .hint("merge")
+    )
+    seated = number_within(waiting, ["pool", "cents"], "claim_id", "number").join(seats, ["pool", "cents", "number"])
+    seated = seated.select("claim_id", F.min("claim_id").over(Window.partitionBy("pool", "group_no")).alias("new_id"))
+    regrouped = claims.join(seated, "claim_id", "left").withColumn("group_id", F.coalesce("new_id", "group_id"))
+    return materialize(regrouped.drop("dissolved", "new_id")), findings.filter("proven")
+
 
 def _search(batches: Iterator[pa.RecordBatch], slack: int) -> Iterator[pa.RecordBatch]:
-    def placements() -> Iterator[dict[str, int]]:
-        rows = chain.from_iterable(batch.to_pylist() for batch in batches)
-        for (_, _, deposit), block in groupby(rows, itemgetter("pool", "block", "deposit")):
-            shares = {row["claim_id"]: row["cents"] for row in block}
-            for group in pack(shares, range(deposit - slack, deposit + slack + 1)):
-                yield from ({"claim_id": claim_id, "group_id": min(group)} for claim_id in group)
-
-    placed = placements()
-    while rows := list(islice(placed, 10_000)):
-        yield pa.RecordBatch.from_pylist(rows)
+    rows = chain.from_iterable(batch.to_pylist() for batch in batches)
+    findings = (
+        {"pool": pool, **finding}
+        for (pool, deposit), own in groupby(rows, itemgetter("pool", "deposit"))
+        for finding in _search_pool(own, range(deposit - slack, deposit + slack + 1))
+    )
+    while found := list(islice(findings, 10_000)):
+        yield pa.RecordBatch.from_pylist(found, _FINDING)
+
+
+def _search_pool(rows: Iterable[dict], covering: range) -> Iterator[dict]:
+    free, group_ids = Counter(), defaultdict(list)
+    for row in rows:
+        if row["group_id"] is None:
+            free[row["cents"]] = row["count"]
+        else:
+            group_ids[tuple(row["members"])].append(row["group_id"])
+    before = Counter({members: len(ids) for members, ids in group_ids.items()})
+    after, proven = pack(free, covering, before)
+    yield {"proven": proven and before.total() < SWAPPING_GROUPS}
+    for members, copies in (before - after).items():
+        yield from ({"dissolved": group_id} for group_id in group_ids[members][:copies])
+    seated, group_no = Counter(), 0
+    for members, wanted in (after - before).items():
+        for copies in (min(SEATS_PER_ROW, wanted - given) for given in range(0, wanted, SEATS_PER_ROW)):
+            for cents in members:
+                yield {"cents": cents, "number": seated[cents], "group_no": group_no, "copies": copies}
+                seated[cents] += copies
+            group_no += copies
