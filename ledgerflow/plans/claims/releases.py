@@ -5,18 +5,20 @@ order matters: shares of 60, 40, 60 and 40 against 100 give two releases if save
 together. A claim that is saved again leaves its old batch, unless that batch has already released it.
 
 The rule is sequential, but only within a *case*: the batches that re-saved claims tie together. Cases are
-replayed in parallel. Three things keep a very large case from overloading its task:
+found once and replayed in parallel. Four things keep the work linear and a very large case from overloading its task:
 
+* A batch that only one run touches needs no replay: its sum decides.
 * Claims that are saved only once reach the task already summed per batch and run.
-* A batch drops out of the replay from the run on which it holds claims that no later save can make balance.
-  That is how a busy batch soon ends up.
-* A case that still has too many saves is replayed in waves, earliest runs first.
+* A long case is replayed in waves, earliest runs first. A wave reads its own steps and what the last one left
+  open: a total per batch, and singly only the claims that will be saved again.
+* The waves end once every batch with later saves holds claims that nothing can make balance. That is how a busy
+  batch soon ends up.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, field
 from decimal import Decimal
 from functools import partial, reduce
 from itertools import chain, groupby, islice
@@ -24,17 +26,17 @@ from operator import attrgetter
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from ledgerflow.config import Settings
-from ledgerflow.functions.money import total
+from ledgerflow.functions.money import TOTAL, total, within
 from ledgerflow.functions.rules import holds
 from ledgerflow.functions.text import non_blank
 from ledgerflow.operators.changes import union_tagged
 from ledgerflow.operators.components import connected_components
-from ledgerflow.operators.joins import drop_matching, lookup
+from ledgerflow.operators.joins import drop_matching, lookup, salted_lookup
 from ledgerflow.operators.ranking import last_values
 from ledgerflow.plans.claims.batches import BATCH_KEY, LINE_KEY, batch_token, has_batch_key, with_early_flag
 from ledgerflow.plans.events import claim_saves
@@ -49,11 +51,14 @@ _CLAIM = ["claim_id", *BATCH_KEY, "claimed_amount"]
 # An entry is a save or a claim carried over from earlier runs, with the label of its batch.
 _ENTRY = [*_CLAIM, "batch", "run_id", "opens"]
 _STEP_KEY = ["batch", "run_id", "mover"]
-_RELEASE = pa.schema(
+# The wave of a step that is a case by itself.
+_ALONE = -1
+_STEP = pa.schema(
     {
-        "batch": pa.string(),
-        **dict.fromkeys(["run_id", "mover", "release_run_id", "lead_claim_id"], pa.int64()),
-        "batch_total": pa.decimal128(28, 2),
+        **dict.fromkeys(["kind", "batch"], pa.string()),
+        **dict.fromkeys(["case", "run_id", "mover", "lowest_claim_id", "unknown", "since"], pa.int64()),
+        **dict.fromkeys(["deposit", "amount"], pa.decimal128(28, 2)),
+        **dict.fromkeys(["is_latest", "ends_case"], pa.bool_()),
     }
 )
 
@@ -95,22 +100,20 @@ def settle(
     rows = saves.withColumn("batch", batch_token()).select(_ENTRY)
     if open_claims is not None:
         rows = rows.union(_carried(open_claims.withColumn("batch", batch_token())))
-    pending = everything = _with_movers(rows)
-    waves = []
-    while True:
-        is_large = pending.count() > saves_per_task
-        if is_large:
-            pending = _without_hopeless_batches(pending, tolerance)
-        cased = _with_cases(pending)
-        due, waiting = _split_off_wave(cased, saves_per_task) if is_large else (cased, None)
-        if waiting is None:
-            break
-        wave = _with_movers(due)
-        waves.append(_released(wave, _with_cases(_without_hopeless_batches(wave, tolerance)), tolerance))
-        heeded = drop_matching(waiting, waves[-1], "claim_id", unique=True)
-        pending = _with_movers(heeded.union(_carried(_still_open(wave, waves[-1]))))
-    released = reduce(DataFrame.union, [*waves, _released(pending, cased, tolerance)])
-    return Settlement(released, _still_open(everything, released).select(_CLAIM))
+    entries = _with_movers(rows)
+    steps = _steps_by_wave(_with_cases(entries), saves_per_task)
+    outcomes = reduce(DataFrame.union, _replay_waves(steps, tolerance))
+    as_release = ["run_id AS release_run_id", "lowest_claim_id AS lead_claim_id", "amount AS batch_total"]
+    releases = outcomes.filter("kind = 'release'").selectExpr("batch", "since", *as_release)
+    members = outcomes.filter("kind = 'member'").select(*_STEP_KEY, "since")
+    covers = F.expr("unknown = 0 AND lowest_claim_id IS NOT NULL") & within("amount", "deposit", tolerance)
+    alone = steps.filter((F.col("wave") == _ALONE) & (F.col("run_id") != _BEFORE_ALL_RUNS) & covers)
+    placed = lookup(members, releases, ["batch", "since"], "inner").drop("since")
+    placed = placed.union(alone.selectExpr(*_STEP_KEY, *as_release))
+    released = lookup(entries.filter("opens"), placed, _STEP_KEY, "inner", null_safe=True)
+    released = materialize(released.selectExpr(*_CLAIM, "release_run_id AS run_id", "lead_claim_id", "batch_total"))
+    still_open = entries.filter("opens AND is_latest").join(released, "claim_id", "left_anti")
+    return Settlement(released, still_open.select(_CLAIM))
 
 
 def replay(ledger: Ledger, settings: Settings) -> DataFrame:
@@ -144,10 +147,6 @@ def _carried(open_claims: DataFrame) -> DataFrame:
     return open_claims.withColumns({"run_id": F.lit(_BEFORE_ALL_RUNS), "opens": F.lit(True)}).select(_ENTRY)
 
 
-def _is_save() -> Column:
-    return F.col("run_id") != _BEFORE_ALL_RUNS
-
-
 def _with_movers(entries: DataFrame) -> DataFrame:
     """Add `mover`, the id of a claim that has several entries, and whether the entry `is_latest` of its claim."""
     movers = (
@@ -160,25 +159,6 @@ def _with_movers(entries: DataFrame) -> DataFrame:
     return materialize(lookup(entries, movers, "claim_id").selectExpr(*_ENTRY, "mover", is_latest))
 
 
-def _still_open(entries: DataFrame, released: DataFrame) -> DataFrame:
-    return entries.filter("opens AND is_latest").join(released, "claim_id", "left_anti")
-
-
-def _without_hopeless_batches(entries: DataFrame, tolerance: Decimal) -> DataFrame:
-    """Blank the `batch` from the run on which claims that never leave it lack an amount or exceed the deposit."""
-    stays = F.col("opens") & F.isnull("mover")
-    amount, ceiling, run = F.col("claimed_amount"), F.col("received_amount") + tolerance, F.col("run_id")
-    negatives = total(F.least(amount, F.lit(0)))
-    carried = total(F.when(stays & ~_is_save(), amount))
-    spoilt_from = F.min(F.when(stays & amount.isNull(), run))
-    exceeded_from = F.when(negatives == 0, F.min(F.when(stays & (amount > ceiling), run)))
-    never_had_hope = ~F.bool_or(_is_save()) | (carried + negatives > ceiling)
-    hopeless_from = F.when(never_had_hope, _BEFORE_ALL_RUNS).otherwise(F.least(spoilt_from, exceeded_from))
-    hopeless = entries.groupBy("batch", "received_amount").agg(hopeless_from.alias("hopeless_from"))
-    marked = lookup(entries, hopeless.select("batch", "hopeless_from").dropna(), "batch")
-    return materialize(marked.withColumn("batch", F.when(~holds(run >= F.col("hopeless_from")), F.col("batch"))))
-
-
 def _with_cases(entries: DataFrame) -> DataFrame:
     """Add each entry's `case`, which is null if the entry can have no part in a release."""
     # Two batches with the same hash would merely be replayed by the same task.
@@ -187,113 +167,151 @@ def _with_cases(entries: DataFrame) -> DataFrame:
     homes = moves.groupBy("claim_id").agg(F.min("node").alias("home"))
     cases = connected_components(materialize(lookup(moves, homes, "claim_id").select("node", "home")))
     housed = lookup(entries, homes, "claim_id").withColumn("node", F.coalesce("home", "node"))
-    return lookup(housed, cases, "node").withColumn("case", F.coalesce("component", "node"))
-
-
-def _split_off_wave(cased: DataFrame, saves_per_task: int) -> tuple[DataFrame, DataFrame | None]:
-    """The earliest entries of each case, as many as one task should take, and those that must wait, if any."""
-    entries = cased.filter(F.isnotnull("case"))
-    runs_per_span = max(1, saves_per_task // 256)
-    earlier = F.sum("saves").over(Window.partitionBy("case").orderBy("span_end")) - F.col("saves")
-    horizons = materialize(
-        entries.filter(_is_save())
-        .groupBy("case", F.expr(f"run_id DIV {runs_per_span}"))
-        .agg(F.count("*").alias("saves"), F.max("run_id").alias("span_end"))
-        .withColumn("fits", earlier < saves_per_task)
-        .groupBy("case")
-        .agg(F.max(F.when(F.col("fits"), F.col("span_end"))).alias("horizon"), F.bool_and("fits").alias("fits"))
-        .filter("NOT fits")
-    )
-    timed = lookup(entries, horizons, "case")
-    must_wait = holds(F.col("run_id") > F.col("horizon"))
-    waiting = None if horizons.isEmpty() else timed.filter(must_wait).select(_ENTRY)
-    return timed.filter(~must_wait).select(_ENTRY), waiting
+    return salted_lookup(housed, cases, "node").withColumn("case", F.coalesce("component", "node"))
 
 
-def _released(entries: DataFrame, cased: DataFrame, tolerance: Decimal) -> DataFrame:
-    """Replay the cases, and return the claims of the entries that were released."""
+def _steps_by_wave(cased: DataFrame, steps_per_task: int) -> DataFrame:
+    """Sum the entries into steps, and store these once, in a folder for each `wave`. No run is cut in two."""
     opens, amount = F.col("opens"), F.col("claimed_amount")
-    releases = (
+    steps = (
         cased.filter(F.isnotnull("case"))
-        .groupBy("case", *_STEP_KEY, "received_amount")
+        .groupBy("case", *_STEP_KEY, "is_latest", F.col("received_amount").cast(TOTAL).alias("deposit"))
         .agg(
             F.min(F.when(opens, F.col("claim_id"))).alias("lowest_claim_id"),
             total(F.when(opens, amount)).alias("amount"),
             F.count_if(opens & amount.isNull()).alias("unknown"),
         )
-        .select(*_Step._fields)
-        .repartition("case")
-        .sortWithinPartitions("case", "run_id")
-        .mapInArrow(partial(_replay_cases, tolerance=tolerance), from_arrow_schema(_RELEASE))
+        .selectExpr("*", f"run_id DIV {max(1, steps_per_task // 256)} AS span", "'save' AS kind", "0L AS since")
     )
-    released = lookup(entries.filter(opens), releases, _STEP_KEY, "inner", null_safe=True)
-    return materialize(released.selectExpr(*_CLAIM, "release_run_id AS run_id", "lead_claim_id", "batch_total"))
+    case = Window.partitionBy("case")
+    earlier = F.sum("count").over(case.orderBy("span")) - F.col("count")
+    wave = F.when(F.sum("count").over(case) == 1, _ALONE).otherwise(F.floor(earlier / steps_per_task))
+    spans = steps.groupBy("case", "span").count().withColumn("wave", wave).drop("count")
+    spans = spans.withColumn("ends_case", F.col("wave") == F.max("wave").over(case))
+    return materialize(lookup(steps, spans, ["case", "span"], "inner"), partition_by=["wave"])
+
+
+def _replay_waves(steps: DataFrame, tolerance: Decimal) -> Iterator[DataFrame]:
+    """The outcome of each wave that can still release something."""
+    replay_cases = partial(_replay_cases, tolerance=tolerance)
+    prospects, carried, wave, last_wave = None, steps.limit(0).select(_STEP.names), 0, 0
+    if not steps.filter("wave > 0").isEmpty():
+        batches = steps.filter("wave >= 0 AND batch IS NOT NULL").groupBy("batch")
+        prospects = batches.agg(F.max("wave").alias("last_wave"), total(F.least("amount", F.lit(0))).alias("refunds"))
+        prospects = materialize(prospects.filter("last_wave > 0"))
+    while wave <= last_wave:
+        due = steps.filter(F.col("wave") == wave).select(_STEP.names).union(carried)
+        ordered = due.repartition("case").sortWithinPartitions("case", "run_id")
+        outcome = materialize(ordered.mapInArrow(replay_cases, from_arrow_schema(_STEP)))
+        yield outcome
+        carried, wave = outcome.filter("kind IN ('open', 'spent')"), wave + 1
+        if prospects is not None:
+            hopeless = (F.col("unknown") > 0) | (F.col("amount") + F.col("refunds") > F.col("deposit") + tolerance)
+            hopeful = prospects.join(carried.filter(F.isnull("mover")), "batch", "left").filter(~holds(hopeless))
+            last_wave = hopeful.agg(F.max("last_wave")).first()[0] or 0
 
 
 class _Step(NamedTuple):
-    """What one run does to one batch through one re-saved claim, or through all its other claims together."""
+    """What one run does to one batch through one re-saved claim, or through all its other claims together.
 
+    That is the `kind` "save". A wave hands on what is still "open", and the "spent" claims whose later saves must
+    be ignored. It reports each "release", and each "member" step that belongs to the release of its batch with the
+    same `since`, should there be one.
+    """
+
+    kind: str
     batch: str | None
+    case: int
     run_id: int
     mover: int | None
-    case: int
-    received_amount: Decimal | None
     lowest_claim_id: int | None
-    amount: Decimal
     unknown: int
+    since: int
+    deposit: Decimal | None
+    amount: Decimal
+    is_latest: bool
+    ends_case: bool
 
 
+@dataclass
 class _Batch:
-    """The open claims of one batch, as the steps that opened them."""
+    """The claims opened in a batch `since` its last release. Only those that will be saved again are kept singly."""
 
-    def __init__(self) -> None:
-        self.steps: set[_Step] = set()
-        self.total = Decimal(0)
-        self.unknown = 0
+    since: int
+    deposit: Decimal
+    total: Decimal = Decimal(0)
+    unknown: int = 0
+    lowest_staying: int | None = None
+    movers: dict[int, _Step] = field(default_factory=dict)
 
     def add(self, step: _Step) -> None:
-        self.steps.add(step)
         self.total += step.amount
         self.unknown += step.unknown
+        if not step.is_latest:
+            self.movers[step.mover] = step
+        elif self.lowest_staying is None or step.lowest_claim_id < self.lowest_staying:
+            self.lowest_staying = step.lowest_claim_id
 
-    def withdraw(self, step: _Step) -> None:
-        self.steps.remove(step)
+    def withdraw(self, mover: int) -> _Step:
+        step = self.movers.pop(mover)
         self.total -= step.amount
         self.unknown -= step.unknown
+        return step
 
-    def covers(self, deposit: Decimal, tolerance: Decimal) -> bool:
-        return bool(self.steps) and not self.unknown and abs(self.total - deposit) <= tolerance
+    def lead_if_covered(self, tolerance: Decimal) -> int | None:
+        if self.unknown or abs(self.total - self.deposit) > tolerance:
+            return None
+        return min({*self.movers, self.lowest_staying} - {None}, default=None)
 
 
 def _replay_cases(batches: Iterator[pa.RecordBatch], tolerance: Decimal) -> Iterator[pa.RecordBatch]:
     steps = chain.from_iterable(map(_Step, *batch.to_pydict().values()) for batch in batches)
-    releases = chain.from_iterable(_replay_case(case, tolerance) for _, case in groupby(steps, attrgetter("case")))
-    while rows := list(islice(releases, 10_000)):
-        yield pa.record_batch(list(zip(*rows)), _RELEASE)
+    outcomes = chain.from_iterable(_replay_case(case, tolerance) for _, case in groupby(steps, attrgetter("case")))
+    while rows := list(islice(outcomes, 10_000)):
+        yield pa.record_batch(list(zip(*rows)), _STEP)
 
 
-def _replay_case(steps: Iterable[_Step], tolerance: Decimal) -> Iterator[tuple]:
-    """Yield the key of every step whose claims are released, with the run, lead claim and total of the release."""
-    batches: dict[str, _Batch] = defaultdict(_Batch)
-    opened_by: dict[int, _Step] = {}
-    released: set[int] = set()
+def _replay_case(steps: Iterable[_Step], tolerance: Decimal) -> Iterator[_Step]:
+    batches: dict[str, _Batch] = {}
+    opened_under: dict[int, str] = {}
+    spent: dict[int, _Step] = {}
     for run_id, run in groupby(steps, attrgetter("run_id")):
-        touched = {}
+        touched = set()
         for step in run:
-            if step.mover in released:
+            if step.kind == "spent" or spent.pop(step.mover, None):
+                if not step.is_latest:
+                    spent[step.mover] = step._replace(kind="spent")
                 continue
-            if earlier := opened_by.pop(step.mover, None):
-                batches[earlier.batch].withdraw(earlier)
+            if step.mover in opened_under:
+                batches[opened_under.pop(step.mover)].withdraw(step.mover)
             if step.batch is None:
                 continue
-            touched[step.batch] = step.received_amount
-            if step.lowest_claim_id is not None:
-                batches[step.batch].add(step)
-                if step.mover is not None:
-                    opened_by[step.mover] = step
-        for key, deposit in touched.items():
-            if run_id != _BEFORE_ALL_RUNS and batches[key].covers(deposit, tolerance):
+            batch = batches.setdefault(step.batch, _Batch(run_id, step.deposit))
+            if step.kind == "save" and run_id != _BEFORE_ALL_RUNS:
+                touched.add(step.batch)
+            if step.lowest_claim_id is None:
+                continue
+            batch.add(step)
+            if not step.is_latest:
+                opened_under[step.mover] = step.batch
+            elif step.kind == "save":
+                yield step._replace(kind="member", since=batch.since)
+        for key in touched:
+            if (lead := batches[key].lead_if_covered(tolerance)) is not None:
                 batch = batches.pop(key)
-                lead_claim_id = min(step.lowest_claim_id for step in batch.steps)
-                released.update(step.mover for step in batch.steps if step.mover is not None)
-                yield from ((key, step.run_id, step.mover, run_id, lead_claim_id, batch.total) for step in batch.steps)
+                release = {"batch": key, "since": batch.since, "lowest_claim_id": lead, "amount": batch.total}
+                yield step._replace(kind="release", **release)
+                for mover, opening in batch.movers.items():
+                    del opened_under[mover]
+                    spent[mover] = opening._replace(kind="spent")
+                    yield opening._replace(kind="member", since=batch.since)
+    if not step.ends_case:
+        yield from spent.values()
+        yield from chain.from_iterable(_left_open(step.case, key, batch) for key, batch in batches.items())
+
+
+def _left_open(case: int, key: str, batch: _Batch) -> Iterator[_Step]:
+    yield from (batch.withdraw(mover)._replace(kind="open") for mover in list(batch.movers))
+    sums = {"lowest_claim_id": batch.lowest_staying, "unknown": batch.unknown, "amount": batch.total}
+    flags = {"is_latest": True, "ends_case": False}
+    yield _Step("open", key, case, batch.since, mover=None, since=batch.since, deposit=batch.deposit, **sums, **flags)

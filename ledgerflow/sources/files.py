@@ -86,12 +86,12 @@ def write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()
     rows.write.partitionBy(*partition_by).parquet(folder, compression="zstd")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute the rows once and keep them in the shared folder, where losing an executor cannot lose them.
 
     A written table serves better than `DataFrame.checkpoint`. It has a true size, so later joins are planned
     well, whereas a checkpoint inherits the estimate of its plan, which in a loop of joins grows without bound.
     """
     folder = scratch_folder(rows.sparkSession)
-    write_parquet(rows, folder)
+    write_parquet(rows, folder, partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
