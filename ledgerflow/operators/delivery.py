@@ -7,7 +7,8 @@ same in every attempt, by which a receiver can recognise a repeat.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterator
+import math
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from datetime import datetime
 from typing import NamedTuple
@@ -16,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.money import or_zero
+from ledgerflow.functions.rules import holds
 from ledgerflow.sources.ledger import Dataset, Ledger
 
 logger = logging.getLogger(__name__)
@@ -26,10 +29,10 @@ UNPUBLISHED_CALLS = "unpublished_call"
 REQUEST_COLUMNS = ["outbox_key", "channel", "log_key", "request", "doc_type", "doc_id"]
 _CALL_SCHEMA = (
     "outbox_key string, channel string, log_key string, request string, doc_type string, doc_id bigint, "
-    "http_status int, response string, created_ts timestamp_ntz, sync_ts timestamp_ntz"
+    "attempt bigint, http_status int, response string, created_ts timestamp_ntz, sync_ts timestamp_ntz"
 )
-_MOMENT = pa.timestamp("us")
-_ANSWER = pa.struct({"http_status": pa.int32(), "response": pa.string(), "created_ts": _MOMENT, "sync_ts": _MOMENT})
+_TIMES = dict.fromkeys(["created_ts", "sync_ts"], pa.timestamp("us"))
+_ANSWER = pa.struct({"attempt": pa.int64(), "http_status": pa.int32(), "response": pa.string(), **_TIMES})
 
 
 class Request(NamedTuple):
@@ -43,6 +46,8 @@ class Request(NamedTuple):
 
 # Delivers one request and returns the HTTP status and body of the answer, or raises.
 Sender = Callable[[Request], tuple[int, str]]
+# Tells from the channel, HTTP status and body of an answer that its request need not be tried again.
+Acceptance = Callable[[str, int | None, str | None], bool]
 
 
 @dataclass(frozen=True)
@@ -52,38 +57,44 @@ class Gateway:
     Attributes:
         sender: makes one call.
         connections: how many calls may be under way at once; by default one for each core of the cluster.
-        waves: in how many parts a run is sent. The replies of each part are stored before the next begins,
-            which limits how much is sent again if the whole application stops.
+        requests_per_task: about how many calls a connection makes in one wave. The replies of a wave are stored
+            before the next begins, so a failed task repeats only these, and a stopped application only one wave.
     """
 
     sender: Sender
     connections: int | None = None
-    waves: int = 1
+    requests_per_task: int = 2_000
 
 
-def deliver(requests: DataFrame, gateway: Gateway) -> DataFrame:
-    """The requests with their answers and times. An error in one call becomes that row's response.
+def deliver(requests: DataFrame, sender: Sender, connections: int, until: Acceptance | None = None) -> DataFrame:
+    """Make each request's attempts from `first_attempt` up to `end_attempt`, or until one is accepted.
 
+    Returns the calls with their answers and times. An error in one call becomes that row's response.
     Every evaluation of the result sends again, so write it once and read it back; `Outbox` does.
     """
-    sender = gateway.sender
 
-    def call(request: Request) -> tuple[int | None, str | None, datetime, datetime]:
-        started = datetime.now()
-        try:
-            status, response = sender(request)
-        except Exception as error:
-            status, response = None, f"Exception: {error}"
-        return status, response, started, datetime.now()
+    def calls(request: Request, first: int, end: int) -> Iterator[tuple]:
+        for attempt in range(first, end):
+            started = datetime.now()
+            try:
+                status, response = sender(request)
+            except Exception as error:
+                status, response = None, f"Exception: {error}"
+            yield attempt, status, response, started, datetime.now()
+            if until and until(request.channel, status, response):
+                return
 
     def call_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             fields = (column.to_pylist() for column in batch.columns[: len(Request._fields)])
-            answers = pa.array([call(request) for request in map(Request, *fields)], _ANSWER)
-            yield pa.record_batch(batch.columns + answers.flatten(), names=batch.schema.names + _ANSWER.names)
+            attempts = (batch[name].to_pylist() for name in ("first_attempt", "end_attempt"))
+            made = map(calls, map(Request, *fields), *attempts)
+            rows, answers = zip(*((row, answer) for row, own in enumerate(made) for answer in own))
+            columns = batch.select(REQUEST_COLUMNS).take(list(rows)).columns + pa.array(answers, _ANSWER).flatten()
+            yield pa.record_batch(columns, names=REQUEST_COLUMNS + _ANSWER.names)
 
-    connections = gateway.connections or requests.sparkSession.sparkContext.defaultParallelism
-    return requests.select(REQUEST_COLUMNS).repartition(connections, "outbox_key").mapInArrow(call_each, _CALL_SCHEMA)
+    dealt = requests.select(*REQUEST_COLUMNS, "first_attempt", "end_attempt").repartition(connections, "outbox_key")
+    return dealt.mapInArrow(call_each, _CALL_SCHEMA)
 
 
 class Outbox:
@@ -99,22 +110,54 @@ class Outbox:
         self._requests = f"{name}_outbox"
         self._replies = f"{name}_unrecorded_replies"
 
-    def send(self, requests: DataFrame, gateway: Gateway, success: Column) -> DataFrame:
-        """Deliver the requests that have no stored reply yet, log each call, and return all unrecorded replies."""
-        ledger = self._ledger
-        requests = requests.select(REQUEST_COLUMNS)
-        if self._replies in ledger:
-            requests = requests.join(ledger[self._replies], "outbox_key", "left_anti")
-        ledger.store(**{self._requests: requests})
-        for wave in range(gateway.waves):
-            due = ledger[self._requests].filter(F.pmod(F.xxhash64("outbox_key"), F.lit(gateway.waves)) == wave)
-            calls = ledger.write(DELIVERY_LOG, deliver(due, gateway).withColumn("success", success))
-            ledger.commit(added=dict.fromkeys([DELIVERY_LOG, UNPUBLISHED_CALLS, self._replies], calls))
+    def send(
+        self, requests: DataFrame, gateway: Gateway, success: Column, until: Acceptance | None = None
+    ) -> DataFrame:
+        """Make the calls that have no stored reply yet, log each, and return all unrecorded replies.
+
+        A request is sent once. With `until` it has a number of `attempts`, which are made until one is accepted.
+        """
+        ledger, most = self._ledger, gateway.requests_per_task
+        connections = gateway.connections or ledger.spark.sparkContext.defaultParallelism
+        requests = requests if until else requests.withColumn("attempts", F.lit(1))
+        unfinished = True
+        while unfinished:
+            ledger.store(**{self._requests: self._due(requests.select(*REQUEST_COLUMNS, "attempts"), most)})
+            requests = ledger[self._requests]
+            totals = requests.selectExpr("sum(end_attempt - first_attempt)", "bool_or(end_attempt < attempts)")
+            calls, unfinished = totals.first()
+            for wave in self._waves(requests, math.ceil((calls or 1) / (connections * most))):
+                answered = deliver(wave, gateway.sender, connections, until).withColumn("success", success)
+                logged = ledger.write(DELIVERY_LOG, answered)
+                ledger.commit(added=dict.fromkeys([DELIVERY_LOG, UNPUBLISHED_CALLS, self._replies], logged))
         return ledger[self._replies]
 
-    def record(self, **updated_tables: Dataset) -> None:
-        """Commit the tables that reflect the replies, which thereby stop being unrecorded."""
-        self._ledger.store(dropped=[self._requests, self._replies], **updated_tables)
+    def record(self, changes: Mapping[str, Dataset]) -> None:
+        """Commit the changes that the replies led to, which thereby stop being unrecorded."""
+        self._ledger.commit(added=changes, dropped=[self._requests, self._replies])
+
+    def _due(self, requests: DataFrame, most: int) -> DataFrame:
+        """The requests that are neither accepted nor out of attempts, with the next `most` attempts of each."""
+        if self._replies in self._ledger:
+            so_far = self._ledger[self._replies].groupBy("outbox_key", "doc_id")
+            so_far = so_far.agg(F.count("*").alias("made"), F.bool_or("success").alias("accepted"))
+            requests = requests.join(so_far, ["outbox_key", "doc_id"], "left").filter(~holds("accepted"))
+        first = or_zero("made") if "made" in requests.columns else F.lit(0)
+        attempts = {"first_attempt": first, "end_attempt": F.least("attempts", first + most)}
+        return requests.filter(first < F.col("attempts")).withColumns(attempts).drop("made", "accepted")
+
+    def _waves(self, requests: DataFrame, count: int) -> Iterator[DataFrame]:
+        """Several waves are laid out as folders, so that each reads only its own requests."""
+        if count == 1:
+            return iter([requests])
+        numbered = requests.withColumn("wave", F.pmod(F.xxhash64("outbox_key"), F.lit(count)))
+        laid_out = self._ledger.read(self._ledger.write(self._requests, numbered, partition_by=["wave"]))
+        return (laid_out.filter(F.col("wave") == wave) for wave in range(count))
+
+
+def last_calls(replies: DataFrame) -> DataFrame:
+    """The last attempt at each request, which decides the status of its document."""
+    return replies.groupBy("outbox_key").agg(F.max_by(F.struct("*"), "attempt").alias("last")).select("last.*")
 
 
 def report_outcomes(job: str, outcomes: DataFrame) -> dict[str, int]:

@@ -9,11 +9,13 @@ from ledgerflow.operators import Names, as_names
 
 LANES = 16_384
 COPIES_PER_SLICE = 4_096
+# The host goes on counting its own ids. Ours start far beyond its reach, yet stay exact as JSON numbers.
+OWN_IDS_ABOVE = 10**15
 
 
 def highest_ids(rows: DataFrame, *names: str) -> tuple[int, ...]:
-    """The greatest value of each named column, and at least 0."""
-    return tuple(max(highest or 0, 0) for highest in rows.agg(*map(F.max, names)).first())
+    """The greatest value of each named column, and at least `OWN_IDS_ABOVE`."""
+    return tuple(max(highest or 0, OWN_IDS_ABOVE) for highest in rows.agg(*map(F.max, names)).first())
 
 
 def with_new_ids(rows: DataFrame, name: str, above: int, key: Names) -> DataFrame:

@@ -11,7 +11,7 @@ from ledgerflow.functions.money import or_zero
 from ledgerflow.functions.rules import decode, first_match, holds
 from ledgerflow.functions.text import non_blank
 from ledgerflow.operators.changes import update_by_key
-from ledgerflow.operators.delivery import Gateway, Outbox, report_outcomes
+from ledgerflow.operators.delivery import Gateway, Outbox, last_calls, report_outcomes
 from ledgerflow.operators.joins import lookup
 from ledgerflow.plans.bank import gates
 from ledgerflow.plans.bank.records import signed_requests
@@ -23,6 +23,7 @@ from ledgerflow.sources.files import materialize
 from ledgerflow.sources.ledger import Ledger
 from ledgerflow.sources.tables import Tables
 
+OUTBOX = "deposit"
 STATUSES = ["sync_status", "legacy_status"]
 _OUTCOMES = {NOT_SYNCED: "held", SYNCED: "sent", FAILED: "failed", EXCLUDED: "excluded"}
 
@@ -42,16 +43,16 @@ def sweep(ledger: Ledger, gateway: Gateway, settings: Settings) -> DataFrame:
 
     A failed deposit is not tried again by later sweeps; it waits for `manual_push`.
     """
-    return follow_routes(ledger, route_candidates(ledger, settings).drop("org_code"), gateway, settings)
+    followed = follow_routes(ledger, route_candidates(ledger, settings).drop("org_code"), gateway, settings)
+    return followed.select("txn_id", "bill_no", "outcome", *STATUSES)
 
 
 def follow_routes(ledger: Ledger, routed: DataFrame, gateway: Gateway, settings: Settings) -> DataFrame:
-    """Send, exclude or leave each transaction according to its `route`, and return the outcomes."""
+    """Send, exclude or leave each transaction according to its `route`, and return it with its `outcome`."""
     routed = materialize(routed)
     exclusions = routed.filter("route = 'exclude'").select("txn_id", *_status_columns(F.lit(EXCLUDED)))
     statuses = _send(ledger, routed.filter("route = 'send'"), gateway, settings, exclusions)
-    outcome = decode("sync_status", _OUTCOMES).alias("outcome")
-    return update_by_key(routed, statuses, "txn_id").select("txn_id", "bill_no", outcome, *STATUSES)
+    return update_by_key(routed, statuses, "txn_id").withColumn("outcome", decode("sync_status", _OUTCOMES))
 
 
 def check_manual_push(tables: Tables, txn_ids: DataFrame, settings: Settings) -> DataFrame:
@@ -113,15 +114,14 @@ def recover(ledger: Ledger) -> DataFrame:
         .filter(F.col("accepted") | (stored == NOT_SYNCED))
         .select("txn_id", F.col("sync_status").alias("old_status"), *_after_call("accepted"), "calls", "last_call_ts")
     )
-    statuses = changes.select("txn_id", *STATUSES)
-    ledger.store(bank_txn=ledger.write_update("bank_txn", statuses, "txn_id"))
+    ledger.commit(added=ledger.write_update("bank_txn", changes.select("txn_id", *STATUSES)))
     return changes
 
 
-def take_in_source(ledger: Ledger) -> None:
-    """Take over the source table's new and edited transactions, keeping the statuses that jobs have given."""
-    statuses = ledger["bank_txn"].select("txn_id", *STATUSES)
-    ledger.store(bank_txn=update_by_key(ledger.source_as_stored("bank_txn"), statuses, "txn_id"))
+def statuses_after(replies: DataFrame) -> DataFrame:
+    """The statuses that the replies give their transactions."""
+    last = last_calls(replies.select("outbox_key", "attempt", "doc_id", "success"))
+    return last.select(F.col("doc_id").alias("txn_id"), *_after_call("success"))
 
 
 def legacy_status(status: Column) -> Column:
@@ -141,10 +141,10 @@ def _send(
     ledger: Ledger, txns: DataFrame, gateway: Gateway, settings: Settings, exclusions: DataFrame | None = None
 ) -> DataFrame:
     """Deliver the transactions, commit their new statuses together with `exclusions`, and return those."""
-    outbox = Outbox(ledger, "deposit")
+    outbox = Outbox(ledger, OUTBOX)
     replies = outbox.send(signed_requests(txns, ledger, settings), gateway, collection_accepted())
-    statuses = replies.select(F.col("doc_id").alias("txn_id"), *_after_call("success"))
+    statuses = statuses_after(replies)
     if exclusions is not None:
         statuses = statuses.unionByName(exclusions.join(statuses, "txn_id", "left_anti"))
-    outbox.record(bank_txn=ledger.write_update("bank_txn", statuses, "txn_id"))
+    outbox.record(ledger.write_update("bank_txn", statuses))
     return statuses

@@ -11,7 +11,7 @@ from ledgerflow.functions.money import or_zero
 from ledgerflow.functions.rules import decode, first_match, holds
 from ledgerflow.functions.text import is_blank, non_blank
 from ledgerflow.operators.changes import update_by_key
-from ledgerflow.operators.delivery import Gateway, Outbox, report_outcomes
+from ledgerflow.operators.delivery import Gateway, Outbox, last_calls, report_outcomes
 from ledgerflow.operators.joins import keep_matching, lookup
 from ledgerflow.operators.ranking import last_values
 from ledgerflow.plans.calls.history import call_order, call_totals, keyed_calls
@@ -21,6 +21,7 @@ from ledgerflow.sources.files import materialize
 from ledgerflow.sources.ledger import Dataset, Ledger
 from ledgerflow.sources.tables import Tables
 
+OUTBOX = "notice"
 BILL_KEY = ["bill_type", "bill_id"]
 
 
@@ -112,16 +113,26 @@ def recover(ledger: Ledger, settings: Settings) -> DataFrame:
             or_zero("calls").alias("calls"),
         )
     )
-    ledger.store(
-        pay_bill=_write_statuses(ledger, merged), notice_outbox=notice_requests(merged.filter("still_due"), settings)
-    )
+    queued = ledger.write("notice_outbox", notice_requests(merged.filter("still_due"), settings))
+    changed = merged.filter(~F.col("notify_status").eqNullSafe(F.col("old_status")))
+    ledger.commit(added=write_statuses(ledger, changed), replaced={"notice_outbox": queued})
     return merged.drop("workflow_id")
 
 
-def take_in_source(ledger: Ledger) -> None:
-    """Take over the source table's new and edited bills, keeping the statuses that jobs have given."""
-    statuses = ledger["pay_bill"].select(*BILL_KEY, "notify_status")
-    ledger.store(pay_bill=update_by_key(ledger.source_as_stored("pay_bill"), statuses, BILL_KEY))
+def results_of(replies: DataFrame) -> DataFrame:
+    """For each bill that the replies are about, its address, new status and whether its reply could be read."""
+    return last_calls(replies).select(
+        F.col("doc_type").alias("bill_type"),
+        F.col("doc_id").alias("bill_id"),
+        F.col("request").alias("url"),
+        F.when(F.col("success"), SYNCED).otherwise(FAILED).alias("notify_status"),
+        was_readable(workflow_verdict()).alias("logged_success"),
+    )
+
+
+def write_statuses(ledger: Ledger, statuses: DataFrame) -> dict[str, Dataset]:
+    """Write what must be added to the ledger to give the bills their `notify_status`."""
+    return ledger.write_update("pay_bill", statuses.select(*BILL_KEY, "notify_status"))
 
 
 def retry_backlog(tables: Tables, min_failures: int = 5) -> DataFrame:
@@ -164,18 +175,7 @@ def _has_paid_line() -> Column:
 
 def _notify(ledger: Ledger, bills: DataFrame, gateway: Gateway, settings: Settings) -> DataFrame:
     """Deliver a notice for each bill, commit the new statuses, and return the results."""
-    outbox = Outbox(ledger, "notice")
-    replies = outbox.send(notice_requests(bills, settings), gateway, workflow_verdict() == "ok")
-    results = replies.select(
-        F.col("doc_type").alias("bill_type"),
-        F.col("doc_id").alias("bill_id"),
-        F.col("request").alias("url"),
-        F.when(F.col("success"), SYNCED).otherwise(FAILED).alias("notify_status"),
-        was_readable(workflow_verdict()).alias("logged_success"),
-    )
-    outbox.record(pay_bill=_write_statuses(ledger, results))
+    outbox = Outbox(ledger, OUTBOX)
+    results = results_of(outbox.send(notice_requests(bills, settings), gateway, workflow_verdict() == "ok"))
+    outbox.record(write_statuses(ledger, results))
     return results
-
-
-def _write_statuses(ledger: Ledger, statuses: DataFrame) -> Dataset:
-    return ledger.write_update("pay_bill", statuses.select(*BILL_KEY, "notify_status"), BILL_KEY)

@@ -15,7 +15,6 @@ from ledgerflow.operators.delivery import UNPUBLISHED_CALLS
 from ledgerflow.operators.ids import highest_ids, with_new_ids
 from ledgerflow.plans.calls.replies import accepted
 from ledgerflow.sources.ledger import Ledger
-from ledgerflow.sources.schemas import SCHEMAS
 
 _REPLY = ["log_id", "created_ts", "http_status", "response"]
 
@@ -70,9 +69,8 @@ def publish_calls(ledger: Ledger) -> None:
     if UNPUBLISHED_CALLS not in ledger:
         return
     (last_id,) = highest_ids(ledger["sync_log"], "log_id")
-    calls = with_new_ids(ledger[UNPUBLISHED_CALLS], "log_id", last_id, key=["outbox_key", "created_ts"])
-    logged = ledger.write("sync_log", calls.to(SCHEMAS["sync_log"]))
-    ledger.commit(added={"sync_log": logged}, dropped=[UNPUBLISHED_CALLS])
+    calls = with_new_ids(ledger[UNPUBLISHED_CALLS], "log_id", last_id, key=["outbox_key", "created_ts", "attempt"])
+    ledger.commit(added=ledger.write_created("sync_log", calls), dropped=[UNPUBLISHED_CALLS])
 
 
 def compact_log(ledger: Ledger) -> DataFrame:

@@ -123,7 +123,8 @@ def _sent_values(request: Column) -> Column:
 def resend_unaccepted(ledger: Ledger, gateway: Gateway) -> DataFrame:
     """Send the latest stored request of every deposit that was never accepted, and return the replies.
 
-    The replies stay on file, so each logged request is resent once, however often the job runs.
+    The replies stay on file, so each logged call is resent once, however often the job runs. The sender's key
+    comes from the document and the request alone, so it is the same when a failed resend is resent in its turn.
     """
     log = ledger["sync_log"]
     settled = first_acceptances(log, COLLECTION)
@@ -131,9 +132,10 @@ def resend_unaccepted(ledger: Ledger, gateway: Gateway) -> DataFrame:
     requests = materialize(
         never_accepted.groupBy("channel", "log_key")
         .agg(*last_values(call_order(), ["log_id", "request"]))
-        .selectExpr("*", "concat('resend-', log_id) AS outbox_key", "'sync_log' AS doc_type", "log_id AS doc_id")
+        .withColumn("outbox_key", F.concat(F.lit("resend-"), F.md5(F.to_json(F.array("log_key", "request")))))
+        .selectExpr("*", "'sync_log' AS doc_type", "log_id AS doc_id")
     )
     replies = Outbox(ledger, "resend").send(requests, gateway, collection_accepted())
-    return replies.join(requests, "outbox_key", "left_semi").selectExpr(
+    return replies.join(requests, ["outbox_key", "doc_id"], "left_semi").selectExpr(
         "log_key", "doc_id AS log_id", "http_status", "response", "success"
     )

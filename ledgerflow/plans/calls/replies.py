@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -80,3 +82,17 @@ def classify_workflow_calls(log: DataFrame) -> DataFrame:
     calls = log.filter(F.col("channel") == WORKFLOW).select("log_id", "log_key", workflow_verdict().alias("verdict"))
     verdict = F.col("verdict")
     return calls.distinct().withColumns({"ok": verdict == "ok", "logged_success": was_readable(verdict)})
+
+
+def is_acceptance(channel: str, http_status: int | None, response: str | None) -> bool:
+    """`accepted` for one answer, for the task that must decide on the spot whether to try its request again."""
+    try:
+        reply = json.loads(response or "", parse_int=str, parse_float=str)
+    except (ValueError, RecursionError):
+        return False
+    if not isinstance(reply, dict):
+        return False
+    if channel == WORKFLOW:
+        return http_status in range(200, 300) and reply.get("code") == "200"
+    key, good = ("code", ACCEPTING_CODES) if "code" in reply else ("status", ACCEPTING_STATUSES)
+    return str(reply.get(key)).lower() in good

@@ -87,7 +87,8 @@ def sync_details(ledger: Ledger) -> DataFrame:
     """Refresh the allocation rows of all claims, and return each row with whether it `changed`."""
     stored = ledger.as_stored("claim")
     claims = with_synced_details(stored, ledger["claim_line"])
-    ledger.store(claim=claims.withColumn("details", F.col("synced_details")).select(stored.columns))
+    stale = claims.filter("NOT details <=> synced_details").selectExpr("claim_id", "synced_details AS details")
+    ledger.commit(added=ledger.write_update("claim", stale))
     fields = _detail_fields(stored)
     before, after = F.col("row.details"), F.col("row.synced_details")
     shown = (

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.money import or_zero
 from ledgerflow.functions.rules import decode, first_match
 from ledgerflow.functions.text import is_any_ignoring_case, non_blank
-from ledgerflow.operators.changes import replace_children, upsert_by_key
+from ledgerflow.operators.changes import upsert_by_key
 from ledgerflow.operators.versions import version_history
 from ledgerflow.plans.codes import APPROVED, DRAFT, IN_REVIEW
 from ledgerflow.plans.events import claim_saves, latest_claim_saves, latest_refusals
@@ -75,27 +75,33 @@ def amount_history(events: DataFrame) -> DataFrame:
     )
 
 
-def apply_saves(ledger: Ledger, events: DataFrame) -> DataFrame:
-    """Store each claim as it was last saved, header and lines in one commit, and describe all claims afterwards."""
-    saves = materialize(latest_claim_saves(events, *_SAVED_HEADER, "saved_lines"))
-    saved_ids, saved_lines = saves.select("claim_id"), saves.select("claim_id", F.inline("saved_lines"))
-
-    def merge_headers(claims: DataFrame) -> DataFrame:
-        return upsert_by_key(
-            claims.withColumn("_change", F.lit("kept")),
-            saves.drop("saved_lines").withColumn("_change", F.lit("updated")),
-            "claim_id",
-            on_insert={"doc_status": F.lit(DRAFT), "_change": F.lit("inserted")},
-        )
+def advance_statuses(ledger: Ledger, events: DataFrame) -> DataFrame:
+    """Submit and approve the saved claims as far as the host lets them go, and return `status_advance`."""
+    advanced = status_advance(ledger["claim"], events)
+    moved = advanced.filter("NOT old_status <=> new_status").selectExpr("claim_id", "new_status AS doc_status")
+    ledger.commit(added=ledger.write_update("claim", moved))
+    return advanced
 
-    def merge_lines(lines: DataFrame) -> DataFrame:
-        return replace_children(lines, saved_lines, saves, "claim_id")
 
-    merged = merge_headers(ledger["claim"])
-    ledger.store(
-        claim=ledger.rewrite("claim", saved_ids, lambda claims: merge_headers(claims).drop("_change")),
-        claim_line=ledger.rewrite("claim_line", saved_ids, merge_lines),
+def store_saves(ledger: Ledger, events: DataFrame) -> DataFrame:
+    """Store each claim as it was last saved, header and lines in one commit, and return those headers."""
+    saves = materialize(latest_claim_saves(events, *_SAVED_HEADER, "saved_lines"))
+    headers = saves.drop("saved_lines")
+    unknown = saves.select("claim_id").join(ledger.received("claim"), "claim_id", "left_anti")
+    ledger.commit(
+        added=ledger.write_loaded("claim", unknown.withColumn("doc_status", F.lit(DRAFT)))
+        | ledger.write_update("claim", headers)
+        | ledger.write_children("claim_line", saves.select("claim_id", "saved_lines"))
     )
+    return headers
+
+
+def apply_saves(ledger: Ledger, events: DataFrame) -> DataFrame:
+    """Store the saves, and describe all claims afterwards."""
+    before = ledger["claim"].withColumn("_change", F.lit("kept"))
+    saved = store_saves(ledger, events).withColumn("_change", F.lit("updated"))
+    inserted = {"doc_status": F.lit(DRAFT), "_change": F.lit("inserted")}
+    merged = upsert_by_key(before, saved, "claim_id", on_insert=inserted)
     lines = (
         ledger["claim_line"]
         .groupBy("claim_id")

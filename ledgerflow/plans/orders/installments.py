@@ -1,7 +1,7 @@
 """Replace the payment plans of submitted orders with the rows that the workflow system staged.
 
-Rebuilt plans are kept one row per instalment in the table `order_plan`, which has room for their links to
-order lines and for plans of any length. The list inside the order is a copy for readers of that table.
+A rebuilt plan becomes the list inside its order. It is also kept one row per instalment in the table `order_plan`,
+which has room for the links to order lines.
 """
 
 from __future__ import annotations
@@ -13,14 +13,12 @@ from ledgerflow.config import Settings
 from ledgerflow.functions.money import or_zero
 from ledgerflow.functions.text import or_empty
 from ledgerflow.operators.ids import highest_ids, with_new_ids_for_copies
-from ledgerflow.operators.joins import drop_matching, keep_matching, lookup
+from ledgerflow.operators.joins import drop_matching, lookup
 from ledgerflow.plans.master import local_name, with_master
 from ledgerflow.sources.ledger import Dataset, Ledger
 from ledgerflow.sources.tables import Tables
 
 ORDER_PLAN = "order_plan"
-# A longer plan is not copied into its order's row, whose list is then null; `order_plan` has all of it.
-MAX_NESTED_INSTALLMENTS = 100_000
 LINE_KEY = ["po_id", "material_id", "material_seq"]
 _INSTALLMENT = ["installment_id", "seq", "ratio", "amount", "is_prepayment", "remarks"]
 _LINKS = ["material_seq", "order_line_id", "material_id", "qty", "price", "base_qty", "price_unit_id", "base_unit_id"]
@@ -41,11 +39,7 @@ def order_lines(orders: DataFrame) -> DataFrame:
 
 def current_installments(tables: Tables) -> DataFrame:
     """One row per instalment of every order's present plan."""
-    nested = tables["purchase_order"].select("po_id", F.inline("installments"))
-    if ORDER_PLAN not in tables:
-        return nested
-    rebuilt = tables[ORDER_PLAN].select("po_id", *_INSTALLMENT)
-    return drop_matching(nested, rebuilt, "po_id").unionByName(rebuilt)
+    return tables["purchase_order"].select("po_id", F.inline("installments"))
 
 
 def enriched_staging(tables: Tables, orders: DataFrame, settings: Settings) -> DataFrame:
@@ -62,24 +56,26 @@ def enriched_staging(tables: Tables, orders: DataFrame, settings: Settings) -> D
     )
 
 
-def write_new_plans(ledger: Ledger, po_ids: DataFrame, settings: Settings) -> Dataset:
-    """Write the new plans of those orders that have staged rows, to be added to `order_plan`."""
-    given = ledger["purchase_order"].select(F.array_max("installments.installment_id").alias("installment_id"))
+def write_new_plans(ledger: Ledger, po_ids: DataFrame, settings: Settings) -> dict[str, Dataset]:
+    """Write what must be added to the ledger to give those of the orders that have staged rows their new plans."""
+    orders = ledger.received("purchase_order")
+    given = orders.select(F.array_max("installments.installment_id").alias("installment_id"))
     if ORDER_PLAN in ledger:
         given = given.union(ledger.with_superseded(ORDER_PLAN).select("installment_id"))
     (last_id,) = highest_ids(given, "installment_id")
-    orders = ledger["purchase_order"].join(po_ids.select("po_id").distinct(), "po_id", "left_semi")
+    orders = orders.join(po_ids.select("po_id").distinct(), "po_id", "left_semi")
     plans = with_new_ids_for_copies(enriched_staging(ledger, orders, settings), "installment_id", last_id)
-    return ledger.write(ORDER_PLAN, plans, key=["po_id"])
+    written = ledger.write(ORDER_PLAN, plans, key=["po_id"])
+    lists = _nested(ledger.read(written), ledger.received("purchase_order", as_stored=True))
+    return {ORDER_PLAN: written} | ledger.write_update("purchase_order", lists)
 
 
 def rebuild_plans(ledger: Ledger, po_ids: DataFrame, settings: Settings) -> DataFrame:
     """Give each submitted order with staged rows its new plan, and return the instalments of all orders."""
     before = current_installments(ledger)
     written = write_new_plans(ledger, po_ids, settings)
-    plans = ledger.read(written)
-    orders = ledger.write_update("purchase_order", _nested(plans, ledger.as_stored("purchase_order")), "po_id")
-    ledger.commit(added={ORDER_PLAN: written}, replaced={"purchase_order": orders})
+    ledger.commit(added=written)
+    plans = ledger.read(written[ORDER_PLAN])
     kept = drop_matching(before, plans, "po_id").withColumn("is_new", F.lit(False))
     everything = plans.withColumn("is_new", F.lit(True)).unionByName(kept, allowMissingColumns=True)
     return everything.select("po_id", _INSTALLMENT[0], "is_new", *_INSTALLMENT[1:], *_LINKS, *_NAMES)
@@ -87,8 +83,6 @@ def rebuild_plans(ledger: Ledger, po_ids: DataFrame, settings: Settings) -> Data
 
 def _nested(plans: DataFrame, orders: DataFrame) -> DataFrame:
     """Each plan as a list of the type that the orders store."""
-    sizes = plans.groupBy("po_id").count()
-    nestable = keep_matching(plans, sizes.filter(F.col("count") <= MAX_NESTED_INSTALLMENTS), "po_id", unique=True)
     entry = F.struct(
         *(
             (F.col(field.name) if field.name in plans.columns else F.lit(None)).cast(field.dataType).alias(field.name)
@@ -96,5 +90,4 @@ def _nested(plans: DataFrame, orders: DataFrame) -> DataFrame:
         )
     )
     by_seq = F.sort_array(F.collect_list(F.struct("seq", entry.alias("entry"))))["entry"]
-    lists = nestable.groupBy("po_id").agg(by_seq.alias("installments"))
-    return sizes.select("po_id").join(lists, "po_id", "left")
+    return plans.groupBy("po_id").agg(by_seq.alias("installments"))

@@ -13,6 +13,7 @@ from ledgerflow.functions.rules import first_match, holds
 from ledgerflow.functions.text import or_empty, trimmed
 from ledgerflow.operators.joins import lookup
 from ledgerflow.plans.claims.bank_info import COUNTERPARTY, first_lines
+from ledgerflow.plans.receipts.corrections import separate_ids
 from ledgerflow.plans.receipts.lineage import lineage
 from ledgerflow.sources.files import materialize
 from ledgerflow.sources.ledger import Ledger
@@ -39,12 +40,16 @@ def stamp(lines: DataFrame) -> DataFrame:
 
 def fill_bank_fields(ledger: Ledger) -> DataFrame:
     """Update all receipt lines, and return each with the claim that it was filled from, and how."""
-    stored = ledger.as_stored("receipt_line")
+    separate_ids(ledger)
+    fields = ["account_id", *COUNTERPARTY]
+    stored = ledger["receipt_line"].withColumn("before", F.struct(*fields))
     matched = _with_candidates(stored, _sources(ledger)).withColumn("bank", F.coalesce("direct", "fallback"))
     matched_by = first_match((F.isnotnull("direct"), "direct"), (F.isnotnull("fallback"), "fallback"), default="none")
-    filled = stamp(matched).withColumn("matched_by", matched_by)
-    ledger.store(receipt_line=filled.select(stored.columns))
-    return filled.select("line_id", "receipt_id", "matched_by", "bank.claim_id", "account_id", *COUNTERPARTY)
+    changed = (F.struct(*fields) != F.col("before")).alias("changed")
+    shown = ["line_id", "receipt_id", matched_by.alias("matched_by"), "bank.claim_id", *fields]
+    filled = materialize(stamp(matched).select(*shown, changed))
+    ledger.commit(added=ledger.write_update("receipt_line", filled.filter("changed").select("line_id", *fields)))
+    return filled.drop("changed")
 
 
 def fill_exceptions(tables: Tables) -> DataFrame:

@@ -8,7 +8,6 @@ converted, a job that is started again converts no claim twice.
 from __future__ import annotations
 
 from collections import ChainMap
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,26 +15,22 @@ from pyspark.sql import functions as F
 from ledgerflow.config import Settings
 from ledgerflow.functions.money import AMOUNT
 from ledgerflow.operators.changes import nest_children
-from ledgerflow.operators.ids import highest_ids, with_new_ids
+from ledgerflow.operators.ids import with_new_ids
 from ledgerflow.operators.joins import drop_matching, keep_matching, lookup
 from ledgerflow.plans.claims.bank_info import COUNTERPARTY, first_lines, with_synced_details
 from ledgerflow.plans.claims.batches import BATCH_KEY, HEADER_KEY, LINE_KEY, balances, eligible_claims, tally
 from ledgerflow.plans.claims.saves import with_status_steps
-from ledgerflow.plans.codes import APPROVED, IN_REVIEW
+from ledgerflow.plans.codes import APPROVED
 from ledgerflow.plans.receipts.bank_fields import bank_struct, fallback_bank, stamp
+from ledgerflow.plans.receipts.corrections import RECEIPTS, highest_receipt_ids
 from ledgerflow.plans.receipts.lineage import CLAIM_SOURCE, SOURCE_SECTION, cites_claim, lineage
 from ledgerflow.sources.files import materialize
 from ledgerflow.sources.ledger import Ledger
-from ledgerflow.sources.schemas import SCHEMAS
 
 
 def convert_backlog(ledger: Ledger, settings: Settings) -> DataFrame:
     """Convert all balanced batches, without touching any claim, and return the new lineage rows."""
-    receipts, lines = _convert(ledger, eligible_claims(ledger, settings), settings)
-    totals = receipts.selectExpr("receipt_id", "lead_claim_id", "amount AS receipt_amount")
-    return lookup(lines.filter(cites_claim()), totals, "receipt_id").selectExpr(
-        "src_id AS claim_id", "receipt_id", "lead_claim_id", "amount", "receipt_amount", "account_id", *COUNTERPARTY
-    )
+    return _converted_claims(*_convert(ledger, eligible_claims(ledger, settings), settings, "backlog"))
 
 
 def process_saved_claims(ledger: Ledger, saved: DataFrame, settings: Settings) -> DataFrame:
@@ -43,65 +38,72 @@ def process_saved_claims(ledger: Ledger, saved: DataFrame, settings: Settings) -
 
     `saved` has their `claim_id` and, optionally, the `refused_step` at which the host objected.
     """
-    approved = materialize(approve_saved_claims(ledger.as_stored("claim"), ledger["claim_line"], saved))
-    ledger.store(claim=ledger.write_update("claim", approved.select("claim_id", "doc_status", "details"), "claim_id"))
+    approved = approve_saved_claims(ledger, saved)
     # Narrowing claims and lines by the header's part of the batch key first keeps a small run small.
     related = materialize(keep_matching(ledger["claim"].drop("details"), approved, HEADER_KEY))
     their_lines = keep_matching(ledger["claim_line"], related, "claim_id", unique=True)
     narrowed = ChainMap({"claim": related, "claim_line": their_lines}, ledger)
     members = keep_matching(eligible_claims(narrowed, settings), approved, BATCH_KEY)
-    return _with_claim_ids(*_convert(ledger, members, settings))
+    receipts, lines = _convert(ledger, members, settings, "save")
+    listed = nest_children(receipts, lineage(lines), "receipt_id", "claim_ids", F.col("claim_id"))
+    return listed.select("receipt_id", *BATCH_KEY, "claim_ids", "amount", "doc_status")
 
 
-def convert_groups(ledger: Ledger, grouped: DataFrame, settings: Settings) -> DataFrame:
-    """Convert groups of claims that were put together elsewhere, and return the new receipts.
+def convert_groups(ledger: Ledger, grouped: DataFrame, settings: Settings, origin: str = "group") -> DataFrame:
+    """Convert groups of claims that were put together elsewhere, and return the new lineage rows.
 
-    `grouped` has each claim's id, batch key, `claimed_amount` and `group_id`. A group is passed over if it
-    does not balance or if any of its claims is converted already.
+    `grouped` has each claim's id, batch key, `claimed_amount` and `group_id`, and may bring the counterparty that
+    is otherwise read from its first line. A group is passed over if it does not balance or if any of its claims
+    is converted already. The receipts keep `origin` and `group_id`.
     """
-    grouped = grouped.select("claim_id", *BATCH_KEY, "claimed_amount", "group_id").filter(F.isnotnull("group_id"))
-    spent = keep_matching(grouped, lineage(ledger["receipt_line"]), "claim_id")
-    counterparties = first_lines(ledger["claim_line"]).select("claim_id", *COUNTERPARTY)
-    members = drop_matching(grouped, spent, "group_id").join(counterparties, "claim_id", "left")
-    return _with_claim_ids(*_convert(ledger, members, settings, split_by=["group_id"]))
+    if not set(COUNTERPARTY) <= set(grouped.columns):
+        grouped = grouped.join(first_lines(ledger["claim_line"]).select("claim_id", *COUNTERPARTY), "claim_id", "left")
+    members = without_converted_groups(grouped.filter(F.isnotnull("group_id")), ledger["receipt_line"])
+    return _converted_claims(*_convert(ledger, members, settings, origin))
+
 
+def without_converted_groups(grouped: DataFrame, receipt_lines: DataFrame) -> DataFrame:
+    """The claims of the groups in which no claim is converted."""
+    return drop_matching(grouped, keep_matching(grouped, lineage(receipt_lines), "claim_id"), "group_id")
 
-def approve_saved_claims(claims: DataFrame, claim_lines: DataFrame, saved: DataFrame) -> DataFrame:
-    """Each saved claim's batch key, its new `doc_status`, and its `details` refreshed from its first line."""
+
+def approve_saved_claims(ledger: Ledger, saved: DataFrame) -> DataFrame:
+    """Give each saved claim its new status and refresh its details from its first line; return their batch keys."""
     refused = F.col("refused_step") if "refused_step" in saved.columns else F.lit(None).cast("string")
     saves = saved.select("claim_id", refused.alias("refused_step")).dropDuplicates(["claim_id"])
-    lines = keep_matching(claim_lines, saves, "claim_id", unique=True)
-    advanced = with_status_steps(with_synced_details(claims.join(saves, "claim_id"), lines))
-    # A status that is B or C only when case is ignored is no proof of an earlier submission.
-    unsubmitted = F.col("refused_step").eqNullSafe("submit") & ~F.col("doc_status").eqNullSafe(IN_REVIEW)
-    status = F.when(unsubmitted, F.col("doc_status")).otherwise(F.col("new_status"))
+    lines = keep_matching(ledger["claim_line"], saves, "claim_id", unique=True)
+    advanced = with_status_steps(with_synced_details(ledger.as_stored("claim").join(saves, "claim_id"), lines))
     batch_key = [*HEADER_KEY, *(f"first_line.{name}" for name in LINE_KEY)]
-    return advanced.select("claim_id", *batch_key, status.alias("doc_status"), F.col("synced_details").alias("details"))
+    changes = ["new_status AS doc_status", "synced_details AS details"]
+    approved = materialize(advanced.selectExpr("claim_id", *batch_key, *changes))
+    ledger.commit(added=ledger.write_update("claim", approved.select("claim_id", "doc_status", "details")))
+    return approved
 
 
-def _with_claim_ids(receipts: DataFrame, lines: DataFrame) -> DataFrame:
-    listed = nest_children(receipts, lineage(lines), "receipt_id", "claim_ids", F.col("claim_id"))
-    return listed.select("receipt_id", *BATCH_KEY, "claim_ids", "amount", "doc_status")
+def _converted_claims(receipts: DataFrame, lines: DataFrame) -> DataFrame:
+    totals = receipts.selectExpr("receipt_id", "lead_claim_id", "amount AS receipt_amount")
+    return lookup(lines.filter(cites_claim()), totals, "receipt_id").selectExpr(
+        "src_id AS claim_id", "receipt_id", "lead_claim_id", "amount", "receipt_amount", "account_id", *COUNTERPARTY
+    )
 
 
-def _convert(
-    ledger: Ledger, claims: DataFrame, settings: Settings, split_by: Sequence[str] = ()
-) -> tuple[DataFrame, DataFrame]:
-    """Commit a receipt for each batch, or part of one, that balances; return the new headers and lines."""
+def _convert(ledger: Ledger, claims: DataFrame, settings: Settings, origin: str) -> tuple[DataFrame, DataFrame]:
+    """Commit a receipt for each batch, or each `group_id` in one, that balances; return the new headers and lines."""
+    split_by = ["group_id"] if "group_id" in claims.columns else []
     key = [*BATCH_KEY, *split_by]
     claims = materialize(claims.select("claim_id", *key, "claimed_amount", bank_struct()))
-    last_receipt_id, last_line_id = highest_ids(ledger["receipt_line"], "receipt_id", "line_id")
+    last_receipt_id, last_line_id = highest_receipt_ids(ledger)
     today = F.lit(settings.run_time.date()).alias("receipt_date")
     balanced = tally(claims, *split_by, bank=fallback_bank()).filter(balances(settings.tolerance))
     numbered = with_new_ids(balanced, "receipt_id", last_receipt_id, key="lead_claim_id")
     receipts = materialize(numbered.withColumnRenamed("known_total", "amount"))
     header = ["receipt_id", *BATCH_KEY, "lead_claim_id", "amount", today, F.lit(APPROVED).alias("doc_status")]
-    headers = ledger.write("receipt", receipts.select(header))
+    group_id = (F.col("group_id") if split_by else F.lit(None)).cast("bigint").alias("group_id")
+    headers = ledger.write(RECEIPTS, receipts.select(*header, F.lit(origin).alias("origin"), group_id))
     members = lookup(claims, receipts.select(*key, "receipt_id"), key, "inner")
-    new_lines = _receipt_lines(receipts, members, last_line_id).select("*", today)
-    lines = ledger.write("receipt_line", new_lines.to(SCHEMAS["receipt_line"]))
-    ledger.commit(added={"receipt": headers, "receipt_line": lines})
-    return ledger.read(headers), ledger.read(lines)
+    lines = ledger.write_created("receipt_line", _receipt_lines(receipts, members, last_line_id).select("*", today))
+    ledger.commit(added={RECEIPTS: headers} | lines)
+    return ledger.read(headers), ledger.read(*lines.values())
 
 
 def _receipt_lines(receipts: DataFrame, members: DataFrame, last_line_id: int) -> DataFrame:

@@ -18,6 +18,7 @@ WITH saves AS ({LATEST_SAVES}), touched AS (
 ), members AS (
     SELECT * FROM ({BATCHABLE})
     WHERE doc_status IN ('B', 'C')
+       OR doc_status IN ('b', 'c') AND claim_id IN (SELECT claim_id FROM saves)
        OR claim_id IN (SELECT claim_id FROM saves WHERE refused_step IS DISTINCT FROM 'submit')
 )
 SELECT {BATCH_KEY}, list(claim_id ORDER BY claim_id) AS claim_ids, sum(claimed_amount)::DECIMAL(28, 2) AS amount,

@@ -3,6 +3,7 @@
 Plain Parquet has no update in place and no transaction across tables. So a job writes each result to a new
 folder and then publishes one small, numbered JSON file that names the folders of every table. A job that
 stops earlier has changed nothing, and nothing is ever overwritten or deleted, the source tables included.
+Changes to a source table are tables of their own, which `overlay` describes.
 """
 
 from __future__ import annotations
@@ -10,27 +11,23 @@ from __future__ import annotations
 import json
 import posixpath
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from ledgerflow.operators import Names
-from ledgerflow.operators.changes import update_by_key
+from ledgerflow.operators.changes import replace_children
 from ledgerflow.operators.joins import keep_matching
-from ledgerflow.operators.sizing import stored_bytes
+from ledgerflow.operators.sizing import broadcast_if_small
 from ledgerflow.sources.files import SharedFolder, scratch_folder, write_parquet
+from ledgerflow.sources.overlay import KEYS, PARENT_KEYS, as_edits, edits_schema, with_edits
 from ledgerflow.sources.schemas import SCHEMAS, check_schema
 from ledgerflow.sources.tables import TableFolder
 
 # A keyed table is merged when read, so it is rewritten once it has this many folders.
 MAX_KEYED_FOLDERS = 16
-# A table up to this size is always rewritten whole, and so is one that would have more outdated files than this.
-REWRITE_WHOLE_BYTES = 1024**3
-MAX_OUTDATED_FILES = 10_000
-_FILE = "_metadata.file_path"
 _COMMIT = "ledger_commit"
 _TABLE = "ledger_table"
 
@@ -44,14 +41,12 @@ class Dataset:
         schema: their common schema, as JSON.
         partition_by: the columns by which each folder is laid out.
         key: if given, a later folder replaces all earlier rows of the keys that it has.
-        outdated_files: files in the folders whose rows have been rewritten into a later folder.
     """
 
     folders: Sequence[str]
     schema: dict
     partition_by: Sequence[str] = ()
     key: Sequence[str] = ()
-    outdated_files: Sequence[str] = ()
 
 
 class Ledger:
@@ -65,7 +60,7 @@ class Ledger:
         self.sources = TableFolder(spark, data_dir)
         self.work_dir = str(work_dir).rstrip("/")
         self._commits = SharedFolder(spark, f"{self.work_dir}/commits")
-        self._checked_sources: dict[str, Dataset] = {}
+        self._given: dict[str, DataFrame] = {}
         self._version = self._latest_version()
         latest = json.loads(self._commits.read_text(_commit_name(self._version))) if self._version else {}
         self._tables = {name: Dataset(**entry) for name, entry in latest.get("tables", {}).items()}
@@ -76,39 +71,59 @@ class Ledger:
         """A ledger in scratch space, to see what a job would do without keeping its changes."""
         return cls(spark, data_dir, scratch_folder(spark))
 
+    def use_source(self, name: str, rows: DataFrame) -> None:
+        """In this application, take a source table from elsewhere than `data_dir`, for example from a database."""
+        check_schema(name, rows.schema)
+        self._given[name] = rows
+
     def __contains__(self, name: str) -> bool:
         return name in self._tables or name in self.sources
 
     def __getitem__(self, name: str) -> DataFrame:
         """The table's current rows; a source table comes with its declared schema, after a check."""
-        dataset = self._dataset(name)
-        return self.read(replace(dataset, schema=SCHEMAS[name].jsonValue()) if name in SCHEMAS else dataset)
+        return self._changed(name, self.received(name)) if name in SCHEMAS else self.read(self._tables[name])
 
     def table_names(self) -> list[str]:
         """The source tables and all tables that jobs have made."""
         return list({**SCHEMAS, **self._tables})
 
     def as_stored(self, name: str) -> DataFrame:
-        """The table with all the columns it has in storage, so that rewriting it drops none."""
-        return self.read(self._dataset(name))
-
-    def source_as_stored(self, name: str) -> DataFrame:
-        """Like `as_stored`, but the table in `data_dir`, without the changes that jobs have made."""
-        return self.read(self._source(name))
+        """A source table's current rows with all the columns and list fields that it has in storage."""
+        return self._changed(name, self.received(name, as_stored=True))
+
+    def received(self, name: str, *, as_stored: bool = False) -> DataFrame:
+        """The rows of a source table that came from the host, without the changes that jobs have made."""
+        if name in self._given:
+            rows = self._given[name] if as_stored else self._given[name].select(SCHEMAS[name].names)
+        else:
+            rows = self.sources.read(name, as_stored=as_stored)
+        if f"{name}_loaded" in self:
+            rows = rows.unionByName(self._layer(f"{name}_loaded", rows.schema).join(rows, KEYS[name], "left_anti"))
+        return rows
+
+    def created(self, name: str) -> DataFrame:
+        """The current rows of a source table that jobs have made."""
+        return self._edited(name, self[f"{name}_created"])
+
+    def rows_of(self, name: str, keys: DataFrame) -> DataFrame:
+        """The rows of a keyed table that have the given keys. Only these are merged."""
+        return self.read(self._tables[name], keys)
 
     def with_superseded(self, name: str) -> DataFrame:
         """A keyed table along with those of its replaced rows that are still on file, which takes no shuffle."""
-        return self.read(replace(self._dataset(name), key=()))
+        return self.read(replace(self._tables[name], key=()))
 
-    def read(self, dataset: Dataset) -> DataFrame:
-        """The rows of a dataset, committed or not."""
+    def read(self, dataset: Dataset, keys: DataFrame | None = None) -> DataFrame:
+        """The rows of a dataset, committed or not, or those of them that have the given keys."""
         schema = StructType.fromJson(dataset.schema)
         needs_merge = dataset.key and len(dataset.folders) > 1
-        if not (needs_merge or dataset.partition_by):
-            rows = self.spark.read.schema(schema).parquet(*dataset.folders)
-            return rows.filter(~_is_from(dataset.outdated_files)) if dataset.outdated_files else rows
-        reader = self.spark.read.schema(StructType([*schema, StructField(_COMMIT, StringType())]))
-        rows = reader.option("basePath", posixpath.dirname(dataset.folders[0])).parquet(*dataset.folders)
+        reader = self.spark.read.schema(schema)
+        if needs_merge or dataset.partition_by:
+            reader = reader.schema(StructType([*schema, StructField(_COMMIT, StringType())]))
+            reader = reader.option("basePath", posixpath.dirname(dataset.folders[0]))
+        rows = reader.parquet(*dataset.folders)
+        if keys is not None:
+            rows = keep_matching(rows, broadcast_if_small(keys), dataset.key)
         if needs_merge:
             newest = rows.groupBy(*dataset.key).agg(F.max(_COMMIT).alias(_COMMIT))
             rows = keep_matching(rows, newest, [*dataset.key, _COMMIT], unique=True)
@@ -135,24 +150,25 @@ class Ledger:
         written, schema = SharedFolder(self.spark, folder), rows.schema.jsonValue()
         return {table: Dataset([written.make_child(f"{_TABLE}={table}")], schema, partition_by) for table in tables}
 
-    def rewrite(self, name: str, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> Dataset:
-        """Write a source table as `change` leaves it, which may add rows and alter those with the given keys.
-
-        Of a large table only the files that hold such keys are written again, as long as these are few.
-        """
-        dataset = self._dataset(name)
-        rows, room = self.read(dataset), MAX_OUTDATED_FILES - len(dataset.outdated_files)
-        if stored_bytes(rows) > REWRITE_WHOLE_BYTES:
-            touched = keep_matching(rows.select(*keys.columns, _FILE), keys, keys.columns, unique=True)
-            files = [row.file_path for row in touched.select("file_path").distinct().take(room + 1)]
-            if len(files) <= room:
-                folders = [*dataset.folders, *self.write(name, change(rows.filter(_is_from(files)))).folders]
-                return replace(dataset, folders=folders, outdated_files=[*dataset.outdated_files, *files])
-        return self.write(name, change(rows))
-
-    def write_update(self, name: str, changes: DataFrame, key: Names) -> Dataset:
-        """Write a source table with the columns of `changes` overwritten in the rows that have its keys."""
-        return self.rewrite(name, changes.select(key), lambda rows: update_by_key(rows, changes, key))
+    def write_update(self, name: str, changes: DataFrame) -> dict[str, Dataset]:
+        """Write what must be `added` to overwrite the columns of `changes` in the source rows with its keys."""
+        layer = f"{name}_edits"
+        edits = as_edits(changes, KEYS[name], self.rows_of(layer, changes) if layer in self else None)
+        return {layer: self.write(layer, edits, key=KEYS[name])}
+
+    def write_loaded(self, name: str, rows: DataFrame) -> dict[str, Dataset]:
+        """Write what must be `added` to give a source table rows of the host that its folder lacks."""
+        complete = self.received(name, as_stored=True).limit(0).unionByName(rows, allowMissingColumns=True)
+        return {f"{name}_loaded": self.write(f"{name}_loaded", complete, key=KEYS[name])}
+
+    def write_created(self, name: str, rows: DataFrame) -> dict[str, Dataset]:
+        """Write what must be `added` to give a source table rows that a job has made."""
+        return {f"{name}_created": self.write(f"{name}_created", rows.to(SCHEMAS[name]))}
+
+    def write_children(self, name: str, lists: DataFrame) -> dict[str, Dataset]:
+        """Write what must be `added` to replace all child rows of some parents, each given with a list of new ones."""
+        parent = PARENT_KEYS[name]
+        return {f"{name}_replaced": self.write(f"{name}_replaced", lists.toDF(parent, "children"), key=[parent])}
 
     def commit(
         self,
@@ -163,6 +179,8 @@ class Ledger:
         marks: Mapping[str, int | str] | None = None,
     ) -> None:
         """In one step, replace some tables, add rows to others, drop some, and note progress in `marks`."""
+        if hidden := SCHEMAS.keys() & {*(replaced or {}), *(added or {})}:
+            raise ValueError(f"a copy of {', '.join(sorted(hidden))} would hide the rows that reach the source later")
         tables = {**self._tables, **(replaced or {})}
         for name, dataset in (added or {}).items():
             tables[name] = self._extended(name, dataset)
@@ -181,30 +199,34 @@ class Ledger:
 
     def compact(self, name: str) -> None:
         """Rewrite a table that has grown by many small additions as a single folder."""
-        self.commit(replaced={name: self._compacted(name, self._dataset(name))})
+        self.commit(replaced={name: self._compacted(name, self._tables[name])})
 
     def _extended(self, name: str, addition: Dataset) -> Dataset:
         if name not in self:
             return addition
-        current = self._dataset(name)
-        extended = replace(current, folders=[*current.folders, *addition.folders])
+        extended = replace(addition, folders=[*self._tables[name].folders, *addition.folders])
         overdue = extended.key and len(extended.folders) >= MAX_KEYED_FOLDERS
         return self._compacted(name, extended) if overdue else extended
 
     def _compacted(self, name: str, dataset: Dataset) -> Dataset:
         return self.write(name, self.read(dataset), dataset.partition_by, dataset.key)
 
-    def _dataset(self, name: str) -> Dataset:
-        return self._source(name) if name in SCHEMAS and name not in self._tables else self._tables[name]
+    def _changed(self, name: str, rows: DataFrame) -> DataFrame:
+        if f"{name}_created" in self:
+            rows = rows.unionByName(self._layer(f"{name}_created", rows.schema))
+        if f"{name}_replaced" in self:
+            lists, parent = self[f"{name}_replaced"], PARENT_KEYS[name]
+            rows = replace_children(rows, lists.select(parent, F.inline("children")), lists, parent)
+        return self._edited(name, rows)
+
+    def _edited(self, name: str, rows: DataFrame) -> DataFrame:
+        if (layer := f"{name}_edits") not in self:
+            return rows
+        edited = StructType.fromJson(self._tables[layer].schema).names
+        return with_edits(rows, self._layer(layer, edits_schema(rows.schema, KEYS[name], edited)), KEYS[name])
 
-    def _source(self, name: str) -> Dataset:
-        if name not in self._checked_sources:
-            # A missing column would read as nulls, and a job that writes or sends must not act on those.
-            path = self.sources.path(name)
-            stored = self.spark.read.parquet(path).schema
-            check_schema(name, stored)
-            self._checked_sources[name] = Dataset([path], stored.jsonValue())
-        return self._checked_sources[name]
+    def _layer(self, name: str, schema: StructType) -> DataFrame:
+        return self.read(replace(self._tables[name], schema=schema.jsonValue()))
 
     def _latest_version(self) -> int:
         """Commits are numbered without gaps, so the last is found by probing instead of listing them all."""
@@ -215,11 +237,6 @@ class Ledger:
         return version
 
 
-def _is_from(files: Sequence[str]) -> Column:
-    """Whether a row comes from one of the files. Spark does not open a file that this rules out."""
-    return F.expr(f"{_FILE} IN ({', '.join(map(repr, files))})") if files else F.lit(False)
-
-
 def _clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Rebalancing gives few files per partition value and still splits a value that holds most rows."""
     return rows.hint("rebalance", *partition_by) if partition_by else rows

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from typing import Protocol
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from ledgerflow.sources.schemas import SCHEMAS
+from ledgerflow.sources.schemas import SCHEMAS, check_schema
 
 BYTES_PER_BATCH = 256 * 1024**3
 
@@ -20,12 +22,16 @@ class Tables(Protocol):
 
 
 class TableFolder:
-    """A folder with one Parquet file or dataset `<table>.parquet` per table, read with the declared schemas."""
+    """A folder with one Parquet file or dataset `<table>.parquet` per table, read with the declared schemas.
+
+    A table that breaks its schema is refused, because a missing column would otherwise read as nulls.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
         self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
         self._opened: dict[str, DataFrame] = {}
+        self._checked: dict[str, StructType] = {}
 
     def path(self, name: str) -> str:
         """Where the table is stored."""
@@ -36,9 +42,17 @@ class TableFolder:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            self._opened[name] = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+            self._opened[name] = self.read(name)
         return self._opened[name]
 
+    def read(self, name: str, *, as_stored: bool = False) -> DataFrame:
+        """The files that the table has now, with its declared columns or else with all that it has in storage."""
+        if name not in self._checked:
+            stored = self._stored_schema(name)
+            check_schema(name, stored)
+            self._checked[name] = stored
+        return self.spark.read.schema(self._checked[name] if as_stored else SCHEMAS[name]).parquet(self.path(name))
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of its files, in micro-batches of so many files or else of `BYTES_PER_BATCH`."""
         # Opening the table first makes a missing one an error instead of an empty stream.
@@ -46,3 +60,12 @@ class TableFolder:
         limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
         # A file stream refuses the path of a single file, but takes a pattern that matches it.
         return reader.options(**limit).parquet(self.path("{" + name + "}"))
+
+    def _stored_schema(self, name: str) -> StructType:
+        try:
+            return self.spark.read.parquet(self.path(name)).schema
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            # The folder of a feed may still be waiting for its first file.
+            return SCHEMAS[name]

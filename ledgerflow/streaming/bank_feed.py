@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from ledgerflow.config import Settings
 from ledgerflow.functions.rules import decode
 from ledgerflow.operators.delivery import Gateway
+from ledgerflow.operators.joins import mark_matching
 from ledgerflow.plans.bank import feed, gates
+from ledgerflow.sources.files import materialize
 from ledgerflow.sources.ledger import Dataset, Ledger
 from ledgerflow.streaming.runner import Changes, drain
 
@@ -46,7 +48,16 @@ def route_bank_feed(ledger: Ledger, txns: DataFrame, settings: Settings) -> Data
 
 
 def send_routed(ledger: Ledger, gateway: Gateway, settings: Settings) -> DataFrame:
-    """Act on the stream's decisions for the transactions that still wait for their first attempt."""
-    decisions = ledger[OUTBOX].unionByName(ledger[EXCLUSIONS]).select("txn_id", "route")
-    waiting = ledger["bank_txn"].filter(gates.is_new()).join(decisions, "txn_id")
-    return feed.follow_routes(ledger, waiting, gateway, settings)
+    """Act on the stream's decisions for the transactions that still wait for their first attempt.
+
+    The gates are tested again as the tables are now. A transaction that no longer passes them has the outcome
+    `withdrawn` and stays as it is; if that is because it was claimed, `claim_id` names the lowest such claim.
+    """
+    decisions = ledger[OUTBOX].unionByName(ledger[EXCLUSIONS]).selectExpr("txn_id", "route AS decision")
+    waiting = materialize(ledger["bank_txn"].filter(gates.is_new()).join(decisions, "txn_id"))
+    sound = gates.in_scope(waiting.filter(gates.is_deposit() & gates.is_approved()), ledger, settings)
+    checked = mark_matching(gates.with_lowest_claim(waiting, ledger), sound, "txn_id", "sound", unique=True)
+    route = F.when(F.col("sound") & F.isnull("claim_id"), F.col("decision")).otherwise("hold")
+    followed = feed.follow_routes(ledger, checked.withColumn("route", route), gateway, settings)
+    outcome = decode("outcome", {"held": "withdrawn"}, F.col("outcome")).alias("outcome")
+    return followed.select("txn_id", "bill_no", "decision", outcome, "claim_id", *feed.STATUSES)

@@ -10,18 +10,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.config import Settings
-from ledgerflow.operators.joins import drop_matching, keep_matching, mark_matching
+from ledgerflow.operators.joins import drop_matching, keep_matching, lookup, mark_matching, narrowed_to
+from ledgerflow.plans.claims.bank_info import COUNTERPARTY
 from ledgerflow.plans.claims.batches import BATCH_KEY
 from ledgerflow.plans.claims.releases import last_per_run, screened_saves, settle
+from ledgerflow.plans.claims.saves import store_saves
 from ledgerflow.plans.events import claim_saves
-from ledgerflow.plans.receipts.conversion import convert_groups
+from ledgerflow.plans.receipts.conversion import approve_saved_claims, convert_groups, without_converted_groups
+from ledgerflow.plans.receipts.corrections import RECEIPTS, reverse_receipts
 from ledgerflow.sources.files import materialize
-from ledgerflow.sources.ledger import Ledger
+from ledgerflow.sources.ledger import Dataset, Ledger
 from ledgerflow.streaming.runner import Changes, drain
 
+ARRIVALS = "claim_batches"
 JOURNAL = "claim_save_journal"
 OPEN_CLAIMS = "open_claim"
 RELEASES = "claim_release"
+CONFLICTS = "release_conflict"
 # Following the ties of a late save for more steps than this would cost more than replaying everything.
 MAX_HOPS = 6
 _LAST_RUN = "claim_batches_last_run"
@@ -34,18 +39,55 @@ def release_claim_batches(ledger: Ledger, events: DataFrame, settings: Settings)
     already settled, the batches concerned are replayed from the journal of saves, and only the differences are
     written: a release that no longer holds is marked `voided`.
     """
-    drain(claim_saves(events), ledger, "claim_batches", lambda arrived: _apply(ledger, ledger.read(arrived), settings))
-    return _standing(ledger).select("claim_id", "run_id", "lead_claim_id", "claimed_amount", "batch_total")
+    drain(claim_saves(events), ledger, ARRIVALS, lambda arrived: _apply(ledger, arrived, settings))
+    return _standing(ledger[RELEASES]).select("claim_id", "run_id", "lead_claim_id", "claimed_amount", "batch_total")
 
 
-def convert_releases(ledger: Ledger, settings: Settings) -> DataFrame:
-    """Make a receipt of each release that has none yet, and return the new receipts."""
-    return convert_groups(ledger, _standing(ledger).withColumnRenamed("lead_claim_id", "group_id"), settings)
+def open_claims(ledger: Ledger) -> DataFrame:
+    """The streamed claims that wait for their batch to balance."""
+    return _open(ledger[OPEN_CLAIMS])
+
 
+def convert_releases(ledger: Ledger, settings: Settings) -> DataFrame:
+    """Bring the receipts in line with the releases that stand, and return the new lineage rows.
 
-def _apply(ledger: Ledger, events: DataFrame, settings: Settings) -> Changes:
-    settled_run = ledger.marks.get(_LAST_RUN)
-    saves = screened_saves(events, ledger, settings)
+    A receipt whose release a late save has overturned is reversed. Then the claims of each release without a receipt
+    are stored as their releasing saves had them, refreshed, approved unless the host refused, and converted.
+    A release with a claim that is on another receipt gets none, and is listed in `release_conflict`.
+    """
+    standing = _with_releasing_saves(ledger)
+    if RECEIPTS in ledger:
+        booked = ledger[RECEIPTS].filter(F.col("origin") == RELEASES)
+        reverse_receipts(ledger, drop_matching(booked, standing, "group_id"))
+        standing = drop_matching(standing, booked, "group_id")
+    due = materialize(without_converted_groups(standing, ledger["receipt_line"]))
+    ledger.store(**{CONFLICTS: standing.join(due, "claim_id", "left_anti")})
+    saves = materialize(ledger[ARRIVALS].join(due, "event_id", "left_semi").dropDuplicates(["event_id"]))
+    store_saves(ledger, saves)
+    approve_saved_claims(ledger, saves)
+    counterparties = saves.select("event_id", *(F.get("saved_lines", 0)[name].alias(name) for name in COUNTERPARTY))
+    return convert_groups(ledger, due.join(counterparties, "event_id"), settings, origin=RELEASES)
+
+
+def _with_releasing_saves(ledger: Ledger) -> DataFrame:
+    """The released claims, each with the `event_id` of the save released, and a `group_id` made from all of those."""
+    released = _standing(ledger[RELEASES])
+    saves = lookup(ledger[JOURNAL], released.selectExpr("claim_id", "run_id AS release_run_id"), "claim_id", "inner")
+    last = F.max(F.struct("run_id", "event_id"))["event_id"].alias("event_id")
+    releasing = saves.filter("run_id <= release_run_id").groupBy("claim_id").agg(last)
+    versions = materialize(released.join(releasing, "claim_id"))
+    groups = versions.groupBy("lead_claim_id").agg(F.bit_xor(F.xxhash64("event_id")).alias("group_id"))
+    return lookup(versions, groups, "lead_claim_id")
+
+
+def _apply(ledger: Ledger, arrived: Dataset, settings: Settings) -> Changes:
+    events, settled_run = ledger.read(arrived), ledger.marks.get(_LAST_RUN)
+    serials = events.selectExpr("explode(saved_lines.bank_seq_no) AS bank_seq_no")
+    concerned = {
+        "bank_txn": narrowed_to(ledger["bank_txn"], serials, "bank_seq_no"),
+        "receipt_line": narrowed_to(ledger["receipt_line"], events.selectExpr("claim_id AS src_id"), "src_id"),
+    }
+    saves = screened_saves(events, concerned, settings)
     if settled_run is not None:
         (earliest,) = events.agg(F.min("run_id")).first()
         saves = saves.join(ledger[JOURNAL].filter(F.col("run_id") >= F.lit(earliest)), "event_id", "left_anti")
@@ -54,39 +96,43 @@ def _apply(ledger: Ledger, events: DataFrame, settings: Settings) -> Changes:
     first_run, last_run = saves.agg(F.min("run_id"), F.max("run_id")).first()
 
     if settled_run is None:
-        released, open_claims = settle(last_per_run(saves), settings.tolerance)
-        changes = released.withColumn("voided", F.lit(False))
+        released, still_open = settle(last_per_run(saves), settings.tolerance)
+        releases, waiting = released.withColumn("voided", F.lit(False)), still_open.withColumn("closed", F.lit(False))
     elif first_run is None or first_run > settled_run:
-        changes, open_claims = _carry_on(ledger, saves, settings)
+        releases, waiting = _carry_on(ledger, saves, settings)
     else:
-        changes, open_claims = _replay_affected(ledger, saves, settings)
+        releases, waiting = _replay_affected(ledger, saves, settings)
 
+    changed = {RELEASES: releases, OPEN_CLAIMS: waiting}
+    written = {name: ledger.write(name, rows, key=["claim_id"]) for name, rows in changed.items()}
     runs = [run for run in (last_run, settled_run) if run is not None]
-    return Changes(
-        replaced={OPEN_CLAIMS: ledger.write(OPEN_CLAIMS, open_claims)},
-        added={JOURNAL: journalled, RELEASES: ledger.write(RELEASES, changes, key=["claim_id"])},
-        marks={_LAST_RUN: max(runs)} if runs else {},
-    )
+    marks = {_LAST_RUN: max(runs)} if runs else {}
+    return Changes(added={ARRIVALS: arrived, JOURNAL: journalled} | written, marks=marks)
 
 
 def _carry_on(ledger: Ledger, saves: DataFrame, settings: Settings) -> tuple[DataFrame, DataFrame]:
     """Apply saves that follow all settled runs to the open claims that they touch."""
-    heeded = materialize(drop_matching(last_per_run(saves), _standing(ledger), "claim_id", unique=True))
-    held = _with_touched(ledger[OPEN_CLAIMS], heeded)
-    released, still_open = settle(heeded, settings.tolerance, held.filter("touched"))
-    untouched = held.filter("NOT touched").select(still_open.columns)
-    return released.withColumn("voided", F.lit(False)), still_open.unionByName(untouched)
+    spent = _standing(ledger.rows_of(RELEASES, saves))
+    heeded = materialize(drop_matching(last_per_run(saves), spent, "claim_id", unique=True))
+    ever_open = _with_touched(ledger.with_superseded(OPEN_CLAIMS), heeded)
+    touched = materialize(ever_open.filter("touched").select("claim_id"))
+    held = materialize(_open(ledger.rows_of(OPEN_CLAIMS, touched)))
+    released, still_open = settle(heeded, settings.tolerance, held)
+    return released.withColumn("voided", F.lit(False)), _differences(held, still_open, "closed")
 
 
 def _replay_affected(ledger: Ledger, saves: DataFrame, settings: Settings) -> tuple[DataFrame, DataFrame]:
     """Replay, from their first save on, the batches and claims that the saves are tied to."""
     affected = _tied_to(saves, saves.unionByName(ledger[JOURNAL]))
     released, still_open = settle(last_per_run(affected), settings.tolerance)
-    published = keep_matching(_standing(ledger), affected, "claim_id")
-    new_or_changed = released.subtract(published).withColumn("voided", F.lit(False))
-    withdrawn = published.join(released, "claim_id", "left_anti").withColumn("voided", F.lit(True))
-    untouched = drop_matching(ledger[OPEN_CLAIMS], affected, "claim_id")
-    return new_or_changed.unionByName(withdrawn), still_open.unionByName(untouched)
+    published, held = _standing(ledger.rows_of(RELEASES, affected)), _open(ledger.rows_of(OPEN_CLAIMS, affected))
+    return _differences(published, released, "voided"), _differences(held, still_open, "closed")
+
+
+def _differences(before: DataFrame, after: DataFrame, gone: str) -> DataFrame:
+    """The claims that are new or changed, and those that are no longer there, which the column `gone` marks."""
+    left = before.join(after, "claim_id", "left_anti").withColumn(gone, F.lit(True))
+    return after.subtract(before.select(after.columns)).withColumn(gone, F.lit(False)).unionByName(left)
 
 
 def _tied_to(saves: DataFrame, journal: DataFrame) -> DataFrame:
@@ -104,5 +150,9 @@ def _with_touched(rows: DataFrame, saves: DataFrame) -> DataFrame:
     return marked.withColumn("touched", F.col("same_claim") | F.col("same_batch"))
 
 
-def _standing(ledger: Ledger) -> DataFrame:
-    return ledger[RELEASES].filter("NOT voided").drop("voided")
+def _standing(releases: DataFrame) -> DataFrame:
+    return releases.filter("NOT voided").drop("voided")
+
+
+def _open(claims: DataFrame) -> DataFrame:
+    return claims.filter("NOT closed").drop("closed")

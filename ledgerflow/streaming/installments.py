@@ -17,11 +17,10 @@ SUBMISSIONS = "order_submission"
 
 
 def rebuild_submitted_plans(ledger: Ledger, events: DataFrame, settings: Settings) -> DataFrame:
-    """Replace the plan in `order_plan` of each order submitted in the stream; return all submitted orders."""
+    """Replace the plan of each order submitted in the stream; return all submitted orders."""
 
     def rebuild(submitted: Dataset) -> Changes:
-        plans = write_new_plans(ledger, ledger.read(submitted), settings)
-        return Changes(added={SUBMISSIONS: submitted, ORDER_PLAN: plans})
+        return Changes(added={SUBMISSIONS: submitted} | write_new_plans(ledger, ledger.read(submitted), settings))
 
     counts = (
         first_arrivals(order_submissions(events).select("event_id", "po_id"), "event_id")

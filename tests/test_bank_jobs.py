@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow import SAMPLE_SETTINGS, Ledger
 from ledgerflow.operators import senders
-from ledgerflow.operators.delivery import Gateway, Request
+from ledgerflow.operators.delivery import REQUEST_COLUMNS, Gateway, Outbox, Request
 from ledgerflow.plans.bank import audit, feed, queries, records, sql, statements
 from tests.odd_tables import odd_rows
 from tests.support import (
@@ -95,11 +95,11 @@ def test_sweep_without_a_usable_keyword_does_not_even_exclude(ledger_of):
     assert by_key(ledger["bank_txn"], "txn_id", "sync_status") == {1: 0}
 
 
-@pytest.mark.parametrize(("stop_at", "outcome"), [("delivery_log", "failed"), ("bank_txn", "sent")])
+@pytest.mark.parametrize(("stop_at", "outcome"), [("delivery_log", "failed"), ("bank_txn_edits", "sent")])
 def test_restarted_sweep_loses_nothing_and_resends_only_what_has_no_stored_reply(ledger_of, stop_at, outcome):
     ledger = ledger_of(bank_txn=[deposit(number) for number in range(9)], master_data=ORG_AND_KEYWORD)
     with pytest.raises(Stopped):
-        feed.sweep(stopping_at(ledger, stop_at), replace(REHEARSAL, waves=2), SAMPLE_SETTINGS)
+        feed.sweep(stopping_at(ledger, stop_at), Gateway(senders.rehearse_collection, 1, 5), SAMPLE_SETTINGS)
     ledger = reopened(ledger)
     assert ledger["deposit_outbox"].count() == ledger["bank_txn"].filter("sync_status = 0").count() == 9
     report = feed.sweep(ledger, REFUSING, SAMPLE_SETTINGS)
@@ -107,6 +107,25 @@ def test_restarted_sweep_loses_nothing_and_resends_only_what_has_no_stored_reply
     assert ledger["delivery_log"].count() == 9
 
 
+def test_by_default_a_stop_in_a_long_run_costs_only_the_wave_in_progress(spark, ledger_of):
+    ledger, wave = ledger_of(), spark.sparkContext.defaultParallelism * REFUSING.requests_per_task
+    texts = (f"string(id) AS {name}" for name in REQUEST_COLUMNS if name != "doc_id")
+    requests = spark.range(3 * wave).selectExpr("id AS doc_id", *texts)
+    commit = ledger.commit
+
+    def commit_one_wave(**changes):
+        if "delivery_log" in ledger:
+            raise Stopped
+        commit(**changes)
+
+    ledger.commit = commit_one_wave
+    with pytest.raises(Stopped):
+        Outbox(ledger, "test").send(requests, REFUSING, success=F.lit(False))
+    restarted = Outbox(reopened(ledger), "test")
+    replies = by_key(restarted.send(requests, REFUSING, success=F.lit(True)), "doc_id", "success")
+    assert len(replies) == 3 * wave and sum(replies.values()) == pytest.approx(2 * wave, rel=0.05)
+
+
 def test_manual_push_sends_again_what_the_sweep_failed_on_and_reports_its_numbers(spark, ledger_of, caplog):
     txns = [deposit(1), deposit(2, doc_status="A", memo=None, sync_status=3), deposit(3, sync_status=1)]
     ledger = ledger_of(bank_txn=txns, master_data=ORG_AND_KEYWORD)
@@ -121,18 +140,17 @@ def test_manual_push_sends_again_what_the_sweep_failed_on_and_reports_its_number
 def test_recovery_keeps_undeclared_columns_and_settles_in_one_run(ledger_of):
     calls = [call(1, "B1", '{"code":200}'), call(2, "B1", "busy"), call(3, "B2", "busy")]
     ledger = ledger_of(bank_txn=[deposit(1, sync_status=2), deposit(2), deposit(3)], sync_log=calls)
-    ledger.store(bank_txn=ledger["bank_txn"].withColumn("branch", F.lit("north")))
+    ledger.use_source("bank_txn", ledger["bank_txn"].withColumn("branch", F.lit("north")))
     assert by_key(feed.recover(ledger), "txn_id", "old_status", "sync_status") == {1: (2, 1), 2: (0, 2)}
     stored = by_key(ledger.as_stored("bank_txn"), "txn_id", "sync_status", "branch")
     assert stored == {1: (1, "north"), 2: (2, "north"), 3: (0, "north")}
     assert feed.recover(ledger).isEmpty()
 
 
-def test_intake_brings_new_lines_and_keeps_given_statuses(ledger_of):
+def test_new_lines_are_seen_beside_the_given_statuses(ledger_of):
     ledger = ledger_of(bank_txn=[deposit(1)], master_data=ORG_AND_KEYWORD)
     feed.sweep(ledger, REHEARSAL, SAMPLE_SETTINGS)
     add_file(ledger.sources.data_dir, "bank_txn", [deposit(2)])
-    feed.take_in_source(ledger)
     assert by_key(ledger["bank_txn"], "txn_id", "sync_status") == {1: 1, 2: 0}
 
 

@@ -45,7 +45,7 @@ def test_one_call_that_raises_does_not_stop_the_others(ledger_of):
 def test_restarted_sweep_uses_the_stored_replies(ledger_of):
     ledger = ledger_of(pay_bill=[bill(1, "A", "F"), bill(2, "C"), bill(3, "C", bill_type="refund")])
     with pytest.raises(Stopped):
-        notices.sweep(stopping_at(ledger, "pay_bill"), REHEARSAL, SAMPLE_SETTINGS)
+        notices.sweep(stopping_at(ledger, "pay_bill_edits"), REHEARSAL, SAMPLE_SETTINGS)
     ledger = reopened(ledger)
     results = notices.sweep(ledger, Gateway(lambda request: (500, "")), SAMPLE_SETTINGS)
     assert by_key(results, "bill_id", "notify_status") == {1: 1, 3: 1}
@@ -62,11 +62,10 @@ def test_manual_notice_checks_only_the_first_line_of_refunds_and_uses_each_route
     assert by_key(ledger["pay_bill"], "bill_id", "notify_status") == {1: 1, 2: 1, 3: None}
 
 
-def test_intake_brings_new_bills_and_keeps_given_statuses(ledger_of):
+def test_new_bills_are_seen_beside_the_given_statuses(ledger_of):
     ledger = ledger_of(pay_bill=[bill(1, "F")])
     notices.sweep(ledger, REHEARSAL, SAMPLE_SETTINGS)
     add_file(ledger.sources.data_dir, "pay_bill", [bill(2, "F")])
-    notices.take_in_source(ledger)
     assert by_key(ledger["pay_bill"], "bill_id", "notify_status") == {1: 1, 2: None}
 
 

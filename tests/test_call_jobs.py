@@ -26,17 +26,22 @@ def test_compacting_in_instalments_equals_compacting_at_once(ledger_of):
 def test_resending_hands_over_the_latest_request_with_a_stable_key_and_only_once(ledger_of):
     ledger = ledger_of(
         sync_log=[
-            call(1, "B1", "busy", request="newer", created_ts=datetime(2026, 8, 1)),
-            call(2, "B1", "busy", request="older"),
+            call(1, "B1", "busy", request="newer", created_ts=datetime(2020, 8, 1)),
+            call(2, "B1", "busy", request="older", created_ts=datetime(2020, 7, 1)),
             call(3, "B2", '{"status":1}'),
             call(4, "B2", "busy"),
         ]
     )
     echo = Gateway(lambda request: (200, f"{request.key} {request.content}"))
-    for gateway in (echo, Gateway(lambda request: (200, "sent again"))):
-        replies = reconcile.resend_unaccepted(ledger, gateway)
-        assert by_key(replies, "log_key", "response", "success") == {"B1": ("resend-1 newer", False)}
+    first, repeated = (
+        by_key(reconcile.resend_unaccepted(ledger, gateway), "log_key", "response", "success")
+        for gateway in (echo, Gateway(lambda request: (200, "sent again")))
+    )
+    assert first == repeated == {"B1": (first["B1"][0].split()[0] + " newer", False)}
     assert ledger["delivery_log"].count() == 1
+    history.publish_calls(ledger)
+    assert by_key(reconcile.resend_unaccepted(ledger, echo), "log_key", "response", "success") == first
+    assert ledger["delivery_log"].count() == 2
 
 
 def test_failures_that_differ_only_in_their_particulars_share_a_template(ledger_of):

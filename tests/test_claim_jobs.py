@@ -1,7 +1,7 @@
 """Saving, exporting, clustering and splitting claims."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from decimal import Decimal
 from itertools import combinations
 
@@ -41,16 +41,14 @@ def test_a_second_detail_sync_changes_nothing(spark, odd_dir):
 def test_detail_sync_skips_absent_fields_and_keeps_unknown_ones(ledger_of):
     ledger = ledger_of(claim=[claim(1, 100)], claim_line=[claim_line(1, cp_name="Acme", cp_bank="Bank")])
     details = F.expr("array(named_struct('detail_id', 7L, 'cp_name', 'stale', 'note', 'keep'))")
-    ledger.store(claim=ledger["claim"].withColumn("details", details))
+    ledger.use_source("claim", ledger["claim"].withColumn("details", details))
     synced = bank_info.sync_details(ledger)
     assert by_key(synced, "detail_id", "cp_name", "cp_bank", "changed") == {7: ("Acme", None, True)}
     stored = by_key(ledger.as_stored("claim"), "claim_id", "details")
     assert stored == {1: [{"detail_id": 7, "cp_name": "Acme", "note": "keep"}]}
 
 
-@pytest.mark.parametrize("whole_below", [0, 10**9], ids=["by_file", "whole"])
-def test_saves_applied_twice_leave_the_same_tables_and_keep_other_columns(spark, odd_dir, monkeypatch, whole_below):
-    monkeypatch.setattr("ledgerflow.sources.ledger.REWRITE_WHOLE_BYTES", whole_below)
+def test_saves_applied_twice_leave_the_same_tables_and_keep_other_columns(spark, odd_dir):
     ledger = Ledger.trial(spark, odd_dir)
     saves.apply_saves(ledger, ledger["doc_event"])
     headers, lines = ledger["claim"], ledger["claim_line"]
@@ -65,7 +63,7 @@ def test_a_stop_leaves_no_new_header_with_old_lines(ledger_of):
     save = claim_save(1, 1, claim_id=1, share=70, serial="S2")
     ledger = ledger_of(claim=[claim(1, 60)], claim_line=[claim_line(1)], doc_event=[save])
     with pytest.raises(Stopped):
-        saves.apply_saves(stopping_at(ledger, "claim_line"), ledger["doc_event"])
+        saves.apply_saves(stopping_at(ledger, "claim_line_replaced"), ledger["doc_event"])
     assert by_key(reopened(ledger)["claim"], "claim_id", "claimed_amount") == {1: 60}
 
 
@@ -104,34 +102,66 @@ def most_groups(amounts, deposit, tolerance):
     return best
 
 
+def packed(shares, deposit):
+    """The number of groups, whether that is proven the most, and the shares left over, after checking the groups."""
+    groups, proven = pack(Counter(shares), range(deposit - 1, deposit + 2), Counter())
+    members = Counter(share for group in groups.elements() for share in group)
+    assert all(abs(sum(group) - deposit) <= 1 for group in groups) and members <= Counter(shares)
+    return groups.total(), proven, Counter(shares) - members
+
+
 def test_small_batches_are_packed_optimally():
     dice = random.Random(7)
     for _ in range(300):
-        shares = dict(enumerate(dice.choices([-10, 0, 20, 30, 49, 50, 70, 80, 101], k=dice.randrange(9))))
-        groups = pack(shares, range(99, 102))
-        members = [claim_id for group in groups for claim_id in group]
-        assert len(members) == len(set(members))
-        assert all(99 <= sum(map(shares.get, group)) <= 101 for group in groups)
-        assert len(groups) == most_groups(list(shares.values()), 100, 1)
+        shares = dice.choices([-10, 0, 20, 30, 49, 50, 70, 80, 101], k=dice.randrange(9))
+        assert packed(shares, 100)[:2] == (most_groups(shares, 100, 1), True)
 
 
 def test_no_group_is_left_among_the_claims_that_packing_leaves_over():
     dice = random.Random(9)
     for deposit in [0, 300, 5_000, 9_000, 12_000] * 20:
-        shares = {claim_id: dice.randrange(-40, 1_000) for claim_id in range(20)}
-        covering = range(deposit - 1, deposit + 2)
-        for group in pack(shares, covering):
-            assert sum(shares.pop(claim_id) for claim_id in group) in covering
         reachable = set()
-        for cents in shares.values():
+        for cents in packed([dice.randrange(-40, 1_000) for _ in range(20)], deposit)[2].elements():
             reachable |= {cents, *(so_far + cents for so_far in reachable)}
-        assert reachable.isdisjoint(covering)
+        assert reachable.isdisjoint(range(deposit - 1, deposit + 2))
 
 
-def test_the_work_limit_does_not_end_the_search_of_a_full_block_before_its_first_find():
+def test_many_unrelated_amounts_give_groups_without_a_claim_to_be_the_most():
     dice = random.Random(1)
-    shares = {claim_id: int(5_000_000 * dice.random() ** 1.5) + 1 for claim_id in range(subsets.CLAIMS_PER_BLOCK)}
-    assert len(pack(shares, range(4_999_999, 5_000_002))) >= 55
+    groups, proven, _ = packed([int(5_000_000 * dice.random() ** 1.5) + 1 for _ in range(512)], 5_000_000)
+    assert groups >= 80 and not proven
+
+
+def test_every_batch_gets_its_groups_and_an_upper_bound_without_help_from_serials(ledger_of):
+    dice = random.Random(2)
+    cuts = (sorted(dice.sample(range(1, 10_000), 2)) for _ in range(100))
+    shares = {
+        1: [27, 2, 39, 64, 67, 89, 2, 3, 18, 17, 55, 9, 58, 16, 34],
+        2: [Decimal(cents) / 100 for low, high in cuts for cents in (low, high - low, 10_000 - high)],
+        3: [70, 70, 70, None],
+        4: [60] * 5_000 + [20] * 10_001,
+    }
+    listed = [(payer, share) for payer in shares for share in shares[payer]]
+    claims = [claim(number, share, payer_id=payer) for number, (payer, share) in enumerate(listed)]
+    ledger = ledger_of(claim=claims, claim_line=[claim_line(number) for number in range(len(claims))])
+    rows = as_dicts(subsets.covering_groups(ledger, SAMPLE_SETTINGS))
+    assert len(by_key(rows, "claim_id", "group_id")) == len(claims)
+    assert all(row["group_id"] is None or abs(row["group_total"] - 100) <= CENT for row in rows)
+    found = {row["payer_id"]: (row["batch_groups"], row["most_groups"], row["is_optimal"]) for row in rows}
+    triples = found[2][0]
+    assert found == {1: (5, 5, True), 2: (triples, 100, triples == 100), 3: (0, 0, True), 4: (5_000, 5_000, True)}
+    assert triples >= 98
+
+
+def test_a_group_on_one_serial_is_given_up_only_for_more_groups(ledger_of):
+    cited = [(1, 10, "A"), (1, 20, "A"), (1, 70, "A"), (1, 90, "B"), (1, 80, "C")]
+    cited += [(2, 50, "A"), (2, 50, "B"), (2, 50, "A"), (2, 50, "B"), (2, 50, "C")]
+    ledger = ledger_of(
+        claim=[claim(number, share, payer_id=payer) for number, (payer, share, _) in enumerate(cited)],
+        claim_line=[claim_line(number, serial) for number, (*_, serial) in enumerate(cited)],
+    )
+    groups = by_key(subsets.covering_groups(ledger, SAMPLE_SETTINGS), "claim_id", "group_id")
+    assert groups == dict(enumerate([0, 1, None, 0, 1, 5, 6, 5, 6, None]))
 
 
 def test_groups_cover_their_deposit_and_small_batches_get_the_most_possible(spark, data_dir):
@@ -166,9 +196,9 @@ def test_a_large_batch_gives_up_nearly_all_its_planted_groups(ledger_of):
         claim=[claim(number, share, of=50_000) for number, (share, _) in enumerate(shares)],
         claim_line=[claim_line(number, serial) for number, (_, serial) in enumerate(shares)],
     )
-    placed = subsets.split_batches(batches.eligible_claims(ledger, SAMPLE_SETTINGS), CENT, claims_per_block=64)
+    placed = subsets.split_batches(batches.eligible_claims(ledger, SAMPLE_SETTINGS), CENT)
     totals = defaultdict(Decimal)
-    for claim_id, group_id in by_key(as_dicts(placed), "claim_id", "group_id").items():
+    for claim_id, group_id in by_key(placed.filter("group_id IS NOT NULL"), "claim_id", "group_id").items():
         totals[group_id] += shares[claim_id][0]
     assert all(abs(total - 50_000) <= CENT for total in totals.values())
     assert len(totals) >= 198

@@ -42,16 +42,15 @@ def two_orders(ledger_of):
 
 
 def test_a_stop_leaves_the_old_plans_whole(two_orders):
-    doomed = stopping_at(two_orders, "purchase_order")
+    doomed = stopping_at(two_orders, "purchase_order_edits")
     with pytest.raises(Stopped):
         installments.rebuild_plans(doomed, two_orders["purchase_order"], SAMPLE_SETTINGS)
     assert by_key(installments.current_installments(reopened(two_orders)), "po_id", "installment_id") == {1: 1, 2: 1}
 
 
-def test_a_plan_too_long_to_nest_is_still_stored_whole(two_orders, monkeypatch):
-    monkeypatch.setattr(installments, "MAX_NESTED_INSTALLMENTS", 3)
-    installments.rebuild_plans(two_orders, two_orders["purchase_order"], SAMPLE_SETTINGS)
-    nested = two_orders["purchase_order"].select("po_id", "installments.seq")
-    assert by_key(nested, "po_id", "seq") == {1: [0, 1], 2: None}
-    assert installments.current_installments(two_orders).count() == 6
-    assert previews.plan_changes(two_orders).isEmpty()
+def test_a_very_long_plan_is_written_into_its_order_whole(ledger_of):
+    ledger = ledger_of(purchase_order=[{"po_id": 1}], plan_staging=[{"po_id": 1, "seq": seq} for seq in range(100_001)])
+    installments.rebuild_plans(ledger, ledger["purchase_order"], SAMPLE_SETTINGS)
+    nested = ledger["purchase_order"].select("po_id", "installments.seq")
+    assert by_key(nested, "po_id", "seq") == {1: list(range(100_001))}
+    assert previews.plan_changes(ledger).isEmpty()

@@ -56,6 +56,13 @@ def test_only_saved_claims_are_approved_and_refreshed(spark, ledger_of):
     }
 
 
+def test_a_refused_submit_does_not_stop_a_claim_that_was_submitted_in_lower_case(spark, ledger_of):
+    ledger = ledger_of(claim=[claim(1, 100, doc_status="b")], claim_line=[claim_line(1)])
+    saved = spark.sql("SELECT 1L AS claim_id, 'submit' AS refused_step")
+    assert conversion.process_saved_claims(ledger, saved, SAMPLE_SETTINGS).count() == 1
+    assert by_key(ledger["claim"], "claim_id", "doc_status") == {1: "C"}
+
+
 def test_a_restart_converts_once_and_fills_every_new_line(spark, ledger_of):
     ledger = ledger_of(
         claim=[claim(1, 60, doc_status="A"), claim(2, 40)],
@@ -84,7 +91,7 @@ def test_the_groups_of_a_split_batch_each_become_a_receipt_once(ledger_of):
     ledger = ledger_of(claim=claims, claim_line=[claim_line(number) for number in range(1, 6)])
     groups = covering_groups(ledger, SAMPLE_SETTINGS)
     receipts = conversion.convert_groups(ledger, groups, SAMPLE_SETTINGS)
-    assert sorted(by_key(receipts, "receipt_id", "claim_ids").values()) == [[1, 2], [3, 4]]
+    assert by_key(receipts, "claim_id", "lead_claim_id") == {1: 1, 2: 1, 3: 3, 4: 3} and ledger["receipt"].count() == 2
     assert conversion.convert_groups(ledger, groups, SAMPLE_SETTINGS).isEmpty()
 
 

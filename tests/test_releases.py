@@ -1,15 +1,17 @@
 """Releasing batches in save order, against a replay that takes one save at a time."""
 
 import random
-from collections import defaultdict
+from operator import itemgetter
 
 import pytest
 
-from ledgerflow import SAMPLE_SETTINGS
+from ledgerflow import SAMPLE_SETTINGS, Ledger
 from ledgerflow.plans.claims import queries, releases
-from ledgerflow.streaming.queries import stream_claim_batches, stream_claims_to_receipts
+from ledgerflow.plans.receipts.lineage import amount_check
+from ledgerflow.streaming.claim_batches import convert_releases, release_claim_batches
+from ledgerflow.streaming.queries import stream_claim_batches
 from tests.brute_force import replay_saves
-from tests.support import assert_same_rows, by_key, claim_save
+from tests.support import as_dicts, assert_same_rows, by_key, claim_save, table_rows
 
 RELEASE_COLUMNS = ["claim_id", "run_id", "lead_claim_id", "claimed_amount", "batch_total"]
 
@@ -26,12 +28,24 @@ def test_stream_and_replay_agree_with_the_plain_replay(spark, data_dir):
     assert_same_rows(queries.claim_batch_replay(spark, data_dir), summary)
 
 
-def test_every_release_becomes_one_receipt(spark, data_dir):
-    expected = defaultdict(list)
-    for row in replay_saves(data_dir)[0]:
-        expected[row["lead_claim_id"], row["batch_total"]].append(row["claim_id"])
-    receipts = by_key(stream_claims_to_receipts(spark, data_dir), "receipt_id", "claim_ids", "amount")
-    assert sorted(receipts.values()) == sorted((sorted(ids), amount) for (_, amount), ids in expected.items())
+def test_every_release_becomes_one_sound_receipt_of_its_claims_as_they_were_saved(spark, data_dir):
+    ledger, released = Ledger.trial(spark, data_dir), replay_saves(data_dir)[0]
+    release_claim_batches(ledger, ledger.sources.stream("doc_event"), SAMPLE_SETTINGS)
+    converted = as_dicts(convert_releases(ledger, SAMPLE_SETTINGS))
+    expected = by_key(released, "claim_id", "lead_claim_id", "batch_total")
+    assert by_key(converted, "claim_id", "lead_claim_id", "receipt_amount") == expected
+    assert ledger["receipt"].count() == len(set(expected.values()))
+
+    runs, events = by_key(released, "claim_id", "run_id"), table_rows(data_dir, "doc_event")
+    saves = sorted((row for row in events if row["operation"] == "claim_save"), key=itemgetter("run_id", "event_id"))
+    releasing = {save["claim_id"]: save for save in saves if save["run_id"] <= runs.get(save["claim_id"], 0)}
+    findings = by_key(amount_check(ledger, SAMPLE_SETTINGS), "receipt_id", "finding")
+    statuses = by_key(ledger["claim"], "claim_id", "doc_status")
+    for row in converted:
+        save = releasing[row["claim_id"]]
+        assert findings[row["receipt_id"]] == "ok"
+        assert all(row[name] == (save["saved_lines"][0][name] or "") for name in ("cp_account", "cp_bank", "cp_name"))
+        assert statuses[row["claim_id"]] in ("BC" if save["refused_step"] == "approve" else "C")
 
 
 @pytest.mark.parametrize(("runs", "expected"), [((1, 2, 3, 4), (2, [])), ((1, 1, 1, 1), (0, [0, 1, 2, 3]))])
@@ -80,3 +94,18 @@ def test_one_large_case_gives_the_same_result_in_waves(ledger_of, seed):
     assert_same_rows(released.select(RELEASE_COLUMNS), expected)
     open_under = {claim_id: batch["payer_id"] for batch in summary for claim_id in batch["open_claim_ids"]}
     assert by_key(still_open, "claim_id", "payer_id") == open_under
+
+
+@pytest.mark.parametrize(("share", "waves", "claims"), [(50, 4, 400), (60, 1, 0)], ids=["releasing", "stuck"])
+def test_a_wave_reads_only_its_own_saves_and_a_stuck_batch_needs_no_more(ledger_of, monkeypatch, share, waves, claims):
+    replay_waves, written = releases._replay_waves, []
+
+    def counting(*arguments):
+        for outcome in replay_waves(*arguments):
+            written.append(outcome.count())
+            yield outcome
+
+    monkeypatch.setattr(releases, "_replay_waves", counting)
+    ledger = ledger_of(doc_event=[claim_save(number, number, number, share) for number in range(400)])
+    assert settle(ledger, saves_per_task=101).released.count() == claims
+    assert len(written) == waves and max(written) <= 152

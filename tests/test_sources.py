@@ -11,6 +11,7 @@ from pyspark.errors import AnalysisException
 
 from ledgerflow import Ledger, TableFolder
 from ledgerflow.plans.bank.statements import load_statements
+from ledgerflow.plans.bills.queries import payment_request_links
 from ledgerflow.plans.bills.workflows import import_workflows
 from ledgerflow.sources.database import Database, read_in_ranges
 from ledgerflow.sources.files import checkpoint_root, scratch_folder
@@ -39,13 +40,29 @@ def test_a_job_refuses_a_table_that_breaks_its_schema(spark, sample_dir, tmp_pat
         load_statements(Ledger.trial(spark, tmp_path))
 
 
+def test_reports_and_streams_refuse_a_table_that_lacks_a_column(spark, ledger_of):
+    folder = ledger_of().sources.data_dir
+    (view,) = Path(folder, "workflow_ref.parquet").iterdir()
+    pq.write_table(pq.read_table(view).rename_columns({"workflow_no": "number"}), view)
+    with pytest.raises(SchemaMismatch, match="workflow_no is missing"):
+        payment_request_links(spark, folder)
+    with pytest.raises(SchemaMismatch, match="workflow_no is missing"):
+        TableFolder(spark, folder).stream("workflow_ref")
+
+
 def test_written_rows_are_invisible_until_committed(spark, ledger_of):
-    ledger = ledger_of(payer=[{"payer_id": 1}])
-    written = ledger.write("payer", spark.createDataFrame([(2, None, None)], SCHEMAS["payer"]))
-    assert reopened(ledger)["payer"].count() == 1
-    ledger.commit(added={"payer": written}, marks={"loads": 1})
-    assert (reopened(ledger)["payer"].count(), reopened(ledger).marks) == (2, {"loads": 1})
-    assert ledger.sources["payer"].count() == 1
+    ledger = ledger_of(claim=[{"claim_id": 1}])
+    written = ledger.write_loaded("claim", spark.range(1, 3).toDF("claim_id"))
+    assert reopened(ledger)["claim"].count() == 1
+    ledger.commit(added=written, marks={"loads": 1})
+    assert (reopened(ledger)["claim"].count(), reopened(ledger).marks) == (2, {"loads": 1})
+    assert ledger.sources["claim"].count() == 1
+
+
+def test_a_source_table_cannot_be_replaced_by_a_copy(ledger_of):
+    ledger = ledger_of()
+    with pytest.raises(ValueError, match="would hide"):
+        ledger.store(payer=ledger["payer"])
 
 
 def test_a_job_that_started_from_an_older_commit_cannot_commit(ledger_of):
@@ -69,20 +86,15 @@ def test_later_rows_of_a_keyed_table_replace_all_earlier_ones_of_their_key(spark
     assert_same_rows(ledger["keyed"], expected)
 
 
-def test_updating_a_large_table_rewrites_only_the_files_concerned_while_they_are_few(spark, ledger_of, monkeypatch):
-    monkeypatch.setattr("ledgerflow.sources.ledger.REWRITE_WHOLE_BYTES", 0)
-    monkeypatch.setattr("ledgerflow.sources.ledger.MAX_OUTDATED_FILES", 2)
-    ledger = ledger_of()
-    for first in (0, 10, 20):
-        add_file(ledger.sources.data_dir, "payer", [{"payer_id": first + number} for number in range(10)])
-    expected = dict.fromkeys(range(30))
-    for payer_id, rows_written in ((3, 10), (99, 0), (4, 10), (25, 30)):
-        change = spark.createDataFrame([(payer_id, "new")], "payer_id bigint, payer_name string")
-        updated = ledger.write_update("payer", change, "payer_id")
-        ledger.store(payer=updated)
-        expected |= {payer_id: "new"} if payer_id in expected else {}
-        assert spark.read.parquet(updated.folders[-1]).count() == rows_written
-        assert by_key(reopened(ledger)["payer"], "payer_id", "payer_name") == expected
+def test_an_update_writes_only_its_own_rows_and_keeps_earlier_ones_and_later_source_rows(spark, ledger_of):
+    ledger = ledger_of(claim=[{"claim_id": number, "bill_no": "old", "doc_status": "A"} for number in range(3)])
+    for change in ("0L claim_id, 'C' doc_status", "0L claim_id, string(NULL) bill_no", "1L claim_id, 'new' bill_no"):
+        written = ledger.write_update("claim", spark.sql(f"SELECT {change}"))
+        ledger.commit(added=written)
+        assert ledger.read(*written.values()).count() == 1
+    add_file(ledger.sources.data_dir, "claim", [{"claim_id": 3, "bill_no": "late"}])
+    found = by_key(reopened(ledger)["claim"], "claim_id", "bill_no", "doc_status")
+    assert found == {0: (None, "C"), 1: ("new", "A"), 2: ("old", "A"), 3: ("late", None)}
 
 
 def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark):

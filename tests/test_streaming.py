@@ -9,10 +9,11 @@ from ledgerflow import SAMPLE_SETTINGS, Ledger
 from ledgerflow.operators.delivery import Gateway
 from ledgerflow.operators.senders import rehearse_collection
 from ledgerflow.plans.claims.releases import replay
+from ledgerflow.plans.receipts.lineage import lineage
 from ledgerflow.streaming import sql
 from ledgerflow.streaming.bank_feed import route_bank_feed, send_routed
 from ledgerflow.streaming.calls import track_delivery_health, track_notice_status
-from ledgerflow.streaming.claim_batches import release_claim_batches
+from ledgerflow.streaming.claim_batches import convert_releases, open_claims, release_claim_batches
 from ledgerflow.streaming.deposit_claims import pair_deposits_with_claims
 from ledgerflow.streaming.installments import rebuild_submitted_plans
 from tests.brute_force import replay_saves
@@ -116,6 +117,8 @@ def test_resubmitted_orders_get_one_plan_with_ids_never_used_before(ledger_of):
     assert_same_rows(result, run_sql(ledger.sources.data_dir, sql.STREAM_INSTALLMENT_REBUILD))
     ever_committed = ledger.with_superseded("order_plan")
     assert len(by_key(ever_committed, "installment_id", "po_id")) > ledger["order_plan"].count()
+    nested = ledger["purchase_order"].selectExpr("po_id", "inline(installments)")
+    assert ledger["order_plan"].select(nested.columns).exceptAll(nested).isEmpty()
 
 
 def test_saves_in_run_order_release_each_claim_exactly_once(ledger_of):
@@ -129,7 +132,7 @@ def test_saves_in_run_order_release_each_claim_exactly_once(ledger_of):
     assert_same_rows(released, expected)
     assert ledger.with_superseded("claim_release").count() == len(expected)
     replay(ledger, SAMPLE_SETTINGS)
-    assert_same_rows(ledger["open_claim"], ledger["replayed_open_claim"])
+    assert_same_rows(open_claims(ledger), ledger["replayed_open_claim"])
 
 
 @pytest.mark.parametrize("order", [itemgetter("event_ts"), itemgetter("run_id")], ids=["shuffled", "split_runs"])
@@ -148,6 +151,39 @@ def test_a_late_save_voids_the_release_that_it_would_have_prevented(ledger_of):
     assert by_key(ledger["claim_release"], "claim_id", "voided") == {2: True, 3: False}
 
 
+def test_a_micro_batch_writes_only_the_open_claims_that_it_changed(ledger_of):
+    ledger = ledger_of(doc_event=[claim_save(number, 1, number, 60, payer_id=number) for number in (1, 2, 3)])
+    claim_releases(ledger)
+    add_file(ledger.sources.data_dir, "doc_event", [claim_save(4, 2, 4, 40), claim_save(5, 2, 5, 10, payer_id=2)])
+    assert by_key(claim_releases(ledger), "claim_id", "run_id") == {1: 2, 4: 2}
+    assert by_key(open_claims(ledger), "claim_id", "claimed_amount") == {2: 60, 3: 60, 5: 10}
+    assert sorted(row.claim_id for row in ledger.with_superseded("open_claim").collect()) == [1, 1, 2, 3, 5]
+
+
+def test_the_receipt_of_an_overturned_release_is_reversed_and_its_successor_converted(ledger_of):
+    ledger = ledger_of(doc_event=[claim_save(2, 2, 2, 60), claim_save(3, 3, 3, 40)])
+    claim_releases(ledger)
+    assert by_key(convert_releases(ledger, SAMPLE_SETTINGS), "claim_id", "amount") == {2: 60, 3: 40}
+    add_file(ledger.sources.data_dir, "doc_event", [claim_save(1, 1, 1, 40)])
+    claim_releases(ledger)
+    for converted in ({1: 40, 2: 60}, {}):
+        assert by_key(convert_releases(ledger, SAMPLE_SETTINGS), "claim_id", "amount") == converted
+    assert by_key(lineage(ledger["receipt_line"]), "claim_id", "amount") == {1: 40, 2: 60}
+    assert by_key(lineage(ledger["reversed_receipt_line"]), "claim_id", "amount") == {2: 60, 3: 40}
+    assert by_key(ledger["receipt"].union(ledger["reversed_receipt"]), "receipt_id", "lead_claim_id")
+    assert ledger["receipt"].count() == 1 and ledger["release_conflict"].isEmpty()
+
+
+def test_a_deposit_that_is_claimed_after_it_was_routed_is_not_sent(ledger_of):
+    ledger = ledger_of(bank_txn=[deposit(1), deposit(2)], master_data=ORG_AND_KEYWORD, claim_line=[claim_line(7)])
+    bank_routes(ledger)
+    add_file(ledger.sources.data_dir, "claim", [claim(7, 100)])
+    sent = send_routed(ledger, Gateway(rehearse_collection), SAMPLE_SETTINGS)
+    outcomes = by_key(sent, "txn_id", "outcome", "claim_id", "sync_status")
+    assert outcomes == {1: ("withdrawn", 7, 0), 2: ("sent", None, 1)}
+    assert by_key(ledger["delivery_log"], "doc_id", "success") == {2: True}
+
+
 def test_held_deposits_are_sent_once_a_rule_covers_them_unless_claimed_meanwhile(ledger_of):
     held = [deposit(3, memo="rent"), deposit(4, memo="rent"), deposit(5, memo="")]
     txns = [deposit(1), deposit(2, cp_name="affiliate co"), *held]
