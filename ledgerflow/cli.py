@@ -9,15 +9,16 @@ import tomllib
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from decimal import Decimal
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-from ledgerflow import SAMPLE_SETTINGS, Ledger, Settings, build_session
+from ledgerflow import SAMPLE_SETTINGS, Ledger, Settings, TableFolder, build_session
 from ledgerflow.catalog import named_queries
 from ledgerflow.operators import senders
 from ledgerflow.operators.delivery import Gateway, Sender
-from ledgerflow.plans import events
+from ledgerflow.plans import dispatch, events, intake
 from ledgerflow.plans.bank import audit, feed, records, statements
 from ledgerflow.plans.bills import notices, workflows
 from ledgerflow.plans.calls import history, reconcile
@@ -49,11 +50,28 @@ class Run:
         self.ledger.commit(marks={"calls": kind})
         return gateway
 
-    def selection(self, recorded: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """The documents to work on: those in the --selection table, or else all that the feed of actions names."""
+    def on_actions(
+        self, selected: Callable[..., DataFrame], new: Callable[..., DataFrame], *more: Gateway
+    ) -> DataFrame:
+        """Work on the documents in the --selection table, or else on the user actions that are not yet handled."""
         if self.args.selection:
-            return self.ledger.spark.read.parquet(self.args.selection)
-        return recorded(self.ledger["doc_event"])
+            return selected(self.ledger, self.ledger.spark.read.parquet(self.args.selection), *more, self.settings)
+        return new(self.ledger, self.ledger["doc_event"], *more, self.settings)
+
+    def on_saves(self, act: Callable[[DataFrame], DataFrame], prepare: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Act on the --selection table, or else on what `prepare` makes of the saves that this job has not seen."""
+        if self.args.selection:
+            return act(self.ledger.spark.read.parquet(self.args.selection))
+        job = self.args.job.replace("-", "_")
+        return dispatch.on_new_saves(self.ledger, self.ledger["doc_event"], job, lambda saved: act(prepare(saved)))
+
+    def take_in(self) -> DataFrame:
+        """Take in the orders, claims and receipts of the --load folder."""
+        if not self.args.load:
+            raise SystemExit("take-in needs a --load folder")
+        load = TableFolder(self.ledger.spark, self.args.load)
+        intake.take_in(self.ledger, load, self.args.load_number, self.settings)
+        return intake.intake_report(self.ledger)
 
     def stream(self, table: str) -> DataFrame:
         """A source table as a stream."""
@@ -67,7 +85,7 @@ class Run:
 
     def _http_gateway(self) -> Gateway:
         options = dict(self._section("gateway"))
-        limits = {name: options.pop(name) for name in ("connections", "waves") if name in options}
+        limits = {name: options.pop(name) for name in ("connections", "requests_per_task") if name in options}
         return Gateway(senders.HttpSender(**options), **limits)
 
     def _section(self, name: str) -> dict:
@@ -77,33 +95,39 @@ class Run:
 
 
 JOBS: dict[str, Callable[[Run], DataFrame | None]] = {
-    "bank-intake": lambda run: feed.take_in_source(run.ledger),
     "bank-sweep": lambda run: feed.sweep(run.ledger, run.gateway(senders.rehearse_collection), run.settings),
-    "bank-push": lambda run: feed.manual_push(
-        run.ledger, run.selection(events.bank_pushes), run.gateway(senders.rehearse_collection), run.settings
+    "bank-push": lambda run: run.on_actions(
+        feed.manual_push, dispatch.handle_pushes, run.gateway(senders.rehearse_collection)
     ),
     "bank-recover": lambda run: feed.recover(run.ledger),
     "bank-outbox": lambda run: records.fill_outbox(run.ledger, run.settings),
     "load-statements": lambda run: statements.load_statements(run.ledger),
-    "bill-intake": lambda run: notices.take_in_source(run.ledger),
     "bill-sweep": lambda run: notices.sweep(run.ledger, run.gateway(senders.rehearse_notice), run.settings),
-    "bill-notice": lambda run: notices.manual_notice(
-        run.ledger, run.selection(events.bill_notices), run.gateway(senders.rehearse_notice), run.settings
+    "bill-notice": lambda run: run.on_actions(
+        notices.manual_notice, dispatch.handle_notices, run.gateway(senders.rehearse_notice)
     ),
     "bill-recover": lambda run: notices.recover(run.ledger, run.settings),
     "import-workflows": Run.import_workflows,
     "resend": lambda run: reconcile.resend_unaccepted(run.ledger, run.gateway(senders.rehearse_resend)),
     "archive-calls": lambda run: history.compact_log(run.ledger),
-    "apply-claim-saves": lambda run: saves.apply_saves(run.ledger, run.selection(events.claim_saves)),
+    "apply-claim-saves": lambda run: run.on_saves(partial(saves.apply_saves, run.ledger), events.claim_saves),
     "sync-claim-details": lambda run: bank_info.sync_details(run.ledger),
     "export-claims": lambda run: documents.export_documents(run.ledger),
     "replay-claim-batches": lambda run: releases.replay(run.ledger, run.settings),
-    "convert-saved-claims": lambda run: conversion.process_saved_claims(
-        run.ledger, run.selection(events.latest_refusals), run.settings
+    "convert-saved-claims": lambda run: run.on_saves(
+        partial(conversion.process_saved_claims, run.ledger, settings=run.settings), events.latest_refusals
     ),
     "convert-backlog": lambda run: conversion.convert_backlog(run.ledger, run.settings),
     "fill-receipts": lambda run: bank_fields.fill_bank_fields(run.ledger),
-    "rebuild-plans": lambda run: rebuild_plans(run.ledger, run.selection(events.order_submissions), run.settings),
+    "rebuild-plans": lambda run: run.on_actions(rebuild_plans, dispatch.handle_submissions),
+    "dispatch": lambda run: dispatch.dispatch(
+        run.ledger,
+        run.ledger["doc_event"],
+        run.gateway(senders.rehearse_collection),
+        run.gateway(senders.rehearse_notice),
+        run.settings,
+    ),
+    "take-in": Run.take_in,
     "train-claim-model": lambda run: CLAIM_LIKELIHOOD.train(run.ledger, run.settings.days_ago(EVALUATION_DAYS)),
     "train-delivery-model": lambda run: DELIVERY_FAILURE.train(run.ledger, run.settings.days_ago(EVALUATION_DAYS)),
     "train-payer-model": lambda run: train_payer_model(run.ledger, run.settings.days_ago(EVALUATION_DAYS)),
@@ -185,7 +209,9 @@ def _parser() -> argparse.ArgumentParser:
     compact.add_argument("table")
     run = commands.add_parser("run", parents=[on_ledger], help="run a job and commit its changes")
     run.add_argument("job", choices=list(JOBS))
-    run.add_argument("--selection", help="Parquet table with the ids to work on")
+    run.add_argument("--selection", help="Parquet table with the ids to work on, in place of new user actions")
+    run.add_argument("--load", help="folder with newly arrived orders, claims and receipt lines")
+    run.add_argument("--load-number", type=int, default=1, help="number under which that load is reported")
     run.add_argument("--rehearse", action="store_true", help="answer calls offline; use a throwaway --work folder")
     run.add_argument("--files-per-batch", type=int, help="most files in one micro-batch of a stream")
     return parser

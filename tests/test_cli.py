@@ -24,6 +24,14 @@ def test_a_sweep_shows_in_the_call_log_and_the_audit_view(spark, ledger_of, tmp_
     assert status_mismatches(reopened(ledger)).isEmpty()
 
 
+def test_a_second_push_without_new_events_sends_nothing(ledger_of):
+    push = {"event_id": 1, "operation": "bank_push", "txn_id": 1}
+    ledger = ledger_of(bank_txn=[deposit(1, bank_seq_no="")], master_data=ORG_AND_KEYWORD, doc_event=[push])
+    for _ in range(2):
+        main(["run", "bank-push", "--rehearse", *folders(ledger)])
+        assert by_key(reopened(ledger)["delivery_log"], "doc_id", "success") == {1: False}
+
+
 def test_a_job_that_sends_needs_a_gateway_or_a_rehearsal(ledger_of):
     with pytest.raises(SystemExit, match="gateway"):
         main(["run", "bill-sweep", *folders(ledger_of())])
@@ -49,7 +57,7 @@ def test_all_jobs_can_follow_one_another_on_one_ledger(spark, data_root, tmp_pat
     ledger = Ledger(spark, data_root / "sf0.001", tmp_path)
     for job in JOBS:
         if job != "import-workflows":
-            main(["run", job, "--rehearse", "--rows", "1", *folders(ledger)])
+            main(["run", job, "--rehearse", "--rows", "1", "--load", ledger.sources.data_dir, *folders(ledger)])
     ledger = reopened(ledger)
     assert all(not ledger[name].isEmpty() for name in ("receipt", "order_plan", "claim_release", "delivery_log"))
     assert ledger["bank_txn"].count() == ledger.sources["bank_txn"].count()
