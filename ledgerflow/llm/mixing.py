@@ -106,7 +106,8 @@ def mix_sources(docs: DataFrame, weights: Weights, settings: MixSettings = MixSe
     plan = _plan_sources(rows, weights, settings)
     sources = docs.sparkSession.createDataFrame(plan)
     slots = _draw_slots(rows, plan["source_size"].to_numpy(), plan["target"].to_numpy(), settings)
-    pieces = slots.join(_pack_blocks(rows, sources, settings.block_words), ["source_no", "block"])
+    # The planner would size the slots by the few rounds that they are drawn from, and broadcast them.
+    pieces = slots.hint("merge").join(_pack_blocks(rows, sources, settings.block_words), ["source_no", "block"])
     return Mix(rows.drop("rank"), sources, pieces.drop("source_no", "block"), docs.columns)
 
 
