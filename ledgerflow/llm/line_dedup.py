@@ -107,8 +107,8 @@ def _learned_templates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
 
 def _recurring_lines(parsed: DataFrame, min_docs: int) -> DataFrame:
     """Per text, the numbers of its `recurring` lines, and of those among them whose template it is `first` to have."""
-    holder = F.struct(F.isnull("first_id").alias("unnamed"), "first_id", "text_key")
-    templates = parsed.groupBy("template").agg(F.count_distinct("text_key").alias("texts"), F.min(holder).alias("holder"))
+    holder = F.min(F.struct(F.isnull("first_id").alias("unnamed"), "first_id", "text_key"))
+    templates = parsed.groupBy("template").agg(F.count_distinct("text_key").alias("texts"), holder.alias("holder"))
     recurring = templates.filter(F.col("texts") >= min_docs).drop("texts")
     return (
         salted_lookup(parsed, recurring, "template", "inner")
@@ -125,7 +125,8 @@ def _without_lines(docs: DataFrame, recurring: DataFrame, keep_first: bool) -> D
     match = F.col(found)
     is_first = F.lit(keep_first) & F.col("doc_id").eqNullSafe(match["first_id"])
     numbers = F.when(is_first, F.array_except(match["recurring"], match["first"])).otherwise(match["recurring"])
-    marked = with_match(docs, text_key(), recurring, found).withColumns({lines: F.split("text", "\n"), dropped: numbers})
+    marked = with_match(docs, text_key(), recurring, found)
+    marked = marked.withColumns({lines: F.split("text", "\n"), dropped: numbers})
     staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped)
     rest = F.array_join(F.transform(staying, lambda number: F.get(lines, number)), "\n")
     columns = {

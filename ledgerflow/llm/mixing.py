@@ -29,7 +29,7 @@ MAX_SOURCES = 100_000
 # The shards of one round share out a fixed part of every quota, so rounds are drawn independently.
 SHARDS_PER_ROUND = 16
 FEISTEL_ROUNDS = 6
-SLOT_COLUMNS = "shard bigint, slot bigint, source_no bigint, epoch bigint, block bigint"
+SLOT_COLUMNS = ["shard", "slot", "source_no", "epoch", "block"]
 
 Weights = Mapping[str | None, float] | Callable[[list[str | None]], Sequence[float]]
 
@@ -69,7 +69,7 @@ class Mix:
         return used.select(*(name if name == "text" else F.col("others")[name].alias(name) for name in self.columns))
 
     def blocks(self) -> DataFrame:
-        """Per filled slot: `shard`, `slot`, `source`, `n_words`, `doc_ids` and `text`, a line break between documents."""
+        """Per filled slot: `shard`, `slot`, `source`, `n_words`, `doc_ids` and `text`, each document on a new line."""
         parts = self._with_parts("row_no").select("others.doc_id", "source", F.inline(F.arrays_zip("uses", "parts")))
         blocks = parts.groupBy("uses.shard", "uses.slot", "source").agg(
             F.sum("uses.length").alias("n_words"),
@@ -166,7 +166,8 @@ def _pack_blocks(rows: DataFrame, sources: DataFrame, block_words: int) -> DataF
     begin = F.greatest("first", F.col("block") * block_words)
     end = F.least(F.col("first") + F.col("size"), (F.col("block") + 1) * block_words)
     spans = {"offset": begin % block_words, "start": begin - F.col("first"), "length": end - begin}
-    return placed.withColumn("block", F.explode(blocks)).withColumns(spans).select("source_no", "block", "row_no", *spans)
+    parts = placed.withColumn("block", F.explode(blocks)).withColumns(spans)
+    return parts.select("source_no", "block", "row_no", *spans)
 
 
 def _draw_slots(rows: DataFrame, sizes: np.ndarray, targets: np.ndarray, settings: MixSettings) -> DataFrame:
@@ -191,10 +192,10 @@ def _draw_slots(rows: DataFrame, sizes: np.ndarray, targets: np.ndarray, setting
                 whole = block < full[source]
                 block[whole] = permute(block[whole], full[source][whole], keys[whole])
                 columns = [np.full(len(source), number * shards + shard), random.permutation(len(source))]
-                yield pa.record_batch([*columns, source, epoch, block], ["shard", "slot", "source_no", "epoch", "block"])
+                yield pa.record_batch([*columns, source, epoch, block], SLOT_COLUMNS)
                 drawn = drawn + counts
 
-    return rows.sparkSession.range(rounds).mapInArrow(draw, SLOT_COLUMNS)
+    return rows.sparkSession.range(rounds).mapInArrow(draw, ", ".join(f"{name} bigint" for name in SLOT_COLUMNS))
 
 
 def _draw_counts(random: np.random.Generator, owed: np.ndarray, slots: int) -> np.ndarray:
@@ -218,6 +219,7 @@ def _cut_words(text: str, starts: str, lengths: str) -> Column:
 
     def cut_all(texts: pa.Array, starts: pa.Array, lengths: pa.Array) -> pa.Array:
         encoded = (text.as_py() for text in texts.cast(pa.large_binary()))
-        return pa.array(map(cut, encoded, starts.to_pylist(), lengths.to_pylist()), pa.list_(pa.string()), size=len(texts))
+        parts = map(cut, encoded, starts.to_pylist(), lengths.to_pylist())
+        return pa.array(parts, pa.list_(pa.string()), size=len(texts))
 
     return F.arrow_udf(cut_all, "array<string>")(text, starts, lengths)

@@ -81,7 +81,8 @@ def train_quality_model(
     chosen = usable.orderBy(F.xxhash64("doc_id")).limit(max_rows)
     chosen = docs.sparkSession.createDataFrame(chosen.toArrow(), chosen.schema)
     examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "good")
-    sample = bounded_sample(examples, max_rows, max_bytes).toArrow().sort_by([("good", "ascending"), ("text", "ascending")])
+    sample = bounded_sample(examples, max_rows, max_bytes).toArrow()
+    sample = sample.sort_by([("good", "ascending"), ("text", "ascending")])
     good = sample["good"].to_numpy()
     if len(set(good)) < 2:
         return QualityModel(np.zeros(1 << FEATURE_BITS), float(np.log((good.sum() + 1) / ((1 - good).sum() + 1))))

@@ -46,7 +46,8 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vector with its number of near duplicates and their group."""
-    return group_similar_vectors(read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")).drop("embedding")
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    return group_similar_vectors(vectors).drop("embedding")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +103,8 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mix_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document a mix as large as the corpus takes."""
-    return mix_sources(read_table(spark, data_dir, "documents").select("doc_id", "text", "source"), cyclic_weights).usage()
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "source")
+    return mix_sources(docs, cyclic_weights).usage()
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,7 +43,7 @@ def group_similar_vectors(vectors: DataFrame, threshold: float = 0.9, tile_rows:
     """
     if not -1 <= threshold <= 1:
         raise ValueError("threshold must be a cosine")
-    distinct = vectors.select("vec_id", "embedding").filter(_is_usable()).groupBy(_vector_key().alias("key"), "embedding")
+    distinct = vectors.filter(_is_usable()).groupBy(_vector_key().alias("key"), "embedding")
     distinct = distinct.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
     nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
 
@@ -51,7 +51,8 @@ def group_similar_vectors(vectors: DataFrame, threshold: float = 0.9, tile_rows:
     routed = nodes.select("node", "copies", "embedding", route.alias("route"))
     routed = materialize(routed.select("node", "copies", "embedding", "route.*"))
     tiles = _tiles(routed, tile_rows).groupBy("cell", "slice", "lane", "length")
-    found = materialize(tiles.applyInArrow(lambda tile: _join_tile(tile, threshold), "node long, root long, links long"))
+    found = tiles.applyInArrow(lambda tile: _join_tile(tile, threshold), "node bigint, root bigint, links bigint")
+    found = materialize(found)
 
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     groups = with_lowest_ids(nodes.drop("embedding"), connected_components(found.select("node", "root")))
@@ -127,8 +128,9 @@ def _tiles(routed: DataFrame, tile_rows: int) -> DataFrame:
         .withColumn("slice", F.explode(F.sequence(F.lit(0), last_slice)))
         .withColumn("host", at_home & (F.col("slice") == own_slice))
         .withColumn("lane", F.explode(lanes))
+        .withColumn("length", F.size("embedding"))
     )
-    return tiles.select("cell", "slice", "lane", F.size("embedding").alias("length"), "host", "node", "copies", "embedding")
+    return tiles.select("cell", "slice", "lane", "length", "host", "node", "copies", "embedding")
 
 
 def _join_tile(tile: pa.Table, threshold: float) -> pa.Table:

@@ -36,7 +36,8 @@ def words_of(text):
 
 
 def doc(doc_id, text, lang=None, source=None):
-    return {"doc_id": doc_id, "text": text, "lang": lang, "source": source, "n_chars": None if text is None else len(text)}
+    n_chars = None if text is None else len(text)
+    return {"doc_id": doc_id, "text": text, "lang": lang, "source": source, "n_chars": n_chars}
 
 
 def documents(spark, rows, partitions=3):
@@ -45,7 +46,8 @@ def documents(spark, rows, partitions=3):
 
 def odd_documents(first_id=1_000):
     """The odd texts, a very long text and a very long word, a repeated row, a repeated id and a null id."""
-    rows = [doc(number, text) for number, text in enumerate([*ODD_TEXTS, prose("long", 150_000), "z" * 3_000], first_id)]
+    texts = [*ODD_TEXTS, prose("long", 150_000), "z" * 3_000]
+    rows = [doc(number, text) for number, text in enumerate(texts, first_id)]
     repeated = doc(first_id + 100, prose("repeated", 30))
     return [*rows, repeated, repeated, doc(first_id + 100, prose("same id", 30)), doc(None, prose("no id", 30))]
 

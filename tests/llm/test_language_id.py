@@ -36,7 +36,8 @@ def test_forward_backward_agrees_with_summing_over_all_paths():
 
 def test_the_query_is_right_on_held_out_documents(spark, data_root):
     folder = str(data_root / "sf0.001")
-    truth, rows = by_key(table_rows(folder, "documents"), "doc_id", "lang"), as_dicts(queries.predicted_languages(spark, folder))
+    truth = by_key(table_rows(folder, "documents"), "doc_id", "lang")
+    rows = as_dicts(queries.predicted_languages(spark, folder))
     assert by_key(rows, "doc_id", "held_out") == {n: zlib.crc32(str(n).encode()) % 3 == 1 for n in truth}
     assert np.mean([row["lang_pred"] == truth[row["doc_id"]] for row in rows if row["held_out"]]) >= 0.95
 
@@ -63,8 +64,10 @@ def test_odd_rows_are_undetermined_exactly_if_they_have_no_letter(spark, model):
             assert (row["lang_pred"], row["score"], row["spans"]) == ("und", 0, [])
 
 
-@pytest.mark.parametrize(("rows", "language"), [([], "und"), ([doc(1, "1", "de"), doc(2, "b"), doc(3, "c", "fr")], "fr")])
+@pytest.mark.parametrize(
+    ("rows", "language"), [([], "und"), ([doc(1, "1", "de"), doc(2, "b"), doc(3, "c", "fr")], "fr")]
+)
 def test_a_model_knows_only_languages_that_came_with_letters(spark, rows, language):
     learned = train_language_model(documents(spark, rows))
-    assert [row.lang_pred for row in identify_languages(documents(spark, [doc(1, "word")]), learned).collect()] == [language]
+    assert identify_languages(documents(spark, [doc(1, "word")]), learned).first().lang_pred == language
     assert identify_languages(documents(spark, []), learned).collect() == []

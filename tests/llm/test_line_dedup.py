@@ -1,12 +1,12 @@
 """Dropping recurring lines, on made-up pages with planted templates."""
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 from ledgerflow.llm import queries
 from ledgerflow.llm.line_dedup import drop_recurring_lines
 from tests.llm.corpus import assert_untouched, doc, documents, odd_documents, prose, with_clashing_columns, words_of
-from tests.support import as_dicts, assert_same_rows, by_key, plan_of, table_rows
+from tests.support import as_dicts, by_key, plan_of, table_rows
 
 
 def page(number):
@@ -37,7 +37,7 @@ def test_templates_go_while_prose_data_copies_and_odd_rows_stay(spark):
     expected += [(None, "", 1, 1)]
     expected += [(r["doc_id"], r["text"], 0 if r["text"] is None else r["text"].count("\n") + 1, 0) for r in untouched]
     names, found = ("doc_id", "text", "n_lines", "n_dropped_lines"), as_dicts(result)
-    assert_same_rows(({name: row[name] for name in names} for row in found), (dict(zip(names, row)) for row in expected))
+    assert Counter(tuple(row[name] for name in names) for row in found) == Counter(expected)
     assert_untouched(found, *clashing)
 
 

@@ -83,13 +83,13 @@ def test_sets_share_a_key_as_often_as_the_banding_says(common):
     own, pairs, banding = (100 - common) // 2, 2_000, Banding()
     elements = scramble(np.arange(pairs * 100, dtype=np.uint64) + 1).reshape(pairs, 100)
     bounds = np.arange(pairs + 1) * (100 - own)
-    equal = half_keys(elements[:, own:].ravel(), bounds, banding) == half_keys(elements[:, :-own].ravel(), bounds, banding)
-    shared = equal.reshape(pairs, 2, -1).any(axis=2).all(axis=1)
+    first, second = (half_keys(sets.ravel(), bounds, banding) for sets in (elements[:, own:], elements[:, :-own]))
+    shared = (first == second).reshape(pairs, 2, -1).any(axis=2).all(axis=1)
     assert shared.mean() == pytest.approx(banding.recall(common / 100), abs=0.03)
 
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     text = prose("kept", 100)
-    rows = [doc(2, text, "en"), doc(2, text, "en"), doc(3, edited(text, 1, 0)), doc(4, None), doc(5, ""), doc(None, "x")]
+    rows = [doc(2, text, "en")] * 2 + [doc(3, edited(text, 1, 0)), doc(4, None), doc(5, ""), doc(None, "x")]
     kept = drop_near_duplicates(with_clashing_columns(documents(spark, rows), "kept", "others"))
     assert_same_rows(kept, [row | dict.fromkeys(["kept", "others", "a.b"], "mine") for row in [rows[0], *rows[3:]]])

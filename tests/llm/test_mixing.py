@@ -9,7 +9,7 @@ from ledgerflow.llm import queries, sql
 from ledgerflow.llm.mixing import MixSettings, capped_targets, mix_sources, permute
 from tests.llm import corpus
 from tests.llm.corpus import doc, documents, odd_documents, words_of
-from tests.support import as_dicts, assert_same_rows, session_conf
+from tests.support import as_dicts, assert_same_rows, plan_of, session_conf
 
 
 def numbered_words(doc_id, count):
@@ -38,7 +38,9 @@ def test_each_key_gives_a_permutation_of_its_own(size):
 
 
 def test_the_query_meets_its_targets(spark, sample_dir):
-    usage = as_dicts(queries.mix_usage(spark, sample_dir))
+    report = queries.mix_usage(spark, sample_dir)
+    assert "SortMergeJoin Inner" in plan_of(report), "the slots grow with the corpus and must not be broadcast"
+    usage = as_dicts(report)
     sizes = ({name: row[name] for name in ("doc_id", "size", "source_size")} for row in usage)
     assert_same_rows(sizes, corpus.sql_over_documents(sample_dir, sql.SOURCE_SIZES))
     targets = [target for _, target in sorted({(row["source"], row["target"]) for row in usage})]
@@ -59,7 +61,8 @@ def test_blocks_documents_and_usage_hold_the_same_words_however_the_input_is_lai
 
     uses = Counter(word for block in blocks for word in words_of(block["text"]))
     assert uses == Counter(word for row in as_dicts(mix.documents()) for word in words_of(row["text"]))
-    assert Counter(int(word.split("-")[0]) for word in uses.elements()) == Counter({r["doc_id"]: r["taken"] for r in usage})
+    taken = Counter({row["doc_id"]: row["taken"] for row in usage})
+    assert Counter(int(word.split("-")[0]) for word in uses.elements()) == taken
     assert max(uses.values()) == 3 and sum(block["n_words"] != 10 for block in blocks) <= 3 * len(weights)
     shards = defaultdict(dict)
     for block in blocks:

@@ -35,7 +35,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, data_root):
     assert not {900, 901} & set(ids["near_dedup"])
     assert set(ids["mixing"]) < set(ids["near_dedup"]) and max(ids["mixing"].values()) > 1
     encode = library_ids(PACKING_VOCABULARY)
-    assert sum(row["length"] for row in results["packing"]) == sum(len(encode(r["text"])) + 1 for r in results["mixing"])
+    tokens = sum(len(encode(row["text"])) + 1 for row in results["mixing"])
+    assert sum(row["length"] for row in results["packing"]) == tokens
 
 
 def test_an_empty_corpus_gives_no_sequences(spark, data_root, tmp_path):

@@ -67,4 +67,5 @@ def test_a_sample_keeps_to_its_bounds_and_has_the_rare_class(spark):
     rows = [doc(number, f"{number:010d}", "rare" if number == 77 else "common") for number in range(500)]
     docs = documents(spark, rows * 2).select("text", "lang")
     assert len(as_dicts(bounded_sample(docs, max_rows=100, max_bytes=95))) == 9
-    assert sorted(row["lang"] for row in as_dicts(bounded_sample(docs, 3, 1_000, "lang"))) == ["common", "common", "rare"]
+    balanced = bounded_sample(docs, max_rows=3, max_bytes=1_000, balanced_by="lang")
+    assert sorted(row.lang for row in balanced.collect()) == ["common", "common", "rare"]

@@ -37,8 +37,9 @@ def test_unusable_weights_are_refused(weights):
 def test_the_query_describes_every_document_without_python(spark, sample_dir):
     manifest = queries.shard_manifest(spark, sample_dir)
     assert not re.search("Python|Arrow|Pandas", plan_of(manifest))
-    rows, texts = as_dicts(manifest), {row["doc_id"]: row["text"].encode() for row in table_rows(sample_dir, "documents")}
-    assert by_key(rows, "doc_id", "size", "text_crc32") == {n: (len(raw) + 8, zlib.crc32(raw)) for n, raw in texts.items()}
+    texts = {row["doc_id"]: row["text"].encode() for row in table_rows(sample_dir, "documents")}
+    rows, digests = as_dicts(manifest), {doc_id: (len(raw) + 8, zlib.crc32(raw)) for doc_id, raw in texts.items()}
+    assert by_key(rows, "doc_id", "size", "text_crc32") == digests
     assert {row["shard"] for row in rows} == set(range(24))
     assert all(row["grown_shard"] in (row["shard"], 24) for row in rows)
     assert_gapless(rows)
