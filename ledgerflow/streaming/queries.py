@@ -30,7 +30,7 @@ def stream_claim_batches(spark: SparkSession, data_dir: str, settings: Settings
 
 
 def stream_claims_to_receipts(spark: SparkSession, data_dir: str, settings: Settings = SAMPLE_SETTINGS) -> DataFrame:
-    """Make a receipt of every release, so that equal deposits that were claimed in turn each get their own."""
+    """Make a receipt of every release, even of equal deposits claimed in turn, and list the claims converted."""
     ledger = Ledger.trial(spark, data_dir)
     release_claim_batches(ledger, ledger.sources.stream("doc_event"), settings)
     return convert_releases(ledger, settings)
