@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.config import Settings
-from ledgerflow.operators.joins import drop_matching, keep_matching, lookup, mark_matching, narrowed_to
+from ledgerflow.operators.joins import drop_matching, lookup, mark_matching, narrowed_to
 from ledgerflow.plans.claims.bank_info import COUNTERPARTY
 from ledgerflow.plans.claims.batches import BATCH_KEY
 from ledgerflow.plans.claims.releases import last_per_run, screened_saves, settle
