@@ -7,7 +7,7 @@ margin into a probability, so that fixed thresholds mean the same for every corp
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -81,13 +81,9 @@ def train_quality_model(
     chosen = usable.orderBy(F.xxhash64("doc_id")).limit(max_rows)
     chosen = docs.sparkSession.createDataFrame(chosen.toArrow(), chosen.schema)
     examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "good")
-    sample = bounded_sample(examples, max_rows, max_bytes).toArrow()
-    sample = sample.sort_by([("good", "ascending"), ("text", "ascending")])
-    good = sample["good"].to_numpy()
-    if len(set(good)) < 2:
-        return QualityModel(np.zeros(1 << FEATURE_BITS), float(np.log((good.sum() + 1) / ((1 - good).sum() + 1))))
-    parts = batches.chunks(sample["text"].combine_chunks())
-    return _fit_calibrated([_features(texts, batches.split_words(texts)) for texts in parts], good)
+    sample = bounded_sample(examples, max_rows, max_bytes)
+    fit = sample.repartition(1).mapInArrow(_fit_sample, "weight double").toArrow()["weight"].to_numpy()
+    return QualityModel(fit[:-1], float(fit[-1])) if len(fit) else QualityModel(np.zeros(1 << FEATURE_BITS), 0.0)
 
 
 def judge_quality(docs: DataFrame, model: QualityModel, limits: Thresholds = Thresholds()) -> DataFrame:
@@ -147,14 +143,25 @@ def _features(texts: pa.Array, words: Words) -> Features:
     return Features(cells & ((1 << FEATURE_BITS) - 1), np.sqrt(shares, dtype=np.float32), bounds)
 
 
-def _fit_calibrated(parts: Sequence[Features], good: np.ndarray) -> QualityModel:
+def _fit_sample(sample: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The weights and, last, the bias. The sample is bounded, so one task can hold its features."""
+    rows = sorted(row for batch in sample for row in zip(batch["good"].to_pylist(), batch["text"].to_pylist()))
+    good, texts = np.array([label for label, _ in rows]), pa.array([text for _, text in rows], pa.large_string())
+    if len(set(good)) == 2:
+        fit = _fit_calibrated([_features(part, batches.split_words(part)) for part in batches.chunks(texts)], good)
+    else:
+        fit = np.append(np.zeros(1 << FEATURE_BITS), np.log((good.sum() + 1) / ((1 - good).sum() + 1)))
+    yield pa.record_batch({"weight": fit})
+
+
+def _fit_calibrated(parts: Sequence[Features], good: np.ndarray) -> np.ndarray:
     """Average the models of the folds, and scale their margin by how each did on the rows that it has not seen."""
     fold = np.arange(len(good)) % FOLDS
     fits = [_fit_logistic(parts, good, fold != held_out) for held_out in range(FOLDS)]
     margins = np.choose(fold, [_margins(parts, fit) for fit in fits])
     slope, shift = _fit_platt(margins, good)
     mean = np.mean(fits, axis=0)
-    return QualityModel(slope * mean[:-1], float(slope * mean[-1] + shift))
+    return np.append(slope * mean[:-1], slope * mean[-1] + shift)
 
 
 def _fit_logistic(parts: Sequence[Features], good: np.ndarray, used: np.ndarray) -> np.ndarray:
