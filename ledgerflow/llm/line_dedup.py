@@ -18,6 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.rules import any_of
 from ledgerflow.llm.bloom import BloomFilter
 from ledgerflow.llm.frames import WORD, text_key, with_match
 from ledgerflow.operators import unused_name
@@ -26,6 +27,7 @@ from ledgerflow.operators.sizing import spread
 from ledgerflow.sources.files import materialize
 
 FIELD = "<*>"
+TOKEN_WITH_DIGIT = r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*+"
 # A line with a greater share of tokens with digits is data, and its numbers are its content.
 MAX_NUMERIC_SHARE = 0.6
 
@@ -67,16 +69,16 @@ def _crowded_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
         docs.select("doc_id", "text", text_key().alias("text_key"))
         .select("doc_id", "text_key", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         .filter(F.col("line").rlike(WORD))
-        .withColumn("tokens", F.regexp_extract_all("line", F.lit(WORD), 0))
+        .withColumn("line", _single_spaced(F.col("line")))
     )
-    leading = (_masked(F.get("tokens", level)) for level in range(tree.leading_tokens))
-    lines = lines.withColumn("leaf", F.xxhash64(F.size("tokens"), *leading))
+    spaces = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" ")))
+    lines = lines.withColumn("leaf", F.xxhash64(spaces, _masked(F.substring_index("line", " ", tree.leading_tokens))))
     leaves = lines.groupBy("leaf").agg(F.count_distinct(F.xxhash64("text_key")).alias("texts"))
     crowded = BloomFilter.of(materialize(leaves.filter(F.col("texts") >= tree.min_docs).select("leaf")))
 
-    lines = crowded.possible_hits(lines, F.col("leaf")).withColumn("fields", F.transform("tokens", _masked))
-    is_data = F.size(F.array_remove("fields", FIELD)) < (1 - MAX_NUMERIC_SHARE) * F.size("tokens")
-    masked = F.array_join(F.when(is_data, F.col("tokens")).otherwise(F.col("fields")), " ")
+    lines = crowded.possible_hits(lines, F.col("leaf")).withColumn("fields", F.split(_masked(F.col("line")), " "))
+    is_data = F.size(F.array_remove("fields", FIELD)) < (1 - MAX_NUMERIC_SHARE) * F.size("fields")
+    masked = F.when(is_data, F.col("line")).otherwise(F.array_join("fields", " "))
     once = lines.groupBy("text_key", "line_no", "leaf", masked.alias("masked")).agg(F.min("doc_id").alias("first_id"))
     return materialize(once.withColumn("shape", F.xxhash64("masked")))
 
@@ -137,5 +139,11 @@ def _without_lines(docs: DataFrame, recurring: DataFrame, keep_first: bool) -> D
     return marked.withColumns(columns).drop(found, lines, dropped)
 
 
-def _masked(token: Column) -> Column:
-    return F.when(token.rlike("[0-9]"), FIELD).otherwise(token)
+def _single_spaced(line: Column) -> Column:
+    """The line's tokens with one space between them. Most lines are so already, and are spared the pattern."""
+    irregular = any_of([line.contains(space) for space in ("  ", "\t", "\v", "\f", "\r")])
+    return F.trim(F.when(irregular, F.regexp_replace(line, r"[\x20\x09-\x0D]+", " ")).otherwise(line))
+
+
+def _masked(tokens: Column) -> Column:
+    return F.regexp_replace(tokens, TOKEN_WITH_DIGIT, FIELD)

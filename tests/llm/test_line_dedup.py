@@ -15,7 +15,7 @@ def page(number):
         ("Home | About | Contact" if number % 2 else " Home |  About | Contact\r", False),
         (prose(number, 25), True),
         ("", True),
-        (f"Page {number} of {number + 40} in this list", False),
+        (f"Page {number} of {number + 40}\tin\x0bthis list é😀{number}😀", False),
         (f"This article was written by {'admin' if number < 6 else prose(number, 1)} for the weekly newsletter", False),
         (f"It was a {prose(-number, 9)}", True),
         (f"{number} {number * 7} {number + 0.5} total", True),
