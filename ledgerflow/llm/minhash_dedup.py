@@ -38,6 +38,7 @@ from ledgerflow.operators.joins import lookup, salted_lookup
 from ledgerflow.operators.sizing import spread
 from ledgerflow.sources.files import materialize
 
+KEYS_PER_TASK = 1_500_000
 BLOCK_SHINGLES = 1 << 19
 # A text counts as at least so many shingles, which also bounds the number of texts in a block.
 LEAST_WEIGHT = 512
@@ -146,16 +147,23 @@ def _sketch_distinct_texts(docs: DataFrame, width: int, banding: Banding) -> Dat
 
 def _bucket_followers(texts: DataFrame, banding: Banding) -> DataFrame:
     """Every `node` of a `bucket` but the lowest, which is its `leader`."""
-    left, right = (F.slice("halves", start, banding.halves) for start in (1, banding.halves + 1))
-    keys = texts.select("node", right.alias("rights"), F.explode(left).alias("left"))
-    keys = keys.select("node", "left", F.explode("rights").alias("right"))
-    keys = keys.select(F.xxhash64("left", "right").alias("bucket"), "node")
+    # Nearly all keys are unique, so combining them within a task spills unless its texts are few.
+    tasks = texts.count() * banding.halves**2 // KEYS_PER_TASK + 1
+    keys = _table_keys(texts.select("node", "halves").repartition(tasks, "node"), banding)
     buckets = keys.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("members"))
     shared = materialize(buckets.filter("members > 1").drop("members"))
-    members = BloomFilter.of(shared.select("bucket")).possible_hits(keys, F.col("bucket"))
+    members = BloomFilter.of(shared.select("bucket")).possible_hits(_table_keys(texts, banding), F.col("bucket"))
     return materialize(salted_lookup(members, shared, "bucket", "inner").filter("node <> leader"))
 
 
+def _table_keys(texts: DataFrame, banding: Banding) -> DataFrame:
+    """The `bucket` of each `node` in each table, from every pair of a left and a right half key."""
+    left, right = (F.slice("halves", start, banding.halves) for start in (1, banding.halves + 1))
+    keys = texts.select("node", right.alias("rights"), F.explode(left).alias("left"))
+    keys = keys.select("node", "left", F.explode("rights").alias("right"))
+    return keys.select(F.xxhash64("left", "right").alias("bucket"), "node")
+
+
 def _full_sets(docs: DataFrame, texts: DataFrame, stars: DataFrame, width: int) -> DataFrame:
     """The `shingles` of each `node` that shares a bucket. They are computed anew, as most texts never need them."""
 
