@@ -40,15 +40,18 @@ def lookup(rows: DataFrame, table: DataFrame, on: Names, how: str = "left", *, n
 
 
 def salted_lookup(
-    rows: DataFrame, table: DataFrame, on: Names, how: str = "left", *, null_safe: bool = False
+    rows: DataFrame, table: DataFrame, on: Names, how: str = "left", *, null_safe: bool = False, shuffle: bool = False
 ) -> DataFrame:
     """Like `lookup`, with the rows of each hot key, null included, dealt out to as many tasks as they fill.
 
     The keys of `rows` are read twice, so they should be cheap to compute. A table within the session's broadcast
-    threshold needs no salt. `how` is an inner or left kind of join.
+    threshold needs no salt. With `shuffle`, the join is a salted hash join however small the table's files are.
+    `how` is an inner or left kind of join.
     """
     keys = as_names(on)
-    if stored_bytes(table) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold():
+    if shuffle:
+        table = table.hint("shuffle_hash")
+    elif stored_bytes(table) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold():
         return lookup(rows, table, keys, how, null_safe=null_safe)
     salts, salt = _salts_per_key(rows, keys), unused_name("salt", rows, table)
     # A retried task gets the same rows, though maybe in another order, so its number is a repeatable salt.

@@ -43,6 +43,15 @@ def test_salting_splits_a_hot_key_without_adaptive_execution(spark, hot):
         assert_same_rows(joined, lookup(rows, table, "key"))
 
 
+def test_a_small_table_that_must_be_shuffled_is_salted_too(spark):
+    rows = spark.range(0, 9_000, 1, 16).selectExpr("IF(id % 3 = 0, 0, id) AS key")
+    with session_conf(spark, {"spark.sql.shuffle.partitions": 32, "spark.sql.adaptive.enabled": False}):
+        joined = salted_lookup(rows, spark.range(10).selectExpr("id AS key", "-id AS value"), "key", shuffle=True)
+        sizes = joined.selectExpr("spark_partition_id() AS task", "value").groupBy("task").count().collect()
+        assert "ShuffledHashJoin" in plan_of(joined)
+        assert sum(row["count"] for row in sizes) == 9_000 and max(row["count"] for row in sizes) < 1_000
+
+
 def test_only_a_table_of_checked_size_is_broadcast(spark, sample_dir):
     tables = TableFolder(spark, sample_dir)
     with session_conf(spark, NO_BROADCAST):
