@@ -64,8 +64,8 @@ def judge_urls(
     probed = ruled.withColumn(canonical, canonical_url(F.col("url")))
     probed = BloomFilter.of(listed, max_filter_blocks).mark(probed, F.col(canonical), hit)
     in_doubt = F.col(hit) & F.isnull("rule") & F.isnotnull(canonical)
-    exact = listed.toDF(canonical).withColumn(found, F.lit("block")).hint("shuffle_hash")
-    checked = salted_lookup(materialize(probed.filter(in_doubt)), exact, canonical)
+    exact = listed.toDF(canonical).withColumn(found, F.lit("block"))
+    checked = salted_lookup(materialize(probed.filter(in_doubt)), exact, canonical, shuffle=True)
     judged = probed.filter(~in_doubt).withColumn(found, F.lit(None)).union(checked)
     return judged.withColumn("verdict", F.coalesce("verdict", found, F.lit("allow"))).drop(canonical, hit, found)
 

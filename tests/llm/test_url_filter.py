@@ -68,6 +68,14 @@ def test_the_exact_join_clears_the_false_positives_of_a_full_filter_around_a_hot
     assert_untouched(rows, *clashing)
 
 
+def test_a_hot_listed_url_is_split_over_tasks_however_short_the_list(spark):
+    pages = spark.range(0, 9_000, 1, 16).selectExpr("concat('http://example.org/', IF(id % 3 = 0, 0, id)) AS url")
+    with session_conf(spark, {"spark.sql.adaptive.enabled": False, "spark.sql.files.maxPartitionBytes": "1m"}):
+        blocked = judge_urls(pages, pages_of(spark, ["http://example.org/0"])).filter("verdict = 'block'")
+        sizes = [row["count"] for row in blocked.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 3_000 and max(sizes) < 1_500
+
+
 @pytest.mark.parametrize("urls", [[], ["http://example.org/"] * 2])
 def test_an_empty_list_blocks_nothing(spark, urls):
     judged = judge_urls(pages_of(spark, urls), pages_of(spark, []))
