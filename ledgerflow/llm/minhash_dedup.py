@@ -185,7 +185,7 @@ def _confirm(pairs: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
         return pairs
     # Sets of near copies compress so well that their file size says nothing about the size of a broadcast.
     for end in ("a", "b"):
-        pairs = salted_lookup(pairs, sets.toDF(end, f"set_{end}").hint("shuffle_hash"), end, "inner")
+        pairs = salted_lookup(pairs, sets.toDF(end, f"set_{end}"), end, "inner", shuffle=True)
     common = F.size(F.array_intersect("set_a", "set_b"))
     return materialize(pairs.filter(_similar(common, F.size("set_a") + F.size("set_b"), least)).select("a", "b"))
 
