@@ -134,21 +134,26 @@ def _tiles(routed: DataFrame, tile_rows: int) -> DataFrame:
 
 
 def _join_tile(tile: pa.Table, threshold: float) -> pa.Table:
-    """For each linked `node`, the rows that it `links` to here and the `root` of its component within the tile."""
+    """For each linked `node`, the rows that it `links` to here and the `root` of its component within the tile.
+
+    A product in single precision rules out the vectors that miss the threshold by more than its rounding can
+    explain. Double precision then decides among the few that are left.
+    """
     nodes, copies, is_host = (tile[name].to_numpy() for name in ("node", "copies", "host"))
     vectors = _matrix(tile["embedding"].combine_chunks())
     norms = np.sqrt((vectors * vectors).sum(axis=1))
     hosts = np.flatnonzero(is_host)
-    host_vectors = vectors[hosts].T
+    rough = (vectors / norms[:, None]).astype(np.float32)
+    rough_hosts, rounding = rough[hosts].T, (vectors.shape[1] + 4) * np.finfo(np.float32).eps
     # The hosts are in every lane of their slice, and meet each other in the first.
     probes = np.arange(len(nodes)) if tile["lane"][0].as_py() == 0 else np.flatnonzero(~is_host)
     links, root = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
     for start in range(0, len(probes), BLOCK_ROWS):
         block = probes[start : start + BLOCK_ROWS]
-        cosines = vectors[block] @ host_vectors
-        cosines /= np.outer(norms[block], norms[hosts])
-        row, column = np.divmod(np.flatnonzero(cosines >= threshold), len(hosts))
-        a, b = block[row], hosts[column]
+        close = rough[block] @ rough_hosts >= threshold - rounding
+        left, right = block[close.any(axis=1)], hosts[close.any(axis=0)]
+        row, column = np.nonzero(vectors[left] @ vectors[right].T / np.outer(norms[left], norms[right]) >= threshold)
+        a, b = left[row], right[column]
         once = ~is_host[a] | (a < b)
         a, b = a[once], b[once]
         np.add.at(links, a, copies[b])

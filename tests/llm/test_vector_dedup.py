@@ -52,6 +52,15 @@ def test_the_query_agrees_with_all_pairs(spark, sample_dir):
     assert_same_rows(queries.embedding_groups(spark, sample_dir), brute_force(rows))
 
 
+def test_cosines_too_close_to_the_threshold_for_single_precision_are_settled_exactly(spark):
+    random, rows = np.random.default_rng(5), []
+    for cosine in [0.9 + 1e-12, 0.9 - 1e-12] * 30:
+        along, across = np.linalg.qr(random.standard_normal((256, 2)))[0].T
+        rows += [along.tolist(), (cosine * along + math.sqrt(1 - cosine**2) * across).tolist()]
+    found = group_similar_vectors(spark.createDataFrame(list(enumerate(rows)), SCHEMA).coalesce(2))
+    assert [row.n_links for row in found.orderBy("vec_id").collect()] == [1, 1, 0, 0] * 30
+
+
 def test_clustered_vectors_visit_no_far_cell():
     pivots = np.eye(20)
     points = np.repeat(pivots, 10, axis=0) + 0.03 * np.random.default_rng(0).standard_normal((200, 20))
