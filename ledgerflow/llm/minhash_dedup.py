@@ -147,23 +147,43 @@ def _sketch_distinct_texts(docs: DataFrame, width: int, banding: Banding) -> Dat
 
 def _bucket_followers(texts: DataFrame, banding: Banding) -> DataFrame:
     """Every `node` of a `bucket` but the lowest, which is its `leader`."""
-    # Nearly all keys are unique, so combining them within a task spills unless its texts are few.
-    tasks = texts.count() * banding.halves**2 // KEYS_PER_TASK + 1
-    keys = _table_keys(texts.select("node", "halves").repartition(tasks, "node"), banding)
+    keys = _table_keys(_in_bounded_tasks(_shared_halves(texts, banding), banding.halves**2))
     buckets = keys.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("members"))
     shared = materialize(buckets.filter("members > 1").drop("members"))
-    members = BloomFilter.of(shared.select("bucket")).possible_hits(_table_keys(texts, banding), F.col("bucket"))
-    return materialize(salted_lookup(members, shared, "bucket", "inner").filter("node <> leader"))
+    return materialize(salted_lookup(keys, shared, "bucket", "inner").filter("node <> leader"))
 
 
-def _table_keys(texts: DataFrame, banding: Banding) -> DataFrame:
-    """The `bucket` of each `node` in each table, from every pair of a left and a right half key."""
-    left, right = (F.slice("halves", start, banding.halves) for start in (1, banding.halves + 1))
-    keys = texts.select("node", right.alias("rights"), F.explode(left).alias("left"))
+def _shared_halves(texts: DataFrame, banding: Banding) -> DataFrame:
+    """The half keys, `lefts` and `rights`, that each `node` may have in common with another.
+
+    Two texts share a table key only if they share both of its halves, so the other halves need not be paired, and
+    most texts get no table key at all. The few halves that pass the filter by chance give buckets of one text.
+    """
+    every = _in_bounded_tasks(texts.select("node", "halves"), 2 * banding.halves)
+    uses = every.select(F.explode("halves").alias("half")).groupBy("half").count()
+    repeated = BloomFilter.of(materialize(uses.filter("count > 1").select("half")))
+    halves = repeated.possible_hits(texts.select("node", F.posexplode("halves").alias("place", "half")), F.col("half"))
+    is_left = F.col("place") < banding.halves
+    sides = halves.groupBy("node").agg(
+        F.collect_list(F.when(is_left, F.col("half"))).alias("lefts"),
+        F.collect_list(F.when(~is_left, F.col("half"))).alias("rights"),
+    )
+    return materialize(sides.filter("size(lefts) > 0 AND size(rights) > 0"))
+
+
+def _table_keys(sides: DataFrame) -> DataFrame:
+    """The `bucket`s of each `node`, from every pair of a left and a right half key."""
+    keys = sides.select("node", "rights", F.explode("lefts").alias("left"))
     keys = keys.select("node", "left", F.explode("rights").alias("right"))
     return keys.select(F.xxhash64("left", "right").alias("bucket"), "node")
 
 
+def _in_bounded_tasks(nodes: DataFrame, keys_each: int) -> DataFrame:
+    """Many keys are unique, so combining them within a task spills unless its texts are few."""
+    cores = nodes.sparkSession.sparkContext.defaultParallelism
+    return nodes.repartition(max(nodes.count() * keys_each // KEYS_PER_TASK + 1, cores), "node")
+
+
 def _full_sets(docs: DataFrame, texts: DataFrame, stars: DataFrame, width: int) -> DataFrame:
     """The `shingles` of each `node` that shares a bucket. They are computed anew, as most texts never need them."""
 
