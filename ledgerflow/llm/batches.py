@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 CHUNK_BYTES = 1 << 20
 CHUNK_ROWS = 2048
+# The odd number nearest to 2 ** 64 divided by the golden ratio. Its multiples lie far apart.
+GOLDEN = 0x9E3779B97F4A7C15
 
 
 class Words(NamedTuple):
@@ -87,6 +89,32 @@ def split_words(texts: pa.Array) -> Words:
     return Words.of(parts.filter(pa.array(filled)), bounds_of(filled)[split.offsets.to_numpy()])
 
 
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every word, and the bounds of these per text. Unlike `split_words`, it builds no strings."""
+    data, bounds = raw_bytes(texts)
+    in_word = (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))
+    goes_on = np.zeros(len(data) + 1, bool)
+    goes_on[1:-1] = in_word[:-1] & in_word[1:]
+    goes_on[bounds] = False
+    starts, ends = np.flatnonzero(in_word & ~goes_on[:-1]), np.flatnonzero(in_word & ~goes_on[1:]) + 1
+    return _span_hashes(data, starts, ends - starts), np.searchsorted(starts, bounds)
+
+
+def _span_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Sum the hashes of each span's parts of eight bytes. A part is hashed with its distance from the span's end."""
+    eight_bytes_from = np.ndarray(len(data), "<u8", np.pad(data, (0, 8)), strides=1)
+
+    def part_hashes(first: np.ndarray, left: np.ndarray) -> np.ndarray:
+        left = left.astype(np.uint64)
+        return scramble((eight_bytes_from[first] << (64 - 8 * np.minimum(left, 8))) + left * GOLDEN)
+
+    hashes, long = part_hashes(starts, lengths), np.flatnonzero(lengths > 8)
+    later = bounds_of((lengths[long] - 1) // 8)
+    span, skipped = long[owners(later)], 8 * (places(later) + 1)
+    hashes[long] += np.add.reduceat(part_hashes(starts[span] + skipped, lengths[span] - skipped), later[:-1])
+    return hashes
+
+
 def fingerprints(values: pa.Array) -> np.ndarray:
     """A 64-bit hash of each string or binary value."""
     encoded = values.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
@@ -106,7 +134,7 @@ def window_hashes(values: np.ndarray, bounds: np.ndarray, width: int) -> tuple[n
     hashes = np.full(count, width, np.uint64)
     inside = np.ones(count, bool)
     for shift in range(width):
-        hashes *= 0x9E3779B97F4A7C15
+        hashes *= GOLDEN
         hashes ^= hashes >> 29
         hashes += values[shift : shift + count]
         if shift:

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm import batches
-from ledgerflow.llm.batches import bounds_of, lists_of, over_texts, scramble, split_words, struct_of, window_hashes
+from ledgerflow.llm.batches import bounds_of, lists_of, over_texts, scramble, struct_of, window_hashes, word_hashes
 from ledgerflow.llm.bloom import BloomFilter
 from ledgerflow.llm.frames import annotate, text_key, with_kept, with_lowest_ids
 from ledgerflow.operators import unused_name
@@ -104,12 +104,11 @@ def drop_near_duplicates(
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingle hashes of each text, and their bounds."""
-    words = split_words(pc.ascii_lower(texts))
-    hashes = words.hashes()
-    shingles, bounds = window_hashes(hashes, words.bounds, width)
-    lengths = np.diff(words.bounds)
+    words, word_bounds = word_hashes(pc.ascii_lower(texts))
+    shingles, bounds = window_hashes(words, word_bounds, width)
+    lengths = np.diff(word_bounds)
     is_short = (lengths > 0) & (lengths < width)
-    whole = [xxhash.xxh3_64_intdigest(hashes[words.bounds[i] : words.bounds[i + 1]]) for i in np.flatnonzero(is_short)]
+    whole = [xxhash.xxh3_64_intdigest(words[word_bounds[i] : word_bounds[i + 1]]) for i in np.flatnonzero(is_short)]
     shingles = scramble(np.insert(shingles, bounds[:-1][is_short], np.array(whole, np.uint64)))
     bounds = bounds + bounds_of(is_short)
     for start, end in pairwise(bounds.tolist()):
@@ -121,13 +120,18 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def half_keys(shingles: np.ndarray, bounds: np.ndarray, banding: Banding) -> np.ndarray:
-    """One row per set: its left half keys, then its right ones. Each also depends on its own place in the row."""
+    """One row per set: its left half keys, then its right ones. Each also depends on its own place in the row.
+
+    Minhashes have 32 bits, which are quicker to compute. Two that are equal by chance only add a candidate.
+    """
     filled = np.diff(bounds) > 0
-    keys = np.tile(np.arange(2 * banding.halves, dtype=np.uint64), (len(filled), 1))
-    factors = np.random.default_rng(banding.seed).integers(0, 2**64, (2 * banding.halves, banding.rows), np.uint64) | 1
-    for (half, _), factor in np.ndenumerate(factors):
-        minhashes = np.minimum.reduceat(shingles * factor, bounds[:-1][filled])
-        keys[filled, half] = scramble(keys[filled, half] ^ minhashes)
+    starts, values = bounds[:-1][filled], shingles.astype(np.uint32)
+    factors = np.random.default_rng(banding.seed).integers(0, 2**32, (banding.rows, 2 * banding.halves), np.uint32) | 1
+    keys = np.tile(np.arange(2 * banding.halves, dtype=np.uint64) << 32, (len(filled), 1))
+    permuted = np.empty_like(values)
+    for row in factors:
+        minhashes = [np.minimum.reduceat(np.multiply(values, factor, out=permuted), starts) for factor in row]
+        keys[filled] = scramble(keys[filled] ^ np.column_stack(minhashes))
     return keys
 
 
