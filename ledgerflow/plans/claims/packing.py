@@ -20,26 +20,40 @@ Group = tuple[int, ...]
 
 
 def pack(free: Counter[int], covering: range, groups: Counter[Group]) -> tuple[Counter[Group], bool]:
-    """Add groups of `free` amounts to those given, then swap members between groups until that stops helping.
+    """Add groups of `free` amounts to those given, then swap members until a sweep over all groups gains nothing.
 
     Returns all groups, and whether it is proven that no packing has more.
     """
     dice, best, opened, fruitless = Random(0), groups, Counter(), 0
-    worth = sum(max(amount, 0) * count for amount, count in (free + _members(groups)).items())
+    unopened, swept_at = [], None
+    worth = sum(max(amount, 0) * count for amount, count in (free + members_of(groups)).items())
     while covering[0] <= 0 or best.total() < worth // covering[0]:
-        pool, is_everything = free + _members(opened), opened == groups
+        pool, is_everything = free + members_of(opened), opened == groups
         found, is_exact = _fill(pool, covering, dice)
+        found += _still_whole(opened, pool - members_of(found))
         if found.total() >= opened.total():
-            groups, free = groups - opened + found, pool - _members(found)
+            groups, free = groups - opened + found, pool - members_of(found)
         best, fruitless = (groups, 0) if groups.total() > best.total() else (best, fruitless + 1)
-        if (is_exact and is_everything) or fruitless > min(FRUITLESS_SWAPS, 2 * groups.total()):
+        is_swept = not unopened and swept_at == best.total()
+        if (is_exact and is_everything) or (is_swept and fruitless > min(FRUITLESS_SWAPS, 2 * groups.total())):
             return best, is_exact and is_everything
-        wanted = min(2 ** dice.randint(2, 6), groups.total())
-        opened = Counter(dice.sample(list(groups), wanted, counts=groups.values()))
+        if not unopened:
+            unopened, swept_at = dice.sample(list(groups.elements()), groups.total()), best.total()
+        opened = Counter(unopened.pop() for _ in range(min(2 ** dice.randint(2, 6), len(unopened))))
     return best, True
 
 
-def _members(groups: Counter[Group]) -> Counter[int]:
+def _still_whole(opened: Counter[Group], left: Counter[int]) -> Counter[Group]:
+    """The opened groups whose members are all left over. Failing to find one again must not cancel a gain."""
+    whole: Counter[Group] = Counter()
+    for group in opened.elements():
+        if all(left[amount] >= need for amount, need in Counter(group).items()):
+            left.subtract(group)
+            whole[group] += 1
+    return whole
+
+
+def members_of(groups: Counter[Group]) -> Counter[int]:
     members: Counter[int] = Counter()
     for group, copies in groups.items():
         for amount in group:
@@ -58,7 +72,7 @@ def _fill(pool: Counter[int], covering: range, dice: Random) -> tuple[Counter[Gr
         found.update(chosen)
         if are_all or not chosen:
             return found, is_first and are_all and is_best
-        pool, is_first = pool - _members(chosen), False
+        pool, is_first = pool - members_of(chosen), False
 
 
 def _covering_groups(pool: Counter[int], covering: range, dice: Random) -> tuple[list[Group], bool]:

@@ -4,6 +4,9 @@ Finding the greatest number of groups is NP-hard, so every batch is reported wit
 it was reached. One search serves every size: take the smallest groups first, then swap members until nothing
 improves. It runs first within each bank serial, where the natural groups are, and then on what each batch has
 left. Equal amounts reach it as one counted row, and Spark afterwards seats the claims in the groups that it found.
+
+All groups of a batch are dealt into parts that are searched in parallel, and dealt anew until no part gains a group.
+Every part sees all free amounts, so dealing never keeps a group from the free claims that it could swap with.
 """
 
 from __future__ import annotations
@@ -11,8 +14,8 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from decimal import Decimal
-from functools import partial
-from itertools import chain, groupby, islice
+from functools import partial, reduce
+from itertools import chain, count, groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
@@ -22,24 +25,24 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from ledgerflow.config import Settings
 from ledgerflow.functions.money import or_zero, total
-from ledgerflow.operators.joins import keep_matching, lookup, mark_matching, salted_lookup
-from ledgerflow.operators.ranking import number_within, top_per_group
+from ledgerflow.operators.joins import drop_matching, keep_matching, lookup, mark_matching, salted_lookup
+from ledgerflow.operators.ranking import number_within
 from ledgerflow.operators.sizing import partition_for_costly_work
 from ledgerflow.plans.claims.batches import BATCH_KEY, batch_token, eligible_claims
-from ledgerflow.plans.claims.packing import pack
+from ledgerflow.plans.claims.packing import members_of, pack
 from ledgerflow.sources.files import materialize
 from ledgerflow.sources.tables import Tables
 
-# How many of a batch's groups, the largest first, offer their members for swaps across serials.
-SWAPPING_GROUPS = 256
+GROUPS_PER_PART = 256
 SEATS_PER_ROW = 4_096
-# A row says that a pool is `proven` to have no more groups, or `dissolved` one, or gives out seats: to the claims
-# of an amount from `number` on, one in each of `copies` new groups from `group_no` on.
+# A row says that a part of a pool is `proven` to have no more groups, or `dissolved` one, or has `taken` some of the
+# `supply` of a free amount, or gives out seats: to claims of an amount, one in each of `copies` new groups from
+# `group_no` on.
 _FINDING = pa.schema(
     {
         "pool": pa.string(),
         "proven": pa.bool_(),
-        **dict.fromkeys(["dissolved", "cents", "number", "group_no", "copies"], pa.int64()),
+        **dict.fromkeys(["part", "parts", "dissolved", "cents", "taken", "supply", "group_no", "copies"], pa.int64()),
     }
 )
 
@@ -71,8 +74,8 @@ def split_batches(claims: DataFrame, tolerance: Decimal) -> DataFrame:
     amounts = {"deposit": "received_amount", "cents": "claimed_amount"}
     claims = claims.withColumns({name: (F.col(amount) * 100).cast("bigint") for name, amount in amounts.items()})
     claims = claims.withColumn("group_id", F.lit(None).cast("bigint"))
-    claims, _ = _improve(claims.withColumn("pool", F.concat_ws("|", batch_token(), "bank_seq_no")), slack)
-    claims, proven = _improve(claims.withColumn("pool", batch_token()), slack)
+    claims, _ = _settle(claims.withColumn("pool", F.concat_ws("|", batch_token(), "bank_seq_no")), slack)
+    claims, proven = _settle(claims.withColumn("pool", batch_token()), slack)
 
     alone, least = F.abs(F.col("cents") - F.col("deposit")) <= slack, F.col("deposit") - slack
     worth = or_zero(F.sum(F.when(~alone, F.greatest("cents", F.lit(0)).cast("decimal(38,0)"))))
@@ -91,38 +94,68 @@ def split_batches(claims: DataFrame, tolerance: Decimal) -> DataFrame:
     return reported.select(*columns, "group_id", "group_total", "batch_groups", "most_groups", "is_optimal")
 
 
-def _improve(claims: DataFrame, slack: int) -> tuple[DataFrame, DataFrame]:
-    """Search each `pool` for more groups. Returns the claims with their new `group_id`, and the proven pools."""
+def _settle(claims: DataFrame, slack: int) -> tuple[DataFrame, DataFrame]:
+    """Search each `pool` until it gains nothing. Returns the claims with their new `group_id`, and the proven pools."""
+    settled, proven = [], []
+    for deal in count():
+        findings = materialize(
+            partition_for_costly_work(_parts(claims, deal), "pool", "part")
+            .sortWithinPartitions("pool", "part", "group_id", "cents")
+            .mapInArrow(partial(_search, slack=slack), from_arrow_schema(_FINDING))
+        )
+        claims = _regroup(claims, _affordable(findings))
+        proven.append(findings.filter("proven AND parts = 1"))
+        gaining = findings.filter("copies > 0 AND parts > 1")
+        if gaining.isEmpty():
+            return reduce(DataFrame.unionByName, settled, claims), reduce(DataFrame.unionByName, proven)
+        settled.append(materialize(drop_matching(claims, gaining, "pool")))
+        claims = materialize(keep_matching(claims, gaining, "pool"))
+
+
+def _parts(claims: DataFrame, deal: int) -> DataFrame:
+    """The groups and the counted free amounts of each `part` of a pool, which has `parts` of them."""
     free = claims.filter("group_id IS NULL AND cents IS NOT NULL").groupBy("pool", "deposit", "cents").count()
     groups = claims.filter("group_id IS NOT NULL").groupBy("pool", "deposit", "group_id")
     groups = groups.agg(F.sort_array(F.collect_list("cents")).alias("members"))
-    offered = top_per_group(groups, "pool", [F.size("members").desc(), "group_id"], SWAPPING_GROUPS).drop("position")
-    findings = materialize(
-        partition_for_costly_work(free.unionByName(offered, allowMissingColumns=True), "pool")
-        .sortWithinPartitions("pool", "group_id", "cents")
-        .mapInArrow(partial(_search, slack=slack), from_arrow_schema(_FINDING))
-    )
+    needed = F.ceil(F.count_if(F.col("claim_id") == F.col("group_id")) / GROUPS_PER_PART)
+    large = materialize(claims.groupBy("pool").agg(needed.alias("parts")).filter("parts > 1"))
+    rows = salted_lookup(free.unionByName(groups, allowMissingColumns=True), large, "pool").fillna({"parts": 1})
+    own, every = F.array(F.pmod(F.xxhash64("group_id", F.lit(deal)), "parts")), F.expr("sequence(0, parts - 1)")
+    return rows.withColumn("part", F.explode(F.when(F.isnull("group_id"), every).otherwise(own)))
+
+
+def _affordable(findings: DataFrame) -> DataFrame:
+    """Without the parts that count on free claims which earlier parts took. The first part to gain always stays."""
+    wanted = F.sum("taken").over(Window.partitionBy("pool", "cents").orderBy("part"))
+    overdrawn = findings.filter("taken > 0").withColumn("wanted", wanted).filter("wanted > supply")
+    return drop_matching(findings, overdrawn, ["pool", "part"])
+
 
+def _regroup(claims: DataFrame, findings: DataFrame) -> DataFrame:
+    """Dissolve the groups that the search gave up, and seat claims in those that it found."""
     dissolved = findings.select(F.col("dissolved").alias("group_id"), "dissolved").dropna()
     claims = lookup(claims, dissolved, "group_id").withColumn("group_id", F.nullif("group_id", "dissolved"))
     waiting = claims.filter("group_id IS NULL").select("claim_id", "pool", "cents")
+    so_far = Window.partitionBy("pool", "cents").orderBy("part", "group_no").rowsBetween(Window.unboundedPreceding, 0)
+    offers = findings.filter("copies > 0").withColumn("number", F.sum("copies").over(so_far) - F.col("copies"))
+    new_group = ["pool", "part", "group_no"]
     seats = (
-        partition_for_costly_work(findings.filter("copies > 0"), "pool", "group_no")
+        partition_for_costly_work(offers, *new_group)
         .selectExpr("*", "explode(sequence(0, copies - 1)) AS copy")
-        .selectExpr("pool", "cents", "number + copy AS number", "group_no + copy AS group_no")
+        .selectExpr("pool", "part", "cents", "number + copy AS number", "group_no + copy AS group_no")
         .hint("merge")
     )
     seated = number_within(waiting, ["pool", "cents"], "claim_id", "number").join(seats, ["pool", "cents", "number"])
-    seated = seated.select("claim_id", F.min("claim_id").over(Window.partitionBy("pool", "group_no")).alias("new_id"))
+    seated = seated.select("claim_id", F.min("claim_id").over(Window.partitionBy(new_group)).alias("new_id"))
     regrouped = claims.join(seated, "claim_id", "left").withColumn("group_id", F.coalesce("new_id", "group_id"))
-    return materialize(regrouped.drop("dissolved", "new_id")), findings.filter("proven")
+    return materialize(regrouped.drop("dissolved", "new_id"))
 
 
 def _search(batches: Iterator[pa.RecordBatch], slack: int) -> Iterator[pa.RecordBatch]:
     rows = chain.from_iterable(batch.to_pylist() for batch in batches)
     findings = (
-        {"pool": pool, **finding}
-        for (pool, deposit), own in groupby(rows, itemgetter("pool", "deposit"))
+        {"pool": pool, "part": part, "parts": parts, **finding}
+        for (pool, part, parts, deposit), own in groupby(rows, itemgetter("pool", "part", "parts", "deposit"))
         for finding in _search_pool(own, range(deposit - slack, deposit + slack + 1))
     )
     while found := list(islice(findings, 10_000)):
@@ -138,13 +171,14 @@ def _search_pool(rows: Iterable[dict], covering: range) -> Iterator[dict]:
             group_ids[tuple(row["members"])].append(row["group_id"])
     before = Counter({members: len(ids) for members, ids in group_ids.items()})
     after, proven = pack(free, covering, before)
-    yield {"proven": proven and before.total() < SWAPPING_GROUPS}
+    yield {"proven": proven}
     for members, copies in (before - after).items():
         yield from ({"dissolved": group_id} for group_id in group_ids[members][:copies])
-    seated, group_no = Counter(), 0
+    for cents, taken in (members_of(after) - members_of(before)).items():
+        yield {"cents": cents, "taken": taken, "supply": free[cents]}
+    group_no = 0
     for members, wanted in (after - before).items():
         for copies in (min(SEATS_PER_ROW, wanted - given) for given in range(0, wanted, SEATS_PER_ROW)):
             for cents in members:
-                yield {"cents": cents, "number": seated[cents], "group_no": group_no, "copies": copies}
-                seated[cents] += copies
+                yield {"cents": cents, "group_no": group_no, "copies": copies}
             group_no += copies

@@ -164,6 +164,38 @@ def test_a_group_on_one_serial_is_given_up_only_for_more_groups(ledger_of):
     assert groups == dict(enumerate([0, 1, None, 0, 1, 5, 6, 5, 6, None]))
 
 
+def groups_in_one_batch(ledger_of, cited, deposit):
+    """How many groups the cited shares get, once it is checked that each covers the deposit."""
+    ledger = ledger_of(
+        claim=[claim(number, share, of=deposit) for number, (share, _) in enumerate(cited)],
+        claim_line=[claim_line(number, serial) for number, (_, serial) in enumerate(cited)],
+    )
+    rows, totals = as_dicts(subsets.covering_groups(ledger, SAMPLE_SETTINGS)), defaultdict(Decimal)
+    assert sorted(row["claim_id"] for row in rows) == list(range(len(cited)))
+    for row in rows:
+        totals[row["group_id"]] += row["claimed_amount"]
+    totals.pop(None, None)
+    assert all(abs(total - deposit) <= CENT for total in totals.values())
+    assert all(row["batch_groups"] == len(totals) <= row["most_groups"] for row in rows)
+    return len(totals)
+
+
+@pytest.mark.parametrize("partners", [1_000, 400])
+def test_every_group_of_a_hot_batch_can_be_given_up_while_partners_last(ledger_of, partners):
+    cited = [(share, f"S{number}") for number in range(1_000) for share in (10, 20, 70)]
+    cited += [(share, f"T{share}-{number}") for number in range(partners) for share in (90, 80)]
+    assert groups_in_one_batch(ledger_of, cited, 100) == 1_000 + partners
+
+
+def test_a_group_of_a_hot_batch_meets_the_only_claims_that_it_can_swap_with(ledger_of):
+    deposit, cited = 10**9, []
+    shares = random.Random(3).sample(range(10**8, 3 * 10**8), 1_200)
+    for low, high in zip(shares[::2], shares[1::2]):
+        cited += [(share, f"S{low}") for share in (low, high, deposit - low - high)]
+        cited += [(deposit - share, f"T{share}") for share in (low, high)]
+    assert groups_in_one_batch(ledger_of, cited, deposit) == 1_200
+
+
 def test_groups_cover_their_deposit_and_small_batches_get_the_most_possible(spark, data_dir):
     eligible = {row["claim_id"]: row for row in run_sql(data_dir, ELIGIBLE_CLAIMS)}
     placed = by_key(queries.claim_subset_matching(spark, data_dir), "claim_id", "group_id")
