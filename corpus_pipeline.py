@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.frames import WORD, read_table
-from ledgerflow.llm.line_dedup import drop_recurring_lines
+from ledgerflow.llm.line_dedup import NearCopies, drop_recurring_lines
 from ledgerflow.llm.minhash_dedup import drop_near_duplicates
 from ledgerflow.llm.mixing import mix_sources
 from ledgerflow.llm.packing import pack_documents
@@ -30,8 +30,11 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def strip_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines of recurring templates. A document goes only if that leaves it without a word."""
-    stripped = drop_recurring_lines(docs.select(DOCUMENT_COLUMNS))
+    """Remove the lines of recurring templates. A document goes only if that leaves it without a word.
+
+    A whole or near copy loses all its lines rather than a passage, as the next stage would not recognise the rest.
+    """
+    stripped = drop_recurring_lines(docs.select(DOCUMENT_COLUMNS), near_copies=NearCopies())
     return _as_documents(stripped.filter((F.col("n_dropped_lines") == 0) | F.col("text").rlike(WORD)))
 
 

@@ -14,6 +14,7 @@ Templates are compared by 64-bit hashes.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +23,8 @@ from ledgerflow.functions.rules import any_of
 from ledgerflow.llm.bloom import BloomFilter
 from ledgerflow.llm.frames import WORD, text_key, with_match
 from ledgerflow.operators import unused_name
-from ledgerflow.operators.joins import salted_lookup
+from ledgerflow.operators.joins import drop_matching, salted_lookup
+from ledgerflow.operators.ranking import top_per_group
 from ledgerflow.operators.sizing import spread
 from ledgerflow.sources.files import materialize
 
@@ -37,27 +39,52 @@ class TemplateTree:
     """How lines are parsed, and when a template counts as recurring."""
 
     min_docs: int = 5
-    """In how many different texts a template must occur."""
+    """In how many different texts the template of a short line must occur."""
     leading_tokens: int = 3
     """The levels of the tree below the token count. Lines that differ in a leading word never share a template."""
     similarity: float = 0.7
     """The least share of a line's tokens without digits that are constant in its template."""
     min_constant_chars: int = 20
     """The least constant text of a template with learned fields. Prose shares a few short words by chance."""
+    max_short_words: int = 50
+    """A line of more words is long. Texts do not share such a passage by chance."""
+    min_docs_long: int = 2
+    """In how many different texts the template of a long line must occur. `min_docs` is always enough."""
 
+    def recurs(self, texts: Column, is_long: Column) -> Column:
+        """Whether so many different texts are enough for a line of that kind."""
+        return (texts >= self.min_docs) | (is_long & (texts >= self.min_docs_long))
 
-def drop_recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), keep_first: bool = True) -> DataFrame:
+
+@dataclass(frozen=True)
+class NearCopies:
+    """When two texts that share a long line are one document, measured as `group_near_duplicates` does."""
+
+    shingle_words: int = 5
+    threshold: float = 0.8
+
+
+def drop_recurring_lines(
+    docs: DataFrame, tree: TemplateTree = TemplateTree(), keep_first: bool = True, near_copies: NearCopies | None = None
+) -> DataFrame:
     """Remove the lines of recurring templates from `text`, and add `n_lines` and `n_dropped_lines`.
 
     Lines end at line feeds, and a line without a word always stays. Equal texts count as one document, so whole
     copies are left to document deduplication, and a line repeated within one text does not recur. With
     `keep_first`, a template stays in its document of lowest `doc_id`, null last, so that no content leaves the
     corpus altogether. A null text stays null and has no lines; a text that loses all lines becomes empty.
+
+    A near copy that loses its shared passages leaves only its edited lines, which no longer look like a copy. With
+    `near_copies`, a text that nearly copies one of the first holders of a long line therefore loses all its lines.
+    So does a whole copy that would lose a line which its original keeps.
     """
     lines = _crowded_lines(spread(docs.select("doc_id", "text")), tree)
     parsed = salted_lookup(lines.drop("leaf", "masked"), _learned_templates(lines, tree), "shape")
     parsed = materialize(parsed.withColumn("template", F.coalesce("template", "shape")).drop("shape"))
-    return _without_lines(docs, _recurring_lines(parsed, tree.min_docs), keep_first)
+    copies = _near_copies(docs, parsed, tree, near_copies) if near_copies else parsed.select("text_key").limit(0)
+    recurring = _recurring_lines(drop_matching(parsed, copies, "text_key", unique=True), tree)
+    verdicts = recurring.unionByName(copies.withColumn("is_copy", F.lit(True)), allowMissingColumns=True)
+    return _without_lines(docs, verdicts, keep_first, empty_copies=near_copies is not None)
 
 
 def _crowded_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
@@ -73,14 +100,15 @@ def _crowded_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     )
     spaces = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" ")))
     lines = lines.withColumn("leaf", F.xxhash64(spaces, _masked(F.substring_index("line", " ", tree.leading_tokens))))
-    leaves = lines.groupBy("leaf").agg(F.count_distinct(F.xxhash64("text_key")).alias("texts"))
-    crowded = BloomFilter.of(materialize(leaves.filter(F.col("texts") >= tree.min_docs).select("leaf")))
+    lines = lines.withColumn("is_long", spaces + 1 > tree.max_short_words)
+    leaves = lines.groupBy("leaf", "is_long").agg(F.count_distinct(F.xxhash64("text_key")).alias("texts"))
+    crowded = BloomFilter.of(materialize(leaves.filter(tree.recurs(F.col("texts"), F.col("is_long"))).select("leaf")))
 
     lines = crowded.possible_hits(lines, F.col("leaf")).withColumn("fields", F.split(_masked(F.col("line")), " "))
     is_data = F.size(F.array_remove("fields", FIELD)) < (1 - MAX_NUMERIC_SHARE) * F.size("fields")
     masked = F.when(is_data, F.col("line")).otherwise(F.array_join("fields", " "))
-    once = lines.groupBy("text_key", "line_no", "leaf", masked.alias("masked")).agg(F.min("doc_id").alias("first_id"))
-    return materialize(once.withColumn("shape", F.xxhash64("masked")))
+    once = lines.groupBy("text_key", "line_no", "leaf", "is_long", masked.alias("masked"))
+    return materialize(once.agg(F.min("doc_id").alias("first_id")).withColumn("shape", F.xxhash64("masked")))
 
 
 def _learned_templates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
@@ -107,11 +135,49 @@ def _learned_templates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     return constants.filter(enough & (F.size("constants") > 0)).select("shape", template.alias("template"))
 
 
-def _recurring_lines(parsed: DataFrame, min_docs: int) -> DataFrame:
+def _near_copies(docs: DataFrame, parsed: DataFrame, tree: TemplateTree, rule: NearCopies) -> DataFrame:
+    """The `text_key` of each text that nearly copies an earlier holder of one of its long lines.
+
+    Fewer than `min_docs` holders are all compared with each other. Further ones meet the same first few, so the
+    work for a very common line is linear.
+    """
+    holders = materialize(parsed.filter("is_long").select("template", _precedence().alias("holder")).distinct())
+    first = top_per_group(holders, "template", ["holder"], max(tree.min_docs - 2, 1))
+    pairs = salted_lookup(holders, first.selectExpr("template", "holder AS earlier"), "template", "inner")
+    pairs = pairs.filter("earlier < holder").selectExpr("holder.text_key", "earlier.text_key AS original")
+    pairs = materialize(pairs.distinct())
+
+    paired = BloomFilter.of(pairs.select(F.explode(F.array("text_key", "original"))))
+    texts = paired.possible_hits(docs.select(text_key().alias("text_key"), "text"), F.col("text_key"))
+    sets = materialize(texts.distinct().select("text_key", _shingles(rule.shingle_words).alias("own")))
+    pairs = salted_lookup(pairs, sets.toDF("original", "other"), "original", "inner").join(sets, "text_key")
+    shared = F.size(F.array_intersect("own", "other"))
+    is_close = shared / (F.size("own") + F.size("other") - shared) >= rule.threshold
+    return materialize(pairs.filter(is_close).select("text_key").distinct())
+
+
+def _shingles(width: int) -> Column:
+    """The hashes of the text's distinct runs of `width` words, with A to Z in lower case."""
+    words = F.regexp_extract_all(F.translate("text", ascii_uppercase, ascii_lowercase), F.lit(WORD), 0)
+
+    def runs(words: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - width + 1, F.lit(1)))
+        return F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, width)))
+
+    # As the argument of a function, the words are split once and not for every run.
+    return F.array_distinct(F.transform(F.array(words), runs)[0])
+
+
+def _precedence() -> Column:
+    """Orders texts by their lowest `doc_id`, null last."""
+    return F.struct(F.isnull("first_id").alias("unnamed"), "first_id", "text_key")
+
+
+def _recurring_lines(parsed: DataFrame, tree: TemplateTree) -> DataFrame:
     """Per text, the numbers of its `recurring` lines, and of those among them whose template it is `first` to have."""
-    holder = F.min(F.struct(F.isnull("first_id").alias("unnamed"), "first_id", "text_key"))
-    templates = parsed.groupBy("template").agg(F.count_distinct("text_key").alias("texts"), holder.alias("holder"))
-    recurring = templates.filter(F.col("texts") >= min_docs).drop("texts")
+    holder = F.min(_precedence()).alias("holder")
+    templates = parsed.groupBy("template", "is_long").agg(F.count_distinct("text_key").alias("texts"), holder)
+    recurring = templates.filter(tree.recurs(F.col("texts"), F.col("is_long"))).select("template", "holder")
     return (
         salted_lookup(parsed, recurring, "template", "inner")
         .groupBy("text_key", "first_id")
@@ -122,14 +188,17 @@ def _recurring_lines(parsed: DataFrame, min_docs: int) -> DataFrame:
     )
 
 
-def _without_lines(docs: DataFrame, recurring: DataFrame, keep_first: bool) -> DataFrame:
+def _without_lines(docs: DataFrame, recurring: DataFrame, keep_first: bool, empty_copies: bool) -> DataFrame:
     found, lines, dropped = (unused_name(name, docs) for name in ("found", "lines", "dropped"))
     match = F.col(found)
     is_first = F.lit(keep_first) & F.col("doc_id").eqNullSafe(match["first_id"])
     numbers = F.when(is_first, F.array_except(match["recurring"], match["first"])).otherwise(match["recurring"])
     marked = with_match(docs, text_key(), recurring, found)
-    marked = marked.withColumns({lines: F.split("text", "\n"), dropped: numbers})
-    staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped)
+    would_differ = F.lit(empty_copies and keep_first) & ~is_first & (F.size(match["first"]) > 0)
+    every = F.sequence(F.lit(0), F.size(lines) - 1)
+    marked = marked.withColumn(lines, F.split("text", "\n"))
+    marked = marked.withColumn(dropped, F.when(match["is_copy"] | would_differ, every).otherwise(numbers))
+    staying = F.array_except(every, dropped)
     rest = F.array_join(F.transform(staying, lambda number: F.get(lines, number)), "\n")
     columns = {
         "text": F.when(F.size(dropped) > 0, rest).otherwise(F.col("text")),

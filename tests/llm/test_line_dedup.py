@@ -50,10 +50,24 @@ def test_the_query_leaves_each_recurring_line_in_its_first_document_and_other_li
         for doc_id, text in texts.items():
             for line in filter(words_of, text.split("\n")):
                 found[line].add(doc_id)
-    recurring = {line for line, ids in holders.items() if len({before[doc_id] for doc_id in ids}) >= 5}
+    n_texts = {line: len({before[doc_id] for doc_id in ids}) for line, ids in holders.items()}
+    recurring = {line for line, texts in n_texts.items() if texts >= (2 if len(words_of(line)) > 50 else 5)}
     assert recurring
     assert left == {line: {min(ids)} if line in recurring else ids for line, ids in holders.items()}
 
 
+def test_a_line_of_over_fifty_words_recurs_from_two_different_texts_on(spark):
+    rows, expected = [], {}
+    for words, holders, recurs in [(51, 2, True), (77, 3, True), (300, 4, True), (50, 4, False), (50, 5, True)]:
+        passage = prose(f"{words} words in {holders} texts", words)
+        for place in range(holders):
+            number = len(rows)
+            rows.append(doc(number, f"{prose(number, 60)}\n{passage}"))
+            expected[number] = prose(number, 60) if recurs and place else rows[-1]["text"]
+    twice = "\n".join([prose("in equal texts only", 60)] * 2)
+    result = drop_recurring_lines(documents(spark, [*rows, doc(100, twice), doc(101, twice)]))
+    assert by_key(result, "doc_id", "text") == expected | {100: twice, 101: twice}
+
+
 def test_an_empty_table_stays_empty(spark):
     assert drop_recurring_lines(documents(spark, [])).collect() == []

@@ -6,10 +6,10 @@ import corpus_pipeline
 from ledgerflow.llm.frames import read_table
 from ledgerflow.llm.queries import PACKING_VOCABULARY
 from ledgerflow.sources.files import materialize
-from tests.llm.corpus import doc, documents, odd_documents, with_clashing_columns, words_of
+from tests.llm.corpus import doc, documents, odd_documents, prose, with_clashing_columns, words_of
 from tests.llm.test_minhash_dedup import brute_force
 from tests.llm.test_token_counts import library_ids
-from tests.support import as_dicts, table_rows
+from tests.support import as_dicts, by_key, table_rows
 
 FOOTER = "Subscribe to our newsletter, issue {}"
 
@@ -39,6 +39,22 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, data_root):
     assert sum(row["length"] for row in results["packing"]) == tokens
 
 
+def test_near_copies_end_as_one_document_and_a_shared_passage_stays_once(spark):
+    a, b, c, d, e, f, g = (prose(seed, 80) for seed in range(7))
+    texts = {
+        1: [a, b, c],
+        2: [a, f"Edited: {b}", c],
+        3: [d, a, e],
+        4: [f"Edited: {d.upper()}", a, f"Edited: {e}"],
+        5: [f, c, g],
+        6: [a, b, c],
+    }
+    docs = documents(spark, [doc(number, "\n".join(lines)) for number, lines in texts.items()])
+    for name in ("line_dedup", "near_dedup"):
+        docs = materialize(dict(corpus_pipeline.STAGES)[name](spark, docs, ""))
+    assert by_key(docs, "doc_id", "text") == {1: f"{a}\n{b}\n{c}", 3: f"{d}\n{e}", 5: f"{f}\n{g}"}
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, data_root, tmp_path):
     for name in ("documents", "labels"):
         read_table(spark, str(data_root / "sf0.001"), name).limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
