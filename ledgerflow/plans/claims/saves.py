@@ -87,7 +87,7 @@ def store_saves(ledger: Ledger, events: DataFrame) -> DataFrame:
     """Store each claim as it was last saved, header and lines in one commit, and return those headers."""
     saves = materialize(latest_claim_saves(events, *_SAVED_HEADER, "saved_lines"))
     headers = saves.drop("saved_lines")
-    unknown = saves.select("claim_id").join(ledger.received("claim"), "claim_id", "left_anti")
+    unknown = headers.join(ledger.received("claim"), "claim_id", "left_anti")
     ledger.commit(
         added=ledger.write_loaded("claim", unknown.withColumn("doc_status", F.lit(DRAFT)))
         | ledger.write_update("claim", headers)

@@ -18,16 +18,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from ledgerflow.operators.changes import replace_children
 from ledgerflow.operators.joins import keep_matching
 from ledgerflow.operators.sizing import broadcast_if_small
+from ledgerflow.sources import overlay
 from ledgerflow.sources.files import SharedFolder, scratch_folder, write_parquet
-from ledgerflow.sources.overlay import KEYS, PARENT_KEYS, as_edits, edits_schema, with_edits
+from ledgerflow.sources.overlay import CHILD_KEYS, KEYS
 from ledgerflow.sources.schemas import SCHEMAS, check_schema
 from ledgerflow.sources.tables import TableFolder
 
 # A keyed table is merged when read, so it is rewritten once it has this many folders.
 MAX_KEYED_FOLDERS = 16
+# Edits of format 1 do not say what they replaced. They would all read as outdated, and sent deposits as unsent.
+FORMAT = 2
 _COMMIT = "ledger_commit"
 _TABLE = "ledger_table"
 
@@ -63,6 +65,8 @@ class Ledger:
         self._given: dict[str, DataFrame] = {}
         self._version = self._latest_version()
         latest = json.loads(self._commits.read_text(_commit_name(self._version))) if self._version else {}
+        if latest and latest.get("format") != FORMAT:
+            raise ValueError(f"{self.work_dir} was written in another format than {FORMAT}")
         self._tables = {name: Dataset(**entry) for name, entry in latest.get("tables", {}).items()}
         self.marks: dict[str, int | str] = latest.get("marks", {})
 
@@ -81,7 +85,13 @@ class Ledger:
 
     def __getitem__(self, name: str) -> DataFrame:
         """The table's current rows; a source table comes with its declared schema, after a check."""
-        return self._changed(name, self.received(name)) if name in SCHEMAS else self.read(self._tables[name])
+        if name not in SCHEMAS:
+            return self.read(self._tables[name])
+        if f"{name}_edits" not in self:
+            return self._changed(name, self.received(name))
+        # A change by the host to an undeclared field of a list also outdates an edit of that list.
+        rows = self.as_stored(name).select(SCHEMAS[name].names)
+        return rows if rows.schema.simpleString() == SCHEMAS[name].simpleString() else rows.to(SCHEMAS[name])
 
     def table_names(self) -> list[str]:
         """The source tables and all tables that jobs have made."""
@@ -93,17 +103,26 @@ class Ledger:
 
     def received(self, name: str, *, as_stored: bool = False) -> DataFrame:
         """The rows of a source table that came from the host, without the changes that jobs have made."""
-        if name in self._given:
-            rows = self._given[name] if as_stored else self._given[name].select(SCHEMAS[name].names)
-        else:
-            rows = self.sources.read(name, as_stored=as_stored)
-        if f"{name}_loaded" in self:
-            rows = rows.unionByName(self._layer(f"{name}_loaded", rows.schema).join(rows, KEYS[name], "left_anti"))
-        return rows
+        rows = self._source(name, as_stored)
+        return rows.unionByName(self._loaded(name, rows)) if f"{name}_loaded" in self else rows
 
     def created(self, name: str) -> DataFrame:
-        """The current rows of a source table that jobs have made."""
-        return self._edited(name, self[f"{name}_created"])
+        """The current rows of a source table that jobs have made and that the host has not taken over."""
+        return self._edited(name, self._created(name, self.received(name)))
+
+    def differences(self, name: str) -> dict[str, DataFrame]:
+        """What of each table that lies over a source table still has an effect, by the name of that table."""
+        source, received = self._source(name, as_stored=True), self.received(name, as_stored=True)
+        rows, found = self._with_created(name, received), {}
+        if (layer := f"{name}_loaded") in self:
+            found[layer] = self._loaded(name, source)
+        if (layer := f"{name}_created") in self:
+            found[layer] = self._created(name, received)
+        if (layer := f"{name}_replaced") in self:
+            found[layer] = overlay.standing_child_edits(name, rows, self[layer])
+        if (layer := f"{name}_edits") in self:
+            found[layer] = overlay.standing_edits(rows, self._edits(name, rows), KEYS[name])
+        return found
 
     def rows_of(self, name: str, keys: DataFrame) -> DataFrame:
         """The rows of a keyed table that have the given keys. Only these are merged."""
@@ -151,10 +170,13 @@ class Ledger:
         return {table: Dataset([written.make_child(f"{_TABLE}={table}")], schema, partition_by) for table in tables}
 
     def write_update(self, name: str, changes: DataFrame) -> dict[str, Dataset]:
-        """Write what must be `added` to overwrite the columns of `changes` in the source rows with its keys."""
-        layer = f"{name}_edits"
-        edits = as_edits(changes, KEYS[name], self.rows_of(layer, changes) if layer in self else None)
-        return {layer: self.write(layer, edits, key=KEYS[name])}
+        """Write what must be `added` to overwrite the columns of `changes` in the source rows with its keys.
+
+        Only values that differ are written, and each holds until the host changes that value itself.
+        """
+        layer, rows = f"{name}_edits", self._with_created(name, self.received(name, as_stored=True))
+        earlier = self._edits(name, rows, changes) if layer in self else None
+        return {layer: self.write(layer, overlay.as_edits(changes, rows, KEYS[name], earlier), key=KEYS[name])}
 
     def write_loaded(self, name: str, rows: DataFrame) -> dict[str, Dataset]:
         """Write what must be `added` to give a source table rows of the host that its folder lacks."""
@@ -166,9 +188,12 @@ class Ledger:
         return {f"{name}_created": self.write(f"{name}_created", rows.to(SCHEMAS[name]))}
 
     def write_children(self, name: str, lists: DataFrame) -> dict[str, Dataset]:
-        """Write what must be `added` to replace all child rows of some parents, each given with a list of new ones."""
-        parent = PARENT_KEYS[name]
-        return {f"{name}_replaced": self.write(f"{name}_replaced", lists.toDF(parent, "children"), key=[parent])}
+        """Write what must be `added` to replace all child rows of some parents, each given with a list of new ones.
+
+        That is all the rows that they have now. What the host does to their rows later is seen.
+        """
+        layer, edits = f"{name}_replaced", overlay.as_child_edits(name, lists, self.received(name))
+        return {layer: self.write(layer, edits, key=CHILD_KEYS[name][:1])}
 
     def commit(
         self,
@@ -187,7 +212,7 @@ class Ledger:
         for name in dropped:
             tables.pop(name, None)
         marks = {**self.marks, **(marks or {})}
-        entry = {"tables": {name: asdict(dataset) for name, dataset in tables.items()}, "marks": marks}
+        entry = {"format": FORMAT, "tables": {name: asdict(table) for name, table in tables.items()}, "marks": marks}
         self._commits.publish_text(_commit_name(self._version + 1), json.dumps(entry))
         self._version, self._tables, self.marks = self._version + 1, tables, marks
 
@@ -201,6 +226,22 @@ class Ledger:
         """Rewrite a table that has grown by many small additions as a single folder."""
         self.commit(replaced={name: self._compacted(name, self._tables[name])})
 
+    def retire_changes(self, *names: str) -> None:
+        """Forget the changes to the source tables that the host has taken over or overruled.
+
+        No table reads differently afterwards. But were the host to return to a value that a job once replaced, that
+        edit would stand again unless it was retired in between. Edits of rows that are absent for now are kept.
+        """
+        kept = {}
+        for name in names:
+            layers = self.differences(name)
+            if (layer := f"{name}_edits") in layers:
+                rows = self._with_created(name, self.received(name, as_stored=True))
+                layers[layer] = layers[layer].unionByName(self._edits(name, rows).join(rows, KEYS[name], "left_anti"))
+            kept |= {layer: self.write(layer, rows, key=self._tables[layer].key) for layer, rows in layers.items()}
+        if kept:
+            self.commit(replaced=kept)
+
     def _extended(self, name: str, addition: Dataset) -> Dataset:
         if name not in self:
             return addition
@@ -211,22 +252,35 @@ class Ledger:
     def _compacted(self, name: str, dataset: Dataset) -> Dataset:
         return self.write(name, self.read(dataset), dataset.partition_by, dataset.key)
 
+    def _source(self, name: str, as_stored: bool) -> DataFrame:
+        if name not in self._given:
+            return self.sources.read(name, as_stored=as_stored)
+        return self._given[name] if as_stored else self._given[name].select(SCHEMAS[name].names)
+
+    def _loaded(self, name: str, rows: DataFrame) -> DataFrame:
+        return self._layer(f"{name}_loaded", rows.schema).join(rows, KEYS[name], "left_anti")
+
+    def _created(self, name: str, rows: DataFrame) -> DataFrame:
+        return overlay.not_taken_over(name, self._layer(f"{name}_created", rows.schema), rows)
+
+    def _with_created(self, name: str, rows: DataFrame) -> DataFrame:
+        return rows.unionByName(self._created(name, rows)) if f"{name}_created" in self else rows
+
     def _changed(self, name: str, rows: DataFrame) -> DataFrame:
-        if f"{name}_created" in self:
-            rows = rows.unionByName(self._layer(f"{name}_created", rows.schema))
+        rows = self._with_created(name, rows)
         if f"{name}_replaced" in self:
-            lists, parent = self[f"{name}_replaced"], PARENT_KEYS[name]
-            rows = replace_children(rows, lists.select(parent, F.inline("children")), lists, parent)
+            rows = overlay.with_child_edits(name, rows, self[f"{name}_replaced"])
         return self._edited(name, rows)
 
     def _edited(self, name: str, rows: DataFrame) -> DataFrame:
-        if (layer := f"{name}_edits") not in self:
-            return rows
-        edited = StructType.fromJson(self._tables[layer].schema).names
-        return with_edits(rows, self._layer(layer, edits_schema(rows.schema, KEYS[name], edited)), KEYS[name])
+        return overlay.with_edits(rows, self._edits(name, rows), KEYS[name]) if f"{name}_edits" in self else rows
+
+    def _edits(self, name: str, rows: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+        edited = StructType.fromJson(self._tables[f"{name}_edits"].schema).names
+        return self._layer(f"{name}_edits", overlay.edits_schema(rows.schema, KEYS[name], edited), keys)
 
-    def _layer(self, name: str, schema: StructType) -> DataFrame:
-        return self.read(replace(self._tables[name], schema=schema.jsonValue()))
+    def _layer(self, name: str, schema: StructType, keys: DataFrame | None = None) -> DataFrame:
+        return self.read(replace(self._tables[name], schema=schema.jsonValue()), keys)
 
     def _latest_version(self) -> int:
         """Commits are numbered without gaps, so the last is found by probing instead of listing them all."""

@@ -1,22 +1,30 @@
 """How the changes that jobs make lie over a source table.
 
-A source table is never copied. It is read live, so rows that arrive later are seen at once, and what jobs did is
-joined onto it from ordinary tables of the ledger, in this order:
+A source table is never copied. It is read live, so whatever the host does later is seen at once, and what jobs did
+is joined onto it from ordinary tables of the ledger, in this order:
 
 - `<table>_loaded`: rows of the host that came another way, until the source has their key.
-- `<table>_created`: rows that jobs made, under ids of their own.
-- `<table>_replaced`: per parent, the list of child rows that stands in for all its others.
+- `<table>_created`: rows that jobs made, under ids of their own, until the host has taken them over.
+- `<table>_replaced`: per child row, the rows that a save of its parent put in its place.
 - `<table>_edits`: per key, the columns that jobs have set. Every other column follows the source.
+
+The last two are merged three ways. Each change remembers what it replaced, and *stands* only while the source still
+has that. So a later change by the host wins, value by value and line by line, and the job's other changes stay.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from ledgerflow.functions.rules import any_of
+from ledgerflow.operators.ids import OWN_IDS_ABOVE
+from ledgerflow.operators.joins import keep_matching, lookup
+from ledgerflow.sources.schemas import SCHEMAS
+
 KEYS = {
     "bank_txn": ["txn_id"],
     "claim": ["claim_id"],
@@ -24,26 +32,133 @@ KEYS = {
     "purchase_order": ["po_id"],
     "receipt_line": ["line_id"],
 }
-PARENT_KEYS = {"claim_line": "claim_id"}
+# The parent's id and the row's own.
+CHILD_KEYS = {"claim_line": ["claim_id", "line_id"]}
+CHANGEABLE = (*KEYS, *CHILD_KEYS)
+# A row of the host that agrees with a created one in these columns is that row. An equal id alone is only a clash.
+IDENTITIES = {"receipt_line": ["line_id", "receipt_id", "receipt_date", "section", "src_id", "amount"]}
+
+
+def as_edits(changes: DataFrame, rows: DataFrame, key: Sequence[str], earlier: DataFrame | None) -> DataFrame:
+    """The edits of those keys for which `changes` makes a difference, their `earlier` ones included.
+
+    An edit is a struct of the new `value` and the one in `rows` that it `replaced`. Where the two are equal it is
+    null, so that setting a value back also withdraws the earlier edit. Keys that `rows` lacks are ignored.
+    """
+    key, columns = list(key), edited_columns(changes, key)
+    paired = changes.join(rows.select(*key, F.struct(*columns).alias("_old")), key)
+    edits = paired.select(*key, *(_edit(F.col(name), F.col("_old")[name]).alias(name) for name in columns))
+    if earlier is None:
+        return edits.filter(any_of([F.isnotnull(name) for name in columns]))
+    before = {name: f"_earlier_{name}" for name in columns if name in earlier.columns}
+    differs = [~F.col(name).eqNullSafe(F.col(before[name]) if name in before else None) for name in columns]
+    return edits.join(earlier.withColumnsRenamed(before), key, "left").filter(any_of(differs)).drop(*before.values())
 
 
-def as_edits(changes: DataFrame, key: Sequence[str], earlier: DataFrame | None) -> DataFrame:
-    """The changes on top of the earlier edits of their keys. Each value is wrapped, so that null can be set too."""
-    values = {name: F.struct(F.col(name).alias("value")) for name in changes.columns if name not in key}
-    edits = changes.withColumns(values)
-    if earlier is None or set(earlier.columns) <= set(edits.columns):
-        return edits
-    return edits.join(earlier.drop(*values), list(key), "left")
+def edited_columns(edits: DataFrame, key: Sequence[str]) -> list[str]:
+    """The columns besides the key."""
+    return [name for name in edits.columns if name not in key]
 
 
 def edits_schema(table: StructType, key: Sequence[str], edited: Sequence[str]) -> StructType:
     """The schema with which to read edits so that they have the types of the table."""
-    wrapped = (StructField(field.name, StructType().add("value", field.dataType)) for field in table)
-    return StructType([table[field.name] if field.name in key else field for field in wrapped if field.name in edited])
+
+    def wrapped(field: StructField) -> StructField:
+        return StructField(field.name, StructType().add("value", field.dataType).add("replaced", field.dataType))
+
+    return StructType([field if field.name in key else wrapped(field) for field in table if field.name in edited])
 
 
 def with_edits(rows: DataFrame, edits: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows with the values that the edits set."""
-    columns = {name: f"_edit_{name}" for name in edits.columns if name not in key}
-    values = {name: F.nvl2(edit, F.col(edit)["value"], name) for name, edit in columns.items()}
-    return rows.join(edits.withColumnsRenamed(columns), list(key), "left").withColumns(values).select(rows.columns)
+    """The rows with the values of the edits that stand."""
+    values = {name: F.when(_stands(name), _edit_of(name)["value"]) for name in edited_columns(edits, key)}
+    merged = {name: value.otherwise(F.col(name)) for name, value in values.items()}
+    return rows.join(_set_apart(edits, key), list(key), "left").withColumns(merged).select(rows.columns)
+
+
+def standing_edits(rows: DataFrame, edits: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The edits that have an effect on `rows`."""
+    columns = edited_columns(edits, key)
+    standing = (F.when(_stands(name), _edit_of(name)).alias(name) for name in columns)
+    joined = rows.join(_set_apart(edits, key), list(key)).select(*key, *standing)
+    return joined.filter(any_of([F.isnotnull(name) for name in columns]))
+
+
+def as_child_edits(name: str, lists: DataFrame, rows: DataFrame) -> DataFrame:
+    """What turns the `rows` of some parents into their `lists` of new children.
+
+    Per child id that differs: the `children` with that id, none if it goes, and a digest of the row they `replaced`,
+    null if it is new. Each parent also has a row of nulls, so that it supersedes its earlier edits in any case.
+    """
+    parent, own_id = key = CHILD_KEYS[name]
+    lists = lists.toDF(parent, "children")
+    saved = lists.select(parent, F.inline("children")).to(SCHEMAS[name])
+    saved = saved.groupBy(key).agg(F.collect_list(_declared(name)).alias("children"))
+    stored = keep_matching(rows, lists, parent, unique=True).select(*key, _declared(name).alias("row"))
+    differing = saved.join(stored, key, "full").filter(~F.col("children").eqNullSafe(F.array("row")))
+    replaced = F.when(F.isnotnull("row"), _digest(F.col("row"))).alias("replaced")
+    edits = differing.select(parent, own_id, F.coalesce("children", F.array()).alias("children"), replaced)
+    return edits.unionByName(lists.select(parent), allowMissingColumns=True)
+
+
+def with_child_edits(name: str, rows: DataFrame, edits: DataFrame) -> DataFrame:
+    """The rows after the child edits that stand. A row that the host added, changed or removed since is the host's."""
+
+    def widened(child: Column) -> Column:
+        further = {field.name: F.lit(None).cast(field.dataType) for field in rows.schema}
+        values = further | {column: child[column] for column in SCHEMAS[name].names}
+        return F.struct(*(value.alias(column) for column, value in values.items()))
+
+    shown = F.when(_child_stands(name), F.transform("_edit.children", widened)).when(
+        F.col("_stored"), F.array(F.struct(*rows.columns))
+    )
+    return _with_child_edit(name, rows, edits, "full").select(F.inline(shown))
+
+
+def standing_child_edits(name: str, rows: DataFrame, edits: DataFrame) -> DataFrame:
+    """The child edits that have an effect on `rows`."""
+    return _with_child_edit(name, rows, edits, "right").filter(_child_stands(name)).select(*CHILD_KEYS[name], "_edit.*")
+
+
+def not_taken_over(name: str, created: DataFrame, rows: DataFrame) -> DataFrame:
+    """The created rows that the host's `rows` do not have yet. Only the files with ids of ours are searched."""
+    if name not in IDENTITIES:
+        return created
+    ours = rows.filter(F.col(IDENTITIES[name][0]) > OWN_IDS_ABOVE).select(IDENTITIES[name])
+    return lookup(created, ours, IDENTITIES[name], "left_anti", null_safe=True)
+
+
+def _edit(value: Column, replaced: Column) -> Column:
+    return F.when(~value.eqNullSafe(replaced), F.struct(value.alias("value"), replaced.alias("replaced")))
+
+
+def _set_apart(edits: DataFrame, key: Sequence[str]) -> DataFrame:
+    return edits.withColumnsRenamed({name: f"_edit_{name}" for name in edited_columns(edits, key)})
+
+
+def _edit_of(name: str) -> Column:
+    return F.col(f"_edit_{name}")
+
+
+def _stands(name: str) -> Column:
+    return _edit_of(name).isNotNull() & _edit_of(name)["replaced"].eqNullSafe(F.col(name))
+
+
+def _with_child_edit(name: str, rows: DataFrame, edits: DataFrame, how: str) -> DataFrame:
+    key = CHILD_KEYS[name]
+    edits = edits.filter(F.isnotnull("children")).select(*key, F.struct("children", "replaced").alias("_edit"))
+    return rows.withColumn("_stored", F.lit(True)).join(edits, key, how)
+
+
+def _child_stands(name: str) -> Column:
+    present = F.when(F.col("_stored"), _digest(_declared(name)))
+    return F.isnotnull("_edit") & F.col("_edit.replaced").eqNullSafe(present)
+
+
+def _declared(name: str) -> Column:
+    return F.struct(*SCHEMAS[name].names)
+
+
+def _digest(row: Column) -> Column:
+    """Hashed as JSON, because a hash of the values alone does not tell which of them are null."""
+    return F.xxhash64(F.to_json(row))
