@@ -8,7 +8,7 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame
 
-SUBJECTS = ("bank", "bills", "calls", "claims", "deposits", "models", "orders", "payers", "quality", "receipts")
+SUBJECTS = ("bank", "bills", "calls", "claims", "deposits", "host", "models", "orders", "payers", "quality", "receipts")
 PACKAGES = (*(f"ledgerflow.plans.{subject}" for subject in SUBJECTS), "ledgerflow.streaming")
 
 

@@ -23,6 +23,7 @@ from ledgerflow.plans.bank import audit, feed, records, statements
 from ledgerflow.plans.bills import notices, workflows
 from ledgerflow.plans.calls import history, reconcile
 from ledgerflow.plans.claims import bank_info, documents, releases, saves
+from ledgerflow.plans.host import changed_claims, daily, writeback
 from ledgerflow.plans.models.classifiers import CLAIM_LIKELIHOOD, DELIVERY_FAILURE
 from ledgerflow.plans.models.payer_suggestion import train_payer_model
 from ledgerflow.plans.models.queries import EVALUATION_DAYS
@@ -30,6 +31,7 @@ from ledgerflow.plans.orders.installments import rebuild_plans
 from ledgerflow.plans.receipts import bank_fields, conversion
 from ledgerflow.sources.database import Database
 from ledgerflow.sources.files import write_parquet
+from ledgerflow.sources.overlay import CHANGEABLE
 from ledgerflow.streaming import bank_feed, calls, claim_batches, deposit_claims, installments
 
 
@@ -73,6 +75,22 @@ class Run:
         intake.take_in(self.ledger, load, self.args.load_number, self.settings)
         return intake.intake_report(self.ledger)
 
+    def reset_failed(self) -> DataFrame:
+        """Reset the failed transactions among those in the --selection table."""
+        if not self.args.selection:
+            raise SystemExit("bank-reset needs a --selection table with the txn_id of each transaction")
+        return feed.reset_failed(self.ledger, self.ledger.spark.read.parquet(self.args.selection), self.settings)
+
+    def reconcile_claims(self) -> DataFrame:
+        """Process again the saved claims that the host has changed, and return the booked ones that it withdrew."""
+        changed_claims.reconcile_claims(self.ledger, {}, events.latest_refusals(self.ledger["doc_event"]), self.settings)
+        return self.ledger[changed_claims.WITHDRAWN]
+
+    def with_both_gateways(self, job: Callable[..., DataFrame | None]) -> DataFrame | None:
+        """Run a job that works off the user actions and sends both deposits and notices."""
+        gateways = map(self.gateway, (senders.rehearse_collection, senders.rehearse_notice))
+        return job(self.ledger, self.ledger["doc_event"], *gateways, self.settings)
+
     def stream(self, table: str) -> DataFrame:
         """A source table as a stream."""
         return self.ledger.sources.stream(table, self.args.files_per_batch)
@@ -99,6 +117,7 @@ JOBS: dict[str, Callable[[Run], DataFrame | None]] = {
     "bank-push": lambda run: run.on_actions(
         feed.manual_push, dispatch.handle_pushes, run.gateway(senders.rehearse_collection)
     ),
+    "bank-reset": Run.reset_failed,
     "bank-recover": lambda run: feed.recover(run.ledger),
     "bank-outbox": lambda run: records.fill_outbox(run.ledger, run.settings),
     "load-statements": lambda run: statements.load_statements(run.ledger),
@@ -120,13 +139,11 @@ JOBS: dict[str, Callable[[Run], DataFrame | None]] = {
     "convert-backlog": lambda run: conversion.convert_backlog(run.ledger, run.settings),
     "fill-receipts": lambda run: bank_fields.fill_bank_fields(run.ledger),
     "rebuild-plans": lambda run: run.on_actions(rebuild_plans, dispatch.handle_submissions),
-    "dispatch": lambda run: dispatch.dispatch(
-        run.ledger,
-        run.ledger["doc_event"],
-        run.gateway(senders.rehearse_collection),
-        run.gateway(senders.rehearse_notice),
-        run.settings,
-    ),
+    "dispatch": lambda run: run.with_both_gateways(dispatch.dispatch),
+    "day": lambda run: run.with_both_gateways(daily.run_day),
+    "export-changes": lambda run: writeback.export_changes(run.ledger),
+    "retire-changes": lambda run: run.ledger.retire_changes(*CHANGEABLE),
+    "reconcile-claims": Run.reconcile_claims,
     "take-in": Run.take_in,
     "train-claim-model": lambda run: CLAIM_LIKELIHOOD.train(run.ledger, run.settings.days_ago(EVALUATION_DAYS)),
     "train-delivery-model": lambda run: DELIVERY_FAILURE.train(run.ledger, run.settings.days_ago(EVALUATION_DAYS)),

@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.functions import ColumnOrName
 from ledgerflow.operators import Names, as_names
 from ledgerflow.operators.joins import drop_matching
 
@@ -46,6 +47,12 @@ def nest_children(
     return parents.join(lists, as_names(key), "left").withColumn(name, F.coalesce(name, F.array()))
 
 
+def changed_entries(old: ColumnOrName, new: ColumnOrName) -> Column:
+    """How many entries of the list `new` differ from those at their places in `old`. A null list is empty."""
+    differing = F.filter(new, lambda entry, index: ~entry.eqNullSafe(F.get(old, index)))
+    return F.coalesce(F.array_size(differing), F.lit(0)).cast("bigint")
+
+
 def union_tagged(tag: str, parts: Mapping[str, DataFrame]) -> DataFrame:
     """Stack the parts by column name, with each part's name in the column `tag`."""
     tagged = (part.withColumn(tag, F.lit(name)) for name, part in parts.items())

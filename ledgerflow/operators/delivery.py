@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.money import or_zero
 from ledgerflow.functions.rules import holds
+from ledgerflow.operators.joins import drop_matching
 from ledgerflow.sources.ledger import Dataset, Ledger
 
 logger = logging.getLogger(__name__)
@@ -136,6 +137,16 @@ class Outbox:
         """Commit the changes that the replies led to, which thereby stop being unrecorded."""
         self._ledger.commit(added=changes, dropped=[self._requests, self._replies])
 
+    def unrecorded(self) -> DataFrame | None:
+        """The replies that a stopped job has left, if any."""
+        return self._ledger[self._replies] if self._replies in self._ledger else None
+
+    def write_forgetting(self, doc_ids: DataFrame) -> dict[str, Dataset]:
+        """Write what must be `replaced` for these documents to be sent anew. Their calls stay in the log."""
+        if (replies := self.unrecorded()) is None:
+            return {}
+        return {self._replies: self._ledger.write(self._replies, drop_matching(replies, doc_ids, "doc_id"))}
+
     def _due(self, requests: DataFrame, most: int) -> DataFrame:
         """The requests that are neither accepted nor out of attempts, with the next `most` attempts of each."""
         if self._replies in self._ledger:

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from ledgerflow.config import Settings
 from ledgerflow.functions.clock import since
 from ledgerflow.functions.money import or_zero
-from ledgerflow.functions.rules import decode, first_match, holds
+from ledgerflow.functions.rules import decode, first_match, flag, holds
 from ledgerflow.functions.text import non_blank
 from ledgerflow.operators.changes import update_by_key
 from ledgerflow.operators.delivery import Gateway, Outbox, last_calls, report_outcomes
-from ledgerflow.operators.joins import lookup
+from ledgerflow.operators.joins import lookup, mark_matching
 from ledgerflow.plans.bank import gates
 from ledgerflow.plans.bank.records import signed_requests
 from ledgerflow.plans.calls.history import call_totals
@@ -24,6 +24,7 @@ from ledgerflow.sources.ledger import Ledger
 from ledgerflow.sources.tables import Tables
 
 OUTBOX = "deposit"
+RESETS = "status_reset"
 STATUSES = ["sync_status", "legacy_status"]
 _OUTCOMES = {NOT_SYNCED: "held", SYNCED: "sent", FAILED: "failed", EXCLUDED: "excluded"}
 
@@ -41,7 +42,7 @@ def route_candidates(tables: Tables, settings: Settings) -> DataFrame:
 def sweep(ledger: Ledger, gateway: Gateway, settings: Settings) -> DataFrame:
     """Send or exclude the candidates, and return every one with its outcome.
 
-    A failed deposit is not tried again by later sweeps; it waits for `manual_push`.
+    A failed deposit is not tried again by later sweeps; it waits for `manual_push` or `reset_failed`.
     """
     followed = follow_routes(ledger, route_candidates(ledger, settings).drop("org_code"), gateway, settings)
     return followed.select("txn_id", "bill_no", "outcome", *STATUSES)
@@ -104,20 +105,74 @@ def manual_push_runs(tables: Tables, pushes: DataFrame, settings: Settings) -> D
 def recover(ledger: Ledger) -> DataFrame:
     """Bring the statuses in line with the call log, without sending anything, and return the changes.
 
-    After a stop between sending and recording, this keeps accepted deposits from being sent again.
+    After a stop between sending and recording, this keeps accepted deposits from being sent again. Failed calls
+    do not undo a reset, as these are what it was meant to set aside.
     """
     totals = call_totals(ledger["sync_log"], COLLECTION).withColumnRenamed("log_key", "bill_no")
     stored = or_zero("sync_status")
     unsettled = ledger["bank_txn"].filter(stored.isin(NOT_SYNCED, FAILED))
+    never_tried = stored == NOT_SYNCED
+    if RESETS in ledger:
+        unsettled = mark_matching(unsettled, ledger[RESETS], "txn_id", "was_reset")
+        never_tried &= ~F.col("was_reset")
     changes = materialize(
         lookup(unsettled, totals, "bill_no", "inner")
-        .filter(F.col("accepted") | (stored == NOT_SYNCED))
+        .filter(F.col("accepted") | never_tried)
         .select("txn_id", F.col("sync_status").alias("old_status"), *_after_call("accepted"), "calls", "last_call_ts")
     )
     ledger.commit(added=ledger.write_update("bank_txn", changes.select("txn_id", *STATUSES)))
     return changes
 
 
+def reset_failed(ledger: Ledger, txn_ids: DataFrame, settings: Settings) -> DataFrame:
+    """Put those of the selected transactions that have failed back to unsent, so that the next sweep sends them.
+
+    Returns each one selected with its `outcome`: reset, not_failed or not_found. The older status column is not
+    reset. A reply that a stopped job did not get to record counts: a refusal is reset, and an acceptance is not.
+    Every reset is listed in `status_reset`.
+    """
+    outbox, selected = Outbox(ledger, OUTBOX), txn_ids.select("txn_id").dropna().distinct()
+    found = ledger["bank_txn"].join(selected, "txn_id", "left_semi").selectExpr("txn_id", *STATUSES, "true AS found")
+    if (replies := outbox.unrecorded()) is not None:
+        found = update_by_key(found, statuses_after(replies), "txn_id")
+    has_failed = F.col("sync_status") == FAILED
+    outcome = first_match((F.isnull("found"), "not_found"), (has_failed, "reset"), default="not_failed")
+    verdicts = materialize(selected.join(found, "txn_id", "left").withColumn("outcome", outcome))
+    reset = verdicts.filter("outcome = 'reset'").withColumn("sync_status", F.lit(NOT_SYNCED))
+    now = F.lit(settings.run_time.isoformat()).cast("timestamp_ntz")
+    listed = ledger.write(RESETS, reset.select("txn_id", now.alias("reset_ts")))
+    ledger.commit(
+        added=ledger.write_update("bank_txn", reset.select("txn_id", *STATUSES)) | {RESETS: listed},
+        replaced=outbox.write_forgetting(reset.selectExpr("txn_id AS doc_id")),
+    )
+    return verdicts.select("txn_id", "outcome")
+
+
+def compare_sweeps(ledger: Ledger, first: DataFrame, second: DataFrame) -> DataFrame:
+    """What resets have achieved, given the results of the sweeps before and after them.
+
+    Lists every transaction that was reset or that either sweep looked at, with both outcomes, the number of calls
+    that these took, and its present serial and statuses.
+    """
+    outcomes = ["first_outcome", "second_outcome"]
+    first, second = (rows.selectExpr("txn_id", f"outcome AS {name}") for rows, name in zip((first, second), outcomes))
+    resets = ledger[RESETS].selectExpr("txn_id", "true AS was_reset").distinct()
+    seen = first.join(second, "txn_id", "full").join(resets, "txn_id", "full").fillna({"was_reset": False})
+    calls = sum(flag(F.col(name).isin("sent", "failed")) for name in outcomes).cast("bigint").alias("calls")
+    shown = ["first_outcome", "was_reset", "second_outcome", calls, "bank_seq_no", *STATUSES]
+    return seen.join(ledger["bank_txn"], "txn_id").select("txn_id", *shown)
+
+
+def requests_for(ledger: Ledger, txns: DataFrame, settings: Settings) -> DataFrame:
+    """The signed requests. Each reset gives a new key, or the receiver would answer the request as a repeat."""
+    requests = signed_requests(txns, ledger, settings)
+    if RESETS not in ledger:
+        return requests
+    resets = ledger[RESETS].groupBy(F.col("txn_id").alias("doc_id")).count()
+    keyed = requests.join(resets, "doc_id", "left").withColumn("outbox_key", F.concat_ws("-r", "outbox_key", "count"))
+    return keyed.select(requests.columns)
+
+
 def statuses_after(replies: DataFrame) -> DataFrame:
     """The statuses that the replies give their transactions."""
     last = last_calls(replies.select("outbox_key", "attempt", "doc_id", "success"))
@@ -142,7 +197,7 @@ def _send(
 ) -> DataFrame:
     """Deliver the transactions, commit their new statuses together with `exclusions`, and return those."""
     outbox = Outbox(ledger, OUTBOX)
-    replies = outbox.send(signed_requests(txns, ledger, settings), gateway, collection_accepted())
+    replies = outbox.send(requests_for(ledger, txns, settings), gateway, collection_accepted())
     statuses = statuses_after(replies)
     if exclusions is not None:
         statuses = statuses.unionByName(exclusions.join(statuses, "txn_id", "left_anti"))

@@ -18,7 +18,6 @@ from ledgerflow.operators.delivery import Gateway, Outbox, report_outcomes
 from ledgerflow.operators.joins import keep_matching, mark_matching, salted_lookup
 from ledgerflow.operators.ranking import number_in_order
 from ledgerflow.plans.bank import feed
-from ledgerflow.plans.bank.records import signed_requests
 from ledgerflow.plans.bills import notices
 from ledgerflow.plans.bills.notices import BILL_KEY
 from ledgerflow.plans.calls.replies import accepted, is_acceptance
@@ -45,7 +44,7 @@ def handle_pushes(ledger: Ledger, events: DataFrame, gateway: Gateway, settings:
     """Check and send the transactions of the new manual pushes; return each event's outcome and the status after it."""
     turns = _new_turns(ledger, events, "bank_push", ["txn_id"])
     checked = materialize(feed.check_manual_push(ledger, turns, settings))
-    requests = signed_requests(checked.filter(F.isnull("rejection")), ledger, settings)
+    requests = feed.requests_for(ledger, checked.filter(F.isnull("rejection")), settings)
     attempts = turns.filter("attempt = 0").selectExpr("txn_id AS doc_id", "attempts")
     outbox = Outbox(ledger, feed.OUTBOX)
     replies = outbox.send(requests.join(attempts, "doc_id"), gateway, accepted(COLLECTION), until=is_acceptance)

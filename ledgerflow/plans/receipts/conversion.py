@@ -33,10 +33,11 @@ def convert_backlog(ledger: Ledger, settings: Settings) -> DataFrame:
     return _converted_claims(*_convert(ledger, eligible_claims(ledger, settings), settings, "backlog"))
 
 
-def process_saved_claims(ledger: Ledger, saved: DataFrame, settings: Settings) -> DataFrame:
+def process_saved_claims(ledger: Ledger, saved: DataFrame, settings: Settings, origin: str = "save") -> DataFrame:
     """Refresh and approve the claims just saved, convert the batches they are in, and return the new receipts.
 
-    `saved` has their `claim_id` and, optionally, the `refused_step` at which the host objected.
+    `saved` has their `claim_id` and, optionally, the `refused_step` at which the host objected. Every claim counts
+    with the status, allocation rows and lines that it has now. The receipts keep `origin`.
     """
     approved = approve_saved_claims(ledger, saved)
     # Narrowing claims and lines by the header's part of the batch key first keeps a small run small.
@@ -44,7 +45,7 @@ def process_saved_claims(ledger: Ledger, saved: DataFrame, settings: Settings) -
     their_lines = keep_matching(ledger["claim_line"], related, "claim_id", unique=True)
     narrowed = ChainMap({"claim": related, "claim_line": their_lines}, ledger)
     members = keep_matching(eligible_claims(narrowed, settings), approved, BATCH_KEY)
-    receipts, lines = _convert(ledger, members, settings, "save")
+    receipts, lines = _convert(ledger, members, settings, origin)
     listed = nest_children(receipts, lineage(lines), "receipt_id", "claim_ids", F.col("claim_id"))
     return listed.select("receipt_id", *BATCH_KEY, "claim_ids", "amount", "doc_status")
 

@@ -23,6 +23,12 @@ def as_object(body: str) -> str:
     return f"(CASE WHEN json_valid({body}) THEN CASE WHEN json_type({body}) = 'OBJECT' THEN {body} END END)"
 
 
+def over(statement: str, **tables: str) -> str:
+    """The statement as it reads other tables in place of the named ones."""
+    stand_ins = ", ".join(f"{name} AS (SELECT * FROM {other})" for name, other in tables.items())
+    return f"WITH {stand_ins} SELECT * FROM ({statement})"
+
+
 ORGS = "SELECT * FROM master_data WHERE kind = 'org'"
 NAMED_MASTER = "SELECT *, list_filter(local_names, lambda n: n.locale_id = 2052)[1].name AS name FROM master_data"
 ACTIVE_KEYWORDS = "SELECT * FROM master_data WHERE kind = 'keyword' AND doc_status = 'C' AND forbid_status = 'A'"

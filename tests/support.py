@@ -34,6 +34,12 @@ def add_file(folder, name, rows):
     pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(SCHEMAS[name])), dataset / f"{uuid.uuid4().hex}.parquet")
 
 
+def host_has(ledger, **rows):
+    """The ledger as a new job sees it once the host has made these the only rows of the named tables."""
+    tables = {name: table_rows(ledger.sources.data_dir, name) for name in SCHEMAS} | rows
+    return Ledger(ledger.spark, write_tables(f"{ledger.work_dir}-{uuid.uuid4().hex}", **tables), ledger.work_dir)
+
+
 def table_rows(folder, name):
     return pq.read_table(Path(folder) / f"{name}.parquet").to_pylist()
 

@@ -32,6 +32,16 @@ def test_a_second_push_without_new_events_sends_nothing(ledger_of):
         assert by_key(reopened(ledger)["delivery_log"], "doc_id", "success") == {1: False}
 
 
+def test_a_reset_needs_a_selection_and_lets_the_next_sweep_send_it(spark, ledger_of, tmp_path):
+    ledger = ledger_of(bank_txn=[deposit(number, sync_status=2) for number in (1, 2)], master_data=ORG_AND_KEYWORD)
+    with pytest.raises(SystemExit, match="--selection"):
+        main(["run", "bank-reset", *folders(ledger)])
+    spark.sql("SELECT 1L AS txn_id").write.parquet(str(tmp_path / "selection"))
+    main(["run", "bank-reset", "--selection", str(tmp_path / "selection"), *folders(ledger)])
+    main(["run", "bank-sweep", "--rehearse", *folders(ledger)])
+    assert by_key(reopened(ledger)["bank_txn"], "txn_id", "sync_status") == {1: 1, 2: 2}
+
+
 def test_a_job_that_sends_needs_a_gateway_or_a_rehearsal(ledger_of):
     with pytest.raises(SystemExit, match="gateway"):
         main(["run", "bill-sweep", *folders(ledger_of())])
@@ -56,7 +66,7 @@ def test_named_queries_can_be_listed_and_run(ledger_of, capsys):
 def test_all_jobs_can_follow_one_another_on_one_ledger(spark, data_root, tmp_path):
     ledger = Ledger(spark, data_root / "sf0.001", tmp_path)
     for job in JOBS:
-        if job != "import-workflows":
+        if job not in ("import-workflows", "bank-reset"):
             main(["run", job, "--rehearse", "--rows", "1", "--load", ledger.sources.data_dir, *folders(ledger)])
     ledger = reopened(ledger)
     assert all(not ledger[name].isEmpty() for name in ("receipt", "order_plan", "claim_release", "delivery_log"))
