@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.best_fit import pack_best_fit
 from ledgerflow.llm.frames import read_table, text_or_empty
 from ledgerflow.llm.language_id import identify_languages, train_language_model
 from ledgerflow.llm.line_dedup import drop_recurring_lines
@@ -70,12 +71,18 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "curve_key")
 
 
+def best_fit_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document, cut only if it exceeds the context, lies in as few sequences as best fit finds."""
+    vocabulary = tokenizer_path(PACKING_VOCABULARY)
+    return pack_best_fit(_texts(spark, data_dir), vocabulary, END_OF_DOCUMENT, CONTEXT_TOKENS).drop("ids")
+
+
 def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's shard, slot, size and checksum, and its shard once another one is added."""
-    return assign_shards(_texts(spark, data_dir), [1] * SHARDS, tie_break=["text"]).select(
-        "doc_id",
-        (F.octet_length(text_or_empty()).cast("bigint") + RECORD_HEADER_BYTES).alias("size"),
-        F.crc32(text_or_empty()).alias("text_crc32"),
+    size = F.octet_length(text_or_empty()).cast("bigint") + RECORD_HEADER_BYTES
+    records = _texts(spark, data_dir).select("doc_id", size.alias("size"), F.crc32(text_or_empty()).alias("text_crc32"))
+    return assign_shards(records, [1] * SHARDS, tie_break=["size", "text_crc32"]).select(
+        *records.columns,
         F.lit("key").alias("law"),
         "shard",
         "slot",
