@@ -4,17 +4,17 @@ Lines are parsed by a tree of fixed depth, as in Drain (He, Zhu, Zheng and Lyu,
 tokens, then by their leading tokens. Drain builds a leaf's templates line by line. Here they come from counts, so
 they do not depend on the order of the lines, and no leaf has to fit into one task:
 
-- A token with a digit is a variable field from the start, unless the line has little else.
+- A short token with a digit is a variable field from the start, unless the line has little else.
 - Any other token is constant if the leaf has it at that position about as often as most of the line's tokens.
 - A line with enough constant text has the template of its constants. Any other line matches only equal lines.
 
-Templates are compared by 64-bit hashes.
+In a script without spaces one token can be a whole paragraph, so lines and fields are measured both in tokens and
+by their size. Templates are compared by 64-bit hashes.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,14 +24,16 @@ from ledgerflow.llm.bloom import BloomFilter
 from ledgerflow.llm.frames import WORD, text_key, with_match
 from ledgerflow.operators import unused_name
 from ledgerflow.operators.joins import drop_matching, salted_lookup
-from ledgerflow.operators.ranking import top_per_group
 from ledgerflow.operators.sizing import spread
 from ledgerflow.sources.files import materialize
 
 FIELD = "<*>"
-TOKEN_WITH_DIGIT = r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*+"
-# A line with a greater share of tokens with digits is data, and its numbers are its content.
+# Enough for a SHA-256 digest in hex.
+MAX_FIELD_CHARS = 64
+TOKEN_WITH_DIGIT = rf"(?<![^ ])(?=[^ 0-9]*+[0-9])[^ ]{{1,{MAX_FIELD_CHARS}}}+(?![^ ])"
+# A line with a greater share of its tokens, or of its letters, in such fields is data, and they are its content.
 MAX_NUMERIC_SHARE = 0.6
+MAX_MASKED_LETTERS = 0.5
 
 
 @dataclass(frozen=True)
@@ -43,11 +45,13 @@ class TemplateTree:
     leading_tokens: int = 3
     """The levels of the tree below the token count. Lines that differ in a leading word never share a template."""
     similarity: float = 0.7
-    """The least share of a line's tokens without digits that are constant in its template."""
+    """The least share of a line's unmasked tokens, and of their characters, that is constant in its template."""
     min_constant_chars: int = 20
     """The least constant text of a template with learned fields. Prose shares a few short words by chance."""
     max_short_words: int = 50
     """A line of more words is long. Texts do not share such a passage by chance."""
+    max_short_bytes: int = 600
+    """A line of more UTF-8 bytes is long too, such as one of over 200 Chinese characters."""
     min_docs_long: int = 2
     """In how many different texts the template of a long line must occur. `min_docs` is always enough."""
 
@@ -56,35 +60,30 @@ class TemplateTree:
         return (texts >= self.min_docs) | (is_long & (texts >= self.min_docs_long))
 
 
-@dataclass(frozen=True)
-class NearCopies:
-    """When two texts that share a long line are one document, measured as `group_near_duplicates` does."""
-
-    shingle_words: int = 5
-    threshold: float = 0.8
-
-
 def drop_recurring_lines(
-    docs: DataFrame, tree: TemplateTree = TemplateTree(), keep_first: bool = True, near_copies: NearCopies | None = None
+    docs: DataFrame, tree: TemplateTree = TemplateTree(), keep_first: bool = True, groups: DataFrame | None = None
 ) -> DataFrame:
     """Remove the lines of recurring templates from `text`, and add `n_lines` and `n_dropped_lines`.
 
     Lines end at line feeds, and a line without a word always stays. Equal texts count as one document, so whole
     copies are left to document deduplication, and a line repeated within one text does not recur. With
-    `keep_first`, a template stays in its document of lowest `doc_id`, null last, so that no content leaves the
-    corpus altogether. A null text stays null and has no lines; a text that loses all lines becomes empty.
+    `keep_first`, a template stays in its document of lowest `doc_id`, null last, so that only the fields of its other
+    lines leave the corpus. A null text stays null and has no lines; a text that loses all lines becomes empty.
+    Texts and lines are parsed whole, however long.
 
-    A near copy that loses its shared passages leaves only its edited lines, which no longer look like a copy. With
-    `near_copies`, a text that nearly copies one of the first holders of a long line therefore loses all its lines.
-    So does a whole copy that would lose a line which its original keeps.
+    A copy that loses lines no longer looks like a copy. `groups` tells the copies: it has the `text_key` of each text,
+    its `first_id`, and the lowest id of its group as `component_id`. With it, a group either loses no line at all, or
+    all its texts but the first lose every line. So does a whole copy that would lose a line which its original keeps.
     """
     lines = _crowded_lines(spread(docs.select("doc_id", "text")), tree)
     parsed = salted_lookup(lines.drop("leaf", "masked"), _learned_templates(lines, tree), "shape")
     parsed = materialize(parsed.withColumn("template", F.coalesce("template", "shape")).drop("shape"))
-    copies = _near_copies(docs, parsed, tree, near_copies) if near_copies else parsed.select("text_key").limit(0)
-    recurring = _recurring_lines(drop_matching(parsed, copies, "text_key", unique=True), tree)
-    verdicts = recurring.unionByName(copies.withColumn("is_copy", F.lit(True)), allowMissingColumns=True)
-    return _without_lines(docs, verdicts, keep_first, empty_copies=near_copies is not None)
+    verdicts = _recurring_lines(parsed, tree)
+    if groups is not None:
+        copies = _copies_in_groups_of(verdicts, groups)
+        verdicts = _recurring_lines(drop_matching(parsed, copies, "text_key", unique=True), tree)
+        verdicts = verdicts.unionByName(copies, allowMissingColumns=True)
+    return _without_lines(docs, materialize(verdicts), keep_first, empty_copies=groups is not None)
 
 
 def _crowded_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
@@ -100,13 +99,17 @@ def _crowded_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     )
     spaces = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" ")))
     lines = lines.withColumn("leaf", F.xxhash64(spaces, _masked(F.substring_index("line", " ", tree.leading_tokens))))
-    lines = lines.withColumn("is_long", spaces + 1 > tree.max_short_words)
+    is_long = (spaces + 1 > tree.max_short_words) | (F.octet_length("line") > tree.max_short_bytes)
+    lines = lines.withColumn("is_long", is_long)
     leaves = lines.groupBy("leaf", "is_long").agg(F.count_distinct(F.xxhash64("text_key")).alias("texts"))
     crowded = BloomFilter.of(materialize(leaves.filter(tree.recurs(F.col("texts"), F.col("is_long"))).select("leaf")))
 
-    lines = crowded.possible_hits(lines, F.col("leaf")).withColumn("fields", F.split(_masked(F.col("line")), " "))
-    is_data = F.size(F.array_remove("fields", FIELD)) < (1 - MAX_NUMERIC_SHARE) * F.size("fields")
-    masked = F.when(is_data, F.col("line")).otherwise(F.array_join("fields", " "))
+    lines = crowded.possible_hits(lines, F.col("leaf")).withColumn("masked", _masked(F.col("line")))
+    tokens = F.split("masked", " ")
+    few_tokens_left = F.size(F.array_remove(tokens, FIELD)) < (1 - MAX_NUMERIC_SHARE) * F.size(tokens)
+    few_letters_left = _letters("masked") < (1 - MAX_MASKED_LETTERS) * _letters("line")
+    is_data = (F.col("masked") != F.col("line")) & (few_tokens_left | few_letters_left)
+    masked = F.when(is_data, F.col("line")).otherwise(F.col("masked"))
     once = lines.groupBy("text_key", "line_no", "leaf", "is_long", masked.alias("masked"))
     return materialize(once.agg(F.min("doc_id").alias("first_id")).withColumn("shape", F.xxhash64("masked")))
 
@@ -115,57 +118,33 @@ def _learned_templates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     """The `template` of each `shape`, or distinct masked line, that has enough constant tokens."""
     shapes = lines.groupBy("shape", "leaf", "masked").agg(F.count_distinct("text_key").alias("texts"))
     shapes = materialize(shapes).withColumn("tokens", F.split("masked", " "))
-    needed = F.ceil(F.size(F.array_remove("tokens", FIELD)) * tree.similarity).cast("int")
+    unmasked = F.array_remove("tokens", FIELD)
+    sizes = {"needed": F.size(unmasked), "needed_chars": F.length(F.array_join(unmasked, ""))}
     tokens = (
-        shapes.withColumn("needed", needed)
-        .select("shape", "leaf", "texts", "needed", F.posexplode("tokens").alias("position", "token"))
+        shapes.withColumns({name: F.ceil(size * tree.similarity).cast("int") for name, size in sizes.items()})
+        .select("shape", "leaf", "texts", *sizes, F.posexplode("tokens").alias("position", "token"))
         .filter(F.col("token") != FIELD)
         .withColumns({"slot": F.xxhash64("leaf", "position", "token"), "chars": F.length("token")})
     )
     common = tokens.groupBy("slot").agg(F.sum("texts").alias("support")).filter(F.col("support") >= tree.min_docs)
     ranked = (
-        salted_lookup(tokens.select("shape", "needed", "slot", "chars"), common, "slot", "inner")
-        .groupBy("shape", "needed")
+        salted_lookup(tokens.select("shape", *sizes, "slot", "chars"), common, "slot", "inner")
+        .groupBy("shape", *sizes)
         .agg(F.sort_array(F.collect_list(F.struct("support", "slot", "chars")), asc=False).alias("slots"))
     )
     usual = F.get("slots", F.col("needed") - 1)["support"]
-    constants = ranked.select("shape", F.filter("slots", lambda slot: 2 * slot["support"] > usual).alias("constants"))
-    enough = F.aggregate("constants.chars", F.lit(0), lambda total, chars: total + chars) >= tree.min_constant_chars
-    template = F.xxhash64(F.sort_array("constants.slot"))
-    return constants.filter(enough & (F.size("constants") > 0)).select("shape", template.alias("template"))
-
-
-def _near_copies(docs: DataFrame, parsed: DataFrame, tree: TemplateTree, rule: NearCopies) -> DataFrame:
-    """The `text_key` of each text that nearly copies an earlier holder of one of its long lines.
-
-    Fewer than `min_docs` holders are all compared with each other. Further ones meet the same first few, so the
-    work for a very common line is linear.
-    """
-    holders = materialize(parsed.filter("is_long").select("template", _precedence().alias("holder")).distinct())
-    first = top_per_group(holders, "template", ["holder"], max(tree.min_docs - 2, 1))
-    pairs = salted_lookup(holders, first.selectExpr("template", "holder AS earlier"), "template", "inner")
-    pairs = pairs.filter("earlier < holder").selectExpr("holder.text_key", "earlier.text_key AS original")
-    pairs = materialize(pairs.distinct())
-
-    paired = BloomFilter.of(pairs.select(F.explode(F.array("text_key", "original"))))
-    texts = paired.possible_hits(docs.select(text_key().alias("text_key"), "text"), F.col("text_key"))
-    sets = materialize(texts.distinct().select("text_key", _shingles(rule.shingle_words).alias("own")))
-    pairs = salted_lookup(pairs, sets.toDF("original", "other"), "original", "inner").join(sets, "text_key")
-    shared = F.size(F.array_intersect("own", "other"))
-    is_close = shared / (F.size("own") + F.size("other") - shared) >= rule.threshold
-    return materialize(pairs.filter(is_close).select("text_key").distinct())
-
-
-def _shingles(width: int) -> Column:
-    """The hashes of the text's distinct runs of `width` words, with A to Z in lower case."""
-    words = F.regexp_extract_all(F.translate("text", ascii_uppercase, ascii_lowercase), F.lit(WORD), 0)
+    constants = ranked.withColumn("constants", F.filter("slots", lambda slot: 2 * slot["support"] > usual))
+    constant_chars = F.aggregate("constants.chars", F.lit(0), lambda total, chars: total + chars)
+    enough = constant_chars >= F.greatest("needed_chars", F.lit(max(tree.min_constant_chars, 1)))
+    return constants.filter(enough).select("shape", F.xxhash64(F.sort_array("constants.slot")).alias("template"))
 
-    def runs(words: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - width + 1, F.lit(1)))
-        return F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, width)))
 
-    # As the argument of a function, the words are split once and not for every run.
-    return F.array_distinct(F.transform(F.array(words), runs)[0])
+def _copies_in_groups_of(losers: DataFrame, groups: DataFrame) -> DataFrame:
+    """The `text_key` of all texts but the first in each group that one of the `losers` is in."""
+    groups = materialize(groups.select("text_key", "first_id", "component_id"))
+    touched = groups.join(losers, "text_key", "left_semi").select("component_id").distinct()
+    later = groups.filter("NOT first_id <=> component_id")
+    return materialize(salted_lookup(later, touched, "component_id", "left_semi").select("text_key"))
 
 
 def _precedence() -> Column:
@@ -177,9 +156,9 @@ def _recurring_lines(parsed: DataFrame, tree: TemplateTree) -> DataFrame:
     """Per text, the numbers of its `recurring` lines, and of those among them whose template it is `first` to have."""
     holder = F.min(_precedence()).alias("holder")
     templates = parsed.groupBy("template", "is_long").agg(F.count_distinct("text_key").alias("texts"), holder)
-    recurring = templates.filter(tree.recurs(F.col("texts"), F.col("is_long"))).select("template", "holder")
+    recurring = templates.filter(tree.recurs(F.col("texts"), F.col("is_long"))).drop("texts")
     return (
-        salted_lookup(parsed, recurring, "template", "inner")
+        salted_lookup(parsed, recurring, ["template", "is_long"], "inner")
         .groupBy("text_key", "first_id")
         .agg(
             F.collect_list("line_no").alias("recurring"),
@@ -188,16 +167,21 @@ def _recurring_lines(parsed: DataFrame, tree: TemplateTree) -> DataFrame:
     )
 
 
-def _without_lines(docs: DataFrame, recurring: DataFrame, keep_first: bool, empty_copies: bool) -> DataFrame:
-    found, lines, dropped = (unused_name(name, docs) for name in ("found", "lines", "dropped"))
+def _without_lines(docs: DataFrame, verdicts: DataFrame, keep_first: bool, empty_copies: bool) -> DataFrame:
+    """A verdict without a list of lines drops them all. Only the texts that may have a verdict go to the join."""
+    found, lines, dropped, hit = (unused_name(name, docs) for name in ("found", "lines", "dropped", "hit"))
+    probed = BloomFilter.of(verdicts.select("text_key")).mark(docs, text_key(), hit)
+    judged = with_match(probed.filter(F.col(hit)), text_key(), verdicts, found)
+    marked = judged.union(probed.filter(~F.col(hit)).withColumn(found, F.lit(None))).drop(hit)
+
     match = F.col(found)
     is_first = F.lit(keep_first) & F.col("doc_id").eqNullSafe(match["first_id"])
     numbers = F.when(is_first, F.array_except(match["recurring"], match["first"])).otherwise(match["recurring"])
-    marked = with_match(docs, text_key(), recurring, found)
+    is_copy = match.isNotNull() & match["recurring"].isNull()
     would_differ = F.lit(empty_copies and keep_first) & ~is_first & (F.size(match["first"]) > 0)
     every = F.sequence(F.lit(0), F.size(lines) - 1)
     marked = marked.withColumn(lines, F.split("text", "\n"))
-    marked = marked.withColumn(dropped, F.when(match["is_copy"] | would_differ, every).otherwise(numbers))
+    marked = marked.withColumn(dropped, F.when(is_copy | would_differ, every).otherwise(numbers))
     staying = F.array_except(every, dropped)
     rest = F.array_join(F.transform(staying, lambda number: F.get(lines, number)), "\n")
     columns = {
@@ -216,3 +200,7 @@ def _single_spaced(line: Column) -> Column:
 
 def _masked(tokens: Column) -> Column:
     return F.regexp_replace(tokens, TOKEN_WITH_DIGIT, FIELD)
+
+
+def _letters(line: str) -> Column:
+    return F.length(F.regexp_replace(line, r"\P{L}+", ""))

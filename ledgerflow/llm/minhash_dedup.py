@@ -67,6 +67,19 @@ def group_near_duplicates(
     text is one shingle. Candidates are linked if the Jaccard similarity of their full sets is `threshold` or more.
     A text that is null or has no word links with nothing. Rows are linked by their texts only, whatever their ids.
     A null id never names a group that has another; in a group of null ids alone, all rows count as kept.
+    A very long text is hashed and compared whole, at eight bytes a shingle.
+    """
+    groups = group_texts(docs, shingle_words, threshold, banding).drop("first_id")
+    grouped = annotate(docs, text_key(), groups).withColumn("n_shingles", F.coalesce("n_shingles", F.lit(0)))
+    return with_kept(grouped, "doc_id")
+
+
+def group_texts(
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, banding: Banding = Banding()
+) -> DataFrame:
+    """The groups of `group_near_duplicates` without the texts.
+
+    Returns per distinct text that has a word: `text_key`, `first_id` (its lowest), `n_shingles` and `component_id`.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
@@ -83,9 +96,8 @@ def group_near_duplicates(
     if not more_links.isEmpty():
         components = connected_components(components.union(more_links))
 
-    groups = with_lowest_ids(texts.drop("halves"), components).select("text_key", "n_shingles", "component_id")
-    grouped = annotate(docs, text_key(), groups).withColumn("n_shingles", F.coalesce("n_shingles", F.lit(0)))
-    return with_kept(grouped, "doc_id")
+    groups = with_lowest_ids(texts.drop("halves"), components)
+    return groups.select("text_key", "first_id", "n_shingles", "component_id")
 
 
 def drop_near_duplicates(

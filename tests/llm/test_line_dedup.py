@@ -1,5 +1,7 @@
 """Dropping recurring lines, on made-up pages with planted templates."""
 
+import math
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -69,5 +71,69 @@ def test_a_line_of_over_fifty_words_recurs_from_two_different_texts_on(spark):
     assert by_key(result, "doc_id", "text") == expected | {100: twice, 101: twice}
 
 
+def chinese(seed, length):
+    return "".join(chr(code) for code in random.Random(seed).choices(range(0x4E00, 0x9FA5), k=length))
+
+
+def test_text_without_spaces_is_weighed_by_its_size(spark):
+    passage, label = chinese("shared", 600), "Summary of this article in Chinese:"
+    own = {number: f"摘要： {chinese(number, 150)}2024年{chinese(-number, 150)}" for number in range(1, 7)}
+    own |= {number: f"标题： {chinese(number, 10)}2024年{chinese(-number, 10)}" for number in range(11, 17)}
+    own |= {number: f"{label} {chinese(number, 100)}" for number in range(21, 27)}
+    own |= {number: chinese(number, 50) for number in range(31, 34)}
+    rows = [doc(number, f"{text}\n{passage}" if number > 30 else text) for number, text in own.items()]
+    assert by_key(drop_recurring_lines(documents(spark, rows)), "doc_id", "text") == own | {31: f"{own[31]}\n{passage}"}
+
+
+def brute_force(texts):
+    """Distinct texts of short lines without their recurring templates, by parsing one line after the other."""
+
+    def masked(tokens):
+        return [None if re.search("[0-9]", token) else token for token in tokens]
+
+    def letters(tokens):
+        return sum(map(str.isalpha, "".join(filter(None, tokens))))
+
+    def slots(line):
+        tokens = line.split()
+        leaf, left = (len(tokens), *masked(tokens[:3])), masked(tokens)
+        is_data = sum(map(bool, left)) < 0.4 * len(tokens) or letters(left) < letters(tokens) / 2
+        return [(leaf, place, token) for place, token in enumerate(tokens if is_data else left) if token]
+
+    def template(line):
+        own = slots(line)
+        common = sorted((slot for slot in own if support[slot] >= 5), key=support.get, reverse=True)
+        needed = math.ceil(0.7 * len(own))
+        constant = [slot for slot in common if len(common) >= needed and 2 * support[slot] > support[common[needed - 1]]]
+        chars, all_chars = (sum(len(token) for *_, token in part) for part in (constant, own))
+        return frozenset(constant) if chars >= max(20, 0.7 * all_chars) else tuple(own)
+
+    shapes = (shape for lines in texts.values() for shape in {tuple(slots(line)) for line in lines})
+    support, holders = Counter(slot for shape in shapes for slot in shape), defaultdict(set)
+    for doc_id, lines in texts.items():
+        for line in lines:
+            holders[template(line)].add(doc_id)
+    staying = {key: ids if len(ids) < 5 else {min(ids)} for key, ids in holders.items()}
+    return {n: "\n".join(line for line in lines if n in staying[template(line)]) for n, lines in texts.items()}
+
+
+def test_templates_with_fields_of_every_kind_are_those_of_a_plain_parser(spark):
+    dice = random.Random(6)
+    patterns = [prose(f"pattern {number}", 4 + number % 9).split() for number in range(40)]
+
+    def varied(token, rate):
+        fields = [prose(dice.random(), 1), str(dice.randrange(99)), f"{prose(dice.random(), 1)}7", "usual"]
+        return dice.choice(fields) if dice.random() < rate else token
+
+    def line():
+        rate = dice.choice([0, 0.1, 0.3, 0.7])
+        return " ".join(varied(token, rate) for token in patterns[int(40 * dice.random() ** 2)])
+
+    texts = {number: [prose(number, 5), *(line() for _ in range(8))] for number in range(120)}
+    rows, expected = [doc(number, "\n".join(lines)) for number, lines in texts.items()], brute_force(texts)
+    assert 200 < sum(text.count("\n") for text in expected.values()) < 800
+    assert by_key(drop_recurring_lines(documents(spark, rows)), "doc_id", "text") == expected
+
+
 def test_an_empty_table_stays_empty(spark):
     assert drop_recurring_lines(documents(spark, [])).collect() == []

@@ -93,3 +93,7 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     rows = [doc(2, text, "en")] * 2 + [doc(3, edited(text, 1, 0)), doc(4, None), doc(5, ""), doc(None, "x")]
     kept = drop_near_duplicates(with_clashing_columns(documents(spark, rows), "kept", "others"))
     assert_same_rows(kept, [row | dict.fromkeys(["kept", "others", "a.b"], "mine") for row in [rows[0], *rows[3:]]])
+
+
+def test_an_empty_table_has_no_groups(spark):
+    assert group_near_duplicates(documents(spark, [])).select(*RESULT).collect() == []

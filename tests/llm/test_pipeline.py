@@ -32,6 +32,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, data_root):
     assert sum("Subscribe" in row["text"] for row in results["line_dedup"]) == 1
     assert all(row["n_chars"] == len(row["text"]) for name in ("line_dedup", "mixing") for row in results[name])
     assert set(ids["near_dedup"]) == {row["doc_id"] for row in brute_force(results["line_dedup"], 5) if row["kept"]}
+    assert set(ids["near_dedup"]) <= {row["doc_id"] for row in brute_force(results["quality"], 5) if row["kept"]}
     assert not {900, 901} & set(ids["near_dedup"])
     assert set(ids["mixing"]) < set(ids["near_dedup"]) and max(ids["mixing"].values()) > 1
     encode = library_ids(PACKING_VOCABULARY)
@@ -55,6 +56,28 @@ def test_near_copies_end_as_one_document_and_a_shared_passage_stays_once(spark):
     assert by_key(docs, "doc_id", "text") == {1: f"{a}\n{b}\n{c}", 3: f"{d}\n{e}", 5: f"{f}\n{g}"}
 
 
+def test_each_group_in_the_unstripped_texts_ends_as_one_document_and_odd_rows_pass_all_later_stages(spark):
+    shared, lines, plain = prose("shared", 300), [prose(number, 30) for number in range(12)], prose("plain", 45)
+    texts = [f"{shared}\n{prose(f'own {number}', 400 if number < 3 else 20)}" for number in range(5)]
+    texts += ["\n".join(line + " added" * (place == n) for place, line in enumerate(lines)) for n in range(8)]
+    texts += [plain, f"Reposted: {plain}"]
+    rows = [doc(number, text) for number, text in enumerate(texts)]
+    odd = [row for row in odd_documents() if len(words_of(row["text"])) != 30]
+    docs, results = documents(spark, rows + odd), {}
+    for name, stage in corpus_pipeline.STAGES[1:]:
+        docs = materialize(stage(spark, docs, ""))
+        results[name] = as_dicts(docs)
+
+    assert {13, 14} <= {row["doc_id"] for row in results["line_dedup"]}, "copies that lose no line are left whole"
+    kept = by_key(results["near_dedup"], "doc_id", "text")
+    assert set(kept) == {row["doc_id"] for row in brute_force(rows + odd, 5) if row["kept"]}
+    assert set(kept) & set(range(15)) == {0, 1, 2, 3, 5, 13} and kept[5] == texts[5]
+    assert all(kept[row["doc_id"]] == row["text"] for row in odd)
+    assert set(by_key(results["mixing"], "doc_id", "text")) == {doc_id for doc_id in kept if words_of(kept[doc_id])}
+    wordless = corpus_pipeline.pack_into_sequences(spark, documents(spark, [doc(1, None), doc(None, "")]), "")
+    assert by_key(wordless, "doc_id", "length") == {1: 1, None: 1}
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, data_root, tmp_path):
     for name in ("documents", "labels"):
         read_table(spark, str(data_root / "sf0.001"), name).limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
