@@ -1,8 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 Every stage takes a session, the documents that the stage before it kept, and the corpus folder. All but the last
-return the columns of `documents`, with `n_chars` brought up to date where they change a text. The operators that
-they call say what becomes of nulls, repeated rows and the like.
+return the columns of `documents`, with `n_chars` brought up to date where they change a text. Further columns are
+left out, an empty table stays empty, and a very long text is worked on whole. The operators that the stages call say
+what becomes of null ids, ties and repeated rows.
 """
 
 from __future__ import annotations
@@ -11,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.frames import WORD, read_table
-from ledgerflow.llm.line_dedup import NearCopies, drop_recurring_lines
-from ledgerflow.llm.minhash_dedup import drop_near_duplicates
+from ledgerflow.llm.line_dedup import drop_recurring_lines
+from ledgerflow.llm.minhash_dedup import drop_near_duplicates, group_texts
 from ledgerflow.llm.mixing import mix_sources
 from ledgerflow.llm.packing import pack_documents
 from ledgerflow.llm.quality import judge_quality, train_quality_model
@@ -32,24 +33,34 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def strip_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines of recurring templates. A document goes only if that leaves it without a word.
 
-    A whole or near copy loses all its lines rather than a passage, as the next stage would not recognise the rest.
+    Near copies are told on the texts as they come. A group of them that would lose a line goes on as its first
+    document alone, as the next stage would not recognise the rest. Null and empty texts pass unchanged.
     """
-    stripped = drop_recurring_lines(docs.select(DOCUMENT_COLUMNS), near_copies=NearCopies())
+    stripped = drop_recurring_lines(docs.select(DOCUMENT_COLUMNS), groups=group_texts(docs))
     return _as_documents(stripped.filter((F.col("n_dropped_lines") == 0) | F.col("text").rlike(WORD)))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document of lowest id in each group of near duplicates by five-word shingles."""
+    """Keep the document of lowest id in each group of near duplicates by five-word shingles.
+
+    Null and empty texts are copies of nothing, and stay.
+    """
     return drop_near_duplicates(docs.select(DOCUMENT_COLUMNS))
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give a document one row, under its own id, for each epoch that uses it, with the words that the epoch takes."""
+    """Give a document one row, under its own id, for each unbroken run of its words that an epoch takes.
+
+    Null and empty texts have no word to take, and go. Null is a source of its own.
+    """
     return _as_documents(mix_sources(docs.select(DOCUMENT_COLUMNS), cyclic_weights).documents())
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every row's ids into the pieces of the training sequences, and add a checksum to each piece."""
+    """Cut every row's ids into the pieces of the training sequences, and add a checksum to each piece.
+
+    A null or empty text is the end-of-document id alone.
+    """
     pieces = pack_documents(docs, tokenizer_path(PACKING_VOCABULARY), END_OF_DOCUMENT)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
