@@ -5,7 +5,8 @@
    sources still owe, so the shards vary while the totals come out right.
 3. A source's n-th slot gets the n-th block of a keyed permutation of its blocks, a new one in every epoch. So no
    block is repeated before all are used, and any task can work out any slot without a stored shuffle.
-4. Slots are joined to blocks by source and index, which spreads even a dominant source over all tasks.
+4. Slots are joined to blocks by source and index, which spreads even a dominant source over all tasks. A source's
+   last slot takes only as many words of its block as the source still owes.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ MAX_SOURCES = 100_000
 # The shards of one round share out a fixed part of every quota, so rounds are drawn independently.
 SHARDS_PER_ROUND = 16
 FEISTEL_ROUNDS = 6
-SLOT_COLUMNS = ["shard", "slot", "source_no", "epoch", "block"]
+SLOT_COLUMNS = ["shard", "slot", "source_no", "epoch", "block", "words"]
 
 Weights = Mapping[str | None, float] | Callable[[list[str | None]], Sequence[float]]
 
@@ -64,13 +65,16 @@ class Mix:
         return rows.select("others.doc_id", "size", "source_size", "target", "taken", "source")
 
     def documents(self) -> DataFrame:
-        """The input's columns, with a row for each epoch that uses a document, whose `text` is the words it uses."""
-        used = self._with_parts("row_no", "epoch").withColumn("text", F.array_join("parts", ""))
+        """The input's columns, with a row for each unbroken run of words that an epoch takes of a document's `text`."""
+        starts, ends = F.col("uses.start"), F.col("uses.end")
+        runs = _cut_words("text", F.array_except(starts, ends), F.array_except(ends, starts))
+        used = self._with_uses("row_no", "epoch").withColumn("runs", runs).withColumn("text", F.explode("runs"))
         return used.select(*(name if name == "text" else F.col("others")[name].alias(name) for name in self.columns))
 
     def blocks(self) -> DataFrame:
         """Per filled slot: `shard`, `slot`, `source`, `n_words`, `doc_ids` and `text`, each document on a new line."""
-        parts = self._with_parts("row_no").select("others.doc_id", "source", F.inline(F.arrays_zip("uses", "parts")))
+        parts = self._with_uses("row_no").withColumn("parts", _cut_words("text", F.col("uses.start"), F.col("uses.end")))
+        parts = parts.select("others.doc_id", "source", F.inline(F.arrays_zip("uses", "parts")))
         blocks = parts.groupBy("uses.shard", "uses.slot", "source").agg(
             F.sum("uses.length").alias("n_words"),
             F.sort_array(F.collect_list(F.struct("uses.offset", "doc_id", "parts"))).alias("pieces"),
@@ -78,20 +82,21 @@ class Mix:
         texts = {"doc_ids": F.col("pieces.doc_id"), "text": F.array_join("pieces.parts", "\n")}
         return blocks.withColumns(texts).drop("pieces")
 
-    def _with_parts(self, *keys: str) -> DataFrame:
+    def _with_uses(self, *keys: str) -> DataFrame:
         """Spans travel to their text, so that a long text is not repeated for each of its blocks."""
-        uses = F.sort_array(F.collect_list(F.struct("start", "length", "shard", "slot", "offset")))
-        used = self.rows.join(self.pieces.groupBy(*keys).agg(uses.alias("uses")).hint("shuffle_hash"), "row_no")
-        return used.withColumn("parts", _cut_words("text", "uses.start", "uses.length"))
+        use = F.struct("start", F.expr("start + length").alias("end"), "length", "shard", "slot", "offset")
+        uses = self.pieces.groupBy(*keys).agg(F.sort_array(F.collect_list(use)).alias("uses"))
+        return self.rows.join(uses.hint("shuffle_hash"), "row_no")
 
 
 def mix_sources(docs: DataFrame, weights: Weights, settings: MixSettings = MixSettings()) -> Mix:
-    """Draw a mix in which each `source` has its share of the words, to within half a block.
+    """Draw a mix in which each `source` has its share of the words, rounded to a whole word.
 
     `weights` maps sources to weights, where a missing one is 0, or is a function that weighs the list of all
     sources, ordered by code point. Null is a source of its own and comes last. More than `MAX_SOURCES` sources are
     refused. A text that is null or has no word has the size 0 and is never taken. Every row is a document, even
-    if it repeats another or has no id. The same rows and settings always give the same mix.
+    if it repeats another or has no id. A very long one spans many blocks, which are drawn one by one. The same rows
+    and settings always give the same mix.
     """
     size = F.regexp_count(text_or_empty(), F.lit(WORD)).cast("bigint")
     rows = spread(docs).select(
@@ -108,7 +113,8 @@ def mix_sources(docs: DataFrame, weights: Weights, settings: MixSettings = MixSe
     slots = _draw_slots(rows, plan["source_size"].to_numpy(), plan["target"].to_numpy(), settings)
     # The planner would size the slots by the few rounds that they are drawn from, and broadcast them.
     pieces = slots.hint("merge").join(_pack_blocks(rows, sources, settings.block_words), ["source_no", "block"])
-    return Mix(rows.drop("rank"), sources, pieces.drop("source_no", "block"), docs.columns)
+    pieces = pieces.withColumn("length", F.least("length", F.col("words") - F.col("offset"))).filter("length > 0")
+    return Mix(rows.drop("rank"), sources, pieces.drop("source_no", "block", "words"), docs.columns)
 
 
 def capped_targets(budget: float, weights: np.ndarray, caps: np.ndarray) -> np.ndarray:
@@ -171,12 +177,11 @@ def _pack_blocks(rows: DataFrame, sources: DataFrame, block_words: int) -> DataF
 
 
 def _draw_slots(rows: DataFrame, sizes: np.ndarray, targets: np.ndarray, settings: MixSettings) -> DataFrame:
-    epochs, rest = np.divmod(targets, np.maximum(sizes, 1))
+    owed = np.rint(targets).astype(np.int64)
+    epochs, rest = np.divmod(owed, np.maximum(sizes, 1))
+    # A short block is always its epoch's last, so the slots before it in that epoch are all full.
     full, blocks = sizes // settings.block_words, -(-sizes // settings.block_words)
-    # An epoch that stops early ends at the nearest block boundary. A short block is always its epoch's last.
-    below = np.minimum(rest // settings.block_words, full)
-    above = np.minimum((below + 1) * settings.block_words, sizes)
-    quotas = (epochs * blocks + below + (above - rest < rest - below * settings.block_words)).astype(np.int64)
+    quotas = epochs * blocks - (-rest // settings.block_words)
     rounds = math.ceil(quotas.sum() / (SHARDS_PER_ROUND * settings.shard_blocks))
     shards = math.ceil(quotas.sum() / max(rounds, 1) / settings.shard_blocks)
 
@@ -188,11 +193,13 @@ def _draw_slots(rows: DataFrame, sizes: np.ndarray, targets: np.ndarray, setting
                 counts = _draw_counts(random, end - drawn, (end - drawn).sum() // (shards - shard))
                 source = owners(bounds_of(counts)).astype(np.int64)
                 epoch, block = np.divmod(drawn[source] + places(bounds_of(counts)), blocks[source])
+                words = owed[source] - epoch * sizes[source] - block * settings.block_words
+                words = np.minimum(words, settings.block_words)
                 keys = scramble(scramble(((source << 32) + epoch + 1).astype(np.uint64)) + settings.seed)
                 whole = block < full[source]
                 block[whole] = permute(block[whole], full[source][whole], keys[whole])
                 columns = [np.full(len(source), number * shards + shard), random.permutation(len(source))]
-                yield pa.record_batch([*columns, source, epoch, block], SLOT_COLUMNS)
+                yield pa.record_batch([*columns, source, epoch, block, words], SLOT_COLUMNS)
                 drawn = drawn + counts
 
     return rows.sparkSession.range(rounds).mapInArrow(draw, ", ".join(f"{name} bigint" for name in SLOT_COLUMNS))
@@ -207,19 +214,20 @@ def _draw_counts(random: np.random.Generator, owed: np.ndarray, slots: int) -> n
     return counts
 
 
-def _cut_words(text: str, starts: str, lengths: str) -> Column:
+def _cut_words(text: str, starts: Column, ends: Column) -> Column:
     """The given runs of words, each with the white space after it, so that adjacent runs add up to the text."""
     is_space = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 
-    def cut(data: bytes, starts: list[int], lengths: list[int]) -> list[bytes]:
+    def cut(data: bytes, starts: list[int], ends: list[int]) -> list[bytes]:
         spaces = is_space[np.frombuffer(b" " + data, np.uint8)]
         edges = np.append(np.flatnonzero(spaces[:-1] & ~spaces[1:]), len(data))
         edges[0] = 0
-        return [data[edges[start] : edges[start + length]] for start, length in zip(starts, lengths)]
+        return [data[edges[start] : edges[end]] for start, end in zip(starts, ends)]
 
-    def cut_all(texts: pa.Array, starts: pa.Array, lengths: pa.Array) -> pa.Array:
+    def cut_all(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
         encoded = (text.as_py() for text in texts.cast(pa.large_binary()))
-        parts = map(cut, encoded, starts.to_pylist(), lengths.to_pylist())
+        parts = map(cut, encoded, starts.to_pylist(), ends.to_pylist())
         return pa.array(parts, pa.list_(pa.string()), size=len(texts))
 
-    return F.arrow_udf(cut_all, "array<string>")(text, starts, lengths)
+    # Otherwise the filter that Spark puts before exploding the runs would cut every text a second time.
+    return F.arrow_udf(cut_all, "array<string>").asNondeterministic()(text, starts, ends)

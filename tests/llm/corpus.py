@@ -5,6 +5,7 @@ import re
 from pathlib import Path
 
 import duckdb
+import xxhash
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 SYLLABLES = "ba be bi bo ka ke ki ko la le li lo ma me mi mo ra re ri ro sa se si so ta te ti to".split()
@@ -35,6 +36,14 @@ def words_of(text):
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
+def spark_hash(*values):
+    """Spark's xxhash64 of bytes and NumPy integers: each is hashed with the hash so far as its seed."""
+    state = 42
+    for value in values:
+        state = xxhash.xxh64_intdigest(value if isinstance(value, bytes) else value.tobytes(), state)
+    return state - (state >> 63 << 64)
+
+
 def doc(doc_id, text, lang=None, source=None):
     n_chars = None if text is None else len(text)
     return {"doc_id": doc_id, "text": text, "lang": lang, "source": source, "n_chars": n_chars}

@@ -8,7 +8,7 @@ import pytest
 from ledgerflow.llm import queries, sql
 from ledgerflow.llm.mixing import MixSettings, capped_targets, mix_sources, permute
 from tests.llm import corpus
-from tests.llm.corpus import doc, documents, odd_documents, words_of
+from tests.llm.corpus import doc, documents, odd_documents, spark_hash, words_of
 from tests.support import as_dicts, assert_same_rows, plan_of, session_conf
 
 
@@ -16,12 +16,12 @@ def numbered_words(doc_id, count):
     return "".join(f"{doc_id}-{number}" + " \n\t"[number % 3] for number in range(count))
 
 
-def assert_near_targets(usage, block_words):
+def assert_near_targets(usage):
     taken = Counter()
     for row in usage:
         assert 0 <= row["taken"] <= 3 * row["size"]
         taken[row["source"], row["target"]] += row["taken"]
-    assert all(abs(words - target) <= block_words / 2 for (_, target), words in taken.items())
+    assert all(abs(words - target) <= 0.5 for (_, target), words in taken.items())
 
 
 def test_the_excess_over_a_cap_is_shared_again_until_none_is_above():
@@ -46,7 +46,7 @@ def test_the_query_meets_its_targets(spark, sample_dir):
     targets = [target for _, target in sorted({(row["source"], row["target"]) for row in usage})]
     assert [target / targets[0] for target in targets] == pytest.approx([1 + n % 3 for n in range(len(targets))])
     assert sum(targets) == pytest.approx(sum(row["size"] for row in usage))
-    assert_near_targets(usage, 256)
+    assert_near_targets(usage)
 
 
 def test_blocks_documents_and_usage_hold_the_same_words_however_the_input_is_laid_out(spark):
@@ -55,7 +55,7 @@ def test_blocks_documents_and_usage_hold_the_same_words_however_the_input_is_lai
     weights, settings = {"hot": 1, "small": 9, None: 1, "other": 1}, MixSettings(block_words=10, shard_blocks=20)
     mix = mix_sources(documents(spark, rows), weights, settings)
     usage, blocks = as_dicts(mix.usage()), as_dicts(mix.blocks())
-    assert_near_targets(usage, 10)
+    assert_near_targets(usage)
     assert all(row["taken"] == 3 * row["size"] for row in usage if row["source"] == "small")
     assert not any(row["taken"] for row in usage if row["source"] == "unwanted")
 
@@ -74,6 +74,34 @@ def test_blocks_documents_and_usage_hold_the_same_words_however_the_input_is_lai
         assert_same_rows(mix_sources(documents(spark, rows[::-1], partitions=1), weights, settings).usage(), usage)
 
 
+def test_sources_smaller_than_a_block_get_their_share(spark):
+    rows = [doc(number, numbered_words(number, 200), source=f"s{number}") for number in range(6)]
+    usage = mix_sources(documents(spark, rows), queries.cyclic_weights).usage()
+    assert [row.taken for row in usage.orderBy("doc_id").collect()] == [100, 200, 300] * 2
+
+
+def test_blocks_are_those_of_a_plain_layout_and_documents_come_in_unbroken_runs(spark):
+    rows = [doc(number, numbered_words(number, 5 + 7 * number), source="ab"[number % 2]) for number in range(20)]
+    mix = mix_sources(documents(spark, rows), {"a": 1, "b": 3}, MixSettings(block_words=10))
+    drawn = as_dicts(mix.blocks())
+    for source, share in (("a", 1 / 4), ("b", 3 / 4)):
+        own = [row for row in rows if row["source"] == source]
+        own.sort(key=lambda row: spark_hash(np.int64(row["doc_id"]), row["text"].encode(), np.int32(0)))
+        words = [word for row in own for word in words_of(row["text"])]
+        layout = {words[start]: words[start : start + 10] for start in range(0, len(words), 10)}
+        blocks = [words_of(block["text"]) for block in drawn if block["source"] == source]
+        assert all(block == layout[block[0]][: len(block)] for block in blocks)
+        assert sum(block != layout[block[0]] for block in blocks) == 1
+        owed, uses = round(share * sum(5 + 7 * number for number in range(20))), Counter(block[0] for block in blocks)
+        assert sum(map(len, blocks)) == owed
+        assert {uses[first] for first in layout} == {owed // len(words), owed // len(words) + 1}
+
+    runs = [(row["doc_id"], words_of(row["text"])) for row in as_dicts(mix.documents())]
+    assert all(f" {' '.join(words)} " in f" {' '.join(words_of(rows[n]['text']))} " for n, words in runs)
+    taken_once = [(n, [int(word.split("-")[1]) for word in words]) for n, words in runs if n % 2 == 0]
+    assert {(n, places[0]) for n, places in taken_once}.isdisjoint((n, places[-1] + 1) for n, places in taken_once)
+
+
 def test_one_full_epoch_gives_back_every_odd_row_that_has_a_word(spark):
     docs = corpus.with_clashing_columns(documents(spark, odd_documents()), "size", "rank", "row_no", "others", "parts")
     expected = [row for row in as_dicts(docs) if words_of(row["text"])]
