@@ -76,10 +76,10 @@ def train_language_model(
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add `lang_pred`, its `score` and the `spans` of each whole `text`. No other column is looked at.
 
-    The prediction is the language with the greatest expected share of the words that have a letter, and the score
-    is that share; a tie goes to the first language by code point. A span is a run of words with the same most
-    probable language: its `start` and `length` in words, and its `lang`. A text that is null or has no letter
-    is `und`, with the score 0 and no spans.
+    The prediction is the language with the greatest expected share of the letters, so that a script without spaces
+    counts in full, and the score is that share; a tie goes to the first language by code point. A span is a run of
+    words with the same most probable language: its `start` and `length` in words, and its `lang`. A text that is
+    null or has no letter is `und`, with the score 0 and no spans. A very long text is one chain like any other.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
     chunk_bytes = CHUNK_CELLS // max(len(model.languages), 4)
@@ -91,9 +91,9 @@ def _label(model: LanguageModel, texts: pa.Array) -> pa.StructArray:
     words = _letter_words(texts)
     scores = _scores(_features(words.distinct, model.lexicon_words, model.lexicon_features), model.weights)
     marginals = forward_backward(scores[words.codes], model.transitions, words.bounds).marginals
-    has_letter = (pc.binary_length(words.distinct).to_numpy() > 0)[words.codes]
-    voters = sums(has_letter, words.bounds)
-    shares = sums(marginals * has_letter[:, None], words.bounds) / np.maximum(voters, 1)[:, None]
+    letters = pc.utf8_length(words.distinct).to_numpy()[words.codes]
+    voters = sums(letters, words.bounds)
+    shares = sums(marginals * letters[:, None], words.bounds) / np.maximum(voters, 1)[:, None]
     names = pa.array([*model.languages, UNDETERMINED])
 
     text, label = owners(words.bounds), marginals.argmax(axis=1)

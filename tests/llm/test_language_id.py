@@ -5,11 +5,12 @@ from itertools import pairwise, product
 
 import numpy as np
 import pytest
+import xxhash
 
 from ledgerflow.llm import queries
 from ledgerflow.llm.chains import forward_backward
 from ledgerflow.llm.frames import read_table
-from ledgerflow.llm.language_id import identify_languages, train_language_model
+from ledgerflow.llm.language_id import FEATURE_BITS, LanguageModel, identify_languages, train_language_model
 from tests.llm.corpus import assert_untouched, doc, documents, odd_documents, with_clashing_columns, words_of
 from tests.support import as_dicts, by_key, table_rows
 
@@ -51,6 +52,22 @@ def test_words_of_code_switched_texts_get_their_own_language(spark, sample_dir,
     assert np.mean(np.array(labels) == [lang for words, lang in runs for _ in words]) >= 0.93
 
 
+def test_predictions_weigh_the_letters_over_all_paths_and_a_tie_goes_to_the_first_language(spark):
+    scores = {"der": (2.0, 0.0), "the": (0.0, 2.0), "in": (0.3, 0.4), "文" * 40: (3.0, 0.0)}
+    keys = np.array([xxhash.xxh3_64_intdigest(word.encode()) for word in scores], np.uint64)
+    weights = np.hstack([np.zeros((2, 1 << FEATURE_BITS)), np.array(list(scores.values())).T])
+    lexical = LanguageModel(["aa", "bb"], np.sort(keys), (1 << FEATURE_BITS) + np.argsort(keys), weights, np.eye(2))
+    texts = ["der in the in der", "the 12 the in der", "the the the the " + "文" * 40, "unknown"]
+    found = by_key(identify_languages(documents(spark, [doc(1, text) for text in texts]), lexical), "text", "lang_pred", "score")
+    for text, language in zip(texts, ["aa", "bb", "aa", "aa"]):
+        words, votes = text.split(), np.zeros(2)
+        for path in product(range(2), repeat=len(words)):
+            fit = sum(scores.get(word, (0, 0))[label] for word, label in zip(words, path))
+            chance = np.exp(fit + sum(before == after for before, after in pairwise(path)))
+            np.add.at(votes, list(path), [chance * len(word) * word.isalpha() for word in words])
+        assert found[text] == (language, pytest.approx(votes.max() / votes.sum()))
+
+
 def test_odd_rows_are_undetermined_exactly_if_they_have_no_letter(spark, model):
     docs = with_clashing_columns(documents(spark, odd_documents(), partitions=8), "score", "fields")
     rows = as_dicts(identify_languages(docs, model))
