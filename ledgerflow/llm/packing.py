@@ -35,7 +35,8 @@ def pack_documents(
 
     A document is the ids that the vocabulary file `tokenizer` gives its `text`, then `end_id`; with a null or
     empty text it is `end_id` alone. Every row is a document, even if it repeats another or its `doc_id` is null.
-    Other columns are ignored. Ties on the curve go by `doc_id`, then by the text's hash, so reruns agree.
+    Other columns are ignored. Ties on the curve go by `doc_id`, then by the text's hash, so reruns agree. A very long
+    text is encoded whole and runs through as many sequences as it fills.
 
     Returns per piece: `doc_id`, `curve_key`, `start` (ids of the document before it), `length`, `doc_tokens`,
     `sequence_id`, `offset` (in the sequence) and `ids`, as little-endian unsigned 32-bit integers.

@@ -93,7 +93,7 @@ def judge_quality(docs: DataFrame, model: QualityModel, limits: Thresholds = Thr
     that equal an earlier line) and `n_repeat_words` (words in a run of eight that the text has more than once).
     `base_failed` marks too few words or too many repeated ones. A document is kept if it passes the base rules and
     `p_good` is at least the threshold; its tier is then `high` or `medium`, and otherwise `rejected`.
-    A null text is judged as an empty one, which has too few words.
+    A null text is judged as an empty one, which has too few words. A very long text is measured and scored whole.
     """
     weights, bias = docs.sparkSession.sparkContext.broadcast(model.weights), model.bias
 

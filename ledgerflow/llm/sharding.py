@@ -34,7 +34,8 @@ def assign_shards(
     """Add each row's `shard` and its `slot` there, gapless from 0 in a pseudorandom order of the keys.
 
     Null is a key like any other. Rows with equal keys share a shard and get slots of their own, in the order of a
-    hash of the columns `tie_break`. A large shard, or a hot key, is numbered by many tasks.
+    hash of the columns `tie_break`. A large shard, or a hot key, is numbered by many tasks. Texts, whether null,
+    empty or very long, are only carried along, so leave them out if only the places are wanted.
     """
     sharded = rows.withColumn("shard", shard_of(key, weights))
     return with_ranks(sharded, "slot", [F.xxhash64(key), F.xxhash64(key, *tie_break)], within=["shard"])

@@ -31,6 +31,7 @@ def with_token_counts(
 
     Begin and end tokens are not counted, and a null or empty text has 0. The first tier holds at most
     `table_entries` pre-tokens, chosen from about `sample_docs` documents; both change the speed only.
+    A very long text is counted whole, in a chunk of its own.
     """
     docs = spread(docs)
     encoder = SharedEncoder(docs.sparkSession, tokenizer)

@@ -53,7 +53,8 @@ def judge_urls(
 
     The longest fitting rule decides, and of equally long ones the first. Without one, the page is blocked if its
     canonical URL is that of a `url` in `blocked`, and allowed otherwise. A URL that is null or has no "://" has
-    an empty host and path and is allowed; in the list it is ignored, and so are repeats.
+    an empty host and path and is allowed; in the list it is ignored, and so are repeats. A very long URL is
+    compared whole.
     """
     listed = blocked.select(canonical_url(F.col("url")).alias("canonical")).dropna().distinct()
     listed = materialize(listed)

@@ -37,7 +37,7 @@ def group_similar_vectors(vectors: DataFrame, threshold: float = 0.9, tile_rows:
     Two rows are linked if their `embedding`s have the same length and a cosine of `threshold` or more, in double
     precision; `n_links` counts the other rows linked to a row, repeated ones too. An embedding that is null,
     empty or zero, or has a null or non-finite component, links with nothing. A null id never names a group that
-    has another; in a group of null ids alone, all rows count as kept.
+    has another; in a group of null ids alone, all rows count as kept. A very long embedding is compared whole.
 
     A task compares about `tile_rows` hosts with four times as many guests at once. The result does not depend on it.
     """

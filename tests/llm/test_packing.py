@@ -13,7 +13,7 @@ from ledgerflow.llm.packing import assemble_sequences, hilbert_keys, pack_docume
 from ledgerflow.llm.vocabulary import tokenizer_path
 from tests.llm.corpus import doc, documents, odd_documents, prose, with_clashing_columns
 from tests.llm.test_token_counts import library_ids
-from tests.support import as_dicts, session_conf, table_rows
+from tests.support import as_dicts, assert_same_rows, session_conf, table_rows
 
 VOCABULARY = queries.PACKING_VOCABULARY
 
@@ -63,6 +63,14 @@ def test_documents_on_one_topic_are_neighbours(spark):
     assert sum(a["doc_id"] % 4 != b["doc_id"] % 4 for a, b in pairwise(order)) < 20
 
 
+def test_documents_that_tie_on_the_curve_fall_alike_however_the_rows_are_laid_out(spark):
+    rows = [doc(number % 5, "a " * number + "b " + "a " * (20 - number)) for number in range(20)]
+    layouts = (documents(spark, rows), documents(spark, rows[::-1], partitions=1))
+    first, second = (as_dicts(pack_documents(docs, tokenizer_path(VOCABULARY), 1, 50)) for docs in layouts)
+    assert len({piece["curve_key"] for piece in first}) == 1
+    assert_same_rows(first, second)
+
+
 def test_a_sequence_whose_length_is_a_power_of_two_is_not_padded(spark):
     pieces = pack_documents(documents(spark, [doc(1, "one two three")]), tokenizer_path(VOCABULARY), 1)
     assert [(row.n_tokens, len(row.ids)) for row in assemble_sequences(pieces, 0).collect()] == [(4, 16)]

@@ -1,9 +1,13 @@
 """Base measures against SQL and by hand, and the classifier on documents that it has not seen."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
+import xxhash
 
-from ledgerflow.llm import queries, sql
+from ledgerflow.llm import quality, queries, sql
+from ledgerflow.llm.batches import buckets_of, window_hashes
 from ledgerflow.llm.frames import bounded_sample, read_table
 from ledgerflow.llm.quality import FEATURE_BITS, QualityModel, judge_quality, train_quality_model
 from tests.llm import corpus
@@ -32,6 +36,27 @@ def test_held_out_documents_are_judged_rightly_with_calibrated_probabilities(spa
     assert any(not row["kept"] and not row["base_failed"] for row in rows)
 
 
+def test_the_score_is_that_of_counting_the_grams_one_by_one(spark):
+    model = QualityModel(np.random.default_rng(0).standard_normal(1 << FEATURE_BITS), 0.3)
+
+    def probability(text):
+        words, counts = [xxhash.xxh3_64_intdigest(word.encode()) for word in words_of(text)], Counter()
+        for units, widths in ((words, quality.WORD_GRAMS), (list(text.encode()), quality.CHARACTER_GRAMS)):
+            for gram in (units[start : start + width] for width in widths for start in range(len(units) - width + 1)):
+                hashes, _ = window_hashes(np.array(gram, np.uint64), np.array([0, len(gram)]), len(gram))
+                counts[buckets_of(hashes, FEATURE_BITS).item()] += 1
+        odds = model.bias + sum(model.weights[bucket] * (n / counts.total()) ** 0.5 for bucket, n in counts.items())
+        return 1 / (1 + np.exp(-odds))
+
+    texts = [*corpus.ODD_TEXTS, prose("scored", 200), "again " * 30]
+    scored = by_key(judge_quality(documents(spark, [doc(1, text) for text in texts]), model), "text", "p_good")
+    assert scored == pytest.approx({text: probability(text or "") for text in texts}, abs=1e-6)
+
+
+def test_an_empty_table_has_no_verdicts(spark):
+    assert judge_quality(documents(spark, []), constant_model(0.7)).collect() == []
+
+
 def test_measures_at_their_boundaries_and_on_odd_rows(spark):
     run = prose("run", 15)
     expected = {

@@ -1,15 +1,17 @@
 """Rendezvous sharding, and the global numbering beneath it."""
 
+import math
 import re
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow.llm import queries
 from ledgerflow.llm.sharding import assign_shards, shard_of, write_shards
-from tests.llm.corpus import assert_untouched, doc, documents, odd_documents, with_clashing_columns
+from tests.llm.corpus import assert_untouched, doc, documents, odd_documents, spark_hash, with_clashing_columns
 from tests.support import as_dicts, assert_same_rows, by_key, plan_of, session_conf, table_rows
 
 
@@ -58,5 +60,23 @@ def test_odd_rows_are_written_whole_and_a_hot_key_is_numbered_by_several_tasks(s
     assert_untouched(as_dicts(written), "position", "part", "shift")
 
 
+def test_shards_and_slots_are_those_of_bidding_and_sorting_row_by_row(spark):
+    rows, weights = [doc(number % 150, f"text {number}") for number in range(400)], [1, 0.5, 3, 2]
+
+    def place(row):
+        key = np.int64(row["doc_id"])
+        draws = [((spark_hash(key, np.int32(shard)) % 2**64 >> 12) + 0.5) / 2**52 for shard in range(len(weights))]
+        bids = [weight / -math.log(draw) for weight, draw in zip(weights, draws)]
+        return bids.index(max(bids)), spark_hash(key), spark_hash(key, row["text"].encode())
+
+    expected, filled = {}, Counter()
+    for row in sorted(rows, key=place):
+        shard, *_ = place(row)
+        expected[row["text"]] = (shard, filled[shard])
+        filled[shard] += 1
+    sharded = assign_shards(documents(spark, rows), weights, tie_break=["text"])
+    assert by_key(sharded, "text", "shard", "slot") == expected
+
+
 def test_an_empty_table_has_no_slots(spark):
     assert assign_shards(documents(spark, []), [1, 1]).collect() == []

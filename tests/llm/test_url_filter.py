@@ -1,15 +1,17 @@
 """URL rules, canonical forms and the Bloom filter. All addresses are made up."""
 
 import re
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow.llm import queries
 from ledgerflow.llm.bloom import BloomFilter
-from ledgerflow.llm.url_filter import canonical_url, judge_urls
+from ledgerflow.llm.frames import read_table
+from ledgerflow.llm.url_filter import Rule, canonical_url, judge_urls
 from tests.llm.corpus import assert_untouched, with_clashing_columns
-from tests.support import as_dicts, by_key, plan_of, session_conf
+from tests.support import as_dicts, by_key, plan_of, session_conf, table_rows
 
 VERDICTS = [
     (None, "", "", None, "allow"),
@@ -41,6 +43,42 @@ def test_rules_come_before_the_list_and_the_longest_wins(spark):
     assert by_key(judged, "page_id", "host", "path", "rule", "verdict") == dict(enumerate(row[1:] for row in VERDICTS))
 
 
+def test_of_equally_long_rules_the_first_decides(spark):
+    rules, pages = [Rule("block", "a.org", "/"), Rule("allow", "org", "/x/")], pages_of(spark, ["http://a.org/x/"])
+    for order in (rules, rules[::-1]):
+        assert judge_urls(pages, pages.limit(0), order).first().verdict == order[0].verdict
+
+
+def brute_force(urls, blocked):
+    """The host, path, rule and verdict of well-formed URLs, with the list as a set."""
+
+    def canonical(url):
+        parts = urlsplit(url)
+        kept = [one for one in parts.query.split("&") if one and not re.match("(utm_[a-z]+|gclid|fbclid|ref)=", one)]
+        port = None if parts.port in (80, 443) else parts.port
+        return parts.hostname.removeprefix("www.").removesuffix("."), port, parts.path.rstrip("/"), *sorted(kept)
+
+    def judge(url):
+        host, path = urlsplit(url).netloc.lower(), urlsplit(url).path
+        for rule in sorted(queries.URL_RULES, key=lambda rule: -len(rule.host + rule.path)):
+            if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path):
+                return host, path, rule.host + rule.path, rule.verdict
+        return host, path, None, "block" if canonical(url) in listed else "allow"
+
+    listed = set(map(canonical, blocked))
+    return {page_id: judge(url) for page_id, url in urls.items()}
+
+
+def test_all_sample_pages_are_judged_as_by_a_set_of_a_long_list(spark, sample_dir):
+    urls = by_key(table_rows(sample_dir, "pages"), "page_id", "url")
+    blocked = [url.replace("://", "://guest@") + "#seen" for url in list(urls.values())[::3]]
+    blocked += [url.replace("://", f"://mirror{number}.") for url in urls.values() for number in range(20)]
+    judged = queries.url_verdicts(read_table(spark, sample_dir, "pages"), pages_of(spark, blocked))
+    expected = brute_force(urls, blocked)
+    assert {verdict for *_, rule, verdict in expected.values() if rule is None} == {"allow", "block"}
+    assert by_key(judged, "page_id", "host", "path", "rule", "verdict") == expected
+
+
 def test_canonical_forms(spark):
     forms = {
         "HTTPS://user@WWW.Example.org.:443/A/?b=2&ref=x&a=1&&gclid=9#top": "example.org/A?a=1&b=2",
