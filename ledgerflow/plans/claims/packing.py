@@ -1,168 +1,84 @@
-"""Pack counted amounts, in cents, into as many groups as possible whose sums lie in a range.
-
-Every step has a fixed budget of effort and says whether that was enough to try everything, so a caller can tell
-"there are no more groups" from "no more were found".
-"""
+"""Choose as many of the covering groups of one hand as its amounts allow. Groups that want the same claims conflict."""
 
 from __future__ import annotations
 
-from collections import Counter, deque
-from random import Random
+from collections import Counter
+from collections.abc import Iterable
 
 import numpy as np
 
-SUBSET_CELLS = 2**16
-CANDIDATES = 2_048
-FRUITLESS_BRANCHES = 64
-FRUITLESS_SWAPS = 24
+from ledgerflow.operators.components import merge_roots
+from ledgerflow.plans.claims.effort import Effort
 
 Group = tuple[int, ...]
 
 
-def pack(free: Counter[int], covering: range, groups: Counter[Group]) -> tuple[Counter[Group], bool]:
-    """Add groups of `free` amounts to those given, then swap members until a sweep over all groups gains nothing.
-
-    Returns all groups, and whether it is proven that no packing has more.
-    """
-    dice, best, opened, fruitless = Random(0), groups, Counter(), 0
-    unopened, swept_at = [], None
-    worth = sum(max(amount, 0) * count for amount, count in (free + members_of(groups)).items())
-    while covering[0] <= 0 or best.total() < worth // covering[0]:
-        pool, is_everything = free + members_of(opened), opened == groups
-        found, is_exact = _fill(pool, covering, dice)
-        found += _still_whole(opened, pool - members_of(found))
-        if found.total() >= opened.total():
-            groups, free = groups - opened + found, pool - members_of(found)
-        best, fruitless = (groups, 0) if groups.total() > best.total() else (best, fruitless + 1)
-        is_swept = not unopened and swept_at == best.total()
-        if (is_exact and is_everything) or (is_swept and fruitless > min(FRUITLESS_SWAPS, 2 * groups.total())):
-            return best, is_exact and is_everything
-        if not unopened:
-            unopened, swept_at = dice.sample(list(groups.elements()), groups.total()), best.total()
-        opened = Counter(unopened.pop() for _ in range(min(2 ** dice.randint(2, 6), len(unopened))))
-    return best, True
-
-
-def _still_whole(opened: Counter[Group], left: Counter[int]) -> Counter[Group]:
-    """The opened groups whose members are all left over. Failing to find one again must not cancel a gain."""
-    whole: Counter[Group] = Counter()
-    for group in opened.elements():
-        if all(left[amount] >= need for amount, need in Counter(group).items()):
-            left.subtract(group)
-            whole[group] += 1
-    return whole
-
-
-def members_of(groups: Counter[Group]) -> Counter[int]:
-    members: Counter[int] = Counter()
-    for group, copies in groups.items():
-        for amount in group:
-            members[amount] += copies
-    return members
-
-
-def _fill(pool: Counter[int], covering: range, dice: Random) -> tuple[Counter[Group], bool]:
-    """Take the smallest groups first. An amount that covers alone is never better used in company."""
-    found = Counter({(amount,): count for amount, count in pool.items() if amount in covering})
-    pool = Counter({amount: count for amount, count in pool.items() if amount and amount not in covering})
-    is_first = True
-    while True:
-        candidates, are_all = _covering_groups(pool, covering, dice)
-        chosen, is_best = _choose(candidates, pool, covering[0]) if candidates else (Counter(), True)
-        found.update(chosen)
-        if are_all or not chosen:
-            return found, is_first and are_all and is_best
-        pool, is_first = pool - members_of(chosen), False
-
-
-def _covering_groups(pool: Counter[int], covering: range, dice: Random) -> tuple[list[Group], bool]:
-    """If there is enough for only one group, it is easier to search for the amounts to leave out of it."""
-    whole = sum(amount * count for amount, count in pool.items())
-    if min(pool, default=0) <= 0 or whole >= 2 * covering[0]:
-        return _subsets_adding_to(covering, pool, dice)
-    surplus = range(whole - covering[-1], whole - covering[0] + 1)
-    spare, are_all = ([()], True) if 0 in surplus else _subsets_adding_to(surplus, pool, dice)
-    return [tuple(sorted((pool - Counter(extra)).elements())) for extra in spare[:1]], are_all or bool(spare)
-
-
-def _subsets_adding_to(targets: range, pool: Counter[int], dice: Random) -> tuple[list[Group], bool]:
-    """Meet in the middle of two random halves. Unless all subsets can be listed, only the smallest found are."""
-    ceiling = min(targets[-1] - sum(amount * count for amount, count in pool.items() if amount < 0), 2**62)
-    amounts, found = [amount for amount in pool if amount <= ceiling], set()
-    for _ in range(3):
-        dice.shuffle(amounts)
-        (left, all_left), (right, all_right) = (_subsets(sorted(amounts[half::2]), pool, ceiling) for half in (0, 1))
-        are_all = all_left and all_right
-        for size in range(1, len(left) + len(right) - 1):
-            for own in range(max(size - len(right) + 1, 0), min(size + 1, len(left))):
-                (rows, sums), (other_rows, other_sums) = left[own], right[size - own]
-                first, end = (np.searchsorted(other_sums, edge - sums) for edge in (targets.start, targets.stop))
-                a, b, is_whole = _spans(first, end, CANDIDATES)
-                found.update(map(tuple, np.sort(np.hstack([rows[a], other_rows[b]])).tolist()))
-                are_all &= is_whole and len(found) <= CANDIDATES
-            if not are_all and any(len(group) <= size for group in found):
-                break
-        if are_all:
-            break
-    smallest = min(map(len, found), default=0)
-    kept = (group for group in found if sum(group) in targets and (are_all or len(group) == smallest))
-    return sorted(kept, key=len)[:CANDIDATES], are_all
-
-
-def _subsets(amounts: list[int], pool: Counter[int], ceiling: int) -> tuple[list[tuple[np.ndarray, ...]], bool]:
-    """For each size from 0, the subsets within the ceiling and their ascending sums; and whether these are all."""
-    values, counts = np.array(amounts, np.int64), np.array([pool[amount] for amount in amounts], np.int64)
-    rows, sums, first = np.zeros((1, 0), np.int64), np.zeros(1, np.int64), np.zeros(1, np.int64)
-    levels, room, are_all = [], SUBSET_CELLS + len(values), True
-    while len(rows):
-        order = np.argsort(sums)
-        levels.append((rows[order], sums[order]))
-        parent, index, is_whole = _spans(first, np.searchsorted(values, ceiling - sums, "right"), room // len(levels))
-        rows, sums = np.column_stack([rows[parent], values[index]]), sums[parent] + values[index]
-        first = index + ((rows == rows[:, -1:]).sum(axis=1) == counts[index])
-        room, are_all = room - rows.size, are_all and is_whole
-    return levels, are_all
-
-
-def _spans(first: np.ndarray, end: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray, bool]:
-    """Each row with each index from its `first` to its `end`, thinned out evenly if that gives more than `limit`."""
-    ends = np.cumsum(np.maximum(end - first, 0))
-    picks = np.arange(min(ends[-1], limit)) * ends[-1] // max(min(ends[-1], limit), 1)
-    row = np.searchsorted(ends, picks, "right")
-    return row, end[row] - ends[row] + picks, bool(ends[-1] <= limit)
-
-
-def _choose(candidates: list[Group], pool: Counter[int], least_sum: int) -> tuple[Counter[Group], bool]:
-    """Branch and bound. The first branch takes a smallest group, for the amount that the fewest groups want."""
-    needs = ((number, *need) for number, group in enumerate(candidates) for need in Counter(group).items())
-    group, amount, need = np.array(list(needs)).T
-    values, item = np.unique(amount, return_inverse=True)
-    sizes = np.array([len(candidate) for candidate in candidates])
-    supply = np.array([pool[value] for value in values.tolist()])
-    stack = deque([(supply, np.arange(len(group)), (), 0)], FRUITLESS_BRANCHES)
-    best, most, fruitless, is_best = (), 0, 0, True
-    while stack and fruitless < FRUITLESS_BRANCHES:
-        counts, live, taken, n_taken = stack.pop()
-        live = live[np.bincount(group[live], need[live] > counts[item[live]], len(sizes))[group[live]] == 0]
-        if n_taken > most:
-            best, most, fruitless = taken, n_taken, 0
-        usable = counts * (np.bincount(item[live], minlength=len(counts)) > 0)
-        smallest = sizes[group[live[0]]] if len(live) else 1
-        by_worth = usable @ np.maximum(values, 0.0) / least_sum + 1e-6 if least_sum > 0 else np.inf
-        if n_taken + min(usable.sum() / smallest, by_worth) < most + 1:
-            fruitless += 1
-            continue
-        small = live[sizes[group[live]] == smallest]
-        demand = (np.bincount(item[small], need[small], len(counts)) / np.maximum(counts, 1))[item[small]]
-        choices = group[small[demand == demand.min()]]
-        choice = choices[np.bincount(group[small], demand)[choices].argmin()]
-        own = live[group[live] == choice]
-        copies, rest = max(int((counts[item[own]] // need[own]).min()) // 4, 1), counts.copy()
-        rest[item[own]] -= copies * need[own]
-        is_best &= copies == 1 and len(stack) + 2 <= FRUITLESS_BRANCHES
-        stack.append((counts, live[group[live] != choice], taken, n_taken))
-        stack.append((rest, live, (*taken, (candidates[choice], copies)), n_taken + copies))
-    chosen: Counter[Group] = Counter()
-    for candidate, copies in best:
-        chosen[candidate] += copies
-    return chosen, is_best and not stack
+class Choice:
+    """Candidate groups and the `supply` of each amount. A packing is an array with the copies taken of each group."""
+
+    def __init__(self, groups: Iterable[Group], supply: Counter[int], covering: range, effort: Effort) -> None:
+        self._groups = sorted(groups, key=lambda group: (len(group), group))
+        needs = ((number, *need) for number, group in enumerate(self._groups) for need in Counter(group).items())
+        self._group, cents, self._need = np.array(list(needs)).T
+        self._cents, self._amount = np.unique(cents, return_inverse=True)
+        self._supply = np.array([supply[cents] for cents in self._cents.tolist()])
+        self._sizes = np.array([len(group) for group in self._groups])
+        self._covering, self._effort = covering, effort
+
+    def improve(self, given: Counter[Group]) -> tuple[Counter[Group], bool]:
+        """The best packing found, and whether none is better. A given group is given up only for more groups."""
+        before = np.array([given[group] for group in self._groups])
+        anew, is_best = self._fill(0 * before, self._sizes)
+        best = self._gains(self._fill(before, self._sizes)[0], anew) if given else anew
+        if not is_best:
+            # Shares of one deposit mostly add up to the cent, while a group that covers by chance does so less often.
+            deposit = self._covering[len(self._covering) // 2]
+            inexact = np.array([sum(group) != deposit for group in self._groups])
+            best = self._swap(self._gains(best, self._fill(0 * before, inexact)[0]))
+        return +Counter(dict(zip(self._groups, self._gains(before, best).tolist()))), is_best
+
+    def _swap(self, packing: np.ndarray) -> np.ndarray:
+        """Open a few groups at random and fill up again, as long as that now and then gains one."""
+        dice, fruitless = np.random.default_rng(0), 0
+        while fruitless < min(self._effort.swaps, packing.sum()) and packing.sum() + 1 <= self._worth(self._supply):
+            kept = packing.copy()
+            kept[dice.permutation(np.flatnonzero(packing))[: dice.integers(4, 64)]] -= 1
+            swapped = self._gains(packing, self._fill(kept, 0 * kept)[0], least=0)
+            packing, fruitless = swapped, 0 if swapped.sum() > packing.sum() else fruitless + 1
+        return self._fill(packing, self._sizes)[0]
+
+    def _fill(self, packing: np.ndarray, cost: np.ndarray) -> tuple[np.ndarray, bool]:
+        """Branch and bound. The first branch adds a group of least cost, for the amount that the fewest such want."""
+        group, amount, need = self._group, self._amount, self._need
+        best, stack, fruitless = packing, [(packing, np.arange(len(group)))], 0
+        while stack and fruitless < self._effort.branches:
+            packing, live = stack.pop()
+            left = self._supply - np.bincount(amount, need * packing[group]).astype(np.int64)
+            live = live[np.bincount(group[live], need[live] > left[amount[live]], len(packing))[group[live]] == 0]
+            if packing.sum() > best.sum():
+                best, fruitless = packing, 0
+            usable = left * (np.bincount(amount[live], minlength=len(left)) > 0)
+            further = min(usable.sum() / self._sizes[group[live[0]]], self._worth(usable)) if len(live) else 0
+            if packing.sum() + further < best.sum() + 1:
+                fruitless += 1
+                continue
+            cheap = live[cost[group[live]] == cost[group[live]].min()]
+            demand = (np.bincount(amount[cheap], need[cheap], len(left)) / np.maximum(left, 1))[amount[cheap]]
+            choices = group[cheap[demand == demand.min()]]
+            choice = choices[np.bincount(group[cheap], demand)[choices].argmin()]
+            own, one = live[group[live] == choice], np.arange(len(packing)) == choice
+            stack += [(packing, live[group[live] != choice]), (packing + one, live)]
+            if (many := (left[amount[own]] // need[own]).min() // 4) > 1:
+                stack.append((packing + many * one, live))
+        return best, not stack
+
+    def _worth(self, counts: np.ndarray) -> float:
+        """How many deposits these claims add up to."""
+        least = self._covering[0]
+        return counts @ np.maximum(self._cents, 0.0) / least + 1e-6 if least > 0 else np.inf
+
+    def _gains(self, old: np.ndarray, new: np.ndarray, least: int = 1) -> np.ndarray:
+        """`old` with those of the independent exchanges that lead to `new` which gain at least so many groups."""
+        differs, nodes = (old != new)[self._group], np.arange(len(old) + len(self._cents))
+        exchange = merge_roots(nodes, self._group[differs], len(old) + self._amount[differs])[: len(old)]
+        return np.where(np.bincount(exchange, new - old)[exchange] >= least, new, old)

@@ -1,53 +1,34 @@
 """Split over-claimed and colliding batches into disjoint groups of claims that each cover the deposit.
 
 Finding the greatest number of groups is NP-hard, so every batch is reported with an upper bound and with whether
-it was reached. One search serves every size: take the smallest groups first, then swap members until nothing
-improves. It runs first within each bank serial, where the natural groups are, and then on what each batch has
-left. Equal amounts reach it as one counted row, and Spark afterwards seats the claims in the groups that it found.
-
-All groups of a batch are dealt into parts that are searched in parallel, and dealt anew until no part gains a group.
-Every part sees all free amounts, so dealing never keeps a group from the free claims that it could swap with.
+it was reached. A claim that covers the deposit alone is a group. The others are searched first within each bank
+serial, where the natural groups are, and then within their batch, where such a group is given up only for more.
+The search sees counted amounts; afterwards the claims are seated in the groups that it found.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator
+from dataclasses import replace
 from decimal import Decimal
-from functools import partial, reduce
-from itertools import chain, count, groupby, islice
-from operator import itemgetter
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from ledgerflow.config import Settings
 from ledgerflow.functions.money import or_zero, total
-from ledgerflow.operators.joins import drop_matching, keep_matching, lookup, mark_matching, salted_lookup
+from ledgerflow.operators.joins import keep_matching, lookup, salted_lookup
 from ledgerflow.operators.ranking import number_within
 from ledgerflow.operators.sizing import partition_for_costly_work
 from ledgerflow.plans.claims.batches import BATCH_KEY, batch_token, eligible_claims
-from ledgerflow.plans.claims.packing import members_of, pack
+from ledgerflow.plans.claims.effort import Effort
+from ledgerflow.plans.claims.subset_search import improve, summarize
 from ledgerflow.sources.files import materialize
 from ledgerflow.sources.tables import Tables
 
-GROUPS_PER_PART = 256
 SEATS_PER_ROW = 4_096
-# A row says that a part of a pool is `proven` to have no more groups, or `dissolved` one, or has `taken` some of the
-# `supply` of a free amount, or gives out seats: to claims of an amount, one in each of `copies` new groups from
-# `group_no` on.
-_FINDING = pa.schema(
-    {
-        "pool": pa.string(),
-        "proven": pa.bool_(),
-        **dict.fromkeys(["part", "parts", "dissolved", "cents", "taken", "supply", "group_no", "copies"], pa.int64()),
-    }
-)
-
-
-def covering_groups(tables: Tables, settings: Settings) -> DataFrame:
+
+
+def covering_groups(tables: Tables, settings: Settings, effort: Effort = Effort()) -> DataFrame:
     """Every claim of an over-claimed or colliding batch, with its group if it got one.
 
     `group_id` is the group's lowest claim, and `group_total` its sum. The batch has `batch_groups` groups and cannot
@@ -65,120 +46,72 @@ def covering_groups(tables: Tables, settings: Settings) -> DataFrame:
         .filter("over OR spoilt OR collides")
     )
     pool = materialize(keep_matching(claims, contested, BATCH_KEY, unique=True))
-    return split_batches(pool, settings.tolerance)
+    return split_batches(pool, settings.tolerance, effort)
 
 
-def split_batches(claims: DataFrame, tolerance: Decimal) -> DataFrame:
+def split_batches(claims: DataFrame, tolerance: Decimal, effort: Effort = Effort()) -> DataFrame:
     """The claims with the columns that `covering_groups` describes."""
     slack, columns = int(tolerance * 100), claims.columns
     amounts = {"deposit": "received_amount", "cents": "claimed_amount"}
     claims = claims.withColumns({name: (F.col(amount) * 100).cast("bigint") for name, amount in amounts.items()})
-    claims = claims.withColumn("group_id", F.lit(None).cast("bigint"))
-    claims, _ = _settle(claims.withColumn("pool", F.concat_ws("|", batch_token(), "bank_seq_no")), slack)
-    claims, proven = _settle(claims.withColumn("pool", batch_token()), slack)
-
-    alone, least = F.abs(F.col("cents") - F.col("deposit")) <= slack, F.col("deposit") - slack
-    worth = or_zero(F.sum(F.when(~alone, F.greatest("cents", F.lit(0)).cast("decimal(38,0)"))))
-    in_company = F.least(F.floor(F.count_if(~alone) / 2), F.when(least > 0, F.call_function("div", worth, least)))
-    batches = claims.groupBy("pool", "deposit").agg(
-        F.count_if(F.col("claim_id") == F.col("group_id")).alias("batch_groups"),
-        (F.count_if(alone) + in_company).alias("bound"),
-    )
-    batches = (
-        mark_matching(batches, proven, "pool", "proven", unique=True)
-        .selectExpr("pool", "batch_groups", "IF(proven, batch_groups, bound) AS most_groups")
-        .withColumn("is_optimal", F.col("most_groups") == F.col("batch_groups"))
+    claims = claims.withColumn("alone", F.abs(F.col("cents") - F.col("deposit")) <= slack)
+    claims = claims.withColumn("group_id", F.when(F.col("alone"), F.col("claim_id")))
+    by_serial = claims.withColumn("pool", F.concat_ws("|", batch_token(), "bank_seq_no"))
+    claims, _ = _settle(by_serial, slack, replace(effort, passes=1))
+    claims, stock = _settle(claims.withColumn("pool", batch_token()), slack, effort)
+
+    found = claims.groupBy("pool").agg(F.count_if(F.col("claim_id") == F.col("group_id")).alias("batch_groups"))
+    missed = or_zero(F.col("most_groups") - F.col("groups"))
+    batches = found.join(summarize(stock, slack), "pool", "left").select(
+        "pool", "batch_groups", (F.col("batch_groups") + missed).alias("most_groups"), (missed == 0).alias("is_optimal")
     )
     totals = claims.groupBy("group_id").agg(total("claimed_amount").alias("group_total"))
     reported = salted_lookup(salted_lookup(claims, totals, "group_id"), batches, "pool")
     return reported.select(*columns, "group_id", "group_total", "batch_groups", "most_groups", "is_optimal")
 
 
-def _settle(claims: DataFrame, slack: int) -> tuple[DataFrame, DataFrame]:
-    """Search each `pool` until it gains nothing. Returns the claims with their new `group_id`, and the proven pools."""
-    settled, proven = [], []
-    for deal in count():
-        findings = materialize(
-            partition_for_costly_work(_parts(claims, deal), "pool", "part")
-            .sortWithinPartitions("pool", "part", "group_id", "cents")
-            .mapInArrow(partial(_search, slack=slack), from_arrow_schema(_FINDING))
-        )
-        claims = _regroup(claims, _affordable(findings))
-        proven.append(findings.filter("proven AND parts = 1"))
-        gaining = findings.filter("copies > 0 AND parts > 1")
-        if gaining.isEmpty():
-            return reduce(DataFrame.unionByName, settled, claims), reduce(DataFrame.unionByName, proven)
-        settled.append(materialize(drop_matching(claims, gaining, "pool")))
-        claims = materialize(keep_matching(claims, gaining, "pool"))
-
-
-def _parts(claims: DataFrame, deal: int) -> DataFrame:
-    """The groups and the counted free amounts of each `part` of a pool, which has `parts` of them."""
-    free = claims.filter("group_id IS NULL AND cents IS NOT NULL").groupBy("pool", "deposit", "cents").count()
-    groups = claims.filter("group_id IS NOT NULL").groupBy("pool", "deposit", "group_id")
-    groups = groups.agg(F.sort_array(F.collect_list("cents")).alias("members"))
-    needed = F.ceil(F.count_if(F.col("claim_id") == F.col("group_id")) / GROUPS_PER_PART)
-    large = materialize(claims.groupBy("pool").agg(needed.alias("parts")).filter("parts > 1"))
-    rows = salted_lookup(free.unionByName(groups, allowMissingColumns=True), large, "pool").fillna({"parts": 1})
-    own, every = F.array(F.pmod(F.xxhash64("group_id", F.lit(deal)), "parts")), F.expr("sequence(0, parts - 1)")
-    return rows.withColumn("part", F.explode(F.when(F.isnull("group_id"), every).otherwise(own)))
-
-
-def _affordable(findings: DataFrame) -> DataFrame:
-    """Without the parts that count on free claims which earlier parts took. The first part to gain always stays."""
-    wanted = F.sum("taken").over(Window.partitionBy("pool", "cents").orderBy("part"))
-    overdrawn = findings.filter("taken > 0").withColumn("wanted", wanted).filter("wanted > supply")
-    return drop_matching(findings, overdrawn, ["pool", "part"])
-
-
-def _regroup(claims: DataFrame, findings: DataFrame) -> DataFrame:
-    """Dissolve the groups that the search gave up, and seat claims in those that it found."""
-    dissolved = findings.select(F.col("dissolved").alias("group_id"), "dissolved").dropna()
-    claims = lookup(claims, dissolved, "group_id").withColumn("group_id", F.nullif("group_id", "dissolved"))
-    waiting = claims.filter("group_id IS NULL").select("claim_id", "pool", "cents")
-    so_far = Window.partitionBy("pool", "cents").orderBy("part", "group_no").rowsBetween(Window.unboundedPreceding, 0)
-    offers = findings.filter("copies > 0").withColumn("number", F.sum("copies").over(so_far) - F.col("copies"))
-    new_group = ["pool", "part", "group_no"]
+def _settle(claims: DataFrame, slack: int, effort: Effort) -> tuple[DataFrame, DataFrame]:
+    """Search each `pool`. Returns the claims with their new `group_id`, and the stock that the search ended with."""
+    shares = claims.filter("NOT alone")
+    groups = shares.filter("group_id IS NOT NULL").groupBy("pool", "deposit", "group_id")
+    groups = materialize(groups.agg(F.sort_array(F.collect_list("cents")).alias("members")))
+    free = shares.filter("group_id IS NULL").select("pool", "deposit", "group_id", F.array("cents"))
+    stock = groups.union(free).groupBy("pool", "deposit", "members", F.isnotnull("group_id").alias("grouped"))
+    stock = materialize(improve(stock.agg(F.count("*").alias("copies")), slack, effort))
+
+    before, after = groups.selectExpr("pool", "members", "-1"), stock.filter("grouped").select("pool", "members", "copies")
+    changes = after.union(before).groupBy("pool", "members").agg(F.sum("copies").alias("more")).filter("more <> 0")
+    changes = materialize(changes.withColumn("kind", F.monotonically_increasing_id()))
+    if not (fewer := changes.filter("more < 0")).isEmpty():
+        claims = _dissolve(claims, groups, fewer)
+    return claims if changes.isEmpty() else _seat(claims, changes.filter("more > 0")), stock
+
+
+def _dissolve(claims: DataFrame, groups: DataFrame, fewer: DataFrame) -> DataFrame:
+    """Free the claims of as many groups of each kind as the search gave up."""
+    concerned = materialize(salted_lookup(groups, fewer, ["pool", "members"], "inner").select("kind", "group_id", "more"))
+    dissolved = number_within(concerned, "kind", "group_id", "number").filter("number < -more")
+    marked = lookup(claims, dissolved.selectExpr("group_id", "group_id AS dissolved"), "group_id")
+    return materialize(marked.withColumn("group_id", F.nullif("group_id", "dissolved")).drop("dissolved"))
+
+
+def _seat(claims: DataFrame, more: DataFrame) -> DataFrame:
+    """Number the seats that the new groups have for each amount, and give each to the free claim of that number."""
+    offers = (
+        more.withColumn("first", F.expr(f"explode(sequence(0, more - 1, {SEATS_PER_ROW}))"))
+        .withColumn("copies", F.least(F.col("more") - F.col("first"), F.lit(SEATS_PER_ROW)))
+        .select("pool", "kind", "first", "copies", F.xxhash64("members").alias("rank"), F.explode("members").alias("cents"))
+    )
+    so_far = Window.partitionBy("pool", "cents").orderBy("rank", "first").rowsBetween(Window.unboundedPreceding, 0)
+    offers = offers.withColumn("number", F.sum("copies").over(so_far) - F.col("copies"))
     seats = (
-        partition_for_costly_work(offers, *new_group)
+        partition_for_costly_work(offers, "kind", "first")
         .selectExpr("*", "explode(sequence(0, copies - 1)) AS copy")
-        .selectExpr("pool", "part", "cents", "number + copy AS number", "group_no + copy AS group_no")
+        .selectExpr("pool", "cents", "number + copy AS number", "kind", "first + copy AS copy")
         .hint("merge")
     )
+    waiting = claims.filter("group_id IS NULL").select("claim_id", "pool", "cents")
     seated = number_within(waiting, ["pool", "cents"], "claim_id", "number").join(seats, ["pool", "cents", "number"])
-    seated = seated.select("claim_id", F.min("claim_id").over(Window.partitionBy(new_group)).alias("new_id"))
+    seated = seated.select("claim_id", F.min("claim_id").over(Window.partitionBy("kind", "copy")).alias("new_id"))
     regrouped = claims.join(seated, "claim_id", "left").withColumn("group_id", F.coalesce("new_id", "group_id"))
-    return materialize(regrouped.drop("dissolved", "new_id"))
-
-
-def _search(batches: Iterator[pa.RecordBatch], slack: int) -> Iterator[pa.RecordBatch]:
-    rows = chain.from_iterable(batch.to_pylist() for batch in batches)
-    findings = (
-        {"pool": pool, "part": part, "parts": parts, **finding}
-        for (pool, part, parts, deposit), own in groupby(rows, itemgetter("pool", "part", "parts", "deposit"))
-        for finding in _search_pool(own, range(deposit - slack, deposit + slack + 1))
-    )
-    while found := list(islice(findings, 10_000)):
-        yield pa.RecordBatch.from_pylist(found, _FINDING)
-
-
-def _search_pool(rows: Iterable[dict], covering: range) -> Iterator[dict]:
-    free, group_ids = Counter(), defaultdict(list)
-    for row in rows:
-        if row["group_id"] is None:
-            free[row["cents"]] = row["count"]
-        else:
-            group_ids[tuple(row["members"])].append(row["group_id"])
-    before = Counter({members: len(ids) for members, ids in group_ids.items()})
-    after, proven = pack(free, covering, before)
-    yield {"proven": proven}
-    for members, copies in (before - after).items():
-        yield from ({"dissolved": group_id} for group_id in group_ids[members][:copies])
-    for cents, taken in (members_of(after) - members_of(before)).items():
-        yield {"cents": cents, "taken": taken, "supply": free[cents]}
-    group_no = 0
-    for members, wanted in (after - before).items():
-        for copies in (min(SEATS_PER_ROW, wanted - given) for given in range(0, wanted, SEATS_PER_ROW)):
-            for cents in members:
-                yield {"cents": cents, "group_no": group_no, "copies": copies}
-            group_no += copies
+    return materialize(regrouped.drop("new_id"))

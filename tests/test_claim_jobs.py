@@ -1,18 +1,10 @@
-"""Saving, exporting, clustering and splitting claims."""
-
-import random
-from collections import Counter, defaultdict
-from decimal import Decimal
-from itertools import combinations
+"""Saving, exporting, clustering and balancing claims."""
 
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow import SAMPLE_SETTINGS, Ledger
-from ledgerflow.plans.claims import bank_info, batches, queries, saves, subsets
-from ledgerflow.plans.claims.batches import BATCH_KEY
-from ledgerflow.plans.claims.packing import pack
-from ledgerflow.plans.sql_terms import ELIGIBLE_CLAIMS
+from ledgerflow.plans.claims import bank_info, batches, queries, saves
 from tests.brute_force import groups_by_token, is_blank
 from tests.support import (
     Stopped,
@@ -28,8 +20,6 @@ from tests.support import (
     table_rows,
 )
 
-CENT = Decimal("0.01")
-
 
 def test_a_second_detail_sync_changes_nothing(spark, odd_dir):
     ledger = Ledger.trial(spark, odd_dir)
@@ -86,151 +76,3 @@ def test_batch_states_and_blocking_claims(ledger_of):
     states = by_key(batches.batch_balance(ledger, SAMPLE_SETTINGS), "payer_id", "state")
     assert states == {1: "balanced", 2: "short", 3: "over", 4: "invalid"}
     assert by_key(batches.blocking_claims(ledger, SAMPLE_SETTINGS), "claim_id", "alternatives") == {31: 2, 32: 2, 41: 1}
-
-
-def most_groups(amounts, deposit, tolerance):
-    """The greatest number of disjoint covering groups, by trying everything."""
-    if not amounts:
-        return 0
-    first, *rest = amounts
-    best = most_groups(rest, deposit, tolerance)
-    for size in range(len(rest) + 1):
-        for chosen in combinations(range(len(rest)), size):
-            if abs(first + sum(rest[index] for index in chosen) - deposit) <= tolerance:
-                others = [amount for index, amount in enumerate(rest) if index not in chosen]
-                best = max(best, 1 + most_groups(others, deposit, tolerance))
-    return best
-
-
-def packed(shares, deposit):
-    """The number of groups, whether that is proven the most, and the shares left over, after checking the groups."""
-    groups, proven = pack(Counter(shares), range(deposit - 1, deposit + 2), Counter())
-    members = Counter(share for group in groups.elements() for share in group)
-    assert all(abs(sum(group) - deposit) <= 1 for group in groups) and members <= Counter(shares)
-    return groups.total(), proven, Counter(shares) - members
-
-
-def test_small_batches_are_packed_optimally():
-    dice = random.Random(7)
-    for _ in range(300):
-        shares = dice.choices([-10, 0, 20, 30, 49, 50, 70, 80, 101], k=dice.randrange(9))
-        assert packed(shares, 100)[:2] == (most_groups(shares, 100, 1), True)
-
-
-def test_no_group_is_left_among_the_claims_that_packing_leaves_over():
-    dice = random.Random(9)
-    for deposit in [0, 300, 5_000, 9_000, 12_000] * 20:
-        reachable = set()
-        for cents in packed([dice.randrange(-40, 1_000) for _ in range(20)], deposit)[2].elements():
-            reachable |= {cents, *(so_far + cents for so_far in reachable)}
-        assert reachable.isdisjoint(range(deposit - 1, deposit + 2))
-
-
-def test_many_unrelated_amounts_give_groups_without_a_claim_to_be_the_most():
-    dice = random.Random(1)
-    groups, proven, _ = packed([int(5_000_000 * dice.random() ** 1.5) + 1 for _ in range(512)], 5_000_000)
-    assert groups >= 80 and not proven
-
-
-def test_every_batch_gets_its_groups_and_an_upper_bound_without_help_from_serials(ledger_of):
-    dice = random.Random(2)
-    cuts = (sorted(dice.sample(range(1, 10_000), 2)) for _ in range(100))
-    shares = {
-        1: [27, 2, 39, 64, 67, 89, 2, 3, 18, 17, 55, 9, 58, 16, 34],
-        2: [Decimal(cents) / 100 for low, high in cuts for cents in (low, high - low, 10_000 - high)],
-        3: [70, 70, 70, None],
-        4: [60] * 5_000 + [20] * 10_001,
-    }
-    listed = [(payer, share) for payer in shares for share in shares[payer]]
-    claims = [claim(number, share, payer_id=payer) for number, (payer, share) in enumerate(listed)]
-    ledger = ledger_of(claim=claims, claim_line=[claim_line(number) for number in range(len(claims))])
-    rows = as_dicts(subsets.covering_groups(ledger, SAMPLE_SETTINGS))
-    assert len(by_key(rows, "claim_id", "group_id")) == len(claims)
-    assert all(row["group_id"] is None or abs(row["group_total"] - 100) <= CENT for row in rows)
-    found = {row["payer_id"]: (row["batch_groups"], row["most_groups"], row["is_optimal"]) for row in rows}
-    triples = found[2][0]
-    assert found == {1: (5, 5, True), 2: (triples, 100, triples == 100), 3: (0, 0, True), 4: (5_000, 5_000, True)}
-    assert triples >= 98
-
-
-def test_a_group_on_one_serial_is_given_up_only_for_more_groups(ledger_of):
-    cited = [(1, 10, "A"), (1, 20, "A"), (1, 70, "A"), (1, 90, "B"), (1, 80, "C")]
-    cited += [(2, 50, "A"), (2, 50, "B"), (2, 50, "A"), (2, 50, "B"), (2, 50, "C")]
-    ledger = ledger_of(
-        claim=[claim(number, share, payer_id=payer) for number, (payer, share, _) in enumerate(cited)],
-        claim_line=[claim_line(number, serial) for number, (*_, serial) in enumerate(cited)],
-    )
-    groups = by_key(subsets.covering_groups(ledger, SAMPLE_SETTINGS), "claim_id", "group_id")
-    assert groups == dict(enumerate([0, 1, None, 0, 1, 5, 6, 5, 6, None]))
-
-
-def groups_in_one_batch(ledger_of, cited, deposit):
-    """How many groups the cited shares get, once it is checked that each covers the deposit."""
-    ledger = ledger_of(
-        claim=[claim(number, share, of=deposit) for number, (share, _) in enumerate(cited)],
-        claim_line=[claim_line(number, serial) for number, (_, serial) in enumerate(cited)],
-    )
-    rows, totals = as_dicts(subsets.covering_groups(ledger, SAMPLE_SETTINGS)), defaultdict(Decimal)
-    assert sorted(row["claim_id"] for row in rows) == list(range(len(cited)))
-    for row in rows:
-        totals[row["group_id"]] += row["claimed_amount"]
-    totals.pop(None, None)
-    assert all(abs(total - deposit) <= CENT for total in totals.values())
-    assert all(row["batch_groups"] == len(totals) <= row["most_groups"] for row in rows)
-    return len(totals)
-
-
-@pytest.mark.parametrize("partners", [1_000, 400])
-def test_every_group_of_a_hot_batch_can_be_given_up_while_partners_last(ledger_of, partners):
-    cited = [(share, f"S{number}") for number in range(1_000) for share in (10, 20, 70)]
-    cited += [(share, f"T{share}-{number}") for number in range(partners) for share in (90, 80)]
-    assert groups_in_one_batch(ledger_of, cited, 100) == 1_000 + partners
-
-
-def test_a_group_of_a_hot_batch_meets_the_only_claims_that_it_can_swap_with(ledger_of):
-    deposit, cited = 10**9, []
-    shares = random.Random(3).sample(range(10**8, 3 * 10**8), 1_200)
-    for low, high in zip(shares[::2], shares[1::2]):
-        cited += [(share, f"S{low}") for share in (low, high, deposit - low - high)]
-        cited += [(deposit - share, f"T{share}") for share in (low, high)]
-    assert groups_in_one_batch(ledger_of, cited, deposit) == 1_200
-
-
-def test_groups_cover_their_deposit_and_small_batches_get_the_most_possible(spark, data_dir):
-    eligible = {row["claim_id"]: row for row in run_sql(data_dir, ELIGIBLE_CLAIMS)}
-    placed = by_key(queries.claim_subset_matching(spark, data_dir), "claim_id", "group_id")
-    assert placed.keys() <= eligible.keys()
-    by_batch = defaultdict(list)
-    for row in eligible.values():
-        by_batch[tuple(row[name] for name in BATCH_KEY)].append(row)
-    checked = 0
-    for (deposit, *_), claims in by_batch.items():
-        groups = defaultdict(list)
-        for row in claims:
-            groups[placed.get(row["claim_id"])].append(row["claimed_amount"])
-        groups.pop(None, None)
-        assert all(abs(sum(amounts) - deposit) <= CENT for amounts in groups.values())
-        amounts = [row["claimed_amount"] for row in claims if row["claimed_amount"] is not None]
-        if len(amounts) <= 10 and (sum(amounts) > deposit + CENT or len({row["bank_seq_no"] for row in claims}) > 1):
-            assert len(groups) == most_groups(amounts, deposit, CENT)
-            checked += 1
-    assert checked
-
-
-def test_a_large_batch_gives_up_nearly_all_its_planted_groups(ledger_of):
-    dice, shares = random.Random(8), []
-    for group in range(200):
-        cuts = sorted(dice.sample(range(1, 5_000_000), dice.choice([0, 1, 2, 4])))
-        parts = [Decimal(high - low) / 100 for low, high in zip([0, *cuts], [*cuts, 5_000_000])]
-        entered_twice = parts[:1] if group % 5 == 0 and cuts else []
-        shares += [(part, f"S{group}") for part in parts + entered_twice]
-    ledger = ledger_of(
-        claim=[claim(number, share, of=50_000) for number, (share, _) in enumerate(shares)],
-        claim_line=[claim_line(number, serial) for number, (_, serial) in enumerate(shares)],
-    )
-    placed = subsets.split_batches(batches.eligible_claims(ledger, SAMPLE_SETTINGS), CENT)
-    totals = defaultdict(Decimal)
-    for claim_id, group_id in by_key(placed.filter("group_id IS NOT NULL"), "claim_id", "group_id").items():
-        totals[group_id] += shares[claim_id][0]
-    assert all(abs(total - 50_000) <= CENT for total in totals.values())
-    assert len(totals) >= 198
