@@ -133,9 +133,12 @@ class Manifest:
 
 def leaf_digest() -> Column:
     """The SHA-256 of a document's columns, each as its UTF-8 byte count, a colon and its value, or "-" if null."""
-    values = (F.col(name).cast("string") for name in LEAF_COLUMNS)
-    fields = (F.concat(F.octet_length(value).cast("string"), F.lit(":"), value) for value in values)
-    return F.sha2(F.concat(*(F.coalesce(field, F.lit("-")) for field in fields)), 256)
+    parts = []
+    for value in (F.col(name).cast("string") for name in LEAF_COLUMNS):
+        prefix = F.concat(F.octet_length(value).cast("string"), F.lit(":"))
+        parts += [F.coalesce(prefix, F.lit("-")), F.coalesce(value, F.lit(""))]
+    # Joined in one step, a text is copied only once.
+    return F.sha2(F.concat(*parts), 256)
 
 
 def build_manifest(docs: DataFrame) -> Manifest:
