@@ -37,7 +37,9 @@ CHUNK_BYTES = 2 << 20
 _PIECES = "array<struct<length: bigint, ids_crc32: bigint, ids: binary>>"
 
 
-def pack_best_fit(docs: DataFrame, tokenizer: str, end_id: int, sequence_length: int = 4096) -> DataFrame:
+def pack_best_fit(
+    docs: DataFrame, tokenizer: str, end_id: int, sequence_length: int = 4096, with_ids: bool = True
+) -> DataFrame:
     """Place every document in a sequence. Only a longer one is cut, into full sequences and a last, shorter piece.
 
     A document is the ids that the vocabulary file `tokenizer` gives its whole `text`, then `end_id`; with a null or
@@ -46,11 +48,11 @@ def pack_best_fit(docs: DataFrame, tokenizer: str, end_id: int, sequence_length:
 
     Returns per piece: `doc_id`, `piece` (from 0), `start` (ids of the document before it), `length`, `ids_crc32`,
     `sequence_id`, `offset` (in the sequence) and `ids`, as little-endian unsigned 32-bit integers.
-    `packing.assemble_sequences` joins such pieces.
+    `packing.assemble_sequences` joins such pieces. Unless `with_ids`, that last column is neither stored nor returned.
     """
     if sequence_length < 1:
         raise ValueError("sequence_length must be positive")
-    cut = partial(_cut, SharedEncoder(docs.sparkSession, tokenizer), end_id, sequence_length)
+    cut = partial(_cut, SharedEncoder(docs.sparkSession, tokenizer), end_id, sequence_length, with_ids)
     pieces = materialize(
         spread(docs.select("doc_id", "text"))
         .select("doc_id", over_texts(cut, _PIECES, CHUNK_BYTES).alias("pieces"))
@@ -59,9 +61,11 @@ def pack_best_fit(docs: DataFrame, tokenizer: str, end_id: int, sequence_length:
     )
     placed = assign_sequences(pieces.drop("ids"), sequence_length, tie_break=["doc_id", "piece", "ids_crc32"])
     start = (F.col("piece").cast("bigint") * sequence_length).alias("start")
-    ids = F.arrow_udf(_widened, "binary")("ids", "length").alias("ids")
+    columns = ["doc_id", "piece", start, "length", "ids_crc32", "sequence_id", "offset"]
+    if not with_ids:
+        return placed.select(columns)
     joined = pieces.select("row_no", "ids").join(placed.hint("shuffle_hash"), "row_no")
-    return joined.select("doc_id", "piece", start, "length", "ids_crc32", "sequence_id", "offset", ids)
+    return joined.select(*columns, F.arrow_udf(_widened, "binary")("ids", "length").alias("ids"))
 
 
 def assign_sequences(pieces: DataFrame, capacity: int, tie_break: Sequence[str] = ()) -> DataFrame:
@@ -132,7 +136,7 @@ def _sweep(rows: DataFrame) -> DataFrame:
     return materialize(state.toDF("waiting", "id", "size", "placed"))
 
 
-def _cut(encoder: SharedEncoder, end_id: int, sequence_length: int, texts: pa.Array) -> pa.ListArray:
+def _cut(encoder: SharedEncoder, end_id: int, sequence_length: int, with_ids: bool, texts: pa.Array) -> pa.ListArray:
     """The pieces of each text. Until they are placed, their ids are as narrow as the vocabulary allows."""
     ids, bounds = encoder.get().encode(texts)
     ids = np.insert(ids.astype(np.promote_types(ids.dtype, np.min_scalar_type(end_id))), bounds[1:], end_id)
@@ -141,8 +145,8 @@ def _cut(encoder: SharedEncoder, end_id: int, sequence_length: int, texts: pa.Ar
     cuts = np.append(bounds[owners(pieces)] + places(pieces) * sequence_length, len(ids))
     wide = ids.astype("<u4")
     checksums = np.array([zlib.crc32(wide[start:end]) for start, end in pairwise(cuts.tolist())], np.int64)
-    cut = struct_of(length=np.diff(cuts), ids_crc32=checksums, ids=cut_bytes(ids, cuts).cast(pa.binary()))
-    return lists_of(cut, pieces)
+    kept = cut_bytes(ids, cuts).cast(pa.binary()) if with_ids else pa.nulls(len(checksums), pa.binary())
+    return lists_of(struct_of(length=np.diff(cuts), ids_crc32=checksums, ids=kept), pieces)
 
 
 def _widened(ids: pa.Array, lengths: pa.Array) -> pa.Array:

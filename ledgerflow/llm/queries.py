@@ -74,7 +74,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_fit_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document, cut only if it exceeds the context, lies in as few sequences as best fit finds."""
     vocabulary = tokenizer_path(PACKING_VOCABULARY)
-    return pack_best_fit(_texts(spark, data_dir), vocabulary, END_OF_DOCUMENT, CONTEXT_TOKENS).drop("ids")
+    return pack_best_fit(_texts(spark, data_dir), vocabulary, END_OF_DOCUMENT, CONTEXT_TOKENS, with_ids=False)
 
 
 def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
