@@ -108,7 +108,7 @@ def _census(state: DataFrame, capacity: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _sequences_needed(waiting: np.ndarray, gaps: np.ndarray) -> int:
-    """The pieces from any size up can only use the gaps from that size up, which limits their tokens and their number."""
+    """The pieces from any size up fit only the gaps from that size up, which limits their tokens and their number."""
     capacity, sizes = len(gaps) - 1, np.arange(len(gaps))
     excess, pieces, openings = (np.cumsum(values[::-1])[::-1] for values in ((waiting - gaps) * sizes, waiting, gaps))
     by_number = (-((openings[size::size].sum() - pieces[size]) // (capacity // size)) for size in sizes[waiting > 0])

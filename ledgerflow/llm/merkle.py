@@ -83,8 +83,12 @@ class Manifest:
         """Store the manifest in a new folder. The summary comes last, so a half-written one cannot be read."""
         write_parquet(self.leaves, f"{folder}/leaves")
         write_parquet(self.parents, f"{folder}/parents")
-        summary = {"root": F.lit(self.root).cast("string"), "n_sources": F.lit(self.n_sources), "height": F.lit(self.height)}
-        write_parquet(self.leaves.sparkSession.range(1).withColumns(summary).drop("id"), f"{folder}/summary")
+        summary = self.leaves.sparkSession.range(1).select(
+            F.lit(self.root).cast("string").alias("root"),
+            F.lit(self.n_sources).alias("n_sources"),
+            F.lit(self.height).alias("height"),
+        )
+        write_parquet(summary, f"{folder}/summary")
 
     def differences(self, docs: DataFrame) -> DataFrame:
         """The `doc_id`, `source` and `leaf` of what only one side has: the manifest, if `listed`, or else `docs`."""
@@ -123,8 +127,8 @@ class Manifest:
         """The parents above each tile. One leaf of each run asks for them; a low tree lacks the higher levels."""
         asking = leaves.filter((F.col("index") % FAN_OUT == 0) | (F.col("rank") % TILE_LEAVES == 0))
         nodes = [
-            F.struct(tree.alias("tree"), F.lit(level).alias("level"), F.shiftright(index, level * SLOT_BITS).alias("index"))
-            for tree, index in ((F.col("tree"), "index"), (F.lit(TOP_TREE).cast("bigint"), "tree"))
+            F.expr(f"struct({tree} AS tree, {level} AS level, shiftright({index}, {level * SLOT_BITS}) AS index)")
+            for tree, index in (("tree", "index"), (f"{TOP_TREE}L", "tree"))
             for level in range(1, max(self.height, 1) + 1)
         ]
         wanted = materialize(asking.select("tile", F.inline(F.array(*nodes))).distinct())

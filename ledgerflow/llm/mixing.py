@@ -73,7 +73,8 @@ class Mix:
 
     def blocks(self) -> DataFrame:
         """Per filled slot: `shard`, `slot`, `source`, `n_words`, `doc_ids` and `text`, each document on a new line."""
-        parts = self._with_uses("row_no").withColumn("parts", _cut_words("text", F.col("uses.start"), F.col("uses.end")))
+        cut = _cut_words("text", F.col("uses.start"), F.col("uses.end"))
+        parts = self._with_uses("row_no").withColumn("parts", cut)
         parts = parts.select("others.doc_id", "source", F.inline(F.arrays_zip("uses", "parts")))
         blocks = parts.groupBy("uses.shard", "uses.slot", "source").agg(
             F.sum("uses.length").alias("n_words"),

@@ -163,7 +163,8 @@ def _search_tile(tile: pa.Table) -> pa.Table:
                 np.minimum.at(best, pairs.ravel(), pairs[::-1].ravel())
     found = np.flatnonzero(n_near)
     best_n = tile["n"].take(np.searchsorted(rank, best[found]))
-    return pa.table({"word": words.take(found), "n_near": n_near[found], "best": words.take(best[found]), "best_n": best_n})
+    columns = [words.take(found), n_near[found], words.take(best[found]), best_n]
+    return pa.table(columns, ["word", "n_near", "best", "best_n"])
 
 
 class _WordIndex:
@@ -208,7 +209,8 @@ def _by_length(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def _letters(words: pa.Array) -> np.ndarray:
-    return np.frombuffer("".join(words.to_numpy(zero_copy_only=False)).encode("utf-32-le"), "<u4").reshape(len(words), -1)
+    joined = "".join(words.to_numpy(zero_copy_only=False))
+    return np.frombuffer(joined.encode("utf-32-le"), "<u4").reshape(len(words), -1)
 
 
 def _roots(formed: DataFrame) -> DataFrame:

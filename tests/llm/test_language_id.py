@@ -58,7 +58,8 @@ def test_predictions_weigh_the_letters_over_all_paths_and_a_tie_goes_to_the_firs
     weights = np.hstack([np.zeros((2, 1 << FEATURE_BITS)), np.array(list(scores.values())).T])
     lexical = LanguageModel(["aa", "bb"], np.sort(keys), (1 << FEATURE_BITS) + np.argsort(keys), weights, np.eye(2))
     texts = ["der in the in der", "the 12 the in der", "the the the the " + "文" * 40, "unknown"]
-    found = by_key(identify_languages(documents(spark, [doc(1, text) for text in texts]), lexical), "text", "lang_pred", "score")
+    labelled = identify_languages(documents(spark, [doc(1, text) for text in texts]), lexical)
+    found = by_key(labelled, "text", "lang_pred", "score")
     for text, language in zip(texts, ["aa", "bb", "aa", "aa"]):
         words, votes = text.split(), np.zeros(2)
         for path in product(range(2), repeat=len(words)):

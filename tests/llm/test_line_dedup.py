@@ -104,7 +104,8 @@ def brute_force(texts):
         own = slots(line)
         common = sorted((slot for slot in own if support[slot] >= 5), key=support.get, reverse=True)
         needed = math.ceil(0.7 * len(own))
-        constant = [slot for slot in common if len(common) >= needed and 2 * support[slot] > support[common[needed - 1]]]
+        usual = support[common[needed - 1]] if len(common) >= needed else math.inf
+        constant = [slot for slot in common if 2 * support[slot] > usual]
         chars, all_chars = (sum(len(token) for *_, token in part) for part in (constant, own))
         return frozenset(constant) if chars >= max(20, 0.7 * all_chars) else tuple(own)
 

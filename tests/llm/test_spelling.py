@@ -75,7 +75,8 @@ def test_chains_ties_long_words_and_odd_rows(spark):
     grouped = as_dicts(group_spellings(with_clashing_columns(letter_runs(docs), "n", "form", "role")))
     assert_same_rows(grouped, brute_force(run for row in rows for run in runs_of(row["text"])))
     roots = by_key(grouped, "word", "root")
-    assert [roots[word] for word in ("yyyyyy", "brand", "plant", "q" * 900)] == ["x" * 6, "brÄnd", "plant", "q" * 899 + "r"]
+    expected = {"yyyyyy": "xxxxxx", "brand": "brÄnd", "plant": "plant", "q" * 900: "q" * 899 + "r"}
+    assert expected.items() <= roots.items()
 
 
 def test_an_empty_table_has_no_words_and_a_circular_ratio_is_refused(spark):
