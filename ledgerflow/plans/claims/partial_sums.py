@@ -68,7 +68,8 @@ def _meet(lower: DataFrame, upper: DataFrame, slack: int) -> DataFrame:
 
     lacking = F.col("lacking")
     upper = upper.selectExpr("hand", "target", "target - sum AS lacking", "members AS upper")
-    upper = upper.withColumn("bucket", F.explode(F.array_distinct(F.array(bucket(lacking - slack), bucket(lacking + slack)))))
+    reached = F.array_distinct(F.array(bucket(lacking - slack), bucket(lacking + slack)))
+    upper = upper.withColumn("bucket", F.explode(reached))
     lower = lower.withColumnRenamed("members", "lower").withColumn("bucket", bucket(F.col("sum")))
     # The planner would size the parts by the few hands that they come from, and broadcast them.
     return lower.join(upper.hint("merge"), ["hand", "target", "bucket"]).filter(F.abs(F.col("sum") - lacking) <= slack)
@@ -113,7 +114,8 @@ def _ascending_sets(hands: DataFrame, most: Column, is_viable: Column) -> DataFr
     sets = hands.withColumns({"sum": F.lit(0).cast("bigint"), "members": _nothing()})
     levels, indexes = [sets.filter("lane = 0")], F.expr("sequence(lane, size(amounts) - 1, lanes)")
     for size in range(1, PART_MEMBERS + 1):
-        sets = sets.filter(most >= size).withColumn("index", F.explode(indexes)).withColumn("cents", F.expr("amounts[index]"))
+        sets = sets.filter(most >= size).withColumn("index", F.explode(indexes))
+        sets = sets.withColumn("cents", F.expr("amounts[index]"))
         grown = {"sum": F.col("sum") + F.col("cents"), "members": F.concat("members", F.array("cents"))}
         sets = sets.withColumns(grown).filter(is_viable)
         levels.append(sets)

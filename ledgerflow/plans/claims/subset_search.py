@@ -28,8 +28,8 @@ from ledgerflow.plans.claims.packing import Choice
 from ledgerflow.plans.claims.partial_sums import covering_sets, is_listed_in_full
 from ledgerflow.sources.files import materialize
 
-# For each kind of deal: whether groups take part, and for parts of how many members its hands are sized.
-DEALS = ((False, 2), (True, 3), (False, None))
+# Per kind of deal: whether groups take part, and for parts of how many members, or of any, its hands are sized.
+DEALS = ((False, 2), (True, 2), (False, None))
 # Dealing by hash makes hands uneven, so they are planned with room to spare.
 HAND_FILL = 0.75
 _WHOLE_NUMBER = "decimal(38,0)"
@@ -51,15 +51,17 @@ def improve(stock: DataFrame, slack: int, effort: Effort) -> DataFrame:
     stock, settled, number = materialize(stock.selectExpr("*", "false AS proven", "0 AS gained_in")), [], 0
     while number < effort.passes:
         number += 1
-        pools = materialize(summarize(stock, slack).filter(f"groups < most_groups AND gained_in >= {number - len(DEALS)}"))
+        may_gain = f"groups < most_groups AND gained_in >= {number - len(DEALS)}"
+        pools = materialize(summarize(stock, slack).filter(may_gain))
         if pools.isEmpty():
             break
         settled.append(drop_matching(stock, pools, "pool", unique=True))
         resting, dealt = _deal(stock, pools, number, slack, effort)
         hands = materialize(_hands(dealt, slack).withColumn("complete", is_listed_in_full(effort)))
-        rows = hands.drop("amounts", "targets").unionByName(covering_sets(hands, slack, effort), allowMissingColumns=True)
+        sets = covering_sets(hands, slack, effort)
         tasks = int(stock.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        rows = rows.repartition(tasks, "hand").sortWithinPartitions("hand", F.array_size("members"), F.xxhash64("members"))
+        rows = hands.drop("amounts", "targets").unionByName(sets, allowMissingColumns=True).repartition(tasks, "hand")
+        rows = rows.sortWithinPartitions("hand", F.array_size("members"), F.xxhash64("members"))
         chosen = rows.mapInArrow(partial(_choose, slack, effort, number), from_arrow_schema(_STOCK))
         stock = materialize(chosen.union(resting.select(_STOCK.names)))
     return reduce(DataFrame.unionByName, settled, stock)
@@ -68,7 +70,8 @@ def improve(stock: DataFrame, slack: int, effort: Effort) -> DataFrame:
 def summarize(stock: DataFrame, slack: int) -> DataFrame:
     """Per pool: its `groups`, the `most_groups` that it could have, and how many amounts and free amounts it lists."""
     size, groups = F.size("members"), or_zero(F.sum(F.when(F.col("grouped"), F.col("copies"))))
-    positive = F.aggregate("members", F.lit(0).cast(_WHOLE_NUMBER), lambda total, cents: total + F.greatest(cents, F.lit(0)))
+    zero = F.lit(0).cast(_WHOLE_NUMBER)
+    positive = F.aggregate("members", zero, lambda total, cents: total + F.greatest(cents, F.lit(0)))
     least = F.col("deposit") - slack
     by_worth = F.when(least > 0, F.call_function("div", F.sum(positive * F.col("copies")), least))
     bound = F.least(F.shiftright(F.sum(size * F.col("copies")), 1), by_worth)
@@ -88,12 +91,13 @@ def _deal(stock: DataFrame, pools: DataFrame, number: int, slack: int, effort: E
     load = F.when(all_in, F.col("n_amounts")).otherwise(F.col("n_free")) / effort.amounts_per_hand(members)
     shares = F.when(load > 1, F.ceil(load / HAND_FILL)).otherwise(1)
     stock = salted_lookup(stock, pools.select("pool", all_in.alias("all_in"), shares.alias("shares")), "pool", "inner")
-    dealt = stock.filter("all_in OR NOT grouped").withColumn("share", F.pmod(F.xxhash64("members", F.lit(number)), "shares"))
+    share = F.pmod(F.xxhash64("members", F.lit(number)), "shares")
+    dealt = stock.filter("all_in OR NOT grouped").withColumn("share", share)
     return stock.filter("grouped AND NOT all_in"), _beside_complements(dealt, number, slack)
 
 
 def _beside_complements(dealt: DataFrame, number: int, slack: int) -> DataFrame:
-    """Move a free amount to a group member or a smaller free amount that it covers the deposit with, if there is one."""
+    """Move a free amount to any group member or smaller free amount that it covers the deposit with."""
     held = dealt.filter("shares > 1").withColumn("held", F.explode(F.array_distinct("members")))
     wanted = held.withColumn("free", F.expr(f"explode(sequence(deposit - held - {slack}, deposit - held + {slack}))"))
     partner = F.min_by("share", F.struct("grouped", F.xxhash64("members", "free", F.lit(number)))).alias("partner")
@@ -108,7 +112,7 @@ def _hands(dealt: DataFrame, slack: int) -> DataFrame:
     rows = dealt.selectExpr("*", "all_in AND shares = 1 AS whole", "posexplode(members) AS (place, cents)")
     amounts = rows.groupBy(*key, "cents").agg(
         F.sum("copies").alias("supply"),
-        F.collect_list(F.when(F.col("place") == 0, F.struct("members", "grouped", "copies", "gained_in"))).alias("stock"),
+        F.expr("collect_list(struct(members, grouped, copies, gained_in)) FILTER (WHERE place = 0)").alias("stock"),
     )
     worth = F.col("cents").cast(_WHOLE_NUMBER) * F.col("supply")
     hands = amounts.groupBy(key).agg(
@@ -144,14 +148,16 @@ def _new_stock(hand: dict, sets: Iterator[dict], slack: int, effort: Effort, num
     for row in hand["stock"]:
         (given if row["grouped"] else free)[tuple(row["members"])] += row["copies"]
     supply, candidates, are_all = _members_of(given + free), set(given), hand["whole"] and hand["complete"]
+    worth = sum(cents * copies for cents, copies in supply.items())
     for members in map(itemgetter("members"), sets):
         if len(candidates) - len(given) >= effort.candidates:
             are_all = False
             break
         if members and sum(members) in covering:
             candidates.add(tuple(members))
-        elif sum(rest := sorted((supply - Counter(members)).elements())) in covering and rest:
-            candidates.add(tuple(rest))
+        elif covering[0] > 0 and worth - sum(members) in covering and Counter(members) <= supply:
+            rest = supply - Counter(members) - Counter({0: supply[0]})
+            candidates.add(tuple(sorted(rest.elements())))
 
     groups, is_best = Choice(candidates, supply, covering, effort).improve(given) if candidates else (given, True)
     gained_in = number if groups.total() > given.total() else max(row["gained_in"] for row in hand["stock"])

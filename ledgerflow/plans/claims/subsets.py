@@ -79,7 +79,8 @@ def _settle(claims: DataFrame, slack: int, effort: Effort) -> tuple[DataFrame, D
     stock = groups.union(free).groupBy("pool", "deposit", "members", F.isnotnull("group_id").alias("grouped"))
     stock = materialize(improve(stock.agg(F.count("*").alias("copies")), slack, effort))
 
-    before, after = groups.selectExpr("pool", "members", "-1"), stock.filter("grouped").select("pool", "members", "copies")
+    before = groups.selectExpr("pool", "members", "-1")
+    after = stock.filter("grouped").select("pool", "members", "copies")
     changes = after.union(before).groupBy("pool", "members").agg(F.sum("copies").alias("more")).filter("more <> 0")
     changes = materialize(changes.withColumn("kind", F.monotonically_increasing_id()))
     if not (fewer := changes.filter("more < 0")).isEmpty():
@@ -89,7 +90,8 @@ def _settle(claims: DataFrame, slack: int, effort: Effort) -> tuple[DataFrame, D
 
 def _dissolve(claims: DataFrame, groups: DataFrame, fewer: DataFrame) -> DataFrame:
     """Free the claims of as many groups of each kind as the search gave up."""
-    concerned = materialize(salted_lookup(groups, fewer, ["pool", "members"], "inner").select("kind", "group_id", "more"))
+    concerned = salted_lookup(groups, fewer, ["pool", "members"], "inner")
+    concerned = materialize(concerned.select("kind", "group_id", "more"))
     dissolved = number_within(concerned, "kind", "group_id", "number").filter("number < -more")
     marked = lookup(claims, dissolved.selectExpr("group_id", "group_id AS dissolved"), "group_id")
     return materialize(marked.withColumn("group_id", F.nullif("group_id", "dissolved")).drop("dissolved"))
@@ -100,7 +102,7 @@ def _seat(claims: DataFrame, more: DataFrame) -> DataFrame:
     offers = (
         more.withColumn("first", F.expr(f"explode(sequence(0, more - 1, {SEATS_PER_ROW}))"))
         .withColumn("copies", F.least(F.col("more") - F.col("first"), F.lit(SEATS_PER_ROW)))
-        .select("pool", "kind", "first", "copies", F.xxhash64("members").alias("rank"), F.explode("members").alias("cents"))
+        .selectExpr("pool", "kind", "first", "copies", "xxhash64(members) AS rank", "explode(members) AS cents")
     )
     so_far = Window.partitionBy("pool", "cents").orderBy("rank", "first").rowsBetween(Window.unboundedPreceding, 0)
     offers = offers.withColumn("number", F.sum("copies").over(so_far) - F.col("copies"))

@@ -8,7 +8,6 @@ from ledgerflow.plans.claims import bank_info, batches, queries, saves
 from tests.brute_force import groups_by_token, is_blank
 from tests.support import (
     Stopped,
-    as_dicts,
     assert_same_rows,
     by_key,
     claim,

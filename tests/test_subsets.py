@@ -81,7 +81,7 @@ def test_many_unrelated_amounts_give_groups_without_a_claim_to_be_the_most(ledge
 
 def test_groups_of_five_one_of_forty_and_the_greatest_amounts_are_found_on_one_serial(ledger_of):
     forty, most = planted(2, 1, 40, 10**9), 10**18 - 1
-    cases = [(planted(1, 100, 5, 10**9), 10**9), (forty + forty[:3], 10**9), ([most - 5] * 12 + [5, 5, -most] * 12, most)]
+    cases = [(planted(1, 100, 5, 10**9), 10**9), (forty + forty[:3], 10**9), ([most - 5, 5, 5, -most] * 12, most)]
     assert [found[0] for found in packed(ledger_of, cases)] == [100, 1, 12]
 
 
