@@ -83,7 +83,8 @@ class Run:
 
     def reconcile_claims(self) -> DataFrame:
         """Process again the saved claims that the host has changed, and return the booked ones that it withdrew."""
-        changed_claims.reconcile_claims(self.ledger, {}, events.latest_refusals(self.ledger["doc_event"]), self.settings)
+        saved = events.latest_refusals(self.ledger["doc_event"])
+        changed_claims.reconcile_claims(self.ledger, {}, saved, self.settings)
         return self.ledger[changed_claims.WITHDRAWN]
 
     def with_both_gateways(self, job: Callable[..., DataFrame | None]) -> DataFrame | None:

@@ -1 +1 @@
-"""Keeping in step with the host, the system that owns the source tables: taking its changes in and handing ours back."""
+"""Keeping in step with the host, which owns the source tables: taking its changes in and handing ours back."""

@@ -90,7 +90,8 @@ def _index(parts: Mapping[str, DataFrame]) -> Iterator[DataFrame]:
     if "claim_line_replaced" in parts:
         of_claims["lines"] = parts["claim_line_replaced"]
     for field, rows in of_claims.items():
-        yield rows.groupBy("claim_id").count().select(F.lit("claim"), "claim_id", *_field(field, entries=F.col("count")))
+        counted = rows.groupBy("claim_id").count()
+        yield counted.select(F.lit("claim"), "claim_id", *_field(field, entries=F.col("count")))
 
 
 def _edited_field(edits: DataFrame, name: str) -> Column:

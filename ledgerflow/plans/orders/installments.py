@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from ledgerflow.config import Settings
 from ledgerflow.functions.money import or_zero
 from ledgerflow.functions.text import or_empty
+from ledgerflow.operators.changes import replace_children
 from ledgerflow.operators.ids import highest_ids, with_new_ids_for_copies
-from ledgerflow.operators.joins import drop_matching, lookup
+from ledgerflow.operators.joins import lookup
 from ledgerflow.plans.master import local_name, with_master
 from ledgerflow.sources.ledger import Dataset, Ledger
 from ledgerflow.sources.tables import Tables
@@ -76,8 +77,8 @@ def rebuild_plans(ledger: Ledger, po_ids: DataFrame, settings: Settings) -> Data
     written = write_new_plans(ledger, po_ids, settings)
     ledger.commit(added=written)
     plans = ledger.read(written[ORDER_PLAN])
-    kept = drop_matching(before, plans, "po_id").withColumn("is_new", F.lit(False))
-    everything = plans.withColumn("is_new", F.lit(True)).unionByName(kept, allowMissingColumns=True)
+    old, new = before.withColumn("is_new", F.lit(False)), plans.withColumn("is_new", F.lit(True))
+    everything = replace_children(old, new, plans.select("po_id").distinct(), "po_id")
     return everything.select("po_id", _INSTALLMENT[0], "is_new", *_INSTALLMENT[1:], *_LINKS, *_NAMES)
 
 
