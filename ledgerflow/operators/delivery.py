@@ -121,7 +121,7 @@ class Outbox:
         ledger, most = self._ledger, gateway.requests_per_task
         connections = gateway.connections or ledger.spark.sparkContext.defaultParallelism
         requests = requests if until else requests.withColumn("attempts", F.lit(1))
-        unfinished = True
+        unfinished, logged = True, None
         while unfinished:
             ledger.store(**{self._requests: self._due(requests.select(*REQUEST_COLUMNS, "attempts"), most)})
             requests = ledger[self._requests]
@@ -129,7 +129,7 @@ class Outbox:
             calls, unfinished = totals.first()
             for wave in self._waves(requests, math.ceil((calls or 1) / (connections * most))):
                 answered = deliver(wave, gateway.sender, connections, until).withColumn("success", success)
-                logged = ledger.write(DELIVERY_LOG, answered)
+                logged = ledger.write_part(DELIVERY_LOG, answered, logged)
                 ledger.commit(added=dict.fromkeys([DELIVERY_LOG, UNPUBLISHED_CALLS, self._replies], logged))
         return ledger[self._replies]
 

@@ -11,8 +11,8 @@ from __future__ import annotations
 import json
 import posixpath
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, replace
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,12 +43,22 @@ class Dataset:
         schema: their common schema, as JSON.
         partition_by: the columns by which each folder is laid out.
         key: if given, a later folder replaces all earlier rows of the keys that it has.
+        parts: for each folder that is written in numbered parts, how many of these belong to the table.
     """
 
     folders: Sequence[str]
     schema: dict
     partition_by: Sequence[str] = ()
     key: Sequence[str] = ()
+    parts: Mapping[str, int] = field(default_factory=dict)
+
+    def paths(self) -> Iterator[str]:
+        """The folders to read. A part that was written but never committed is not among them."""
+        for folder in self.folders:
+            if folder in self.parts:
+                yield from (_part_path(folder, number) for number in range(self.parts[folder]))
+            else:
+                yield folder
 
 
 class Ledger:
@@ -140,7 +150,7 @@ class Ledger:
         if needs_merge or dataset.partition_by:
             reader = reader.schema(StructType([*schema, StructField(_COMMIT, StringType())]))
             reader = reader.option("basePath", posixpath.dirname(dataset.folders[0]))
-        rows = reader.parquet(*dataset.folders)
+        rows = reader.parquet(*dataset.paths())
         if keys is not None:
             rows = keep_matching(rows, broadcast_if_small(keys), dataset.key)
         if needs_merge:
@@ -160,6 +170,17 @@ class Ledger:
         write_parquet(_clustered(rows, partition_by), folder, partition_by)
         return Dataset([folder], rows.schema.jsonValue(), partition_by, key)
 
+    def write_part(self, name: str, rows: DataFrame, earlier: Dataset | None = None) -> Dataset:
+        """Write the rows as the next part after `earlier`, or as the first of a new folder, and return all its parts.
+
+        Adding the result to a table adds the parts that the table lacks. A commit names the folder once, with a count,
+        so a job that commits after every part does not write ever longer commits.
+        """
+        folder = earlier.folders[0] if earlier else self.new_folder(name)
+        number = earlier.parts[folder] if earlier else 0
+        write_parquet(rows, _part_path(folder, number))
+        return Dataset([folder], rows.schema.jsonValue(), parts={folder: number + 1})
+
     def write_split(
         self, name: str, rows: DataFrame, destination: Column, tables: Iterable[str], partition_by: Sequence[str] = ()
     ) -> dict[str, Dataset]:
@@ -245,7 +266,9 @@ class Ledger:
     def _extended(self, name: str, addition: Dataset) -> Dataset:
         if name not in self:
             return addition
-        extended = replace(addition, folders=[*self._tables[name].folders, *addition.folders])
+        table = self._tables[name]
+        folders = list(dict.fromkeys([*table.folders, *addition.folders]))
+        extended = replace(addition, folders=folders, parts={**table.parts, **addition.parts})
         overdue = extended.key and len(extended.folders) >= MAX_KEYED_FOLDERS
         return self._compacted(name, extended) if overdue else extended
 
@@ -296,5 +319,9 @@ def _clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     return rows.hint("rebalance", *partition_by) if partition_by else rows
 
 
+def _part_path(folder: str, number: int) -> str:
+    return f"{folder}/{number:08d}"
+
+
 def _commit_name(version: int) -> str:
     return f"{version:08d}.json"

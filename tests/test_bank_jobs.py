@@ -107,6 +107,15 @@ def test_restarted_sweep_loses_nothing_and_resends_only_what_has_no_stored_reply
     assert ledger["delivery_log"].count() == 9
 
 
+def test_the_commits_of_a_run_do_not_grow_with_its_waves(spark, ledger_of, tmp_path):
+    ledger, texts = ledger_of(), (f"string(id) AS {name}" for name in REQUEST_COLUMNS if name != "doc_id")
+    requests = spark.range(60).selectExpr("id AS doc_id", *texts)
+    Outbox(ledger, "test").send(requests, Gateway(REFUSING.sender, 1, 10), success=F.lit(False))
+    _, *waves = sorted((tmp_path / "work" / "commits").glob("*.json"))
+    assert len(waves) == 6 and len({commit.stat().st_size for commit in waves}) == 1
+    assert sorted(row.doc_id for row in reopened(ledger)["delivery_log"].collect()) == list(range(60))
+
+
 def test_by_default_a_stop_in_a_long_run_costs_only_the_wave_in_progress(spark, ledger_of):
     ledger, wave = ledger_of(), spark.sparkContext.defaultParallelism * REFUSING.requests_per_task
     texts = (f"string(id) AS {name}" for name in REQUEST_COLUMNS if name != "doc_id")

@@ -128,3 +128,18 @@ def test_a_failed_database_read_commits_nothing(ledger_of, workflow_database):
     with pytest.raises(Py4JJavaError):
         import_workflows(ledger, workflow_database, "no_such_view")
     assert "workflow_lookup" not in reopened(ledger)
+
+
+def test_a_folder_in_parts_shows_each_committed_part_once_and_no_other(spark, ledger_of):
+    ledger, written = ledger_of(), None
+    ledger.store(calls=spark.range(2))
+    for start in (2, 4):
+        written = ledger.write_part("calls", spark.range(start, start + 2), written)
+        ledger.commit(added={"calls": written})
+    ledger.write_part("calls", spark.range(100, 102), written)
+
+    restarted = Ledger(spark, ledger.sources.data_dir, ledger.work_dir)
+    restarted.commit(added={"calls": restarted.write_part("calls", spark.range(6, 8))})
+    assert sorted(row.id for row in restarted["calls"].collect()) == list(range(8))
+    restarted.compact("calls")
+    assert sorted(row.id for row in restarted["calls"].collect()) == list(range(8))
