@@ -7,6 +7,8 @@ are labelled only as a whole, so the field is trained on chains spliced from run
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -37,6 +39,10 @@ STEPS = 30
 # Bytes of text times languages that a task labels at once.
 CHUNK_CELLS = 10 << 20
 LABELS = "lang_pred string, score double, spans array<struct<start: bigint, length: bigint, lang: string>>"
+MODEL_ROW = (
+    "languages array<string>, lexicon_words array<bigint>, lexicon_features array<bigint>, "
+    "weights array<double>, transitions array<double>"
+)
 
 
 class LanguageModel(NamedTuple):
@@ -56,21 +62,16 @@ def train_language_model(
     """Fit the field to the `text` and `lang` of at most `max_rows` documents with at most `max_bytes` of text.
 
     Languages take turns in the sample, so a rare one is learned too. Rows without a language or a letter are left
-    out. If none remains, the model calls every text undetermined.
+    out. If none remains, the model calls every text undetermined. One task fits the sample and returns the model.
     """
     usable = docs.select("text", "lang").filter(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
-    sample = bounded_sample(usable, max_rows, max_bytes, balanced_by="lang").toArrow()
-    sample = sample.sort_by([("lang", "ascending"), ("text", "ascending")])
-    if not len(sample):
-        sample = pa.table({"text": [UNDETERMINED], "lang": [UNDETERMINED]})
-    languages = sample["lang"].combine_chunks().dictionary_encode()
-    words = _letter_words(sample["text"].combine_chunks())
-    labels = languages.indices.to_numpy()[owners(words.bounds)]
-    lexicon = _lexicon(words, labels, len(languages.dictionary))
-    order = _spliced_order(words.bounds, np.random.default_rng(seed))
-    chains = Words(words.distinct, words.codes[order], np.append(np.arange(0, len(order), CHAIN_WORDS), len(order)))
-    fitted = _fit(_features(words.distinct, *lexicon), chains, labels[order], len(languages.dictionary))
-    return LanguageModel(languages.dictionary.to_pylist(), *lexicon, *fitted)
+    sample = bounded_sample(usable, max_rows, max_bytes, balanced_by="lang")
+    fitted = sample.repartition(1).mapInArrow(partial(_model_row, seed), MODEL_ROW).toArrow()
+    if not len(fitted):
+        return _train(pa.table({"text": [UNDETERMINED], "lang": [UNDETERMINED]}), seed)
+    languages, words, features, *matrices = (column[0].values for column in fitted.columns)
+    matrices = (matrix.to_numpy().reshape(len(languages), -1) for matrix in matrices)
+    return LanguageModel(languages.to_pylist(), words.to_numpy().view(np.uint64), features.to_numpy(), *matrices)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -87,6 +88,26 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return with_fields(spread(docs), labels)
 
 
+def _model_row(seed: int, sample: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The model of a sample as one row of flat lists, or no row for an empty sample."""
+    if rows := list(filter(len, sample)):
+        languages, words, features, weights, transitions = _train(pa.Table.from_batches(rows), seed)
+        lists = (languages, words.view(np.int64), features, weights.ravel(), transitions.ravel())
+        yield pa.record_batch([pa.array([values]) for values in lists], names=LanguageModel._fields)
+
+
+def _train(sample: pa.Table, seed: int) -> LanguageModel:
+    sample = sample.sort_by([("lang", "ascending"), ("text", "ascending")])
+    languages = sample["lang"].combine_chunks().dictionary_encode()
+    words = _letter_words(sample["text"].combine_chunks())
+    labels = languages.indices.to_numpy()[owners(words.bounds)]
+    lexicon = _lexicon(words, labels, len(languages.dictionary))
+    order = _spliced_order(words.bounds, np.random.default_rng(seed))
+    chains = Words(words.distinct, words.codes[order], np.append(np.arange(0, len(order), CHAIN_WORDS), len(order)))
+    fitted = _fit(_features(words.distinct, *lexicon), chains, labels[order], len(languages.dictionary))
+    return LanguageModel(languages.dictionary.to_pylist(), *lexicon, *fitted)
+
+
 def _label(model: LanguageModel, texts: pa.Array) -> pa.StructArray:
     words = _letter_words(texts)
     scores = _scores(_features(words.distinct, model.lexicon_words, model.lexicon_features), model.weights)
