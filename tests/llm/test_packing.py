@@ -1,5 +1,6 @@
 """Packing, by unpacking its sequences again."""
 
+import math
 import zlib
 from collections import Counter
 from itertools import pairwise, product
@@ -54,6 +55,22 @@ def test_odd_rows_and_many_copies_come_back_from_the_sequences(spark):
     assert set(padding) == {pad} and len(padding) < 1000
 
 
+def test_curve_keys_equal_a_plain_projection_of_the_hashed_token_counts(spark):
+    encode, directions = library_ids(VOCABULARY), np.random.default_rng(7).standard_normal((1024, 6)).T.tolist()
+
+    def cell_of(text):
+        ids = [*encode(text or ""), 1]
+        counts = Counter(token * 0xBF58476D1CE4E5B9 % 2**64 >> 54 for token in ids)
+        point = [sum(math.sqrt(n / len(ids)) * axis[bucket] for bucket, n in counts.items()) for axis in directions]
+        return [int(1023 / (1 + math.exp(-1.7 * value))) for value in point]
+
+    texts = [None, "", *(prose(number, 1 + 40 * number) for number in range(30))]
+    docs = documents(spark, [doc(number, text) for number, text in enumerate(texts)])
+    pieces = pack_documents(docs, tokenizer_path(VOCABULARY), 1, seed=7).filter("start = 0").orderBy("doc_id")
+    expected = hilbert_keys(np.array([cell_of(text) for text in texts]), 10)
+    assert [piece.curve_key for piece in pieces.collect()] == expected.tolist()
+
+
 def test_documents_on_one_topic_are_neighbours(spark):
     topics = ["ship sail harbour wind", "loan bank credit rate", "goal match team coach", "cell gene virus blood"]
     rows = [doc(number, f"{topics[number % 4]} " * 200 + prose(number, 1)) for number in range(200)]
