@@ -20,18 +20,22 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.batches import bounds_of, lists_of, owners, places, struct_of
+from ledgerflow.llm.batches import bounds_of, lists_of, struct_of
 from ledgerflow.llm.frames import annotate, with_kept, with_lowest_ids
 from ledgerflow.operators.components import connected_components, merge_roots
 from ledgerflow.sources.files import materialize
 
+MIN_PIVOTS = 4
 MAX_PIVOTS = 4_096
+# A longer vector counts as several rows of a tile, which bounds the tile's bytes as well as its pairs.
+ROW_COMPONENTS = 128
 BLOCK_ROWS = 512
+BLOCK_PAIRS = 1 << 20
 # Rounding may send a vector to one cell too many, but never to one too few.
 SLACK = 1e-6
 
 
-def group_similar_vectors(vectors: DataFrame, threshold: float = 0.9, tile_rows: int = 2_048) -> DataFrame:
+def group_similar_vectors(vectors: DataFrame, threshold: float = 0.9, tile_rows: int = 16_384) -> DataFrame:
     """Add `n_links`, `component_id` (the lowest `vec_id` that links reach) and `kept` (the row has that id).
 
     Two rows are linked if their `embedding`s have the same length and a cosine of `threshold` or more, in double
@@ -39,7 +43,8 @@ def group_similar_vectors(vectors: DataFrame, threshold: float = 0.9, tile_rows:
     empty or zero, or has a null or non-finite component, links with nothing. A null id never names a group that
     has another; in a group of null ids alone, all rows count as kept. A very long embedding is compared whole.
 
-    A task compares about `tile_rows` hosts with four times as many guests at once. The result does not depend on it.
+    A task compares about `tile_rows` hosts, by default at most 16 MiB of doubles, with four times as many guests.
+    Larger tiles mean fewer cells and so fewer copies of each vector. The result does not depend on their size.
     """
     if not -1 <= threshold <= 1:
         raise ValueError("threshold must be a cosine")
@@ -71,11 +76,17 @@ def _vector_key() -> Column:
     return F.unhex(F.md5(F.to_json("embedding")))
 
 
+def _weight() -> Column:
+    """How many rows of a tile the vector takes up."""
+    return F.greatest(F.size("embedding") / ROW_COMPONENTS, F.lit(1.0))
+
+
 def _choose_pivots(nodes: DataFrame, tile_rows: int) -> np.ndarray:
     """A sample of the distinct vectors, so that dense regions get more cells."""
-    wanted = min(math.ceil(nodes.count() / tile_rows), MAX_PIVOTS)
+    weight = nodes.agg(F.sum(_weight())).first()[0] or 0
+    wanted = min(max(math.ceil(weight / tile_rows), MIN_PIVOTS), MAX_PIVOTS)
     sample = nodes.orderBy("key").limit(wanted).select("embedding").toArrow()["embedding"].combine_chunks()
-    return _unit(_matrix(sample)) if wanted else np.zeros((1, 1))
+    return _unit(_matrix(sample)) if len(sample) else np.zeros((1, 1))
 
 
 def _router(pivots: np.ndarray, radius: float, nodes: DataFrame) -> Column:
@@ -117,7 +128,8 @@ def _tiles(routed: DataFrame, tile_rows: int) -> DataFrame:
     stays = routed.withColumn("cell", F.explode(F.array_append("visits", F.col("home")))).drop("visits")
     at_home = F.col("cell") == F.col("home")
     cells = stays.groupBy("cell").agg(
-        F.ceil(F.count_if(at_home) / tile_rows).alias("slices"), F.ceil(F.count("*") / (4 * tile_rows)).alias("lanes")
+        F.ceil(F.sum(F.when(at_home, _weight())) / tile_rows).alias("slices"),
+        F.ceil(F.sum(_weight()) / (4 * tile_rows)).alias("lanes"),
     )
     cells = materialize(cells.filter("slices > 0"))
     own_slice, own_lane = (F.pmod(F.xxhash64("node", F.lit(count)), count) for count in ("slices", "lanes"))
@@ -148,8 +160,9 @@ def _join_tile(tile: pa.Table, threshold: float) -> pa.Table:
     # The hosts are in every lane of their slice, and meet each other in the first.
     probes = np.arange(len(nodes)) if tile["lane"][0].as_py() == 0 else np.flatnonzero(~is_host)
     links, root = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
-    for start in range(0, len(probes), BLOCK_ROWS):
-        block = probes[start : start + BLOCK_ROWS]
+    step = math.ceil(BLOCK_PAIRS / max(len(hosts), 1))
+    for start in range(0, len(probes), step):
+        block = probes[start : start + step]
         close = rough[block] @ rough_hosts >= threshold - rounding
         left, right = block[close.any(axis=1)], hosts[close.any(axis=0)]
         row, column = np.nonzero(vectors[left] @ vectors[right].T / np.outer(norms[left], norms[right]) >= threshold)
@@ -164,9 +177,9 @@ def _join_tile(tile: pa.Table, threshold: float) -> pa.Table:
 
 def _matrix(vectors: pa.Array) -> np.ndarray:
     """The vectors as rows of doubles, each scaled exactly, by a power of two, so that no square overflows."""
-    bounds = bounds_of(pc.list_value_length(vectors).to_numpy())
-    matrix = np.zeros((len(vectors), np.diff(bounds).max()))
-    matrix[owners(bounds), places(bounds)] = vectors.flatten().cast(pa.float64()).to_numpy()
+    lengths = pc.list_value_length(vectors).to_numpy()
+    matrix = np.zeros((len(vectors), lengths.max()))
+    matrix[np.arange(lengths.max()) < lengths[:, None]] = vectors.flatten().cast(pa.float64()).to_numpy()
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 

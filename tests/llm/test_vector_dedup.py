@@ -47,6 +47,14 @@ def test_planted_and_odd_rows_agree_with_all_pairs(spark, tile_rows):
     assert_untouched(found, "key", "node", "cell")
 
 
+def test_long_vectors_that_each_fill_a_tile_agree_with_all_pairs(spark):
+    random = np.random.default_rng(4)
+    centres = [random.standard_normal(length) for length in (8, 300, 2_000)]
+    rows = list(enumerate((centre + random.standard_normal(len(centre)) / 3).tolist() for centre in centres * 12))
+    found = group_similar_vectors(spark.createDataFrame(rows, SCHEMA).coalesce(2), tile_rows=12)
+    assert_same_rows(found.select(*RESULT), brute_force(rows))
+
+
 def test_the_query_agrees_with_all_pairs(spark, sample_dir):
     rows = [(row["vec_id"], row["embedding"]) for row in table_rows(sample_dir, "embeddings")]
     assert_same_rows(queries.embedding_groups(spark, sample_dir), brute_force(rows))
