@@ -1,23 +1,37 @@
-"""Route bank transactions as they arrive, and look at the held ones again whenever the job runs."""
+"""Route bank transactions as they arrive, and look at the undecided ones again whenever the job runs.
+
+Every unsent deposit that the stream brings is in exactly one of four tables. Those to send or to exclude are decided,
+and stay where they are. The others wait: a candidate is *held* for want of a keyword, and a deposit that is no
+candidate, such as a draft or a claimed one, is *blocked*.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.config import Settings
-from ledgerflow.functions.rules import decode
+from ledgerflow.functions.rules import decode, first_match, holds
+from ledgerflow.operators.changes import upsert_by_key
 from ledgerflow.operators.delivery import Gateway
-from ledgerflow.operators.joins import mark_matching
+from ledgerflow.operators.joins import keep_matching, narrowed_to
+from ledgerflow.operators.keywords import Keywords
 from ledgerflow.plans.bank import feed, gates
+from ledgerflow.plans.master import with_master
 from ledgerflow.sources.files import materialize
 from ledgerflow.sources.ledger import Dataset, Ledger
+from ledgerflow.sources.tables import Tables
 from ledgerflow.streaming.runner import Changes, drain
 
 OUTBOX = "bank_feed_outbox"
 EXCLUSIONS = "bank_feed_exclusion"
 HELD = "bank_feed_held"
-_TABLES = {"send": OUTBOX, "exclude": EXCLUSIONS, "hold": HELD}
+BLOCKED = "bank_feed_blocked"
+_DECIDED = {"send": OUTBOX, "exclude": EXCLUSIONS}
+_WAITING = {"hold": HELD, "block": BLOCKED}
+_TABLES = _DECIDED | _WAITING
 _RUNS = "bank_feed_runs"
 
 
@@ -25,39 +39,74 @@ def route_bank_feed(ledger: Ledger, txns: DataFrame, settings: Settings) -> Data
     """Do one run over the stream `txns`, and return every candidate so far with its route.
 
     The keyword rules are read afresh. Rows to send go to `bank_feed_outbox` and excluded ones to
-    `bank_feed_exclusion`, once each. The rest wait in `bank_feed_held` for as long as they remain candidates.
+    `bank_feed_exclusion`, once each, however often they arrive. Waiting deposits, and those that an operator has
+    reset, are judged by the values that they have now, so the host's corrections and approvals are followed.
     """
     run = ledger.marks.get(_RUNS, 0) + 1
     keywords = gates.literal_keywords(gates.active_keyword_rules(ledger))
 
     def route(rows: DataFrame) -> dict[str, Dataset]:
-        routed = gates.with_route(gates.candidates(rows, ledger, settings).select(txns.columns), keywords, settings)
-        if keywords.is_empty:
-            routed = routed.withColumn("route", F.lit("hold"))
-        routed = routed.withColumn("decided_in_run", F.when(F.col("route") != "hold", run))
+        decided_in_run = F.when(F.col("route").isin(*_DECIDED), run).alias("decided_in_run")
+        routed = _with_route(rows, ledger, keywords, settings).select(*txns.columns, "route", decided_in_run)
         return ledger.write_split("bank_feed_routed", routed, decode("route", _TABLES), _TABLES.values())
 
-    if HELD in ledger:
-        decided = route(ledger[HELD])
-        ledger.commit(replaced={HELD: decided.pop(HELD)}, added=decided)
-    arriving = txns.filter(gates.is_deposit() & gates.is_approved() & gates.is_new())
-    drain(arriving, ledger, "bank_feed", lambda arrived: Changes(added=route(ledger.read(arrived))))
+    def route_unknown(arrived: Dataset) -> Changes:
+        rows = ledger.read(arrived)
+        # The host changes a row by writing its file anew, and the stream then brings all that file's rows again.
+        known = narrowed_to(_routed(ledger, _TABLES), rows, "txn_id")
+        return Changes(added=route(rows.join(known, "txn_id", "left_anti")))
+
+    if HELD in ledger or feed.RESETS in ledger:
+        written = route(_undecided(ledger))
+        waiting = {name: written.pop(name) for name in _WAITING.values()}
+        ledger.commit(replaced=waiting, added=written)
+    drain(txns.filter(_is_unsent_deposit()), ledger, "bank_feed", route_unknown)
     ledger.commit(marks={_RUNS: run})
-    routes = ledger[OUTBOX].unionByName(ledger[EXCLUSIONS]).unionByName(ledger[HELD])
-    return routes.select("txn_id", "route", "decided_in_run")
+    return _routed(ledger, _DECIDED | {"hold": HELD}).select("txn_id", "route", "decided_in_run")
 
 
 def send_routed(ledger: Ledger, gateway: Gateway, settings: Settings) -> DataFrame:
     """Act on the stream's decisions for the transactions that still wait for their first attempt.
 
-    The gates are tested again as the tables are now. A transaction that no longer passes them has the outcome
-    `withdrawn` and stays as it is; if that is because it was claimed, `claim_id` names the lowest such claim.
+    All gates are tested again as the tables are now, so a corrected counterparty overrules the `decision` either way.
+    A transaction that is now neither to be sent nor excluded has the outcome `withdrawn` and stays as it is, for the
+    next run to test; if that is because it was claimed, `claim_id` names the lowest such claim.
     """
-    decisions = ledger[OUTBOX].unionByName(ledger[EXCLUSIONS]).selectExpr("txn_id", "route AS decision")
+    keywords = gates.literal_keywords(gates.active_keyword_rules(ledger))
+    decisions = _routed(ledger, _DECIDED).selectExpr("txn_id", "route AS decision")
     waiting = materialize(ledger["bank_txn"].filter(gates.is_new()).join(decisions, "txn_id"))
-    sound = gates.in_scope(waiting.filter(gates.is_deposit() & gates.is_approved()), ledger, settings)
-    checked = mark_matching(gates.with_lowest_claim(waiting, ledger), sound, "txn_id", "sound", unique=True)
-    route = F.when(F.col("sound") & F.isnull("claim_id"), F.col("decision")).otherwise("hold")
-    followed = feed.follow_routes(ledger, checked.withColumn("route", route), gateway, settings)
+    followed = feed.follow_routes(ledger, _with_route(waiting, ledger, keywords, settings), gateway, settings)
     outcome = decode("outcome", {"held": "withdrawn"}, F.col("outcome")).alias("outcome")
     return followed.select("txn_id", "bill_no", "decision", outcome, "claim_id", *feed.STATUSES)
+
+
+def _is_unsent_deposit() -> Column:
+    return gates.is_deposit() & gates.is_new()
+
+
+def _with_route(txns: DataFrame, tables: Tables, keywords: Keywords, settings: Settings) -> DataFrame:
+    """Add each transaction's `route`, and the `claim_id` of the lowest claim that blocks it."""
+    checked = with_master(gates.with_lowest_claim(txns, tables), tables, "org", in_scope=gates.org_in_scope(settings))
+    is_open = F.col("in_scope") & gates.is_deposit() & gates.is_approved() & F.isnull("claim_id")
+    route = first_match((~holds(is_open), "block"), (F.lit(keywords.is_empty), "hold"), default=F.col("route"))
+    return gates.with_route(checked, keywords, settings).withColumn("route", route).drop("in_scope")
+
+
+def _routed(ledger: Ledger, routes: Mapping[str, str]) -> DataFrame:
+    """The transactions that have one of the routes, as they were when they got it."""
+    rows = ledger.received("bank_txn").limit(0).withColumn("route", F.lit(None).cast("string"))
+    for name in routes.values():
+        if name in ledger:
+            rows = rows.unionByName(ledger[name], allowMissingColumns=True)
+    return rows
+
+
+def _undecided(ledger: Ledger) -> DataFrame:
+    """The deposits that wait or were reset, as they are now. One that the table lacks for a while stays as it was."""
+    waiting = _routed(ledger, _WAITING)
+    wanted = waiting.select("txn_id")
+    if feed.RESETS in ledger:
+        resets = ledger[feed.RESETS].select("txn_id")
+        wanted = wanted.union(resets.join(_routed(ledger, _DECIDED), "txn_id", "left_anti"))
+    present = keep_matching(ledger["bank_txn"], wanted, "txn_id")
+    return materialize(upsert_by_key(waiting, present, "txn_id", on_insert={}).filter(_is_unsent_deposit()))
