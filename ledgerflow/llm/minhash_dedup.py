@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from ledgerflow.llm import batches
 from ledgerflow.llm.batches import bounds_of, lists_of, over_texts, scramble, struct_of, window_hashes, word_hashes
 from ledgerflow.llm.bloom import BloomFilter
-from ledgerflow.llm.frames import annotate, text_key, with_kept, with_lowest_ids
+from ledgerflow.llm.frames import WORD, annotate, text_key, text_or_empty, with_kept, with_lowest_ids, with_match
 from ledgerflow.operators import unused_name
 from ledgerflow.operators.components import connected_components, merge_roots
 from ledgerflow.operators.joins import lookup, salted_lookup
@@ -69,7 +69,7 @@ def group_near_duplicates(
     A null id never names a group that has another; in a group of null ids alone, all rows count as kept.
     A very long text is hashed and compared whole, at eight bytes a shingle.
     """
-    groups = group_texts(docs, shingle_words, threshold, banding).drop("first_id")
+    groups = group_texts(docs, shingle_words, threshold, banding).drop("first_id", "n_rows")
     grouped = annotate(docs, text_key(), groups).withColumn("n_shingles", F.coalesce("n_shingles", F.lit(0)))
     return with_kept(grouped, "doc_id")
 
@@ -79,7 +79,8 @@ def group_texts(
 ) -> DataFrame:
     """The groups of `group_near_duplicates` without the texts.
 
-    Returns per distinct text that has a word: `text_key`, `first_id` (its lowest), `n_shingles` and `component_id`.
+    Returns per distinct text that has a word: `text_key`, its `n_rows` and the lowest of their ids as `first_id`,
+    `n_shingles` and `component_id`.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
@@ -97,7 +98,7 @@ def group_texts(
         components = connected_components(components.union(more_links))
 
     groups = with_lowest_ids(texts.drop("halves"), components)
-    return groups.select("text_key", "first_id", "n_shingles", "component_id")
+    return groups.select("text_key", "n_rows", "first_id", "n_shingles", "component_id")
 
 
 def drop_near_duplicates(
@@ -105,13 +106,19 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep the row of lowest `doc_id` in each group of `group_near_duplicates`, with its columns unchanged.
 
-    Of rows that repeat both that id and its text, one stays.
+    Of rows that repeat both that id and its text, one stays. A Bloom filter picks out the texts that may lose a row,
+    and only these and the wordless ones, which are in no group, are shuffled.
     """
-    key = unused_name("row_key", docs)
-    keyed = docs.withColumn(key, F.concat_ws(" ", F.hex(text_key()), "doc_id"))
-    grouped = group_near_duplicates(keyed.select("doc_id", "text", key), shingle_words, threshold, banding)
-    # Removing repeats and joining go by the same key, so the texts are shuffled only once.
-    return keyed.dropDuplicates([key]).join(grouped.filter("kept").select(key).distinct(), key, "left_semi").drop(key)
+    groups = group_texts(docs, shingle_words, threshold, banding)
+    losing = groups.filter("n_rows > 1 OR NOT first_id <=> component_id")
+    losing = materialize(losing.select("text_key", "component_id"))
+    hit, found, key = (unused_name(name, docs) for name in ("hit", "found", "row_key"))
+    probed = BloomFilter.of(losing.select("text_key")).mark(docs, text_key(), hit)
+    in_doubt = F.col(hit) | ~text_or_empty().rlike(WORD)
+    judged = with_match(probed.filter(in_doubt), text_key(), losing, found)
+    kept = judged.filter(F.isnull(found) | F.col(found)["component_id"].eqNullSafe(F.col("doc_id"))).drop(found)
+    once = kept.withColumn(key, text_key()).dropDuplicates([key, "doc_id"]).drop(key)
+    return once.union(probed.filter(~in_doubt)).drop(hit)
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -157,7 +164,8 @@ def _sketch_distinct_texts(docs: DataFrame, width: int, banding: Banding) -> Dat
     """One numbered `node` for each distinct text that has a word."""
     sketch = over_texts(partial(_sketch, width, banding), "n_shingles bigint, halves array<bigint>")
     sketches = docs.select("doc_id", "text_key", sketch.alias("sketch")).select("doc_id", "text_key", "sketch.*")
-    distinct = sketches.groupBy("text_key", "n_shingles", "halves").agg(F.min("doc_id").alias("first_id"))
+    copies = sketches.groupBy("text_key", "n_shingles", "halves")
+    distinct = copies.agg(F.count("*").alias("n_rows"), F.min("doc_id").alias("first_id"))
     return materialize(distinct.filter("n_shingles > 0").withColumn("node", F.monotonically_increasing_id()))
 
 
@@ -215,13 +223,14 @@ def _full_sets(docs: DataFrame, texts: DataFrame, stars: DataFrame, width: int)
 
 
 def _confirm(pairs: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
-    """The stored pairs of nodes whose full sets are similar enough."""
+    """The stored pairs of a leader and a follower whose full sets are similar enough."""
     pairs = pairs.toDF("a", "b")
     if pairs.isEmpty():
         return pairs
     # Sets of near copies compress so well that their file size says nothing about the size of a broadcast.
-    for end in ("a", "b"):
-        pairs = salted_lookup(pairs, sets.toDF(end, f"set_{end}"), end, "inner", shuffle=True)
+    pairs = salted_lookup(pairs, sets.toDF("a", "set_a"), "a", "inner", shuffle=True)
+    # A follower has at most one leader per table, so it is never a hot key.
+    pairs = pairs.join(sets.toDF("b", "set_b").hint("shuffle_hash"), "b")
     common = F.size(F.array_intersect("set_a", "set_b"))
     return materialize(pairs.filter(_similar(common, F.size("set_a") + F.size("set_b"), least)).select("a", "b"))
 

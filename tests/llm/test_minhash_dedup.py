@@ -2,6 +2,7 @@
 
 import random
 import string
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -95,5 +96,17 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     assert_same_rows(kept, [row | dict.fromkeys(["kept", "others", "a.b"], "mine") for row in [rows[0], *rows[3:]]])
 
 
+def test_dropping_agrees_with_all_pairs_on_repeated_wordless_and_unnamed_rows(spark):
+    text, unnamed = prose("copied", 100), prose("unnamed", 100)
+    rows = [doc(number, prose(number, 30)) for number in range(100, 400)] + [doc(100, prose("same id", 30))]
+    rows += [doc(7, text), doc(9, text), doc(8, edited(text, 1, 0)), doc(7, edited(text, 1, 1)), doc(None, text)]
+    rows += [doc(None, unnamed), doc(None, edited(unnamed, 1, 0)), doc(1, None), doc(2, " \n"), doc(3, " \n")] * 2
+    kept = {(row["doc_id"], row["text"]) for row, found in zip(rows, brute_force(rows, 5)) if found["kept"]}
+    clashing = ("hit", "found", "found_key", "row_key", "n_rows", "component_id")
+    found = as_dicts(drop_near_duplicates(with_clashing_columns(documents(spark, rows), *clashing)))
+    assert Counter((row["doc_id"], row["text"]) for row in found) == Counter(kept)
+    assert_untouched(found, *clashing)
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert group_near_duplicates(documents(spark, [])).select(*RESULT).collect() == []
