@@ -34,9 +34,10 @@ def strip_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Remove the lines of recurring templates. A document goes only if that leaves it without a word.
 
     Near copies are told on the texts as they come. A group of them that would lose a line goes on as its first
-    document alone, as the next stage would not recognise the rest. Null and empty texts pass unchanged.
+    document alone, as the next stage would not recognise the rest. Null and empty texts pass unchanged. No task of
+    this stage runs Python.
     """
-    stripped = drop_recurring_lines(docs.select(DOCUMENT_COLUMNS), groups=group_texts(docs))
+    stripped = drop_recurring_lines(docs.select(DOCUMENT_COLUMNS), groups=group_texts(docs, native=True))
     return _as_documents(stripped.filter((F.col("n_dropped_lines") == 0) | F.col("text").rlike(WORD)))
 
 

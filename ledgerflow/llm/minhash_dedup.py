@@ -12,6 +12,8 @@ in two rounds, which together lose no link that confirming every candidate would
    these bounds their similarity, which rules out texts that merely share a passage. The rest are gathered in
    blocks of bounded size. Blocks that share a bucket are compared by a matrix product, which returns a link for
    each group that it merges and never a list of pairs.
+
+`minhash_native` has DataFrame operations for the steps that run in Python here.
 """
 
 from __future__ import annotations
@@ -28,12 +30,12 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import batches
+from ledgerflow.llm import batches, minhash_native
 from ledgerflow.llm.batches import bounds_of, lists_of, over_texts, scramble, struct_of, window_hashes, word_hashes
 from ledgerflow.llm.bloom import BloomFilter
 from ledgerflow.llm.frames import WORD, annotate, text_key, text_or_empty, with_kept, with_lowest_ids, with_match
 from ledgerflow.operators import unused_name
-from ledgerflow.operators.components import connected_components, merge_roots
+from ledgerflow.operators.components import components_by_joins, connected_components, merge_roots
 from ledgerflow.operators.joins import lookup, salted_lookup
 from ledgerflow.operators.sizing import spread
 from ledgerflow.sources.files import materialize
@@ -75,27 +77,27 @@ def group_near_duplicates(
 
 
 def group_texts(
-    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, banding: Banding = Banding()
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, banding: Banding = Banding(), native: bool = False
 ) -> DataFrame:
     """The groups of `group_near_duplicates` without the texts.
 
     Returns per distinct text that has a word: `text_key`, its `n_rows` and the lowest of their ids as `first_id`,
-    `n_shingles` and `component_id`.
+    `n_shingles` and `component_id`. With `native`, every step is a DataFrame operation and no task runs Python.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     least = Fraction(threshold).limit_denominator(10_000)
     keyed = spread(docs.select("doc_id", "text")).withColumn("text_key", text_key())
-    texts = _sketch_distinct_texts(keyed, shingle_words, banding)
+    texts = _sketch_distinct_texts(keyed, shingle_words, banding, native)
     followers = _bucket_followers(texts, banding)
     stars = materialize(followers.select("leader", "node").distinct())
-    sets = _full_sets(keyed, texts, stars, shingle_words)
+    sets = _full_sets(keyed, texts, stars, shingle_words, native)
 
-    components = connected_components(_confirm(stars, sets, least))
-    tiles = _tiles(*_unsettled(followers, components, sets, least)).groupBy("tile")
-    more_links = materialize(tiles.applyInArrow(lambda tile: _merge_tile(tile, least), "a bigint, b bigint"))
+    components_of = components_by_joins if native else connected_components
+    components = components_of(_confirm(stars, sets, least))
+    more_links = materialize(_tile_links(_tiles(*_unsettled(followers, components, sets, least)), least, native))
     if not more_links.isEmpty():
-        components = connected_components(components.union(more_links))
+        components = components_of(components.select("component", "node").union(more_links))
 
     groups = with_lowest_ids(texts.drop("halves"), components)
     return groups.select("text_key", "n_rows", "first_id", "n_shingles", "component_id")
@@ -160,12 +162,15 @@ def _sketch(width: int, banding: Banding, texts: pa.Array) -> pa.StructArray:
     return struct_of(n_shingles=np.diff(bounds), halves=lists_of(keys.ravel(), np.arange(len(bounds)) * keys.shape[1]))
 
 
-def _sketch_distinct_texts(docs: DataFrame, width: int, banding: Banding) -> DataFrame:
+def _sketch_distinct_texts(docs: DataFrame, width: int, banding: Banding, native: bool) -> DataFrame:
     """One numbered `node` for each distinct text that has a word."""
-    sketch = over_texts(partial(_sketch, width, banding), "n_shingles bigint, halves array<bigint>")
-    sketches = docs.select("doc_id", "text_key", sketch.alias("sketch")).select("doc_id", "text_key", "sketch.*")
-    copies = sketches.groupBy("text_key", "n_shingles", "halves")
-    distinct = copies.agg(F.count("*").alias("n_rows"), F.min("doc_id").alias("first_id"))
+    if native:
+        distinct = minhash_native.sketch_distinct_texts(docs, width, banding.halves, banding.rows, banding.seed)
+    else:
+        sketch = over_texts(partial(_sketch, width, banding), "n_shingles bigint, halves array<bigint>")
+        sketches = docs.select("doc_id", "text_key", sketch.alias("sketch")).select("doc_id", "text_key", "sketch.*")
+        copies = sketches.groupBy("text_key", "n_shingles", "halves")
+        distinct = copies.agg(F.count("*").alias("n_rows"), F.min("doc_id").alias("first_id"))
     return materialize(distinct.filter("n_shingles > 0").withColumn("node", F.monotonically_increasing_id()))
 
 
@@ -208,7 +213,7 @@ def _in_bounded_tasks(nodes: DataFrame, keys_each: int) -> DataFrame:
     return nodes.repartition(max(nodes.count() * keys_each // KEYS_PER_TASK + 1, cores), "node")
 
 
-def _full_sets(docs: DataFrame, texts: DataFrame, stars: DataFrame, width: int) -> DataFrame:
+def _full_sets(docs: DataFrame, texts: DataFrame, stars: DataFrame, width: int, native: bool) -> DataFrame:
     """The `shingles` of each `node` that shares a bucket. They are computed anew, as most texts never need them."""
 
     def listed(batch: pa.Array) -> pa.ListArray:
@@ -219,6 +224,8 @@ def _full_sets(docs: DataFrame, texts: DataFrame, stars: DataFrame, width: int)
     wanted = materialize(texts.select("node", "text_key").join(nodes, "node"))
     found = BloomFilter.of(wanted.select("text_key")).possible_hits(docs.drop("doc_id"), F.col("text_key"))
     found = found.distinct().join(wanted, "text_key")
+    if native:
+        return materialize(minhash_native.with_shingles(found.select("node", "text"), width))
     return materialize(found.select("node", over_texts(listed, "array<bigint>").alias("shingles")))
 
 
@@ -269,6 +276,12 @@ def _tiles(members: DataFrame, texts: DataFrame) -> DataFrame:
     return tiles.select(F.flatten(F.sort_array(blocks)).alias("tile"), "component", "shingles")
 
 
+def _tile_links(tiles: DataFrame, least: Fraction, native: bool) -> DataFrame:
+    if native:
+        return minhash_native.tile_links(tiles, partial(_similar, least=least))
+    return tiles.groupBy("tile").applyInArrow(lambda tile: _merge_tile(tile, least), "a bigint, b bigint")
+
+
 def _merge_tile(tile: pa.Table, least: Fraction) -> pa.Table:
     """Link the components of a tile that have texts whose full sets are similar enough."""
     names, component = np.unique(tile["component"].to_numpy(), return_inverse=True)

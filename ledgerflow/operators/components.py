@@ -67,11 +67,26 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         lowest = F.min_by("component", F.xxhash64("component", seed))
         merges.append(materialize(stars.groupBy("node").agg(lowest.alias("component"))))
         edges = materialize(_contract(stars.toDF("a", "b"), merges[-1]))
-    labels = merges.pop() if merges else edges.toDF("node", "component")
-    for merge in reversed(merges):
-        later = salted_lookup(merge, labels.toDF("component", "final"), "component")
-        labels = materialize(later.select("node", F.coalesce("final", "component").alias("component")))
-    return labels
+    return _final_labels(merges, edges)
+
+
+def components_by_joins(edges: DataFrame) -> DataFrame:
+    """Like `connected_components` without Python in the tasks, which takes more passes.
+
+    The first pass merges the second end of each edge into the first, so stars given hub first collapse at once.
+    """
+    edges = edges.toDF("a", "b").filter("a <> b")
+    merges = []
+    while not edges.isEmpty():
+        ends = edges.selectExpr("*", "explode(array(a, b)) AS node")
+        if merges:
+            ends = ends.withColumn("end", F.explode(F.array("a", "b")))
+            component = F.min_by("end", F.xxhash64("end", F.lit(len(merges))))
+        else:
+            component = F.coalesce(F.min(F.nullif("a", "node")), "node")
+        merges.append(materialize(ends.groupBy("node").agg(component.alias("component"))))
+        edges = materialize(_contract(edges, merges[-1]))
+    return _final_labels(merges, edges)
 
 
 def merge_roots(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -83,6 +98,15 @@ def merge_roots(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.nda
     return root
 
 
+def _final_labels(merges: list[DataFrame], edges: DataFrame) -> DataFrame:
+    """Follow each node through the merges of all passes. Without any, the `edges` are empty and so is the result."""
+    labels = merges[-1] if merges else edges.toDF("node", "component")
+    for merge in reversed(merges[:-1]):
+        later = salted_lookup(merge, labels.toDF("component", "final"), "component")
+        labels = materialize(later.select("node", F.coalesce("final", "component").alias("component")))
+    return labels
+
+
 def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
     for end in ("a", "b"):
         edges = salted_lookup(edges, merge.toDF(end, f"merged_{end}"), end, "inner")

@@ -10,9 +10,9 @@ import pytest
 
 from ledgerflow.llm import queries
 from ledgerflow.llm.batches import scramble
-from ledgerflow.llm.minhash_dedup import Banding, drop_near_duplicates, group_near_duplicates, half_keys
+from ledgerflow.llm.minhash_dedup import Banding, drop_near_duplicates, group_near_duplicates, group_texts, half_keys
 from tests.llm.corpus import assert_untouched, doc, documents, odd_documents, prose, with_clashing_columns, words_of
-from tests.support import as_dicts, assert_same_rows, session_conf, table_rows
+from tests.support import as_dicts, assert_same_rows, by_key, session_conf, table_rows
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 RESULT = ("doc_id", "n_shingles", "component_id", "kept")
@@ -110,3 +110,17 @@ def test_dropping_agrees_with_all_pairs_on_repeated_wordless_and_unnamed_rows(sp
 
 def test_an_empty_table_has_no_groups(spark):
     assert group_near_duplicates(documents(spark, [])).select(*RESULT).collect() == []
+
+
+@pytest.mark.parametrize("banding", [Banding(), Banding(halves=1, rows=0)], ids=["default", "one_bucket_for_all"])
+def test_groups_found_without_python_agree_with_all_pairs(spark, monkeypatch, banding):
+    monkeypatch.setattr("ledgerflow.llm.minhash_dedup.BLOCK_SHINGLES", 8_000)
+    texts = [*planted_texts(), *(row["text"] for row in odd_documents()), "É Mixed CASE", "É mixed case"]
+    rows = [doc(number, text) for number, text in enumerate(texts)]
+    firsts, copies = {row["text"]: row["doc_id"] for row in reversed(rows) if words_of(row["text"])}, Counter(texts)
+    found = group_texts(documents(spark, rows), banding=banding, native=True)
+    assert by_key(found, "first_id", "n_rows", "n_shingles", "component_id") == {
+        row["doc_id"]: (copies[text], row["n_shingles"], row["component_id"])
+        for text, row in zip(texts, brute_force(rows, 5))
+        if firsts.get(text) == row["doc_id"]
+    }

@@ -1,5 +1,6 @@
 """The stages in turn, on the sample corpus with planted and odd rows."""
 
+import re
 from collections import Counter
 
 import corpus_pipeline
@@ -9,7 +10,7 @@ from ledgerflow.sources.files import materialize
 from tests.llm.corpus import doc, documents, odd_documents, prose, with_clashing_columns, words_of
 from tests.llm.test_minhash_dedup import brute_force
 from tests.llm.test_token_counts import library_ids
-from tests.support import as_dicts, by_key, table_rows
+from tests.support import as_dicts, by_key, table_rows, written_plans
 
 FOOTER = "Subscribe to our newsletter, issue {}"
 
@@ -82,3 +83,13 @@ def test_an_empty_corpus_gives_no_sequences(spark, data_root, tmp_path):
     for name in ("documents", "labels"):
         read_table(spark, str(data_root / "sf0.001"), name).limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_stripping_lines_runs_no_python_on_the_executors(spark):
+    lines = [prose(seed, 80) for seed in range(3)]
+    texts = ["\n".join(lines), "\n".join([*lines, "Edited"]), f"{lines[0]}\n{prose('own', 200)}"]
+    docs = materialize(documents(spark, [doc(number, text) for number, text in enumerate(texts)]))
+    with written_plans() as plans:
+        stripped = materialize(corpus_pipeline.strip_recurring_lines(spark, docs, ""))
+    assert by_key(stripped, "doc_id", "text") == {0: texts[0], 2: prose("own", 200)}
+    assert plans and not any(re.search("Python|Pandas|Arrow", plan) for plan in plans)

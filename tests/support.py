@@ -6,11 +6,12 @@ from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from ledgerflow import Ledger
@@ -119,6 +120,19 @@ def session_conf(spark, settings):
             spark.conf.set(name, value)
 
 
+@contextmanager
+def written_plans():
+    """Gives a list that fills with the plan of each table that is written meanwhile."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def noting_plan(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    with patch.object(DataFrameWriter, "parquet", noting_plan):
+        yield plans
+
+
 def money(amount):
     return None if amount is None else Decimal(str(amount))
 
