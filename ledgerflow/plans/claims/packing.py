@@ -50,10 +50,10 @@ class Choice:
     def _fill(self, packing: np.ndarray, cost: np.ndarray) -> tuple[np.ndarray, bool]:
         """Branch and bound. The first branch adds a group of least cost, for the amount that the fewest such want."""
         group, amount, need = self._group, self._amount, self._need
-        best, stack, fruitless = packing, [(packing, np.arange(len(group)))], 0
+        left = self._supply - np.bincount(amount, need * packing[group]).astype(np.int64)
+        best, stack, fruitless = packing, [(packing, left, np.arange(len(group)))], 0
         while stack and fruitless < self._effort.branches:
-            packing, live = stack.pop()
-            left = self._supply - np.bincount(amount, need * packing[group]).astype(np.int64)
+            packing, left, live = stack.pop()
             live = live[np.bincount(group[live], need[live] > left[amount[live]], len(packing))[group[live]] == 0]
             if packing.sum() > best.sum():
                 best, fruitless = packing, 0
@@ -67,9 +67,11 @@ class Choice:
             choices = group[cheap[demand == demand.min()]]
             choice = choices[np.bincount(group[cheap], demand)[choices].argmin()]
             own, one = live[group[live] == choice], np.arange(len(packing)) == choice
-            stack += [(packing, live[group[live] != choice]), (packing + one, live)]
+            taken = np.zeros_like(left)
+            taken[amount[own]] = need[own]
+            stack += [(packing, left, live[group[live] != choice]), (packing + one, left - taken, live)]
             if (many := (left[amount[own]] // need[own]).min() // 4) > 1:
-                stack.append((packing + many * one, live))
+                stack.append((packing + many * one, left - many * taken, live))
         return best, not stack
 
     def _worth(self, counts: np.ndarray) -> float:

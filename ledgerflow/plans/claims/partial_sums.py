@@ -5,12 +5,14 @@ pairs each lower part with the upper parts that have the sum it lacks. So a sear
 rows, which Spark spreads over its tasks by their sums.
 
 In a small hand the parts are all subsets of its two halves, and no set is missed. In a larger one they are the smaller
-and the larger members of a set, up to three each.
+and the larger members of a set, up to three each. The largest hands have millions of lower parts for a few thousand
+upper ones, so a lower part whose sum none of these lacks is dropped in the task that lists it.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +24,8 @@ from ledgerflow.plans.claims.effort import Effort
 
 PART_MEMBERS = 3
 PARTS_PER_TASK = 1 << 20
+# An amount sets at most two marks, so about one lower part in 64 meets a mark by chance.
+MARKS_PER_AMOUNT = 128
 _PART = ["hand", "target", "sum", "members"]
 
 
@@ -42,12 +46,14 @@ def covering_sets(hands: DataFrame, slack: int, effort: Effort) -> DataFrame:
     """
     hands = hands.select("hand", "amounts", "complete", F.explode("targets").alias("target"))
     small, large = hands.filter("complete"), _in_lanes(hands.filter("NOT complete"), slack, effort)
-    room, size, last = F.col("target") + slack - F.col("sum"), F.size("members"), F.col("cents")
+    room, last = F.col("target") + slack - F.col("sum"), F.col("cents")
+    is_lacked = F.isnull("marks") | F.get("marks", _mark_of(F.col("sum"), slack))
     # The upper part has at most one member fewer than the lower, and none that is smaller.
-    lower = _ascending_sets(large, F.ceil(F.col("most") / 2), (last < 0) | ((size - 1) * last <= room))
-    upper = _ascending_sets(large, F.floor(F.col("most") / 2), (F.col("amounts")[0] < 0) | (room >= 0))
+    marked, half = _with_marks(large, slack), F.col("most") / 2
+    lower = _ascending_sets(marked, F.ceil(half), lambda size: (last < 0) | ((size - 1) * last <= room), is_lacked)
+    upper = _ascending_sets(large, F.floor(half), lambda _: (F.col("amounts")[0] < 0) | (room >= 0), F.lit(True))
     if effort.ways < math.inf:
-        ways = ["hand", "target", "sum", "size"]
+        ways, size = ["hand", "target", "sum", "size"], F.size("members")
         upper = top_per_group(upper.withColumn("size", size), ways, [F.desc("members")], effort.ways).select(_PART)
     in_order = (F.size("upper") == 0) | (F.array_max("lower") <= F.array_min("upper"))
     balanced = (F.size("lower") - F.size("upper")).isin(0, 1)
@@ -62,19 +68,39 @@ def covering_sets(hands: DataFrame, slack: int, effort: Effort) -> DataFrame:
 
 def _meet(lower: DataFrame, upper: DataFrame, slack: int) -> DataFrame:
     """Sums are joined in buckets as wide as the tolerance, of which an upper part reaches one or two."""
-
-    def bucket(value: Column) -> Column:
-        return value - F.pmod(value, F.lit(2 * slack + 1))
-
     lacking = F.col("lacking")
     upper = upper.selectExpr("hand", "target", "target - sum AS lacking", "members AS upper")
-    reached = F.array_distinct(F.array(bucket(lacking - slack), bucket(lacking + slack)))
+    reached = F.array_distinct(F.array(_bucket(lacking - slack, slack), _bucket(lacking + slack, slack)))
     upper = upper.withColumn("bucket", F.explode(reached))
-    lower = lower.withColumnRenamed("members", "lower").withColumn("bucket", bucket(F.col("sum")))
+    lower = lower.withColumnRenamed("members", "lower").withColumn("bucket", _bucket(F.col("sum"), slack))
     # The planner would size the parts by the few hands that they come from, and broadcast them.
     return lower.join(upper.hint("merge"), ["hand", "target", "bucket"]).filter(F.abs(F.col("sum") - lacking) <= slack)
 
 
+def _bucket(value: Column, slack: int) -> Column:
+    return value - F.pmod(value, F.lit(2 * slack + 1))
+
+
+def _mark_of(value: Column, slack: int) -> Column:
+    """The place of a sum's bucket among the `marks` of a hand."""
+    return F.pmod(F.xxhash64(_bucket(value, slack)), F.size("amounts") * MARKS_PER_AMOUNT).cast("int")
+
+
+def _with_marks(hands: DataFrame, slack: int) -> DataFrame:
+    """Where upper parts are single amounts, add `marks`: a list of flags, set for each bucket that one reaches."""
+
+    def reached(cents: Column) -> Column:
+        return F.array(*(_mark_of(F.col("target") - cents + off, slack) for off in (-slack, slack)))
+
+    def flags_up_to(place: Column, index: Column) -> Column:
+        gap = place - F.coalesce(F.get("places", index - 1), F.lit(-1)) - 1
+        return F.concat(F.array_repeat(F.lit(False), gap), F.array(F.lit(True)))
+
+    places = F.sort_array(F.array_distinct(F.flatten(F.transform("amounts", reached))))
+    placed = hands.withColumn("places", F.when(F.col("most") == 3, places))
+    return placed.withColumn("marks", F.flatten(F.transform("places", flags_up_to))).drop("places")
+
+
 def _half(side: int) -> Column:
     return F.filter("amounts", lambda _, index: index % 2 == side)
 
@@ -109,16 +135,19 @@ def _in_lanes(hands: DataFrame, slack: int, effort: Effort) -> DataFrame:
     return laned.withColumn("lane", F.expr("explode(sequence(0, lanes - 1))")).repartition(tasks, "hand", "lane")
 
 
-def _ascending_sets(hands: DataFrame, most: Column, is_viable: Column) -> DataFrame:
-    """The sets of up to `most` members, each extended while it is viable. A lane has every so-manyth first member."""
+def _ascending_sets(hands: DataFrame, most: Column, is_viable: Callable[[int], Column], is_wanted: Column) -> DataFrame:
+    """The sets of up to `most` members, each extended while it is viable at its size.
+
+    A set of several members is listed only if it is wanted. A lane has every so-manyth first member.
+    """
     sets = hands.withColumns({"sum": F.lit(0).cast("bigint"), "members": _nothing()})
     levels, indexes = [sets.filter("lane = 0")], F.expr("sequence(lane, size(amounts) - 1, lanes)")
     for size in range(1, PART_MEMBERS + 1):
         sets = sets.filter(most >= size).withColumn("index", F.explode(indexes))
         sets = sets.withColumn("cents", F.expr("amounts[index]"))
         grown = {"sum": F.col("sum") + F.col("cents"), "members": F.concat("members", F.array("cents"))}
-        sets = sets.withColumns(grown).filter(is_viable)
-        levels.append(sets)
+        sets = sets.withColumns(grown).filter(is_viable(size))
+        levels.append(sets.filter(is_wanted) if size > 1 else sets)
         indexes = F.expr("sequence(index, size(amounts) - 1)")
     return reduce(DataFrame.union, (level.select(_PART) for level in levels))
 

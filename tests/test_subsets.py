@@ -3,12 +3,12 @@
 import random
 from collections import Counter, defaultdict
 from decimal import Decimal
-from itertools import combinations, pairwise
+from itertools import combinations, combinations_with_replacement, pairwise
 
 import pytest
 
 from ledgerflow import SAMPLE_SETTINGS
-from ledgerflow.plans.claims import batches, queries, subset_search, subsets
+from ledgerflow.plans.claims import batches, partial_sums, queries, subset_search, subsets
 from ledgerflow.plans.claims.batches import BATCH_KEY
 from ledgerflow.plans.claims.effort import Effort
 from ledgerflow.plans.claims.partial_sums import covering_sets
@@ -98,6 +98,24 @@ def test_a_hot_batch_is_searched_in_bounded_hands_from_the_first_pass(ledger_of,
     assert len(sizes[0]) >= 9 and max(max(own, default=0) for own in sizes) <= effort.amounts_per_hand(2)
 
 
+def test_a_large_hand_finds_every_covering_set_and_shuffles_few_of_its_pairs(spark, monkeypatch):
+    amounts, deposit = sorted(random.Random(4).sample(range(-9_000, 10**6), 900)), 10**6
+    meet, joined = partial_sums._meet, []
+
+    def noting_parts(lower, *others):
+        joined.append(lower.count())
+        return meet(lower, *others)
+
+    monkeypatch.setattr(partial_sums, "_meet", noting_parts)
+    schema = "hand bigint, amounts array<struct<cents bigint, copies int>>, complete boolean, targets array<bigint>"
+    hand = spark.createDataFrame([(0, [(cents, 1) for cents in amounts], False, [deposit])], schema)
+    found = [tuple(row.members) for row in covering_sets(hand, 1, Effort()).collect()]
+    known, starts = set(amounts), (part for size in range(3) for part in combinations_with_replacement(amounts, size))
+    sets = ((*part, deposit + off - sum(part)) for part in starts for off in (-1, 0, 1))
+    assert sorted(found) == sorted(own for own in sets if own[-1] in known and own[-1] == max(own))
+    assert len(found) > 100 and joined[0] < 5_000
+
+
 def test_the_exact_setting_finds_groups_beyond_the_budgets(ledger_of):
     dice = random.Random(5)
     small = [([dice.randrange(-5, 70) for _ in range(11)], 100) for _ in range(20)]
