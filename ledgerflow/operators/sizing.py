@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 10 * 1024 * 1024
+SMALL_SIDE_BYTES = 1024 * 1024
 COSTLY_BYTES_PER_TASK = 4 * 1024 * 1024
 
 
@@ -14,6 +15,15 @@ def broadcast_if_small(table: DataFrame, max_bytes: int = BROADCAST_BYTES) -> Da
     return F.broadcast(table) if stored_bytes(table) <= max_bytes else table
 
 
+def sized_against(table: DataFrame, rows: DataFrame) -> DataFrame:
+    """Mark the table to be joined to `rows` by a shuffle, unless one of the two is small.
+
+    The planner sizes a side by its share of compressed files. Ids compress so well that it would collect the keys of
+    a large table on the driver and broadcast them, anew for every join.
+    """
+    return table.hint("merge") if min(stored_bytes(table), stored_bytes(rows)) > SMALL_SIDE_BYTES else table
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small table out to all cores before costly work per row. A large one has enough splits already."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -18,6 +18,7 @@ from ledgerflow.functions.rules import any_of, first_match, holds
 from ledgerflow.functions.text import non_blank
 from ledgerflow.operators.joins import lookup, mark_matching, salted_lookup
 from ledgerflow.operators.ranking import first_values
+from ledgerflow.operators.sizing import sized_against
 from ledgerflow.plans.claims.bank_info import COUNTERPARTY
 from ledgerflow.plans.codes import APPROVED, IN_REVIEW
 from ledgerflow.plans.receipts.lineage import lineage
@@ -43,7 +44,7 @@ def batch_token() -> Column:
 def with_early_flag(cited: DataFrame, tables: Tables, settings: Settings) -> DataFrame:
     """Add `early`: whether the row's bank serial is on a transaction from before the cutoff."""
     early = tables["bank_txn"].filter(F.col("txn_ts") < midnight(settings.claim_cutoff))
-    return mark_matching(cited, early, "bank_seq_no", "early", join=salted_lookup)
+    return mark_matching(cited, sized_against(early, cited), "bank_seq_no", "early", join=salted_lookup)
 
 
 def screen_claims(claims: DataFrame, tables: Tables, settings: Settings) -> DataFrame:
@@ -67,6 +68,7 @@ def screen_claims(claims: DataFrame, tables: Tables, settings: Settings) -> Data
         (F.col("early"), "before_cutoff"),
         default="eligible",
     )
+    lines, converted = sized_against(lines, claims), sized_against(converted, claims)
     return claims.join(lines, "claim_id", "left").join(converted, "claim_id", "left").withColumn("verdict", verdict)
 
 

@@ -9,6 +9,7 @@ from ledgerflow.config import Settings
 from ledgerflow.functions.money import TOTAL, or_zero, total
 from ledgerflow.operators.changes import union_tagged
 from ledgerflow.operators.joins import drop_matching, keep_matching, mark_matching
+from ledgerflow.operators.sizing import sized_against
 from ledgerflow.plans.events import order_submissions
 from ledgerflow.plans.orders.installments import ORDER_PLAN, current_installments, write_new_plans
 from ledgerflow.plans.receipts.conversion import convert_backlog
@@ -36,8 +37,9 @@ def take_in(ledger: Ledger, load: Tables, number: int, settings: Settings) -> No
     ledger.commit(added={layer: dataset for layers in written for layer, dataset in layers.items()})
     separate_ids(ledger)
     convert_backlog(ledger, settings)
-    submitted = order_submissions(ledger["doc_event"])
-    unplanned = drop_matching(submitted, ledger[ORDER_PLAN], "po_id") if ORDER_PLAN in ledger else submitted
+    unplanned = order_submissions(ledger["doc_event"])
+    if ORDER_PLAN in ledger:
+        unplanned = drop_matching(unplanned, sized_against(ledger[ORDER_PLAN], unplanned), "po_id")
     ledger.commit(added=write_new_plans(ledger, unplanned, settings))
 
     converted = lineage(ledger.created("receipt_line"))
@@ -47,8 +49,8 @@ def take_in(ledger: Ledger, load: Tables, number: int, settings: Settings) -> No
     }
     steps = union_tagged("step", reached).distinct()
     if STEPS in ledger:
-        steps = steps.join(ledger[STEPS], steps.columns, "left_anti")
-    conflicts = keep_matching(converted, lineage(ledger.received("receipt_line")), "claim_id")
+        steps = steps.join(sized_against(ledger[STEPS], steps), steps.columns, "left_anti")
+    conflicts = keep_matching(converted, sized_against(lineage(ledger.received("receipt_line")), converted), "claim_id")
     ledger.commit(
         added={STEPS: ledger.write(STEPS, steps.withColumn("load", F.lit(number)))},
         replaced={CONFLICTS: ledger.write(CONFLICTS, conflicts)},
@@ -61,7 +63,7 @@ def intake_report(ledger: Ledger) -> DataFrame:
     progress = ledger[STEPS].groupBy(_DOCUMENT).agg(*loads).filter(F.isnotnull("arrived_in"))
     entries = _documents(current_installments(ledger), lineage(ledger["receipt_line"]), "amount")
     sums = entries.groupBy(_DOCUMENT).agg(F.count("*").alias("entries"), total("amount").alias("amount"))
-    summed = progress.join(sums, _DOCUMENT, "left")
+    summed = progress.join(sized_against(sums, progress), _DOCUMENT, "left")
     summed = summed.withColumns({"entries": or_zero("entries"), "amount": or_zero("amount").cast(TOTAL)})
     conflicts = ledger[CONFLICTS].selectExpr("'claim' AS doc_type", "claim_id AS doc_id")
     return mark_matching(summed, conflicts, _DOCUMENT, "conflict")

@@ -15,6 +15,7 @@ from ledgerflow.functions.text import or_empty
 from ledgerflow.operators.changes import replace_children
 from ledgerflow.operators.ids import highest_ids, with_new_ids_for_copies
 from ledgerflow.operators.joins import lookup
+from ledgerflow.operators.sizing import sized_against
 from ledgerflow.plans.master import local_name, with_master
 from ledgerflow.sources.ledger import Dataset, Ledger
 from ledgerflow.sources.tables import Tables
@@ -48,7 +49,9 @@ def enriched_staging(tables: Tables, orders: DataFrame, settings: Settings) -> D
 
     A row that matches no line is kept. Gaps become 0 or empty, and quantities are not converted between units.
     """
-    staged = lookup(tables["plan_staging"], orders.selectExpr("po_id", "bill_no AS po_no"), "po_id", "inner")
+    staged = tables["plan_staging"]
+    orders = sized_against(orders, staged)
+    staged = lookup(staged, orders.selectExpr("po_id", "bill_no AS po_no"), "po_id", "inner")
     linked = lookup(staged.withColumn("base_qty", F.col("qty")), order_lines(orders), LINE_KEY)
     return with_master(linked, tables, "material", material_name=local_name(settings.locale_id)).select(
         "po_id",
@@ -64,7 +67,7 @@ def write_new_plans(ledger: Ledger, po_ids: DataFrame, settings: Settings) -> di
     if ORDER_PLAN in ledger:
         given = given.union(ledger.with_superseded(ORDER_PLAN).select("installment_id"))
     (last_id,) = highest_ids(given, "installment_id")
-    orders = orders.join(po_ids.select("po_id").distinct(), "po_id", "left_semi")
+    orders = orders.join(sized_against(po_ids, orders).select("po_id").distinct(), "po_id", "left_semi")
     plans = with_new_ids_for_copies(enriched_staging(ledger, orders, settings), "installment_id", last_id)
     written = ledger.write(ORDER_PLAN, plans, key=["po_id"])
     lists = _nested(ledger.read(written), ledger.received("purchase_order", as_stored=True))

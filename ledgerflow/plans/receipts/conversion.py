@@ -17,6 +17,7 @@ from ledgerflow.functions.money import AMOUNT
 from ledgerflow.operators.changes import nest_children
 from ledgerflow.operators.ids import with_new_ids
 from ledgerflow.operators.joins import drop_matching, keep_matching, lookup
+from ledgerflow.operators.sizing import sized_against
 from ledgerflow.plans.claims.bank_info import COUNTERPARTY, first_lines, with_synced_details
 from ledgerflow.plans.claims.batches import BATCH_KEY, HEADER_KEY, LINE_KEY, balances, eligible_claims, tally
 from ledgerflow.plans.claims.saves import with_status_steps
@@ -101,7 +102,7 @@ def _convert(ledger: Ledger, claims: DataFrame, settings: Settings, origin: str)
     header = ["receipt_id", *BATCH_KEY, "lead_claim_id", "amount", today, F.lit(APPROVED).alias("doc_status")]
     group_id = (F.col("group_id") if split_by else F.lit(None)).cast("bigint").alias("group_id")
     headers = ledger.write(RECEIPTS, receipts.select(*header, F.lit(origin).alias("origin"), group_id))
-    members = lookup(claims, receipts.select(*key, "receipt_id"), key, "inner")
+    members = lookup(claims, sized_against(receipts, claims).select(*key, "receipt_id"), key, "inner")
     lines = ledger.write_created("receipt_line", _receipt_lines(receipts, members, last_line_id).select("*", today))
     ledger.commit(added={RECEIPTS: headers} | lines)
     return ledger.read(headers), ledger.read(*lines.values())

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators.ids import highest_ids, with_new_ids
 from ledgerflow.operators.joins import drop_matching, keep_matching, lookup
+from ledgerflow.operators.sizing import sized_against
 from ledgerflow.sources.files import materialize
 from ledgerflow.sources.ledger import Ledger
 
@@ -41,6 +42,7 @@ def separate_ids(ledger: Ledger) -> None:
     if RECEIPTS not in ledger:
         return
     own, hosts = ledger.created("receipt_line"), ledger.received("receipt_line")
+    hosts = sized_against(hosts, own)
     clashes = {name: materialize(keep_matching(own.select(name).distinct(), hosts, name)) for name in _IDS}
     if all(ids.isEmpty() for ids in clashes.values()):
         return

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from ledgerflow.operators.joins import keep_matching
-from ledgerflow.operators.sizing import broadcast_if_small
+from ledgerflow.operators.sizing import broadcast_if_small, sized_against
 from ledgerflow.sources import overlay
 from ledgerflow.sources.files import SharedFolder, scratch_folder, write_parquet
 from ledgerflow.sources.overlay import CHILD_KEYS, KEYS
@@ -155,6 +155,7 @@ class Ledger:
             rows = keep_matching(rows, broadcast_if_small(keys), dataset.key)
         if needs_merge:
             newest = rows.groupBy(*dataset.key).agg(F.max(_COMMIT).alias(_COMMIT))
+            newest = newest if keys is not None else sized_against(newest, rows)
             rows = keep_matching(rows, newest, [*dataset.key, _COMMIT], unique=True)
         return rows.select(schema.names)
 
@@ -281,7 +282,8 @@ class Ledger:
         return self._given[name] if as_stored else self._given[name].select(SCHEMAS[name].names)
 
     def _loaded(self, name: str, rows: DataFrame) -> DataFrame:
-        return self._layer(f"{name}_loaded", rows.schema).join(rows, KEYS[name], "left_anti")
+        loaded = self._layer(f"{name}_loaded", rows.schema)
+        return loaded.join(sized_against(rows, loaded), KEYS[name], "left_anti")
 
     def _created(self, name: str, rows: DataFrame) -> DataFrame:
         return overlay.not_taken_over(name, self._layer(f"{name}_created", rows.schema), rows)

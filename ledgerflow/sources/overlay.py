@@ -23,6 +23,7 @@ from pyspark.sql.types import StructField, StructType
 from ledgerflow.functions.rules import any_of
 from ledgerflow.operators.ids import OWN_IDS_ABOVE
 from ledgerflow.operators.joins import keep_matching, lookup
+from ledgerflow.operators.sizing import sized_against
 from ledgerflow.sources.schemas import SCHEMAS
 
 KEYS = {
@@ -46,13 +47,14 @@ def as_edits(changes: DataFrame, rows: DataFrame, key: Sequence[str], earlier: D
     null, so that setting a value back also withdraws the earlier edit. Keys that `rows` lacks are ignored.
     """
     key, columns = list(key), edited_columns(changes, key)
-    paired = changes.join(rows.select(*key, F.struct(*columns).alias("_old")), key)
+    paired = changes.join(sized_against(rows, changes).select(*key, F.struct(*columns).alias("_old")), key)
     edits = paired.select(*key, *(_edit(F.col(name), F.col("_old")[name]).alias(name) for name in columns))
     if earlier is None:
         return edits.filter(any_of([F.isnotnull(name) for name in columns]))
     before = {name: f"_earlier_{name}" for name in columns if name in earlier.columns}
     differs = [~F.col(name).eqNullSafe(F.col(before[name]) if name in before else None) for name in columns]
-    return edits.join(earlier.withColumnsRenamed(before), key, "left").filter(any_of(differs)).drop(*before.values())
+    earlier = sized_against(earlier, changes).withColumnsRenamed(before)
+    return edits.join(earlier, key, "left").filter(any_of(differs)).drop(*before.values())
 
 
 def edited_columns(edits: DataFrame, key: Sequence[str]) -> list[str]:
@@ -73,7 +75,8 @@ def with_edits(rows: DataFrame, edits: DataFrame, key: Sequence[str]) -> DataFra
     """The rows with the values of the edits that stand."""
     values = {name: F.when(_stands(name), _edit_of(name)["value"]) for name in edited_columns(edits, key)}
     merged = {name: value.otherwise(F.col(name)) for name, value in values.items()}
-    return rows.join(_set_apart(edits, key), list(key), "left").withColumns(merged).select(rows.columns)
+    joined = rows.join(_set_apart(sized_against(edits, rows), key), list(key), "left")
+    return joined.withColumns(merged).select(rows.columns)
 
 
 def standing_edits(rows: DataFrame, edits: DataFrame, key: Sequence[str]) -> DataFrame:

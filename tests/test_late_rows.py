@@ -1,5 +1,7 @@
 """Rows that arrive after jobs have changed their tables, in the source folder or as a load."""
 
+import re
+
 import pytest
 
 from ledgerflow import SAMPLE_SETTINGS, TableFolder
@@ -19,6 +21,7 @@ from tests.support import (
     claim_line,
     reopened,
     write_tables,
+    written_plans,
 )
 
 
@@ -56,6 +59,17 @@ def test_a_load_with_clashing_ids_loses_nothing_reports_the_conflict_and_can_be_
     assert [tuple(row) for row in intake.intake_report(ledger).collect()] == [("claim", 1, 1, 1, 2, 107, True)]
 
 
+def test_the_keys_of_tables_that_are_not_small_are_never_broadcast(spark, ledger_of, tmp_path, monkeypatch):
+    monkeypatch.setattr("ledgerflow.operators.sizing.SMALL_SIDE_BYTES", 0, raising=False)
+    submission = {"event_id": 1, "operation": "order_submit", "po_id": 1}
+    ledger = ledger_of(claim_line=[claim_line(1)], plan_staging=[{"po_id": 1, "seq": 1}], doc_event=[submission])
+    load = TableFolder(spark, write_tables(tmp_path / "load", claim=[claim(1, 100)], purchase_order=[{"po_id": 1}]))
+    with written_plans() as plans:
+        intake.take_in(ledger, load, 1, SAMPLE_SETTINGS)
+    assert plans and not re.findall(r"BroadcastHashJoin \[(?:claim_id|po_id|bank_seq_no).*", "\n".join(plans))
+    assert by_key(intake.intake_report(ledger), "doc_type", "done_in", "amount") == {"claim": (1, 100), "order": (1, 0)}
+
+
 def test_a_load_that_lacks_a_column_changes_nothing(ledger_of):
     ledger = ledger_of(purchase_order=[{"po_id": 1}])
     load = {name: ledger[name].drop("section") for name in intake.TABLES}
