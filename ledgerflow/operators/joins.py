claim_detail_sync: shuffle the claims once instead of three times

Symptom: Syncing allocation rows wrote and read 92 MB of shuffle for 19 MB of input.
Evidence: The join of claims and first lines (37 MB) ran once for the update and again for the result, and the update shuffled all claims once more (18 MB) to learn the values it replaces.
Fix: Store the join once for both readers and pass the values already read to write_update, which still joins the source if the table has earlier edits or null or repeated keys.
Effect: at 1 GB of input CPU 276 -> 275 s, shuffle 0.97 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.33 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 226 -> 151 MB; at 6 GB of input CPU 797 -> 682 s, shuffle 5.81 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 1.63 -> 2.04 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 274 -> 284 s, shuffle 0.95 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.32 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 226 -> 151 MB.

@@ -86,6 +86,14 @@ def narrowed_to(table: DataFrame, wanted: DataFrame, on: Names) -> DataFrame:
     return keep_matching(table, F.broadcast(wanted), on) if stored_bytes(wanted) <= BROADCAST_BYTES else table
 
 
+def is_key(rows: DataFrame, on: Names) -> bool:
+    """Whether every row has a key of its own, without nulls. This reads and shuffles the keys."""
+    keys = as_names(on)
+    # Keys compress so well that adaptive execution, left to choose, would give one task millions of them to hold.
+    dealt = rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return dealt.select(F.count("*") == F.count_distinct(*keys)).first()[0]
+
+
 def _salts_per_key(rows: DataFrame, keys: list[str]) -> Column:
     """Into how many parts a key is split, so that no part has more than half of an even task's rows."""
     fingerprint = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"

@@ -15,7 +15,9 @@ from ledgerflow.operators.joins import lookup
 from ledgerflow.operators.ranking import first_values
 from ledgerflow.operators.sizing import broadcast_if_small
 from ledgerflow.plans.master import is_active, local_name, master_records, with_master
+from ledgerflow.sources.files import materialize
 from ledgerflow.sources.ledger import Ledger
+from ledgerflow.sources.overlay import OLD
 from ledgerflow.sources.schemas import SCHEMAS
 from ledgerflow.sources.tables import Tables
 
@@ -87,8 +89,11 @@ def sync_details(ledger: Ledger) -> DataFrame:
     """Refresh the allocation rows of all claims, and return each row with whether it `changed`."""
     stored = ledger.as_stored("claim")
     claims = with_synced_details(stored, ledger["claim_line"])
-    stale = claims.filter("NOT details <=> synced_details").selectExpr("claim_id", "synced_details AS details")
-    ledger.commit(added=ledger.write_update("claim", stale))
+    # The update and the result both read the joined claims.
+    claims = materialize(claims.select("claim_id", "details", "synced_details"))
+    stale = claims.filter("NOT details <=> synced_details")
+    changes = stale.selectExpr("claim_id", f"struct(details) AS {OLD}", "synced_details AS details")
+    ledger.commit(added=ledger.write_update("claim", changes))
     fields = _detail_fields(stored)
     before, after = F.col("row.details"), F.col("row.synced_details")
     shown = (

@@ -194,7 +194,8 @@ class Ledger:
     def write_update(self, name: str, changes: DataFrame) -> dict[str, Dataset]:
         """Write what must be `added` to overwrite the columns of `changes` in the source rows with its keys.
 
-        Only values that differ are written, and each holds until the host changes that value itself.
+        Only values that differ are written, and each holds until the host changes that value itself. A job that made
+        the changes from this table's rows can spare a join by passing the values it read as the struct `overlay.OLD`.
         """
         layer, rows = f"{name}_edits", self._with_created(name, self.received(name, as_stored=True))
         earlier = self._edits(name, rows, changes) if layer in self else None

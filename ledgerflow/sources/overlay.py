@@ -22,7 +22,7 @@ from pyspark.sql.types import StructField, StructType
 
 from ledgerflow.functions.rules import any_of
 from ledgerflow.operators.ids import OWN_IDS_ABOVE
-from ledgerflow.operators.joins import keep_matching, lookup
+from ledgerflow.operators.joins import is_key, keep_matching, lookup
 from ledgerflow.operators.sizing import sized_against
 from ledgerflow.sources.schemas import SCHEMAS
 
@@ -38,6 +38,8 @@ CHILD_KEYS = {"claim_line": ["claim_id", "line_id"]}
 CHANGEABLE = (*KEYS, *CHILD_KEYS)
 # A row of the host that agrees with a created one in these columns is that row. An equal id alone is only a clash.
 IDENTITIES = {"receipt_line": ["line_id", "receipt_id", "receipt_date", "section", "src_id", "amount"]}
+# The struct in which changes may bring along the values that their columns had when the job read them.
+OLD = "_old"
 
 
 def as_edits(changes: DataFrame, rows: DataFrame, key: Sequence[str], earlier: DataFrame | None) -> DataFrame:
@@ -45,10 +47,15 @@ def as_edits(changes: DataFrame, rows: DataFrame, key: Sequence[str], earlier: D
 
     An edit is a struct of the new `value` and the one in `rows` that it `replaced`. Where the two are equal it is
     null, so that setting a value back also withdraws the earlier edit. Keys that `rows` lacks are ignored.
+
+    Changes that come with their `OLD` values need no join to `rows`, unless earlier edits may have hidden the host's
+    values from the job or a key does not name exactly one row.
     """
-    key, columns = list(key), edited_columns(changes, key)
-    paired = changes.join(sized_against(rows, changes).select(*key, F.struct(*columns).alias("_old")), key)
-    edits = paired.select(*key, *(_edit(F.col(name), F.col("_old")[name]).alias(name) for name in columns))
+    key, columns = list(key), edited_columns(changes.drop(OLD), key)
+    stored = sized_against(rows, changes).select(*key, F.struct(*columns).alias(OLD))
+    has_stored_values = OLD in changes.columns and earlier is None and is_key(rows, key)
+    paired = changes if has_stored_values else changes.drop(OLD).join(stored, key)
+    edits = paired.select(*key, *(_edit(F.col(name), F.col(OLD)[name]).alias(name) for name in columns))
     if earlier is None:
         return edits.filter(any_of([F.isnotnull(name) for name in columns]))
     before = {name: f"_earlier_{name}" for name in columns if name in earlier.columns}

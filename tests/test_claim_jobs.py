@@ -1,5 +1,8 @@
 """Saving, exporting, clustering and balancing claims."""
 
+import re
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,10 +16,13 @@ from tests.support import (
     claim,
     claim_line,
     claim_save,
+    host_has,
+    plan_of,
     reopened,
     run_sql,
     stopping_at,
     table_rows,
+    written_plans,
 )
 
 
@@ -37,6 +43,40 @@ def test_detail_sync_skips_absent_fields_and_keeps_unknown_ones(ledger_of):
     assert stored == {1: [{"detail_id": 7, "cp_name": "Acme", "note": "keep"}]}
 
 
+def test_detail_sync_joins_the_claims_only_once(spark, sample_dir):
+    with written_plans() as plans:
+        plans.append(plan_of(queries.claim_detail_sync(spark, sample_dir)))
+    assert len(re.findall(r"\(\d+\) \w+Join", "".join(plans))) == 1
+
+
+@pytest.mark.parametrize(
+    ("names", "shown", "edits"),
+    [
+        ([(1, "old"), (2, "other")], [(1, "Acme", True), (2, "other", False)], [(1, "old")]),
+        ([(1, "old"), (None, "other")], [(1, "Acme", True), (None, "other", False)], [(1, "old")]),
+        ([(1, "old"), (1, "Acme")], [(1, "Acme", True), (1, "Acme", False)], [(1, "old")]),
+        ([(1, "old"), (1, None)], [(1, "Acme", True)] * 2, [(1, "old"), (1, None)] * 2),
+    ],
+)
+def test_detail_sync_with_null_and_repeated_ids_and_empty_claims(ledger_of, names, shown, edits):
+    detail = {"account_id": 5, "settle_type_id": 1}
+    claims = [claim(claim_id, 100, details=[{**detail, "cp_name": name}]) for claim_id, name in names]
+    claims += [claim(3, 100, details=[]), claim(4, 100, details=None)]
+    lines = [claim_line(claim_id, line_id=n, cp_name="Acme") for n, claim_id in enumerate([1, None, 3, 4])]
+    ledger = ledger_of(claim=claims, claim_line=lines)
+    synced = bank_info.sync_details(ledger).select("claim_id", "cp_name", "changed")
+    written = ledger["claim_edits"].selectExpr("claim_id", "details.replaced[0].cp_name")
+    assert (Counter(synced.collect()), Counter(written.collect())) == (Counter(shown), Counter(edits))
+
+
+def test_a_later_detail_sync_replaces_the_value_of_the_host_and_not_its_own(ledger_of):
+    ledger = ledger_of(claim=[claim(1, 100, details=[None])], claim_line=[claim_line(1, cp_name="Acme")])
+    bank_info.sync_details(ledger)
+    ledger = host_has(ledger, claim_line=[claim_line(1, cp_name="Apex")])
+    assert by_key(bank_info.sync_details(ledger), "claim_id", "cp_name", "changed") == {1: ("Apex", True)}
+    assert ledger["claim"].first().details[0].cp_name == "Apex"
+
+
 def test_saves_applied_twice_leave_the_same_tables_and_keep_other_columns(spark, odd_dir):
     ledger = Ledger.trial(spark, odd_dir)
     saves.apply_saves(ledger, ledger["doc_event"])

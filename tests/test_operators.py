@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ledgerflow.operators.changes import replace_children, update_by_key, upsert_by_key
 from ledgerflow.operators.components import connected_components
 from ledgerflow.operators.ids import with_new_ids, with_new_ids_for_copies
-from ledgerflow.operators.joins import drop_matching, keep_matching, lookup, mark_matching
+from ledgerflow.operators.joins import drop_matching, is_key, keep_matching, lookup, mark_matching
 from ledgerflow.operators.keywords import MAX_COMPILED_KEYWORDS, Keywords
 from ledgerflow.operators.medians import lower_median
 from ledgerflow.operators.ranking import number_within
@@ -37,6 +37,11 @@ def test_null_keys_match_only_when_asked(spark):
     assert by_key(lookup(rows, others.distinct(), "key", null_safe=True), "id", "value") == {1: 1, 2: 2, 3: 3, 4: None}
 
 
+@pytest.mark.parametrize(("ids", "expected"), [([], True), ([1, 2], True), ([1, 2, 1], False), ([1, None], False)])
+def test_a_key_is_never_null_or_repeated(spark, ids, expected):
+    assert is_key(spark.createDataFrame([(value,) for value in ids], "id int"), "id") is expected
+
+
 def test_updates_write_nulls_and_leave_the_rest(spark):
     table = spark.createDataFrame([(1, "a", "x"), (2, "b", None)], "id int, value string, other string")
     changes = spark.createDataFrame([(2, None), (3, "c")], "id int, value string")
