@@ -7,7 +7,7 @@ fall into a daylight-saving gap. Nothing here does.
 from __future__ import annotations
 
 import re
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +18,7 @@ from ledgerflow.functions import ColumnOrName, as_column
 _WRITTEN_DAY = re.compile(
     r"(\d{4})(?:[-/.年](\d{1,2})[-/.月](\d{1,2})日?|(\d{2})(\d{2}))(?:[T\s]+\d{1,2}:\d{2}.*)?"
 )
+_LONGEST_INTERVAL = timedelta(microseconds=2**63 - 1)
 
 
 def parse_day(text: str | None) -> date | None:
@@ -67,6 +68,11 @@ def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     return F.floor((as_column(end) - as_column(start)).cast("decimal(18,6)")).cast("bigint")
 
 
+def newest_first(moment: ColumnOrName) -> Column:
+    """A value that sorts later moments first and nulls last, for steps such as windows that only sort ascending."""
+    return F.coalesce(midnight(date(1970, 1, 1)) - as_column(moment), F.lit(_LONGEST_INTERVAL))
+
+
 def second_text(moment: ColumnOrName) -> Column:
     """The moment as yyyy-MM-dd HH:mm:ss."""
     return F.substring_index(as_column(moment).cast("string"), ".", 1)

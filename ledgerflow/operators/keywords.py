@@ -34,6 +34,7 @@ class Keywords:
         fetched = self._rules.select("_rule_id", "_pattern").take(max_compiled + 1)
         self._compiled = dict(fetched) if len(fetched) <= max_compiled else None
         self.is_empty = not fetched
+        self.is_compiled = self._compiled is not None
 
     def flag(self, rows: DataFrame, row_id: str, text: str, name: str) -> DataFrame:
         """Add the column `name`: whether the text contains any keyword."""

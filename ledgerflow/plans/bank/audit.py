@@ -5,11 +5,11 @@ from __future__ import annotations
 from itertools import accumulate
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.config import Settings
-from ledgerflow.functions.clock import days_until, month_of
+from ledgerflow.functions.clock import days_until, month_of, newest_first
 from ledgerflow.functions.money import or_zero
 from ledgerflow.functions.rules import decode, first_match, flag, holds
 from ledgerflow.operators.joins import keep_matching, lookup
@@ -43,11 +43,16 @@ def audit_all(tables: Tables, settings: Settings) -> DataFrame:
 
 
 def audit_in_scope(tables: Tables, settings: Settings) -> DataFrame:
-    """The transactions of the organisations in scope, with what blocks sending automatically and by hand."""
+    """The transactions of organisations in scope, newest first, with what blocks sending automatically and by hand."""
     rules = gates.active_keyword_rules(tables)
     keywords = gates.pattern_keywords(rules, keep_empty=True)
     rules_configured = not (keywords.is_empty and rules.isEmpty())
-    txns = gates.in_scope(tables["bank_txn"], tables, settings).withColumn("org_in_scope", F.lit(True))
+    txns = gates.in_scope(tables["bank_txn"], tables, settings)
+    # A sort computes its input twice, so keywords are matched after it, unless that takes a join, which would undo it.
+    if keywords.is_compiled:
+        txns = keywords.flag(_sorted_with_claimed(txns, tables), "txn_id", "memo", "has_keyword")
+    else:
+        txns = _sorted_with_claimed(keywords.flag(txns, "txn_id", "memo", "has_keyword"), tables)
     passed = _gates(settings)
     no_credit, claimed = (~passed["with_credit"], "no_credit"), (F.col("claimed"), "claimed")
     auto_reason = first_match(
@@ -59,7 +64,7 @@ def audit_in_scope(tables: Tables, settings: Settings) -> DataFrame:
         default=decode("sync_status", _STATUS_REASONS, ""),
     )
     manual_reason = first_match(no_credit, claimed, (F.col("sync_status") == SYNCED, "already_synced"), default="")
-    return gates.with_claimed(keywords.flag(txns, "txn_id", "memo", "has_keyword"), tables).select(
+    return txns.withColumn("org_in_scope", F.lit(True)).select(
         *_SHOWN,
         *_gate_columns(passed),
         F.lit(int(rules_configured)).alias("rules_configured"),
@@ -78,7 +83,7 @@ def publish_audit_all(tables: Tables, settings: Settings) -> DataFrame:
 
 def publish_audit_in_scope(tables: Tables, settings: Settings) -> DataFrame:
     """Make `audit_in_scope`, newest transaction first, the SQL view `bank_audit_in_scope`, and return it."""
-    view = audit_in_scope(tables, settings).orderBy(F.desc("txn_ts"), "txn_id")
+    view = audit_in_scope(tables, settings)
     view.createOrReplaceTempView("bank_audit_in_scope")
     return view
 
@@ -148,6 +153,19 @@ def _with_keyword(txns: DataFrame, tables: Tables) -> DataFrame:
     return keywords.flag(txns, "txn_id", "memo", "has_keyword")
 
 
+def _sorted_with_claimed(txns: DataFrame, tables: Tables) -> DataFrame:
+    """Add `claimed` and sort newest first, then by id, with a single shuffle of the whole rows.
+
+    Only the keys are joined to the claims. The claimed ones are sorted in among the rows, where each marks the rows
+    with its key. The window and the final order share that one sort.
+    """
+    key, age = ["txn_id", "txn_ts", "bank_seq_no"], newest_first("txn_ts")
+    marks = gates.with_claimed(txns.select(key), tables).filter("claimed").withColumnRenamed("claimed", "mark")
+    both = txns.unionByName(marks, allowMissingColumns=True).repartitionByRange(age, "txn_id").withColumn("age", age)
+    claimed = F.count("mark").over(Window.partitionBy("age", *key)) > 0
+    return both.withColumn("claimed", claimed).filter(F.isnull("mark")).orderBy("age", "txn_id").drop("age", "mark")
+
+
 def _passing_other_gates(tables: Tables, settings: Settings, status: Column) -> DataFrame:
     txns = tables["bank_txn"].filter(status & ~gates.excluded_in_audit(settings))
     return _with_keyword(gates.open_deposits(txns, tables, settings), tables)
