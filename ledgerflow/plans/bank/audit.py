bank_audit_all: shuffle whole transactions once instead of twice

Symptom: The view wrote and read 138 MB of shuffle for 64 MB of input.
Evidence: Whole rows, with memos and organisation columns, were shuffled and sorted by bank serial for the claims (59 MB) and again by bill number for the log (63 MB).
Fix: Do both lookups on just the key and the id, hash join the hits back by id and add the organisation afterwards; a table with null or repeated ids still sends whole rows through both lookups.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 349 -> 322 s, shuffle 1.46 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.44 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 193 -> 130 MB; at 6 GB of input CPU 1120 -> 858 s, shuffle 8.82 -> 5.75 GB, spill 0.00 -> 0.00 GB, read 2.06 -> 2.67 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 353 -> 322 s, shuffle 1.44 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.44 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 193 -> 130 MB.

@@ -12,7 +12,7 @@ from ledgerflow.config import Settings
 from ledgerflow.functions.clock import days_until, month_of, newest_first
 from ledgerflow.functions.money import or_zero
 from ledgerflow.functions.rules import decode, first_match, flag, holds
-from ledgerflow.operators.joins import keep_matching, lookup
+from ledgerflow.operators.joins import is_key, keep_matching, lookup
 from ledgerflow.operators.ranking import league_table
 from ledgerflow.plans.bank import gates
 from ledgerflow.plans.calls.history import keyed_calls, latest_calls
@@ -32,9 +32,9 @@ def audit_all(tables: Tables, settings: Settings) -> DataFrame:
     """
     log = tables["sync_log"]
     last_syncs = log.groupBy(F.col("log_key").alias("bill_no")).agg(F.max("sync_ts").alias("last_sync_ts"))
-    txns = _with_keyword(gates.with_claimed(_with_org(tables, settings), tables), tables)
+    txns = _with_claimed_and_last_sync(tables["bank_txn"], tables, last_syncs)
     passed = _gates(settings)
-    return lookup(txns, last_syncs, "bill_no").select(
+    return _with_keyword(_with_org(txns, tables, settings), tables).select(
         *_SHOWN,
         *_gate_columns(passed),
         *_verdict_columns(passed, F.col("last_sync_ts")),
@@ -90,14 +90,14 @@ def publish_audit_in_scope(tables: Tables, settings: Settings) -> DataFrame:
 
 def block_reason_counts(tables: Tables, settings: Settings) -> DataFrame:
     """How many transactions each reason blocks, largest group first."""
-    txns = gates.with_claimed(_with_org(tables, settings), tables)
+    txns = gates.with_claimed(_with_org(tables["bank_txn"], tables, settings), tables)
     counts = txns.groupBy(_block_reason().alias("block_reason")).agg(F.count("*").alias("txns"))
     return league_table(counts.filter(F.col("block_reason") != ""), F.desc("txns"), "block_reason")
 
 
 def gate_funnel(tables: Tables, settings: Settings) -> DataFrame:
     """Per organisation and month, how many transactions are left after each gate in turn."""
-    txns = gates.with_claimed(_with_keyword(_with_org(tables, settings), tables), tables)
+    txns = gates.with_claimed(_with_keyword(_with_org(tables["bank_txn"], tables, settings), tables), tables)
     steps = {**_gates(settings), "synced": F.col("sync_status") == SYNCED}
     survivors = (F.count_if(so_far).alias(name) for name, so_far in zip(steps, accumulate(steps.values(), and_)))
     return txns.groupBy("org_id", month_of("txn_ts").alias("month")).agg(F.count("*").alias("txns"), *survivors)
@@ -138,14 +138,14 @@ def failed_transactions(tables: Tables) -> DataFrame:
     )
 
 
-def _with_org(tables: Tables, settings: Settings) -> DataFrame:
+def _with_org(txns: DataFrame, tables: Tables, settings: Settings) -> DataFrame:
     code = F.col("code")
     org_reason = first_match(
         (~code.isin(*settings.allowed_orgs), F.format_string("org_not_allowed(%s)", code)),
         (~is_active(), "org_inactive"),
     )
     in_scope = gates.org_in_scope(settings)
-    return with_master(tables["bank_txn"], tables, "org", org_code=code, org_in_scope=in_scope, org_reason=org_reason)
+    return with_master(txns, tables, "org", org_code=code, org_in_scope=in_scope, org_reason=org_reason)
 
 
 def _with_keyword(txns: DataFrame, tables: Tables) -> DataFrame:
@@ -153,6 +153,24 @@ def _with_keyword(txns: DataFrame, tables: Tables) -> DataFrame:
     return keywords.flag(txns, "txn_id", "memo", "has_keyword")
 
 
+def _with_claimed_and_last_sync(txns: DataFrame, tables: Tables, last_syncs: DataFrame) -> DataFrame:
+    """Add `claimed`, which goes by bank serial, and `last_sync_ts`, which goes by bill number.
+
+    Both are looked up with just their key and the id, so whole rows are shuffled only once, by id. If the ids do not
+    tell the rows apart, the whole rows go through both lookups instead.
+    """
+    if not is_key(txns, "txn_id"):
+        return lookup(gates.with_claimed(txns, tables), last_syncs, "bill_no")
+    # Each hashed side has one short row per key, so it spreads evenly, and the other side need not be sorted.
+    logged = lookup(txns.select("txn_id", "bill_no"), last_syncs.hint("shuffle_hash"), "bill_no", "inner")
+    claimed = gates.with_claimed(txns.select("txn_id", "bank_seq_no"), tables, shuffle=True).filter("claimed")
+    return (
+        txns.join(claimed.drop("bank_seq_no").hint("shuffle_hash"), "txn_id", "left")
+        .join(logged.drop("bill_no").hint("shuffle_hash"), "txn_id", "left")
+        .withColumn("claimed", holds("claimed"))
+    )
+
+
 def _sorted_with_claimed(txns: DataFrame, tables: Tables) -> DataFrame:
     """Add `claimed` and sort newest first, then by id, with a single shuffle of the whole rows.
 

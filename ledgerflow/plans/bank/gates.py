@@ -7,6 +7,8 @@ so both readings are here.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -57,9 +59,10 @@ def _approved_claim_lines(tables: Tables) -> DataFrame:
     return keep_matching(tables["claim_line"], tables["claim"].filter(is_approved()), "claim_id", unique=True)
 
 
-def with_claimed(txns: DataFrame, tables: Tables) -> DataFrame:
-    """Add `claimed`: whether an approved claim cites the transaction's bank serial."""
-    return mark_matching(txns, _approved_claim_lines(tables), "bank_seq_no", "claimed", join=salted_lookup)
+def with_claimed(txns: DataFrame, tables: Tables, *, shuffle: bool = False) -> DataFrame:
+    """Add `claimed`: whether an approved claim cites the transaction's bank serial. `shuffle` asks for a hash join."""
+    join = partial(salted_lookup, shuffle=shuffle)
+    return mark_matching(txns, _approved_claim_lines(tables), "bank_seq_no", "claimed", join=join)
 
 
 def unclaimed(txns: DataFrame, tables: Tables) -> DataFrame:

@@ -24,6 +24,7 @@ from tests.support import (
 )
 
 SERIALS = ["approved", "draft", "", None]
+BILL_NUMBERS = ["logged", "new", "", None]
 
 
 @pytest.fixture(autouse=True)
@@ -53,6 +54,18 @@ def steps_with_memos(rows, step):
     return len(re.findall(rf"\(\d+\) {step}\nInput .*\bmemo#", plan_of(rows)))
 
 
+def test_the_full_view_shuffles_whole_rows_once_and_never_sorts_them(spark, sample_dir):
+    view = queries.bank_audit_all(spark, sample_dir)
+    assert (steps_with_memos(view, "Exchange"), steps_with_memos(view, "Sort")) == (1, 0)
+
+
+@pytest.mark.parametrize("ids", [range(32), [None, *range(31)], [1, 2] * 16], ids=["unique", "null", "repeated"])
+def test_the_full_view_judges_each_row_by_its_own_serial_and_bill_number(spark, tmp_path, ids):
+    keys = zip(ids, product(SERIALS * 2, BILL_NUMBERS), strict=True)
+    folder = folder_with(tmp_path, [deposit(n, bank_seq_no=serial, bill_no=number) for n, (serial, number) in keys])
+    assert_same_rows(queries.bank_audit_all(spark, folder), run_sql(folder, sql.BANK_AUDIT_ALL))
+
+
 def test_the_view_in_scope_shuffles_and_sorts_whole_rows_once(spark, sample_dir):
     view = queries.bank_audit_in_scope(spark, sample_dir)
     assert (steps_with_memos(view, "Exchange"), steps_with_memos(view, "Sort")) == (1, 1)
